@@ -1,10 +1,13 @@
 """Small NumPy and Arrow helpers for the code that runs on batches inside tasks."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CELLS_PER_PRODUCT = 1 << 20
+VALUES_PER_CHUNK = 1 << 17
+MIN_CHUNK_ROWS = 32
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -52,23 +55,30 @@ def uniform_hash(ids: np.ndarray, seed: int = 0) -> np.ndarray:
     return (((mixed ^ (mixed >> 31)) >> 12) + 0.5) / 2**52
 
 
-def distance_matrix(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances by one matrix product. Fast, but exact ties may differ in the last digits."""
+def distances_to(others: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from rows to their squared Euclidean distances from each of ``others``.
+
+    It takes a single matrix product, at the price that the last digits are off: a true 0 may come out below 0.
+    """
     origin = np.median(others[:: len(others) // 16 + 1], axis=0)
-    rows, others = rows - origin, others - origin
-    squared = rows @ (-2 * others.T)
-    squared += np.einsum("ij,ij->i", others, others)
-    squared += np.einsum("ij,ij->i", rows, rows)[:, None]
-    return np.maximum(squared, 0, out=squared)
+    others = others - origin
+    right = np.vstack([-2 * others.T, np.ones(len(others)), np.square(others).sum(axis=1)])
+
+    def squared_distances(rows: np.ndarray) -> np.ndarray:
+        rows = rows - origin
+        return np.column_stack([rows, np.einsum("ij,ij->i", rows, rows), np.ones(len(rows))]) @ right
+
+    return squared_distances
 
 
 def closest_centres(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's nearest centre and its squared distance from it."""
-    nearest = np.concatenate([distance_matrix(part, centres).argmin(axis=1) for part in chunks(rows, len(centres))])
+    distances = distances_to(centres)
+    nearest = np.concatenate([distances(part).argmin(axis=1) for part in chunks(rows, len(centres))])
     return nearest, np.square(rows - centres[nearest]).sum(axis=1)
 
 
 def chunks(rows: np.ndarray, columns: int) -> list[np.ndarray]:
     """Cut rows into pieces small enough that a result with ``columns`` values per row stays in cache."""
-    step = max(1, CELLS_PER_PRODUCT // max(1, columns))
+    step = max(MIN_CHUNK_ROWS, VALUES_PER_CHUNK // max(1, columns))
     return [rows[start : start + step] for start in range(0, len(rows), step)]

@@ -1,7 +1,7 @@
 """Arithmetic on ``array<double>`` columns of a known width.
 
 Spark interprets array lambdas, so short vectors are spelled out term by term and compiled with the rest of the stage.
-Past ``MAX_COMPILED_TERMS`` the generated code outgrows the JIT compiler, and a matrix product per Arrow batch is faster.
+Past ``MAX_COMPILED_TERMS`` the generated code outgrows the JIT compiler, and a matrix product per batch is faster.
 """
 
 from collections.abc import Callable, Iterable, Sequence

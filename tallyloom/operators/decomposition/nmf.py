@@ -125,7 +125,7 @@ def nonnegative_least_squares(gram: np.ndarray, targets: np.ndarray, steps: int)
     penalty = np.exp(np.log(np.maximum(np.linalg.eigvalsh(gram), 1e-4)).mean())
     inverse = np.linalg.inv(gram + penalty * np.eye(len(gram)))
     damping, solutions = penalty * inverse, []
-    for part in chunks(targets / scale, 32 * len(gram)):
+    for part in chunks(targets / scale, 4 * len(gram)):
         pull = part @ inverse
         state = pull.copy()
         for _ in range(steps):

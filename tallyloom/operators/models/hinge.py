@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 
+from tallyloom.functions.arrays import chunks
 from tallyloom.parallel.passes import CachedBlocks
 
 log = logging.getLogger(__name__)
@@ -107,13 +108,14 @@ def _newton_sums(problems: Problems, weights: np.ndarray, softness: np.ndarray,
 
 
 def _gradient_sums(problems: Problems, weights: np.ndarray, *block: np.ndarray) -> tuple[np.ndarray, ...]:
-    loss, (slope, diagonal), models = np.zeros(len(weights)), np.zeros((2, *weights.shape)), slice(0, 0)
+    loss, slope, diagonal, models = np.zeros(len(weights)), np.zeros_like(weights), np.zeros_like(weights), slice(0, 0)
     for design, sides in problems(*block):
-        design, sides = design.astype(np.float32, copy=False), sides.astype(np.float32, copy=False)
         models, used = slice(models.stop, models.stop + len(sides)), slice(design.shape[1])
-        _, soft_loss, pull, bend = _soft_hinge(weights[models, used] @ design.T, sides, ROUGH_SOFTNESS)
-        loss[models] = soft_loss.sum(axis=1)
-        slope[models, used], diagonal[models, used] = -(sides * pull) @ design, bend @ np.square(design)
+        for part, seen in zip(chunks(design, 4 * len(sides)), chunks(sides.T, 4 * len(sides))):
+            _, soft_loss, pull, bend = _soft_hinge(part @ weights[models, used].T, seen, ROUGH_SOFTNESS)
+            loss[models] += soft_loss.sum(axis=0)
+            slope[models, used] -= (seen * pull).T @ part
+            diagonal[models, used] += bend.T @ np.square(part)
     return loss, slope, diagonal
 
 

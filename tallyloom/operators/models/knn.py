@@ -20,12 +20,13 @@ class _NeighborModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, ks: Sequence[int], by: str | None = None) -> Self:
-        """Keep labelled rows for predictions from each number of neighbours in ``ks``, separately per value of ``by``."""
+        """Keep labelled rows to predict from each number of neighbours in ``ks``, apart for each value of ``by``."""
         return cls(NeighborIndex.build(rows, max(ks), ["label"], by), tuple(ks))
 
     def _nearest_labels(self, rows: DataFrame) -> DataFrame:
         found = self.index.search(rows).withColumn("nearest", F.col("neighbors.label")).drop("neighbors")
-        return found.withColumn("k", F.explode(F.lit(list(self.ks)))).withColumn("nearest", F.expr("slice(nearest, 1, k)"))
+        per_k = found.withColumn("k", F.explode(F.lit(list(self.ks))))
+        return per_k.withColumn("nearest", F.expr("slice(nearest, 1, k)"))
 
 
 class KnnClassifier(_NeighborModel):

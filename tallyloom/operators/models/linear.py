@@ -46,7 +46,7 @@ class Terms:
     def factor(self, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The factor of a batch of rows."""
         design = np.vstack([np.ones(len(points)), self.expand(points).T, labels]).T
-        return combine(*map(combine, chunks(design, 8 * design.shape[1])))
+        return combine(*map(combine, chunks(design, design.shape[1])))
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import chunks, distance_matrix, to_matrix
+from tallyloom.functions.arrays import chunks, distances_to, to_matrix
 from tallyloom.operators.features import classes_of, width_of
 from tallyloom.operators.models.hinge import fit_precisely
 from tallyloom.operators.models.logistic import Hyperplane
@@ -98,16 +98,16 @@ class KernelMap:
     def width(self) -> int:
         return len(self.offset)
 
-    def kernel(self, points: np.ndarray) -> np.ndarray:
-        return _gaussian(distance_matrix(points, self.landmarks), self.gamma)
-
-    def design(self, points: np.ndarray) -> np.ndarray:
-        return self.kernel(points) @ self.projection + self.offset
+    def design(self, points: np.ndarray, precision: type = np.float64) -> np.ndarray:
+        return self._mix(points, self.projection.astype(precision), self.offset.astype(precision))
 
     def margins(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """``design(points) @ weights.T``, without forming the design."""
-        folded, offset = self.projection @ weights.T, weights @ self.offset
-        return np.concatenate([self.kernel(part) @ folded + offset for part in chunks(points, self.width)])
+        return self._mix(points, self.projection @ weights.T, weights @ self.offset)
+
+    def _mix(self, points: np.ndarray, matrix: np.ndarray, offset: np.ndarray) -> np.ndarray:
+        squared = map(distances_to(self.landmarks), chunks(points, len(matrix)))
+        return np.concatenate([_gaussian(part.astype(matrix.dtype), self.gamma) @ matrix + offset for part in squared])
 
 
 @dataclass(frozen=True)
@@ -182,4 +182,4 @@ def support_vectors(scored: DataFrame) -> DataFrame:
 
 def _gaussian(squared_distance: np.ndarray, gamma: float) -> np.ndarray:
     """The kernel, kept from sinking into the denormal numbers on which matrix products crawl."""
-    return np.exp(np.maximum(-gamma * squared_distance, -60))
+    return np.exp(np.maximum(-gamma * squared_distance, -30))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyloom.functions.arrays import chunks, closest_centres, distance_matrix, sums_by_group
+from tallyloom.functions.arrays import chunks, closest_centres, distances_to, sums_by_group
 
 CENTRE_REFINEMENTS = 3
 
@@ -27,14 +27,14 @@ class VoronoiCells:
 
     def leaves_within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A cell is reached if the wall halfway between its centre and the point's own centre is."""
-        found = []
+        to_centres, found = distances_to(self.centres), []
         for part in chunks(np.arange(len(points)), len(self.centres)):
-            squared = distance_matrix(points[part], self.centres)
+            squared = to_centres(points[part])
             homes, home = np.unique(squared.argmin(axis=1), return_inverse=True)
-            spacing = np.sqrt(distance_matrix(self.centres[homes], self.centres))[home]
+            spacing = np.sqrt(to_centres(self.centres[homes]).clip(min=np.finfo(float).tiny))[home]
             radius = self.thoroughness * np.sqrt(squared_radius[part, None])
             surplus = squared - squared.min(axis=1, keepdims=True)
-            rows, cells = np.nonzero(surplus / np.maximum(2 * spacing, np.finfo(float).tiny) <= radius)
+            rows, cells = np.nonzero(surplus <= 2 * spacing * radius)
             found.append((part[rows], cells))
         return tuple(map(np.concatenate, zip(*found)))
 
@@ -60,14 +60,14 @@ class Approximate:
 
     def candidates(self, points: np.ndarray, reach: np.ndarray, stored: np.ndarray, k: int) -> Iterator[tuple]:
         """Shortlist by a matrix product, with room for its rounding, then measure the shortlist exactly."""
-        last = min(k, len(stored)) - 1
+        to_stored, last = distances_to(stored), min(k, len(stored)) - 1
         rounding = 1e-9 * np.median(np.square(stored - stored[0]).sum(axis=1))
         for part in chunks(np.arange(len(points)), len(stored)):
-            rough = distance_matrix(points[part], stored)
-            limit = reach[part]
+            rough, limit = to_stored(points[part]), reach[part]
             if np.isinf(limit).any():
                 limit = np.minimum(limit, np.partition(rough, last, axis=1)[:, last])
-            rows, members = np.nonzero(rough <= limit[:, None] * (1 + 1e-9) + rounding)
+            shortlist = np.flatnonzero(rough <= (np.abs(limit) * (1 + 1e-9) + rounding)[:, None])
+            rows, members = np.divmod(shortlist, len(stored))
             rows = part[rows]
             pairs = chunks(np.arange(len(rows)), points.shape[1])
             squared = [np.square(points[rows[some]] - stored[members[some]]).sum(axis=1) for some in pairs]

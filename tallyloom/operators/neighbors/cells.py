@@ -75,10 +75,9 @@ class SpaceCells:
         partitions = {group: partition(np.zeros((1, width)), 1) for group in sorted(groups)}
         if n_cells > 1:
             sample = layout_sample(rows.select("search_group", "id", "features"), n_rows, sample_size(n_cells, width))
-            for positions in positions_by_key(to_numpy(sample["search_group"])):
-                drawn = sample.take(positions)
+            for group, drawn in split_by_group(sample):
                 share = max(1, n_cells * drawn.num_rows / sample.num_rows)
-                partitions[drawn["search_group"][0].as_py()] = partition(to_matrix(drawn["features"]), share)
+                partitions[group] = partition(to_matrix(drawn["features"]), share)
         starts = np.cumsum([0, *(part.n_leaves for part in partitions.values())]).tolist()
         return cls(partitions, dict(zip(partitions, starts)), starts[-1])
 
@@ -101,6 +100,12 @@ class SpaceCells:
         return rows[cells != home], cells[cells != home]
 
 
+def split_by_group(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    """Each ``search_group`` with its rows."""
+    groups = to_numpy(rows["search_group"])
+    return ((int(groups[positions[0]]), rows.take(positions)) for positions in positions_by_key(groups))
+
+
 def listed_cells(batch: pa.RecordBatch) -> Pairs:
     """Route each row to the cells in its ``cells`` array."""
     listed = batch["cells"]

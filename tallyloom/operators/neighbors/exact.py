@@ -7,7 +7,10 @@ from dataclasses import dataclass
 import numpy as np
 
 from tallyloom.functions.arrays import chunks
-from tallyloom.operators.neighbors.kdtree import LEAF_SIZE, KdTree
+from tallyloom.operators.neighbors.kdtree import KdTree
+
+# A probe first looks at this many rows per neighbour that it wants.
+FIRST_LOOK = 10
 
 
 @dataclass(frozen=True)
@@ -25,13 +28,14 @@ class Exact:
         return KdTree.build(sample, math.ceil(math.log2(n_cells))).as_partition()
 
     def candidates(self, points: np.ndarray, reach: np.ndarray, stored: np.ndarray, k: int) -> Iterator[tuple]:
-        """The k-th nearest row in a point's own leaf bounds how far it has to look."""
-        tree = KdTree.index(stored, max(LEAF_SIZE, 3 * k))
-        reach, leaf_size = reach.copy(), tree.members.shape[1]
-        if leaf_size >= k:
-            for part in chunks(np.arange(len(points)), leaf_size):
-                in_own_leaf = tree.leaf_distances(points[part], tree.locate(points[part]))
-                reach[part] = np.fmin(reach[part], np.partition(in_own_leaf, k - 1, axis=1)[:, k - 1])
+        """The k-th nearest row in the branch around a point bounds how far it has to look."""
+        tree, reach = KdTree.index(stored), reach.copy()
+        leaf_size = tree.members.shape[1]
+        levels_up = min(tree.depth, max(0, math.ceil(math.log2(FIRST_LOOK * k / leaf_size))))
+        if leaf_size << levels_up >= k:
+            for part in chunks(np.arange(len(points)), leaf_size << levels_up):
+                nearby = tree.leaf_distances(points[part], tree.locate(points[part]), levels_up)
+                reach[part] = np.fmin(reach[part], np.sort(nearby, axis=1)[:, k - 1])
         return tree.pairs_within(points, reach)
 
 

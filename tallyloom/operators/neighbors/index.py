@@ -6,11 +6,14 @@
 3. A probe whose k-th neighbour is nearer than any other cell is done. The others visit just the cells that could hold
    a nearer row, and their lists are merged.
 
+Stored rows that prove to be few are instead sent to every task, and the probes are not shuffled at all.
+
 How space is cut and how a cell is searched is up to a ``Method``: see ``exact`` and ``approximate``.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Protocol, Self
 
 import numpy as np
@@ -28,6 +31,7 @@ from tallyloom.operators.neighbors.cells import (
     cell_count,
     listed_cells,
     meet_in_cells,
+    split_by_group,
     visits_per_cell,
 )
 from tallyloom.operators.neighbors.exact import EXACT
@@ -35,6 +39,9 @@ from tallyloom.parallel.passes import fold
 from tallyloom.parallel.skew import top_per_group
 from tallyloom.parallel.workspace import checkpoint, checkpoint_measured
 
+MAX_BROADCAST_VALUES = 200_000
+ROUTING_COLUMNS = ("search_group", "features", "cell", "task")
+
 
 class Method(Protocol):
     cell_rows: int
@@ -52,10 +59,10 @@ class Method(Protocol):
 
 @dataclass(frozen=True)
 class NeighborIndex:
-    """A feature table prepared for searches of up to ``k`` neighbours."""
+    """A feature table prepared for searches of up to ``k`` neighbours. A small one needs no ``cells``."""
 
     stored: DataFrame
-    cells: SpaceCells
+    cells: SpaceCells | None
     method: Method
     width: int
     k: int
@@ -77,6 +84,8 @@ class NeighborIndex:
         place = [F.col("features")[0], "search_group", "features"]
         eligible = top_per_group(grouped, place, ["id"], k, rank="copy").drop("copy")
         stored, seen = checkpoint_measured(eligible, rows=F.count("*"), groups=F.collect_set("search_group"))
+        if seen["rows"] * (width + len(carry) + 1) <= MAX_BROADCAST_VALUES:
+            return cls(stored, None, method, width, k, by)
         n_cells = cell_count(rows.sparkSession, seen["rows"], method.cell_rows, method.max_cells)
         cells = SpaceCells.fit(stored, seen["rows"], seen["groups"], width, n_cells, method.partition)
         return cls(stored, cells, method, width, k, by)
@@ -87,11 +96,11 @@ class NeighborIndex:
         It is shorter than ``k`` if there are fewer stored rows. A probe with nothing to search gives no row.
         """
         columns = [*probes.columns, "neighbors"]
-        at_home = self._search_home_cells(probes.select("*", _search_group(self.by)))
-        if self.cells.count == len(self.cells.partitions):
-            return at_home.select(columns)
+        probes = probes.select("*", _search_group(self.by))
+        if self.cells is None:
+            return self._search_by_broadcast(probes).select(columns)
 
-        at_home = checkpoint(at_home)
+        at_home = checkpoint(self._search_home_cells(probes))
         unsettled = at_home.where(F.size("cells") > 0)
         nearer = self._search_other_cells(unsettled.select("id", "features", "reach", "cells"))
         found = nearer.groupBy("id").agg(F.flatten(F.collect_list("neighbors")).alias("found"))
@@ -99,6 +108,19 @@ class NeighborIndex:
         settled = unsettled.join(found, "id", "left").withColumn("neighbors", F.coalesce(merged, "neighbors"))
         return at_home.where(F.size("cells") == 0).select(columns).unionByName(settled.select(columns))
 
+    def _search_by_broadcast(self, probes: DataFrame) -> DataFrame:
+        method, k = self.method, self.k
+        shared = probes.sparkSession.sparkContext.broadcast(dict(split_by_group(self.stored.toArrow())))
+
+        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group, visitors in chain.from_iterable(map(split_by_group, batches)):
+                if group in shared.value:
+                    points = to_matrix(visitors["features"])
+                    neighbors, _ = _nearest(method, points, np.full(len(points), np.inf), shared.value[group], k)
+                    yield visitors.append_column("neighbors", neighbors)
+
+        return probes.mapInArrow(search, StructType([*probes.schema, self._neighbors_field()]))
+
     def _search_home_cells(self, probes: DataFrame) -> DataFrame:
         """Add the ``neighbors`` at home, the k-th one's squared distance as ``reach``, and other ``cells`` in it."""
         cells, method, k = self.cells, self.method, self.k
@@ -141,7 +163,7 @@ class NeighborIndex:
 
     def _neighbors_field(self) -> StructField:
         entry = StructType().add("squared_distance", DoubleType())
-        for field in self.stored.drop("search_group", "features").schema:
+        for field in self.stored.drop(*ROUTING_COLUMNS).schema:
             entry.add(field.name, field.dataType)
         return StructField("neighbors", ArrayType(entry))
 
@@ -181,7 +203,7 @@ def _nearest(
             narrowed[rows[last]] = squared[last]
             pieces.append((rows[best], members[best], squared[best]))
     rows, members, squared = map(np.concatenate, zip(*pieces))
-    found = residents.drop(["search_group", "features", "cell", "task"]).take(members)
+    found = residents.select([name for name in residents.column_names if name not in ROUTING_COLUMNS]).take(members)
     fields = [pa.array(squared), *(column.combine_chunks() for column in found.columns)]
     entries = pa.StructArray.from_arrays(fields, ["squared_distance", *found.column_names])
     return nest(entries, np.bincount(rows, minlength=len(points))), narrowed

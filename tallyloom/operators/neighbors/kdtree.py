@@ -12,7 +12,7 @@ from typing import Self
 import numpy as np
 
 LEAF_SIZE = 16
-MAX_PAIRS = 1 << 21
+PAIRS_PER_PIECE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -40,14 +40,15 @@ class KdTree:
         # A few points are entered twice to make the leaves equally large. Their second entries are hidden below.
         entries = np.concatenate([np.arange(count), np.linspace(0, count - 1, -count % leaves).astype(int)])
         values, tie = np.ascontiguousarray(points[entries].T), _tie_break(points)[entries]
-        ranks = np.array([np.argsort(np.lexsort((tie, along))) for along in values])
+        tie_rank = np.unique_inverse(tie).inverse_indices
+        ranks = np.array([np.unique_inverse(along).inverse_indices * len(tie) + tie_rank for along in values])
 
         axis, pivot = np.zeros(leaves, int), np.zeros((2, leaves))
         lower, upper = np.zeros((2, width, 2 * leaves))
         order = np.arange(len(entries))
         for nodes in (1 << level for level in range(depth + 1)):
             level, order = slice(nodes, 2 * nodes), order.reshape(nodes, -1)
-            held = values[:, order]
+            held = values.take(order, axis=1)
             lower[:, level], upper[:, level] = held.min(axis=2), held.max(axis=2)
             if nodes < leaves:
                 axis[level] = widest = (upper[:, level] / 2 - lower[:, level] / 2).argmax(axis=0)
@@ -87,38 +88,41 @@ class KdTree:
         """Pairs of a point's position and a leaf whose box lies within that point's radius, by position."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), int)
         for _ in range(self.depth):
-            rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
-            gap = 0
+            rows, nodes, gap = np.repeat(rows, 2), np.repeat(2 * nodes, 2), 0
+            nodes[1::2] += 1
             for along, lower, upper in zip(points.T, self.lower, self.upper):
                 value = along[rows]
-                gap = gap + np.square(value - np.clip(value, lower[nodes], upper[nodes]))
-            near = gap <= squared_radius[rows]
+                gap += np.square(value - np.minimum(np.maximum(value, lower[nodes]), upper[nodes]))
+            near = np.flatnonzero(gap <= squared_radius[rows])
             rows, nodes = rows[near], nodes[near]
         return rows, nodes - self.n_leaves
 
-    def leaf_distances(self, points: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        """Squared distances from each point to the ``members`` of its given leaf; NaN for hidden entries."""
-        return sum(np.square(held[leaves] - along[:, None]) for along, held in zip(points.T, self.coordinates))
+    def leaf_distances(self, points: np.ndarray, leaves: np.ndarray, levels_up: int = 0) -> np.ndarray:
+        """Squared distances from each point to the members of its given leaf, or of an ancestor; NaN where hidden."""
+        nodes, squared = leaves >> levels_up, 0
+        for along, held in zip(points.T, self.coordinates):
+            difference = held.reshape(self.n_leaves >> levels_up, -1).take(nodes, axis=0)
+            difference -= along[:, None]
+            squared += np.square(difference, out=difference)
+        return squared
 
     def pairs_within(self, points: np.ndarray, squared_radius: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Position, member and squared distance for all members within each point's radius, in bounded pieces.
 
         All pairs of one point come in the same piece, and the pieces come by ascending position.
         """
-        start, step = 0, 64
+        start, step, leaf_size = 0, 64, self.members.shape[1]
         while start < len(points):
             piece = slice(start, start + step)
             rows, leaves = self.leaves_within(points[piece], squared_radius[piece])
-            size = len(rows) * self.members.shape[1]
-            if size > MAX_PAIRS and step > 1:
-                step //= 2
-                continue
-            rows += start
-            squared = self.leaf_distances(points[rows], leaves)
-            pair, seat = np.nonzero(squared <= squared_radius[rows, None])
-            yield rows[pair], self.members[leaves[pair], seat], squared[pair, seat]
-            start += step
-            step = min(2 * step, 4096) if 16 * size < MAX_PAIRS else step
+            size = max(step, len(rows)) * leaf_size
+            if size <= 8 * PAIRS_PER_PIECE or step == 1:
+                squared = self.leaf_distances(points[piece][rows], leaves)
+                inside = np.flatnonzero(squared <= squared_radius[piece][rows, None])
+                pair, seat = np.divmod(inside, leaf_size)
+                yield start + rows[pair], self.members[leaves[pair], seat], squared.take(inside)
+                start += step
+            step = max(1, step * PAIRS_PER_PIECE // size)
 
 
 def _tie_break(points: np.ndarray) -> np.ndarray:

@@ -46,10 +46,8 @@ def radius_join(rows: DataFrame, radius: float) -> DataFrame:
     )
     stay = (0,) * len(axes)
     steps = [step for step in product((-1, 0, 1), repeat=len(axes)) if step >= stay]
-    visits = array_of(
-        f"struct({step == stay} AS at_home, {', '.join(f'{axis} + {move} AS {axis}' for axis, move in zip(axes, step))})"
-        for step in steps
-    )
+    moved = (", ".join(f"{axis} + {move} AS {axis}" for axis, move in zip(axes, step)) for step in steps)
+    visits = array_of(f"struct({step == stay} AS at_home, {cell})" for step, cell in zip(steps, moved))
     visitors = placed.select(F.col("id").alias("other_id"), F.col("features").alias("other"), F.inline(visits))
 
     squared = squared_distance("features", "other", width)

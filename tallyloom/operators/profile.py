@@ -66,7 +66,8 @@ def feature_histogram(rows: DataFrame, bins: int = 20) -> DataFrame:
         f"int(least(floor({bins} * (features[{pos}] - {literal(start)}) / nullif({literal(span)}, 0D)), {bins - 1}))"
         for pos, (start, span) in enumerate(ranges)
     )
-    counts = rows.select(F.posexplode(numbers).alias("pos", "bin")).groupBy("pos", "bin").agg(F.count("*").alias("n_values"))
+    binned = rows.select(F.posexplode(numbers).alias("pos", "bin"))
+    counts = binned.groupBy("pos", "bin").agg(F.count("*").alias("n_values"))
     edges = (
         (pos, number, start + number * span / bins, start + (number + 1) * span / bins)
         for pos, (start, span) in enumerate(ranges if stats.rows else [])

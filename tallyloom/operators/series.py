@@ -19,7 +19,9 @@ def bucket_totals(events: DataFrame, time: str, totals: Totals, minutes: int = T
     return _aggregate(events, time, totals, minutes, ()).select(_start(minutes), *totals)
 
 
-def resample(events: DataFrame, time: str, totals: Totals, minutes: int = THREE_HOURS, by: Sequence[str] = ()) -> DataFrame:
+def resample(
+    events: DataFrame, time: str, totals: Totals, minutes: int = THREE_HOURS, by: Sequence[str] = ()
+) -> DataFrame:
     """The named sums or counts for every bucket from a series' first occupied one to its last, and 0 where empty.
 
     The buckets are generated in stretches, so a stray date centuries away does not become one enormous array.

@@ -28,7 +28,9 @@ def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split.where("role = 'train'").drop("role"), split.where("role = 'test'").drop("role")
 
 
-def three_way_split(rows: DataFrame, seed: int = 0, test_share: float = 0.25, validation_share: float = 0.2) -> DataFrame:
+def three_way_split(
+    rows: DataFrame, seed: int = 0, test_share: float = 0.25, validation_share: float = 0.2
+) -> DataFrame:
     """Like ``train_test_split``, with ``validation_share`` of the remaining rows set aside as 'validation'."""
 
     def sizes(n: Column) -> list[Column]:

@@ -1,6 +1,6 @@
 """Finding, indexing and ranking the terms of a vocabulary in articles.
 
-Articles have a ``title`` and a ``text``. A vocabulary has a unique ``name`` per term and its place in the list, ``pos``.
+Articles have a ``title`` and a ``text``. A vocabulary has a unique ``name`` per term and its place, ``pos``.
 An article counts once per term, however often it mentions it.
 """
 

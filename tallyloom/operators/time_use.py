@@ -39,7 +39,8 @@ def classify_columns(names: Iterable[str], rules: Rules = ACTIVITY_PREFIXES) ->
 def activity_totals(diaries: DataFrame, rules: Rules = ACTIVITY_PREFIXES) -> DataFrame:
     """One row per classed column: ``activity, activity_class, total_minutes`` and ``n_active``, its rows above 0."""
     classes = classify_columns(diaries.columns, rules)
-    cells = diaries.select(F.posexplode(array_of(map(identifier, classes)).cast("array<double>")).alias("pos", "minutes"))
+    minutes = array_of(map(identifier, classes)).cast("array<double>")
+    cells = diaries.select(F.posexplode(minutes).alias("pos", "minutes"))
     spent = cells.where("minutes != 0 AND abs(minutes) < double('inf')").groupBy("pos")
     totals = spent.agg(F.sum("minutes").alias("total_minutes"), F.count_if(F.col("minutes") > 0).alias("n_active"))
     named = ((pos, *entry) for pos, entry in enumerate(classes.items()))

@@ -54,19 +54,10 @@ def with_rank(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] =
 def values_at_ranks(df: DataFrame, column: str, plan: RankPlan, by: Sequence[str] = ()) -> DataFrame:
     """The values that have the planned ranks in their group: rows of ``by``, ``total``, ``number`` and ``value``.
 
-    ``number`` is the position of the rank in the plan; a rank past the group's end gives no row. One scan counts the
-    buckets, and a second keeps just the buckets that hold a wanted rank, so the table itself is never shuffled.
+    ``number`` is the position of the rank in the plan; a rank past the group's end gives no row. Equal values are
+    counted before they are shuffled, so one very common value does no harm.
     """
-    slot = _slot(by)
-    buckets = F.collect_list(F.struct(slot, "offset", "rows")).alias("buckets")
-    groups = _bucket_offsets(df, by, F.lit(1)).groupBy(*by, "total").agg(buckets)
-    wanted = plan(groups).select("total", "ranks", F.inline("buckets"))
-    wanted = wanted.select("*", F.posexplode("ranks").alias("number", "rank"))
-    wanted = wanted.withColumn("rank", F.col("rank") - F.col("offset")).where("rank >= 0 AND rank < rows")
-    wanted = wanted.select("slot", "total", "number", "rank")
-
-    candidates = df.select(slot, F.col(column).alias("value")).join(broadcast_if_small(wanted) or wanted, "slot")
-    counted = candidates.groupBy("slot", "total", "number", "rank", "value").count()
+    counted = _candidates(df, column, plan, by).groupBy("slot", "total", "number", "rank", "value").count()
     passed = counted.withColumn("passed", F.sum("count").over(Window.partitionBy("slot", "number").orderBy("value")))
     found = passed.where("rank >= passed - count AND rank < passed")
     return found.select(*(f"slot.{key}" for key in by), "total", "number", "value")
@@ -77,7 +68,8 @@ def with_run(df: DataFrame, column: str, plan: RankPlan, by: Sequence[str] = ())
 
     Rows are placed by comparing them with the few values at the cuts, so they are not shuffled.
     """
-    cuts = values_at_ranks(df, column, plan, by)
+    place = F.row_number().over(Window.partitionBy("slot", "number").orderBy("value")) - 1
+    cuts = _candidates(df, column, plan, by).withColumn("place", place).where("place = rank").select("slot.*", "value")
     if not by:
         passed = ((F.col(column) >= cut.value).cast("int") for cut in cuts.collect())
         return df.withColumn("run", sum(passed, F.lit(0))).drop("bucket")
@@ -87,6 +79,20 @@ def with_run(df: DataFrame, column: str, plan: RankPlan, by: Sequence[str] = ())
     return joined.withColumn("run", run).drop("rank_group", "cuts", "bucket")
 
 
+def _candidates(df: DataFrame, column: str, plan: RankPlan, by: Sequence[str]) -> DataFrame:
+    """For each planned rank, every ``value`` of the bucket that holds it, with the ``rank`` counted within that bucket.
+
+    One scan counts the buckets and a second keeps just these, so the table itself is never shuffled.
+    """
+    buckets = F.collect_list(F.struct(_slot(by), "offset", "rows")).alias("buckets")
+    groups = _bucket_offsets(df, by, F.lit(1)).groupBy(*by, "total").agg(buckets)
+    wanted = plan(groups).select("total", "ranks", F.inline("buckets"))
+    wanted = wanted.select("*", F.posexplode("ranks").alias("number", "rank"))
+    wanted = wanted.withColumn("rank", F.col("rank") - F.col("offset")).where("rank >= 0 AND rank < rows")
+    wanted = wanted.select("slot", "total", "number", "rank")
+    return df.select(_slot(by), F.col(column).alias("value")).join(broadcast_if_small(wanted) or wanted, "slot")
+
+
 def _bucket_count(df: DataFrame) -> int:
     return min(MAX_BUCKETS, BUCKETS_PER_TASK * shuffle_width(df.sparkSession))
 

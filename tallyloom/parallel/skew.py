@@ -80,8 +80,10 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     for heavy, light, hot in ((left, right, hot_left), (right, left, hot_right)):
         if hot:
             rows, partners = (side.where(has_key_among(on, hot)) for side in (heavy, light))
-            small = broadcast_if_small(partners)
-            parts.append(salted_join(rows, partners, on, hot, how) if small is None else rows.join(small, list(on), how))
+            if (small := broadcast_if_small(partners)) is None:
+                parts.append(salted_join(rows, partners, on, hot, how))
+            else:
+                parts.append(rows.join(small, list(on), how))
     return reduce(DataFrame.unionByName, parts)
 
 

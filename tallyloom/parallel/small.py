@@ -10,15 +10,14 @@ from pyspark.sql.types import StructType
 
 from tallyloom.errors import ModelTooLargeError
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows, such as a model's parameters. It goes through Arrow, so no Python task reads it."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_to_arrow(rows, struct), struct)
 
 
 def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
@@ -37,7 +36,11 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
 
 def broadcast_if_small(df: DataFrame) -> DataFrame | None:
     """The table, computed once and marked for broadcast, or None if it is too large for that."""
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    rows = collect_if_small(df, MAX_BROADCAST_ROWS)
+    if rows is None or (table := _to_arrow(rows, df.schema)).nbytes > MAX_BROADCAST_BYTES:
         return None
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    return F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
+
+
+def _to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array([tuple(row) for row in rows], pa.struct(to_arrow_schema(schema))))

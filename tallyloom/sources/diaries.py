@@ -41,7 +41,7 @@ def parse_diaries(lines: DataFrame) -> DataFrame:
     return with_fields(split, numbers, "numbers").selectExpr(
         "line_no",
         "line",
-        "coalesce(NOT (array_contains(numbers, double('inf')) OR array_contains(numbers, double('-inf'))), false) valid",
+        "(array_contains(numbers, double('inf')) OR array_contains(numbers, double('-inf'))) IS FALSE AS valid",
         f"fields[0] AS {identifier(case)}",
         *(f"get(numbers, {position}) AS {identifier(name)}" for position, name in enumerate(measures)),
     )

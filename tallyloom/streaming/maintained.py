@@ -50,7 +50,7 @@ def maintain_term_ranking(
 ) -> MaintainedTable:
     """``term, n_articles, rank`` for the whole vocabulary."""
     counts = count_terms(articles, vocabulary)
-    nothing_yet = rank_vocabulary(local_table(articles.sparkSession, [], counts.schema.toDDL()), vocabulary)
+    nothing_yet = rank_vocabulary(local_table(articles.sparkSession, [], counts.schema), vocabulary)
     table = KeyedTable(articles.sparkSession, f"{output}/table", nothing_yet.schema, ["term"])
 
     def store(totals: DataFrame, batch: int) -> None:
@@ -83,7 +83,8 @@ def maintain_trip_counts(lines: DataFrame, output: str, every: str | None = None
 
 def maintain_assignments(rows: DataFrame, model: KMeansModel, output: str, every: str | None = None) -> MaintainedTable:
     """``id, cluster, distance`` for each arriving row of a feature table. This stream keeps no state."""
-    return _appended(model.transform(rows).selectExpr("id", "cluster", "sqrt(squared_distance) distance"), output, every)
+    assigned = model.transform(rows).selectExpr("id", "cluster", "sqrt(squared_distance) distance")
+    return _appended(assigned, output, every)
 
 
 def _upserted(aggregate: DataFrame, key: Sequence[str], output: str, every: str | None) -> MaintainedTable:
