@@ -47,7 +47,7 @@ class Approximate:
     values miss little and visit far fewer cells. Reported distances are always the true ones.
     """
 
-    thoroughness: float = 0.35
+    thoroughness: float = 0.45
     cell_rows: int = 2_000
     max_cells: int = 1 << 15
 

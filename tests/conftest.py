@@ -2,7 +2,11 @@ import os
 
 import pytest
 
-from tallyloom.session import get_session
+# Tests run many tiny jobs and small matrix products, for which an optimising compiler and thread pools cost more than
+# they gain. These settings have to be in place before NumPy and the JVM start.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC")
+os.environ.setdefault("SPARK_DRIVER_MEMORY", "3g")
 
 
 def pytest_addoption(parser):
@@ -11,6 +15,8 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from tallyloom.session import get_session
+
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -18,8 +24,6 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    # Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it gains.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = get_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
