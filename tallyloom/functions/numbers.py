@@ -1,4 +1,4 @@
-"""Whole-number arithmetic, quantile cuts and the seeded order behind every random draw."""
+"""Whole-number arithmetic and the seeded order behind every random draw."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,12 +9,6 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def even_quantiles(value: Column, parts: int) -> Column:
-    """An aggregate: the ``parts - 1`` values that cut a column into parts of about equally many rows."""
-    shares = F.expr(f"array({', '.join(f'{step / parts}D' for step in range(1, parts))})")
-    return F.percentile_approx(value.cast("double"), shares, 4 * parts)
-
-
 def shuffle_key(row_id: Column, seed: int | Column) -> Column:
     """The MD5 hex of ``<seed>:<id>``.
 

@@ -1,5 +1,6 @@
 """Whole jobs from raw text lines to a result.
 
-Each takes the lines of its input files and an ``output`` folder for what it produces along the way. Invalid lines go to
-``<output>/quarantine``; in strict mode the job stops at one instead.
+Each takes the lines of its input files and an ``output`` folder, and scans those lines once. That scan leaves the few
+fields that the job needs in ``<output>/lines/status=loaded`` and the invalid lines, unchanged, in
+``<output>/lines/status=quarantined``. In strict mode a job first looks for an invalid line, and stops at it.
 """

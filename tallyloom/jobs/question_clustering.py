@@ -14,7 +14,7 @@ from tallyloom.operators.clustering.questions import (
 from tallyloom.operators.threads import score_questions
 from tallyloom.parallel.workspace import checkpoint
 from tallyloom.sources.files import write_text
-from tallyloom.sources.lines import quarantine
+from tallyloom.sources.lines import load
 from tallyloom.sources.postings import parse_postings
 
 
@@ -32,7 +32,7 @@ def cluster_export(
     Questions whose tag names no language go to ``<output>/unknown_tags``. Every iteration's centres are kept in
     ``<output>/centres``; to resume a stopped run, pass its folder of centres as ``journal``.
     """
-    postings = quarantine(parse_postings(lines), f"{output}/quarantine", strict)
+    postings = load(parse_postings(lines), f"{output}/lines", strict).records
     placed = checkpoint(place_questions(score_questions(postings), languages, spread))
     if strict:
         report_unknown_tags(placed, strict)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tallyloom.errors import DataQualityError
-from tallyloom.operators.terms import build_index, count_indexed_terms, count_terms, rank_vocabulary
+from tallyloom.operators.terms import TermMatcher, count_indexed_terms, count_terms, index_mentions, rank_vocabulary
 from tallyloom.sources.articles import parse_articles
 from tallyloom.sources.index import store_index
-from tallyloom.sources.lines import quarantine
+from tallyloom.sources.lines import load, valid_records
 
 
 def rank_dump(
@@ -16,10 +16,11 @@ def rank_dump(
 
     ``verify`` spends another scan on counting straight from the articles, and fails if the stored index disagrees.
     """
-    articles = quarantine(parse_articles(lines), f"{output}/quarantine", strict)
-    counts = count_indexed_terms(store_index(build_index(articles, vocabulary), f"{output}/index"))
+    parsed, matcher = parse_articles(lines), TermMatcher.of(vocabulary)
+    scanned = load(matcher.scan(parsed).drop("text"), f"{output}/lines", strict).records
+    counts = count_indexed_terms(store_index(index_mentions(matcher.mentions(scanned)), f"{output}/index"))
     if verify:
-        both = counts.unionByName(count_terms(articles, vocabulary)).groupBy("term", "n_articles").count()
+        both = counts.unionByName(count_terms(valid_records(parsed), vocabulary)).groupBy("term", "n_articles").count()
         if mismatch := both.where("count != 2").first():
             raise DataQualityError(f"the index and the articles disagree on {mismatch.term!r}")
     return rank_vocabulary(counts, vocabulary)

@@ -1,10 +1,11 @@
 """From a wide time-use file to mean daily hours per demographic group."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.operators.time_use import group_means, summarize
+from tallyloom.operators.time_use import activity_hours, demographics, group_means_typed, in_labour_force
 from tallyloom.sources.diaries import parse_diaries
-from tallyloom.sources.lines import quarantine
+from tallyloom.sources.lines import load
 
 
 def mean_daily_hours(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
@@ -12,4 +13,7 @@ def mean_daily_hours(lines: DataFrame, output: str, strict: bool = False) -> Dat
 
     The file's header decides both the schema and which columns count toward which kind of activity.
     """
-    return group_means(summarize(quarantine(parse_diaries(lines), f"{output}/quarantine", strict)))
+    parsed = parse_diaries(lines).where(~F.col("valid") | in_labour_force())
+    measures = [name for name, kind in parsed.dtypes if kind == "double"]
+    summaries = parsed.select("line_no", "line", "valid", *demographics(), *activity_hours(measures))
+    return group_means_typed(load(summaries, f"{output}/lines", strict).records)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.series import THREE_HOURS, resample
-from tallyloom.sources.lines import quarantine
+from tallyloom.sources.lines import load
 from tallyloom.sources.trips import TIME_COLUMN, TripFile
 
 
 def count_trips(lines: DataFrame, output: str, strict: bool = False, minutes: int = THREE_HOURS) -> DataFrame:
     """``bucket_start, n_trips`` from the first occupied bucket to the last. Late lines count where they belong."""
-    trips = quarantine(TripFile.with_own_header(lines).parse(), f"{output}/quarantine", strict)
+    starts = TripFile.with_own_header(lines).parse({TIME_COLUMN: "timestamp"})
+    trips = load(starts, f"{output}/lines", strict).records
     return resample(trips, TIME_COLUMN, {"n_trips": F.count("*")}, minutes)

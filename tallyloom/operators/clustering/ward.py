@@ -27,7 +27,7 @@ from tallyloom.operators.sampling import layout_sample
 from tallyloom.parallel.ranks import with_range_buckets, with_rank
 from tallyloom.parallel.skew import lookup_join
 from tallyloom.parallel.small import local_table
-from tallyloom.parallel.workspace import cached, checkpoint, checkpoint_measured
+from tallyloom.parallel.workspace import cached, checkpoint, checkpoint_counted, checkpoint_measured
 
 CELL_CLUSTERS = 30_000
 MAX_CELL_CLUSTERS = 4_000_000
@@ -130,8 +130,9 @@ def _merge_in_cells(live: DataFrame, n_live: int, n_cells: int, smallest: int, r
 def _merge_copies(rows: DataFrame, places: DataFrame) -> DataFrame:
     """The merges at height 0, in which the lowest id at a place takes in the others by ascending id."""
     shared = places.where("size > 1").selectExpr("features", "id left_id")
-    copies = checkpoint(lookup_join(rows.selectExpr("features", "id right_id"), shared, ["features"]).drop("features"))
-    ranked = with_rank(with_range_buckets(copies, "right_id"), ["right_id"], ["left_id"])
+    copies = lookup_join(rows.selectExpr("features", "id right_id"), shared, ["features"]).drop("features")
+    copies, n_copies = checkpoint_counted(copies)
+    ranked = with_rank(with_range_buckets(copies, "right_id", n_copies), ["right_id"], ["left_id"])
     return ranked.where("rank > 0").selectExpr("right_id", "left_id", "0D height", "rank + 1 size")
 
 

@@ -62,9 +62,9 @@ def head_rows(df: DataFrame, n: int = 5, order: str = "id") -> DataFrame:
     return df.orderBy(order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(order)))
 
 
-def classes_of(rows: DataFrame) -> list[int]:
-    """The distinct labels in ascending order."""
-    return sorted(row.label for row in collect_bounded(rows.select("label").distinct(), MAX_CLASSES, "classes"))
+def classes_of(rows: DataFrame, limit: int = MAX_CLASSES) -> list[int]:
+    """The distinct labels in ascending order. More than ``limit`` of them are an error."""
+    return sorted(row.label for row in collect_bounded(rows.select("label").distinct(), limit, "classes"))
 
 
 def decode_label(label: Column, names: Sequence[str]) -> Column:

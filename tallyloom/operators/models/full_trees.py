@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import to_matrix, to_numpy
 from tallyloom.operators.features import classes_of, width_of
-from tallyloom.operators.models.trees import DecisionTree, bin_edges, gini_gains, grow
+from tallyloom.operators.models.trees import ROWS_PER_BLOCK, DecisionTree, bin_edges, gini_gains, grow
 from tallyloom.parallel.passes import CachedBlocks
 from tallyloom.parallel.skew import lookup_join
 from tallyloom.parallel.small import local_table
@@ -50,15 +50,16 @@ def feature_importances(rows: DataFrame) -> DataFrame:
 def _grow_crown(distinct: DataFrame) -> DecisionTree:
     """Split until every impure leaf has few enough distinct rows for one task."""
     crown = DecisionTree(classes_of(distinct))
-    with CachedBlocks(distinct) as blocks:
+    with CachedBlocks(distinct, block_rows=ROWS_PER_BLOCK) as blocks:
         limit = max(MIN_BRANCH_ROWS, min(BRANCH_ROWS, blocks.rows // 3), blocks.rows // MAX_BRANCHES)
-        unfinished = distinct
+        edges = bin_edges(distinct, blocks.rows)
         # A large node may lie within a single bin of every feature. It then gets finer bins, drawn from its own rows.
-        while grow(crown, blocks, bin_edges(unfinished), lambda node: node.rows > limit):
+        while grow(crown, blocks, edges, lambda node: node.rows > limit):
             large = [position for position, node in enumerate(crown.nodes) if node.is_open and node.rows > limit]
             if not large:
                 break
             unfinished = distinct.where(crown.leaf_position().isin(large))
+            edges = bin_edges(unfinished, sum(crown.nodes[position].rows for position in large))
     return crown
 
 

@@ -18,7 +18,8 @@ from tallyloom.parallel.passes import CachedBlocks
 log = logging.getLogger(__name__)
 
 TOLERANCE = 0.002
-MAX_NEWTON_PASSES = 200
+MAX_NEWTON_STEPS = 200
+CURVATURES_PER_PASS = 1 << 20
 BACKTRACK = 0.3
 SHARPENING = 0.5
 
@@ -39,13 +40,13 @@ def fit_precisely(blocks: CachedBlocks, problems: Problems, costs: np.ndarray, w
     penalised = np.arange(width) > 0
     weights, step = np.zeros((2, len(costs), width))
     softness, value, running = np.ones(len(costs)), np.full(len(costs), np.inf), np.ones(len(costs), bool)
-    for _ in range(MAX_NEWTON_PASSES):
+    per_pass = max(1, CURVATURES_PER_PASS // width**2)
+    for _ in range(MAX_NEWTON_STEPS * (len(costs) // per_pass + 1)):
         if not running.any():
             return weights
-        trial = weights + step
-        sums = blocks.fold(partial(_newton_sums, problems, trial, softness))
-        for model in np.flatnonzero(running):
-            soft_loss, loss, gap, gradient, drift, curvature = (costs[model] * total for total in sums[model])
+        trial, batch = weights + step, np.flatnonzero(running)[:per_pass]
+        for model, sums in zip(batch, blocks.fold(partial(_newton_sums, problems, batch, trial, softness))):
+            soft_loss, loss, gap, gradient, drift, curvature = (costs[model] * total for total in sums)
             penalty = np.square(trial[model, 1:]).sum() / 2
             if not penalty + soft_loss <= value[model]:
                 step[model] *= BACKTRACK
@@ -60,7 +61,7 @@ def fit_precisely(blocks: CachedBlocks, problems: Problems, costs: np.ndarray, w
             if rest < gap:
                 step[model] += tangent * (1 - SHARPENING)
                 softness[model] *= SHARPENING
-    log.warning("%d of %d classifiers did not converge in %d passes", running.sum(), len(costs), MAX_NEWTON_PASSES)
+    log.warning("%d of %d classifiers did not converge", running.sum(), len(costs))
     return weights
 
 
@@ -96,10 +97,13 @@ def _soft_hinge(margins: np.ndarray, sides: np.ndarray, softness: float) -> tupl
     return shortfall, seen * loss, seen * pull, seen * small * (1 - small) / softness
 
 
-def _newton_sums(problems: Problems, weights: np.ndarray, softness: np.ndarray, *block: np.ndarray) -> list[tuple]:
-    one_by_one = ((design[sides != 0], sides[sides != 0]) for design, lines in problems(*block) for sides in lines)
-    sums = []
-    for model, (design, sides) in enumerate(one_by_one):
+def _newton_sums(
+    problems: Problems, batch: np.ndarray, weights: np.ndarray, softness: np.ndarray, *block: np.ndarray
+) -> list[tuple]:
+    by_model, sums = [(design, sides) for design, lines in problems(*block) for sides in lines], []
+    for model in batch:
+        design, sides = by_model[model]
+        design, sides = design[sides != 0], sides[sides != 0]
         shortfall, soft_loss, pull, bend = _soft_hinge(design @ weights[model], sides, softness[model])
         loss, scaled = np.maximum(shortfall, 0).sum(), design * np.sqrt(bend)[:, None]
         gradient, drift = -(sides * pull) @ design, (sides * bend * shortfall) @ design

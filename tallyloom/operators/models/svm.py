@@ -23,6 +23,7 @@ from tallyloom.operators.models.logistic import Hyperplane
 from tallyloom.operators.sampling import layout_sample
 from tallyloom.parallel.passes import CachedBlocks
 
+MAX_CLASSES = 64
 MAX_LANDMARKS = 256
 LANDMARK_CANDIDATES = 2_000
 UNCOVERED_SHARE = 1e-6
@@ -114,7 +115,11 @@ class KernelMap:
 class Duels:
     """One binary classifier per pair of classes, positive for the higher class. They vote; ties go to the lowest."""
 
-    classes: tuple[int, ...]
+    classes: Sequence[int]
+
+    @classmethod
+    def among(cls, rows: DataFrame) -> Self:
+        return cls(classes_of(rows, MAX_CLASSES) or [0])
 
     @property
     def signs(self) -> np.ndarray:
@@ -163,7 +168,7 @@ def landmark_candidates(rows: DataFrame, n_rows: int) -> np.ndarray:
 
 def fit_kernel_svm(rows: DataFrame, c: float, gamma: float, max_landmarks: int = MAX_LANDMARKS) -> KernelSvm:
     """A classifier with the kernel ``exp(-gamma * squared distance)``, for any small set of integer labels."""
-    duels = Duels(tuple(classes_of(rows)) or (0,))
+    duels = Duels.among(rows)
     with CachedBlocks(rows.select("features", "label")) as blocks:
         kernel_map = KernelMap.fit(landmark_candidates(rows, blocks.rows), gamma, max_landmarks)
 

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import to_matrix
-from tallyloom.functions.numbers import even_quantiles
+from tallyloom.functions.vectors import array_of, literal
 from tallyloom.operators.features import classes_of
 from tallyloom.parallel.passes import CachedBlocks
 from tallyloom.parallel.small import local_table
 
 BINS = 256
-COUNTS_PER_PASS = 1 << 21
+EDGE_SAMPLE_ROWS = 100_000
+COUNTS_PER_PASS = 1 << 20
+ROWS_PER_BLOCK = 10_000
 MAX_NUMBERED_DEPTH = 30
 
 
@@ -110,15 +112,20 @@ def fit_tree(rows: DataFrame, max_depth: int) -> DecisionTree:
     if not 1 <= max_depth <= MAX_NUMBERED_DEPTH:
         raise ValueError(f"max_depth must be from 1 to {MAX_NUMBERED_DEPTH}; full_tree_splits has no limit")
     tree = DecisionTree(classes_of(rows))
-    with CachedBlocks(rows.select("features", "label", F.lit(1).alias("weight"))) as blocks:
-        grow(tree, blocks, bin_edges(rows), lambda node: node.depth < max_depth)
+    with CachedBlocks(rows.select("features", "label", F.lit(1).alias("weight")), block_rows=ROWS_PER_BLOCK) as blocks:
+        grow(tree, blocks, bin_edges(rows, blocks.rows), lambda node: node.depth < max_depth)
     return tree
 
 
-def bin_edges(rows: DataFrame) -> np.ndarray:
-    """Each feature's candidate thresholds. A value common enough to repeat among them gets a bin to itself."""
-    cells = rows.select(F.posexplode("features").alias("pos", "value")).groupBy("pos")
-    quantiles = sorted(cells.agg(even_quantiles(F.col("value"), BINS)).collect())
+def bin_edges(rows: DataFrame, n_rows: int) -> np.ndarray:
+    """Each feature's candidate thresholds. A value common enough to repeat among them gets a bin to itself.
+
+    For a large table they are the quantiles of a sample. All rows are counted when choosing between them.
+    """
+    sample = rows.sample(fraction=min(1.0, EDGE_SAMPLE_ROWS / max(1, n_rows)), seed=0)
+    cells = sample.select(F.posexplode("features").alias("pos", "value")).groupBy("pos")
+    shares = array_of(literal(step / BINS) for step in range(1, BINS))
+    quantiles = sorted(cells.agg(F.percentile_approx("value", shares, 4 * BINS)).collect())
     edges = np.array([values for _, values in quantiles]).reshape(-1, BINS - 1)
     repeated = np.diff(edges, append=np.inf) == 0
     return np.where(repeated, np.nextafter(edges, -np.inf), edges)

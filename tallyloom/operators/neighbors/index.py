@@ -80,8 +80,8 @@ class NeighborIndex:
             raise ValueError(f"k must be at least 1, not {k}")
         width = width_of(rows)
         grouped = rows.select(_search_group(by), "features", "id", *carry)
-        # Leading with one coordinate lets Spark sort by a cheap prefix instead of comparing whole arrays.
-        place = [F.col("features")[0], "search_group", "features"]
+        # A 128-bit fingerprint stands for the place, since sorting by whole arrays is many times slower.
+        place = [F.xxhash64(F.lit(half), "search_group", "features") for half in range(2)]
         eligible = top_per_group(grouped, place, ["id"], k, rank="copy").drop("copy")
         stored, seen = checkpoint_measured(eligible, rows=F.count("*"), groups=F.collect_set("search_group"))
         if seen["rows"] * (width + len(carry) + 1) <= MAX_BROADCAST_VALUES:

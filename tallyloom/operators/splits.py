@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import quotient, shuffle_key
 from tallyloom.parallel.ranks import RankPlan, with_hash_buckets, with_range_buckets, with_rank, with_run
 from tallyloom.parallel.skew import lookup_join
-from tallyloom.parallel.workspace import checkpoint
+from tallyloom.parallel.workspace import checkpoint, checkpoint_counted
 
 
 def train_test_split(rows: DataFrame, seed: int = 0, test_share: float = 0.25) -> DataFrame:
@@ -96,7 +96,8 @@ def group_kfold(rows: DataFrame, group: str, k: int) -> DataFrame:
     sizes = keyed.groupBy("group_key").agg(F.count("*").alias("group_size"))
     # A hashed fraction spreads the many groups of equal size over several rank buckets.
     turn = F.pmod(F.hash("group_key"), F.lit(1 << 20)) / (1 << 20) - F.col("group_size")
-    ranked = with_rank(with_range_buckets(checkpoint(sizes.withColumn("turn", turn)), "turn"), ["turn", "group_key"])
+    groups, n_groups = checkpoint_counted(sizes.withColumn("turn", turn))
+    ranked = with_rank(with_range_buckets(groups, "turn", n_groups), ["turn", "group_key"])
     seat = F.col("rank") % (2 * k)
     folds = ranked.select("group_key", "group_size", F.least(seat, 2 * k - 1 - seat).cast("int").alias("fold"))
     return lookup_join(keyed, checkpoint(folds), ["group_key"], "left").drop("group_key")

@@ -4,6 +4,9 @@ Articles have a ``title`` and a ``text``. A vocabulary has a unique ``name`` per
 An article counts once per term, however often it mentions it.
 """
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,16 +27,39 @@ def count_mentions(articles: DataFrame, term: str) -> DataFrame:
     return filter_mentions(articles, term).agg(F.lit(term).alias("term"), F.count("*").alias("n_articles"))
 
 
-def term_mentions(articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each article once per ``term`` that it mentions, in a single scan for the whole vocabulary.
+@dataclass(frozen=True)
+class TermMatcher:
+    """Finds all terms of a vocabulary in a single scan of the texts.
 
-    A short vocabulary is matched inside the scan. A long one is joined to the articles' distinct tokens.
+    A short vocabulary is matched ``inline``, inside that scan. A long one is joined to the texts' distinct tokens.
     """
-    terms = vocabulary.select(F.col("name").alias("term"))
-    inline = collect_if_small(terms, MAX_INLINE_TERMS)
-    if inline is not None:
-        return articles.withColumn("term", F.explode(mentioned_terms(F.col("text"), [row.term for row in inline])))
-    return lookup_join(articles.withColumn("term", F.explode(F.array_distinct(tokens(F.col("text"))))), terms, ["term"])
+
+    terms: DataFrame
+    inline: list[str] | None
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame) -> Self:
+        terms = vocabulary.select(F.col("name").alias("term"))
+        listed = collect_if_small(terms, MAX_INLINE_TERMS)
+        return cls(terms, listed and [row.term for row in listed])
+
+    def scan(self, articles: DataFrame) -> DataFrame:
+        """Add the ``candidates`` among each text's tokens. The text itself is not needed after this."""
+        text = F.col("text")
+        found = F.array_distinct(tokens(text)) if self.inline is None else mentioned_terms(text, self.inline)
+        return articles.withColumn("candidates", found)
+
+    def mentions(self, scanned: DataFrame) -> DataFrame:
+        """Each scanned article once per ``term`` that it mentions."""
+        # For a plain explode, Spark would add a filter for empty arrays that splits every text a second time.
+        listed = scanned.withColumn("term", F.explode_outer("candidates")).where("term IS NOT NULL").drop("candidates")
+        return lookup_join(listed, self.terms, ["term"]) if self.inline is None else listed
+
+
+def term_mentions(articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each article once per ``term`` that it mentions."""
+    matcher = TermMatcher.of(vocabulary)
+    return matcher.mentions(matcher.scan(articles))
 
 
 def count_terms(articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -46,7 +72,12 @@ def build_index(articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     It is a long table rather than a list per term, because a common term's list would not fit in one record.
     """
-    return term_mentions(articles, vocabulary).groupBy("term", "title").agg(F.count("*").alias("n_articles"))
+    return index_mentions(term_mentions(articles, vocabulary))
+
+
+def index_mentions(mentioned: DataFrame) -> DataFrame:
+    """The inverted index of articles that have been matched already."""
+    return mentioned.groupBy("term", "title").agg(F.count("*").alias("n_articles"))
 
 
 def count_indexed_terms(index: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def activity_totals(diaries: DataFrame, rules: Rules = ACTIVITY_PREFIXES) -> Dat
     """One row per classed column: ``activity, activity_class, total_minutes`` and ``n_active``, its rows above 0."""
     classes = classify_columns(diaries.columns, rules)
     minutes = array_of(map(identifier, classes)).cast("array<double>")
-    cells = diaries.select(F.posexplode(minutes).alias("pos", "minutes"))
+    cells = diaries.select(minutes.alias("row")).select(F.posexplode_outer("row").alias("pos", "minutes"))
     spent = cells.where("minutes != 0 AND abs(minutes) < double('inf')").groupBy("pos")
     totals = spent.agg(F.sum("minutes").alias("total_minutes"), F.count_if(F.col("minutes") > 0).alias("n_active"))
     named = ((pos, *entry) for pos, entry in enumerate(classes.items()))
@@ -48,6 +48,11 @@ def activity_totals(diaries: DataFrame, rules: Rules = ACTIVITY_PREFIXES) -> Dat
     return activities.join(totals, "pos", "left").drop("pos").fillna(0)
 
 
+def in_labour_force() -> Column:
+    """Whether the respondent is employed or looking for work."""
+    return F.col("telfs") <= 4
+
+
 def demographics() -> list[Column]:
     """The labels ``working``, ``sex`` and ``age``. A missing or refused value takes the last label of its column."""
     status, age = F.col("telfs"), F.col("teage")
@@ -68,7 +73,7 @@ def activity_hours(names: Iterable[str], rules: Rules = ACTIVITY_PREFIXES) -> li
 
 def summarize(diaries: DataFrame) -> DataFrame:
     """One ``TIME_USE_RECORD`` per diary of someone in the labour force."""
-    summary = diaries.where(F.col("telfs") <= 4).select(*demographics(), *activity_hours(diaries.columns))
+    summary = diaries.where(in_labour_force()).select(*demographics(), *activity_hours(diaries.columns))
     return conform(summary, TIME_USE_RECORD)
 
 

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import to_numpy
+from tallyloom.parallel.workspace import shuffle_width
 
-FAN_IN = 64
+FAN_IN = 32
+WAVES_PER_PASS = 4
 BLOCK_ROWS = 2_500
+BLOCK_SCHEMA = "rows bigint, block binary"
 
 Block = tuple[np.ndarray, ...]
 Merge = Callable[[Any, Any], Any]
@@ -51,25 +54,28 @@ class CachedBlocks:
     The cache keeps its lineage, so Spark rebuilds the blocks of a lost executor. Use it in a ``with`` statement.
     """
 
-    def __init__(self, df: DataFrame, prepare: Callable[[pa.RecordBatch], Block] = columns_of):
-        step = BLOCK_ROWS
-
+    def __init__(
+        self, df: DataFrame, prepare: Callable[[pa.RecordBatch], Block] = columns_of, block_rows: int = BLOCK_ROWS
+    ):
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for start in range(0, batch.num_rows, step):
-                    part = batch.slice(start, step)
+                for start in range(0, batch.num_rows, block_rows):
+                    part = batch.slice(start, block_rows)
                     yield pa.record_batch({"rows": [part.num_rows], "block": [pickle.dumps(prepare(part))]})
 
-        self._cached = [df.mapInArrow(pack, "rows bigint, block binary").persist()]
-        placed = self._cached[0].select("rows", F.spark_partition_id().alias("partition"))
-        layout = placed.groupBy("partition").agg(F.sum("rows").alias("rows")).collect()
-        self.rows = sum(part.rows for part in layout)
-        self._partitions = max((part.partition for part in layout), default=0) + 1
+        self._cached = df.mapInArrow(pack, BLOCK_SCHEMA).persist()
+        by_partition = self._cached.groupBy(F.spark_partition_id().alias("part")).agg(F.sum("rows").alias("rows"))
+        rows, fullest, last = by_partition.agg(F.sum("rows"), F.max("rows"), F.max("part")).first()
+        self.rows, partitions = rows or 0, (last or 0) + 1
 
-        wanted = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(self.rows / step))
-        if 2 * len(layout) <= wanted and wanted > 0:
-            self._cached.append(self._cached[0].repartition(wanted).persist())
-            self._partitions = wanted
+        # A table in a few large pieces would leave most cores idle in every pass.
+        even = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(self.rows / block_rows))
+        if even > 1 and fullest >= 2 * rows / even:
+            self._cached.unpersist()
+            self._cached, partitions = df.repartition(even).mapInArrow(pack, BLOCK_SCHEMA).persist(), even
+        # A table in very many pieces would hand on a summary for each of them.
+        self._tasks = min(partitions, WAVES_PER_PASS * shuffle_width(df.sparkSession))
+        self._blocks = self._cached.coalesce(self._tasks) if self._tasks < partitions else self._cached
 
     def fold(self, summarize: Callable[..., Any], merge: Merge = add) -> Any:
         """Merge ``summarize(*block)`` over all blocks. Gives None if the table is empty."""
@@ -77,14 +83,13 @@ class CachedBlocks:
         def blocks(batch: pa.RecordBatch) -> Iterator[Block]:
             return (pickle.loads(block.as_buffer()) for block in batch["block"])
 
-        return _fold(self._cached[-1], self._partitions, blocks, summarize, merge)
+        return _fold(self._blocks, self._tasks, blocks, summarize, merge)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        for cached in reversed(self._cached):
-            cached.unpersist()
+        self._cached.unpersist()
 
 
 def _fold(

@@ -7,26 +7,34 @@ the rows themselves are sorted bucket by bucket, in parallel.
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.numbers import even_quantiles
+from tallyloom.functions.arrays import to_numpy
 from tallyloom.parallel.skew import lookup_join
 from tallyloom.parallel.small import broadcast_if_small
 from tallyloom.parallel.workspace import shuffle_width
 
 BUCKETS_PER_TASK = 16
 MAX_BUCKETS = 1 << 16
+SAMPLE_PER_BUCKET = 16
 
 RankPlan = Callable[[DataFrame], DataFrame]
 """Takes one row per group, with the group's ``total`` of rows, and adds an array of wanted ``ranks``."""
 
 
-def with_range_buckets(df: DataFrame, column: str) -> DataFrame:
-    """Add a ``bucket`` that cuts a numeric column into ranges of about equally many rows."""
-    edges = df.agg(even_quantiles(F.col(column), _bucket_count(df))).first()[0] or [0.0]
-    splits = [-math.inf, *sorted({edge + 0.0 for edge in edges}), math.inf]
+def with_range_buckets(df: DataFrame, column: str, n_rows: int | None = None) -> DataFrame:
+    """Add a ``bucket`` that cuts a column of finite numbers into ranges of about equally many rows.
+
+    The cuts come from a bounded sample, and affect only how even the buckets are. Pass ``n_rows`` if it is known.
+    """
+    size = SAMPLE_PER_BUCKET * _bucket_count(df)
+    share = min(1.0, size / max(1, df.count() if n_rows is None else n_rows))
+    sample = df.select(F.col(column) + F.lit(0.0)).sample(fraction=share, seed=0).limit(2 * size).toArrow()
+    edges = np.union1d(np.sort(to_numpy(sample[0]))[::SAMPLE_PER_BUCKET], [0.0])
+    splits = [-math.inf, *edges.tolist(), math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="bucket_input", outputCol="bucket")
     # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
     bucketed = bucketizer.transform(df.withColumn("bucket_input", F.col(column) + F.lit(0.0)))

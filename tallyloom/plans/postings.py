@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tallyloom.jobs.question_clustering import cluster_export
 from tallyloom.operators import aggregates, sampling, threads
 from tallyloom.operators.clustering import integer_kmeans, questions
-from tallyloom.parallel.skew import lookup_join
 from tallyloom.parallel.small import collect_bounded
 from tallyloom.parallel.workspace import checkpoint, new_folder
 from tallyloom.sources.files import write_text
@@ -109,12 +108,8 @@ def score_sum_and_max(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_per_language(spark: SparkSession, folder: str) -> DataFrame:
     """Three random questions for each language."""
-    languages, n = read_table(spark, folder, "languages"), questions.CLUSTERS_PER_LANGUAGE
-    asked = threads.questions(read_table(spark, folder, "postings")).selectExpr("posting_id id", "tags language")
-    candidates = lookup_join(asked, languages.selectExpr("name language"), ["language"]).distinct()
-    sizes = candidates.groupBy("language").agg(F.count("*").alias("n_candidates"))
-    draws = checkpoint(sampling.sample_per_key(candidates, "language", n, SEED).join(sizes, "language"))
-    questions.report_short_languages(draws, languages, n)
+    postings, languages = read_table(spark, folder, "postings"), read_table(spark, folder, "languages")
+    draws = questions.sample_questions(postings, languages, questions.CLUSTERS_PER_LANGUAGE, SEED)
     return draws.selectExpr("language", "draw", "id posting_id", "n_candidates")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tallyloom.errors import DataQualityError
-from tallyloom.functions.parsing import DECIMAL, identifier
-from tallyloom.functions.vectors import array_of
+from tallyloom.functions.parsing import identifier, matches
+from tallyloom.functions.vectors import array_of, is_complete
 from tallyloom.sources.lines import first_line, with_fields
 
 # Stands in for the header of an input without any lines: the case, labour status, sex and age.
@@ -34,23 +34,25 @@ def parse_diaries(lines: DataFrame) -> DataFrame:
         header = MINIMAL_HEADER
     case, *measures = diary_schema(header.split(",")).names
 
-    has_other_text = F.col("line").rlike(rf",(?![0-9]++,| *+{DECIMAL} *+(?:,|\z))")
-    well_formed = (F.size("fields") == len(measures) + 1) & ~has_other_text
-    numbers = F.when(well_formed, F.slice("fields", 2, len(measures)).cast("array<double>"))
+    # A cast would also take words such as NaN, hex digits, type suffixes and tabs, so those are ruled out first.
+    well_formed = (F.size("fields") == len(measures) + 1) & matches(F.col("line"), "[^,]*+[0-9,. eE+-]*+")
+    numbers = F.when(well_formed, F.slice("fields", 2, len(measures)).try_cast("array<double>"))
     split = with_fields(lines.where(F.col("line") != header), F.split("line", ","))
-    return with_fields(split, numbers, "numbers").selectExpr(
-        "line_no",
-        "line",
-        "(array_contains(numbers, double('inf')) OR array_contains(numbers, double('-inf'))) IS FALSE AS valid",
-        f"fields[0] AS {identifier(case)}",
-        *(f"get(numbers, {position}) AS {identifier(name)}" for position, name in enumerate(measures)),
-    )
+    complete = F.coalesce(is_complete("numbers", len(measures)), F.lit(False))
+    checked = with_fields(with_fields(split, numbers, "numbers"), complete, "valid")
+
+    # The columns come from a generator too. Otherwise Spark would fuse hundreds of them into one generated method,
+    # which is too long for the JVM to compile.
+    cells = (f"get(numbers, {position}) AS {identifier(name)}" for position, name in enumerate(measures))
+    record = ", ".join([f"fields[0] AS {identifier(case)}", *cells])
+    return checked.selectExpr("line_no", "line", "valid", f"inline_outer(array(struct({record})))")
 
 
 def nonzero_cells(diaries: DataFrame) -> DataFrame:
     """A parsed wide table in long form: ``line_no, case_id, column_name, value`` for each number other than 0."""
     case, *measures = diaries.drop("line_no").columns
     values = array_of(map(identifier, measures)).cast("array<double>")
-    cells = diaries.select("line_no", F.col(identifier(case)).alias("case_id"), F.posexplode(values))
+    packed = diaries.select("line_no", F.col(identifier(case)).alias("case_id"), values.alias("numbers"))
+    cells = packed.select("line_no", "case_id", F.posexplode_outer("numbers"))
     name = F.split(F.lit(",".join(measures)), ",")[F.col("pos")]
     return cells.where("col != 0").select("line_no", "case_id", name.alias("column_name"), F.col("col").alias("value"))

@@ -64,15 +64,6 @@ def require_valid(parsed: DataFrame) -> None:
         raise DataQualityError(f"invalid line {bad.line_no}: {bad.line!r:.200}")
 
 
-def quarantine(parsed: DataFrame, path: str, strict: bool = False) -> DataFrame:
-    """Write the invalid lines, unchanged, to ``path`` and return the valid records. Strict mode stops instead."""
-    if strict:
-        require_valid(parsed)
-    else:
-        parsed.where("NOT valid").select("line_no", "line").write.parquet(path)
-    return valid_records(parsed)
-
-
 def valid_records(parsed: DataFrame) -> DataFrame:
     """The typed records of the lines that parsed."""
     return parsed.where("valid").drop("valid", "line")

@@ -30,6 +30,7 @@ def parse_postings(lines: DataFrame) -> DataFrame:
         valid &= text.isNull() | values[name].isNotNull()
     values["tags"] = texts[-1]
 
-    checked = with_fields(lines, F.split("line", ",", len(texts) + 1)).withColumn("valid", valid)
-    typed = (F.when(F.col("valid"), value).alias(name) for name, value in values.items())
-    return checked.select("line_no", "line", "valid", *typed)
+    record = F.when(valid, F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+    split = with_fields(lines, F.split("line", ",", len(texts) + 1))
+    typed = split.select("line_no", "line", F.inline_outer(record))
+    return typed.select("line_no", "line", F.col("posting_id").isNotNull().alias("valid"), *values)

@@ -42,6 +42,12 @@ def test_counts_are_the_same_for_any_size_of_vocabulary(articles, languages, mon
     assert rows_of(terms.count_terms(articles, languages)) == [("C++", 3), ("Java", 3), ("Perl", 1)]
 
 
+def test_each_text_is_split_once_for_the_whole_vocabulary(spark, articles, languages, tmp_path):
+    articles.write.parquet(f"{tmp_path}/articles")
+    plan = plan_of(terms.count_terms(spark.read.parquet(f"{tmp_path}/articles"), languages))
+    assert plan.count("split(") == plan.count("Exchange") == 1 and "struct<text:string>" in plan
+
+
 def test_the_two_rankings_differ_in_ties_and_zeros(articles, languages):
     counts = terms.count_terms(articles, languages)
     assert rows_of(terms.rank_mentioned(counts), "rank", "term") == [(1, "C++"), (1, "Java"), (3, "Perl")]

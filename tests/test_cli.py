@@ -8,6 +8,8 @@ from tallyloom.cli import main
 from tallyloom.plans.catalog import catalog
 from tests.support import rows_of
 
+QUARANTINE = "lines/status=quarantined"
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -29,14 +31,14 @@ def test_rank_terms(run, stored):
     assert run("rank-terms", dump, "--verify", "--terms", "Ada", "Go", "Zig") == 0
     assert stored("result") == [("Ada", 0, 3), ("Go", 1, 2), ("Zig", 2, 1)]
     assert stored("index", "term", "title") == [("Go", "One"), ("Zig", "Go"), ("Zig", "One")]
-    assert stored("quarantine", "line") == [("cut off",)]
+    assert stored(QUARANTINE, "line") == [("cut off",)]
 
 
 def test_cluster_questions(run, stored, tmp_path, caplog):
     export = ["1,1,,,5,Go", "2,2,,1,7", "2,3,,1,3", "1,4,5,,0,Zig", "2,5,,4,-2", "1,6,,,1,go", "2,7,,6,4", "1,x"]
     assert run("cluster-questions", export, "--clusters", "2", "--terms", "Go", "Zig") == 0
     assert stored("result") == [(0, "Go", 100, 1, 7), (1, "Zig", 100, 1, 0)]
-    assert (stored("unknown_tags"), stored("quarantine", "line")) == ([(6, "go", 4)], [("1,x",)])
+    assert (stored("unknown_tags"), stored(QUARANTINE, "line")) == ([(6, "go", 4)], [("1,x",)])
     report = (tmp_path / "out" / "report.txt").read_text().splitlines()
     assert [line.split()[:2] for line in report[3:]] == [["0", "Zig"], ["7", "Go"]]
     assert "to [(0, 7), (50000, 0)]" in caplog.text and "converged after 1 iterations" in caplog.text

@@ -87,9 +87,8 @@ def test_summaries_are_merged_in_a_tree(spark, monkeypatch):
     assert passes.fold(numbers.where("id < 0"), len) is None
 
 
-def test_cached_blocks_are_spread_over_the_cores_and_survive_losing_the_cache(spark, monkeypatch):
-    monkeypatch.setattr(passes, "BLOCK_ROWS", 30)
-    with passes.CachedBlocks(spark.range(200, numPartitions=1)) as blocks:
+def test_cached_blocks_are_spread_over_the_cores_and_survive_losing_the_cache(spark):
+    with passes.CachedBlocks(spark.range(200, numPartitions=1), block_rows=30) as blocks:
         assert (blocks.rows, blocks.fold(np.sum), blocks.fold(len, max)) == (200, 19_900, 30)
         spark.catalog.clearCache()
         assert blocks.fold(np.sum) == 19_900

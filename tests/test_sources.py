@@ -9,7 +9,7 @@ from tallyloom.errors import DataQualityError
 from tallyloom.sources.articles import parse_articles
 from tallyloom.sources.diaries import diary_schema, nonzero_cells, parse_diaries
 from tallyloom.sources.files import list_names, write_text
-from tallyloom.sources.lines import first_line, load, quarantine, read_lines, valid_records
+from tallyloom.sources.lines import first_line, load, read_lines, valid_records
 from tallyloom.sources.postings import parse_postings
 from tallyloom.sources.trips import TripFile
 from tests.support import lines, rows_of
@@ -119,10 +119,9 @@ def test_a_load_keeps_invalid_lines_unchanged_and_never_overwrites(spark, tmp_pa
         load(parsed, path)
 
 
-@pytest.mark.parametrize("step", [load, quarantine])
-def test_strict_mode_stops_before_writing(spark, tmp_path, step):
+def test_strict_mode_stops_before_writing(spark, tmp_path):
     with pytest.raises(DataQualityError, match="20: 'broken'"):
-        step(parse_postings(lines(spark, "1,1,,,5", "broken")), str(tmp_path / "out"), strict=True)
+        load(parse_postings(lines(spark, "1,1,,,5", "broken")), str(tmp_path / "out"), strict=True)
     assert not list(tmp_path.iterdir())
 
 
