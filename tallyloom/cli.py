@@ -86,6 +86,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _stored(result, args.output) if args.output else result
 
 
+def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rows = feature_table(spark.read.parquet(args.table), args.id, args.features, args.width)
+    return _stored(load_model(spark, args.model).transform(rows), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     target = {"output": args.output, "every": args.every}
     match args.table:
@@ -171,5 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("tables", help="the folder of Parquet tables")
     query.add_argument("--output", help="a new folder for the result")
 
+    predict = command("predict", _predict, "apply a saved model to the rows of a Parquet table")
+    predict.add_argument("table")
+    predict.add_argument("--model", required=True, help="a model file, as saved by a query or by save_model")
+    predict.add_argument("--id", required=True, help="the column of unique ids")
+    predict.add_argument("--features", default="features", help="the array column")
+    predict.add_argument("--width", type=_positive, required=True, help="the number of features")
+    predict.add_argument("--output", required=True, help="a new folder for the result")
+
     commands.add_parser("list", help="list the ready-made queries")
     return parser

@@ -1,6 +1,6 @@
-"""Whole jobs from raw text lines to a result.
+"""Whole jobs, from an input to a result.
 
-Each takes the lines of its input files and an ``output`` folder, and scans those lines once. That scan leaves the few
-fields that the job needs in ``<output>/lines/status=loaded`` and the invalid lines, unchanged, in
+Those that start from raw text take the lines of their files and an ``output`` folder, and parse the lines once. That
+scan leaves the fields that the job needs in ``<output>/lines/status=loaded`` and the invalid lines, unchanged, in
 ``<output>/lines/status=quarantined``. In strict mode a job first looks for an invalid line, and stops at it.
 """

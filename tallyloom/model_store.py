@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tallyloom.operators.clustering.kmeans import KMeansModel
 from tallyloom.operators.decomposition.nmf import NmfModel
 from tallyloom.operators.decomposition.pca import PcaModel
+from tallyloom.operators.evaluation.selection import Chain
 from tallyloom.operators.models.linear import LinearModel, Terms
 from tallyloom.operators.models.logistic import Hyperplane, LogisticModel
 from tallyloom.operators.models.svm import Duels, KernelMap, KernelSvm
@@ -18,14 +19,14 @@ from tallyloom.operators.scaling import Scaler
 from tallyloom.sources.files import write_text
 
 MODELS = (DecisionTree, Hyperplane, KernelSvm, KMeansModel, LinearModel, LogisticModel, NmfModel, PcaModel, Scaler)
-PARTS = (Duels, KernelMap, Node, Terms)
+PARTS = (Chain, Duels, KernelMap, Node, Terms)
 
 # Loading builds these classes and no others, so a model file cannot run code.
 KNOWN = {kind.__name__: kind for kind in MODELS + PARTS}
 
 
 def save_model(spark: SparkSession, model: Any, path: str) -> None:
-    """Write one of ``MODELS`` to a new file."""
+    """Write one of ``MODELS``, or a ``Chain`` of them, to a new file."""
     write_text(spark, path, json.dumps(model, default=_encode))
 
 

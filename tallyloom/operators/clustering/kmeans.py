@@ -4,13 +4,13 @@
 iteration is one aggregation that shuffles only partial sums, and a rerun gives the same clusters.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import closest_centres, sums_by_group, to_numpy, uniform_hash
@@ -18,6 +18,7 @@ from tallyloom.functions.vectors import array_of, literal, nearest_centre, squar
 from tallyloom.operators.features import width_of
 from tallyloom.parallel.passes import fold
 from tallyloom.parallel.skew import top_per_group
+from tallyloom.parallel.small import local_table
 from tallyloom.parallel.workspace import cached, checkpoint
 
 MICRO_CLUSTERS = 600
@@ -79,6 +80,23 @@ def lloyd(rows: DataFrame, model: KMeansModel) -> Iterator[Iteration]:
         model = iteration.after
 
 
+def trace_centres(spark: SparkSession, iterations: Sequence[Iteration]) -> DataFrame:
+    """``round, cluster, size, centre``: the rows assigned in each iteration, from 1, and the centre after its move."""
+    rows = (
+        (number, cluster, size, centre)
+        for number, iteration in enumerate(iterations, start=1)
+        for cluster, (size, centre) in enumerate(zip(iteration.sizes, iteration.after.centres))
+    )
+    return local_table(spark, rows, "round int, cluster int, size bigint, centre array<double>")
+
+
+def trace_labels(rows: DataFrame, iterations: Sequence[Iteration]) -> DataFrame:
+    """``round, id, cluster``: where each iteration assigned each row, in one scan."""
+    clusters = F.array(*(nearest_centre("features", iteration.before.centres).cluster for iteration in iterations))
+    listed = rows.select("id", clusters.alias("clusters")).select("id", F.posexplode_outer("clusters"))
+    return listed.selectExpr("pos + 1 round", "id", "col cluster")
+
+
 def fit_kmeans(rows: DataFrame, k: int, seed: int = 0, tolerance: float = 1e-3, max_iterations: int = 100) -> Iteration:
     """Find ``k`` centres (fewer, if there are fewer distinct rows) and return the last iteration.
 

@@ -6,11 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import positions_by_key
-from tallyloom.operators.models.linear import LinearModel, Terms, combine, combine_by_key
+from tallyloom.operators.models.linear import LinearModel, Terms, combine, factors_by
 from tallyloom.operators.profile import feature_stats_by
 from tallyloom.operators.scaling import Scaler, polynomial_terms
-from tallyloom.parallel.passes import fold
 from tallyloom.parallel.small import local_table
 
 SCORE_SCHEMA = "alpha double, degree int, fold int, score double"
@@ -29,11 +27,8 @@ def ridge_scores(folded: DataFrame, n_folds: int, alphas: Sequence[float]) -> Da
     low, high = np.array([each.minimum for each in stats]), np.array([each.maximum for each in stats])
     centre = np.median(low[filled], axis=0)
     common = Terms(Scaler(centre, np.median(high[filled], axis=0) - centre), degree=2)
+    factors = factors_by(folded, F.col("fold"), common)
 
-    def by_fold(points: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> dict[int, np.ndarray]:
-        return {int(folds[some[0]]): common.factor(points[some], labels[some]) for some in positions_by_key(folds)}
-
-    factors = fold(folded.select("features", "label", "fold"), by_fold, combine_by_key)
     scores = []
     for held_out in filled:
         others = [number for number in filled if number != held_out]

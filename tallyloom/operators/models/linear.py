@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import chunks
+from tallyloom.functions.arrays import chunks, positions_by_key
 from tallyloom.functions.vectors import affine, map_matrix
 from tallyloom.operators.features import width_of
 from tallyloom.operators.scaling import Scaler, polynomial_terms, term_names
@@ -115,6 +115,15 @@ def factor_of(rows: DataFrame, terms: Terms) -> np.ndarray | None:
     return fold(rows.select("features", "label"), terms.factor, combine)
 
 
+def factors_by(rows: DataFrame, key: Column, terms: Terms) -> dict:
+    """The factor for each value of a numeric or boolean key with few values, such as a fold, in one pass."""
+
+    def by_key(points: np.ndarray, labels: np.ndarray, keys: np.ndarray) -> dict:
+        return {keys[some[0]].item(): terms.factor(points[some], labels[some]) for some in positions_by_key(keys)}
+
+    return fold(rows.select("features", "label", key.alias("key")), by_key, combine_by_key) or {}
+
+
 def fit_linear(rows: DataFrame, alpha: float = 0, terms: Terms | None = None) -> LinearModel:
     """Least squares, or ridge regression if ``alpha`` is above 0, in one pass."""
     terms = terms or Terms.plain(width_of(rows))

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyloom.functions.arrays import chunks, closest_centres, distances_to, sums_by_group
+from tallyloom.functions.arrays import chunks, closest_centres, distances_to, positions_by_key, sums_by_group
 
 CENTRE_REFINEMENTS = 3
+SAMPLE_PER_LIST = 64
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,14 @@ class Approximate:
 
     At 1 nothing is missed. With many features the way to a neighbour rarely points straight at a wall, so much lower
     values miss little and visit far fewer cells. Reported distances are always the true ones.
+
+    The rule is applied twice. Large cells keep down the copies of a probe that are shuffled, and each task cuts its
+    cell into lists of ``list_rows`` to keep down the comparisons.
     """
 
     thoroughness: float = 0.45
-    cell_rows: int = 2_000
+    cell_rows: int = 20_000
+    list_rows: int = 500
     max_cells: int = 1 << 15
 
     def partition(self, sample: np.ndarray, n_cells: float) -> VoronoiCells:
@@ -59,16 +64,41 @@ class Approximate:
         return VoronoiCells(centres, self.thoroughness)
 
     def candidates(self, points: np.ndarray, reach: np.ndarray, stored: np.ndarray, k: int) -> Iterator[tuple]:
-        """Shortlist by a matrix product, with room for its rounding, then measure the shortlist exactly."""
-        to_stored, last = distances_to(stored), min(k, len(stored)) - 1
-        rounding = 1e-9 * np.median(np.square(stored - stored[0]).sum(axis=1))
-        for part in chunks(np.arange(len(points)), len(stored)):
-            rough, limit = to_stored(points[part]), reach[part]
-            if np.isinf(limit).any():
-                limit = np.minimum(limit, np.partition(rough, last, axis=1)[:, last])
-            shortlist = np.flatnonzero(rough <= (np.abs(limit) * (1 + 1e-9) + rounding)[:, None])
-            rows, members = np.divmod(shortlist, len(stored))
-            rows = part[rows]
-            pairs = chunks(np.arange(len(rows)), points.shape[1])
-            squared = [np.square(points[rows[some]] - stored[members[some]]).sum(axis=1) for some in pairs]
-            yield rows, members, np.concatenate([[], *squared])
+        n_lists = math.ceil(len(stored) / self.list_rows)
+        sample = np.random.default_rng(0).permutation(len(stored))[: SAMPLE_PER_LIST * n_lists]
+        lists = self.partition(stored[sample], n_lists)
+        held_in, home = lists.locate(stored), lists.locate(points)
+        contents = {held_in[members[0]]: members for members in positions_by_key(held_in)}
+        reach, found = reach.copy(), []
+
+        def visit(rows: np.ndarray, targets: np.ndarray) -> None:
+            for together in positions_by_key(targets):
+                if (members := contents.get(targets[together[0]])) is not None:
+                    found.extend(_compare(points, reach, rows[together], stored, members, k))
+
+        visit(np.arange(len(points)), home)
+        rows, targets = lists.leaves_within(points, reach)
+        visit(rows[targets != home[rows]], targets[targets != home[rows]])
+        if found:
+            rows, members, squared = map(np.concatenate, zip(*found))
+            order = np.argsort(rows, kind="stable")
+            yield rows[order], members[order], squared[order]
+
+
+def _compare(
+    points: np.ndarray, reach: np.ndarray, rows: np.ndarray, stored: np.ndarray, members: np.ndarray, k: int
+) -> Iterator[tuple]:
+    """Shortlist the members near each of the rows by a matrix product, and measure the shortlist exactly.
+
+    The rows' ``reach`` is narrowed in place, with room for the product's rounding.
+    """
+    to_members = distances_to(stored[members])
+    rounding = 1e-9 * np.median(np.square(stored[members] - stored[members[0]]).sum(axis=1))
+    for part in chunks(rows, len(members)):
+        rough = to_members(points[part])
+        if len(members) >= k:
+            reach[part] = np.minimum(reach[part], np.abs(np.partition(rough, k - 1, axis=1)[:, k - 1]))
+        shortlist = np.flatnonzero(rough <= reach[part, None] * (1 + 1e-9) + rounding)
+        for pairs in chunks(shortlist, points.shape[1]):
+            near_rows, near_members = part[pairs // len(members)], members[pairs % len(members)]
+            yield near_rows, near_members, np.square(points[near_rows] - stored[near_members]).sum(axis=1)

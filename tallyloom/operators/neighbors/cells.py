@@ -60,6 +60,7 @@ class SpaceCells:
     partitions: dict[int, Partition]
     first_cell: dict[int, int]
     count: int
+    probes_per_task: int
 
     @classmethod
     def fit(
@@ -79,7 +80,9 @@ class SpaceCells:
                 share = max(1, n_cells * drawn.num_rows / sample.num_rows)
                 partitions[group] = partition(to_matrix(drawn["features"]), share)
         starts = np.cumsum([0, *(part.n_leaves for part in partitions.values())]).tolist()
-        return cls(partitions, dict(zip(partitions, starts)), starts[-1])
+        # With fewer probes than stored rows in a task, the copies of those rows would outweigh the probes' shuffle.
+        probes_per_task = max(PROBE_VALUES_PER_TASK // width, 2 * n_rows // max(1, starts[-1]))
+        return cls(partitions, dict(zip(partitions, starts)), starts[-1], probes_per_task)
 
     def locate(self, groups: np.ndarray, points: np.ndarray) -> Pairs:
         """Each point's position and cell. Points of a group without cells are left out."""
@@ -121,32 +124,31 @@ def visits_per_cell(probes: DataFrame, n_cells: int) -> np.ndarray:
 
 
 def meet_in_cells(
-    probes: DataFrame,
-    route_probes: Route,
+    space: SpaceCells,
     stored: DataFrame,
-    route_stored: Route,
+    probes: DataFrame,
+    route: Route,
     visits: np.ndarray,
-    width: int,
     search: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
 ) -> DataFrame:
-    """Call ``search(probes, stored)`` on the rows routed to each cell. Both gain the columns ``cell`` and ``task``.
+    """Call ``search(probes, stored)`` for each cell's visitors and its stored rows. Both gain ``cell`` and ``task``.
 
     ``visits`` counts the probes of each cell. A crowded cell becomes several tasks, each with a share of the probes
     and a copy of the stored rows. The stored rows of a cell that no probe visits are not shuffled at all.
     """
     cores, n_visits = probes.sparkSession.sparkContext.defaultParallelism, int(visits.sum())
-    per_task = min(PROBE_VALUES_PER_TASK // width, max(2 * MIN_CELL_ROWS, 2 * n_visits // cores))
+    per_task = min(space.probes_per_task, max(2 * MIN_CELL_ROWS, 2 * n_visits // cores))
     shares = -(-visits // per_task)
     first_task = np.cumsum(shares) - shares
     n_partitions = max(1, min(int(shares.sum()), max(2 * cores, 2 * n_visits // per_task)))
 
     def deal(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        rows, cells = route_probes(batch)
+        rows, cells = route(batch)
         return rows, cells, (uniform_hash(to_numpy(batch["id"])[rows]) * shares[cells]).astype(int)
 
     def copy(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        rows, cells = route_stored(batch)
+        rows, cells = space.home(batch)
         return rows.repeat(shares[cells]), cells.repeat(shares[cells]), places_in_runs(shares[cells])
 
     def dispatch(df: DataFrame, spread: Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]) -> GroupedData:

@@ -64,7 +64,6 @@ class NeighborIndex:
     stored: DataFrame
     cells: SpaceCells | None
     method: Method
-    width: int
     k: int
     by: str | None
 
@@ -85,10 +84,10 @@ class NeighborIndex:
         eligible = top_per_group(grouped, place, ["id"], k, rank="copy").drop("copy")
         stored, seen = checkpoint_measured(eligible, rows=F.count("*"), groups=F.collect_set("search_group"))
         if seen["rows"] * (width + len(carry) + 1) <= MAX_BROADCAST_VALUES:
-            return cls(stored, None, method, width, k, by)
+            return cls(stored, None, method, k, by)
         n_cells = cell_count(rows.sparkSession, seen["rows"], method.cell_rows, method.max_cells)
         cells = SpaceCells.fit(stored, seen["rows"], seen["groups"], width, n_cells, method.partition)
-        return cls(stored, cells, method, width, k, by)
+        return cls(stored, cells, method, k, by)
 
     def search(self, probes: DataFrame) -> DataFrame:
         """Add ``neighbors``: an array of ``squared_distance``, ``id`` and the carried columns, sorted in that order.
@@ -143,7 +142,7 @@ class NeighborIndex:
 
         visits = fold(probes.select("search_group", "features"), count_visits)
         visits = np.zeros(cells.count, int) if visits is None else visits
-        return meet_in_cells(probes, cells.home, self.stored, cells.home, visits, self.width, search, schema)
+        return meet_in_cells(cells, self.stored, probes, cells.home, visits, search, schema)
 
     def _search_other_cells(self, probes: DataFrame) -> DataFrame:
         """``id, neighbors`` for each visit to another cell that finds rows within the probe's reach."""
@@ -159,7 +158,7 @@ class NeighborIndex:
             return found.filter(to_numpy(neighbors.value_lengths()) > 0)
 
         visits = visits_per_cell(probes, self.cells.count)
-        return meet_in_cells(probes, listed_cells, self.stored, self.cells.home, visits, self.width, search, schema)
+        return meet_in_cells(self.cells, self.stored, probes, listed_cells, visits, search, schema)
 
     def _neighbors_field(self) -> StructField:
         entry = StructType().add("squared_distance", DoubleType())
@@ -195,9 +194,9 @@ def _nearest(
     """Within one cell: each point's first ``k`` residents inside its squared ``reach``, and its reach after that."""
     narrowed, pieces = reach.copy(), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if residents.num_rows:
-        ids = to_numpy(residents["id"])
+        residents = residents.sort_by("id")
         for rows, members, squared in method.candidates(points, reach, to_matrix(residents["features"]), k):
-            order = np.lexsort((ids[members], squared, rows))
+            order = np.lexsort((members, squared, rows))
             place = places_in_runs(np.unique_counts(rows).counts)
             last, best = order[place == k - 1], order[place < k]
             narrowed[rows[last]] = squared[last]

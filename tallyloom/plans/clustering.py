@@ -1,6 +1,5 @@
 """Queries that cluster specimens, pictures and points, or estimate their density."""
 
-from functools import reduce
 from itertools import islice, product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,23 +40,14 @@ def nearest_centroid(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster sizes and centres in three iterations of k-means from the first three specimens."""
-    rows = (
-        (number, cluster, size, centre)
-        for number, iteration in enumerate(_from_first_rows(specimens(spark, folder), 3), start=1)
-        for cluster, (size, centre) in enumerate(zip(iteration.sizes, iteration.after.centres))
-    )
-    trace = local_table(spark, rows, "round int, cluster int, size bigint, features array<double>")
-    return trace.select("round", "cluster", "size", *named_features(SPECIMEN_FEATURES, prefix="c"))
+    trace = kmeans.trace_centres(spark, _from_first_rows(specimens(spark, folder), 3))
+    return trace.select("round", "cluster", "size", *named_features(SPECIMEN_FEATURES, prefix="c", vector="centre"))
 
 
 def kmeans_trace_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every specimen's cluster in each iteration of that trace."""
     rows = specimens(spark, folder)
-    labels = (
-        iteration.before.transform(rows).selectExpr(f"{number} round", "id specimen_id", "cluster")
-        for number, iteration in enumerate(_from_first_rows(rows, 3), start=1)
-    )
-    return reduce(DataFrame.unionByName, labels)
+    return kmeans.trace_labels(rows, _from_first_rows(rows, 3)).withColumnRenamed("id", "specimen_id")
 
 
 def kmeans_region_grid(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,28 +5,19 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.jobs import held_out
 from tallyloom.operators.evaluation import metrics, ridge_search
 from tallyloom.operators.evaluation.grids import Grid, region_borders
 from tallyloom.operators.evaluation.learning_curve import learning_curve
-from tallyloom.operators.evaluation.svm_search import search_kernel_svm
 from tallyloom.operators.features import named_features
 from tallyloom.operators.models import linear, svm
 from tallyloom.operators.models.full_trees import feature_importances
 from tallyloom.operators.models.logistic import fit_logistic
 from tallyloom.operators.models.trees import fit_tree
 from tallyloom.operators.scaling import fit_minmax
-from tallyloom.operators.splits import kfold, stratified_kfold, train_and_test, train_test_split
+from tallyloom.operators.splits import kfold, train_and_test, train_test_split
 from tallyloom.parallel.small import local_table
-from tallyloom.parallel.workspace import checkpoint
-from tallyloom.plans.inputs import (
-    DWELLING_FEATURES,
-    SPECIMEN_FEATURES,
-    dwellings,
-    flagged_specimens,
-    in_plane,
-    kept,
-    specimens,
-)
+from tallyloom.plans.inputs import SPECIMEN_FEATURES, dwellings, flagged_specimens, in_plane, kept, specimens
 
 # The powers of ten that parameter searches try.
 SEARCHED_VALUES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
@@ -34,12 +25,9 @@ SEARCHED_VALUES = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 
 def linear_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The least-squares weights for price, with the intercept as term -1, and the fit on both sides of a split."""
-    terms = linear.Terms.plain(DWELLING_FEATURES)
-    sides = train_and_test(train_test_split(dwellings(spark, folder, "price"), seed=42))
-    train, test = (linear.factor_of(side, terms) for side in sides)
-    model = kept(spark, "least-squares", linear.LinearModel.solve(terms, train))
-    weights = enumerate([model.intercept, *model.weights], start=-1)
-    rows = ((term, weight, model.r2(train), model.r2(test)) for term, weight in weights)
+    model, *fit = held_out.regress_linearly(dwellings(spark, folder, "price"), seed=42)
+    kept(spark, "least-squares", model)
+    rows = ((term, weight, *fit) for term, weight in enumerate([model.intercept, *model.weights], start=-1))
     return local_table(spark, rows, "term int, weight double, train_r2 double, test_r2 double")
 
 
@@ -105,10 +93,9 @@ def threshold_decisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def svm_grid_search_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate 36 kernel classifiers, refit the best, and score it on specimens that the search never saw."""
-    train, test = train_and_test(train_test_split(specimens(spark, folder, "label")))
-    folded = checkpoint(stratified_kfold(train, 5, seed=0))
-    scores, best = search_kernel_svm(folded, 5, costs=SEARCHED_VALUES, gammas=SEARCHED_VALUES)
-    on_test = kept(spark, "best-svm", best).transform(test).agg(metrics.accuracy()).first()[0]
+    rows = specimens(spark, folder, "label")
+    model, scores, on_test = held_out.tune_kernel_classifier(rows, costs=SEARCHED_VALUES, gammas=SEARCHED_VALUES)
+    kept(spark, "best-svm", model)
     test_accuracy = F.when(F.col("is_best"), on_test).cast("double").alias("test_accuracy")
     return scores.select(_exponent("c"), _exponent("gamma"), *scores.drop("c", "gamma").columns, test_accuracy)
 

@@ -1,23 +1,20 @@
 """Queries that search for neighbours, or predict from them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.jobs import held_out
 from tallyloom.operators.evaluation import metrics, neighbor_curves
 from tallyloom.operators.evaluation.grids import Grid, probe_line
-from tallyloom.operators.features import classes_of, decode_label, select_features
+from tallyloom.operators.features import classes_of, select_features
 from tallyloom.operators.models.knn import KnnClassifier, KnnRegressor
 from tallyloom.operators.neighbors import radius
 from tallyloom.operators.neighbors.approximate import Approximate
 from tallyloom.operators.neighbors.index import knn_self_join
 from tallyloom.operators.splits import stratified_kfold, stratified_split, train_and_test, train_test_split
-from tallyloom.parallel.workspace import checkpoint, checkpoint_measured
+from tallyloom.parallel.workspace import checkpoint
 from tallyloom.plans.inputs import dwellings, flagged_specimens, images, in_plane, points, specimens
 
-log = logging.getLogger(__name__)
-
 # Names of the specimen classes 0, 1 and 2, and three places of interest in the plane of their first two features.
 CLASS_NAMES = ("velmora", "tarsk", "oduna")
 PROBES = ((8.2, 3.66214339), (9.9, 3.2), (11.2, 0.5))
@@ -54,13 +51,8 @@ def knn_classify(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_classification_job(spark: SparkSession, folder: str) -> DataFrame:
     """Classify held-out specimens by their nearest neighbour, name the classes and score the result."""
-    counts = {role: F.count_if(F.col("role") == role) for role in ("train", "test")}
-    split, sizes = checkpoint_measured(train_test_split(specimens(spark, folder, "label")), **counts)
-    log.info("training on %(train)d specimens and testing on %(test)d", sizes)
-    train, test = train_and_test(split)
-    predictions = KnnClassifier.fit(train, [1]).transform(test).selectExpr("id specimen_id", "label", "predicted")
-    named = predictions.withColumn("predicted_name", decode_label(F.col("predicted"), CLASS_NAMES))
-    return metrics.with_score(named, "accuracy", metrics.accuracy())
+    outcome = held_out.classify_by_neighbors(specimens(spark, folder, "label"), CLASS_NAMES)
+    return outcome.predictions.withColumnRenamed("id", "specimen_id")
 
 
 def knn_validation_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +84,8 @@ def knn_decision_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_regression_job(spark: SparkSession, folder: str) -> DataFrame:
     """Price held-out dwellings from the three nearest by location, and score the result."""
-    train, test = train_and_test(train_test_split(in_plane(dwellings(spark, folder, "price"))))
-    predictions = KnnRegressor.fit(train, [3]).transform(test).selectExpr("id dwelling_id", "label", "predicted")
-    return metrics.with_score(predictions, "test_r2", metrics.r2_score()).withColumnRenamed("label", "price")
+    outcome = held_out.regress_by_neighbors(in_plane(dwellings(spark, folder, "price")))
+    return outcome.predictions.withColumnsRenamed({"id": "dwelling_id", "label": "price"})
 
 
 def knn_regression_curves(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
 from tallyloom.model_store import load_model, save_model
-from tallyloom.operators.evaluation import grids, metrics
+from tallyloom.operators.evaluation import grids, metrics, selection
 from tallyloom.operators.evaluation.learning_curve import learning_curve
 from tallyloom.operators.evaluation.ridge_search import ridge_scores
 from tallyloom.operators.models import full_trees, linear, svm
@@ -132,6 +132,23 @@ def test_a_saved_model_predicts_the_same(spark, random, tmp_path, fit):
     assert rows_of(load_model(spark, f"{tmp_path}/model.json").transform(rows)) == rows_of(model.transform(rows))
 
 
+def test_a_grid_search_fits_the_whole_chain_without_the_held_out_fold(spark):
+    places, ranges = np.arange(30.0), []
+    rows = features(spark, places[:, None], (places - 15) ** 2).withColumn("fold", F.expr("int(id % 2)"))
+
+    def fit(train, degree):
+        terms = linear.Terms(linear.Terms.plain(1).scaler, degree)
+        chain = selection.fit_chain(train, fit_minmax, lambda scaled: linear.fit_linear(scaled, terms=terms))
+        ranges.append((*chain.steps[0].centre, *chain.steps[0].spread))
+        return chain
+
+    scores, setting, model = selection.grid_search(rows, 2, fit, {"degree": [1, 2, 3]}, metrics.r2_score())
+    assert setting == {"degree": 2}
+    assert ranges == [(1, 28), (0, 28)] * 3 + [(0, 29)]
+    assert [round(score) for _, _, score in rows_of(scores)] == [0, 0, 1, 1, 1, 1]
+    assert_allclose(rows_of(model.transform(features(spark, [[35]])), "predicted"), [(400,)])
+
+
 def test_confusion_counts_include_zeros_and_thresholds_are_strict(spark):
     scored = table(spark, [(0, 0, -1), (0, 1, 0), (1, 1, 0), (1, 1, 2)], "label int, predicted int, margin double")
     assert rows_of(metrics.confusion_matrix(scored, [0, 1])) == [(0, 0, 1), (0, 1, 1), (1, 0, 0), (1, 1, 2)]

@@ -2,11 +2,14 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from tallyloom.cli import main
+from tallyloom.model_store import save_model
+from tallyloom.operators.models.linear import LinearModel, Terms
 from tallyloom.plans.catalog import catalog
-from tests.support import rows_of
+from tests.support import rows_of, table
 
 QUARANTINE = "lines/status=quarantined"
 
@@ -70,6 +73,14 @@ def test_stream(run, capsys):
     assert "2025-03-01 03:00:00|      1" in capsys.readouterr().out
 
 
+def test_predict(spark, stored, tmp_path):
+    save_model(spark, LinearModel(Terms.plain(2), np.array([2.0, 3.0]), 1.0), f"{tmp_path}/model.json")
+    table(spark, [(7, [1, 10], None), (8, [1], None)], "dwellings").write.parquet(f"{tmp_path}/new")
+    options = f"--model {tmp_path}/model.json --id dwelling_id --width 2 --output {tmp_path}/out"
+    assert main(["predict", f"{tmp_path}/new", *options.split()], spark) == 0
+    assert stored("result", "id", "predicted") == [(7, 33)]
+
+
 def test_strict_mode_exits_with_the_offending_line(run, capsys):
     assert run("ingest", ["1,1,,,5", "1,1,,,five"], "--kind", "postings", "--strict") == 1
     assert "'1,1,,,five'" in capsys.readouterr().err
