@@ -21,7 +21,7 @@ from tallyloom.plans.catalog import catalog
 from tallyloom.session import get_session
 from tallyloom.sources.articles import parse_articles
 from tallyloom.sources.diaries import parse_diaries
-from tallyloom.sources.lines import load, read_lines
+from tallyloom.sources.lines import load, read_header, read_lines
 from tallyloom.sources.postings import parse_postings
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.sources.trips import TripFile
@@ -30,11 +30,11 @@ from tallyloom.streaming import maintained
 from tallyloom.streaming.arrivals import arriving_files, arriving_lines
 
 PARSERS = {
-    "articles": parse_articles,
-    "postings": parse_postings,
+    "articles": lambda lines, _: parse_articles(lines),
+    "postings": lambda lines, _: parse_postings(lines),
     "diaries": parse_diaries,
-    "trips": lambda lines: TripFile.with_own_header(lines).parse(),
-    "trips-inferred": lambda lines: TripFile.with_own_header(lines).parse_inferred(),
+    "trips": lambda lines, header: TripFile.with_own_header(lines, header).parse(),
+    "trips-inferred": lambda lines, header: TripFile.with_own_header(lines, header).parse_inferred(),
 }
 STREAMS = ("term-ranking", "best-answers", "time-use", "trip-counts", "assignments")
 
@@ -68,17 +68,20 @@ def _cluster_questions(spark: SparkSession, args: argparse.Namespace) -> DataFra
 
 
 def _time_use(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    means = mean_daily_hours(read_lines(spark, args.files), args.output, args.strict)
+    lines, header = read_lines(spark, args.files), read_header(spark, args.files)
+    means = mean_daily_hours(lines, args.output, args.strict, header)
     return _stored(means, args.output).orderBy(*GROUP_COLUMNS)
 
 
 def _count_trips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    series = count_trips(read_lines(spark, args.files), args.output, args.strict, args.minutes)
+    lines, header = read_lines(spark, args.files), read_header(spark, args.files)
+    series = count_trips(lines, args.output, args.strict, args.minutes, header)
     return _stored(series, args.output).orderBy("bucket_start")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load(PARSERS[args.kind](read_lines(spark, args.files)), args.output, args.strict).records.drop("line_no")
+    lines, header = read_lines(spark, args.files), read_header(spark, args.files)
+    return load(PARSERS[args.kind](lines, header), args.output, args.strict).records.drop("line_no")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -8,12 +8,12 @@ from tallyloom.sources.diaries import parse_diaries
 from tallyloom.sources.lines import load
 
 
-def mean_daily_hours(lines: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def mean_daily_hours(lines: DataFrame, output: str, strict: bool = False, header: str | None = None) -> DataFrame:
     """Hours of primary needs, work and other activities, sorted by ``working``, ``sex`` and ``age``.
 
     The file's header decides both the schema and which columns count toward which kind of activity.
     """
-    parsed = parse_diaries(lines).where(~F.col("valid") | in_labour_force())
+    parsed = parse_diaries(lines, header).where(~F.col("valid") | in_labour_force())
     measures = [name for name, kind in parsed.dtypes if kind == "double"]
     summaries = parsed.select("line_no", "line", "valid", *demographics(), *activity_hours(measures))
     return group_means_typed(load(summaries, f"{output}/lines", strict).records)

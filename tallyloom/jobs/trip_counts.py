@@ -8,8 +8,10 @@ from tallyloom.sources.lines import load
 from tallyloom.sources.trips import TIME_COLUMN, TripFile
 
 
-def count_trips(lines: DataFrame, output: str, strict: bool = False, minutes: int = THREE_HOURS) -> DataFrame:
+def count_trips(
+    lines: DataFrame, output: str, strict: bool = False, minutes: int = THREE_HOURS, header: str | None = None
+) -> DataFrame:
     """``bucket_start, n_trips`` from the first occupied bucket to the last. Late lines count where they belong."""
-    starts = TripFile.with_own_header(lines).parse({TIME_COLUMN: "timestamp"})
+    starts = TripFile.with_own_header(lines, header).parse({TIME_COLUMN: "timestamp"})
     trips = load(starts, f"{output}/lines", strict).records
     return resample(trips, TIME_COLUMN, {"n_trips": F.count("*")}, minutes)

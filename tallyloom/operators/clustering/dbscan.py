@@ -10,7 +10,7 @@
 """
 
 import math
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from tallyloom.operators.clustering.components import connected_components, lowe
 from tallyloom.operators.features import width_of
 from tallyloom.operators.neighbors.index import NeighborIndex
 from tallyloom.operators.neighbors.kdtree import KdTree
-from tallyloom.parallel.skew import hot_keys, salted_join, salted_semi_join
+from tallyloom.parallel.skew import HotKeys, salted_join
 from tallyloom.parallel.workspace import checkpoint, checkpoint_measured
 
 NOISE = -1
@@ -95,13 +95,14 @@ def _label_cores(cores: DataFrame, eps: Column, width: int) -> DataFrame:
         array_of(f"max(features[{pos}])" for pos in range(width)).alias("high"),
     )
     cells, seen = checkpoint_measured(boxes.withColumn("eps", eps), count=F.count("*"), fullest=F.max("points"))
-    crowded = hot_keys(cores, cell, CROWDED_CELL_POINTS) if (seen["fullest"] or 0) >= CROWDED_CELL_POINTS else {}
+    any_crowded = (seen["fullest"] or 0) >= CROWDED_CELL_POINTS
+    crowded = HotKeys.of(cores, cell, CROWDED_CELL_POINTS) if any_crowded else HotKeys(cell)
 
     links, found = checkpoint_measured(_link_tiles(cells, axes, seen["count"]), doubts=F.count("doubted_by"))
     pieces = links.where("at_home").join(cells, ["leader", "graph"]).select("leader", "piece", *cell)
     ties = links.where("NOT at_home AND doubted_by IS NULL").select("graph", "leader", "piece")
     if found["doubts"]:
-        ties = ties.unionByName(_confirm(links.where("doubted_by IS NOT NULL"), cells, cores, cell, crowded))
+        ties = ties.unionByName(_confirm(links.where("doubted_by IS NOT NULL"), cells, cores, crowded))
 
     tile = _tile_side(width)
     place = F.array(F.rint(F.col(axes[0]) / (TILES_PER_STRIP * tile)), F.rint(F.col(axes[-1]) / tile))
@@ -109,7 +110,7 @@ def _label_cores(cores: DataFrame, eps: Column, width: int) -> DataFrame:
     clusters = connected_components(edges.withColumn("place", place))
     named = pieces.join(clusters.withColumnRenamed("node", "piece"), ["piece", "graph"], "left")
     named = named.select(*cell, F.coalesce("component", "piece").alias("cluster"))
-    return salted_join(cores.drop("features"), named, cell, crowded).select("graph", "id", "cluster")
+    return salted_join(cores.drop("features"), named, crowded).select("graph", "id", "cluster")
 
 
 def _link_tiles(cells: DataFrame, axes: Sequence[str], n_cells: int) -> DataFrame:
@@ -161,25 +162,35 @@ def _possible_links(cell: np.ndarray, low: np.ndarray, high: np.ndarray, eps: fl
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _confirm(
-    doubted: DataFrame, cells: DataFrame, cores: DataFrame, cell: Sequence[str], crowded: Collection[int]
-) -> DataFrame:
+def _confirm(doubted: DataFrame, cells: DataFrame, cores: DataFrame, crowded: HotKeys) -> DataFrame:
     """Keep the doubted links that two points bear out.
 
-    Copies are merged first, only points within ``eps`` of the other cell's box are tried, and the semi join stops at
-    a point's first partner.
+    Copies are merged first, and only points within ``eps`` of the other cell's box are tried. Crowded cells are cut
+    into parts that meet in separate tasks, and the semi join stops at a point's first partner.
     """
-    width = len(cell) - 1
-    places = cores.select(*cell, "features").distinct()
-    doubters = doubted.join(cells.selectExpr("leader doubted_by", *cell), ["doubted_by", "graph"])
-    targets = cells.select("leader", "graph", "low", "high", "eps", F.struct(*cell).alias("target"))
-    tried = salted_join(places, doubters.join(targets, ["leader", "graph"]), cell, crowded)
-
-    nearest_in_box = array_of(f"least(greatest(features[{pos}], low[{pos}]), high[{pos}])" for pos in range(width))
-    within_eps = squared_distance("features", "other", width) <= F.col("eps") * F.col("eps")
-    tried = tried.withColumn("other", nearest_in_box).where(within_eps)
-    tried = tried.select("target.*", "leader", "piece", "features", "eps")
-    borne_out = salted_semi_join(tried, places.withColumnRenamed("features", "other"), cell, crowded, within_eps)
+    cell, link = crowded.columns, ["leader", "doubted_by", "piece", "graph"]
+    width, eps = len(cell) - 1, F.col("eps")
+    parts = F.ceil(F.col("points") / CROWDED_CELL_POINTS).alias("parts")
+    boxes = cells.select("leader", "graph", F.struct(*cell, "low", "high", "eps", parts))
+    for side, leader in (("a", "doubted_by"), ("b", "leader")):
+        doubted = doubted.join(boxes.toDF(leader, "graph", side), [leader, "graph"])
+    doubted, places = checkpoint(doubted), cores.select(*cell, "features").distinct()
+
+    def points_of(own: str, other: str) -> DataFrame:
+        wanted = doubted.select(*link, *(f"{own}.{axis}" for axis in cell[:-1]), f"{own}.parts", f"{own}.eps", other)
+        in_box = array_of(f"least(greatest(features[{i}], {other}.low[{i}]), {other}.high[{i}])" for i in range(width))
+        near = salted_join(places, wanted, crowded).withColumn("in_box", in_box)
+        return near.where(squared_distance("features", "in_box", width) <= eps * eps).selectExpr(
+            *link,
+            "eps",
+            "features",
+            f"pmod(xxhash64(features), parts) {own}_part",
+            f"explode(sequence(0, {other}.parts - 1)) {other}_part",
+        )
+
+    same_task = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in (*link, "a_part", "b_part")]
+    close = squared_distance("a.features", "b.features", width) <= F.expr("a.eps * a.eps")
+    borne_out = points_of("a", "b").alias("a").join(points_of("b", "a").alias("b"), [*same_task, close], "left_semi")
     return borne_out.select("graph", "leader", "piece").distinct()
 
 

@@ -16,7 +16,7 @@ from tallyloom.functions.arrays import chunks, positions_by_key, to_matrix, to_n
 from tallyloom.operators.clustering.density import BANDWIDTH, log_density_at, log_normaliser
 from tallyloom.operators.features import MAX_CLASSES
 from tallyloom.operators.neighbors.index import NeighborIndex
-from tallyloom.parallel.skew import has_key_among, hot_keys, salt
+from tallyloom.parallel.skew import HotKeys
 from tallyloom.parallel.small import collect_bounded, local_table
 from tallyloom.parallel.workspace import checkpoint
 
@@ -69,9 +69,10 @@ def _lattice_extremes(rows: DataFrame, bandwidth: float) -> DataFrame:
     corners = {name: F.rint((value - offset) / TILE) + 0.0 for name, value, offset in zip(tile, scaled, within)}
     placed = rows.withColumns({**corners, "place": F.array(*within)})
     placed = placed.select("id", F.col("label").cast("bigint"), "place", *tile)
-    crowded = has_key_among(tile, hot_keys(placed, tile))
+    crowded = HotKeys.of(placed, tile)
+    by_tile = crowded.deal(placed).groupBy(*tile, "salt")
 
-    spread = salt(placed, placed, crowded)[0].groupBy(*tile, "salt").applyInArrow(_spread, NODE_SCHEMA)
+    spread = by_tile.applyInArrow(_spread, NODE_SCHEMA)
     for corner, node in zip(tile, ("node_x", "node_y")):
         # A node near a tile's edge also lies in the margin of the next tile.
         spread = spread.withColumn("step", F.explode(F.lit([-1, 0, 1])))
@@ -79,8 +80,7 @@ def _lattice_extremes(rows: DataFrame, bandwidth: float) -> DataFrame:
         spread = spread.where(F.col(node).between(0, PATCH - 1))
     nodes = spread.groupBy(*tile, "label", "node_x", "node_y").agg(F.sum("weight").alias("weight"))
 
-    readers, nodes = (side.groupBy(*tile, "salt") for side in salt(placed, nodes, crowded))
-    partial = readers.cogroup(nodes).applyInArrow(_read_back, EXTREMES_SCHEMA)
+    partial = by_tile.cogroup(crowded.copy(nodes).groupBy(*tile, "salt")).applyInArrow(_read_back, EXTREMES_SCHEMA)
     return partial.groupBy("label").agg(F.sum("size"), F.min("lowest"), F.max("highest"))
 
 

@@ -21,6 +21,7 @@ from tallyloom.operators.features import classes_of, width_of
 from tallyloom.operators.models.hinge import fit_precisely
 from tallyloom.operators.models.logistic import Hyperplane
 from tallyloom.operators.sampling import layout_sample
+from tallyloom.parallel.generators import computed_once
 from tallyloom.parallel.passes import CachedBlocks
 
 MAX_CLASSES = 64
@@ -152,7 +153,7 @@ class KernelSvm:
             decision = (margins * self.duels.signs.T[winner]).sum(axis=1) / max(1, len(classes) - 1)
             return pa.StructArray.from_arrays([classes[winner], decision], ["predicted", "decision"])
 
-        return rows.withColumn("verdict", decide("features")).select(*rows.columns, "verdict.*")
+        return computed_once(rows, "verdict", decide("features")).select(*rows.columns, "verdict.*")
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """For a model of labels 0 and 1, add the ``margin``, which is positive on the side of 1."""

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.vectors import array_of, literal, squared_distance, squared_distances
 from tallyloom.operators.features import width_of
-from tallyloom.parallel.skew import hot_keys, salted_join
+from tallyloom.parallel.skew import HotKeys, salted_join
 
 MAX_GRID_AXES = 3
-CROWDED_CELL_ROWS = 2_000
+CROWDED_CELL_ROWS = 500
 
 # Cells are a little wider than the radius, and the outermost reach to infinity, so that rounding can never put two
 # close rows more than one cell apart.
@@ -51,7 +51,7 @@ def radius_join(rows: DataFrame, radius: float) -> DataFrame:
     visitors = placed.select(F.col("id").alias("other_id"), F.col("features").alias("other"), F.inline(visits))
 
     squared = squared_distance("features", "other", width)
-    pairs = salted_join(placed, visitors, axes, hot_keys(placed, axes, CROWDED_CELL_ROWS), "inner")
+    pairs = salted_join(placed, visitors, HotKeys.of(placed, axes, CROWDED_CELL_ROWS))
     return pairs.where(F.expr("NOT at_home OR id < other_id") & (squared <= radius * radius)).select(
         F.least("id", "other_id").alias("left_id"),
         F.greatest("id", "other_id").alias("right_id"),

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.clock import bucket_number, bucket_start
+from tallyloom.parallel.generators import explode_range
 from tallyloom.parallel.workspace import checkpoint
 
 THREE_HOURS = 180
-BUCKETS_PER_STRETCH = 4_096
 
 Totals = Mapping[str, Column]
 
@@ -22,15 +22,10 @@ def bucket_totals(events: DataFrame, time: str, totals: Totals, minutes: int = T
 def resample(
     events: DataFrame, time: str, totals: Totals, minutes: int = THREE_HOURS, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The named sums or counts for every bucket from a series' first occupied one to its last, and 0 where empty.
-
-    The buckets are generated in stretches, so a stray date centuries away does not become one enormous array.
-    """
+    """The named sums or counts for every bucket from a series' first occupied one to its last, 0 where empty."""
     occupied = checkpoint(_aggregate(events, time, totals, minutes, by))
     spans = occupied.groupBy(*by).agg(F.min("bucket").alias("first"), F.max("bucket").alias("last"))
-    stretches = spans.withColumn("stretch", F.explode(F.sequence("first", "last", F.lit(BUCKETS_PER_STRETCH))))
-    stretch_end = F.least(F.col("stretch") + (BUCKETS_PER_STRETCH - 1), F.col("last"))
-    spine = stretches.select(*by, F.explode(F.sequence("stretch", stretch_end)).alias("bucket"))
+    spine = explode_range(spans, "bucket", F.col("first"), F.col("last"))
     return spine.join(occupied, [*by, "bucket"], "left").fillna(0, list(totals)).select(*by, _start(minutes), *totals)
 
 

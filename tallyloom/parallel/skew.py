@@ -1,7 +1,10 @@
 """Joins and per-group limits that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,57 +14,64 @@ from tallyloom.parallel.workspace import shuffle_width
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
+MAX_ROWS_PER_SALT = 2_000_000
 SIGHTINGS_OF_A_HOT_KEY = 100
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> dict[int, int]:
-    """The hash and estimated row count of the keys with about ``min_rows`` rows or more (default ``HOT_KEY_ROWS``).
+@dataclass(frozen=True)
+class HotKeys:
+    """The heaviest values of the key ``columns``, by hash: their estimated ``rows`` and their number of ``salts``.
 
-    The estimate comes from a sample. It only steers how rows are laid out over tasks, never which rows come out.
-    Any key beyond the ``MAX_HOT_KEYS`` heaviest holds under a thousandth of the table.
+    The estimates come from a sample. They steer how rows are laid out over tasks, never which rows come out.
+    Any key beyond the ``MAX_HOT_KEYS`` heaviest holds under a thousandth of its table.
     """
-    min_rows = min_rows or HOT_KEY_ROWS
-    fraction = min(1.0, SIGHTINGS_OF_A_HOT_KEY / min_rows)
-    seen = df.select(*keys).sample(fraction=fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    heaviest = seen.where(F.col("count") >= min_rows * fraction).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return {key: round(count / fraction) for key, count in heaviest.collect()}
 
-
-def has_key_among(keys: Sequence[str], hashes: Collection[int]) -> Column:
-    """Whether a row's key is one of those that ``hot_keys`` found."""
-    return F.xxhash64(*keys).isin(list(hashes)) if hashes else F.lit(False)
-
-
-def salt(split: DataFrame, copied: DataFrame, hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Add a ``salt`` key that deals the hot rows of ``split`` over many tasks and sends those of ``copied`` to each.
-
-    A row's salt depends on its content alone, so a repeated task routes it the same way.
-    """
-    ways = F.when(hot, 2 * shuffle_width(split.sparkSession)).otherwise(1)
-    return (
-        split.withColumn("salt", F.pmod(F.hash(*split.columns), ways)),
-        copied.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1))),
-    )
-
-
-def salted_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], hot: Collection[int], how: str = "inner"
-) -> DataFrame:
-    """An inner or left equi-join that spreads the left rows of the ``hot`` keys."""
+    columns: Sequence[str]
+    rows: dict[int, int] = field(default_factory=dict)
+    salts: dict[int, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, df: DataFrame, columns: Sequence[str], min_rows: int | None = None) -> Self:
+        """Find the keys with about ``min_rows`` rows or more, by default ``HOT_KEY_ROWS``."""
+        min_rows = min_rows or HOT_KEY_ROWS
+        share = min(1.0, SIGHTINGS_OF_A_HOT_KEY / min_rows)
+        seen = df.select(*columns).sample(fraction=share, seed=0).groupBy(F.xxhash64(*columns)).count()
+        heaviest = seen.where(F.col("count") >= min_rows * share).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        rows = {key: round(count / share) for key, count in heaviest}
+        # Every salt costs a copy of the other side, so a key gets no more than can be put to work.
+        busy = 2 * shuffle_width(df.sparkSession)
+        salts = {key: math.ceil(max(min(n / min_rows, busy), n / MAX_ROWS_PER_SALT)) for key, n in rows.items()}
+        return cls(columns, rows, salts)
+
+    def __bool__(self) -> bool:
+        return bool(self.rows)
+
+    def only(self, keys: Sequence[int]) -> Self:
+        return replace(self, rows={key: self.rows[key] for key in keys}, salts={key: self.salts[key] for key in keys})
+
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.columns).isin(list(self.rows)) if self else F.lit(False)
+
+    def deal(self, df: DataFrame) -> DataFrame:
+        """Add a ``salt`` that spreads each hot key's rows. It depends on their content, so a repeated task agrees."""
+        return df.withColumn("salt", F.pmod(F.hash(*df.columns), self._ways()))
+
+    def copy(self, df: DataFrame) -> DataFrame:
+        """Repeat each row for every ``salt`` of its key."""
+        return df.withColumn("salt", F.explode(F.sequence(F.lit(0), self._ways() - 1)))
+
+    def _ways(self) -> Column:
+        if not self:
+            return F.lit(1)
+        by_key = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in self.salts.items())})")
+        return F.when(self.is_hot(), by_key[F.xxhash64(*self.columns)]).otherwise(1)
+
+
+def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+    """An inner or left equi-join on the columns of ``hot``, which spreads the left rows of those keys."""
     if not hot:
-        return left.join(right, list(on), how)
-    left, right = salt(left, right, has_key_among(on, hot))
-    return left.join(right, [*on, "salt"], how).drop("salt")
-
-
-def salted_semi_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], hot: Collection[int], condition: Column
-) -> DataFrame:
-    """The left rows that have a partner with equal keys that meets the condition, spreading the ``hot`` keys."""
-    if hot:
-        (left, right), on = salt(left, right, has_key_among(on, hot)), [*on, "salt"]
-    equal = (F.col(f"left.{key}") == F.col(f"right.{key}") for key in on)
-    return left.alias("left").join(right.alias("right"), [*equal, condition], "left_semi").drop("salt")
+        return left.join(right, list(hot.columns), how)
+    return hot.deal(left).join(hot.copy(right), [*hot.columns, "salt"], how).drop("salt")
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -70,20 +80,20 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     The rows of a hot key stay where they were read, and their partners are broadcast to them. Unlike a salt, this
     also spreads rows that are exact copies. Where the partners are too many to broadcast, the key is salted instead.
     """
-    in_left = hot_keys(left, on)
-    in_right = hot_keys(right, on) if how == "inner" else {}
-    hot_left = [key for key, rows in in_left.items() if rows >= in_right.get(key, 0)]
-    hot_right = [key for key, rows in in_right.items() if rows > in_left.get(key, 0)]
-
-    cold = ~has_key_among(on, hot_left + hot_right)
+    if left.select(*on).dtypes != right.select(*on).dtypes:
+        raise TypeError(f"the keys {on} must have the same types on both sides, or equal values would hash differently")
+    in_left = HotKeys.of(left, on)
+    in_right = HotKeys.of(right, on) if how == "inner" else HotKeys(on)
+    hot_left = in_left.only([key for key, rows in in_left.rows.items() if rows >= in_right.rows.get(key, 0)])
+    hot_right = in_right.only([key for key in in_right.rows if key not in hot_left.rows])
+
+    cold = ~hot_left.is_hot() & ~hot_right.is_hot()
     parts = [left.where(cold).join(right.where(cold), list(on), how)]
     for heavy, light, hot in ((left, right, hot_left), (right, left, hot_right)):
         if hot:
-            rows, partners = (side.where(has_key_among(on, hot)) for side in (heavy, light))
-            if (small := broadcast_if_small(partners)) is None:
-                parts.append(salted_join(rows, partners, on, hot, how))
-            else:
-                parts.append(rows.join(small, list(on), how))
+            rows, partners = heavy.where(hot.is_hot()), light.where(hot.is_hot())
+            small = broadcast_if_small(partners)
+            parts.append(salted_join(rows, partners, hot, how) if small is None else rows.join(small, list(on), how))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -98,8 +108,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1.
 
-    Spark applies the limit before the shuffle as well, so a group's task receives at most ``n`` rows from each input
-    partition, however large the group is.
+    For ``n`` up to 1,000 Spark applies the limit before the shuffle as well, so a group's task receives at most ``n``
+    rows from each input partition, however large the group is.
     """
     numbered = df.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(rank) <= n)

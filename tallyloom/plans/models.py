@@ -85,6 +85,13 @@ def support_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return svm.support_vectors(scored).withColumnRenamed("id", "specimen_id")
 
 
+def svm_decision_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """That classifier's margin on a 100 by 100 grid. Each grid line is a cross-section of its decisions."""
+    rows = in_plane(flagged_specimens(spark, folder))
+    scored = svm.fit_kernel_svm(rows, c=1, gamma=0.1).with_margin(Grid.around(rows, 100, padding=0.5).points(spark))
+    return scored.select("i", "j", "x", "y", "margin", "predicted")
+
+
 def threshold_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """How lowering a kernel classifier's threshold from 0 to -0.8 trades missed flags for false alarms."""
     train, test = train_and_test(train_test_split(in_plane(flagged_specimens(spark, folder))))

@@ -10,7 +10,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from tallyloom.errors import DataQualityError
 from tallyloom.functions.parsing import identifier, matches
 from tallyloom.functions.vectors import array_of, is_complete
-from tallyloom.sources.lines import first_line, with_fields
+from tallyloom.parallel.generators import computed_once
+from tallyloom.sources.lines import first_line
 
 # Stands in for the header of an input without any lines: the case, labour status, sex and age.
 MINIMAL_HEADER = "tucaseid,telfs,tesex,teage"
@@ -24,12 +25,13 @@ def diary_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, DoubleType() if i else StringType(), False) for i, name in enumerate(names)])
 
 
-def parse_diaries(lines: DataFrame) -> DataFrame:
-    """Type each line under the schema of the first one. That header and its repeats are skipped.
+def parse_diaries(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """Type each line under the schema of the first one, which may be passed as ``header`` if it is known.
 
-    A line is valid if it is as wide as the header and every field but the first is a finite decimal number.
+    The header and its repeats are skipped. Any other line is valid if it is as wide as the header, and every field but
+    the first is a finite decimal number.
     """
-    header = first_line(lines)
+    header = header or first_line(lines)
     if header is None:
         header = MINIMAL_HEADER
     case, *measures = diary_schema(header.split(",")).names
@@ -37,9 +39,9 @@ def parse_diaries(lines: DataFrame) -> DataFrame:
     # A cast would also take words such as NaN, hex digits, type suffixes and tabs, so those are ruled out first.
     well_formed = (F.size("fields") == len(measures) + 1) & matches(F.col("line"), "[^,]*+[0-9,. eE+-]*+")
     numbers = F.when(well_formed, F.slice("fields", 2, len(measures)).try_cast("array<double>"))
-    split = with_fields(lines.where(F.col("line") != header), F.split("line", ","))
+    split = computed_once(lines.where(F.col("line") != header), "fields", F.split("line", ","))
     complete = F.coalesce(is_complete("numbers", len(measures)), F.lit(False))
-    checked = with_fields(with_fields(split, numbers, "numbers"), complete, "valid")
+    checked = computed_once(computed_once(split, "numbers", numbers), "valid", complete)
 
     # The columns come from a generator too. Otherwise Spark would fuse hundreds of them into one generated method,
     # which is too long for the JVM to compile.

@@ -3,6 +3,7 @@
 Writing a few lines through Hadoop's file API takes milliseconds, where a DataFrame write would launch a job.
 """
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def as_pattern(path: str) -> str:
+    """A path with its wildcard characters escaped, since Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

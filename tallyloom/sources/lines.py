@@ -6,11 +6,14 @@ overwrite: they fail if their target exists.
 
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyloom.errors import DataQualityError
+from tallyloom.sources.files import as_pattern
 
 
 class Load(NamedTuple):
@@ -42,21 +45,22 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return text.select(position.alias("line_no"), F.col("value").alias("line"))
 
 
+def read_header(spark: SparkSession, paths: str | Sequence[str]) -> str | None:
+    """What ``first_line`` would find in ``read_lines``, from the top of one file instead of a scan of them all."""
+    files = sorted(read_lines(spark, paths).inputFiles())
+    tops = (spark.read.text(as_pattern(unquote(file))).first() for file in files)
+    return next((top.value for top in tops if top), None)
+
+
 def first_line(lines: DataFrame) -> str | None:
-    """The line with the lowest ``line_no``, or None if there are no lines."""
+    """The line with the lowest ``line_no``, or None. In a Parquet table, only the numbers are scanned in full."""
+    if isinstance(lines.schema["line_no"].dataType, IntegralType):
+        lowest = lines.select("line_no").orderBy("line_no").first()
+        lines = lines.where(F.col("line_no") == lowest.line_no) if lowest else lines
     first = lines.orderBy("line_no").first()
     return first.line if first else None
 
 
-def with_fields(lines: DataFrame, fields: Column, name: str = "fields") -> DataFrame:
-    """Add a costly expression as a column that is computed once per row.
-
-    Under a plain alias, Spark would copy the expression into every filter that uses it. It does not look into a
-    generator, even one that yields a single row.
-    """
-    return lines.withColumn(name, F.explode(F.array(fields)))
-
-
 def require_valid(parsed: DataFrame) -> None:
     """Stop at a line that did not parse."""
     bad = parsed.where("NOT valid").select("line_no", "line").first()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.parsing import INTEGER
-from tallyloom.sources.lines import with_fields
+from tallyloom.parallel.generators import computed_once
 
 # The numeric fields that open a line, in order: name, type, and whether it may be empty. An optional tag follows.
 NUMERIC_FIELDS = (
@@ -31,6 +31,6 @@ def parse_postings(lines: DataFrame) -> DataFrame:
     values["tags"] = texts[-1]
 
     record = F.when(valid, F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
-    split = with_fields(lines, F.split("line", ",", len(texts) + 1))
+    split = computed_once(lines, "fields", F.split("line", ",", len(texts) + 1))
     typed = split.select("line_no", "line", F.inline_outer(record))
     return typed.select("line_no", "line", F.col("posting_id").isNotNull().alias("valid"), *values)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.errors import DataQualityError
 from tallyloom.functions.parsing import parse_decimal, parse_integer, parse_wall_clock, split_quoted, unquote
-from tallyloom.sources.lines import first_line, valid_records, with_fields
+from tallyloom.parallel.generators import computed_once
+from tallyloom.sources.lines import first_line, valid_records
 
 TIME_COLUMN = "starttime"
 
@@ -41,9 +42,9 @@ class TripFile:
     header: str = USUAL_HEADER
 
     @classmethod
-    def with_own_header(cls, lines: DataFrame) -> Self:
-        """Take the first line as the header."""
-        header = first_line(lines)
+    def with_own_header(cls, lines: DataFrame, header: str | None = None) -> Self:
+        """Take the first line as the header. Pass it if it is known already."""
+        header = header or first_line(lines)
         return cls(lines) if header is None else cls(lines, header)
 
     def __post_init__(self) -> None:
@@ -86,7 +87,7 @@ class TripFile:
         return valid_records(self.parse())
 
     def _split(self) -> DataFrame:
-        split = with_fields(self.lines.where(F.col("line") != self.header), split_quoted(F.col("line")))
+        split = computed_once(self.lines.where(F.col("line") != self.header), "fields", split_quoted(F.col("line")))
         valid = (F.size("fields") == len(self.names)) & parse_wall_clock(self._named(TIME_COLUMN)).isNotNull()
         return split.withColumn("valid", valid)
 

@@ -1,10 +1,10 @@
 """File streams."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyloom.sources.files import as_pattern
+
 
 def arriving_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None, kind: str = "parquet"
@@ -13,9 +13,8 @@ def arriving_files(
     reader = spark.readStream.format(kind).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Spark insists that a plain path is a folder, but takes a pattern that matches one file.
-    folder, slash, name = re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
-    return reader.load(f"{folder}{slash}{{{name}}}")
+    # Spark insists that a plain path is a folder, but accepts a pattern for one file. Empty braces make one.
+    return reader.load(as_pattern(path.rstrip("/")) + "{}")
 
 
 def arriving_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tallyloom.operators.clustering import components, dbscan, density, kmeans, outlines, reciprocal, ward
 from tallyloom.operators.evaluation.grids import Grid
+from tallyloom.parallel import skew
 from tests import brute_force
 from tests.support import features, frame, rows_of, table
 
@@ -63,6 +64,14 @@ def test_density_clusters_across_tiles_and_crowded_cells(spark, monkeypatch, ran
         assert_array_equal(found.is_core[found.eps == setting.eps], is_core)
 
 
+def test_dense_diagonal_trails_that_their_boxes_cannot_tell_apart(spark, monkeypatch):
+    monkeypatch.setattr(dbscan, "CROWDED_CELL_POINTS", 20)
+    along = np.arange(128) / 64
+    points = np.vstack([np.c_[along, along], np.c_[along + 0.75, along - 0.75]])
+    found = dbscan.dbscan_sweep(features(spark, points), [dbscan.Setting(3, 1.06), dbscan.Setting(3, 1.061)])
+    assert rows_of(found.groupBy("eps", "cluster").count()) == [(1.06, 0, 128), (1.06, 128, 128), (1.061, 0, 256)]
+
+
 def test_a_border_point_takes_the_lowest_cluster_and_joins_none(spark):
     places = [2, 2.1, 2.2, 2.3, 1, 0, -0.1, -0.2, -0.3, 50]
     found = frame(dbscan.dbscan(features(spark, np.c_[places]), min_samples=4, eps=1), "id")
@@ -91,6 +100,7 @@ def test_densities_stay_finite_and_exact_far_from_all_rows(spark, random):
 
 def test_outline_levels_across_tiles_and_for_a_remote_cluster(spark, monkeypatch, random):
     monkeypatch.setattr(outlines, "PROBES_PER_PASS", 2)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
     clouds = [random.normal(0, 6, (200, 2)), np.zeros((150, 2)), random.normal((-60, 33), 1, (30, 2)), [[5, 5]]]
     points, labels = np.vstack(clouds), np.repeat([0, 1, 2, 3], [len(cloud) for cloud in clouds])
     rows = features(spark, points, labels)

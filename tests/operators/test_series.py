@@ -3,6 +3,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from tallyloom.operators import series
+from tallyloom.parallel import generators
 from tests.support import rows_of, table
 
 
@@ -19,7 +20,7 @@ def test_buckets_follow_the_wall_clock_through_a_daylight_saving_change(spark):
 
 
 def test_each_series_spans_its_own_range_across_stretches_and_the_epoch(spark, monkeypatch):
-    monkeypatch.setattr(series, "BUCKETS_PER_STRETCH", 4)
+    monkeypatch.setattr(generators, "STRETCH", 4)
     start, later = datetime(1969, 12, 31, 20), datetime(2030, 1, 1)
     events = [("a", start + timedelta(minutes=59), None), ("a", start + timedelta(hours=8), 2), ("b", later, 1)]
     expected = [("a", start + timedelta(hours=hour), int(hour in (0, 8)), 2 * (hour == 8)) for hour in range(9)]

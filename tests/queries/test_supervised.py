@@ -105,6 +105,15 @@ def test_support_vectors_agree_with_the_exact_ones(spark, folder, load):
     assert_allclose(found.signed_margin, exact[listed], atol=0.15)
 
 
+def test_the_mapped_margin_agrees_with_the_exact_one(spark, folder, load):
+    _, points, flags = load("specimens", "flagged")
+    found = frame(models.svm_decision_grid(spark, folder), "i", "j")
+    exact = brute_force.kernel_margins(found[["x", "y"]].values, points[:, :2], 2 * flags - 1, c=1, gamma=0.1)
+    assert len(found) == 10_000
+    assert_array_equal(found.predicted, found.margin > 0)
+    assert_allclose(found.margin, exact, atol=0.2)
+
+
 def test_threshold_counts_agree_with_the_exact_ones(spark, folder, load):
     ids, points, flags = load("specimens", "flagged")
     train, test = brute_force.train_and_test(ids)
@@ -148,7 +157,8 @@ def test_leaves_are_disjoint_boxes_and_about_as_accurate_as_the_exact_tree(spark
     for depth, rows in found:
         leaves = [rows.leaf_id.values == leaf for leaf in rows.leaf_id.unique()]
         assert len(leaves) <= 2**depth
-        assert all((rows.predicted[leaf] == np.bincount(labels[leaf]).argmax()).all() for leaf in leaves)
+        assert_array_equal(rows.label, labels)
+        assert all((rows.predicted[leaf] == rows.label[leaf].mode().min()).all() for leaf in leaves)
         boxes = [(points[leaf].min(axis=0), points[leaf].max(axis=0)) for leaf in leaves]
         assert all(((a[1] < b[0]) | (b[1] < a[0])).any() for a, b in combinations(boxes, 2))
         assert (rows.predicted == labels).sum() >= brute_force.gini_tree(points, labels, depth)[0] - 0.02 * len(labels)

@@ -167,7 +167,7 @@ def test_approximate_cuts_are_nested_and_about_as_tight_as_exact_ones(spark, fol
 def test_outline_levels(spark, folder, load):
     _, points, labels = load("specimens", "label")
     found = frame(clustering.cluster_density_level(spark, folder), "label")
-    assert_array_equal(found[["label", "size"]].T, np.unique(labels, return_counts=True))
+    assert_array_equal(found[["label", "size"]], [pair for pair in zip(*np.unique_counts(labels)) if pair[1] > 1])
     for row in found.itertuples():
         density = brute_force.log_density(points[:, :2], points[labels == row.label, :2])
         inside, outside = density[labels == row.label].min(), density[labels != row.label].max()

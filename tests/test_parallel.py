@@ -49,11 +49,20 @@ def test_skew_join_equals_a_plain_join(spark, monkeypatch, how, broadcast_rows):
     left = [(key, n % 7) for key, count in {1: 90, 2: 3, 3: 30, 4: 2, 5: 25, None: 25}.items() for n in range(count)]
     right = [(key, n) for key, count in {1: 2, 2: 60, 3: 25, 4: 1, 6: 1, None: 2}.items() for n in range(count)]
     sides = table(spark, left, "key int, a int"), table(spark, right, "key int, b int")
-    assert sorted(skew.hot_keys(sides[0], ["key"]).values()) == [25, 25, 30, 90]
+    assert sorted(skew.HotKeys.of(sides[0], ["key"]).rows.values()) == [25, 25, 30, 90]
     joined, plain = skew.skew_join(*sides, ["key"], how), sides[0].join(sides[1], "key", how)
     assert Counter(joined.collect()) == Counter(plain.collect())
 
 
+def test_a_key_gets_salts_in_proportion_to_its_rows(spark):
+    rows = spark.range(700).selectExpr("id", "CASE WHEN id < 500 THEN 'a' WHEN id < 690 THEN 'b' ELSE 'c' END key")
+    hot = skew.HotKeys.of(rows, ["key"], min_rows=100)
+    dealt = hot.deal(rows).groupBy("key", "salt").count()
+    expected = [(key, salt) for key, salts in {"a": 5, "b": 2, "c": 1}.items() for salt in range(salts)]
+    assert rows_of(dealt, "key", "salt") == rows_of(hot.copy(rows.select("key").distinct())) == expected
+    assert dealt.where("count > 130").isEmpty()
+
+
 def test_the_limit_per_group_is_applied_before_the_shuffle(spark):
     top = skew.top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(top))

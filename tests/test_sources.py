@@ -9,7 +9,7 @@ from tallyloom.errors import DataQualityError
 from tallyloom.sources.articles import parse_articles
 from tallyloom.sources.diaries import diary_schema, nonzero_cells, parse_diaries
 from tallyloom.sources.files import list_names, write_text
-from tallyloom.sources.lines import first_line, load, read_lines, valid_records
+from tallyloom.sources.lines import first_line, load, read_header, read_lines, valid_records
 from tallyloom.sources.postings import parse_postings
 from tallyloom.sources.trips import TripFile
 from tests.support import lines, rows_of
@@ -22,15 +22,15 @@ def in_order(parsed, *columns):
 
 
 def test_lines_sort_in_file_order_across_files_and_splits(spark, tmp_path):
-    texts = {"a.txt": ["header"], "b.txt": [f"line {number}" for number in range(500)]}
+    texts = {"0.txt": [], "a [1].txt": ["header"] + ["x"] * 400, "b.txt": [f"line {n}" for n in range(500)]}
     for name, content in texts.items():
         (tmp_path / name).write_text("\r\n".join(content))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     read = read_lines(session, str(tmp_path))
     assert read.rdd.getNumPartitions() > 2
-    assert [line for (line,) in in_order(read, "line")] == texts["a.txt"] + texts["b.txt"]
-    assert first_line(read) == "header"
+    assert [line for (line,) in in_order(read, "line")] == texts["a [1].txt"] + texts["b.txt"]
+    assert first_line(read) == read_header(session, str(tmp_path)) == "header"
 
 
 def test_articles_are_cut_at_the_first_marker_by_code_points(spark):
