@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.errors import DataQualityError
@@ -18,7 +19,7 @@ from tallyloom.operators.features import feature_table
 from tallyloom.operators.series import THREE_HOURS
 from tallyloom.operators.time_use import GROUP_COLUMNS
 from tallyloom.plans.catalog import catalog
-from tallyloom.session import get_session
+from tallyloom.session import STREAM_SETTINGS, get_session
 from tallyloom.sources.articles import parse_articles
 from tallyloom.sources.diaries import parse_diaries
 from tallyloom.sources.lines import load, read_header, read_lines
@@ -36,11 +37,12 @@ PARSERS = {
     "trips": lambda lines, header: TripFile.with_own_header(lines, header).parse(),
     "trips-inferred": lambda lines, header: TripFile.with_own_header(lines, header).parse_inferred(),
 }
+PATH_PROBLEMS = {"PATH_NOT_FOUND": "does not exist", "PATH_ALREADY_EXISTS": "exists already; choose a new --output"}
 STREAMS = ("term-ranking", "best-answers", "time-use", "trip-counts", "assignments")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Returns the exit code: 1 if the data broke a rule that was to be enforced."""
+    """Returns the exit code: 1 if the data broke a rule that was to be enforced, and 2 for a wrong path."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in catalog().items():
@@ -48,11 +50,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.WARNING if args.quiet else logging.INFO)
+    settings = (STREAM_SETTINGS if args.command == "stream" else {}) | dict(args.conf)
     try:
-        args.run(spark or get_session(args.master, dict(args.conf)), args).show(args.rows, truncate=60)
+        args.run(spark or get_session(args.master, settings), args).show(args.rows, truncate=60)
     except DataQualityError as error:
         print(f"tallyloom: {error}", file=sys.stderr)
         return 1
+    except AnalysisException as error:
+        if (problem := PATH_PROBLEMS.get(error.getCondition())) is None:
+            raise
+        print(f"tallyloom: {', '.join(error.getMessageParameters().values())} {problem}", file=sys.stderr)
+        return 2
     return 0
 
 

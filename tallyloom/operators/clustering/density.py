@@ -6,12 +6,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyloom.functions.arrays import chunks
 from tallyloom.operators.evaluation.grids import Grid
+from tallyloom.operators.neighbors.kdtree import KdTree
 from tallyloom.parallel.passes import fold
 
 BANDWIDTH = 0.5
 
+# A whole batch of kernels that are exp(-50) times the largest one does not change a sum in double precision.
+NEGLIGIBLE_EXPONENT = 50
+
 
 def grid_log_density(rows: DataFrame, grid: Grid, bandwidth: float = BANDWIDTH) -> DataFrame:
     """``i, j, x, y, log_density`` at every grid point, finite however far the point is from the rows.
@@ -28,8 +31,8 @@ def grid_log_density(rows: DataFrame, grid: Grid, bandwidth: float = BANDWIDTH)
         across, down = (np.exp(np.maximum(exponent - peak, -350)) for exponent, peak in zip(exponents, peaks))
         sums = (across.T @ down).ravel()
         log_sums = np.log(sums) + peaks[0][i] + peaks[1][j]
-        underflowed = sums < math.exp(-300)
-        log_sums[underflowed] = _log_kernel_sums(places[underflowed], points, bandwidth)
+        if (underflowed := sums < math.exp(-300)).any():
+            log_sums[underflowed] = _log_kernel_sums(places[underflowed], points, bandwidth)
         return len(points), log_sums
 
     n_rows, log_sums = fold(rows.select("features"), summarize, _merge) or (1, np.full(len(places), -np.inf))
@@ -54,11 +57,14 @@ def log_normaliser(n_rows: int, bandwidth: float, width: int = 2) -> float:
 
 
 def _log_kernel_sums(probes: np.ndarray, points: np.ndarray, bandwidth: float) -> np.ndarray:
-    sums = [np.empty(0)]
-    for part in chunks(probes, len(points)):
-        exponent = -0.5 * sum(np.square((a[:, None] - b) / bandwidth) for a, b in zip(part.T, points.T))
-        peak = exponent.max(axis=1)
-        sums.append(peak + np.log(np.exp(np.maximum(exponent - peak[:, None], -100)).sum(axis=1)))
+    """Sum each probe's kernels relative to that of its nearest point, leaving out those too small to register."""
+    tree, spread, sums = KdTree.index(points), 2 * bandwidth**2, []
+    at_most = np.nanmin(tree.leaf_distances(probes, tree.locate(probes)), axis=1)
+    for rows, _, squared in tree.pairs_within(probes, at_most + NEGLIGIBLE_EXPONENT * spread):
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        nearest = np.minimum.reduceat(squared, starts)
+        relative = np.exp(np.maximum(nearest[rows - rows[0]] - squared, -100 * spread) / spread)
+        sums.append(np.log(np.add.reduceat(relative, starts)) - nearest / spread)
     return np.concatenate(sums)
 
 

@@ -17,7 +17,7 @@ from tallyloom.functions.arrays import closest_centres, sums_by_group, to_numpy,
 from tallyloom.functions.vectors import array_of, literal, nearest_centre, squared_distance
 from tallyloom.operators.features import width_of
 from tallyloom.parallel.passes import fold
-from tallyloom.parallel.skew import top_per_group
+from tallyloom.parallel.skew import lookup_join, top_per_group
 from tallyloom.parallel.small import local_table
 from tallyloom.parallel.workspace import cached, checkpoint
 
@@ -166,8 +166,7 @@ def cluster_exemplars(rows: DataFrame, fitted: Iteration, n: int = 5) -> DataFra
     ranked = members
     for name, order in (("near_rank", F.asc("squared_distance")), ("far_rank", F.desc("squared_distance"))):
         exemplars = top_per_group(members, ["cluster"], [order, "id"], n, rank=name).select("id", name)
-        # At most n rows for each of the model's centres.
-        ranked = ranked.join(F.broadcast(exemplars), "id", "left")
+        ranked = lookup_join(ranked, exemplars, ["id"], "left")
     return ranked
 
 

@@ -11,7 +11,9 @@ import numpy as np
 
 from tallyloom.operators.neighbors.kdtree import KdTree
 
+# Up to this many pairs, or this many asking clusters, comparing directly is cheaper than building a tree.
 DIRECT_PAIRS = 50_000
+DIRECT_CLUSTERS = 16
 
 OutsideBound = Callable[[np.ndarray, np.ndarray], np.ndarray]
 """From clusters' sizes and means, a lower bound for the squared height of a merge with any cluster held elsewhere."""
@@ -71,7 +73,7 @@ def _nearest_clusters(clusters: Clusters, asking: np.ndarray, live: np.ndarray)
         squared = 2 * spread / (size[a] * size[b] * (size[a] + size[b]))
         return np.where(a == b, np.inf, np.fmin(squared, np.finfo(float).max))
 
-    if len(asking) * len(live) <= DIRECT_PAIRS:
+    if len(asking) * len(live) <= DIRECT_PAIRS or len(asking) <= DIRECT_CLUSTERS:
         squared = squared_height(asking[:, None], live)
         return live[squared.argmin(axis=1)], squared.min(axis=1)
 

@@ -26,7 +26,7 @@ from tallyloom.operators.neighbors.exact import EXACT
 from tallyloom.operators.sampling import layout_sample
 from tallyloom.parallel.ranks import with_range_buckets, with_rank
 from tallyloom.parallel.skew import lookup_join
-from tallyloom.parallel.small import local_table
+from tallyloom.parallel.small import collect_bounded, local_table
 from tallyloom.parallel.workspace import cached, checkpoint, checkpoint_counted, checkpoint_measured
 
 CELL_CLUSTERS = 30_000
@@ -85,15 +85,17 @@ def approximate_ward_cuts(rows: DataFrame, cuts: Sequence[int], seed: int = 0) -
 
     The rows are scanned a fixed number of times and never shuffled. A cluster is named by its lowest id.
     """
+    n_micro = max(MICRO_CLUSTERS, 10 * max(cuts))
     with cached(rows.select("id", "features")) as kept:
-        micro = micro_clusters(kept, max(MICRO_CLUSTERS, 10 * max(cuts)), seed)
+        micro = micro_clusters(kept, n_micro, seed)
         assigned = checkpoint(micro.before.transform(kept).selectExpr("id", "cluster micro"))
+
     members = assigned.groupBy("micro").agg(F.min("id").alias("name"), F.count("*").alias("size"))
-    name, number, size = np.array(sorted(members.select("name", "micro", "size").collect()), np.int64).reshape(-1, 3).T
+    by_name = sorted(collect_bounded(members.select("name", "micro", "size"), n_micro, "micro-clusters"))
+    name, number, size = np.array(by_name, np.int64).reshape(-1, 3).T
     lowest = _nested_cuts(micro.after.centres[number], size, cuts)
     table = local_table(rows.sparkSession, zip(number, name[lowest].T.tolist()), "micro int, clusters array<bigint>")
-    # One row per micro-cluster.
-    labelled = assigned.join(F.broadcast(table), "micro").select("id", F.posexplode("clusters").alias("cut", "cluster"))
+    labelled = lookup_join(assigned, table, ["micro"]).select("id", F.posexplode("clusters").alias("cut", "cluster"))
     return labelled.select(F.lit(list(cuts))[F.col("cut")].alias("n_clusters"), "id", "cluster")
 
 
@@ -153,6 +155,7 @@ def _nested_cuts(means: np.ndarray, sizes: np.ndarray, cuts: Sequence[int]) -> n
     _, ragged = np.unique(_ward_cuts(totals, sizes, [max(cuts)])[0], return_inverse=True)
     centres = sums_by_group(totals, ragged, max(cuts)) / np.bincount(ragged, sizes)[:, None]
     smooth = closest_centres(means, refine_weighted(means, sizes, centres))[0]
+    # Number the smoothed clusters by their first micro-cluster, so that merging keeps the lowest name.
     _, first, smooth = np.unique(smooth, return_index=True, return_inverse=True)
     first, finest = np.unique(first[smooth], return_inverse=True)
     return first[_ward_cuts(sums_by_group(totals, finest, len(first)), np.bincount(finest, sizes), cuts)[:, finest]]

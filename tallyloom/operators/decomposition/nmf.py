@@ -15,7 +15,7 @@ from tallyloom.functions.arrays import chunks
 from tallyloom.functions.vectors import map_matrix
 from tallyloom.operators.decomposition.reconstruction import reconstruct
 from tallyloom.operators.features import width_of, with_features
-from tallyloom.parallel.passes import CachedBlocks
+from tallyloom.parallel.passes import CachedBlocks, fitting_stages
 from tallyloom.parallel.small import local_table
 
 FITTING_STEPS = 25
@@ -38,6 +38,7 @@ class NmfModel:
         return nonnegative_least_squares(self.patterns @ self.patterns.T, points @ self.patterns.T, steps)
 
     def restore(self, points: np.ndarray) -> np.ndarray:
+        """Each point's closest non-negative combination of the patterns."""
         return self.encode(points) @ self.patterns
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -73,9 +74,11 @@ def fit_nmf(
         weights = NmfModel(patterns).encode(points, FITTING_STEPS)
         return weights.T @ weights, weights.T @ points, np.vdot(points, points)
 
-    starts = [starting_patterns(rank, width_of(rows), seed) for rank in ranks]
-    with CachedBlocks(rows.select("features")) as blocks:
-        return dict(zip(ranks, map(NmfModel, alternate(blocks, products, starts, tolerance, max_passes))))
+    fitted = [starting_patterns(rank, width_of(rows), seed) for rank in ranks]
+    with fitting_stages(rows, "features") as stages:
+        for blocks in stages:
+            fitted = alternate(blocks, products, fitted, tolerance, max_passes)
+    return dict(zip(ranks, map(NmfModel, fitted)))
 
 
 def nmf_reconstruct(rows: DataFrame, models: dict[int, NmfModel]) -> DataFrame:

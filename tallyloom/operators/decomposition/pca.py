@@ -55,6 +55,7 @@ class PcaModel:
         return listed.withColumn("whitened", F.col("score") * F.lit(self.whitening)[F.col("component")])
 
     def restore(self, points: np.ndarray) -> np.ndarray:
+        """Each point's projection onto the components, in the original features."""
         return (points - self.mean) @ self.components.T @ self.components + self.mean
 
     def reconstruct(self, rows: DataFrame, sizes: Sequence[int]) -> DataFrame:

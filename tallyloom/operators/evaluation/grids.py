@@ -29,6 +29,7 @@ class Grid:
 
     @property
     def axes(self) -> list[np.ndarray]:
+        """The values along x and along y."""
         return [np.linspace(low, high, self.size) for low, high in zip(self.low, self.high)]
 
     def points(self, spark: SparkSession) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 
 class Model(Protocol):
+    """Anything fitted that maps one feature table to another, or adds predictions to it."""
+
     def transform(self, rows: DataFrame) -> DataFrame: ...
 
 

@@ -2,13 +2,15 @@
 
 Each minimises half its squared weights plus a cost times the summed hinge loss; the first weight is a free intercept.
 The hinge's corner is softened to ``softness * log(1 + exp(shortfall / softness))`` so that curvature can guide the
-steps. ``LinearSVC`` works on the sharp corner, and takes many more passes for a single model.
+steps. Unlike ``LinearSVC``, this shares its passes between models and knows how far each is from its optimum.
 """
 
 import logging
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -25,6 +27,7 @@ SHARPENING = 0.5
 
 ROUGH_SOFTNESS = 0.25
 ROUGH_PASSES = 15
+FINISHING_PASSES = 4
 HISTORY = 12
 
 Problems = Callable[..., Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -32,57 +35,86 @@ Problems = Callable[..., Iterable[tuple[np.ndarray, np.ndarray]]]
 with +1, -1, or 0 for a row that the model does not see. The models of all pairs are numbered consecutively."""
 
 
+class _Sums(NamedTuple):
+    """What a Newton pass sums over one model's rows. ``drift`` is how the gradient changes with the softness."""
+
+    soft_loss: float
+    loss: float
+    duality_gap: float
+    gradient: np.ndarray
+    drift: np.ndarray
+    curvature: np.ndarray
+
+
+@dataclass
+class _Descent:
+    """One model on its way to the optimum. The next pass tries ``weights + step``."""
+
+    weights: np.ndarray
+    step: np.ndarray | float = 0.0
+    softness: float = 1.0
+    value: float = np.inf
+    done: bool = False
+
+    def advance(self, sums: _Sums) -> None:
+        """Accept or shorten the step just tried, given its sums times the cost, and choose the next one."""
+        trial = self.weights + self.step
+        penalised, penalty = np.arange(len(trial)) > 0, np.square(trial[1:]).sum() / 2
+        if not penalty + sums.soft_loss <= self.value:
+            self.step = BACKTRACK * self.step
+            return
+        self.weights, self.value = trial, penalty + sums.soft_loss
+        gradient, curvature = sums.gradient + penalised * trial, sums.curvature + np.diag(penalised + 1e-9)
+        self.step, tangent = np.linalg.solve(curvature, np.stack([-gradient, sums.drift], axis=1)).T
+
+        # The gap is what the softening costs, and the rest is what the softened problem still has to gain.
+        rest = -gradient @ self.step / 2
+        self.done = sums.duality_gap + rest <= TOLERANCE * (penalty + sums.loss)
+        if rest < sums.duality_gap and not self.done:
+            self.step = self.step + tangent * (1 - SHARPENING)
+            self.softness *= SHARPENING
+
+
 def fit_precisely(blocks: CachedBlocks, problems: Problems, costs: np.ndarray, width: int) -> np.ndarray:
     """Weights for a few models, each within about the share ``TOLERANCE`` of its least sharp objective.
 
     Newton steps follow the optimum while the softness is halved. A pass sums a square matrix of ``width`` per model.
+    That takes about ten passes, or a few dozen at a high cost. Starting from a sample's optimum takes more, not fewer.
     """
-    penalised = np.arange(width) > 0
-    weights, step = np.zeros((2, len(costs), width))
-    softness, value, running = np.ones(len(costs)), np.full(len(costs), np.inf), np.ones(len(costs), bool)
-    per_pass = max(1, CURVATURES_PER_PASS // width**2)
-    for _ in range(MAX_NEWTON_STEPS * (len(costs) // per_pass + 1)):
-        if not running.any():
-            return weights
-        trial, batch = weights + step, np.flatnonzero(running)[:per_pass]
-        for model, sums in zip(batch, blocks.fold(partial(_newton_sums, problems, batch, trial, softness))):
-            soft_loss, loss, gap, gradient, drift, curvature = (costs[model] * total for total in sums)
-            penalty = np.square(trial[model, 1:]).sum() / 2
-            if not penalty + soft_loss <= value[model]:
-                step[model] *= BACKTRACK
-                continue
-            weights[model], value[model] = trial[model], penalty + soft_loss
-            gradient += penalised * trial[model]
-            curvature += np.diag(penalised + 1e-9)
-            step[model], tangent = np.linalg.solve(curvature, np.stack([-gradient, drift], axis=1)).T
-            # The gap is what the softening costs, and the rest is what the softened problem still has to gain.
-            rest = -gradient @ step[model] / 2
-            running[model] = gap + rest > TOLERANCE * (penalty + loss)
-            if rest < gap:
-                step[model] += tangent * (1 - SHARPENING)
-                softness[model] *= SHARPENING
-    log.warning("%d of %d classifiers did not converge", running.sum(), len(costs))
-    return weights
-
-
-def fit_roughly(blocks: CachedBlocks, problems: Problems, costs: np.ndarray, width: int) -> np.ndarray:
+    models, per_pass = [_Descent(np.zeros(width)) for _ in costs], max(1, CURVATURES_PER_PASS // width**2)
+    for _ in range(MAX_NEWTON_STEPS * (len(models) // per_pass + 1)):
+        running = [(number, model) for number, model in enumerate(models) if not model.done][:per_pass]
+        if not running:
+            break
+        trials = [(number, model.weights + model.step, model.softness) for number, model in running]
+        for (number, model), sums in zip(running, blocks.fold(partial(_newton_sums, problems, trials))):
+            model.advance(_Sums(*(costs[number] * total for total in sums)))
+    if unfinished := sum(not model.done for model in models):
+        log.warning("%d of %d classifiers did not converge", unfinished, len(models))
+    return np.array([model.weights for model in models]).reshape(len(models), width)
+
+
+def fit_roughly(stages: Sequence[CachedBlocks], problems: Problems, costs: np.ndarray, width: int) -> np.ndarray:
     """Weights for hundreds of models, close enough to compare their accuracy.
 
     This is L-BFGS at a fixed softness, scaled by the curvature's diagonal. A pass sums only two vectors per model.
     """
-    penalised = np.arange(width) > 0
-    weights, gradient, step = np.zeros((3, len(costs), width))
-    value, history = np.full(len(costs), np.inf), deque(maxlen=HISTORY)
-    for _ in range(ROUGH_PASSES if len(costs) else 0):
-        trial = weights + step
-        loss, slope, diagonal = blocks.fold(partial(_gradient_sums, problems, trial.astype(np.float32)))
-        new_value = np.square(trial[:, 1:]).sum(axis=1) / 2 + costs * loss
-        new_gradient = penalised * trial + costs[:, None] * slope
-        better = new_value <= value
-        history.append((step * better[:, None], (new_gradient - gradient) * better[:, None]))
-        weights[better], gradient[better], value[better] = trial[better], new_gradient[better], new_value[better]
-        direction = _quasi_newton(gradient, penalised + 1e-6 + costs[:, None] * diagonal, history)
-        step = np.where(better[:, None], direction, BACKTRACK * step)
+    penalised, history = np.arange(width) > 0, deque(maxlen=HISTORY)
+    weights, gradient = np.zeros((2, len(costs), width))
+    for blocks, passes in zip(stages, (ROUGH_PASSES, FINISHING_PASSES) if len(costs) else ()):
+        cost = costs * stages[-1].rows / blocks.rows
+        value, step = np.full(len(costs), np.inf), np.zeros_like(weights)
+        for _ in range(passes):
+            trial = weights + step
+            loss, slope, diagonal = blocks.fold(partial(_gradient_sums, problems, trial.astype(np.float32)))
+            new_value = np.square(trial[:, 1:]).sum(axis=1) / 2 + cost * loss
+            new_gradient = penalised * trial + cost[:, None] * slope
+
+            better = new_value <= value
+            history.append((step * better[:, None], (new_gradient - gradient) * better[:, None]))
+            weights[better], gradient[better], value[better] = trial[better], new_gradient[better], new_value[better]
+            direction = _quasi_newton(gradient, penalised + 1e-6 + cost[:, None] * diagonal, history)
+            step = np.where(better[:, None], direction, BACKTRACK * step)
     return weights
 
 
@@ -97,16 +129,17 @@ def _soft_hinge(margins: np.ndarray, sides: np.ndarray, softness: float) -> tupl
     return shortfall, seen * loss, seen * pull, seen * small * (1 - small) / softness
 
 
-def _newton_sums(
-    problems: Problems, batch: np.ndarray, weights: np.ndarray, softness: np.ndarray, *block: np.ndarray
-) -> list[tuple]:
+def _newton_sums(problems: Problems, trials: Sequence[tuple], *block: np.ndarray) -> list[tuple]:
+    """The fields of ``_Sums`` over one block, for each trial of a model's number, weights and softness."""
     by_model, sums = [(design, sides) for design, lines in problems(*block) for sides in lines], []
-    for model in batch:
-        design, sides = by_model[model]
-        design, sides = design[sides != 0], sides[sides != 0]
-        shortfall, soft_loss, pull, bend = _soft_hinge(design @ weights[model], sides, softness[model])
-        loss, scaled = np.maximum(shortfall, 0).sum(), design * np.sqrt(bend)[:, None]
-        gradient, drift = -(sides * pull) @ design, (sides * bend * shortfall) @ design
+    for number, weights, softness in trials:
+        design, sides = by_model[number]
+        shortfall, soft_loss, pull, bend = _soft_hinge(design @ weights, sides, softness)
+        loss = np.abs(sides) @ np.maximum(shortfall, 0)
+        gradient, drift = np.stack([-sides * pull, sides * bend * shortfall]) @ design
+        # Rows far from the margin add next to nothing to the curvature, which is by far the costliest sum.
+        near = bend > 1e-9 * bend.max()
+        scaled = design[near] * np.sqrt(bend[near, None])
         sums.append((soft_loss.sum(), loss, loss - pull @ shortfall, gradient, drift, scaled.T @ scaled))
     return sums
 

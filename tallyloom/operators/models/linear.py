@@ -33,6 +33,7 @@ class Terms:
 
     @classmethod
     def plain(cls, width: int) -> Self:
+        """The features as they are."""
         return cls(Scaler(np.zeros(width), np.ones(width)))
 
     @property
@@ -40,6 +41,7 @@ class Terms:
         return term_names(len(self.scaler.centre), self.degree)
 
     def expand(self, points: np.ndarray) -> np.ndarray:
+        """One column per term, in the order of ``names``."""
         scaled = np.ascontiguousarray(((points - self.scaler.centre) / self.scaler.divisor - self.scaler.shift).T)
         return np.array([scaled[list(term)].prod(axis=0) for term in polynomial_terms(len(scaled), self.degree)]).T
 
@@ -51,6 +53,8 @@ class Terms:
 
 @dataclass(frozen=True)
 class LinearModel:
+    """Predicts the intercept plus the weighted sum of a row's terms."""
+
     terms: Terms
     weights: np.ndarray
     intercept: float

@@ -23,6 +23,7 @@ class Hyperplane:
     intercept: float
 
     def margin(self) -> Column:
+        """The intercept plus the weighted sum of a row's features."""
         return affine("features", self.weights[:, None], offset=self.intercept)[0]
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -31,6 +32,8 @@ class Hyperplane:
 
 
 class LogisticModel(Hyperplane):
+    """A hyperplane whose margin is the log-odds of label 1."""
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, ``predicted`` and the ``probability`` of label 1."""
         return super().transform(rows).withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))

@@ -101,6 +101,7 @@ class KernelMap:
         return len(self.offset)
 
     def design(self, points: np.ndarray, precision: type = np.float64) -> np.ndarray:
+        """The points' coordinates, with the constant 1 in the first column."""
         return self._mix(points, self.projection.astype(precision), self.offset.astype(precision))
 
     def margins(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -120,6 +121,7 @@ class Duels:
 
     @classmethod
     def among(cls, rows: DataFrame) -> Self:
+        """The duels between the labels that occur in a table."""
         return cls(classes_of(rows, MAX_CLASSES) or [0])
 
     @property
@@ -130,6 +132,7 @@ class Duels:
         return np.array(lines).reshape(len(lines), len(unit))
 
     def sides(self, labels: np.ndarray) -> np.ndarray:
+        """One line per pair, with each row's side in it, or 0 for a row of a third class."""
         return self.signs[:, np.searchsorted(self.classes, labels)]
 
     def winners(self, margins: np.ndarray) -> np.ndarray:
@@ -139,6 +142,8 @@ class Duels:
 
 @dataclass(frozen=True)
 class KernelSvm:
+    """A fitted kernel classifier. ``weights`` has one line per duel, in the coordinates of ``kernel_map``."""
+
     kernel_map: KernelMap
     duels: Duels
     weights: np.ndarray

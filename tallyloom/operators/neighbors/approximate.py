@@ -3,10 +3,12 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from tallyloom.functions.arrays import chunks, closest_centres, distances_to, positions_by_key, sums_by_group
+from tallyloom.operators.neighbors.cells import Searcher
 
 CENTRE_REFINEMENTS = 3
 SAMPLE_PER_LIST = 64
@@ -57,32 +59,42 @@ class Approximate:
     max_cells: int = 1 << 15
 
     def partition(self, sample: np.ndarray, n_cells: float) -> VoronoiCells:
+        """Centres that start at the first rows of a shuffled sample and take a few k-means steps on it."""
         centres = sample[: math.ceil(n_cells)]
         for _ in range(CENTRE_REFINEMENTS):
             _, cell, sizes = np.unique(closest_centres(sample, centres)[0], return_inverse=True, return_counts=True)
             centres = sums_by_group(sample, cell, len(sizes)) / sizes[:, None]
         return VoronoiCells(centres, self.thoroughness)
 
-    def candidates(self, points: np.ndarray, reach: np.ndarray, stored: np.ndarray, k: int) -> Iterator[tuple]:
+    def searcher(self, stored: np.ndarray, k: int) -> Searcher:
+        """Search one task's rows through lists around local centres."""
         n_lists = math.ceil(len(stored) / self.list_rows)
         sample = np.random.default_rng(0).permutation(len(stored))[: SAMPLE_PER_LIST * n_lists]
         lists = self.partition(stored[sample], n_lists)
-        held_in, home = lists.locate(stored), lists.locate(points)
+        held_in = lists.locate(stored)
         contents = {held_in[members[0]]: members for members in positions_by_key(held_in)}
-        reach, found = reach.copy(), []
-
-        def visit(rows: np.ndarray, targets: np.ndarray) -> None:
-            for together in positions_by_key(targets):
-                if (members := contents.get(targets[together[0]])) is not None:
-                    found.extend(_compare(points, reach, rows[together], stored, members, k))
-
-        visit(np.arange(len(points)), home)
-        rows, targets = lists.leaves_within(points, reach)
-        visit(rows[targets != home[rows]], targets[targets != home[rows]])
-        if found:
-            rows, members, squared = map(np.concatenate, zip(*found))
-            order = np.argsort(rows, kind="stable")
-            yield rows[order], members[order], squared[order]
+        return partial(_search_lists, lists, contents, stored, k)
+
+
+def _search_lists(
+    lists: VoronoiCells, contents: dict, stored: np.ndarray, k: int, points: np.ndarray, reach: np.ndarray
+) -> Iterator[tuple]:
+    """Each point visits its own list first, and then those that its narrowed reach still touches."""
+    reach, home, found = reach.copy(), lists.locate(points), []
+
+    def visit(rows: np.ndarray, targets: np.ndarray) -> None:
+        for together in positions_by_key(targets):
+            if (members := contents.get(targets[together[0]])) is not None:
+                found.extend(_compare(points, reach, rows[together], stored, members, k))
+
+    visit(np.arange(len(points)), home)
+    rows, targets = lists.leaves_within(points, reach)
+    elsewhere = targets != home[rows]
+    visit(rows[elsewhere], targets[elsewhere])
+    if found:
+        rows, members, squared = map(np.concatenate, zip(*found))
+        order = np.argsort(rows, kind="stable")
+        yield rows[order], members[order], squared[order]
 
 
 def _compare(

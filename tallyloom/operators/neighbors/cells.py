@@ -24,6 +24,10 @@ Pairs = tuple[np.ndarray, np.ndarray]
 Route = Callable[[pa.RecordBatch], Pairs]
 """Gives pairs of a row's position in a batch and a cell that the row is sent to."""
 
+Searcher = Callable[[np.ndarray, np.ndarray], Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+"""From points and their squared reach, gives point, stored row and squared distance for at least each point's k nearest
+within reach, and any that tie with the k-th. The triples come in pieces of whole points, by ascending point."""
+
 
 class Partition(Protocol):
     """Numbered regions that cover all of space."""

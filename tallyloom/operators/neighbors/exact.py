@@ -3,10 +3,12 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from tallyloom.functions.arrays import chunks
+from tallyloom.operators.neighbors.cells import Searcher
 from tallyloom.operators.neighbors.kdtree import KdTree
 
 # A probe first looks at this many rows per neighbour that it wants.
@@ -25,18 +27,23 @@ class Exact:
     max_cells: int = 1 << 18
 
     def partition(self, sample: np.ndarray, n_cells: float) -> KdTree:
+        """Boxes that halve the sample until there are at least ``n_cells``."""
         return KdTree.build(sample, math.ceil(math.log2(n_cells))).as_partition()
 
-    def candidates(self, points: np.ndarray, reach: np.ndarray, stored: np.ndarray, k: int) -> Iterator[tuple]:
-        """The k-th nearest row in the branch around a point bounds how far it has to look."""
-        tree, reach = KdTree.index(stored), reach.copy()
-        leaf_size = tree.members.shape[1]
-        levels_up = min(tree.depth, max(0, math.ceil(math.log2(FIRST_LOOK * k / leaf_size))))
-        if leaf_size << levels_up >= k:
-            for part in chunks(np.arange(len(points)), leaf_size << levels_up):
-                nearby = tree.leaf_distances(points[part], tree.locate(points[part]), levels_up)
-                reach[part] = np.fmin(reach[part], np.sort(nearby, axis=1)[:, k - 1])
-        return tree.pairs_within(points, reach)
+    def searcher(self, stored: np.ndarray, k: int) -> Searcher:
+        """Search one task's rows through a tree over them."""
+        return partial(_search_tree, KdTree.index(stored), k)
+
+
+def _search_tree(tree: KdTree, k: int, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple]:
+    """The k-th nearest row in the branch around a point bounds how far it has to look."""
+    reach, leaf_size = reach.copy(), tree.members.shape[1]
+    levels_up = min(tree.depth, max(0, math.ceil(math.log2(FIRST_LOOK * k / leaf_size))))
+    if leaf_size << levels_up >= k:
+        for part in chunks(np.arange(len(points)), leaf_size << levels_up):
+            nearby = tree.leaf_distances(points[part], tree.locate(points[part]), levels_up)
+            reach[part] = np.fmin(reach[part], np.sort(nearby, axis=1)[:, k - 1])
+    return tree.pairs_within(points, reach)
 
 
 EXACT = Exact()

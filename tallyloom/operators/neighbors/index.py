@@ -13,6 +13,7 @@ How space is cut and how a cell is searched is up to a ``Method``: see ``exact``
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 from typing import Protocol, Self
 
@@ -27,6 +28,7 @@ from tallyloom.functions.arrays import nest, places_in_runs, to_matrix, to_numpy
 from tallyloom.operators.features import width_of
 from tallyloom.operators.neighbors.cells import (
     Partition,
+    Searcher,
     SpaceCells,
     cell_count,
     listed_cells,
@@ -44,17 +46,16 @@ ROUTING_COLUMNS = ("search_group", "features", "cell", "task")
 
 
 class Method(Protocol):
+    """A way to cut space into at most ``max_cells`` cells of about ``cell_rows`` rows, and to search one of them."""
+
     cell_rows: int
     max_cells: int
 
     def partition(self, sample: np.ndarray, n_cells: float) -> Partition:
         """Cut space into about ``n_cells`` regions that share the sample evenly."""
 
-    def candidates(self, points: np.ndarray, reach: np.ndarray, stored: np.ndarray, k: int) -> Iterable[tuple]:
-        """Point, stored row and squared distance for at least each point's ``k`` nearest within its squared reach.
-
-        Rows that tie with the k-th are included. The triples come in pieces of whole points, by ascending point.
-        """
+    def searcher(self, stored: np.ndarray, k: int) -> Searcher:
+        """Prepare one task's stored rows for searches of ``k`` neighbours."""
 
 
 @dataclass(frozen=True)
@@ -108,14 +109,15 @@ class NeighborIndex:
         return at_home.where(F.size("cells") == 0).select(columns).unionByName(settled.select(columns))
 
     def _search_by_broadcast(self, probes: DataFrame) -> DataFrame:
+        """For stored rows that ``build`` has counted and found to be within ``MAX_BROADCAST_VALUES``."""
         method, k = self.method, self.k
         shared = probes.sparkSession.sparkContext.broadcast(dict(split_by_group(self.stored.toArrow())))
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            residents = cache(lambda group: _Residents(shared.value[group], method, k))
             for group, visitors in chain.from_iterable(map(split_by_group, batches)):
                 if group in shared.value:
-                    points = to_matrix(visitors["features"])
-                    neighbors, _ = _nearest(method, points, np.full(len(points), np.inf), shared.value[group], k)
+                    neighbors, _ = residents(group).nearest(to_matrix(visitors["features"]))
                     yield visitors.append_column("neighbors", neighbors)
 
         return probes.mapInArrow(search, StructType([*probes.schema, self._neighbors_field()]))
@@ -131,7 +133,7 @@ class NeighborIndex:
             if not visitors.num_rows:
                 return nothing
             points = to_matrix(visitors["features"])
-            neighbors, reach = _nearest(method, points, np.full(len(points), np.inf), residents, k)
+            neighbors, reach = _Residents(residents, method, k).nearest(points)
             group, home = (visitors[name][0].as_py() for name in ("search_group", "cell"))
             rows, others = cells.others_within(group, home, points, reach)
             pending = nest(pa.array(others, pa.int32()), np.bincount(rows, minlength=len(points)))
@@ -153,7 +155,8 @@ class NeighborIndex:
         def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             if not visitors.num_rows:
                 return nothing
-            neighbors, _ = _nearest(method, to_matrix(visitors["features"]), to_numpy(visitors["reach"]), residents, k)
+            points, reach = to_matrix(visitors["features"]), to_numpy(visitors["reach"])
+            neighbors, _ = _Residents(residents, method, k).nearest(points, reach)
             found = pa.table({"id": visitors["id"], "neighbors": neighbors})
             return found.filter(to_numpy(neighbors.value_lengths()) > 0)
 
@@ -188,21 +191,26 @@ def _search_group(by: str | None) -> Column:
     return (F.col(by) if by else F.lit(0)).alias("search_group")
 
 
-def _nearest(
-    method: Method, points: np.ndarray, reach: np.ndarray, residents: pa.Table, k: int
-) -> tuple[pa.ListArray, np.ndarray]:
-    """Within one cell: each point's first ``k`` residents inside its squared ``reach``, and its reach after that."""
-    narrowed, pieces = reach.copy(), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if residents.num_rows:
-        residents = residents.sort_by("id")
-        for rows, members, squared in method.candidates(points, reach, to_matrix(residents["features"]), k):
+class _Residents:
+    """The stored rows that one task searches. They are kept in id order, so that positions break ties."""
+
+    def __init__(self, rows: pa.Table, method: Method, k: int):
+        rows = rows.sort_by("id")
+        self._carried = rows.select([name for name in rows.column_names if name not in ROUTING_COLUMNS])
+        self._search = method.searcher(to_matrix(rows["features"]), k) if rows.num_rows else lambda *_: ()
+        self._k = k
+
+    def nearest(self, points: np.ndarray, reach: np.ndarray | float = np.inf) -> tuple[pa.ListArray, np.ndarray]:
+        """Each point's first ``k`` rows inside its squared ``reach``, and its reach after that."""
+        narrowed, pieces = np.full(len(points), reach), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        for rows, members, squared in self._search(points, narrowed.copy()):
             order = np.lexsort((members, squared, rows))
             place = places_in_runs(np.unique_counts(rows).counts)
-            last, best = order[place == k - 1], order[place < k]
+            last, best = order[place == self._k - 1], order[place < self._k]
             narrowed[rows[last]] = squared[last]
             pieces.append((rows[best], members[best], squared[best]))
-    rows, members, squared = map(np.concatenate, zip(*pieces))
-    found = residents.select([name for name in residents.column_names if name not in ROUTING_COLUMNS]).take(members)
-    fields = [pa.array(squared), *(column.combine_chunks() for column in found.columns)]
-    entries = pa.StructArray.from_arrays(fields, ["squared_distance", *found.column_names])
-    return nest(entries, np.bincount(rows, minlength=len(points))), narrowed
+
+        rows, members, squared = map(np.concatenate, zip(*pieces))
+        fields = [pa.array(squared), *(column.combine_chunks() for column in self._carried.take(members).columns)]
+        entries = pa.StructArray.from_arrays(fields, ["squared_distance", *self._carried.column_names])
+        return nest(entries, np.bincount(rows, minlength=len(points))), narrowed

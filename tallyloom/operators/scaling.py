@@ -30,6 +30,7 @@ class Scaler:
         return np.where(self.spread == 0, 1, self.spread)
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        """Replace the features by their scaled values. Values beyond the fitted range are not clipped."""
         scaled = array_of(
             f"(features[{pos}] - {literal(centre)}) / {literal(divisor)} - {literal(self.shift)}"
             for pos, (centre, divisor) in enumerate(zip(self.centre, self.divisor))

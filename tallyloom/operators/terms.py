@@ -39,6 +39,7 @@ class TermMatcher:
 
     @classmethod
     def of(cls, vocabulary: DataFrame) -> Self:
+        """Choose how to match by the vocabulary's size."""
         terms = vocabulary.select(F.col("name").alias("term"))
         listed = collect_if_small(terms, MAX_INLINE_TERMS)
         return cls(terms, listed and [row.term for row in listed])

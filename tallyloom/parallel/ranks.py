@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import to_numpy
 from tallyloom.parallel.skew import lookup_join
-from tallyloom.parallel.small import broadcast_if_small
 from tallyloom.parallel.workspace import shuffle_width
 
 BUCKETS_PER_TASK = 16
@@ -30,8 +29,9 @@ def with_range_buckets(df: DataFrame, column: str, n_rows: int | None = None) ->
 
     The cuts come from a bounded sample, and affect only how even the buckets are. Pass ``n_rows`` if it is known.
     """
-    size = SAMPLE_PER_BUCKET * _bucket_count(df)
-    share = min(1.0, size / max(1, df.count() if n_rows is None else n_rows))
+    n_rows = max(1, df.count() if n_rows is None else n_rows)
+    size = SAMPLE_PER_BUCKET * min(_bucket_count(df), math.isqrt(n_rows))
+    share = min(1.0, size / n_rows)
     sample = df.select(F.col(column) + F.lit(0.0)).sample(fraction=share, seed=0).limit(2 * size).toArrow()
     edges = np.union1d(np.sort(to_numpy(sample[0]))[::SAMPLE_PER_BUCKET], [0.0])
     splits = [-math.inf, *edges.tolist(), math.inf]
@@ -98,7 +98,7 @@ def _candidates(df: DataFrame, column: str, plan: RankPlan, by: Sequence[str]) -
     wanted = wanted.select("*", F.posexplode("ranks").alias("number", "rank"))
     wanted = wanted.withColumn("rank", F.col("rank") - F.col("offset")).where("rank >= 0 AND rank < rows")
     wanted = wanted.select("slot", "total", "number", "rank")
-    return df.select(_slot(by), F.col(column).alias("value")).join(broadcast_if_small(wanted) or wanted, "slot")
+    return lookup_join(df.select(_slot(by), F.col(column).alias("value")), wanted, ["slot"])
 
 
 def _bucket_count(df: DataFrame) -> int:

@@ -47,9 +47,11 @@ class HotKeys:
         return bool(self.rows)
 
     def only(self, keys: Sequence[int]) -> Self:
+        """A subset of the keys, by their hashes."""
         return replace(self, rows={key: self.rows[key] for key in keys}, salts={key: self.salts[key] for key in keys})
 
     def is_hot(self) -> Column:
+        """Whether a row has one of these keys."""
         return F.xxhash64(*self.columns).isin(list(self.rows)) if self else F.lit(False)
 
     def deal(self, df: DataFrame) -> DataFrame:

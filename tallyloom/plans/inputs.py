@@ -18,6 +18,7 @@ Model = TypeVar("Model")
 
 
 def specimens(spark: SparkSession, folder: str, label: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Measured samples with four finite features and, if one is named, a label."""
     table = read_table(spark, folder, "specimens")
     return feature_table(table, "specimen_id", "features", SPECIMEN_FEATURES, label, keep)
 
@@ -28,15 +29,18 @@ def flagged_specimens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dwellings(spark: SparkSession, folder: str, label: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Homes with 13 finite features. The first two are their location."""
     table = read_table(spark, folder, "dwellings")
     return feature_table(table, "dwelling_id", "features", DWELLING_FEATURES, label, keep)
 
 
 def images(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Small grey pictures, with their 120 pixels as features."""
     return feature_table(read_table(spark, folder, "images"), "image_id", "pixels", IMAGE_PIXELS, keep=keep)
 
 
 def points(spark: SparkSession, folder: str) -> DataFrame:
+    """Places in a plane, with their coordinates as features."""
     table = read_table(spark, folder, "points").withColumn("place", F.array("x", "y"))
     return feature_table(table, "point_id", "place", 2)
 

@@ -20,6 +20,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -53,6 +53,7 @@ class TripFile:
 
     @property
     def names(self) -> Sequence[str]:
+        """The header's column names, unquoted."""
         return next(csv.reader([self.header]))
 
     def parse(self, types: Mapping[str, str] = TRIP_TYPES) -> DataFrame:

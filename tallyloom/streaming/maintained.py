@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyloom.operators.clustering.kmeans import KMeansModel
 from tallyloom.operators.series import bucket_totals
 from tallyloom.operators.terms import count_terms, rank_vocabulary
 from tallyloom.operators.threads import score_questions
 from tallyloom.operators.time_use import GROUP_COLUMNS, HOUR_COLUMNS, summarize
-from tallyloom.parallel.small import local_table
 from tallyloom.sources.lines import valid_records
 from tallyloom.sources.trips import TIME_COLUMN, TripFile
 from tallyloom.streaming.upserts import KeyedTable
@@ -41,6 +41,7 @@ class MaintainedTable:
         return self.read()
 
     def stop(self) -> None:
+        """Stop the streams. What they have committed stays readable."""
         for stream in self.streams:
             stream.stop()
 
@@ -50,8 +51,8 @@ def maintain_term_ranking(
 ) -> MaintainedTable:
     """``term, n_articles, rank`` for the whole vocabulary."""
     counts = count_terms(articles, vocabulary)
-    nothing_yet = rank_vocabulary(local_table(articles.sparkSession, [], counts.schema), vocabulary)
-    table = KeyedTable(articles.sparkSession, f"{output}/table", nothing_yet.schema, ["term"])
+    schema = StructType.fromDDL("term string, n_articles bigint, rank int")
+    table = KeyedTable(articles.sparkSession, f"{output}/table", schema, ["term"])
 
     def store(totals: DataFrame, batch: int) -> None:
         table.upsert(rank_vocabulary(totals, vocabulary), batch)

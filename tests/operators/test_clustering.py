@@ -11,11 +11,6 @@ from tests import brute_force
 from tests.support import features, frame, rows_of, table
 
 
-@pytest.fixture
-def random():
-    return np.random.default_rng(0)
-
-
 def test_ties_go_to_the_lowest_cluster_and_an_empty_one_keeps_its_centre(spark):
     rows = features(spark, [[0], [0], [4], [2], [9]])
     first, second = islice(kmeans.lloyd(rows, kmeans.first_rows_as_centres(rows, 3)), 2)

@@ -7,10 +7,11 @@ from tallyloom.operators import profile, scaling
 from tallyloom.operators.decomposition.nmf import fit_nmf, nonnegative_least_squares
 from tallyloom.operators.decomposition.pca import fit_pca
 from tallyloom.operators.features import decode_label, feature_table, named_features, width_of
+from tallyloom.parallel import passes
 from tests.support import features, frame, rows_of, table
 
-RANDOM = np.random.default_rng(0)
-POINTS = np.column_stack([RANDOM.normal(1e6, 3, 50), np.full(50, 0.1), [0] * 45 + [-9, 1, 2, 3, 500]])
+# One feature far from the origin, one constant, and one that is nearly always 0 but has outliers.
+POINTS = np.column_stack([1e6 + 3 * np.sin(np.arange(50)), np.full(50, 0.1), [0] * 45 + [-9, 1, 2, 3, 500]])
 
 
 def matrix(rows):
@@ -50,8 +51,8 @@ def test_scalers_map_a_constant_feature_to_zero_and_do_not_clip_new_rows(spark,
     assert not scaled[:, 1].any()
 
 
-def test_estimated_quartiles_give_nearly_the_same_robust_scaler(spark):
-    rows = features(spark, RANDOM.normal(size=(3_000, 2)))
+def test_estimated_quartiles_give_nearly_the_same_robust_scaler(spark, random):
+    rows = features(spark, random.normal(size=(3_000, 2)))
     exact, estimated = scaling.fit_robust(rows), scaling.fit_robust(rows, rank_error=0.01)
     assert_allclose([estimated.centre, estimated.spread], [exact.centre, exact.spread], atol=0.06)
 
@@ -84,8 +85,8 @@ def test_histograms_widen_a_constant_feature_and_keep_the_maximum(spark):
 
 
 @pytest.mark.parametrize("width", [4, 16], ids=["compiled", "batched"])
-def test_whitened_scores_are_uncorrelated_and_plain_ones_map_back(spark, width):
-    points = 1e5 + RANDOM.normal(size=(80, 3)) @ RANDOM.normal(size=(3, width))
+def test_whitened_scores_are_uncorrelated_and_plain_ones_map_back(spark, random, width):
+    points = 1e5 + random.normal(size=(80, 3)) @ random.normal(size=(3, width))
     rows = features(spark, points)
     model = fit_pca(rows)
     whitened = matrix(model.transform(rows, whiten=True))
@@ -93,16 +94,18 @@ def test_whitened_scores_are_uncorrelated_and_plain_ones_map_back(spark, width):
     assert_allclose(matrix(model.leading(3).inverse_transform(model.leading(3).transform(rows))), points, rtol=1e-12)
 
 
-def test_nonnegative_least_squares_meets_the_optimality_conditions():
-    patterns, points = RANDOM.random((6, 20)), RANDOM.normal(size=(40, 20))
+def test_nonnegative_least_squares_meets_the_optimality_conditions(random):
+    patterns, points = random.random((6, 20)), random.normal(size=(40, 20))
     weights = nonnegative_least_squares(patterns @ patterns.T, points @ patterns.T, steps=200)
     slope = (weights @ patterns - points) @ patterns.T
     assert weights.min() == 0 and slope.min() > -1e-8
     assert_allclose(weights * slope, 0, atol=1e-8)
 
 
-def test_planted_nonnegative_patterns_are_recovered_whatever_the_partitioning(spark):
-    points = np.vstack([RANDOM.random((200, 3)) @ RANDOM.random((3, 15)) ** 4, np.zeros((5, 15))])
+@pytest.mark.parametrize("warm_up_rows", [1_000, 50], ids=["direct", "after a warm-up"])
+def test_planted_nonnegative_patterns_are_recovered_whatever_the_partitioning(spark, monkeypatch, random, warm_up_rows):
+    monkeypatch.setattr(passes, "WARM_UP_ROWS", warm_up_rows)
+    points = np.vstack([random.random((200, 3)) @ random.random((3, 15)) ** 4, np.zeros((5, 15))])
     rows = features(spark, points)
     model = fit_nmf(rows, [3], max_passes=15)[3]
     assert np.square(matrix(model.transform(rows)) @ model.patterns - points).sum() < 1e-3 * np.square(points).sum()

@@ -17,11 +17,6 @@ from tests import brute_force
 from tests.support import features, frame, rows_of, table
 
 
-@pytest.fixture
-def random():
-    return np.random.default_rng(0)
-
-
 @pytest.mark.parametrize("n_rows", [1, 3, 60])
 def test_least_squares_takes_the_shortest_weights_if_several_fit(spark, random, n_rows):
     base = random.normal(100, 1, (n_rows, 3))

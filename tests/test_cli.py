@@ -86,6 +86,14 @@ def test_strict_mode_exits_with_the_offending_line(run, capsys):
     assert "'1,1,,,five'" in capsys.readouterr().err
 
 
+def test_an_existing_output_is_left_alone(run, tmp_path, capsys):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "precious").touch()
+    assert run("ingest", ["1,1,,,5"], "--kind", "postings") == 2
+    assert "exists already" in capsys.readouterr().err
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["precious"]
+
+
 def test_queries_are_listed_and_run_by_name(spark, folder, capsys):
     assert all(query.__doc__ for query in catalog().values())
     assert main(["list"]) == main(["query", "term_doc_count", folder], spark) == 0
