@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import closest_centres, to_lists, to_matrix
 
-MAX_COMPILED_TERMS = 128
+MAX_COMPILED_TERMS = 64
 
 
 def literal(value: float) -> str:

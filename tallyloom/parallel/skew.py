@@ -46,6 +46,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.rows)
 
+    @property
+    def complete(self) -> bool:
+        """Whether all hot keys are listed, so that every other key is known to be light."""
+        return len(self.rows) < MAX_HOT_KEYS
+
     def only(self, keys: Sequence[int]) -> Self:
         """A subset of the keys, by their hashes."""
         return replace(self, rows={key: self.rows[key] for key in keys}, salts={key: self.salts[key] for key in keys})
@@ -66,7 +71,9 @@ class HotKeys:
         if not self:
             return F.lit(1)
         by_key = F.expr(f"map({', '.join(f'{key}L, {salts}' for key, salts in self.salts.items())})")
-        return F.when(self.is_hot(), by_key[F.xxhash64(*self.columns)]).otherwise(1)
+        # A key that did not make a full list is at most as heavy as the lightest one on it.
+        unlisted = 1 if self.complete else math.ceil(min(self.rows.values()) / MAX_ROWS_PER_SALT)
+        return F.when(self.is_hot(), by_key[F.xxhash64(*self.columns)]).otherwise(unlisted)
 
 
 def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:

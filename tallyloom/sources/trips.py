@@ -63,8 +63,7 @@ class TripFile:
 
     def infer_types(self) -> DataFrame:
         """One row per column with the narrowest type that fits all of its values, and how many are empty."""
-        texts = F.array(*map(_field, range(len(self.names))))
-        cells = self._split().where("valid").select(F.posexplode(texts).alias("pos", "text"))
+        cells = self._split().where("valid").select(F.posexplode("fields").alias("pos", "text"))
         text = F.col("text")
         breadth = F.when(parse_integer(text).isNotNull(), 0).when(parse_decimal(text).isNotNull(), 1).otherwise(2)
         seen = cells.groupBy("pos").agg(
@@ -88,13 +87,11 @@ class TripFile:
         return valid_records(self.parse())
 
     def _split(self) -> DataFrame:
-        split = computed_once(self.lines.where(F.col("line") != self.header), "fields", split_quoted(F.col("line")))
+        """Add ``valid`` and the unquoted ``fields``, of which the empty ones are null."""
+        fields = F.transform(split_quoted(F.col("line")), lambda field: F.when(~field.isin("", '""'), unquote(field)))
+        split = computed_once(self.lines.where(F.col("line") != self.header), "fields", fields)
         valid = (F.size("fields") == len(self.names)) & parse_wall_clock(self._named(TIME_COLUMN)).isNotNull()
-        return split.withColumn("valid", valid)
+        return computed_once(split, "valid", valid)
 
     def _named(self, name: str) -> Column:
-        return _field(self.names.index(name)) if name in self.names else F.lit(None).cast("string")
-
-
-def _field(position: int) -> Column:
-    return F.nullif(unquote(F.get("fields", position)), F.lit(""))
+        return F.get("fields", self.names.index(name)) if name in self.names else F.lit(None).cast("string")
