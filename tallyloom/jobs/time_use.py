@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.errors import DataQualityError
 from tallyloom.operators.time_use import activity_hours, demographics, group_means_typed, in_labour_force
-from tallyloom.sources.diaries import parse_diaries
+from tallyloom.sources.diaries import DEMOGRAPHIC_COLUMNS, parse_diaries
 from tallyloom.sources.lines import load
 
 
@@ -13,7 +14,11 @@ def mean_daily_hours(lines: DataFrame, output: str, strict: bool = False, header
 
     The file's header decides both the schema and which columns count toward which kind of activity.
     """
-    parsed = parse_diaries(lines, header).where(~F.col("valid") | in_labour_force())
+    parsed = parse_diaries(lines, header)
     measures = [name for name, kind in parsed.dtypes if kind == "double"]
-    summaries = parsed.select("line_no", "line", "valid", *demographics(), *activity_hours(measures))
+    if missing := [name for name in DEMOGRAPHIC_COLUMNS if name not in measures]:
+        raise DataQualityError(f"the header lacks {', '.join(missing)}")
+
+    kept = parsed.where(~F.col("valid") | in_labour_force())
+    summaries = kept.select("line_no", "line", "valid", *demographics(), *activity_hours(measures))
     return group_means_typed(load(summaries, f"{output}/lines", strict).records)

@@ -13,8 +13,9 @@ from tallyloom.functions.vectors import array_of, is_complete
 from tallyloom.parallel.generators import computed_once
 from tallyloom.sources.lines import first_line
 
-# Stands in for the header of an input without any lines: the case, labour status, sex and age.
-MINIMAL_HEADER = "tucaseid,telfs,tesex,teage"
+# The columns for labour status, sex and age. After the case id, they stand in for the header of an empty input.
+DEMOGRAPHIC_COLUMNS = ("telfs", "tesex", "teage")
+MINIMAL_HEADER = ",".join(["tucaseid", *DEMOGRAPHIC_COLUMNS])
 
 
 def diary_schema(names: Sequence[str]) -> StructType:

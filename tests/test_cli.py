@@ -56,6 +56,11 @@ def test_time_use(run, stored, capsys):
     assert shown.index("elder") < shown.index("young")
 
 
+def test_time_use_names_the_columns_that_a_header_lacks(run, capsys):
+    assert run("time-use", ["id,tesex,t010101", "01,1,510"]) == 1
+    assert "lacks telfs, teage" in capsys.readouterr().err
+
+
 def test_count_trips(run, stored):
     hires = ["bike,starttime", "1,2025-03-01 02:00:00", "2,2025-03-01 00:10:00", "3,soon"]
     assert run("count-trips", hires, "--minutes", "60") == 0
