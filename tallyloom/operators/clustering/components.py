@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, n_edges = checkpoint_counted(edges.where("a != b").select("graph", "place", "a", "b").distinct())
     n_tasks = max(1, math.ceil(n_edges / EDGES_PER_TASK))
-    stars = edges.repartitionByRange(n_tasks, *edges.columns).mapInArrow(_contract, edges.schema)
+    dealt = edges.repartition(1) if n_tasks == 1 else edges.repartitionByRange(n_tasks, *edges.columns)
+    stars = dealt.mapInArrow(_contract, edges.schema)
     local = checkpoint(stars.toDF("graph", "place", "node", "root"))
     if n_tasks == 1:
         return local.selectExpr("graph", "node", "root component")
