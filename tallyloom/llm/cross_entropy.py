@@ -33,14 +33,17 @@ def cross_entropy_difference(
 
     ``target`` lists the ``doc_id`` of the documents to resemble. Tokens are the lower-cased words between white space,
     and an end mark. The vocabulary holds the words of at least ``min_documents`` target documents, and all other words
-    are one unknown token. Each order is smoothed towards the next lower one with the weight of ``prior`` observations,
-    and single words towards their frequency in the whole corpus. A document's own n-grams are left out of the counts
-    that score it, so members of the target have no advantage. Entropies are in bits per token, and ``score`` is the
-    target's minus the background's.
-
-    A null or blank text has no tokens and null entropies. Rows that repeat an id are scored separately and are in the
-    target together; rows without one never are. Target ids that are null, repeated or unknown are ignored, and without
-    any target the scores say nothing. Other columns are ignored.
+    are one unknown token. Each order is smoothed towards the next lower one, and single words towards their frequency
+    in the whole corpus. That smoothing weighs as much as ``prior`` observations of the target, and as many more in the
+    background as it is larger, so neither model gains from its size. Entropies are in bits per token, and ``score`` is
+    the target's minus the background's.
+
+    The target model never counts the document that it scores, so its members have no advantage. The background leaves
+    out only the token in question, so a text that repeats itself, or has copies in the corpus, scores worse.
+
+    A null or blank text has no tokens and null entropies, and without a word in the target all entropies are null. Rows
+    that repeat an id are scored separately and are in the target together; rows without one never are. Target ids that
+    are null, repeated or unknown are ignored, as are other columns.
     """
     if order < 1 or prior <= 0:
         raise ValueError("the order and the prior must be positive")
@@ -60,24 +63,28 @@ def cross_entropy_difference(
     def score(rows: pa.Table, target_documents: np.ndarray, counts: np.ndarray) -> pa.Table:
         texts, is_known = _Texts.of(rows), target_documents >= min_documents
         grams = _Grams.of(texts, is_known, order)
-        (in_target, overall), own = counts.reshape(-1, 2).T, grams.counts_within_text()
+        in_target, overall = counts.reshape(-1, 2).T
         frequency = overall[grams.codes[1]] / overall[grams.codes[0]]
         n_tokens = np.bincount(grams.owners, minlength=len(texts.ids))
 
         def entropy(totals: np.ndarray, left_out: np.ndarray) -> np.ndarray:
-            losses = grams.losses(totals, left_out, frequency, prior)
+            # The n-gram of no words ends at every token, so the largest count is the size of a model.
+            weight = prior * totals.max(initial=1) / in_target.max(initial=1)
+            losses = grams.losses(totals, left_out, frequency, weight)
             return np.bincount(grams.owners, losses, len(texts.ids)) / np.maximum(n_tokens, 1)
 
-        target_bits, background_bits = entropy(in_target, own * texts.in_target[grams.owners]), entropy(overall, own)
+        target_bits = entropy(in_target, grams.counts_within_text(texts.in_target))
+        background_bits = entropy(overall, np.ones_like(grams.codes))
+        is_undefined = (n_tokens == 0) | ~in_target.any()
         return pa.table(
             {
                 "doc_id": texts.ids,
                 "in_target": texts.in_target,
                 "n_tokens": n_tokens,
                 "n_unknown": np.bincount(texts.owners[~is_known[texts.codes]], minlength=len(texts.ids)),
-                "target_entropy": pa.array(target_bits, mask=n_tokens == 0),
-                "background_entropy": pa.array(background_bits, mask=n_tokens == 0),
-                "score": pa.array(target_bits - background_bits, mask=n_tokens == 0),
+                "target_entropy": pa.array(target_bits, mask=is_undefined),
+                "background_entropy": pa.array(background_bits, mask=is_undefined),
+                "score": pa.array(target_bits - background_bits, mask=is_undefined),
             }
         )
 
@@ -130,12 +137,12 @@ class _Grams(NamedTuple):
         keys, codes = _numbered(hashes.ravel())
         return cls(keys, codes.reshape(hashes.shape), owners, is_first)
 
-    def counts_within_text(self) -> np.ndarray:
-        """By length and token, how often that n-gram occurs in the token's own text."""
-        counts = np.empty_like(self.codes)
-        for length, codes in enumerate(self.codes):
-            kinds = pa.array(self.owners.astype(np.int64) << 32 | codes).dictionary_encode().indices.to_numpy()
-            counts[length] = np.bincount(kinds)[kinds]
+    def counts_within_text(self, wanted: np.ndarray) -> np.ndarray:
+        """By length and token, how often that n-gram occurs in the token's own text, or 0 if the text is not wanted."""
+        counts, tokens = np.zeros_like(self.codes), np.flatnonzero(wanted[self.owners])
+        for length, codes in enumerate(self.codes[:, tokens]):
+            kinds = pa.array(self.owners[tokens].astype(np.int64) << 32 | codes).dictionary_encode().indices.to_numpy()
+            counts[length, tokens] = np.bincount(kinds)[kinds]
         return counts
 
     def losses(self, totals: np.ndarray, left_out: np.ndarray, base: np.ndarray, prior: float) -> np.ndarray:
