@@ -8,12 +8,15 @@ them are ruled out by bounds that follow from the sets' sizes:
 3. Similar rows are packed into blocks of bounded size, so a large group of near copies spans many blocks.
 4. Linked rows share one of their rarest columns, so only blocks that share such a column and have compatible sizes are
    multiplied. A product yields link counts and a spanning forest, never the pairs themselves.
+5. Where only components are wanted, a crowd of near copies is first connected through one of its blocks, and its
+   blocks are then not multiplied with each other. Its cost is linear, where counting its links has to be quadratic.
 
 Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +37,14 @@ from tallyloom.parallel.workspace import checkpoint
 
 BLOCK_ROWS = 1_024
 BLOCK_CELLS = 1 << 22
+CROWD_BLOCKS = 8
 SKETCH_COLUMNS = 4
 BATCH_BYTES = 4 << 20
 
 ROWS = "doc_id bigint, n_shingles bigint, twins binary, columns binary, prefix binary"
 BLOCKS = (
     "twins array<binary>, ids array<bigint>, sizes array<bigint>, copies array<bigint>, "
-    "columns binary, bits binary, prefix array<bigint>"
+    "columns binary, bits binary, prefix array<bigint>, crowd bigint, is_full boolean"
 )
 LINKS = "twins binary, doc_id bigint, root bigint, n_links bigint"
 
@@ -55,34 +59,66 @@ def jaccard_join(docs: DataFrame, width: int = 5, min_percent: int = 80) -> Data
     A null or blank text has the empty set and no link. A row without an id cannot be named, so it has no link and no
     component. Rows that repeat an id are compared separately and share one component. Other columns are ignored.
     """
+    return _join(docs, width, min_percent, every_link=True)
+
+
+def jaccard_components(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
+    """The result of ``jaccard_join`` without ``n_links``, which spares the work within large groups of near copies."""
+    return _join(docs, width, min_percent, every_link=False).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
+    """Keep the rows without a link under ``jaccard_join``, and of each linked group the one with the lowest id.
+
+    All columns are kept. If the lowest id is on several rows, the one whose text sorts first stays.
+    """
+    linked = _join(docs, width, min_percent, every_link=False).where("n_links > 0")
+    linked = key_table(linked.select("doc_id", "component_id").distinct())
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    leaders = rows.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
+    first = top_per_group(leaders, ["doc_id"], ["row.text"], 1).drop("rank")
+    return rows.join(linked.select("doc_id"), "doc_id", "anti").union(first).select("row.*")
+
+
+def _join(docs: DataFrame, width: int, min_percent: int, every_link: bool) -> DataFrame:
+    """Unless ``every_link`` is sought, ``n_links`` may be too low, though never 0 for a row that has a link."""
     if width < 1 or not 0 < min_percent <= 100:
         raise ValueError("the width must be positive, and the threshold above 0 and at most 100 percent")
     rows = _matrix_rows(docs, width, min_percent)
     members = rows.where(F.col("twins").isNotNull())
-    links = _multiply(_blocks(members), min_percent)
+    links = _links(members, min_percent, every_link)
 
     classes = links.groupBy("twins").agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
     members = skew_join(members.select("twins", "doc_id", "n_shingles"), classes, ["twins"], "left").drop("twins")
     loners = rows.where(F.col("twins").isNull()).select("doc_id", "n_shingles")
     judged = checkpoint(members.unionByName(loners, allowMissingColumns=True))
 
-    edges = links.select("doc_id", "root").union(judged.select("doc_id", "root"))
-    components = connected_components(edges.selectExpr("0 graph", "root place", "doc_id a", "root b"))
-    return judged.join(components.selectExpr("node doc_id", "component"), "doc_id", "left").selectExpr(
+    components = _components(links.select("doc_id", "root").union(judged.select("doc_id", "root")))
+    return judged.join(components, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, doc_id) component_id", "coalesce(n_links, 0) n_links"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
-    """Keep the rows without a link under ``jaccard_join``, and of each linked group the one with the lowest id.
+def _links(members: DataFrame, min_percent: int, every_link: bool) -> DataFrame:
+    """The ``LINKS`` of the classes of twins, with a row for each tile in which a class has any."""
+    classes = members.groupBy("twins").agg(
+        F.count("*").alias("copies"),
+        *(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "columns", "prefix")),
+    )
+    blocks = _blocks(classes.withColumn("crowd", F.lit(None).cast("bigint")))
+    if every_link or blocks.where("is_full").count() < CROWD_BLOCKS:
+        return _multiply(blocks, _candidate_tiles(blocks, min_percent), min_percent)
 
-    All columns are kept. If the lowest id is on several rows, the one whose text sorts first stays.
-    """
-    linked = jaccard_join(docs, width, min_percent).where("n_links > 0")
-    linked = key_table(linked.select("doc_id", "component_id").distinct())
-    leaders = docs.join(linked.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
-    first = top_per_group(leaders.select(F.struct("*").alias("row")), ["row.doc_id"], ["row.text"], 1).select("row.*")
-    return docs.join(linked.select("doc_id"), "doc_id", "anti").union(first).to(docs.schema.toNullable())
+    early = _multiply(blocks, _hub_tiles(blocks), min_percent)
+    found = _components(early).withColumnRenamed("component", "crowd")
+    large = found.groupBy("crowd").count().where(F.col("count") > BLOCK_ROWS).select("crowd")
+    blocks = _blocks(classes.join(found.join(key_table(large), "crowd", "semi"), "doc_id", "left"))
+    return early.union(_multiply(blocks, _candidate_tiles(blocks, min_percent), min_percent))
+
+
+def _components(edges: DataFrame) -> DataFrame:
+    components = connected_components(edges.selectExpr("0 graph", "root place", "doc_id a", "root b"))
+    return components.selectExpr("node doc_id", "component")
 
 
 def _matrix_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
@@ -135,60 +171,75 @@ def _is_link(overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, min_
     return 100 * overlap >= min_percent * (size + other_size - overlap)
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(classes: DataFrame) -> DataFrame:
     """Classes of twins packed into numbered blocks. Sorting by their lowest hashes brings similar rows together."""
     schema = _arrow_schema(BLOCKS)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(map(_block, _similar_runs(_records(batches))), schema)
+        return _batched(starmap(_block, _similar_runs(_records(batches))), schema)
 
-    classes = members.groupBy("twins").agg(
-        F.count("*").alias("copies"),
-        *(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "columns", "prefix")),
-    )
-    order = [F.substring("columns", 1, 8 * SKETCH_COLUMNS), "twins"]
+    order = ["crowd", F.substring("columns", 1, 8 * SKETCH_COLUMNS), "twins"]
     blocks = classes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, BLOCKS)
     return checkpoint_and_release(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _similar_runs(classes: Iterable[dict]) -> Iterator[list[dict]]:
-    """Cut before a row that would overfill the block, or of whose columns the block has less than half."""
+def _similar_runs(classes: Iterable[dict]) -> Iterator[tuple[list[dict], bool]]:
+    """The rows of each block, and whether it ends because it is full.
+
+    A block also ends before a row of another crowd, or one of whose columns it has less than half.
+    """
     run, occupied = [], np.zeros(0, np.uint64)
     for row in classes:
         own = np.frombuffer(row["columns"], np.uint64)
         widened = sorted_distinct(np.concatenate([occupied, own]))
         is_full = len(run) == BLOCK_ROWS or len(widened) * (len(run) + 1) > BLOCK_CELLS
-        if run and (is_full or 2 * (len(widened) - len(occupied)) > len(own)):
-            yield run
+        if run and (is_full or row["crowd"] != run[0]["crowd"] or 2 * (len(widened) - len(occupied)) > len(own)):
+            yield run, is_full
             run, widened = [], own
         run.append(row)
         occupied = widened
     if run:
-        yield run
+        yield run, False
 
 
-def _block(run: list[dict]) -> list:
+def _block(run: list[dict], is_full: bool) -> list:
     matrix = Incidence.of([np.frombuffer(row["columns"], np.uint64) for row in run])
     prefix = sorted_distinct(np.frombuffer(b"".join(row["prefix"] for row in run), np.int64))
     lists = ([row[name] for row in run] for name in ("twins", "doc_id", "n_shingles", "copies"))
-    return [[value] for value in (*lists, matrix.columns.tobytes(), matrix.bits.tobytes(), prefix)]
-
-
-def _multiply(blocks: DataFrame, min_percent: int) -> DataFrame:
-    """For each class and each tile in which it has links: their number, and the lowest id that it reaches there."""
+    values = (*lists, matrix.columns.tobytes(), matrix.bits.tobytes(), prefix, run[0]["crowd"], is_full)
+    return [[value] for value in values]
+
+
+def _candidate_tiles(blocks: DataFrame, min_percent: int) -> DataFrame:
+    """The pairs of blocks that could hold a link, other than those within a crowd, which are never even listed."""
+    sizes = ("array_min(sizes) least", "array_max(sizes) most")
+    postings = blocks.selectExpr("block", "crowd", *sizes, "explode(prefix) shingle")
+    loose, crowded = postings.where("crowd IS NULL"), postings.where("crowd IS NOT NULL")
+    # A loose block meets every block of a column, and a crowd's block only the crowds with a higher name.
+    near = loose.alias("a").join(postings.alias("b"), "shingle").where("a.block < b.block OR b.crowd IS NOT NULL")
+    others = crowded.selectExpr("shingle", "crowd other").distinct()
+    visits = crowded.join(others, "shingle").where("crowd < other").drop("crowd").withColumnRenamed("other", "crowd")
+    across = visits.alias("a").join(crowded.alias("b"), ["shingle", "crowd"])
+    fits = f"100 * least(a.most, b.most) >= {min_percent} * greatest(a.least, b.least)"
+    tiles = [pairs.where(fits).selectExpr("a.block left_block", "b.block right_block") for pairs in (near, across)]
+    return tiles[0].union(tiles[1]).distinct()
+
+
+def _hub_tiles(blocks: DataFrame) -> DataFrame:
+    """For each prefix column, its block with the most rows paired with each of the others."""
+    postings = blocks.selectExpr("block", "size(ids) n_rows", "explode(prefix) shingle")
+    hubs = postings.groupBy("shingle").agg(F.max(F.struct("n_rows", "block"))["block"].alias("hub"))
+    spokes = postings.join(hubs, "shingle").where("block != hub")
+    return spokes.selectExpr("least(block, hub) left_block", "greatest(block, hub) right_block").distinct()
+
+
+def _multiply(blocks: DataFrame, tiles: DataFrame, min_percent: int) -> DataFrame:
+    """Multiply the given pairs of blocks, and each block with itself."""
     schema = _arrow_schema(LINKS)
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _batched(map(partial(_tile_links, min_percent=min_percent), _records(batches)), schema)
 
-    postings = blocks.selectExpr("block", "array_min(sizes) least", "array_max(sizes) most", "explode(prefix) shingle")
-    tiles = (
-        postings.alias("a")
-        .join(postings.alias("b"), "shingle")
-        .where(f"a.block < b.block AND 100 * least(a.most, b.most) >= {min_percent} * greatest(a.least, b.least)")
-        .selectExpr("a.block left_block", "b.block right_block")
-        .distinct()
-    )
     content = F.struct("twins", "ids", "sizes", "copies", "columns", "bits")
     for side in ("left", "right"):
         tiles = tiles.join(blocks.select(F.col("block").alias(f"{side}_block"), content.alias(side)), f"{side}_block")
@@ -197,7 +248,10 @@ def _multiply(blocks: DataFrame, min_percent: int) -> DataFrame:
 
 
 def _tile_links(tile: dict, min_percent: int) -> list:
-    """A tile without a right block lies on the diagonal. Each pair of rows is in exactly one tile."""
+    """For each class with links in the tile: their number, and the lowest id that it reaches there.
+
+    A tile without a right block lies on the diagonal. Each pair of rows is in exactly one tile.
+    """
     sides = [block for block in (tile["left"], tile["right"]) if block]
     left, right = sides[0], sides[-1]
     overlaps = _incidence(left).overlaps(_incidence(right))

@@ -9,10 +9,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import archive, bpe
+from tallyloom.llm import archive, bpe, jaccard
 from tallyloom.llm.cross_entropy import cross_entropy_difference
 from tallyloom.llm.decontamination import find_contamination
-from tallyloom.llm.jaccard import jaccard_join
 from tallyloom.llm.language import fit_languages
 from tallyloom.llm.licenses import scan_licenses
 from tallyloom.llm.quality import judge_quality
@@ -61,7 +60,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents whose three-word shingles agree to 90% or more."""
-    return jaccard_join(_texts(spark, folder), width=3, min_percent=90)
+    return jaccard.jaccard_components(_texts(spark, folder), width=3, min_percent=90)
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
