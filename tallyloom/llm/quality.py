@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import Words, byte_class, bytes_of, per_text, sorted_distinct, with_fields
@@ -76,6 +76,23 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return with_fields(docs, quality_of(F.col("text"), rules), MEASURES)
 
 
+def fit_bands(judged: DataFrame, tail: float = 0.001, min_texts: int = 1_000) -> list[tuple[int, float, float]]:
+    """``bands`` for a corpus of its own kind, from the result of ``judge_quality`` on texts that are known to be good.
+
+    Texts are grouped by the nearest power of two of their length. In each group of ``min_texts`` or more, the limits
+    cut off at most the share ``tail`` at either end. All texts are counted, in steps of a thousandth of the ratio.
+    """
+    steps = judged.where("NOT base_failed AND ratio IS NOT NULL").groupBy(
+        F.expr("shiftleft(1L, int(round(log2(octet_length(text))))) n_bytes"), F.expr("floor(1000 * ratio) step")
+    )
+    group = Window.partitionBy("n_bytes")
+    ranked = steps.count().withColumns(
+        {"up_to": F.sum("count").over(group.orderBy("step")), "total": F.sum("count").over(group)}
+    )
+    inside = ranked.where(f"total >= {min_texts} AND up_to > {tail} * total AND up_to - count < {1 - tail} * total")
+    return sorted(map(tuple, inside.groupBy("n_bytes").agg(F.min("step") / 1000, (F.max("step") + 1) / 1000).collect()))
+
+
 def _measure(texts: pa.Array, rules: Rules) -> list:
     words = Words.of(texts)
     data, offsets = bytes_of(texts)
