@@ -16,17 +16,22 @@ from tallyloom.parallel.skew import HotKeys, salted_join, skew_join
 from tallyloom.parallel.workspace import checkpoint
 from tallyloom.sources.files import as_pattern, list_names
 
-TABLES = {"payloads": "address binary, packed binary", "headers": "file string, position bigint, head binary, address binary"}
+TABLES = {
+    "payloads": "address binary, packed binary",
+    "headers": "file string, position bigint, head binary, address binary",
+}
 
 
-def archive_pages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 0) -> None:
+def archive_pages(
+    pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z", min_revisit_bytes: int = 0
+) -> None:
     """Add a WARC record for each row of ``page_id, url, html`` to an archive. The payload is the HTML in UTF-8.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the highest id becomes a response and
     the others revisit it. A record's id holds its page's id; see ``page_of``.
 
-    A null ``html`` is empty, a null ``url`` is ``about:blank``, and a null id ranks below all others. Repeated rows give
-    repeated records. Other columns are ignored.
+    A null ``html`` is empty, a null ``url`` is ``about:blank``, and a null id ranks below all others. Repeated rows
+    give repeated records. Other columns are ignored.
     """
     pages = pages.select("page_id", "url", whole_text(F.col("html")).cast("binary").alias("payload"))
     described = pages.select(
@@ -105,7 +110,8 @@ def index_records(records: DataFrame) -> DataFrame:
     measured = checkpoint(measured)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = measured.where(~is_revisit)
-    targets = originals.selectExpr("record_id refers_to", "payload_bytes", "payload_digest").dropDuplicates(["refers_to"])
+    targets = originals.selectExpr("record_id refers_to", "payload_bytes", "payload_digest")
+    targets = targets.dropDuplicates(["refers_to"])
     return originals.unionByName(skew_join(measured.where(is_revisit).select(*names), targets, ["refers_to"], "left"))
 
 
@@ -122,8 +128,8 @@ def _store(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
     """Payloads are compressed before their one shuffle, and a task passes on only one copy of each."""
     spark = headers.sparkSession
     packed = F.arrow_udf(_compress, "binary")("payload")
-    new = payloads.where(F.length("payload") > 0).select(sha256(F.col("payload")).alias("address"), packed.alias("packed"))
-    new = new.dropDuplicates(["address"])
+    filled = payloads.where(F.length("payload") > 0)
+    new = filled.select(sha256(F.col("payload")).alias("address"), packed.alias("packed")).dropDuplicates(["address"])
     if list_names(spark, f"{folder}/payloads"):
         new = new.join(_table(spark, folder, "payloads").select("address"), "address", "anti")
     new.write.mode("append").parquet(f"{folder}/payloads", compression="none")

@@ -41,7 +41,7 @@ def format_chats(
     turns = canonical_turns(records, layouts)
     long = key_table(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).selectExpr("conv_id long_id"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    turns = turns.select("conv_id", F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text").alias("turn"))
+    turns = turns.selectExpr("conv_id", "struct(turn IS NULL AS unnumbered, turn, role, text) turn")
 
     gathered = F.sort_array(F.collect_list("turn")).alias("turns")
     parts = turns.join(long, is_long, "anti").groupBy("conv_id").agg(F.lit(None).cast("bigint").alias("part"), gathered)
@@ -50,7 +50,7 @@ def format_chats(
         cut = checkpoint(ordered.withColumn("part", F.expr(f"monotonically_increasing_id() DIV {max_turns}")))
         parts = parts.union(cut.groupBy("conv_id", "part").agg(gathered))
 
-    written = parts.select("conv_id", "part", F.transform("turns", lambda turn: _written(turn, loss_role)).alias("turns"))
+    written = parts.withColumn("turns", F.transform("turns", lambda turn: _written(turn, loss_role)))
     formatted = F.array_join(F.transform("turns", lambda turn: F.concat(turn.head, turn.body, F.lit(CLOSE))), "")
     return written.select("conv_id", "part", formatted.alias("formatted"), _spans(F.col("turns")).alias("loss_spans"))
 
@@ -128,5 +128,7 @@ def _digests(conv_id: object, parts: Iterable[dict]) -> tuple:
     for part in parts:
         plain.update(part["plain"].encode())
         loss.update(part["loss"].encode())
-        n_turns, loss_chars, n_chars = n_turns + part["n_turns"], loss_chars + len(part["loss"]), n_chars + part["n_chars"]
+        n_turns += part["n_turns"]
+        loss_chars += len(part["loss"])
+        n_chars += part["n_chars"]
     return conv_id, n_turns, plain.hexdigest(), loss_chars, loss.hexdigest(), n_chars

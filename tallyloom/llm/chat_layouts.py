@@ -30,7 +30,7 @@ class Say:
 
 @dataclass(frozen=True)
 class Messages:
-    """A turn for each element of a list, or a single one if the paths have no ``[]``. A list of texts is concatenated."""
+    """A turn for each element of a list, or a single one if the paths have no ``[]``. Listed texts are joined."""
 
     role: str
     text: str

@@ -96,15 +96,16 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
         dealt = shingles.withColumn("salt", F.pmod(F.hash("row", "position"), F.lit(SALTS)))
         copied = anchors.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         candidates = dealt.join(copied, ["shingle", "salt"])
+    fits, matches = "start >= 0 AND end <= n_words", "slice(near, start - skipped + 1, size(window)) = window"
     return checkpoint(
         candidates.selectExpr("*", "position - offset start", "position - offset + size(window) end")
-        .where("CASE WHEN start >= 0 AND end <= n_words THEN slice(near, start - skipped + 1, size(window)) = window END")
+        .where(f"IF({fits}, {matches}, false)")
         .select("row", "window_id", "start", "end")
     )
 
 
 def _anchors(windows: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Each window's rarest ``shingle`` and its ``offset``. A window with a shingle that the corpus lacks is left out."""
+    """Each window's rarest ``shingle`` and its ``offset``. One with a shingle that the corpus lacks is left out."""
     wanted = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("window") - F.col("width"))))
     wanted = wanted.withColumn("shingle", shingle_hash(F.col("window"), F.col("offset"), F.col("width"), SHINGLE_WORDS))
     counts = shingles.join(key_table(wanted.select("shingle").distinct()), "shingle").groupBy("shingle").count()

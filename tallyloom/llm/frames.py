@@ -39,7 +39,7 @@ def key_table(keys: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_release(df: DataFrame) -> DataFrame:
-    """Checkpoint a table, and have Spark free the shuffles behind it now instead of at some later garbage collection."""
+    """Checkpoint a table, and have Spark free the shuffles behind it now, not at a later garbage collection."""
     kept = checkpoint(df)
     df._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return kept
@@ -51,7 +51,7 @@ def shingle_hash(words: Column, start: Column, width: Column, max_width: int) ->
 
 
 def explode_shingles(df: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Repeat each row for every run of its ``words`` that has one of the widths: its ``position`` and ``shingle`` hash."""
+    """Repeat each row for every run of its ``words`` of these widths, with its ``position`` and ``shingle`` hash."""
     size = F.size("words")
     return (
         df.withColumn("width", F.explode(F.lit(list(widths))))

@@ -139,8 +139,10 @@ def scan_licenses(
     )
 
 
-def fit_classifier(catalogue: Catalogue, paragraphs: DataFrame, min_similarity: float, max_background: int) -> Classifier:
-    """Fit with an L1 penalty, which leaves most weights at zero, and calibrate on examples that the fit has not seen."""
+def fit_classifier(
+    catalogue: Catalogue, paragraphs: DataFrame, min_similarity: float, max_background: int
+) -> Classifier:
+    """Fit with an L1 penalty, which leaves most weights at zero, and calibrate on examples kept from the fit."""
     spark = paragraphs.sparkSession
     drawn = paragraphs.select("features").distinct().orderBy(F.xxhash64("features")).limit(max_background)
     labels = F.sequence(F.lit(1), F.lit(len(catalogue.families) - 1))
@@ -187,13 +189,14 @@ def _calibrated(classifier: Classifier, held_out: DataFrame) -> Classifier:
     trials = trials.withColumn("sharpness", F.explode(F.lit(list(SHARPNESS_GRID))))
     trials = trials.withColumn("shift", F.explode(F.lit(list(UNKNOWN_SHIFT_GRID))))
     losses = _with_odds(trials, F.col("sharpness"), F.col("shift")).groupBy("sharpness", "shift")
-    best = losses.agg(F.expr("avg(ln(total_odds) - ln(odds[label])) loss")).orderBy("loss", "sharpness", "shift").first()
+    losses = losses.agg(F.expr("avg(ln(total_odds) - ln(odds[label])) loss"))
+    best = losses.orderBy("loss", "sharpness", "shift").first()
     return replace(classifier, sharpness=best.sharpness, unknown_shift=best.shift)
 
 
 def _with_odds(scored: DataFrame, sharpness: Column, unknown_shift: Column) -> DataFrame:
     """Add the ``odds`` of each class, which are its probability times ``total_odds``."""
-    shifted = F.transform("logits", lambda logit, label: sharpness * logit + F.when(label == 0, unknown_shift).otherwise(0))
+    shifted = F.transform("logits", lambda logit, label: sharpness * logit + unknown_shift * (label == 0).cast("int"))
     scored = computed_once(scored, "shifted", shifted)
     odds = F.transform("shifted", lambda logit: F.exp(F.greatest(logit - F.array_max("shifted"), F.lit(-700.0))))
     scored = computed_once(scored, "odds", odds)

@@ -140,7 +140,7 @@ def _duplicate_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _compress(data: np.ndarray, offsets: np.ndarray, rules: Rules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's ratio, chunks, and chunks outside their band. The last chunk reaches back to be as long as the rest."""
+    """Each text's ratio, chunks, and chunks outside their band. The last chunk reaches back to its full length."""
     compress = zstandard.ZstdCompressor(level=rules.level, write_content_size=False).compress
     size = rules.chunk_bytes
     fewest, most = (float(limit) * size for limit in rules.band(size))

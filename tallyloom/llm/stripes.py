@@ -99,7 +99,7 @@ class Stripes:
 
 
 def _deal(df: DataFrame, number: str) -> DataFrame:
-    """Deal numbered groups to the tasks in turn. Hashing so few keys would leave some tasks idle and overload others."""
+    """Deal numbered groups to the tasks in turn. Hashing so few keys would overload some and leave others idle."""
     return df.repartitionById(shuffle_width(df.sparkSession), number)
 
 

@@ -53,7 +53,7 @@ def payload_digest(payload: Column) -> Column:
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write each partition as one gzipped WARC file in a new folder. Spark's text sink passes the bytes on unchanged."""
+    """Write each partition as a gzipped WARC file in a new folder. Spark's text sink leaves the bytes unchanged."""
     lines = records.select(F.concat("head", "payload").cast("string"))
     lines.write.text(folder, compression="gzip", lineSep=END.decode())
 

@@ -49,7 +49,7 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (1, "c"), (2, prose(0, 300_000))]
     docs = with_clashes(table(spark, rows, DOCS), "stripe", "score", "in_target")
     found = rows_of(cross_entropy_difference(docs, with_clashes(ids(spark, [1, None]), "text"), min_documents=1))
-    assert [row[:3] for row in found] == [(None, False, 3), (1, True, 2), (1, True, 3), (1, True, 3), (2, False, 300_001)]
+    assert [row[:3] for row in found] == [(None, False, 3), (1, True, 2), *[(1, True, 3)] * 2, (2, False, 300_001)]
     assert found[2] == found[3] and np.isfinite([row[-1] for row in found]).all()
 
 

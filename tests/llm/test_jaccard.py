@@ -62,7 +62,8 @@ def test_a_crowd_of_near_copies_costs_tiles_in_proportion_to_its_size(spark, mon
 
 def test_only_blocks_of_one_crowd_are_spared_each_other(spark):
     crowds = [None, 7, 7, 5, None]
-    blocks = table(spark, enumerate(crowds), "block bigint, crowd bigint").selectExpr("*", "array(9) sizes", "array(1) prefix")
+    blocks = table(spark, enumerate(crowds), "block bigint, crowd bigint")
+    blocks = blocks.selectExpr("*", "array(9) sizes", "array(1) prefix")
     tiles = sorted(map(sorted, rows_of(jaccard._candidate_tiles(blocks, 80))))
     assert tiles == [[a, b] for a in range(5) for b in range(a + 1, 5) if (a, b) != (1, 2)]
 

@@ -32,7 +32,7 @@ def scanned(spark):
     texts = [
         *(f"{prose(seed, 40)}.\n{notice}" for seed, notice in enumerate(REWORDED)),
         f"{prose(0, 150_000)}. Released under the MIT License. {prose(1, 500)}",
-        "Released under the MIT License.\nPlain words.\n\nLicensed under CC BY-NC 4.0.\nReleased under the MIT License.",
+        "Released under the MIT License.\nWords.\n\nLicensed under CC BY-NC 4.0.\nReleased under the MIT License.",
         *ODD_TEXTS,
     ]
     rows = [*enumerate(texts), (None, "All rights reserved."), (-1, "License: MIT"), (-1, "License: MIT"), (-1, "no")]

@@ -65,4 +65,5 @@ def test_bands_fitted_on_good_texts_keep_their_kind_and_catch_what_the_general_o
     assert [n_bytes for n_bytes, _, _ in bands] == [2_048, 4_096, 8_192]
     unseen = docs_of(spark, [prose(-1, 700), prose(-2, 400).replace(" ", "%%%% ")])
     assert rows_of(quality.judge_quality(unseen), "doc_id", "kept") == [(0, True), (1, True)]
-    assert rows_of(quality.judge_quality(unseen, quality.Rules(bands=bands)), "doc_id", "kept") == [(0, True), (1, False)]
+    fitted = quality.judge_quality(unseen, quality.Rules(bands=bands))
+    assert rows_of(fitted, "doc_id", "kept") == [(0, True), (1, False)]
