@@ -1,4 +1,4 @@
-"""The Spark session used by the command line. The operators work in any session and change none of its settings."""
+"""The Spark session used by the command line. The operators work in any session and leave it as it was."""
 
 from collections.abc import Mapping
 
@@ -15,14 +15,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Keeps the state of a stream on disk instead of on the heap, as it may hold a row for every question ever asked.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``."""

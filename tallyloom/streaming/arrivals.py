@@ -5,18 +5,23 @@ from pyspark.sql.types import StructType
 
 from tallyloom.sources.files import as_pattern
 
+# A backlog is worked off in several batches, so that a failure repeats only one of them.
+FILES_PER_BATCH = 1_000
+
 
 def arriving_files(
-    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None, kind: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
+    kind: str = "parquet",
 ) -> DataFrame:
     """Stream the files that are or will be in a folder, or a single file, under a declared schema."""
-    reader = spark.readStream.format(kind).schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format(kind).schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # Spark insists that a plain path is a folder, but accepts a pattern for one file. Empty braces make one.
     return reader.load(as_pattern(path.rstrip("/")) + "{}")
 
 
-def arriving_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_lines(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream text files as rows of one ``line`` each."""
     return arriving_files(spark, path, "line string", files_per_batch, kind="text")

@@ -3,13 +3,14 @@
 Each function starts a stream that keeps its table and its progress under ``output``. Calling it again with the same
 folder resumes where it stopped, without losing or recounting rows. By default a stream works off what has arrived and
 ends; with ``every``, such as '1 minute', it keeps running. There are no watermarks, since no row may be dropped for
-being late. Where the state has a row per question, use Spark's RocksDB state store.
+being late.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,6 +24,13 @@ from tallyloom.sources.lines import valid_records
 from tallyloom.sources.trips import TIME_COLUMN, TripFile
 from tallyloom.streaming.upserts import KeyedTable
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class MaintainedTable:
@@ -62,8 +70,12 @@ def maintain_term_ranking(
 
 
 def maintain_best_answers(postings: DataFrame, output: str, every: str | None = None) -> MaintainedTable:
-    """``question_id, tag, high_score, n_answers``. An answer counts however long before or after its question."""
-    return _upserted(score_questions(postings), ["question_id"], output, every)
+    """``question_id, tag, high_score, n_answers``. An answer counts however long before or after its question.
+
+    The state has a row for every question ever seen, so it is kept in RocksDB unless the session names another store.
+    """
+    with _defaults(postings.sparkSession, STATE_ON_DISK):
+        return _upserted(score_questions(postings), ["question_id"], output, every)
 
 
 def maintain_time_use(diaries: DataFrame, output: str, every: str | None = None) -> MaintainedTable:
@@ -103,3 +115,16 @@ def _appended(rows: DataFrame, output: str, every: str | None) -> MaintainedTabl
 def _start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", progress).start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply those settings that the session lacks, for as long as it takes a starting stream to copy them."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)

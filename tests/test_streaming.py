@@ -1,6 +1,7 @@
 """Streams are stopped and started again between arrivals, as a scheduled job or a failure would do."""
 
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -92,3 +93,9 @@ def test_readers_skip_everything_before_the_last_snapshot(spark, output, monkeyp
         stored.upsert(batches[number], number)
     assert rows_of(stored.read()) == [*((f"only {n}", n) for n in range(4)), ("shared", 3)]
     assert {int(path.split("/")[-2]) for path in stored.read().inputFiles()} == {2, 3}
+
+
+def test_best_answers_keep_their_state_on_disk_and_leave_the_session_alone(spark, arrive, output):
+    maintained.maintain_best_answers(arrive([(1, 1, None, None, 0, "C")], "postings"), output).wait()
+    assert "RocksDBStateStoreProvider" in Path(output, "progress/offsets/0").read_text()
+    assert [spark.conf.get(key, None) for key in maintained.STATE_ON_DISK] == [None, None]
