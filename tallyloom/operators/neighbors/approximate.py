@@ -4,13 +4,15 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 import numpy as np
 
 from tallyloom.functions.arrays import chunks, closest_centres, distances_to, positions_by_key, sums_by_group
-from tallyloom.operators.neighbors.cells import Searcher
+from tallyloom.operators.neighbors.cells import Partition, Searcher
 
 CENTRE_REFINEMENTS = 3
+BRANCHING = 64
 SAMPLE_PER_LIST = 64
 
 
@@ -42,6 +44,37 @@ class VoronoiCells:
         return tuple(map(np.concatenate, zip(*found)))
 
 
+@dataclass(frozen=True)
+class NestedCells:
+    """Coarse regions that are each cut further, so that a point meets a few dozen centres per level and not all."""
+
+    regions: VoronoiCells
+    parts: list[Partition]
+    first_leaf: np.ndarray
+
+    @property
+    def n_leaves(self) -> int:
+        return int(self.first_leaf[-1])
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        regions = self.regions.locate(points)
+        leaves = self.first_leaf[regions]
+        for together in positions_by_key(regions):
+            leaves[together] += self.parts[regions[together[0]]].locate(points[together])
+        return leaves
+
+    def leaves_within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A cell is reached if its region is, and if it is among that region's cells."""
+        (rows, regions), found = self.regions.leaves_within(points, squared_radius), []
+        for together in positions_by_key(regions):
+            region, asking = regions[together[0]], rows[together]
+            places, leaves = self.parts[region].leaves_within(points[asking], squared_radius[asking])
+            found.append((asking[places], self.first_leaf[region] + leaves))
+        rows, leaves = map(np.concatenate, zip(*found))
+        order = np.argsort(rows, kind="stable")
+        return rows[order], leaves[order]
+
+
 @dataclass(frozen=True)
 class Approximate:
     """A probe skips cells whose wall is farther than ``thoroughness`` times the distance to its k-th neighbour.
@@ -50,15 +83,29 @@ class Approximate:
     values miss little and visit far fewer cells. Reported distances are always the true ones.
 
     The rule is applied twice. Large cells keep down the copies of a probe that are shuffled, and each task cuts its
-    cell into lists of ``list_rows`` to keep down the comparisons.
+    cell into lists of ``list_rows`` to keep down the comparisons. Both follow from the rows alone, so the result
+    is the same on any cluster and for any partitioning.
     """
 
+    is_exact: ClassVar[bool] = False
     thoroughness: float = 0.45
     cell_rows: int = 20_000
     list_rows: int = 500
     max_cells: int = 1 << 15
 
-    def partition(self, sample: np.ndarray, n_cells: float) -> VoronoiCells:
+    def partition(self, sample: np.ndarray, n_cells: float) -> Partition:
+        """Cells around centres, nested in as many levels as it takes to keep within ``BRANCHING``."""
+        levels = max(1, math.ceil(math.log(n_cells, BRANCHING)))
+        regions = self._around_centres(sample, n_cells ** (1 / levels))
+        if levels == 1 or regions.n_leaves == 1:
+            return regions
+        homes = regions.locate(sample)
+        members = positions_by_key(homes)
+        parts = [self.partition(sample[own], max(1, n_cells * len(own) / len(sample))) for own in members]
+        occupied = VoronoiCells(regions.centres[np.unique(homes)], self.thoroughness)
+        return NestedCells(occupied, parts, np.cumsum([0, *(part.n_leaves for part in parts)]))
+
+    def _around_centres(self, sample: np.ndarray, n_cells: float) -> VoronoiCells:
         """Centres that start at the first rows of a shuffled sample and take a few k-means steps on it."""
         centres = sample[: math.ceil(n_cells)]
         for _ in range(CENTRE_REFINEMENTS):
@@ -77,7 +124,7 @@ class Approximate:
 
 
 def _search_lists(
-    lists: VoronoiCells, contents: dict, stored: np.ndarray, k: int, points: np.ndarray, reach: np.ndarray
+    lists: Partition, contents: dict, stored: np.ndarray, k: int, points: np.ndarray, reach: np.ndarray
 ) -> Iterator[tuple]:
     """Each point visits its own list first, and then those that its narrowed reach still touches."""
     reach, home, found = reach.copy(), lists.locate(points), []

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 import numpy as np
 
@@ -23,6 +24,7 @@ class Exact:
     from there: to 4 million rows each at a trillion.
     """
 
+    is_exact: ClassVar[bool] = True
     cell_rows: int = 100_000
     max_cells: int = 1 << 18
 

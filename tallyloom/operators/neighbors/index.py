@@ -11,6 +11,7 @@ Stored rows that prove to be few are instead sent to every task, and the probes
 How space is cut and how a cell is searched is up to a ``Method``: see ``exact`` and ``approximate``.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -46,8 +47,12 @@ ROUTING_COLUMNS = ("search_group", "features", "cell", "task")
 
 
 class Method(Protocol):
-    """A way to cut space into at most ``max_cells`` cells of about ``cell_rows`` rows, and to search one of them."""
+    """A way to cut space into at most ``max_cells`` cells of about ``cell_rows`` rows, and to search one of them.
 
+    Unless the method ``is_exact``, its cells decide what is found. They then follow from the data alone.
+    """
+
+    is_exact: bool
     cell_rows: int
     max_cells: int
 
@@ -84,9 +89,11 @@ class NeighborIndex:
         place = [F.xxhash64(F.lit(half), "search_group", "features") for half in range(2)]
         eligible = top_per_group(grouped, place, ["id"], k, rank="copy").drop("copy")
         stored, seen = checkpoint_measured(eligible, rows=F.count("*"), groups=F.collect_set("search_group"))
-        if seen["rows"] * (width + len(carry) + 1) <= MAX_BROADCAST_VALUES:
+        n_cells = min(method.max_cells, math.ceil(seen["rows"] / method.cell_rows))
+        if seen["rows"] * (width + len(carry) + 1) <= MAX_BROADCAST_VALUES and (method.is_exact or n_cells <= 1):
             return cls(stored, None, method, k, by)
-        n_cells = cell_count(rows.sparkSession, seen["rows"], method.cell_rows, method.max_cells)
+        if method.is_exact:
+            n_cells = cell_count(rows.sparkSession, seen["rows"], method.cell_rows, method.max_cells)
         cells = SpaceCells.fit(stored, seen["rows"], seen["groups"], width, n_cells, method.partition)
         return cls(stored, cells, method, k, by)
 

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.vectors import array_of, literal, squared_distance, squared_distances
 from tallyloom.operators.features import width_of
-from tallyloom.parallel.skew import HotKeys, salted_join
+from tallyloom.parallel.skew import lookup_join
+from tallyloom.parallel.workspace import checkpoint_counted
 
 MAX_GRID_AXES = 3
 CROWDED_CELL_ROWS = 500
@@ -29,7 +30,7 @@ def radius_join(rows: DataFrame, radius: float) -> DataFrame:
     """``left_id, right_id, distance`` for each unordered pair of rows at most ``radius`` apart.
 
     It is an equi-join on a grid over the first few features: each row meets its own cell and half of the adjacent
-    ones, so every pair is examined once. Crowded cells are salted.
+    ones, so every pair is examined once. A cell with many pairs is split into tiles of bounded size.
     """
     if radius <= 0:
         raise ValueError(f"the radius must be positive, not {radius}")
@@ -51,9 +52,34 @@ def radius_join(rows: DataFrame, radius: float) -> DataFrame:
     visitors = placed.select(F.col("id").alias("other_id"), F.col("features").alias("other"), F.inline(visits))
 
     squared = squared_distance("features", "other", width)
-    pairs = salted_join(placed, visitors, HotKeys.of(placed, axes, CROWDED_CELL_ROWS))
+    pairs = _tiled_join(placed, visitors, _crowded_cells(placed, axes, visits), axes)
     return pairs.where(F.expr("NOT at_home OR id < other_id") & (squared <= radius * radius)).select(
         F.least("id", "other_id").alias("left_id"),
         F.greatest("id", "other_id").alias("right_id"),
         F.sqrt(squared).alias("distance"),
     )
+
+
+def _crowded_cells(placed: DataFrame, axes: list[str], visits: Column) -> DataFrame:
+    """The cells with more pairs than a tile may have, and into how many parts their residents and visitors go."""
+    arriving = placed.groupBy(*axes).count().select("count", F.inline(visits))
+    cells = arriving.groupBy(*axes).agg(F.expr("sum(IF(at_home, count, 0)) residents"), F.expr("sum(count) visitors"))
+    parts = (f"ceil({side} / {CROWDED_CELL_ROWS}) {side}_parts" for side in ("residents", "visitors"))
+    return cells.where(f"double(residents) * visitors > {CROWDED_CELL_ROWS**2}").selectExpr(*axes, *parts)
+
+
+def _tiled_join(residents: DataFrame, visitors: DataFrame, crowded: DataFrame, axes: list[str]) -> DataFrame:
+    """In a crowded cell, each row goes to one part of its own side and is copied for every part of the other."""
+    crowded, n_crowded = checkpoint_counted(crowded)
+    if not n_crowded:
+        return residents.join(visitors, axes)
+
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        return lookup_join(rows, crowded, axes, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({key}), coalesce({own}_parts, 1)) {own}_part",
+            f"explode(sequence(0L, coalesce({other}_parts, 1) - 1)) {other}_part",
+        )
+
+    sides = tiled(residents, "id", "residents", "visitors"), tiled(visitors, "other_id", "visitors", "residents")
+    return sides[0].join(sides[1], [*axes, "residents_part", "visitors_part"])

@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.parallel.generators import explode_range
 from tallyloom.parallel.small import broadcast_if_small
 from tallyloom.parallel.workspace import shuffle_width
 
@@ -86,8 +87,8 @@ def salted_join(left: DataFrame, right: DataFrame, hot: HotKeys, how: str = "inn
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which no task receives all the rows of a hot key.
 
-    The rows of a hot key stay where they were read, and their partners are broadcast to them. Unlike a salt, this
-    also spreads rows that are exact copies. Where the partners are too many to broadcast, the key is salted instead.
+    The rows of a hot key stay where they were read, and their partners are broadcast to them. Where the partners are
+    too many for that, the key is salted instead. Either way, rows that are exact copies are spread as well.
     """
     if left.select(*on).dtypes != right.select(*on).dtypes:
         raise TypeError(f"the keys {on} must have the same types on both sides, or equal values would hash differently")
@@ -102,7 +103,10 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
         if hot:
             rows, partners = heavy.where(hot.is_hot()), light.where(hot.is_hot())
             small = broadcast_if_small(partners)
-            parts.append(salted_join(rows, partners, hot, how) if small is None else rows.join(small, list(on), how))
+            if small is None:
+                parts.append(salted_join(_number_copies(rows), partners, hot, how).drop("copy_number"))
+            else:
+                parts.append(rows.join(small, list(on), how))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -122,3 +126,9 @@ def top_per_group(
     """
     numbered = df.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(rank) <= n)
+
+
+def _number_copies(df: DataFrame) -> DataFrame:
+    """Add a ``copy_number`` that tells equal rows apart, so that they get different salts, alike in every attempt."""
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("n_copies"))
+    return explode_range(counted, "copy_number", F.lit(1), F.col("n_copies")).drop("n_copies")

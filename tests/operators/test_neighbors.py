@@ -4,13 +4,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from tallyloom.operators.evaluation import neighbor_curves
 from tallyloom.operators.models.knn import KnnClassifier, KnnRegressor
-from tallyloom.operators.neighbors import cells, index, radius
+from tallyloom.operators.neighbors import approximate, cells, index, radius
 from tallyloom.operators.neighbors.approximate import Approximate
 from tallyloom.operators.neighbors.exact import Exact
 from tallyloom.operators.neighbors.kdtree import KdTree
+from tallyloom.parallel import skew
 from tests import brute_force
 from tests.support import features, frame, rows_of
 
@@ -103,3 +106,56 @@ def test_the_radius_join_misses_no_pair_in_crowded_or_remote_cells(spark, monkey
     found = frame(radius.radius_join(features(spark, points), 1.0), "left_id", "right_id")
     expected = np.nonzero(np.triu(brute_force.squared_distances(points, points) <= 1, k=1))
     assert_array_equal(found[["left_id", "right_id"]].T, expected)
+
+
+def test_every_crowded_cell_is_cut_into_bounded_tiles(spark, monkeypatch):
+    monkeypatch.setattr(radius, "CROWDED_CELL_ROWS", 5)
+    n_cells, joins, tiled_join = skew.MAX_HOT_KEYS + 100, [], radius._tiled_join
+    monkeypatch.setattr(radius, "_tiled_join", lambda *sides: joins.append(tiled_join(*sides)) or joins[0])
+    pairs = radius.radius_join(features(spark, np.c_[np.arange(n_cells).repeat(30) * 10.0]), 1.0)
+    assert pairs.count() == n_cells * 30 * 29 // 2
+    tiles = frame(joins[0].groupBy("cell_0", "residents_part", "visitors_part").count(), "count")
+    assert tiles.cell_0.nunique() == n_cells and tiles["count"].max() < 30 * 30 / 3
+
+
+def test_approximate_neighbours_are_the_same_on_any_cluster_and_in_nested_cells(spark, monkeypatch, random):
+    monkeypatch.setattr(approximate, "BRANCHING", 4)
+    points, results = random.normal(size=(4_000, 8)) @ random.normal(size=(8, 20)), []
+    for cores, partitions in ((2, 1), (15, 7)):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        found = index.knn_self_join(features(spark, points).repartition(partitions), 3, Approximate(cell_rows=80))
+        results.append(frame(found, "id", "rank").neighbor_id.values)
+    assert_array_equal(*results)
+    exact = brute_force.nearest(points[:500], points, 4)[:, 1:]
+    assert 0.9 <= (results[0][:1_500].reshape(-1, 3, 1) == exact[:, None]).any(axis=2).mean() < 1
+
+
+def test_the_number_of_cores_does_not_lay_out_an_approximate_index(spark, monkeypatch, random):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 15)
+    rows = features(spark, random.normal(size=(6_000, 2)))
+    assert index.NeighborIndex.build(rows, 1, method=Approximate(cell_rows=3_000)).cells.count == 2
+
+
+def test_distances_to_fixed_probes(spark):
+    found = radius.probe_distances(features(spark, [[3, 4], [-9, -1]]), [[0, 0], [3, 4]])
+    assert_allclose(rows_of(found), [(0, 0, 5), (0, 1, 0), (1, 0, np.sqrt(82)), (1, 1, 13)])
+
+
+def test_a_validation_curve_counts_a_training_row_as_its_own_neighbour(spark):
+    rows = features(spark, [[0], [1], [3], [1.1], [2.9]], [0, 1, 0, 0, 0])
+    found = neighbor_curves.validation_curve(rows.withColumn("role", F.expr("IF(id < 3, 'train', 'test')")), [1, 3])
+    assert_allclose(rows_of(found), [(1, 1, 0.5, 3, 2), (3, 2 / 3, 1, 3, 2)])
+
+
+def test_each_fold_is_classified_on_the_scale_of_the_others(spark, random):
+    points, labels = random.normal(size=(80, 2)) * [1, 1_000], random.integers(2, size=80)
+    points[0, 0], fold = 1e4, np.where(np.arange(80) < 60, np.arange(80) % 2, neighbor_curves.TEST_FOLD)
+    rows = features(spark, points, labels)
+    folded = rows.where("id < 60").withColumn("fold", F.expr("int(id % 2)"))
+    found = neighbor_curves.scaled_cross_validation(folded, rows.where("id >= 60"), 2, k=1).collect()
+    assert len(found) == 3
+    for row in found:
+        scored, fitted = fold == row.fold, (fold != row.fold) & (fold >= 0)
+        scaled = points / points[fitted].std(axis=0)
+        predicted = labels[fitted][brute_force.nearest(scaled[scored], scaled[fitted], 1).ravel()]
+        assert (row.n_rows, row.n_correct) == (scored.sum(), (predicted == labels[scored]).sum())

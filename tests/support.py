@@ -1,5 +1,8 @@
 """Building small tables and comparing results."""
 
+import uuid
+from contextlib import contextmanager
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -48,6 +51,29 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def with_job_count(spark, run):
+    """What a function returns, and how many Spark jobs it starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = run()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return result, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+@contextmanager
+def setting(spark, key, value):
+    """Change a session setting for the length of a ``with`` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def duckdb_over(folder):
     connection = duckdb.connect()
     for name in [*SCHEMAS, "respondents"]:

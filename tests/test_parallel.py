@@ -63,6 +63,13 @@ def test_a_key_gets_salts_in_proportion_to_its_rows(spark):
     assert dealt.where("count > 130").isEmpty()
 
 
+def test_exact_copies_get_different_salts_once_they_are_numbered(spark):
+    rows = spark.range(500).selectExpr("'a' key")
+    dealt = skew.HotKeys.of(rows, ["key"], min_rows=100).deal(skew._number_copies(rows)).groupBy("salt").count()
+    sizes = [size for _, size in rows_of(dealt)]
+    assert len(sizes) == 5 and sum(sizes) == 500 and max(sizes) <= 130
+
+
 def test_the_limit_per_group_is_applied_before_the_shuffle(spark):
     top = skew.top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], [F.desc("id")], 2)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(top))
