@@ -1,19 +1,28 @@
-"""Exact Gaussian kernel density at a bounded set of places, in one pass and without a join."""
+"""Exact Gaussian kernel density: on a grid or at a few places in one pass, and at any number of places by a join."""
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyloom.functions.arrays import chunks, nest, positions_by_key, to_matrix, to_numpy
 from tallyloom.operators.evaluation.grids import Grid
+from tallyloom.operators.features import width_of
+from tallyloom.operators.neighbors.cells import SpaceCells, cell_count, listed_cells, meet_in_cells, visits_per_cell
+from tallyloom.operators.neighbors.exact import EXACT
 from tallyloom.operators.neighbors.kdtree import KdTree
 from tallyloom.parallel.passes import fold
+from tallyloom.parallel.workspace import checkpoint, checkpoint_counted
 
 BANDWIDTH = 0.5
 
 # A whole batch of kernels that are exp(-50) times the largest one does not change a sum in double precision.
 NEGLIGIBLE_EXPONENT = 50
+GRID_VALUES_PER_TASK = 1 << 23
 
 
 def grid_log_density(rows: DataFrame, grid: Grid, bandwidth: float = BANDWIDTH) -> DataFrame:
@@ -21,19 +30,10 @@ def grid_log_density(rows: DataFrame, grid: Grid, bandwidth: float = BANDWIDTH)
 
     The kernel is a product of one factor per axis, so a batch adds to the whole grid with a single matrix product.
     """
-    axes = grid.axes
-    i, j = np.divmod(np.arange(grid.size**2, dtype=np.int32), max(1, grid.size))
-    places = np.stack([axes[0][i], axes[1][j]], axis=1)
+    i, j, places = _grid_places(grid)
 
     def summarize(points: np.ndarray) -> tuple[int, np.ndarray]:
-        exponents = [-0.5 * np.square((along[:, None] - axis) / bandwidth) for along, axis in zip(points.T, axes)]
-        peaks = [exponent.max(axis=0) for exponent in exponents]
-        across, down = (np.exp(np.maximum(exponent - peak, -350)) for exponent, peak in zip(exponents, peaks))
-        sums = (across.T @ down).ravel()
-        log_sums = np.log(sums) + peaks[0][i] + peaks[1][j]
-        if (underflowed := sums < math.exp(-300)).any():
-            log_sums[underflowed] = _log_kernel_sums(places[underflowed], points, bandwidth)
-        return len(points), log_sums
+        return len(points), _grid_log_sums(grid, points, bandwidth)
 
     n_rows, log_sums = fold(rows.select("features"), summarize, _merge) or (1, np.full(len(places), -np.inf))
     log_density = log_sums - log_normaliser(n_rows, bandwidth)
@@ -41,6 +41,66 @@ def grid_log_density(rows: DataFrame, grid: Grid, bandwidth: float = BANDWIDTH)
     return rows.sparkSession.createDataFrame(table)
 
 
+def grid_log_density_by_label(
+    rows: DataFrame, grid: Grid, bandwidth: float = BANDWIDTH, min_size: int = 2
+) -> DataFrame:
+    """``grid_log_density`` of each ``label`` with at least ``min_size`` rows. Only the tasks' sums are shuffled."""
+    i, j, places = _grid_places(grid)
+
+    def listed(label: pa.Scalar, n_rows: int, log_sums: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.repeat(label, len(i)), i, j, *places.T, np.full(len(i), n_rows), log_sums]
+        return pa.record_batch(columns, ["label", "i", "j", "x", "y", "n_rows", "log_sum"])
+
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            points = to_matrix(batch["features"])
+            for members in positions_by_key(to_numpy(batch["label"])):
+                label = batch["label"][members[0]]
+                own = len(members), _grid_log_sums(grid, points[members], bandwidth)
+                sums[label] = _merge(sums[label], own) if label in sums else own
+                if len(sums) * len(i) > GRID_VALUES_PER_TASK:
+                    yield listed(label, *sums.pop(label))
+        yield from (listed(label, *own) for label, own in sums.items())
+
+    others = StructType.fromDDL("i int, j int, x double, y double, n_rows bigint, log_sum double")
+    partial = rows.select("label", "features").mapInArrow(summarize, StructType([rows.schema["label"], *others]))
+    key = ["label", "i", "j", "x", "y"]
+    totals = _add_logarithms(partial, key, F.sum("n_rows").alias("size")).where(F.col("size") >= min_size)
+    return totals.select(*key, (F.col("log_sum") - F.ln("size") - log_normaliser(1, bandwidth)).alias("log_density"))
+
+
+def log_kernel_sums_within(probes: DataFrame, rows: DataFrame, bandwidth: float = BANDWIDTH) -> DataFrame:
+    """``id, log_sum``: the logarithm of each probe's sum of kernels, over at least the rows in its squared ``reach``.
+
+    Both tables may be large. Rows are cut into cells of equal population, and a probe visits those that it reaches.
+    """
+    places = rows.groupBy("features").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+    places, n_places = checkpoint_counted(places.withColumn("search_group", F.lit(0)))
+    n_cells = cell_count(rows.sparkSession, n_places, EXACT.cell_rows, EXACT.max_cells)
+    space = SpaceCells.fit(places, n_places, [0], width_of(rows), n_cells, EXACT.partition)
+
+    @F.arrow_udf("array<int>")
+    def reached(features: pa.Array, reach: pa.Array) -> pa.Array:
+        positions, cells = space.partitions[0].leaves_within(to_matrix(features), to_numpy(reach))
+        return nest(pa.array(cells, pa.int32()), np.bincount(positions, minlength=len(reach)))
+
+    def add_up(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        if not (visitors.num_rows and residents.num_rows):
+            return pa.table({"id": visitors["id"][:0], "log_sum": np.zeros(0)})
+        points, log_weights, sums = to_matrix(residents["features"]), np.log(to_numpy(residents["weight"])), []
+        for part in chunks(to_matrix(visitors["features"]), len(points)):
+            squared = sum(np.square(own[:, None] - theirs) for own, theirs in zip(part.T, points.T))
+            exponents = log_weights - squared / (2 * bandwidth**2)
+            peaks = exponents.max(axis=1)
+            sums.append(peaks + np.log(np.exp(np.maximum(exponents - peaks[:, None], -100)).sum(axis=1)))
+        return pa.table({"id": visitors["id"], "log_sum": np.concatenate(sums)})
+
+    routed = checkpoint(probes.select("id", "features", reached("features", "reach").alias("cells")))
+    visits, schema = visits_per_cell(routed, space.count), StructType.fromDDL("id bigint, log_sum double")
+    return _add_logarithms(meet_in_cells(space, places, routed, listed_cells, visits, add_up, schema), ["id"])
+
+
 def log_density_at(rows: DataFrame, probes: np.ndarray, bandwidth: float = BANDWIDTH) -> np.ndarray:
     """The log-density of a non-empty table, with any number of features, at a few points."""
 
@@ -56,6 +116,29 @@ def log_normaliser(n_rows: int, bandwidth: float, width: int = 2) -> float:
     return math.log(n_rows) + width / 2 * math.log(2 * math.pi * bandwidth**2)
 
 
+def _grid_places(grid: Grid) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    i, j = np.divmod(np.arange(grid.size**2, dtype=np.int32), max(1, grid.size))
+    return i, j, np.stack([grid.axes[0][i], grid.axes[1][j]], axis=1)
+
+
+def _grid_log_sums(grid: Grid, points: np.ndarray, bandwidth: float) -> np.ndarray:
+    i, j, places = _grid_places(grid)
+    exponents = [-0.5 * np.square((along[:, None] - axis) / bandwidth) for along, axis in zip(points.T, grid.axes)]
+    peaks = [exponent.max(axis=0) for exponent in exponents]
+    across, down = (np.exp(np.maximum(exponent - peak, -350)) for exponent, peak in zip(exponents, peaks))
+    sums = (across.T @ down).ravel()
+    log_sums = np.log(sums) + peaks[0][i] + peaks[1][j]
+    if (underflowed := sums < math.exp(-300)).any():
+        log_sums[underflowed] = _log_kernel_sums(places[underflowed], points, bandwidth)
+    return log_sums
+
+
+def _add_logarithms(partial: DataFrame, key: list[str], *others: Column) -> DataFrame:
+    """Add up each key's ``log_sum`` relative to the largest, so that nothing underflows."""
+    relative = partial.withColumn("peak", F.max("log_sum").over(Window.partitionBy(*key)))
+    return relative.groupBy(*key).agg(F.expr("max(peak) + ln(sum(exp(log_sum - peak))) log_sum"), *others)
+
+
 def _log_kernel_sums(probes: np.ndarray, points: np.ndarray, bandwidth: float) -> np.ndarray:
     """Sum each probe's kernels relative to that of its nearest point, leaving out those too small to register."""
     tree, spread, sums = KdTree.index(points), 2 * bandwidth**2, []

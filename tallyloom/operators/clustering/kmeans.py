@@ -4,6 +4,7 @@
 iteration is one aggregation that shuffles only partial sums, and a rerun gives the same clusters.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -13,14 +14,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import closest_centres, sums_by_group, to_numpy, uniform_hash
+from tallyloom.functions.arrays import closest_centres, sums_by_group, to_numpy
 from tallyloom.functions.vectors import array_of, literal, nearest_centre, squared_distance
 from tallyloom.operators.features import width_of
+from tallyloom.operators.sampling import Race
 from tallyloom.parallel.passes import fold
 from tallyloom.parallel.skew import lookup_join, top_per_group
 from tallyloom.parallel.small import local_table
 from tallyloom.parallel.workspace import cached, checkpoint
 
+log = logging.getLogger(__name__)
+
 MICRO_CLUSTERS = 600
 DRAWING_PASSES = 3
 RESTARTS = 20
@@ -44,12 +48,16 @@ class KMeansModel:
 
 
 class Iteration(NamedTuple):
-    """One of Lloyd's iterations. Rows are assigned by ``before``, which gives ``sizes``, ``cost`` and the new means."""
+    """One of Lloyd's iterations. Rows are assigned by ``before``, which gives ``sizes``, ``cost`` and the new means.
+
+    ``converged`` is set on the iteration at which ``fit_kmeans`` met its tolerance.
+    """
 
     before: KMeansModel
     sizes: np.ndarray
     cost: float
     after: KMeansModel
+    converged: bool = False
 
     @property
     def gain(self) -> float:
@@ -109,7 +117,8 @@ def fit_kmeans(rows: DataFrame, k: int, seed: int = 0, tolerance: float = 1e-3,
         start = cluster_weighted(micro.after.centres[occupied], micro.sizes[occupied], k, seed)
         for iteration in islice(lloyd(kept, KMeansModel(start)), max_iterations):
             if iteration.gain <= tolerance * iteration.cost:
-                break
+                return iteration._replace(converged=True)
+    log.warning("k-means had not converged after %d iterations", max_iterations)
     return iteration
 
 
@@ -171,15 +180,8 @@ def cluster_exemplars(rows: DataFrame, fitted: Iteration, n: int = 5) -> DataFra
 
 
 def _draw_far_rows(rows: DataFrame, seeds: np.ndarray, n: int, seed: int) -> np.ndarray:
-    """A weighted sample without replacement, as the ``n`` highest of one hashed key per row (an exponential race)."""
-
-    def leaders(keys: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        best = np.argsort(-keys)[: min(n, np.count_nonzero(keys))]
-        return keys[best], points[best]
-
-    def enter(ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        odds = closest_centres(points, seeds)[1] if len(seeds) else 1
-        return leaders(odds / -np.log(uniform_hash(ids, seed)), points)
+    def enter(ids: np.ndarray, points: np.ndarray) -> Race:
+        return Race.enter(ids, points, closest_centres(points, seeds)[1] if len(seeds) else 1, n, seed)
 
-    winners = fold(rows.select("id", "features"), enter, lambda *sides: leaders(*map(np.concatenate, zip(*sides))))
-    return seeds[:0] if winners is None else winners[1]
+    race = fold(rows.select("id", "features"), enter, Race.merge)
+    return seeds[:0] if race is None else race.points

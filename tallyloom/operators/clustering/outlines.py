@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import chunks, positions_by_key, to_matrix, to_numpy
-from tallyloom.operators.clustering.density import BANDWIDTH, log_density_at, log_normaliser
+from tallyloom.operators.clustering.density import BANDWIDTH, log_density_at, log_kernel_sums_within, log_normaliser
 from tallyloom.operators.features import MAX_CLASSES
 from tallyloom.operators.neighbors.index import NeighborIndex
-from tallyloom.parallel.skew import HotKeys
+from tallyloom.parallel.skew import HotKeys, lookup_join
 from tallyloom.parallel.small import collect_bounded, local_table
-from tallyloom.parallel.workspace import checkpoint
+from tallyloom.parallel.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 # Weight of a cluster's lowest inside density in its level. The highest outside density has the rest.
 INSIDE_WEIGHT = 0.8
@@ -31,7 +31,11 @@ PATCH = TILE + 2 * MARGIN
 
 # The margin carries kernel values down to about exp(-60). Mean kernels below exp(-54) are computed directly instead.
 LOWEST_TRUSTED = -54.0
-PROBES_PER_PASS = 512
+
+# Far from a cluster: the side of a square in bandwidths, the places that are evaluated first, and the error allowed.
+FAR_SPACING = 0.125
+FAVOURITES = 512
+FAR_TOLERANCE = 0.008
 
 NODE_SCHEMA = "tile_x double, tile_y double, label bigint, node_x bigint, node_y bigint, weight double"
 EXTREMES_SCHEMA = "label bigint, size bigint, lowest double, highest double"
@@ -53,7 +57,7 @@ def density_levels(rows: DataFrame, bandwidth: float = BANDWIDTH) -> DataFrame:
             if highest >= size * math.exp(LOWEST_TRUSTED):
                 outside = math.log(highest) - log_normaliser(size, bandwidth)
             else:
-                outside = _highest_far_outside(rows, label, bandwidth)
+                outside = _highest_far_outside(rows, label, size, bandwidth)
             level = INSIDE_WEIGHT * inside + (1 - INSIDE_WEIGHT) * outside
         levels.append((label, size, inside, outside, level))
     kind = rows.schema["label"].dataType.simpleString()
@@ -116,19 +120,47 @@ def _half_kernels(places: np.ndarray) -> list[np.ndarray]:
     return [np.exp(-np.minimum(np.square((along[:, None] - nodes) * SPACING), 150)) for along in places.T]
 
 
-def _highest_far_outside(rows: DataFrame, label: int, bandwidth: float) -> float:
+def _highest_far_outside(rows: DataFrame, label: int, size: int, bandwidth: float) -> float:
     """The greatest log-density of a label at other rows, when all of those are beyond the lattice's reach.
 
-    The density at a place is at most the kernel of its nearest member. Places are evaluated exactly by descending
-    ceiling, until no remaining ceiling could beat the best value so far.
+    The places with the highest ceilings are evaluated exactly, and then, in one join, all others whose ceiling could
+    still beat them. So the number of jobs does not depend on the number of rows.
     """
     members, others = rows.where(F.col("label") == label), rows.where(F.col("label") != label)
+    spread, normaliser = 2 * bandwidth**2, log_normaliser(size, bandwidth)
     found = NeighborIndex.build(members, 1).search(others.groupBy("features").agg(F.min("id").alias("id")))
-    ceiling = -F.col("neighbors")[0].squared_distance / (2 * bandwidth**2) - log_normaliser(1, bandwidth)
-    queue = checkpoint(found.select(ceiling.alias("ceiling"), "id", "features"))
-    best, waiting = -math.inf, queue
-    while page := waiting.orderBy(F.desc("ceiling"), F.desc("id")).take(PROBES_PER_PASS):
-        best = max(best, log_density_at(members, np.array([row.features for row in page]), bandwidth).max())
-        last = F.struct(F.lit(page[-1].ceiling).alias("ceiling"), F.lit(page[-1].id).cast("bigint").alias("id"))
-        waiting = queue.where((F.col("ceiling") > best + 0.01) & (F.struct("ceiling", "id") < last))
-    return best
+    found = found.selectExpr("id", "features", "neighbors[0].squared_distance nearest")
+    found, seen = checkpoint_measured(found, nearest=F.min("nearest"))
+    # A sum of kernels lies between that of the nearest member and ``size`` times as much.
+    contenders = found.where(F.col("nearest") <= seen["nearest"] + spread * math.log(size))
+    reach = F.pow(F.sqrt("nearest") * (1 + 1e-9) + 2 * FAR_SPACING * bandwidth, 2) + spread * (math.log(size) + 12)
+    contenders = _with_ceilings(contenders.withColumn("reach", reach), members, bandwidth)
+
+    favourites = contenders.orderBy(F.desc("ceiling"), "id").take(FAVOURITES)
+    best = float(log_density_at(members, np.array([row.features for row in favourites]), bandwidth).max()) + normaliser
+    rivals, n_rivals = checkpoint_counted(contenders.where(F.col("ceiling") > best + FAR_TOLERANCE))
+    if n_rivals > len(favourites):
+        best = max(best, log_kernel_sums_within(rivals, members, bandwidth).agg(F.max("log_sum")).first()[0])
+    return best - normaliser
+
+
+def _with_ceilings(places: DataFrame, members: DataFrame, bandwidth: float) -> DataFrame:
+    """Add a ``ceiling`` for the logarithm of each place's sum of kernels, from exact values at its square's corners.
+
+    That logarithm plus the paraboloid of one kernel is convex. It therefore exceeds the interpolation of the corners
+    by no more than the paraboloid sags within the square. The corners grow in number with the area, not with the rows.
+    """
+    side, square = FAR_SPACING * bandwidth, ["square_x", "square_y"]
+    for pos, axis in enumerate("xy"):
+        scaled = F.col("features")[pos] / side
+        places = places.withColumn(axis, F.pmod(scaled, F.lit(1)))
+        places = places.withColumn(f"square_{axis}", F.rint(scaled - F.col(axis)) + 0.0)
+    corners = places.groupBy(*square).agg(F.min("reach").alias("reach"))
+    corners = corners.withColumn("corner", F.explode(F.lit([0, 1, 2, 3])))
+    at = F.array(F.expr("square_x + corner % 2") * side, F.expr("square_y + corner DIV 2") * side)
+    corners = checkpoint(corners.withColumns({"features": at, "id": F.monotonically_increasing_id()}))
+    values = corners.join(log_kernel_sums_within(corners, members, bandwidth), "id").groupBy(*square)
+    values = checkpoint(values.agg(F.expr("sort_array(collect_list(struct(corner, log_sum))).log_sum at")))
+    between = "(1 - y) * ((1 - x) * at[0] + x * at[1]) + y * ((1 - x) * at[2] + x * at[3])"
+    ceiling = F.expr(f"{between} + {FAR_SPACING**2 / 2}D * (x * (1 - x) + y * (1 - y))")
+    return lookup_join(places, values, square).select("id", "features", "reach", ceiling.alias("ceiling"))

@@ -42,7 +42,7 @@ def merge_reciprocal(clusters: Clusters, outside: OutsideBound | None = None) ->
     squared, trusted = np.zeros(len(size)), np.ones(len(size), bool)
     live = stale = np.arange(len(size))
     while len(live) > 1:
-        nearest[stale], squared[stale] = _nearest_clusters(clusters, stale, live)
+        nearest[stale], squared[stale] = nearest_clusters(clusters, stale, live)
         if outside:
             trusted[stale] = squared[stale] < outside(size[stale], total[stale] / size[stale, None])
         partner = nearest[live]
@@ -63,7 +63,7 @@ def merge_reciprocal(clusters: Clusters, outside: OutsideBound | None = None) ->
     return merged_into
 
 
-def _nearest_clusters(clusters: Clusters, asking: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def nearest_clusters(clusters: Clusters, asking: np.ndarray, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each cluster in ``asking``, the other live one with the least squared height, and that squared height."""
     size, total, _ = clusters
 

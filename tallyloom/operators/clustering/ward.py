@@ -2,40 +2,42 @@
 
 The exact tree is built in a few passes. Each cuts space into cells, and every cell makes the merges that nothing
 outside it could interfere with. What is left, mostly clusters along the walls, is a small fraction of the input, and
-the next pass cuts it along other lines.
+the next pass cuts it along other lines. If a pass achieves little, the clusters also look for their nearest beyond the
+walls. That always merges the closest pair at least, so the tree is finished without ever enlarging a cell.
 """
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import count
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyloom.errors import ModelTooLargeError
 from tallyloom.functions.arrays import closest_centres, sums_by_group, to_lists, to_matrix, to_numpy
 from tallyloom.functions.vectors import array_of
 from tallyloom.operators.clustering.components import connected_components, lowest_connected
 from tallyloom.operators.clustering.kmeans import micro_clusters, refine_weighted
-from tallyloom.operators.clustering.reciprocal import Clusters, merge_reciprocal, size_factor
+from tallyloom.operators.clustering.reciprocal import Clusters, merge_reciprocal, nearest_clusters, size_factor
 from tallyloom.operators.features import width_of
 from tallyloom.operators.neighbors.cells import cell_count, sample_size
 from tallyloom.operators.neighbors.exact import EXACT
+from tallyloom.operators.neighbors.kdtree import KdTree
 from tallyloom.operators.sampling import layout_sample
 from tallyloom.parallel.ranks import with_range_buckets, with_rank
-from tallyloom.parallel.skew import lookup_join
+from tallyloom.parallel.skew import HotKeys, lookup_join
 from tallyloom.parallel.small import collect_bounded, local_table
-from tallyloom.parallel.workspace import cached, checkpoint, checkpoint_counted, checkpoint_measured
+from tallyloom.parallel.workspace import cached, checkpoint, checkpoint_counted, checkpoint_measured, shuffle_width
 
 CELL_CLUSTERS = 30_000
-MAX_CELL_CLUSTERS = 4_000_000
 LAST_PASS_CLUSTERS = 5_000
 STALLED_SHARE = 0.7
+PASSES_PER_CHECKPOINT = 16
 MICRO_CLUSTERS = 1_500
 
-PASS_SCHEMA = "id bigint, size bigint, total array<double>, height double, merged_into bigint"
+CLUSTER_SCHEMA = "id bigint, size bigint, total array<double>, height double"
 
 
 def ward_merge_tree(rows: DataFrame) -> DataFrame:
@@ -51,24 +53,21 @@ def ward_merge_tree(rows: DataFrame) -> DataFrame:
     total = array_of(f"features[{pos}] * size" for pos in range(width))
     live = places.select("id", "size", total.alias("total"), F.lit(0.0).alias("height"))
 
-    capacity, turns, is_live = CELL_CLUSTERS, count(), F.col("merged_into").isNull()
-    while (n_live := seen["live"]) > 1:
-        n_cells = min(math.ceil(n_live / capacity), EXACT.max_cells)
-        if capacity == CELL_CLUSTERS and n_live > LAST_PASS_CLUSTERS:
-            n_cells = cell_count(rows.sparkSession, n_live, capacity, EXACT.max_cells)
+    stalled, is_live = False, F.col("merged_into").isNull()
+    for number in count(1):
+        if (n_live := seen["live"]) <= 1:
+            return merges
+        layout = _Layout.of(live, n_live, seen["smallest"], _rotation(width, number))
         outcome, seen = checkpoint_measured(
-            _merge_in_cells(live, n_live, n_cells, seen["smallest"], _rotation(width, next(turns))),
+            _merge_across_walls(live, layout) if stalled else _merge_in_cells(live, layout),
             live=F.count_if(is_live),
             smallest=F.min(F.when(is_live, F.col("size"))),
         )
         live, absorbed = outcome.where(is_live).drop("merged_into"), outcome.where(~is_live)
+        stalled = not stalled and seen["live"] > STALLED_SHARE * n_live
         merges = merges.unionByName(absorbed.selectExpr("id right_id", "merged_into left_id", "height", "size"))
-        if seen["live"] > STALLED_SHARE * n_live:
-            # Large clusters reach far, so they need wide cells.
-            capacity *= 2
-            if capacity > MAX_CELL_CLUSTERS:
-                raise ModelTooLargeError("cells no longer separate these clusters; use approximate_ward_cuts")
-    return merges
+        if number % PASSES_PER_CHECKPOINT == 0:
+            merges = checkpoint(merges.coalesce(shuffle_width(rows.sparkSession)))
 
 
 def cut_tree(rows: DataFrame, tree: DataFrame, n_clusters: int = 3) -> DataFrame:
@@ -80,12 +79,17 @@ def cut_tree(rows: DataFrame, tree: DataFrame, n_clusters: int = 3) -> DataFrame
     return named.select("id", F.coalesce("component", "id").alias("cluster"))
 
 
-def approximate_ward_cuts(rows: DataFrame, cuts: Sequence[int], seed: int = 0) -> DataFrame:
+def approximate_ward_cuts(
+    rows: DataFrame, cuts: Sequence[int], resolution: int = MICRO_CLUSTERS, seed: int = 0
+) -> DataFrame:
     """``n_clusters, id, cluster`` for nested cuts of a hierarchy over micro-clusters. It suits any number of features.
 
-    The rows are scanned a fixed number of times and never shuffled. A cluster is named by its lowest id.
+    ``resolution`` is the accuracy: the number of micro-clusters into which all rows are summarised, at least ten per
+    cluster. No cut divides a micro-cluster, so more of them follow the exact borders more closely, at a cost per row
+    that grows in proportion. The rows are scanned a fixed number of times and never shuffled. A cluster is named by
+    its lowest id.
     """
-    n_micro = max(MICRO_CLUSTERS, 10 * max(cuts))
+    n_micro = max(resolution, 10 * max(cuts))
     with cached(rows.select("id", "features")) as kept:
         micro = micro_clusters(kept, n_micro, seed)
         assigned = checkpoint(micro.before.transform(kept).selectExpr("id", "cluster micro"))
@@ -99,34 +103,102 @@ def approximate_ward_cuts(rows: DataFrame, cuts: Sequence[int], seed: int = 0) -
     return labelled.select(F.lit(list(cuts))[F.col("cut")].alias("n_clusters"), "id", "cluster")
 
 
-def _merge_in_cells(live: DataFrame, n_live: int, n_cells: int, smallest: int, rotation: np.ndarray) -> DataFrame:
-    """One pass. Every cluster comes back, either still live or with the name that it ``merged_into``."""
-    width = len(rotation)
-    located = live.withColumn("mean", array_of(f"total[{pos}] / size" for pos in range(width)))
-    sample = np.zeros((1, width))
-    if n_cells > 1:
-        sample = to_matrix(layout_sample(located.select("id", "mean"), n_live, sample_size(n_cells, width))["mean"])
-    cells = EXACT.partition(sample @ rotation, n_cells)
+@dataclass(frozen=True)
+class _Layout:
+    """The cells of one pass, which are boxes in turned coordinates, and the size of the smallest live cluster."""
+
+    cells: KdTree
+    rotation: np.ndarray
+    smallest: int
+
+    @classmethod
+    def of(cls, live: DataFrame, n_live: int, smallest: int, rotation: np.ndarray) -> Self:
+        n_cells, means = 1, np.zeros((1, len(rotation)))
+        if n_live > min(LAST_PASS_CLUSTERS, CELL_CLUSTERS):
+            n_cells = cell_count(live.sparkSession, n_live, CELL_CLUSTERS, EXACT.max_cells)
+            sample = layout_sample(live, n_live, sample_size(n_cells, len(rotation)))
+            means = to_matrix(sample["total"]) / to_numpy(sample["size"])[:, None]
+        return cls(EXACT.partition(means @ rotation, n_cells), rotation, smallest)
+
+    def located(self, live: DataFrame) -> DataFrame:
+        """Add each cluster's ``cell``."""
+
+        @F.arrow_udf("int")
+        def cell_of(totals: pa.Array, sizes: pa.Array) -> pa.Array:
+            return pa.array(self.cells.locate(to_matrix(totals) / to_numpy(sizes)[:, None] @ self.rotation), pa.int32())
 
-    @F.arrow_udf("int")
-    def cell_of(means: pa.Array) -> pa.Array:
-        return pa.array(cells.locate(to_matrix(means) @ rotation), pa.int32())
+        return live.withColumn("cell", cell_of("total", "size"))
+
+    def by_cell(self, live: DataFrame) -> GroupedData:
+        """The clusters with a task for each cell."""
+        return self.located(live).repartitionById(self.cells.n_leaves, "cell").groupBy("cell")
+
+
+def _merge_in_cells(live: DataFrame, layout: _Layout) -> DataFrame:
+    """One pass. Every cluster comes back, either still live or with the name that it ``merged_into``."""
 
     def merge_cell(table: pa.Table) -> pa.Table:
         table, cell = table.sort_by("id"), table["cell"][0].as_py()
 
         def outside(sizes: np.ndarray, means: np.ndarray) -> np.ndarray:
-            clearance = cells.clearance(means @ rotation, cell) - 1e-12 * np.abs(means).sum(axis=1)
-            return size_factor(sizes, smallest) * np.square(np.maximum(clearance, 0))
+            clearance = layout.cells.clearance(means @ layout.rotation, cell) - _rounding(means)
+            return size_factor(sizes, layout.smallest) * np.square(np.maximum(clearance, 0))
 
-        clusters = Clusters(*(to_numpy(table[name]).astype(float) for name in Clusters._fields))
-        into = merge_reciprocal(clusters, outside if cells.n_leaves > 1 else None)
+        clusters = _clusters(table)
+        into = merge_reciprocal(clusters, outside if layout.cells.n_leaves > 1 else None)
         columns = [clusters.size.astype(np.int64), to_lists(clusters.total), clusters.height]
         parents = table["id"].take(pa.array(into, mask=into < 0))
         return pa.table([table["id"], *columns, parents], ["id", *Clusters._fields, "merged_into"])
 
-    by_cell = located.withColumn("cell", cell_of("mean")).drop("mean").repartitionById(cells.n_leaves, "cell")
-    return by_cell.groupBy("cell").applyInArrow(merge_cell, PASS_SCHEMA)
+    return layout.by_cell(live).applyInArrow(merge_cell, f"{CLUSTER_SCHEMA}, merged_into bigint")
+
+
+def _merge_across_walls(live: DataFrame, layout: _Layout) -> DataFrame:
+    """A pass in which every cluster finds its nearest among all, and those that are each other's nearest merge."""
+    found = pa.schema({"id": pa.int64(), "squared": pa.float64(), "partner": pa.int64()})
+
+    def plan_visits(table: pa.Table) -> pa.Table:
+        """A cluster visits the cells that could hold one as near as its nearest at home."""
+        clusters, everyone = _clusters(table), np.arange(table.num_rows)
+        means, (_, squared) = clusters.total / clusters.size[:, None], nearest_clusters(clusters, everyone, everyone)
+        radius = np.sqrt(squared / size_factor(clusters.size, layout.smallest)) * (1 + 1e-9) + _rounding(means)
+        visitors, cells = layout.cells.leaves_within(means @ layout.rotation, np.square(radius))
+        return table.drop(["cell"]).take(visitors).append_column("cell", pa.array(cells, pa.int32()))
+
+    def search(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+        if not (visitors.num_rows and residents.num_rows):
+            return found.empty_table()
+        both = pa.concat_tables([visitors, residents], promote_options="default")
+        ids, first, places = np.unique(to_numpy(both["id"]), return_index=True, return_inverse=True)
+        asking, held = np.split(places, [visitors.num_rows])
+        nearest, squared = nearest_clusters(_clusters(both.take(first)), asking, np.sort(held))
+        return pa.table([ids[asking], squared, ids[nearest]], schema=found)
+
+    visits = checkpoint(layout.by_cell(live).applyInArrow(plan_visits, f"{CLUSTER_SCHEMA}, cell int"))
+    crowded, n_tasks = HotKeys.of(visits, ["cell"], 2 * CELL_CLUSTERS), layout.cells.n_leaves
+    sides = (crowded.deal(visits), crowded.copy(layout.located(live)))
+    guests, hosts = (side.repartition(2 * n_tasks, "cell", "salt").groupBy("cell", "salt") for side in sides)
+    offers = guests.cogroup(hosts).applyInArrow(search, "id bigint, squared double, partner bigint")
+    chosen = offers.groupBy("id").agg(F.min(F.struct("squared", "partner")).alias("best")).select("id", "best.*")
+
+    pair = Window.partitionBy(F.least("id", "partner"), F.greatest("id", "partner"))
+    paired = live.join(chosen, "id").withColumn("pair", F.collect_list(F.struct(*Clusters._fields)).over(pair))
+    return paired.selectExpr(
+        "id",
+        "IF(size(pair) = 2, pair[0].size + pair[1].size, size) size",
+        "IF(size(pair) = 2, zip_with(pair[0].total, pair[1].total, (a, b) -> a + b), total) total",
+        "IF(size(pair) = 2, greatest(sqrt(squared), array_max(pair.height)), height) height",
+        "IF(size(pair) = 2 AND partner < id, partner, NULL) merged_into",
+    )
+
+
+def _clusters(table: pa.Table) -> Clusters:
+    return Clusters(*(to_numpy(table[name]).astype(float) for name in Clusters._fields))
+
+
+def _rounding(means: np.ndarray) -> np.ndarray:
+    """How far turning the coordinates can move a mean."""
+    return 1e-12 * np.abs(means).sum(axis=1)
 
 
 def _merge_copies(rows: DataFrame, places: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Seeded samples of an exact size, drawn without replacement from rows with a unique ``id``."""
 
+from typing import NamedTuple, Self
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.arrays import uniform_hash
 from tallyloom.functions.numbers import shuffle_key
 from tallyloom.parallel.skew import top_per_group
 
@@ -27,3 +31,25 @@ def layout_sample(rows: DataFrame, n_rows: int, size: int, seed: int = 0) -> pa.
     drawn = rows.withColumn("draw", F.xxhash64("id", F.lit(seed)))
     sample = drawn.where(F.pmod("draw", F.lit(max(n_rows, 1))) < size).limit(2 * size)
     return sample.toArrow().sort_by("draw").drop("draw")
+
+
+class Race(NamedTuple):
+    """A weighted sample without replacement that batches can share: the ``size`` highest of one hashed key per row."""
+
+    keys: np.ndarray
+    points: np.ndarray
+    size: int
+
+    @classmethod
+    def enter(cls, ids: np.ndarray, points: np.ndarray, odds: np.ndarray | float, size: int, seed: int) -> Self:
+        """The leaders of one batch. A row with odds of 0 never leads."""
+        return cls._leaders(odds / -np.log(uniform_hash(ids, seed)), points, size)
+
+    def merge(self, other: Self) -> Self:
+        """The leaders of both."""
+        return self._leaders(np.append(self.keys, other.keys), np.vstack([self.points, other.points]), self.size)
+
+    @classmethod
+    def _leaders(cls, keys: np.ndarray, points: np.ndarray, size: int) -> Self:
+        best = np.argsort(-keys)[: min(size, np.count_nonzero(keys))]
+        return cls(keys[best], points[best], size)

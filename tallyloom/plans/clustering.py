@@ -113,6 +113,12 @@ def kernel_density(spark: SparkSession, folder: str) -> DataFrame:
     return density.grid_log_density(rows, Grid.around(rows, 100))
 
 
+def cluster_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Each class's own log-density on a shared 100 by 100 grid, from which its outline can be drawn."""
+    rows = in_plane(specimens(spark, folder, "label"))
+    return density.grid_log_density_by_label(rows, Grid.around(rows, 100))
+
+
 def cluster_density_level(spark: SparkSession, folder: str) -> DataFrame:
     """The log-density at which an outline sets each class of specimens off from the others."""
     return outlines.density_levels(in_plane(specimens(spark, folder, "label")))

@@ -71,3 +71,11 @@ GRID_LOG_DENSITY = f"""
     peaks AS (SELECT i, j, max(e) AS peak FROM exponents GROUP BY i, j)
     SELECT i, j, x, y, peak + ln(avg(exp(e - peak)) / (pi() / 2)) AS log_density
     FROM exponents JOIN peaks USING (i, j) GROUP BY i, j, x, y, peak"""
+
+GRID_LOG_DENSITY_BY_LABEL = f"""
+    WITH {SPECIMENS}, labelled AS (FROM usable WHERE label IS NOT NULL), {grid('labelled', 100, 'pooled / 2')},
+    exponents AS NOT MATERIALIZED (
+        SELECT label, i, j, a.f[1] AS x, a.f[2] AS y, -2 * {squared(2)} AS e FROM grid a, labelled b),
+    peaks AS (SELECT label, i, j, max(e) AS peak FROM exponents GROUP BY label, i, j HAVING count(*) > 1)
+    SELECT label, i, j, x, y, peak + ln(avg(exp(e - peak)) / (pi() / 2)) AS log_density
+    FROM exponents JOIN peaks USING (label, i, j) GROUP BY label, i, j, x, y, peak"""

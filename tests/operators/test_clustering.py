@@ -8,7 +8,7 @@ from tallyloom.operators.clustering import components, dbscan, density, kmeans,
 from tallyloom.operators.evaluation.grids import Grid
 from tallyloom.parallel import skew
 from tests import brute_force
-from tests.support import features, frame, rows_of, table
+from tests.support import features, frame, rows_of, table, with_job_count
 
 
 def test_ties_go_to_the_lowest_cluster_and_an_empty_one_keeps_its_centre(spark):
@@ -23,7 +23,8 @@ def test_seeding_finds_a_tiny_remote_group_among_masses_of_copies(spark, random)
     points = np.vstack([np.zeros((2_000, 2)), random.normal(10, 1, (2_000, 2)), [[1e5, 0], [1e5, 2]]])
     rows = features(spark, points)
     fitted = kmeans.fit_kmeans(rows, 3)
-    assert sorted(fitted.sizes) == [2, 2_000, 2_000]
+    assert fitted.converged and sorted(fitted.sizes) == [2, 2_000, 2_000]
+    assert not kmeans.fit_kmeans(rows, 9, tolerance=0, max_iterations=1).converged
     assert_allclose(kmeans.fit_kmeans(rows.repartition(3), 3).after.centres, fitted.after.centres, atol=1e-9)
 
 
@@ -94,7 +95,7 @@ def test_densities_stay_finite_and_exact_far_from_all_rows(spark, random):
 
 
 def test_outline_levels_across_tiles_and_for_a_remote_cluster(spark, monkeypatch, random):
-    monkeypatch.setattr(outlines, "PROBES_PER_PASS", 2)
+    monkeypatch.setattr(outlines, "FAVOURITES", 2)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
     clouds = [random.normal(0, 6, (200, 2)), np.zeros((150, 2)), random.normal((-60, 33), 1, (30, 2)), [[5, 5]]]
     points, labels = np.vstack(clouds), np.repeat([0, 1, 2, 3], [len(cloud) for cloud in clouds])
@@ -106,3 +107,57 @@ def test_outline_levels_across_tiles_and_for_a_remote_cluster(spark, monkeypatch
         assert_allclose(row.lowest_inside, exact[inside].min(), atol=0.01)
         assert_allclose(row.highest_outside, exact[~inside].max(), atol=0.01)
     assert rows_of(outlines.density_levels(rows.where("label = 1")), "highest_outside", "level") == [(None, None)]
+
+
+def test_distant_classes_take_no_more_jobs_at_ten_times_the_rows(spark, random):
+    jobs = []
+    for size in (1_000, 10_000):
+        points, labels = random.random((2 * size, 2)), np.arange(2 * size) % 2
+        points[:, 0] += 6 * labels
+        rows = features(spark, points, labels)
+        found, n_jobs = with_job_count(spark, lambda: frame(outlines.density_levels(rows), "label"))
+        facing = points[np.abs(points[:, 0] - 6) < 0.05]
+        assert_allclose(found.highest_outside[0], brute_force.log_density(facing, points[::2]).max(), atol=0.01)
+        jobs.append(n_jobs)
+    assert jobs[1] <= 1.1 * jobs[0]
+
+
+def test_places_whose_ceiling_flatters_them_do_not_hide_the_best_one(spark, monkeypatch):
+    monkeypatch.setattr(outlines, "FAVOURITES", 1)
+    # Midway between two members the density has a sharp valley, which the corners of a square overlook.
+    members, others = [[-20, 0], [20.0625, 0]], [[0.03125, 0], [0.03125, 0.01], [-40.01, 0]]
+    found = frame(outlines.density_levels(features(spark, members + others, [0, 0, 1, 2, 3])), "label")
+    assert_allclose(found.highest_outside, brute_force.log_density(np.array(others[2:]), np.array(members)), atol=0.01)
+
+
+def test_each_label_has_its_own_density_on_the_grid(spark, monkeypatch, random):
+    monkeypatch.setattr(density, "GRID_VALUES_PER_TASK", 100)
+    points, labels = np.vstack([random.normal(size=(40, 2)), [[400, 300]] * 3]), np.repeat([5, 6, 7, 8], [30, 10, 2, 1])
+    rows = features(spark, points, labels).repartition(3)
+    found = frame(density.grid_log_density_by_label(rows, Grid.around(rows, 9)), "label", "i", "j").groupby("label")
+    assert found.size().to_dict() == {5: 81, 6: 81, 7: 81}
+    for label, grid in found:
+        assert_allclose(grid.log_density, brute_force.log_density(grid[["x", "y"]].values, points[labels == label]))
+
+
+def test_a_lattice_of_ties_is_merged_exactly_in_cells_that_never_grow(spark, monkeypatch):
+    monkeypatch.setattr(ward, "CELL_CLUSTERS", 64)
+    sizes = []
+
+    def spy(step):
+        return lambda live, layout: sizes.extend(rows_of(layout.by_cell(live).count(), "count")) or step(live, layout)
+
+    for name in ("_merge_in_cells", "_merge_across_walls"):
+        monkeypatch.setattr(ward, name, spy(getattr(ward, name)))
+    points = np.indices((15, 15)).reshape(2, -1).T
+    assert_allclose(rows_of(ward.ward_merge_tree(features(spark, points))), sorted(brute_force.ward_merges(points)))
+    assert max(sizes) <= (64,)
+
+
+def test_approximate_cuts_get_tighter_with_their_resolution(spark, random):
+    groups = np.arange(2_000) % 100
+    rows = features(spark, np.c_[groups] + random.normal(0, 1e-3, (2_000, 1)))
+    coarse, fine = (frame(ward.approximate_ward_cuts(rows, [2], resolution), "id") for resolution in (20, 600))
+    assert coarse.cluster.nunique() == fine.cluster.nunique() == 2
+    costs = [brute_force.within_cost(np.c_[groups], cut.cluster) for cut in (fine, coarse)]
+    assert costs[0] < costs[1]
