@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import fields, is_dataclass
+from itertools import count
 from typing import Any
 
 import numpy as np
@@ -11,28 +12,50 @@ from tallyloom.operators.clustering.kmeans import KMeansModel
 from tallyloom.operators.decomposition.nmf import NmfModel
 from tallyloom.operators.decomposition.pca import PcaModel
 from tallyloom.operators.evaluation.selection import Chain
+from tallyloom.operators.models.kernel_map import KernelMap
+from tallyloom.operators.models.knn import KnnClassifier, KnnRegressor
 from tallyloom.operators.models.linear import LinearModel, Terms
 from tallyloom.operators.models.logistic import Hyperplane, LogisticModel
-from tallyloom.operators.models.svm import Duels, KernelMap, KernelSvm
+from tallyloom.operators.models.svm import Duels, KernelSvm
 from tallyloom.operators.models.trees import DecisionTree, Node
 from tallyloom.operators.scaling import Scaler
-from tallyloom.sources.files import write_text
+from tallyloom.sources.files import as_pattern, write_text
 
 MODELS = (DecisionTree, Hyperplane, KernelSvm, KMeansModel, LinearModel, LogisticModel, NmfModel, PcaModel, Scaler)
 PARTS = (Chain, Duels, KernelMap, Node, Terms)
 
 # Loading builds these classes and no others, so a model file cannot run code.
 KNOWN = {kind.__name__: kind for kind in MODELS + PARTS}
+NEIGHBOR_MODELS = {kind.__name__: kind for kind in (KnnClassifier, KnnRegressor)}
 
 
 def save_model(spark: SparkSession, model: Any, path: str) -> None:
-    """Write one of ``MODELS``, or a ``Chain`` of them, to a new file."""
-    write_text(spark, path, json.dumps(model, default=_encode))
+    """Write one of ``MODELS`` or ``NEIGHBOR_MODELS``, or a ``Chain`` of them, to a new file.
+
+    A neighbour model consists of its training rows, which go to a Parquet table beside the file.
+    """
+    numbers = count()
+
+    def encode(value: Any) -> Any:
+        if type(value) not in NEIGHBOR_MODELS.values():
+            return _encode(value)
+        table, by = f"rows-{next(numbers)}", value.index.by
+        value.index.stored.withColumnRenamed("search_group", by or "search_group").write.parquet(f"{path}.{table}")
+        return {"type": type(value).__name__, "table": table, "ks": value.ks, "by": by}
+
+    write_text(spark, path, json.dumps(model, default=encode))
 
 
 def load_model(spark: SparkSession, path: str) -> Any:
     """Read a model that ``save_model`` wrote."""
-    return json.loads(spark.read.text(path, wholetext=True).first().value, object_hook=_decode)
+
+    def decode(record: dict[str, Any]) -> Any:
+        if record["type"] not in NEIGHBOR_MODELS:
+            return _decode(record)
+        rows = spark.read.parquet(as_pattern(f"{path}.{record['table']}"))
+        return NEIGHBOR_MODELS[record["type"]].fit(rows, record["ks"], record["by"])
+
+    return json.loads(spark.read.text(path, wholetext=True).first().value, object_hook=decode)
 
 
 def _encode(value: Any) -> Any:

@@ -4,8 +4,10 @@ W is as long as the table, so it is never stored. Each pass solves it batch by b
 only the small products W'W and W'X, from which the next patterns follow.
 """
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +17,24 @@ from tallyloom.functions.arrays import chunks
 from tallyloom.functions.vectors import map_matrix
 from tallyloom.operators.decomposition.reconstruction import reconstruct
 from tallyloom.operators.features import width_of, with_features
-from tallyloom.parallel.passes import CachedBlocks, fitting_stages
+from tallyloom.parallel.passes import CachedBlocks
 from tallyloom.parallel.small import local_table
 
+log = logging.getLogger(__name__)
+
 FITTING_STEPS = 25
 ENCODING_STEPS = 60
 MOMENTUM = 0.5
 OVER_RELAXATION = 1.7
 
-Products = tuple[np.ndarray, np.ndarray, float]
-"""W'W, W'X and the sum of X's squares."""
-
 
 @dataclass(frozen=True)
 class NmfModel:
-    """One non-negative pattern per row."""
+    """One non-negative pattern per row, the number of ``passes`` that it took, and whether the fit ``converged``."""
 
     patterns: np.ndarray
+    passes: int = 0
+    converged: bool = False
 
     def encode(self, points: np.ndarray, steps: int = ENCODING_STEPS) -> np.ndarray:
         """The non-negative weights that bring the patterns closest to each point."""
@@ -63,22 +66,35 @@ def nonnegative_rows(rows: DataFrame) -> DataFrame:
 
 
 def fit_nmf(
-    rows: DataFrame, ranks: Sequence[int], seed: int = 0, tolerance: float = 0.03, max_passes: int = 60
+    rows: DataFrame, ranks: Sequence[int], seed: int = 0, tolerance: float = 1e-3, max_passes: int = 1_000
 ) -> dict[int, NmfModel]:
-    """A model for each number of patterns in ``ranks``, all fitted in the same passes.
+    """A model for each number of patterns in ``ranks``, all fitted in the same passes over all rows.
 
-    A model is done once a pass changes its squared error by less than the share ``tolerance``.
+    A model has converged, and takes no part in later passes, once a pass changes its squared error by less than the
+    share ``tolerance``. Each pass tries patterns a little beyond the last solution, which saves passes (Ang and Gillis
+    2019).
     """
-
-    def products(patterns: np.ndarray, points: np.ndarray) -> Products:
-        weights = NmfModel(patterns).encode(points, FITTING_STEPS)
-        return weights.T @ weights, weights.T @ points, np.vdot(points, points)
-
-    fitted = [starting_patterns(rank, width_of(rows), seed) for rank in ranks]
-    with fitting_stages(rows, "features") as stages:
-        for blocks in stages:
-            fitted = alternate(blocks, products, fitted, tolerance, max_passes)
-    return dict(zip(ranks, map(NmfModel, fitted)))
+    trying = {rank: _starting_patterns(rank, width_of(rows), seed) for rank in ranks}
+    models, errors = {rank: NmfModel(start) for rank, start in trying.items()}, dict.fromkeys(ranks, np.inf)
+    with CachedBlocks(rows.select("features")) as blocks:
+        for passes in range(1, max_passes + 1):
+            if not (trying and blocks.rows):
+                break
+            for rank, (gram, cross, total) in zip(list(trying), blocks.fold(partial(_products, [*trying.values()]))):
+                patterns = nonnegative_least_squares(gram, cross.T, 4 * FITTING_STEPS).T
+                error = total + np.vdot(patterns, gram @ patterns - 2 * cross)
+                gain, errors[rank] = errors[rank] - error, error
+                lengths = np.linalg.norm(patterns, axis=1, keepdims=True)
+                # A pattern that no row uses is kept, as rows may turn to it later.
+                patterns = np.divide(patterns, lengths, out=trying[rank].copy(), where=lengths > 0)
+                push = MOMENTUM if passes > 1 and gain > 0 else 0
+                trying[rank] = np.maximum(patterns + push * (patterns - models[rank].patterns), 0)
+                models[rank] = NmfModel(patterns, passes, bool(abs(gain) <= tolerance * error + 1e-12 * total))
+                if models[rank].converged:
+                    del trying[rank]
+    if trying and blocks.rows:
+        log.warning("the factors of rank %s had not converged after %d passes", list(trying), max_passes)
+    return models
 
 
 def nmf_reconstruct(rows: DataFrame, models: dict[int, NmfModel]) -> DataFrame:
@@ -86,38 +102,6 @@ def nmf_reconstruct(rows: DataFrame, models: dict[int, NmfModel]) -> DataFrame:
     return reconstruct(rows, {rank: model.restore for rank, model in models.items()})
 
 
-def starting_patterns(rank: int, width: int, seed: int) -> np.ndarray:
-    """Random patterns. The high power makes them sparse, and so unlike each other."""
-    return np.random.default_rng(seed).random((rank, width)) ** 8
-
-
-def alternate(
-    blocks: CachedBlocks, products: Callable[..., Products], starts: list[np.ndarray], tolerance: float, max_passes: int
-) -> list[np.ndarray]:
-    """Improve several sets of patterns, given ``products(patterns, *block)`` for a block of rows.
-
-    Each pass tries patterns a little beyond the last solution, which saves passes (Ang and Gillis 2019).
-    """
-    solved, errors = list(starts), [np.inf] * len(starts)
-    trying = dict(enumerate(starts)) if blocks.rows else {}
-    for number in range(max_passes):
-        if not trying:
-            break
-        sums = blocks.fold(lambda *block: [products(patterns, *block) for patterns in trying.values()])
-        for model, (gram, cross, total) in zip(list(trying), sums):
-            patterns = nonnegative_least_squares(gram, cross.T, 4 * FITTING_STEPS).T
-            error = total + np.vdot(patterns, gram @ patterns - 2 * cross)
-            gain, errors[model] = errors[model] - error, error
-            lengths = np.linalg.norm(patterns, axis=1, keepdims=True)
-            # A pattern that no row uses is kept, as rows may turn to it later.
-            patterns = np.divide(patterns, lengths, out=trying[model].copy(), where=lengths > 0)
-            push = MOMENTUM if number > 0 and gain > 0 else 0
-            trying[model], solved[model] = np.maximum(patterns + push * (patterns - solved[model]), 0), patterns
-            if abs(gain) <= tolerance * error + 1e-12 * total:
-                del trying[model]
-    return solved
-
-
 def nonnegative_least_squares(gram: np.ndarray, targets: np.ndarray, steps: int) -> np.ndarray:
     """For each row t of ``targets``, the w >= 0 that minimises w'Gw / 2 - t'w.
 
@@ -135,3 +119,14 @@ def nonnegative_least_squares(gram: np.ndarray, targets: np.ndarray, steps: int)
             state += OVER_RELAXATION * (pull + np.abs(state) @ damping - np.maximum(state, 0))
         solutions.append(np.maximum(state, 0) / scale)
     return np.concatenate(solutions)
+
+
+def _starting_patterns(rank: int, width: int, seed: int) -> np.ndarray:
+    """Random patterns. The high power makes them sparse, and so unlike each other."""
+    return np.random.default_rng(seed).random((rank, width)) ** 8
+
+
+def _products(candidates: Sequence[np.ndarray], points: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """W'W, W'X and the sum of X's squares, for each set of patterns."""
+    solved = (NmfModel(patterns).encode(points, FITTING_STEPS) for patterns in candidates)
+    return [(weights.T @ weights, weights.T @ points, np.vdot(points, points)) for weights in solved]

@@ -1,89 +1,121 @@
-"""Topics as a non-negative factorisation of the articles' word counts.
+"""Topics as a non-negative factorisation of the articles' word counts, by alternating least squares.
 
-The vocabulary has no bound, so the passes work on counts hashed into a fixed number of buckets. That fixes each
-article's topic weights. One last aggregation by word then solves every word's own weights from them, so no word is
-dropped and none is confused with another in the result.
+The vocabulary has no bound, so the words' factor is a table keyed by word. Articles are dealt into blocks once. In each
+pass a block receives the weights of just its own words, solves its articles' weights, and hands back one sum per word,
+from which that word's next weights follow. Only two square matrices over the topics are ever collected.
 """
 
-from collections.abc import Iterable, Iterator
+import logging
+import math
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import to_lists, to_numpy
+from tallyloom.functions.arrays import nest, to_lists, to_matrix, to_numpy
 from tallyloom.functions.text import words
-from tallyloom.functions.vectors import array_of, map_matrix
-from tallyloom.operators.decomposition.nmf import (
-    ENCODING_STEPS,
-    Products,
-    alternate,
-    nonnegative_least_squares,
-    starting_patterns,
-)
-from tallyloom.parallel.passes import CachedBlocks
+from tallyloom.functions.vectors import array_of, literal, map_matrix
+from tallyloom.operators.decomposition.nmf import ENCODING_STEPS, nonnegative_least_squares
+from tallyloom.parallel.passes import fold
+from tallyloom.parallel.workspace import cached, checkpoint_measured, shuffle_width
 
-WORD_BUCKETS = 1 << 14
+log = logging.getLogger(__name__)
 
+BLOCK_BYTES = 16 << 20
+COUNTS_SCHEMA = "block int, word string, articles array<bigint>, values array<double>"
+SUMS_SCHEMA = "word string, topic bigint, overlap array<double>"
 
-def topic_word_weights(
-    articles: DataFrame, n_topics: int = 10, seed: int = 0, tolerance: float = 0.002, max_passes: int = 40
-) -> DataFrame:
-    """``word, topic, weight`` for every word with a positive weight in a topic.
-
-    Each article's counts are scaled to length 1, as otherwise a few very long articles would each claim a topic.
-    """
-    documents = articles.where(F.trim("text") != "").select(words(F.col("text")).alias("words"))
-
-    def hashed(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        vocabulary, article, word, value = _sparse_counts(batch["words"])
-        return article, _buckets(vocabulary)[word], value
-
-    start = starting_patterns(n_topics, WORD_BUCKETS, seed)
-    with CachedBlocks(documents, hashed) as blocks:
-        (patterns,) = alternate(blocks, _products, [start], tolerance, max_passes)
-        gram = blocks.fold(lambda *block: _products(patterns, *block)[0]) if blocks.rows else np.eye(n_topics)
-
-    def weigh_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vocabulary, article, word, value = _sparse_counts(batch["words"])
-            weights = _article_weights(patterns, article, _buckets(vocabulary)[word], value)
-            overlap = _sparse_product(weights.T, article, word, value, len(vocabulary))
-            yield pa.record_batch({"word": vocabulary, "overlap": to_lists(overlap.T)})
-
-    by_word = documents.mapInArrow(weigh_words, "word string, overlap array<double>").groupBy("word")
-    summed = by_word.agg(array_of(f"sum(overlap[{topic}])" for topic in range(n_topics)).alias("overlap"))
-    solved = map_matrix("overlap", lambda overlap: nonnegative_least_squares(gram, overlap, ENCODING_STEPS))
-    return summed.select("word", F.posexplode_outer(solved).alias("topic", "weight")).where("weight > 0")
 
+class Topics(NamedTuple):
+    """``weights`` has ``word, topic, weight`` for every positive weight. Each topic's weights have length 1."""
 
-def _sparse_counts(documents: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """A batch's vocabulary, and its unit-length count vectors as triples of article, word and value."""
-    encoded = pc.dictionary_encode(documents.flatten())
-    size, owner = len(encoded.dictionary), np.repeat(np.arange(len(documents)), to_numpy(documents.value_lengths()))
-    cells, counts = np.unique_counts(owner * size + to_numpy(encoded.indices))
-    article, word = np.divmod(cells, size)
-    lengths = np.sqrt(np.bincount(article, np.square(counts, dtype=float)))
-    return encoded.dictionary, article, word, counts / lengths[article]
+    weights: DataFrame
+    passes: int
+    converged: bool
 
 
-def _buckets(vocabulary: pa.Array) -> np.ndarray:
-    return (hash_array(to_numpy(vocabulary), categorize=False) % WORD_BUCKETS).astype(np.int64)
+def fit_topics(
+    articles: DataFrame, n_topics: int = 10, seed: int = 0, tolerance: float = 1e-4, max_passes: int = 300
+) -> Topics:
+    """Pass over all articles until the squared error changes by less than the share ``tolerance``.
 
-
-def _products(patterns: np.ndarray, article: np.ndarray, bucket: np.ndarray, value: np.ndarray) -> Products:
-    weights = _article_weights(patterns, article, bucket, value)
-    return weights.T @ weights, _sparse_product(weights.T, article, bucket, value, patterns.shape[1]), value @ value
-
-
-def _article_weights(patterns: np.ndarray, article: np.ndarray, bucket: np.ndarray, value: np.ndarray) -> np.ndarray:
-    overlap = _sparse_product(patterns, bucket, article, value, article[-1] + 1)
-    return nonnegative_least_squares(patterns @ patterns.T, overlap.T, ENCODING_STEPS)
-
-
-def _sparse_product(dense: np.ndarray, row: np.ndarray, column: np.ndarray, value: np.ndarray, size: int) -> np.ndarray:
-    """``dense`` times the sparse matrix of ``size`` columns that has the given entries."""
-    return np.array([np.bincount(column, line[row] * value, size) for line in dense])
+    Each article's counts are scaled to length 1, as otherwise a few very long articles would each claim a topic.
+    """
+    texts, width = articles.where(F.trim("text") != "").select("text"), shuffle_width(articles.sparkSession)
+    n_articles, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    block = F.pmod(F.xxhash64("text"), F.lit(max(width, math.ceil((n_bytes or 0) / BLOCK_BYTES)))).cast("int")
+    distinct = texts.groupBy("text").count().select(block.alias("block"), words(F.col("text")).alias("words"), "count")
+    counted = distinct.groupBy("block").applyInArrow(_count_block, COUNTS_SCHEMA).repartition(width, "block")
+
+    with cached(counted) as counts, cached(counts.selectExpr("word", "block asker").repartition(width, "word")) as asks:
+        # The high power makes the random start sparse, and so the topics unlike each other.
+        start = array_of(f"pow(xxhash64(word, {seed}, {topic}) / {2.0**63}, 8)" for topic in range(n_topics))
+        factor = asks.select("word").distinct().select("word", start.alias("weights"), start.alias("overlap"))
+        word_gram, _ = _word_products(factor, n_topics)
+        passes, error, converged = 0, np.inf, not n_articles
+        while not converged and passes < max_passes:
+            sent = asks.join(factor, "word").selectExpr("asker", "word asked", "weights").groupBy("asker")
+            sums = counts.groupBy("block").cogroup(sent).applyInArrow(_solver(word_gram), SUMS_SCHEMA)
+            factor, article_gram = _solve_words(sums, n_topics)
+            word_gram, explained = _word_products(factor, n_topics)
+            previous, error = error, n_articles - 2 * explained + np.vdot(word_gram, article_gram)
+            passes, converged = passes + 1, bool(abs(previous - error) <= tolerance * error + 1e-12 * n_articles)
+    if not converged:
+        log.warning("the topics had not converged after %d passes", passes)
+    lengths = np.sqrt(np.where(word_gram.diagonal() > 0, word_gram.diagonal(), 1))
+    listed = factor.select("word", F.posexplode_outer("weights").alias("topic", "weight")).where("weight > 0")
+    weights = listed.withColumn("weight", F.col("weight") / array_of(map(literal, lengths))[F.col("topic")])
+    return Topics(weights, passes, converged)
+
+
+def _count_block(texts: pa.Table) -> pa.Table:
+    """A row per word, with the block's articles that hold it. One article stands for all of its copies."""
+    lists = texts["words"].combine_chunks()
+    encoded = lists.flatten().dictionary_encode()
+    owner = np.repeat(np.arange(len(lists)), to_numpy(lists.value_lengths()))
+    cells, counts = np.unique_counts(to_numpy(encoded.indices).astype(np.int64) * len(lists) + owner)
+    word, article = np.divmod(cells, len(lists))
+    scale = np.sqrt(to_numpy(texts["count"]) / np.bincount(article, np.square(counts, dtype=float)))
+    articles, values = (nest(pa.array(flat), np.bincount(word)) for flat in (article, counts * scale[article]))
+    block = np.full(len(articles), texts["block"][0].as_py(), np.int32)
+    return pa.table({"block": block, "word": encoded.dictionary, "articles": articles, "values": values})
+
+
+def _solver(word_gram: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def solve_block(counts: pa.Table, sent: pa.Table) -> pa.Table:
+        """With W the articles' weights: a row of X'W for each word, and a row of W'W for each topic."""
+        factor = to_matrix(sent["weights"].take(pc.index_in(counts["word"], sent["asked"])))
+        word = np.repeat(np.arange(counts.num_rows), to_numpy(pc.list_value_length(counts["articles"])))
+        article, value = (to_numpy(pc.list_flatten(counts[name])) for name in ("articles", "values"))
+        weights = nonnegative_least_squares(word_gram, _sparse_product(article, word, value, factor), ENCODING_STEPS)
+        by_word = {"word": counts["word"], "overlap": to_lists(_sparse_product(word, article, value, weights))}
+        by_topic = {"topic": np.arange(len(word_gram)), "overlap": to_lists(weights.T @ weights)}
+        return pa.concat_tables([pa.table(by_word), pa.table(by_topic)], promote_options="default")
+
+    return solve_block
+
+
+def _solve_words(sums: DataFrame, n_topics: int) -> tuple[DataFrame, np.ndarray]:
+    """The words' next ``weights`` beside their summed ``overlap``, and the articles' Gram matrix."""
+    overlap = array_of(f"sum(overlap[{topic}])" for topic in range(n_topics)).alias("overlap")
+    lines = F.collect_list(F.when(F.col("word").isNull(), F.struct("topic", "overlap")))
+    totals, seen = checkpoint_measured(sums.groupBy("word", "topic").agg(overlap), gram=F.sort_array(lines)["overlap"])
+    gram = np.array(seen["gram"])
+    solved = map_matrix("overlap", partial(nonnegative_least_squares, gram, steps=ENCODING_STEPS))
+    return totals.where(F.col("word").isNotNull()).select("word", solved.alias("weights"), "overlap"), gram
+
+
+def _word_products(factor: DataFrame, n_topics: int) -> tuple[np.ndarray, float]:
+    """The words' Gram matrix, and the sum of their weights times their overlaps."""
+    products = fold(factor.select("weights", "overlap"), lambda own, overlap: (own.T @ own, np.vdot(own, overlap)))
+    return products or (np.eye(n_topics), 0.0)
+
+
+def _sparse_product(row: np.ndarray, column: np.ndarray, value: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The sparse matrix with these entries, none of whose rows is empty, times a dense one."""
+    return np.column_stack([np.bincount(row, line[column] * value) for line in dense.T])

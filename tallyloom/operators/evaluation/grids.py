@@ -1,5 +1,6 @@
 """Evenly spaced grids over two features, for mapping what a model decides where."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -46,9 +47,13 @@ class Grid:
 def probe_line(rows: DataFrame, size: int) -> DataFrame:
     """A feature table of ``size`` evenly spaced points over the range of a table with one feature."""
     stats = feature_stats(rows)
-    (low,), (high,) = stats.minimum, stats.maximum
-    place = float(low) + F.col("id") * float(high - low) / max(1, size - 1)
-    return with_features(rows.sparkSession.range(size if stats.rows else 0), F.array(place), 1)
+    return points_between(rows.sparkSession, stats.minimum, stats.maximum, size if stats.rows else 0)
+
+
+def points_between(spark: SparkSession, start: Sequence[float], end: Sequence[float], size: int) -> DataFrame:
+    """A feature table of evenly spaced points on a line, ends included. Any model can score it for a cross-section."""
+    places = [float(low) + F.col("id") * float(high - low) / max(1, size - 1) for low, high in zip(start, end)]
+    return with_features(spark.range(size), F.array(*places), len(places))
 
 
 def region_runs(points: DataFrame, region: str) -> DataFrame:

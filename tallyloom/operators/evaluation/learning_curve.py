@@ -5,8 +5,11 @@ are factored in pieces, keyed by ``kind``, ``fold`` and ``step``, and every trai
 
 - a 'band' holds the rows of a fold that all other folds train on from that step on, and a last band holds the rest;
 - a 'fringe' holds the few further rows that the training set of one fold reaches at one step.
+
+Where the pieces begin and end is worked out from ids and folds alone.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -19,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.functions.arrays import positions_by_key, to_numpy
 from tallyloom.operators.models.linear import LinearModel, Terms, combine_by_key, combine_present
-from tallyloom.parallel.passes import columns_of
+from tallyloom.parallel.passes import FAN_IN, columns_of
 from tallyloom.parallel.ranks import with_range_buckets, with_rank
 from tallyloom.parallel.workspace import checkpoint, checkpoint_measured
 
@@ -37,11 +40,11 @@ def learning_curve(
     At each step, a fold is scored by models fitted on the lowest ids outside it: as many as that step's share of the
     smallest full training set. ``shares`` ascend. ``penalties`` gives each model's name and its ridge penalty, or 0.
     """
-    overall = with_rank(with_range_buckets(folded, "id").withColumn("range", F.col("bucket")), ["id"])
-    overall = checkpoint(overall.selectExpr("features", "label", "fold", "rank place", "range bucket"))
+    keys = with_range_buckets(folded.select("id", "fold"), "id").withColumn("range", F.col("bucket"))
+    overall = checkpoint(with_rank(keys, ["id"]).selectExpr("id", "fold", "rank place", "range bucket"))
     ranked, seen = checkpoint_measured(with_rank(overall, ["place"], ["fold"]), rows=F.count("*"), fold=F.max("total"))
     sizes = np.array([int((seen["rows"] - (seen["fold"] or 0)) * share) for share in shares])
-    pieces = _factor_pieces(ranked, seen["rows"], terms, _training_ends(ranked, n_folds, sizes))
+    pieces = _factor_pieces(folded, seen["rows"], terms, *_cuts(ranked, _training_ends(ranked, n_folds, sizes)))
 
     by_fold = pieces.repartitionById(n_folds, "fold").groupBy("fold")
     grown = by_fold.applyInArrow(lambda table: _accumulate_bands(table, terms, len(shares)), pieces.schema)
@@ -60,10 +63,19 @@ def _training_ends(ranked: DataFrame, n_folds: int, sizes: np.ndarray) -> np.nda
     return sizes + skipped.cumsum(axis=1)[:, :-1]
 
 
-def _factor_pieces(ranked: DataFrame, n_rows: int, terms: Terms, ends: np.ndarray) -> DataFrame:
-    shared_ends, farthest = ends.min(axis=0), ends.max(axis=0)
+def _cuts(ranked: DataFrame, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending ids at which any training set ends, and the ends counted in the stretches between those ids."""
+    places, numbers = np.unique(ends, return_inverse=True)
+    ids = ranked.where(f"place IN ({', '.join(map(str, places))})").select("id").toArrow()
+    return np.sort(to_numpy(ids["id"])), numbers + 1
+
 
-    def by_key(points: np.ndarray, labels: np.ndarray, folds: np.ndarray, places: np.ndarray) -> Iterator[tuple]:
+def _factor_pieces(folded: DataFrame, n_rows: int, terms: Terms, cuts: np.ndarray, ends: np.ndarray) -> DataFrame:
+    """At most ``FAN_IN`` factors for each piece. This is the only shuffle of the features."""
+    shared_ends, farthest, schema = ends.min(axis=0), ends.max(axis=0), from_arrow_schema(PIECES)
+
+    def by_key(points: np.ndarray, labels: np.ndarray, folds: np.ndarray, ids: np.ndarray) -> Iterator[tuple]:
+        places = np.searchsorted(cuts, ids, side="right")
         bands = np.searchsorted(shared_ends, places, side="right")
         for some in positions_by_key(folds, bands):
             yield ("band", folds[some[0]], bands[some[0]]), terms.factor(points[some], labels[some])
@@ -78,10 +90,17 @@ def _factor_pieces(ranked: DataFrame, n_rows: int, terms: Terms, ends: np.ndarra
             factors = combine_by_key(factors, dict(by_key(*columns_of(batch))))
         yield from _to_table(factors).to_batches()
 
+    def merge(table: pa.Table) -> pa.Table:
+        return _to_table(_from_table(table, terms)).append_column("slot", table["slot"][:1])
+
     # A task takes a range of ids, so it touches few bands and hands on few factors.
-    n_tasks = max(ranked.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
-    in_ranges = ranked.repartitionById(n_tasks, (F.col("place") / max(1, n_rows) * n_tasks).cast("int"))
-    return in_ranges.select("features", "label", "fold", "place").mapInArrow(factor_task, from_arrow_schema(PIECES))
+    n_tasks = max(folded.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
+    in_ranges = folded.select("features", "label", "fold", "id").repartitionByRange(n_tasks, "id")
+    pieces = in_ranges.mapInArrow(factor_task, schema).withColumn("slot", F.spark_partition_id().cast("bigint"))
+    while n_tasks > FAN_IN:
+        siblings = pieces.withColumn("slot", F.expr(f"slot DIV {FAN_IN}")).groupBy("kind", "fold", "step", "slot")
+        pieces, n_tasks = siblings.applyInArrow(merge, pieces.schema), math.ceil(n_tasks / FAN_IN)
+    return pieces.drop("slot")
 
 
 def _accumulate_bands(table: pa.Table, terms: Terms, n_steps: int) -> pa.Table:

@@ -5,13 +5,15 @@ in this package share their passes between settings instead, and are much faster
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -50,28 +52,39 @@ def fit_chain(rows: DataFrame, *fits: Callable[[DataFrame], Model]) -> Chain:
     return Chain(steps)
 
 
-def cross_validate(folded: DataFrame, n_folds: int, fit: Callable[..., Model], score: Column, **setting: Any) -> list:
-    """For each ``fold``, an aggregate such as ``metrics.accuracy()`` of a model fitted on the other folds."""
-    scores = []
-    for fold in range(n_folds):
-        held_out = F.col("fold") == fold
-        scores.append(fit(folded.where(~held_out), **setting).transform(folded.where(held_out)).agg(score).first()[0])
-    return scores
-
-
 def grid_search(
-    folded: DataFrame, n_folds: int, fit: Callable[..., Model], grid: Mapping[str, Sequence], score: Column
+    folded: DataFrame,
+    n_folds: int,
+    fit: Callable[..., Model],
+    grid: Mapping[str, Sequence],
+    score: Column,
+    parallelism: int = 5,
 ) -> Selection:
-    """Cross-validate ``fit(rows, **setting)`` for every combination of the grid's values.
+    """Cross-validate ``fit(rows, **setting)`` for every combination of the grid's values, ``parallelism`` at a time.
 
-    The setting with the highest mean score wins, and the earlier one on a tie. A fold without a score is left out.
+    ``score`` is an aggregate such as ``metrics.accuracy()``. Besides the setting, a row of scores has ``fold, n_rows,
+    score, mean_score, is_best``. The highest mean wins, and the earlier setting on a tie. A fold without a score is
+    left out of the mean.
     """
     settings = [dict(zip(grid, values)) for values in product(*grid.values())]
-    results = [cross_validate(folded, n_folds, fit, score, **setting) for setting in settings]
-    best = settings[np.ma.masked_invalid(np.array(results, float)).mean(axis=1).round(14).argmax()]
-    records = [
-        {**setting, "fold": fold, "score": value}
-        for setting, values in zip(settings, results)
-        for fold, value in enumerate(values)
-    ]
-    return Selection(folded.sparkSession.createDataFrame(pa.Table.from_pylist(records)), best, fit(folded, **best))
+    sides = [(folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)) for fold in range(n_folds)]
+
+    @inheritable_thread_target(folded.sparkSession)
+    def assess(trial: tuple) -> Row:
+        setting, (fitted, held_out) = trial
+        return fit(fitted, **setting).transform(held_out).agg(F.count("*"), score).first()
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        results = np.array(list(pool.map(assess, product(settings, sides))), float)
+    n_rows, scores = results.T
+    means = np.ma.masked_invalid(scores.reshape(-1, n_folds)).mean(axis=1).round(14)
+    numbers, folds = np.divmod(np.arange(len(results), dtype=np.int32), n_folds)
+    columns = {name: [settings[number][name] for number in numbers] for name in grid} | {
+        "fold": folds,
+        "n_rows": n_rows.astype(np.int64),
+        "score": pa.array(scores, from_pandas=True),
+        "mean_score": pa.array(means.filled(np.nan)[numbers], from_pandas=True),
+        "is_best": numbers == means.argmax(),
+    }
+    best = settings[means.argmax()]
+    return Selection(folded.sparkSession.createDataFrame(pa.table(columns)), best, fit(folded, **best))

@@ -1,76 +1,101 @@
-"""Fully grown classification trees, and the feature importances that they give.
+"""Classification trees without a depth limit.
 
-Such a tree has about as many nodes as there are rows, so only its crown is grown level by level. Each branch that is
-small enough is finished exactly in a task of its own, and its splits stay in a table (as in PLANET, Panda et al. 2009).
-``pyspark.ml``'s tree stops at depth 30, holds all nodes in one process and prunes splits whose leaves agree.
+Such a tree has about as many nodes as there are rows, so it stays in tables. Its crown is grown level by level, and
+each branch that is small enough is finished exactly in one task (as in PLANET, Panda et al. 2009). ``pyspark.ml``'s
+tree stops at depth 30, holds all nodes in one process and prunes splits whose leaves agree.
 """
 
+from dataclasses import dataclass, replace
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyloom.functions.arrays import to_matrix, to_numpy
-from tallyloom.operators.features import classes_of, width_of
-from tallyloom.operators.models.trees import ROWS_PER_BLOCK, DecisionTree, bin_edges, gini_gains, grow
-from tallyloom.parallel.passes import CachedBlocks
-from tallyloom.parallel.skew import lookup_join
+from tallyloom.operators.features import width_of
+from tallyloom.operators.models.crown import NODE_SCHEMA, Level, gini_gains, grow_crown, threshold_between
+from tallyloom.operators.models.trees import find_leaves
+from tallyloom.parallel.skew import HotKeys, lookup_join
 from tallyloom.parallel.small import local_table
-from tallyloom.parallel.workspace import checkpoint
+from tallyloom.parallel.workspace import checkpoint, shuffle_width
+
+BRANCH_ROWS = 5_000
+
+
+@dataclass(frozen=True)
+class FullTree:
+    """``table`` has every node. Those where the crown ends, and all below them, name that end as their ``branch``."""
 
-MIN_BRANCH_ROWS = 1_000
-BRANCH_ROWS = 100_000
-MAX_BRANCHES = 1 << 18
+    classes: list[int]
+    width: int
+    levels: list[Level]
+    table: DataFrame
 
-SPLIT_SCHEMA = "feature int, threshold double, gain double"
+    def nodes(self) -> DataFrame:
+        """``path, feature, threshold, gain, class_counts``. A row goes left if its feature is at most the threshold."""
+        class_counts = F.map_from_arrays(F.lit(self.classes).cast("array<int>"), "counts").alias("class_counts")
+        return self.table.select("path", "feature", "threshold", "gain", class_counts)
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``leaf_path`` and its leaf's commonest class as ``predicted``. An empty tree gives none."""
+        classes, placed = np.array(self.classes, np.int32), rows.withColumn("path", F.lit(""))
+        schema = StructType([*rows.schema, *StructType.fromDDL("leaf_path string, predicted int")])
+        nothing = to_arrow_schema(schema).empty_table()
 
-def full_tree_splits(rows: DataFrame) -> DataFrame:
-    """``feature, threshold, gain`` for each split of a tree grown until every leaf is pure or holds one place."""
-    distinct = checkpoint(rows.groupBy("features", "label").agg(F.count("*").alias("weight")))
-    crown = _grow_crown(distinct)
-    spark, classes = rows.sparkSession, crown.classes
-    above = local_table(spark, ((n.feature, n.threshold, n.gain) for n in crown.nodes if n.left), SPLIT_SCHEMA)
+        def finish(arrived: pa.Table, nodes: pa.Table) -> pa.Table:
+            if not (arrived.num_rows and nodes.num_rows):
+                return nothing
+            nodes = nodes.append_column("depth", pc.binary_length(nodes["path"]))
+            nodes = nodes.sort_by([("depth", "ascending"), ("path", "ascending")])
+            left = pc.index_in(pc.binary_join_element_wise(nodes["path"], "L", ""), nodes["path"])
+            splits = (to_numpy(column.fill_null(0)) for column in (left, nodes["feature"], nodes["threshold"]))
+            leaves = find_leaves(*splits, to_matrix(arrived["features"]))
+            verdict = [nodes["path"].take(leaves), classes[to_matrix(nodes["counts"]).argmax(axis=1)[leaves]]]
+            return pa.table([*arrived.drop(["path", "salt"]).columns, *verdict], nothing.column_names)
 
-    leaves = [position for position, node in enumerate(crown.nodes) if node.is_open]
-    branches = local_table(spark, enumerate(leaves), "branch int, leaf int")
-    routed = lookup_join(distinct.withColumn("leaf", crown.leaf_position()), branches, ["leaf"])
-    by_branch = routed.repartitionById(max(1, len(leaves)), "branch").groupBy("branch")
-    return by_branch.applyInArrow(lambda table: _finish_branch(table, classes), SPLIT_SCHEMA).unionByName(above)
+        for depth, level in enumerate(self.levels[:-1], start=1):
+            placed = level.descend(placed, depth).drop("box")
+        crowded = HotKeys.of(placed, ["path"])
+        branches = replace(crowded, columns=["branch"]).copy(self.table.where(F.col("branch").isNotNull()))
+        by_branch = crowded.deal(placed).groupBy("path", "salt")
+        return by_branch.cogroup(branches.groupBy("branch", "salt")).applyInArrow(finish, schema)
 
+    def importances(self) -> DataFrame:
+        """Each feature's share of all gains, by ``pos``. All are 0 if nothing was split."""
+        gains = dict(self.table.where("feature IS NOT NULL").groupBy("feature").agg(F.sum("gain")).collect())
+        total = sum(gains.values()) or 1
+        shares = ((pos, gains.get(pos, 0) / total) for pos in range(self.width))
+        return local_table(self.table.sparkSession, shares, "pos int, importance double")
 
-def feature_importances(rows: DataFrame) -> DataFrame:
-    """Each feature's share of all gains in a fully grown tree, by ``pos``. All are 0 if nothing can be split."""
-    gains = dict(full_tree_splits(rows).groupBy("feature").agg(F.sum("gain")).collect())
-    total = sum(gains.values()) or 1
-    shares = ((pos, gains.get(pos, 0) / total) for pos in range(width_of(rows)))
-    return local_table(rows.sparkSession, shares, "pos int, importance double")
 
+def fit_full_tree(rows: DataFrame, branch_rows: int = BRANCH_ROWS) -> FullTree:
+    """Grow a tree until every leaf is pure or holds one place.
 
-def _grow_crown(distinct: DataFrame) -> DecisionTree:
-    """Split until every impure leaf has few enough distinct rows for one task."""
-    crown = DecisionTree(classes_of(distinct))
-    with CachedBlocks(distinct, block_rows=ROWS_PER_BLOCK) as blocks:
-        limit = max(MIN_BRANCH_ROWS, min(BRANCH_ROWS, blocks.rows // 3), blocks.rows // MAX_BRANCHES)
-        edges = bin_edges(distinct, blocks.rows)
-        # A large node may lie within a single bin of every feature. It then gets finer bins, drawn from its own rows.
-        while grow(crown, blocks, edges, lambda node: node.rows > limit):
-            large = [position for position, node in enumerate(crown.nodes) if node.is_open and node.rows > limit]
-            if not large:
-                break
-            unfinished = distinct.where(crown.leaf_position().isin(large))
-            edges = bin_edges(unfinished, sum(crown.nodes[position].rows for position in large))
-    return crown
+    A node of up to ``branch_rows`` distinct rows is split at the best of all thresholds, and a larger one at the best
+    of its bins, whatever the size of the table.
+    """
+    crown = grow_crown(rows, branch_rows=branch_rows)
+    classes, nodes = crown.classes, crown.nodes()
+    unfinished = lookup_join(crown.rows.drop("box"), nodes.where("is_branch").select("path"), ["path"])
+    by_branch = unfinished.repartition(shuffle_width(rows.sparkSession), "path").groupBy("path")
+    below = by_branch.applyInArrow(lambda table: _finish_branch(table, classes), f"{NODE_SCHEMA}, branch string")
+    above = nodes.where("NOT is_branch").drop("is_branch").withColumn("branch", F.expr("nvl2(feature, NULL, path)"))
+    return FullTree(classes, width_of(rows), crown.levels, checkpoint(below.unionByName(above)))
 
 
 def _finish_branch(table: pa.Table, classes: list[int]) -> pa.Table:
-    """The splits of the exact tree over one branch's rows."""
-    values = to_matrix(table["features"]).T
+    """The nodes of the exact tree over one branch's rows."""
+    values, branch = to_matrix(table["features"]).T, table["path"][0].as_py()
     weights = (to_numpy(table["label"])[:, None] == classes) * to_numpy(table["weight"])[:, None].astype(float)
-    splits, pending = [], [np.argsort(values, axis=1)]
+    nodes, n_splits, pending = [], 0, [(branch, np.argsort(values, axis=1))]
     while pending:
-        order = pending.pop()
+        path, order = pending.pop()
         below, ordered = weights[order].cumsum(axis=1), np.take_along_axis(values, order, axis=1)
+        nodes.append({"path": path, "counts": below[0, -1].astype(np.int64), "branch": branch})
         if np.count_nonzero(below[0, -1]) < 2:
             continue
         gains = np.where(ordered[:, :-1] < ordered[:, 1:], gini_gains(below[:, :-1], below[0, -1]), -1)
@@ -79,10 +104,12 @@ def _finish_branch(table: pa.Table, classes: list[int]) -> pa.Table:
             continue
         # Small nodes often have equally good splits on several features. Taking turns favours none of them.
         tied = np.flatnonzero(best >= best.max() * (1 - 1e-12))
-        feature = tied[len(splits) % len(tied)]
-        threshold = ordered[feature, gains[feature].argmax()]
-        splits.append({"feature": feature, "threshold": threshold, "gain": best[feature]})
+        feature, n_splits = tied[n_splits % len(tied)], n_splits + 1
+        threshold = threshold_between(*ordered[feature, gains[feature].argmax() :][:2])
+        nodes[-1] |= {"feature": feature, "threshold": threshold, "gain": best[feature]}
         goes_left = values[feature, order] <= threshold
-        pending += [order[side].reshape(len(values), -1) for side in (goes_left, ~goes_left)]
-    schema = pa.schema({"feature": pa.int32(), "threshold": pa.float64(), "gain": pa.float64()})
-    return pa.Table.from_pylist(splits, schema)
+        sides = {"L": goes_left, "R": ~goes_left}
+        pending += [(path + turn, order[side].reshape(len(values), -1)) for turn, side in sides.items()]
+    kinds = [pa.string(), pa.list_(pa.int64()), pa.int32(), pa.float64(), pa.float64(), pa.string()]
+    names = ["path", "counts", "feature", "threshold", "gain", "branch"]
+    return pa.Table.from_pylist(nodes, pa.schema(zip(names, kinds)))

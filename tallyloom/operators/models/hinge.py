@@ -10,24 +10,24 @@ from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from tallyloom.functions.arrays import chunks
 from tallyloom.parallel.passes import CachedBlocks
 
 log = logging.getLogger(__name__)
 
 TOLERANCE = 0.002
 MAX_NEWTON_STEPS = 200
-CURVATURES_PER_PASS = 1 << 20
+CURVATURES_PER_PASS = 1 << 22
 BACKTRACK = 0.3
 SHARPENING = 0.5
 
-ROUGH_SOFTNESS = 0.25
-ROUGH_PASSES = 15
-FINISHING_PASSES = 4
+SOFTNESS = 0.25
+SMOOTH_TOLERANCE = 1e-4
+CALM_PASSES = 3
+MAX_SMOOTH_PASSES = 2_000
 HISTORY = 12
 
 Problems = Callable[..., Iterable[tuple[np.ndarray, np.ndarray]]]
@@ -35,6 +35,19 @@ Problems = Callable[..., Iterable[tuple[np.ndarray, np.ndarray]]]
 with +1, -1, or 0 for a row that the model does not see. The models of all pairs are numbered consecutively."""
 
 
+class Fit(NamedTuple):
+    """A line of weights for each model, and whether that model met its tolerance."""
+
+    weights: np.ndarray
+    converged: np.ndarray
+
+    def reported(self) -> Self:
+        """Log a warning unless all models converged."""
+        if not self.converged.all():
+            log.warning("%d of %d classifiers did not converge", (~self.converged).sum(), len(self.converged))
+        return self
+
+
 class _Sums(NamedTuple):
     """What a Newton pass sums over one model's rows. ``drift`` is how the gradient changes with the softness."""
 
@@ -75,7 +88,7 @@ class _Descent:
             self.softness *= SHARPENING
 
 
-def fit_precisely(blocks: CachedBlocks, problems: Problems, costs: np.ndarray, width: int) -> np.ndarray:
+def fit_precisely(blocks: CachedBlocks, problems: Problems, costs: np.ndarray, width: int) -> Fit:
     """Weights for a few models, each within about the share ``TOLERANCE`` of its least sharp objective.
 
     Newton steps follow the optimum while the softness is halved. A pass sums a square matrix of ``width`` per model.
@@ -89,36 +102,62 @@ def fit_precisely(blocks: CachedBlocks, problems: Problems, costs: np.ndarray, w
         trials = [(number, model.weights + model.step, model.softness) for number, model in running]
         for (number, model), sums in zip(running, blocks.fold(partial(_newton_sums, problems, trials))):
             model.advance(_Sums(*(costs[number] * total for total in sums)))
-    if unfinished := sum(not model.done for model in models):
-        log.warning("%d of %d classifiers did not converge", unfinished, len(models))
-    return np.array([model.weights for model in models]).reshape(len(models), width)
+    weights = np.array([model.weights for model in models]).reshape(len(models), width)
+    return Fit(weights, np.array([model.done for model in models], bool)).reported()
 
 
-def fit_roughly(stages: Sequence[CachedBlocks], problems: Problems, costs: np.ndarray, width: int) -> np.ndarray:
-    """Weights for hundreds of models, close enough to compare their accuracy.
+class SmoothDescent:
+    """Hundreds of models on their way to the optimum at a fixed ``SOFTNESS``, by L-BFGS.
 
-    This is L-BFGS at a fixed softness, scaled by the curvature's diagonal. A pass sums only two vectors per model.
+    A pass sums only one vector per model, and only for the models that are still ``running``. A model has converged
+    once ``CALM_PASSES`` accepted steps in a row neither gained nor promised more than a share ``tolerance`` of its
+    objective. ``spreads`` are the mean squares of the design's columns, which should be uncorrelated.
     """
-    penalised, history = np.arange(width) > 0, deque(maxlen=HISTORY)
-    weights, gradient = np.zeros((2, len(costs), width))
-    for blocks, passes in zip(stages, (ROUGH_PASSES, FINISHING_PASSES) if len(costs) else ()):
-        cost = costs * stages[-1].rows / blocks.rows
-        value, step = np.full(len(costs), np.inf), np.zeros_like(weights)
-        for _ in range(passes):
-            trial = weights + step
-            loss, slope, diagonal = blocks.fold(partial(_gradient_sums, problems, trial.astype(np.float32)))
-            new_value = np.square(trial[:, 1:]).sum(axis=1) / 2 + cost * loss
-            new_gradient = penalised * trial + cost[:, None] * slope
-
-            better = new_value <= value
-            history.append((step * better[:, None], (new_gradient - gradient) * better[:, None]))
-            weights[better], gradient[better], value[better] = trial[better], new_gradient[better], new_value[better]
-            direction = _quasi_newton(gradient, penalised + 1e-6 + cost[:, None] * diagonal, history)
-            step = np.where(better[:, None], direction, BACKTRACK * step)
-    return weights
-
-
-def _soft_hinge(margins: np.ndarray, sides: np.ndarray, softness: float) -> tuple[np.ndarray, ...]:
+
+    def __init__(self, costs: np.ndarray, spreads: np.ndarray, tolerance: float = SMOOTH_TOLERANCE):
+        self._costs, self._spreads, self._tolerance = costs, spreads, tolerance
+        self._weights, self._gradient, self._step = np.zeros((3, len(costs), len(spreads)))
+        self._value, self._calm = np.full(len(costs), np.inf), np.zeros(len(costs), int)
+        self._history = deque(maxlen=HISTORY)
+
+    @property
+    def running(self) -> np.ndarray:
+        """The numbers of the models that have not converged."""
+        return np.flatnonzero(self._calm < CALM_PASSES)
+
+    @property
+    def trial(self) -> np.ndarray:
+        """The weights at which the next pass has to evaluate the running models."""
+        return (self._weights + self._step)[self.running]
+
+    def advance(self, loss: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> None:
+        """Accept or shorten each step, given the trial's summed loss, its gradient and its summed second derivative."""
+        models, trial, penalised = self.running, self.trial, np.arange(len(self._spreads)) > 0
+        value = np.square(trial[:, 1:]).sum(axis=1) / 2 + self._costs[models] * loss
+        gradient = penalised * trial + self._costs[models, None] * slope
+        gain = self._value[models] - value
+        better = gain >= 0
+
+        accepted, (move, change) = models[better], np.zeros((2, *self._weights.shape))
+        move[accepted], change[accepted] = self._step[accepted], gradient[better] - self._gradient[accepted]
+        self._history.append((move, change))
+        self._weights[accepted], self._gradient[accepted] = trial[better], gradient[better]
+        self._value[accepted] = value[better]
+
+        diagonal = penalised + 1e-6 + np.outer(self._costs[accepted] * bend[better], self._spreads)
+        history = [(move[accepted], change[accepted]) for move, change in self._history]
+        self._step[models] *= BACKTRACK
+        self._step[accepted] = _quasi_newton(gradient[better], diagonal, history)
+        promised = -np.einsum("ij,ij->i", gradient[better], self._step[accepted])
+        is_calm = np.maximum(gain[better], promised) <= self._tolerance * (value[better] + self._costs[accepted])
+        self._calm[accepted] = (self._calm[accepted] + 1) * is_calm
+
+    def result(self) -> Fit:
+        """The best weights so far."""
+        return Fit(self._weights, self._calm >= CALM_PASSES).reported()
+
+
+def soft_hinge(margins: np.ndarray, sides: np.ndarray, softness: float) -> tuple[np.ndarray, ...]:
     """Each row's shortfall from the margin, and the softened loss with its first and second derivative."""
     seen = np.abs(sides)
     shortfall = 1 - sides * margins
@@ -134,7 +173,7 @@ def _newton_sums(problems: Problems, trials: Sequence[tuple], *block: np.ndarray
     by_model, sums = [(design, sides) for design, lines in problems(*block) for sides in lines], []
     for number, weights, softness in trials:
         design, sides = by_model[number]
-        shortfall, soft_loss, pull, bend = _soft_hinge(design @ weights, sides, softness)
+        shortfall, soft_loss, pull, bend = soft_hinge(design @ weights, sides, softness)
         loss = np.abs(sides) @ np.maximum(shortfall, 0)
         gradient, drift = np.stack([-sides * pull, sides * bend * shortfall]) @ design
         # Rows far from the margin add next to nothing to the curvature, which is by far the costliest sum.
@@ -144,19 +183,7 @@ def _newton_sums(problems: Problems, trials: Sequence[tuple], *block: np.ndarray
     return sums
 
 
-def _gradient_sums(problems: Problems, weights: np.ndarray, *block: np.ndarray) -> tuple[np.ndarray, ...]:
-    loss, slope, diagonal, models = np.zeros(len(weights)), np.zeros_like(weights), np.zeros_like(weights), slice(0, 0)
-    for design, sides in problems(*block):
-        models, used = slice(models.stop, models.stop + len(sides)), slice(design.shape[1])
-        for part, seen in zip(chunks(design, 4 * len(sides)), chunks(sides.T, 4 * len(sides))):
-            _, soft_loss, pull, bend = _soft_hinge(part @ weights[models, used].T, seen, ROUGH_SOFTNESS)
-            loss[models] += soft_loss.sum(axis=0)
-            slope[models, used] -= (seen * pull).T @ part
-            diagonal[models, used] += bend.T @ np.square(part)
-    return loss, slope, diagonal
-
-
-def _quasi_newton(gradient: np.ndarray, diagonal: np.ndarray, history: deque) -> np.ndarray:
+def _quasi_newton(gradient: np.ndarray, diagonal: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
     """The two-loop recursion of L-BFGS (Nocedal 1980), for one model per row."""
 
     def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from tallyloom.operators.features import width_of
 
 # With one class only, the best intercept is infinite. This one gives the same probabilities to double precision.
 CERTAIN_MARGIN = 40.0
+MAX_PASSES = 300
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,7 @@ class Hyperplane:
 
     weights: np.ndarray
     intercept: float
+    converged: bool = True
 
     def margin(self) -> Column:
         """The intercept plus the weighted sum of a row's features."""
@@ -46,8 +48,8 @@ def fit_logistic(rows: DataFrame, c: float = 1.0) -> LogisticModel:
         return LogisticModel(np.zeros(width_of(rows)), 0.0)
     # Spark averages the loss where this sums it, and would by default penalise the weights of standardised features.
     estimator = LogisticRegression(
-        family="binomial", regParam=1 / (c * n_rows), standardization=False, tol=1e-9, maxIter=300
+        family="binomial", regParam=1 / (c * n_rows), standardization=False, tol=1e-9, maxIter=MAX_PASSES
     )
     fitted = estimator.fit(rows.select(array_to_vector("features").alias("features"), "label"))
     intercept = np.nan_to_num(fitted.intercept, posinf=CERTAIN_MARGIN, neginf=-CERTAIN_MARGIN)
-    return LogisticModel(fitted.coefficients.toArray(), float(intercept))
+    return LogisticModel(fitted.coefficients.toArray(), float(intercept), fitted.summary.totalIterations < MAX_PASSES)

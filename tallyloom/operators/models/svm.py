@@ -1,10 +1,4 @@
-"""Soft-margin support-vector classifiers, linear and with a Gaussian kernel.
-
-An exact kernel solver needs the kernel between all pairs of rows. Here each row is instead described by its kernel
-values at a few hundred landmarks (the Nyström method, Williams and Seeger 2001), and a linear classifier is trained on
-all rows in that description. With a wide kernel this is practically exact. A kernel so narrow that the landmarks do
-not cover the rows gives a smoother model than the exact one; ``KernelMap.coverage`` tells when.
-"""
+"""Soft-margin support-vector classifiers: linear ones, and linear ones on the coordinates of a ``KernelMap``."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,18 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import chunks, distances_to, to_matrix
+from tallyloom.functions.arrays import to_matrix
 from tallyloom.operators.features import classes_of, width_of
 from tallyloom.operators.models.hinge import fit_precisely
+from tallyloom.operators.models.kernel_map import KernelAccuracy, KernelMap, fit_kernel_maps
 from tallyloom.operators.models.logistic import Hyperplane
-from tallyloom.operators.sampling import layout_sample
 from tallyloom.parallel.generators import computed_once
 from tallyloom.parallel.passes import CachedBlocks
 
 MAX_CLASSES = 64
-MAX_LANDMARKS = 256
-LANDMARK_CANDIDATES = 2_000
-UNCOVERED_SHARE = 1e-6
 MARGIN_TOLERANCE = 1e-3
 
 
@@ -47,7 +38,7 @@ def fit_linear_svms(rows: DataFrame, costs: Sequence[float]) -> list[Hyperplane]
             return [(np.insert(points - mean, 0, 1, axis=1), np.tile(2.0 * labels - 1, (n_models, 1)))]
 
         fitted = fit_precisely(blocks, problems, np.array(costs, float), width + 1)
-    return [Hyperplane(weights[1:], weights[0] - weights[1:] @ mean) for weights in fitted]
+    return [Hyperplane(weights[1:], weights[0] - weights[1:] @ mean, bool(done)) for weights, done in zip(*fitted)]
 
 
 def assess_hyperplanes(rows: DataFrame, planes: Sequence[Hyperplane], costs: Sequence[float]) -> DataFrame:
@@ -68,51 +59,6 @@ def assess_hyperplanes(rows: DataFrame, planes: Sequence[Hyperplane], costs: Seq
     return rows.agg(F.array(*assessments).alias("planes")).select(F.inline("planes"))
 
 
-@dataclass(frozen=True)
-class KernelMap:
-    """Coordinates in which dot products approximate ``exp(-gamma * squared distance)``, after a constant 1."""
-
-    gamma: float
-    landmarks: np.ndarray
-    projection: np.ndarray
-    offset: np.ndarray
-    coverage: float
-
-    @classmethod
-    def fit(cls, candidates: np.ndarray, gamma: float, max_landmarks: int = MAX_LANDMARKS, seed: int = 0) -> Self:
-        """Pick landmarks one by one where earlier ones cover least (randomly pivoted Cholesky, Chen et al. 2022)."""
-        random = np.random.default_rng(seed)
-        uncovered, coordinates, chosen = np.ones(len(candidates)), np.zeros((max_landmarks, len(candidates))), []
-        while len(chosen) < max_landmarks and uncovered.mean() > UNCOVERED_SHARE:
-            pick, known = random.choice(len(candidates), p=uncovered / uncovered.sum()), coordinates[: len(chosen)]
-            kernel = _gaussian(np.square(candidates - candidates[pick]).sum(axis=1), gamma)
-            coordinates[len(chosen)] = fresh = (kernel - known[:, pick] @ known) / np.sqrt(uncovered[pick])
-            uncovered = np.where(uncovered - fresh**2 > 1e-9, uncovered - fresh**2, 0)
-            chosen.append(pick)
-        coordinates = coordinates[: len(chosen)]
-        # Centring and turning to principal axes changes no model, but makes the optimisation better conditioned.
-        axes = np.linalg.eigh(np.atleast_2d(np.cov(coordinates, bias=True))).eigenvectors
-        projection = np.insert(np.linalg.solve(np.triu(coordinates[:, chosen]), axes), 0, 0, axis=1)
-        offset = np.insert(-coordinates.mean(axis=1) @ axes, 0, 1)
-        return cls(gamma, candidates[chosen], projection, offset, 1 - uncovered.mean())
-
-    @property
-    def width(self) -> int:
-        return len(self.offset)
-
-    def design(self, points: np.ndarray, precision: type = np.float64) -> np.ndarray:
-        """The points' coordinates, with the constant 1 in the first column."""
-        return self._mix(points, self.projection.astype(precision), self.offset.astype(precision))
-
-    def margins(self, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """``design(points) @ weights.T``, without forming the design."""
-        return self._mix(points, self.projection @ weights.T, weights @ self.offset)
-
-    def _mix(self, points: np.ndarray, matrix: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        squared = map(distances_to(self.landmarks), chunks(points, len(matrix)))
-        return np.concatenate([_gaussian(part.astype(matrix.dtype), self.gamma) @ matrix + offset for part in squared])
-
-
 @dataclass(frozen=True)
 class Duels:
     """One binary classifier per pair of classes, positive for the higher class. They vote; ties go to the lowest."""
@@ -147,15 +93,33 @@ class KernelSvm:
     kernel_map: KernelMap
     duels: Duels
     weights: np.ndarray
+    converged: bool = True
+
+    @classmethod
+    def fit(cls, blocks: CachedBlocks, kernel_map: KernelMap, duels: Duels, c: float) -> Self:
+        """Fit on blocks that begin with ``id``, ``features`` and ``label``."""
+
+        def problems(ids: np.ndarray, points: np.ndarray, labels: np.ndarray, *_: np.ndarray) -> list[tuple]:
+            return [(kernel_map.design(points), duels.sides(labels))]
+
+        fit = fit_precisely(blocks, problems, np.full(len(duels.signs), float(c)), kernel_map.width)
+        return cls(kernel_map, duels, fit.weights, bool(fit.converged.all()))
+
+    @classmethod
+    def untrained(cls, width: int) -> Self:
+        """The model of an empty table, which predicts 0."""
+        constant = KernelMap(1.0, np.zeros((1, width)), np.zeros((1, 1)), np.ones(1), np.ones(1), 0.0)
+        return cls(constant, Duels([0]), np.zeros((0, 1)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``predicted`` label and a ``decision`` value: the mean margin of that label over the others."""
+        scorer, duels = self.kernel_map.on_landmarks(self.weights), self.duels
 
         @F.arrow_udf("struct<predicted: int, decision: double>")
         def decide(features: pa.Array) -> pa.Array:
-            margins = self.kernel_map.margins(to_matrix(features), self.weights)
-            winner, classes = self.duels.winners(margins), np.array(self.duels.classes, np.int32)
-            decision = (margins * self.duels.signs.T[winner]).sum(axis=1) / max(1, len(classes) - 1)
+            margins = scorer.design(to_matrix(features))
+            winner, classes = duels.winners(margins), np.array(duels.classes, np.int32)
+            decision = (margins * duels.signs.T[winner]).sum(axis=1) / max(1, len(classes) - 1)
             return pa.StructArray.from_arrays([classes[winner], decision], ["predicted", "decision"])
 
         return computed_once(rows, "verdict", decide("features")).select(*rows.columns, "verdict.*")
@@ -166,31 +130,16 @@ class KernelSvm:
         return self.transform(rows).withColumn("margin", (2 * F.col("predicted") - 1) * decision).drop("decision")
 
 
-def landmark_candidates(rows: DataFrame, n_rows: int) -> np.ndarray:
-    """The sample of rows from which a ``KernelMap`` picks its landmarks."""
-    sample = layout_sample(rows.select("id", "features"), n_rows, LANDMARK_CANDIDATES)
-    return to_matrix(sample["features"]) if sample.num_rows else np.zeros((1, width_of(rows)))
-
-
-def fit_kernel_svm(rows: DataFrame, c: float, gamma: float, max_landmarks: int = MAX_LANDMARKS) -> KernelSvm:
+def fit_kernel_svm(rows: DataFrame, c: float, gamma: float, accuracy: KernelAccuracy = KernelAccuracy()) -> KernelSvm:
     """A classifier with the kernel ``exp(-gamma * squared distance)``, for any small set of integer labels."""
     duels = Duels.among(rows)
-    with CachedBlocks(rows.select("features", "label")) as blocks:
-        kernel_map = KernelMap.fit(landmark_candidates(rows, blocks.rows), gamma, max_landmarks)
-
-        def problems(points: np.ndarray, labels: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-            return [(kernel_map.design(points), duels.sides(labels))]
-
-        weights = fit_precisely(blocks, problems, np.full(len(duels.signs), float(c)), kernel_map.width)
-    return KernelSvm(kernel_map, duels, weights)
+    with CachedBlocks(rows.select("id", "features", "label")) as blocks:
+        if not blocks.rows:
+            return KernelSvm.untrained(width_of(rows))
+        return KernelSvm.fit(blocks, *fit_kernel_maps(blocks, [gamma], accuracy), duels, c)
 
 
 def support_vectors(scored: DataFrame) -> DataFrame:
     """``id, side, signed_margin`` for the rows with a label of 0 or 1 that lie on or inside the ``margin``."""
     signed = scored.selectExpr("id", "2 * label - 1 side", "(2 * label - 1) * margin signed_margin")
     return signed.where(F.col("signed_margin") <= 1 + MARGIN_TOLERANCE)
-
-
-def _gaussian(squared_distance: np.ndarray, gamma: float) -> np.ndarray:
-    """The kernel, kept from sinking into the denormal numbers on which matrix products crawl."""
-    return np.exp(np.maximum(-gamma * squared_distance, -30))

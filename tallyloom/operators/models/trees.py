@@ -1,80 +1,49 @@
-"""Classification trees that split by Gini impurity, grown one level per pass from class counts in quantile bins."""
+"""Classification trees of limited depth, which are small enough to be held as a model and applied in one scan."""
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import to_matrix
-from tallyloom.functions.vectors import array_of, literal
-from tallyloom.operators.features import classes_of
-from tallyloom.parallel.passes import CachedBlocks
-from tallyloom.parallel.small import local_table
-
-BINS = 256
-EDGE_SAMPLE_ROWS = 100_000
-COUNTS_PER_PASS = 1 << 20
-ROWS_PER_BLOCK = 10_000
+from tallyloom.operators.models.crown import grow_crown
+from tallyloom.parallel.small import collect_bounded, local_table
+
 MAX_NUMBERED_DEPTH = 30
+MAX_NODES = 1 << 18
 
 
-@dataclass
+@dataclass(frozen=True)
 class Node:
-    """``number`` is 1 for the root, and 2v and 2v + 1 for the children of v. ``left`` is a position in the tree."""
+    """``number`` is 1 for the root, and 2v and 2v + 1 for the children of v. A leaf has no feature or threshold."""
 
     number: int
-    rows: float = math.inf
-    counts: np.ndarray | None = None
+    counts: np.ndarray
     feature: int | None = None
     threshold: float | None = None
-    left: int | None = None
-    gain: float = 0.0
 
     @property
     def depth(self) -> int:
         return self.number.bit_length() - 1
 
-    @property
-    def is_open(self) -> bool:
-        """Whether this is a leaf that may hold more than one class."""
-        return self.left is None and (self.counts is None or np.count_nonzero(self.counts) > 1)
-
 
-@dataclass
+@dataclass(frozen=True)
 class DecisionTree:
-    """A row goes to a node's left child if its feature is at most the threshold, else to the node after that one."""
+    """Nodes by ascending number. A row goes to a node's first child if its feature is at most the threshold."""
 
     classes: list[int]
-    nodes: list[Node] = field(default_factory=lambda: [Node(1)])
+    nodes: list[Node]
 
     def router(self) -> Callable[[np.ndarray], np.ndarray]:
         """A function from points to the positions of their leaves. It holds only three flat arrays."""
-        left = np.array([node.left or 0 for node in self.nodes])
+        positions = {node.number: position for position, node in enumerate(self.nodes)}
+        left = np.array([positions.get(2 * node.number, 0) for node in self.nodes])
         feature = np.array([node.feature or 0 for node in self.nodes])
-        threshold = np.array([node.threshold or 0.0 for node in self.nodes])
-
-        def route(points: np.ndarray) -> np.ndarray:
-            at, moving = np.zeros(len(points), np.int32), np.arange(len(points))
-            while len(moving := moving[left[at[moving]] > 0]):
-                here = at[moving]
-                at[moving] = left[here] + (points[moving, feature[here]] > threshold[here])
-            return at
-
-        return route
-
-    def leaf_position(self) -> Column:
-        """Where in ``nodes`` a row's leaf is."""
-        route = self.router()
-
-        @F.arrow_udf("int")
-        def position(features: pa.Array) -> pa.Array:
-            return pa.array(route(to_matrix(features)))
-
-        return position("features")
+        return partial(find_leaves, left, feature, np.array([node.threshold or 0.0 for node in self.nodes]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``leaf_id``, which is the leaf's number, and its commonest class as ``predicted``."""
@@ -108,85 +77,21 @@ class DecisionTree:
 
 
 def fit_tree(rows: DataFrame, max_depth: int) -> DecisionTree:
-    """Grow a tree of at most ``max_depth`` levels of splits, in as many passes."""
+    """Grow a tree of at most ``max_depth`` levels of splits. The same rows give the same tree in any order."""
     if not 1 <= max_depth <= MAX_NUMBERED_DEPTH:
-        raise ValueError(f"max_depth must be from 1 to {MAX_NUMBERED_DEPTH}; full_tree_splits has no limit")
-    tree = DecisionTree(classes_of(rows))
-    with CachedBlocks(rows.select("features", "label", F.lit(1).alias("weight")), block_rows=ROWS_PER_BLOCK) as blocks:
-        grow(tree, blocks, bin_edges(rows, blocks.rows), lambda node: node.depth < max_depth)
-    return tree
-
-
-def bin_edges(rows: DataFrame, n_rows: int) -> np.ndarray:
-    """Each feature's candidate thresholds. A value common enough to repeat among them gets a bin to itself.
-
-    For a large table they are the quantiles of a sample. All rows are counted when choosing between them.
-    """
-    sample = rows.sample(fraction=min(1.0, EDGE_SAMPLE_ROWS / max(1, n_rows)), seed=0)
-    cells = sample.select(F.posexplode("features").alias("pos", "value")).groupBy("pos")
-    shares = array_of(literal(step / BINS) for step in range(1, BINS))
-    quantiles = sorted(cells.agg(F.percentile_approx("value", shares, 4 * BINS)).collect())
-    edges = np.array([values for _, values in quantiles]).reshape(-1, BINS - 1)
-    repeated = np.diff(edges, append=np.inf) == 0
-    return np.where(repeated, np.nextafter(edges, -np.inf), edges)
-
-
-def grow(tree: DecisionTree, blocks: CachedBlocks, edges: np.ndarray, wanted: Callable[[Node], bool]) -> bool:
-    """Split the wanted open nodes, and in turn their children, as far as the bins allow. Tells if any was split.
-
-    ``blocks`` holds features, label and weight. A level takes several passes if its counts would not fit in one.
-    """
-    before, done = len(tree.nodes), 0
-    while blocks.rows:
-        waiting = [at for at in range(done, len(tree.nodes)) if tree.nodes[at].is_open and wanted(tree.nodes[at])]
-        if not waiting:
-            break
-        batch = waiting[: max(1, COUNTS_PER_PASS // (edges.size * (len(tree.classes) + 1)))]
-        for position, counts, sizes in zip(batch, *_histograms(tree, batch, blocks, edges)):
-            _split_node(tree, tree.nodes[position], counts, sizes, edges)
-        done = batch[-1] + 1
-    return len(tree.nodes) > before
-
-
-def gini_gains(below: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """The gain of each cut, from the class weights below it along the last axis. It is -1 if a side is empty.
-
-    A gain is the node's weight times its impurity, less the same for its two children.
-    """
-    above = total - below
-    n_below, n_above = below.sum(axis=-1), above.sum(axis=-1)
-    purity = sum(np.square(side).sum(axis=-1) / np.maximum(n, 1) for side, n in ((below, n_below), (above, n_above)))
-    return np.where((n_below > 0) & (n_above > 0), np.maximum(purity - total @ total / total.sum(), 0), -1)
-
-
-def _histograms(tree: DecisionTree, batch: list[int], blocks: CachedBlocks, edges: np.ndarray) -> tuple:
-    """One pass: the class weights and the number of rows for each node in ``batch``, feature and bin."""
-    route, classes, shape = tree.router(), tree.classes, (len(batch), len(edges), BINS)
-    slots = np.full(len(tree.nodes), -1)
-    slots[batch] = np.arange(len(batch))
-
-    def count(points: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slot = slots[route(points)]
-        slot, points, labels, weights = [values[slot >= 0] for values in (slot, points, labels, weights)]
-        bins = np.array([np.searchsorted(cuts, along) for cuts, along in zip(edges, points.T)])
-        cell = np.ravel_multi_index((slot, np.arange(len(edges))[:, None], bins), shape)
-        by_class = (cell * len(classes) + np.searchsorted(classes, labels)).ravel()
-        counts = np.bincount(by_class, np.tile(weights, len(edges)), math.prod(shape) * len(classes))
-        return counts.reshape(*shape, -1), np.bincount(cell.ravel(), minlength=math.prod(shape)).reshape(shape)
-
-    return blocks.fold(count)
-
-
-def _split_node(tree: DecisionTree, node: Node, counts: np.ndarray, sizes: np.ndarray, edges: np.ndarray) -> None:
-    node.counts, node.rows = counts[0].sum(axis=0), sizes[0].sum()
-    below = counts.cumsum(axis=1)[:, :-1]
-    gains = gini_gains(below, node.counts)
-    feature, cut = np.unravel_index(gains.argmax(), gains.shape)
-    if gains[feature, cut] < 0 or not node.is_open:
-        return
-    # Any threshold in the run of empty bins after the cut divides the rows alike. The middle one generalises best.
-    low, high = edges[feature, cut], edges[feature, cut + np.flatnonzero(sizes[feature, cut + 1 :])[0]]
-    node.feature, node.threshold = int(feature), float(np.clip(low / 2 + high / 2, low, high))
-    node.left, node.gain, rows_below = len(tree.nodes), gains[feature, cut], sizes[feature, : cut + 1].sum()
-    tree.nodes.append(Node(2 * node.number, rows_below, below[feature, cut].copy()))
-    tree.nodes.append(Node(2 * node.number + 1, node.rows - rows_below, node.counts - below[feature, cut]))
+        raise ValueError(f"max_depth must be from 1 to {MAX_NUMBERED_DEPTH}; fit_full_tree has no limit")
+    crown, as_bits = grow_crown(rows, max_depth), str.maketrans("LR", "01")
+    nodes = [
+        Node(int("1" + node.path.translate(as_bits), 2), np.array(node.counts), node.feature, node.threshold)
+        for node in collect_bounded(crown.nodes(), MAX_NODES, "nodes; fit_full_tree keeps them in a table")
+    ]
+    return DecisionTree(crown.classes, sorted(nodes, key=lambda node: node.number) or [Node(1, np.zeros(0))])
+
+
+def find_leaves(left: np.ndarray, feature: np.ndarray, threshold: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Follow splits from node 0. ``left`` is the position of a node's first child, or 0; the second comes after it."""
+    at, moving = np.zeros(len(points), np.int32), np.arange(len(points))
+    while len(moving := moving[left[at[moving]] > 0]):
+        here = at[moving]
+        at[moving] = left[here] + (points[moving, feature[here]] > threshold[here])
+    return at

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.functions.vectors import array_of, literal
@@ -59,14 +59,8 @@ def feature_profile(rows: DataFrame) -> DataFrame:
 def feature_histogram(rows: DataFrame, bins: int = 20) -> DataFrame:
     """Counts in equally wide bins over each feature's range, empty bins included. The maximum is in the last bin."""
     stats = feature_stats(rows)
-    margin = np.where(stats.minimum == stats.maximum, 0.5, 0)
-    low = stats.minimum - margin
-    ranges = list(zip(low, stats.maximum + margin - low))
-    numbers = array_of(
-        f"int(least(floor({bins} * (features[{pos}] - {literal(start)}) / nullif({literal(span)}, 0D)), {bins - 1}))"
-        for pos, (start, span) in enumerate(ranges)
-    )
-    binned = rows.select(F.posexplode(numbers).alias("pos", "bin"))
+    ranges = _ranges(stats)
+    binned = rows.select(F.posexplode(_bin_numbers(ranges, bins)).alias("pos", "bin"))
     counts = binned.groupBy("pos", "bin").agg(F.count("*").alias("n_values"))
     edges = (
         (pos, number, start + number * span / bins, start + (number + 1) * span / bins)
@@ -77,6 +71,26 @@ def feature_histogram(rows: DataFrame, bins: int = 20) -> DataFrame:
     return spine.join(counts, ["pos", "bin"], "left").fillna(0, ["n_values"])
 
 
+def feature_pair_counts(rows: DataFrame, bins: int = 20) -> DataFrame:
+    """The counts behind a scatter matrix: ``n_rows`` of each label in each occupied cell of each pair of features.
+
+    Cells are pairs of the bins of ``feature_histogram``, with their midpoints as ``x`` and ``y``.
+    """
+    ranges = _ranges(feature_stats(rows))
+    starts, spans = (array_of(map(literal, values)) for values in zip(*ranges))
+    pairs = rows.select("label", _bin_numbers(ranges, bins).alias("bins"))
+    for axis in "xy":
+        pairs = pairs.select("*", F.posexplode_outer("bins").alias(f"pos_{axis}", f"bin_{axis}"))
+    cell = ["pos_x", "pos_y", "label", "bin_x", "bin_y"]
+    counts = pairs.where("pos_x < pos_y").groupBy(*cell).agg(F.count("*").alias("n_rows"))
+
+    def midpoint(axis: str) -> Column:
+        pos = F.col(f"pos_{axis}")
+        return (starts[pos] + (F.col(f"bin_{axis}") + 0.5) * spans[pos] / bins).alias(axis)
+
+    return counts.select(*cell, midpoint("x"), midpoint("y"), "n_rows")
+
+
 def exact_quantiles(rows: DataFrame, shares: Sequence[float] = QUARTILES) -> np.ndarray:
     """Exact, linearly interpolated quantiles: one row per share and one column per feature.
 
@@ -85,8 +99,9 @@ def exact_quantiles(rows: DataFrame, shares: Sequence[float] = QUARTILES) -> np.
     """
 
     def plan(features: DataFrame) -> DataFrame:
-        places = [(F.col("total") - 1) * share for share in shares]
-        return features.withColumn("ranks", F.array(*map(F.floor, places), *map(F.ceil, places)))
+        places = F.transform(array_of(map(literal, shares)), lambda share: (F.col("total") - 1) * share)
+        around = (F.transform(places, lambda place: nearest(place)) for nearest in (F.floor, F.ceil))
+        return features.withColumn("ranks", F.concat(*around))
 
     found = values_at_ranks(with_range_buckets(_cells(rows), "value"), "value", plan, by=["pos"]).collect()
     values = np.zeros((2 * len(shares), width_of(rows)))
@@ -104,6 +119,20 @@ def approximate_quartiles(rows: DataFrame, rank_error: float = 0.001) -> DataFra
     return estimates.selectExpr("pos", "n_values", "quartiles[0] q1", "quartiles[1] median", "quartiles[2] q3")
 
 
+def _ranges(stats: FeatureStats) -> list[tuple[float, float]]:
+    """Each feature's start and span. A constant feature gets a range of 1 around its value."""
+    margin = np.where(stats.minimum == stats.maximum, 0.5, 0)
+    low = stats.minimum - margin
+    return list(zip(low, stats.maximum + margin - low))
+
+
+def _bin_numbers(ranges: Sequence[tuple[float, float]], bins: int) -> Column:
+    return array_of(
+        f"int(least(floor({bins} * (features[{pos}] - {literal(start)}) / nullif({literal(span)}, 0D)), {bins - 1}))"
+        for pos, (start, span) in enumerate(ranges)
+    )
+
+
 def _cells(rows: DataFrame, *by: str) -> DataFrame:
     return rows.select(*by, F.posexplode("features").alias("pos", "value"))
 

@@ -7,12 +7,12 @@ Each task folds its Arrow batches into one summary. The summaries are merged in
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from functools import reduce
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,6 @@ from tallyloom.parallel.workspace import shuffle_width
 FAN_IN = 32
 WAVES_PER_PASS = 4
 BLOCK_ROWS = 2_500
-WARM_UP_ROWS = 20_000
 BLOCK_SCHEMA = "rows bigint, block binary"
 
 Block = tuple[np.ndarray, ...]
@@ -94,22 +93,6 @@ class CachedBlocks:
         self._cached.unpersist()
 
 
-@contextmanager
-def fitting_stages(rows: DataFrame, *columns: str) -> Iterator[list[CachedBlocks]]:
-    """The blocks that an iterative fit works through in turn. The last stage always holds all rows.
-
-    A large table is preceded by a sample, drawn by ``id``. A fit takes its many early steps there, where they are
-    cheap, and then needs only a few passes over all rows to finish.
-    """
-    with CachedBlocks(rows.select(*columns)) as everything:
-        if everything.rows < 4 * WARM_UP_ROWS:
-            yield [everything]
-            return
-        sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(everything.rows)) < WARM_UP_ROWS).select(*columns)
-        with CachedBlocks(sample.repartition(math.ceil(WARM_UP_ROWS / BLOCK_ROWS))) as warm_up:
-            yield [warm_up, everything]
-
-
 def _fold(
     df: DataFrame,
     partitions: int,
@@ -120,11 +103,11 @@ def _fold(
     def fold_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries = (summarize(*block) for batch in batches for block in blocks(batch))
         if (first := next(summaries, None)) is not None:
-            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
+            yield pa.record_batch({"summary": [cloudpickle.dumps(reduce(merge, summaries, first))]})
 
     def merge_group(table: pa.Table) -> pa.Table:
         summaries = map(pickle.loads, table.sort_by("slot")["summary"].to_pylist())
-        return pa.table({"slot": table["parent"][:1], "summary": [pickle.dumps(reduce(merge, summaries))]})
+        return pa.table({"slot": table["parent"][:1], "summary": [cloudpickle.dumps(reduce(merge, summaries))]})
 
     partial = df.mapInArrow(fold_task, "summary binary")
     if partitions > FAN_IN:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.jobs.term_ranking import rank_dump
 from tallyloom.operators import terms
-from tallyloom.operators.decomposition.topics import topic_word_weights
+from tallyloom.operators.decomposition.topics import fit_topics
 from tallyloom.parallel.workspace import new_folder
+from tallyloom.sources import lines as text_files
 from tallyloom.sources.articles import parse_articles
+from tallyloom.sources.files import as_pattern
 from tallyloom.sources.index import store_index
-from tallyloom.sources.lines import load
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 from tallyloom.streaming.arrivals import arriving_files
 from tallyloom.streaming.maintained import maintain_term_ranking
@@ -20,9 +21,17 @@ def term_ranking_job(spark: SparkSession, folder: str) -> DataFrame:
     return rank_dump(lines, languages, new_folder(spark, "term-ranking"))
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the raw dump as plain text files, and read them back as numbered lines."""
+    dump = new_folder(spark, "dump")
+    text_files.write_lines(read_table(spark, folder, "article_lines"), dump)
+    return text_files.numbered_lines(text_files.read_lines(spark, as_pattern(dump)))
+
+
 def ingest_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw dump into a table, and account for every line."""
-    return load(parse_articles(read_table(spark, folder, "article_lines")), new_folder(spark, "articles")).by_line()
+    parsed = parse_articles(read_table(spark, folder, "article_lines"))
+    return text_files.load(parsed, new_folder(spark, "articles")).by_line()
 
 
 def filter_mentions(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +72,7 @@ def top_terms_per_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 def article_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Learn ten topics from the articles' word counts, and list the 20 heaviest words of each."""
-    return terms.top_words(topic_word_weights(read_table(spark, folder, "articles")))
+    return terms.top_words(fit_topics(read_table(spark, folder, "articles")).weights)
 
 
 def stream_term_ranking(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,3 +35,9 @@ TOP_WORDS_PER_TOPIC = f"""
     SELECT topic, (row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, word))::INT AS rank, word,
            count(*) AS weight
     FROM words WHERE word <> '' GROUP BY topic, word QUALIFY rank <= 20"""
+
+NUMBERED_DUMP_LINES = r"""
+    WITH split AS (
+        SELECT line_no, regexp_split_to_array(line || chr(10), '\r\n|\r|\n')[:-2] AS parts FROM article_lines)
+    SELECT row_number() OVER (ORDER BY line_no, part) AS position, line
+    FROM (SELECT line_no, generate_subscripts(parts, 1) AS part, unnest(parts) AS line FROM split)"""

@@ -1,22 +1,27 @@
 """Queries that fit and evaluate linear models, support-vector classifiers and trees."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.jobs import held_out
 from tallyloom.operators.evaluation import metrics, ridge_search
-from tallyloom.operators.evaluation.grids import Grid, region_borders
+from tallyloom.operators.evaluation.grids import Grid, points_between, region_borders
 from tallyloom.operators.evaluation.learning_curve import learning_curve
+from tallyloom.operators.evaluation.selection import fit_chain
 from tallyloom.operators.features import named_features
 from tallyloom.operators.models import linear, svm
-from tallyloom.operators.models.full_trees import feature_importances
+from tallyloom.operators.models.full_trees import fit_full_tree
+from tallyloom.operators.models.knn import KnnClassifier
 from tallyloom.operators.models.logistic import fit_logistic
 from tallyloom.operators.models.trees import fit_tree
-from tallyloom.operators.scaling import fit_minmax
+from tallyloom.operators.profile import feature_stats
+from tallyloom.operators.scaling import fit_minmax, fit_standard
 from tallyloom.operators.splits import kfold, train_and_test, train_test_split
 from tallyloom.parallel.small import local_table
+from tallyloom.parallel.workspace import new_folder
 from tallyloom.plans.inputs import SPECIMEN_FEATURES, dwellings, flagged_specimens, in_plane, kept, specimens
 
 # The powers of ten that parameter searches try.
@@ -92,6 +97,15 @@ def svm_decision_grid(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("i", "j", "x", "y", "margin", "predicted")
 
 
+def svm_cross_section(spark: SparkSession, folder: str) -> DataFrame:
+    """A kernel classifier's margin at 100 points along the line y = 10, and its decisions at thresholds 0 and -0.8."""
+    train, _ = train_and_test(train_test_split(in_plane(flagged_specimens(spark, folder))))
+    model, stats = kept(spark, "cross-section-svm", svm.fit_kernel_svm(train, c=1, gamma=0.05)), feature_stats(train)
+    line = points_between(spark, (stats.minimum.min(), 10), (stats.maximum.max(), 10), 100 if stats.rows else 0)
+    decisions = ("margin decision", "int(margin > 0) predicted", "int(margin > -0.8) predicted_low")
+    return model.with_margin(line).selectExpr("int(id) i", "features[0] x", "features[1] y", *decisions)
+
+
 def threshold_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """How lowering a kernel classifier's threshold from 0 to -0.8 trades missed flags for false alarms."""
     train, test = train_and_test(train_test_split(in_plane(flagged_specimens(spark, folder))))
@@ -103,8 +117,19 @@ def svm_grid_search_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = specimens(spark, folder, "label")
     model, scores, on_test = held_out.tune_kernel_classifier(rows, costs=SEARCHED_VALUES, gammas=SEARCHED_VALUES)
     kept(spark, "best-svm", model)
-    test_accuracy = F.when(F.col("is_best"), on_test).cast("double").alias("test_accuracy")
-    return scores.select(_exponent("c"), _exponent("gamma"), *scores.drop("c", "gamma").columns, test_accuracy)
+    scores.write.parquet(new_folder(spark, "svm-scores"))
+    by_fold = ("fold", "n_rows", "accuracy", "mean_accuracy", "is_best")
+    return scores.select(_exponent("c"), _exponent("gamma"), *by_fold, _if_best(on_test))
+
+
+def model_selection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validate three scalings with four classifiers for the flag, refit the best pair, and test it."""
+    scalers = {"none": fit_chain, "standard": fit_standard, "minmax": fit_minmax}
+    classifiers = {f"knn_{k}": partial(KnnClassifier.fit, ks=[k]) for k in (1, 3, 9)} | {"logistic": fit_logistic}
+    model, scores, on_test = held_out.select_classifier(flagged_specimens(spark, folder), scalers, classifiers)
+    kept(spark, "best-classifier", model)
+    named = scores.withColumnsRenamed({"score": "accuracy", "mean_score": "mean_accuracy"})
+    return named.select("*", _if_best(on_test))
 
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +144,17 @@ def tree_explain(spark: SparkSession, folder: str) -> DataFrame:
     return fit_tree(specimens(spark, folder, "label"), max_depth=9).explain(spark)
 
 
+def full_tree_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Grow a tree without a depth limit, store its nodes, and give every specimen its leaf and prediction."""
+    tree = fit_full_tree(specimens(spark, folder, "label"))
+    tree.nodes().write.parquet(new_folder(spark, "tree-nodes"))
+    decided = tree.transform(specimens(spark, folder, keep=("label",)))
+    return decided.selectExpr("id specimen_id", "label", "leaf_path", "predicted")
+
+
 def tree_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """How much each specimen feature contributes to a fully grown tree."""
-    return feature_importances(specimens(spark, folder, "label"))
+    return fit_full_tree(specimens(spark, folder, "label")).importances()
 
 
 def tree_region_borders(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,3 +172,7 @@ def _ridge_model(spark: SparkSession, folder: str) -> linear.LinearModel:
 
 def _exponent(parameter: str) -> Column:
     return F.round(F.log10(parameter)).cast("int").alias(f"log_{parameter}")
+
+
+def _if_best(test_accuracy: float | None) -> Column:
+    return F.when(F.col("is_best"), test_accuracy).cast("double").alias("test_accuracy")

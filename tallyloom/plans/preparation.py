@@ -30,6 +30,11 @@ def feature_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return profile.feature_histogram(specimens(spark, folder))
 
 
+def feature_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the classes of specimens spread over every pair of features, on 20 by 20 cells."""
+    return profile.feature_pair_counts(specimens(spark, folder, "label"))
+
+
 def approx_feature_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quartiles of each dwelling feature."""
     return profile.approximate_quartiles(dwellings(spark, folder))

@@ -42,6 +42,19 @@ FEATURE_HISTOGRAM = f"""
     FROM (SELECT *, unnest(range(20)) AS n FROM ranges) r LEFT JOIN binned b ON b.pos = r.pos AND b.bin = n
     GROUP BY ALL"""
 
+FEATURE_PAIR_COUNTS = f"""
+    WITH {SPECIMENS}, {CELLS},
+    labelled AS (
+        SELECT id, label, pos, v, min(v) OVER (PARTITION BY pos) AS low, max(v) OVER (PARTITION BY pos) AS high,
+               low - (low = high)::INT / 2 AS origin, high - low + (low = high)::INT AS span
+        FROM cells JOIN usable USING (id) WHERE label IS NOT NULL),
+    binned AS (
+        SELECT *, least(floor(20 * (v - origin) / span), 19)::INT AS bin, origin + (bin + 0.5) * span / 20 AS middle
+        FROM labelled)
+    SELECT a.pos AS pos_x, b.pos AS pos_y, a.label, a.bin AS bin_x, b.bin AS bin_y, a.middle AS x, b.middle AS y,
+           count(*) AS n_rows
+    FROM binned a JOIN binned b ON a.id = b.id AND a.pos < b.pos GROUP BY ALL"""
+
 FIRST_SPECIMENS = """
     SELECT (row_number() OVER (ORDER BY specimen_id))::INT AS position, specimen_id, features[1] AS f0,
            features[2] AS f1, features[3] AS f2, features[4] AS f3, label

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyloom.errors import DataQualityError
+from tallyloom.parallel.ranks import with_rank
+from tallyloom.parallel.workspace import shuffle_width
 from tallyloom.sources.files import as_pattern
 
+# Spark numbers its part files with five digits, so up to this many sort by name.
+MAX_ORDERED_FILES = 100_000
+
 
 class Load(NamedTuple):
     """The two stored halves of a parsed file."""
@@ -45,6 +50,18 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return text.select(position.alias("line_no"), F.col("value").alias("line"))
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``position, line`` for the result of ``read_lines``, counting from 1 through all files without a global sort."""
+    splits = lines.selectExpr("struct(line_no.file, line_no.split_offset) bucket", "line_no.counter", "line")
+    return with_rank(splits, ["counter"]).selectExpr("rank + 1 position", "line")
+
+
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write the lines by ascending ``line_no`` as text files whose names sort in that order."""
+    in_ranges = lines.repartitionByRange(min(MAX_ORDERED_FILES, shuffle_width(lines.sparkSession)), "line_no")
+    in_ranges.sortWithinPartitions("line_no").select("line").write.text(folder)
+
+
 def read_header(spark: SparkSession, paths: str | Sequence[str]) -> str | None:
     """What ``first_line`` would find in ``read_lines``, from the top of one file instead of a scan of them all."""
     files = sorted(read_lines(spark, paths).inputFiles())

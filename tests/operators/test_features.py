@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.operators import profile, scaling
 from tallyloom.operators.decomposition.nmf import fit_nmf, nonnegative_least_squares
 from tallyloom.operators.decomposition.pca import fit_pca
-from tallyloom.operators.features import decode_label, feature_table, named_features, width_of
-from tallyloom.parallel import passes
+from tallyloom.operators.features import decode_label, feature_table, head_rows, named_features, width_of
 from tests.support import features, frame, rows_of, table
 
 # One feature far from the origin, one constant, and one that is nearly always 0 but has outliers.
@@ -102,11 +101,28 @@ def test_nonnegative_least_squares_meets_the_optimality_conditions(random):
     assert_allclose(weights * slope, 0, atol=1e-8)
 
 
-@pytest.mark.parametrize("warm_up_rows", [1_000, 50], ids=["direct", "after a warm-up"])
-def test_planted_nonnegative_patterns_are_recovered_whatever_the_partitioning(spark, monkeypatch, random, warm_up_rows):
-    monkeypatch.setattr(passes, "WARM_UP_ROWS", warm_up_rows)
+def test_planted_nonnegative_patterns_are_recovered_whatever_the_partitioning(spark, random):
     points = np.vstack([random.random((200, 3)) @ random.random((3, 15)) ** 4, np.zeros((5, 15))])
     rows = features(spark, points)
     model = fit_nmf(rows, [3], max_passes=15)[3]
     assert np.square(matrix(model.transform(rows)) @ model.patterns - points).sum() < 1e-3 * np.square(points).sum()
     assert_allclose(fit_nmf(rows.repartition(3), [3], max_passes=15)[3].patterns, model.patterns, atol=1e-8)
+
+
+def test_a_factorisation_reports_whether_it_converged(spark, random):
+    rows = features(spark, random.random((200, 6)))
+    cut_short, finished = fit_nmf(rows, [2], max_passes=2)[2], fit_nmf(rows, [2])[2]
+    assert (cut_short.passes, cut_short.converged) == (2, False)
+    assert finished.passes > 2 and finished.converged
+
+
+def test_the_profile_of_each_feature_and_of_all_cells(spark):
+    found = rows_of(profile.feature_profile(features(spark, POINTS)))
+    for row, (pos, cells) in zip(found, enumerate([POINTS.ravel(), *POINTS.T], start=-1), strict=True):
+        expected = pos, len(cells), cells.min(), cells.max(), np.abs(cells).max(), cells.mean(), cells.std()
+        assert_allclose(row, expected, atol=1e-9)
+
+
+def test_the_first_rows_go_by_id(spark):
+    rows = features(spark, [[1], [2], [3]], ids=[9, 2**40, 4])
+    assert rows_of(head_rows(rows, 2), "position", "id", "features") == [(1, 4, [3]), (2, 9, [1])]

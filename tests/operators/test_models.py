@@ -9,12 +9,14 @@ from tallyloom.model_store import load_model, save_model
 from tallyloom.operators.evaluation import grids, metrics, selection
 from tallyloom.operators.evaluation.learning_curve import learning_curve
 from tallyloom.operators.evaluation.ridge_search import ridge_scores
-from tallyloom.operators.models import full_trees, linear, svm
+from tallyloom.operators.models import crown, full_trees, linear, svm
+from tallyloom.operators.models.knn import KnnClassifier
 from tallyloom.operators.models.logistic import fit_logistic
 from tallyloom.operators.models.trees import fit_tree
 from tallyloom.operators.scaling import fit_minmax
+from tallyloom.parallel import skew
 from tests import brute_force
-from tests.support import features, frame, rows_of, table
+from tests.support import features, frame, rows_of, setting, table
 
 
 @pytest.mark.parametrize("n_rows", [1, 3, 60])
@@ -47,7 +49,9 @@ def test_each_fold_is_scaled_by_the_other_folds_alone(spark, random):
         assert_allclose(score, brute_force.r2(model, terms[test], labels[test]))
 
 
-def test_a_learning_curve_with_uneven_folds_and_fewer_rows_than_terms(spark, random):
+@pytest.mark.parametrize("fan_in", [32, 2], ids=["merged at once", "merged in a tree"])
+def test_a_learning_curve_with_uneven_folds_and_fewer_rows_than_terms(spark, monkeypatch, random, fan_in):
+    monkeypatch.setattr("tallyloom.operators.evaluation.learning_curve.FAN_IN", fan_in)
     points, labels, fold = random.normal(size=(70, 3)), random.normal(size=70), np.arange(70) // 30
     rows = features(spark, points, labels).withColumn("fold", F.expr("int(id DIV 30)"))
     shares, penalties = [Fraction(1, 8), Fraction(1, 2), Fraction(1)], {"plain": 0, "ridge": 2}
@@ -101,24 +105,57 @@ def test_a_tree_splits_without_gain_and_stops_at_copies_that_disagree(spark):
     assert frame(fit_tree(rows, 9).transform(rows), "id").predicted.tolist() == [-5, 9, 9, -5, -5]
 
 
-def test_a_full_tree_removes_all_impurity_that_can_be_removed(spark, monkeypatch, random):
-    monkeypatch.setattr(full_trees, "MIN_BRANCH_ROWS", 10)
+def test_a_full_tree_removes_all_impurity_that_can_be_removed(spark, random):
     points = np.vstack([random.normal(size=(400, 3)) * [1, 1, 0], np.zeros((200, 3))])
     labels = (points[:, 0] + 0.3 * points[:, 1] + random.normal(0, 0.3, 600) > 0).astype(int)
-    splits = frame(full_trees.full_tree_splits(features(spark, points, labels)), "feature")
+    nodes = full_trees.fit_full_tree(features(spark, points, labels), branch_rows=130).nodes()
+    splits = frame(nodes.where("feature IS NOT NULL"), "feature")
     gains, exact = np.bincount(splits.feature, splits.gain, 3), brute_force.gini_tree(points, labels)[1]
     assert_allclose(gains.sum(), exact.sum())
     assert_allclose(gains / gains.sum(), exact / exact.sum(), atol=0.04)
 
 
+def test_a_full_tree_is_the_same_under_any_layout_and_labels_new_rows_by_its_nodes(spark, monkeypatch, random):
+    points, probes = random.normal(size=(2, 500, 2)).round(2)
+    rows = features(spark, points, (points.prod(axis=1) + random.normal(0, 0.2, 500) > 0).astype(int))
+    nodes = {node.path: node for node in full_trees.fit_full_tree(rows, branch_rows=200).nodes().collect()}
+
+    monkeypatch.setattr(crown, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    with setting(spark, "spark.sql.shuffle.partitions", "7"):
+        tree = full_trees.fit_full_tree(rows.repartition(3), branch_rows=200)
+        assert {node.path: node for node in tree.nodes().collect()} == nodes
+        found = tree.transform(features(spark, probes)).collect()
+    assert len(found) == len(probes)
+    for row in found:
+        node = nodes[""]
+        while node.feature is not None:
+            node = nodes[node.path + "LR"[row.features[node.feature] > node.threshold]]
+        assert (row.leaf_path, row.predicted) == (node.path, int(node.class_counts[1] > node.class_counts[0]))
+
+
+def test_a_full_tree_goes_deeper_than_node_numbers_could(spark):
+    rows = features(spark, np.c_[np.arange(90.0)], np.arange(90) % 2)
+    found = frame(full_trees.fit_full_tree(rows, branch_rows=88).transform(rows), "id")
+    assert_array_equal(found.predicted, found.label)
+    assert found.leaf_path.is_unique and found.leaf_path.str.len().max() > 64
+    assert full_trees.fit_full_tree(rows.limit(0)).transform(rows).isEmpty()
+
+
+def test_a_tree_parts_values_that_differ_in_their_last_bit(spark):
+    rows = features(spark, [[0, -1e300], [0, 1e300], [9, 1], [9, np.nextafter(1, 2)]], [0, 0, 1, 2])
+    assert frame(fit_tree(rows, 2).transform(rows), "id").predicted.tolist() == [0, 0, 1, 2]
+
+
 @pytest.mark.parametrize(
     "fit",
     [
         lambda rows: fit_tree(rows, 2),
         lambda rows: svm.fit_kernel_svm(rows, c=1, gamma=0.5),
         lambda rows: linear.fit_linear(rows, 1.0, linear.Terms(fit_minmax(rows), 2)),
+        lambda rows: selection.fit_chain(rows, fit_minmax, lambda scaled: KnnClassifier.fit(scaled, [3])),
     ],
-    ids=["tree", "kernel", "ridge"],
+    ids=["tree", "kernel", "ridge", "neighbours"],
 )
 def test_a_saved_model_predicts_the_same(spark, random, tmp_path, fit):
     rows = features(spark, random.normal(size=(30, 2)), random.integers(3, size=30))
@@ -139,8 +176,9 @@ def test_a_grid_search_fits_the_whole_chain_without_the_held_out_fold(spark):
 
     scores, setting, model = selection.grid_search(rows, 2, fit, {"degree": [1, 2, 3]}, metrics.r2_score())
     assert setting == {"degree": 2}
-    assert ranges == [(1, 28), (0, 28)] * 3 + [(0, 29)]
-    assert [round(score) for _, _, score in rows_of(scores)] == [0, 0, 1, 1, 1, 1]
+    assert [*sorted(ranges[:-1]), ranges[-1]] == [(0, 28)] * 3 + [(1, 28)] * 3 + [(0, 29)]
+    assert [round(score) for _, _, score in rows_of(scores, "degree", "fold", "score")] == [0, 0, 1, 1, 1, 1]
+    assert rows_of(scores.where("is_best"), "degree", "n_rows") == [(2, 15)] * 2
     assert_allclose(rows_of(model.transform(features(spark, [[35]])), "predicted"), [(400,)])
 
 
@@ -156,3 +194,8 @@ def test_borders_and_runs_of_a_corner_region(spark):
     borders = frame(grids.region_borders(mapped, "region"), "i", "j")
     assert_array_equal(borders[["i", "j"]], [(1, 3), (2, 2), (2, 3), (3, 2), (3, 3)])
     assert rows_of(grids.region_runs(mapped, "region"))[-3:] == [(2, 0, 0, 3, 4), (3, 0, 0, 1, 2), (3, 1, 2, 3, 2)]
+
+
+def test_probe_lines_include_both_ends(spark):
+    assert rows_of(grids.probe_line(features(spark, [[7], [1], [2]]), 4)) == [(0, [1]), (1, [3]), (2, [5]), (3, [7])]
+    assert rows_of(grids.points_between(spark, (0, 4), (1, -4), 3)) == [(0, [0, 4]), (1, [0.5, 0]), (2, [1, -4])]

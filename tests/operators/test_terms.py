@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tallyloom.operators import terms
-from tallyloom.operators.decomposition.topics import topic_word_weights
+from tallyloom.operators.decomposition.topics import fit_topics
 from tallyloom.parallel import small
 from tallyloom.sources.index import read_index, store_index
 from tallyloom.sources.vocabulary import vocabulary
@@ -73,5 +73,21 @@ def test_planted_topics_are_recovered(spark):
     themes = [[f"{theme}{number}" for number in range(8)] for theme in ("sea", "sky", "soil")]
     texts = [" ".join(random.choice(themes[number % 3], 5_000 if number == 0 else 30)) for number in range(90)]
     articles = table(spark, [("title", text) for text in [*texts, None, "", "   "]], "articles")
-    top = frame(terms.top_words(topic_word_weights(articles, n_topics=3), n=8), "word")
+    top = frame(terms.top_words(fit_topics(articles, n_topics=3).weights, n=8), "word")
     assert sorted(top.groupby("topic").word.apply(list)) == themes
+
+
+def test_every_word_of_a_large_vocabulary_lands_in_its_own_topic(spark):
+    themes, common = ("sea", "sky", "soil"), [*range(10)] * 9
+    rare = np.arange(10, 20_010).reshape(50, -1)
+    texts = [" ".join(f"{theme}-{number}" for number in [*common, *own]) for theme in themes for own in rare]
+    topics = fit_topics(table(spark, [("title", text) for text in texts], "articles"), n_topics=3)
+    heaviest = frame(topics.weights, "weight").groupby("word").topic.last()
+    assert topics.converged and len(heaviest) == 3 * 20_010
+    assert sorted(heaviest.groupby(heaviest.index.str.partition("-").get_level_values(0)).unique()) == [[0], [1], [2]]
+
+
+def test_topics_report_a_fit_that_was_cut_short_and_take_an_empty_table(spark):
+    articles = table(spark, [("title", "a b"), ("title", "b c")], "articles")
+    assert fit_topics(articles, n_topics=1, max_passes=1)[1:] == (1, False)
+    assert fit_topics(articles.limit(0)).weights.isEmpty()

@@ -1,11 +1,13 @@
 """Whole queries that fit models, against exact solutions in NumPy."""
 
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 from numpy.testing import assert_allclose, assert_array_equal
 
-from tallyloom.plans import models
+from tallyloom.operators.models.trees import fit_tree
+from tallyloom.plans import inputs, models
 from tests import brute_force
 from tests.support import frame
 
@@ -145,7 +147,7 @@ def test_grid_search_agrees_with_exact_classifiers(spark, folder, load):
     assert_array_equal(found.index[found.is_best], settings.get_group(best).index)
     assert_array_equal(found.test_accuracy.notna(), found.is_best)
     assert_allclose(found.test_accuracy.dropna(), exact_accuracy(test, *best), atol=0.03)
-    for setting in {best, (0, -2), (2, -2), (0, -1), (2, -1)}:
+    for setting in {best, (0, -2), (2, -2), (0, -1), (2, -1), (0, 0), (1, 0)}:
         exact = np.mean([exact_accuracy(fold, *setting) for fold in folds])
         assert_allclose(settings.get_group(setting).mean_accuracy, exact, atol=0.03)
 
@@ -185,9 +187,67 @@ def test_importances_are_close_to_the_exact_trees(spark, folder, load):
     assert_allclose(found.importance, gains / gains.sum(), atol=0.05)
 
 
-def test_every_border_point_touches_one_of_another_leaf(spark, folder):
+def test_the_border_points_are_all_that_touch_another_leaf(spark, folder, load):
+    points = load("specimens", "label").points[:, :2]
+    x, y = np.meshgrid(*np.linspace(points.min(0) - points.std() / 2, points.max(0) + points.std() / 2, 1_000).T)
+    leaf = np.ones((1_000, 1_000), int)
+    for node in fit_tree(inputs.in_plane(inputs.specimens(spark, folder, "label")), 9).nodes:
+        if node.feature is not None:
+            here = leaf == node.number
+            leaf[here] = 2 * node.number + ((x, y)[node.feature][here] > node.threshold)
+    padded = np.pad(leaf.T, 1, mode="edge")
+    beside = [padded[:-2, 1:-1], padded[2:, 1:-1], padded[1:-1, :-2], padded[1:-1, 2:]]
+    i, j = np.nonzero((beside != leaf.T).any(axis=0))
     found = frame(models.tree_region_borders(spark, folder), "i", "j")
-    leaf = dict(zip(zip(found.i, found.j), found.leaf_id))
-    assert 2_000 <= len(leaf) == len(found) < 200_000
-    for (i, j), own in leaf.items():
-        assert any(leaf.get(beside, own) != own for beside in ((i - 1, j), (i + 1, j), (i, j - 1), (i, j + 1)))
+    assert len(found) >= 2_000
+    assert_array_equal(found[["i", "j", "leaf_id"]].T, [i, j, leaf[j, i]])
+
+
+def test_the_leaves_of_a_full_tree_are_pure_or_hold_one_place(spark, folder, load):
+    ids, points, _ = load("specimens")
+    found = frame(models.full_tree_job(spark, folder), "specimen_id")
+    assert_array_equal(found.specimen_id, ids)
+    paths = sorted(set(found.leaf_path))
+    assert not any(longer.startswith(path) for path, longer in zip(paths, paths[1:]))
+    assert sum(Fraction(1, 2 ** len(path)) for path in paths) == 1
+    for _, leaf in found.groupby("leaf_path"):
+        trained = leaf.dropna()
+        assert (leaf.predicted == trained.label.mode().min()).all()
+        assert trained.label.nunique() == 1 or not np.ptp(points[trained.index], axis=0).any()
+
+
+def test_the_cross_section_agrees_with_the_exact_margin(spark, folder, load):
+    ids, points, flags = load("specimens", "flagged")
+    train = brute_force.train_and_test(ids)[0]
+    line = np.linspace([points[train, :2].min(), 10], [points[train, :2].max(), 10], 100)
+    exact = brute_force.kernel_margins(line, points[train, :2], 2 * flags[train] - 1, c=1, gamma=0.05)
+    found = frame(models.svm_cross_section(spark, folder), "i")
+    assert_allclose(found[["x", "y"]], line, atol=1e-9)
+    assert_allclose(found.decision, exact, atol=0.1, rtol=0.05)
+    assert_array_equal(found[["predicted", "predicted_low"]].T, [found.decision > 0, found.decision > -0.8])
+
+
+def test_every_scaler_and_classifier_is_scored_without_its_fold(spark, folder, load):
+    ids, points, flags = load("specimens", "flagged")
+    train, test = brute_force.train_and_test(ids)
+    folds = [np.concatenate(parts) for parts in zip(*(np.array_split(train[flags[train] == c], 5) for c in (0, 1)))]
+
+    def exact_accuracy(scored, scaler, model):
+        fitted = np.setdiff1d(train, scored)
+        spread = {"none": 1, "standard": points[fitted].std(axis=0), "minmax": np.ptp(points[fitted], axis=0)}[scaler]
+        scaled = points / spread
+        if model == "logistic":
+            weights, intercept = brute_force.logistic(scaled[fitted], flags[fitted])
+            return ((scaled[scored] @ weights + intercept > 0) == flags[scored]).mean()
+        nearest = brute_force.nearest(scaled[scored], scaled[fitted], int(model.removeprefix("knn_")))
+        return ((flags[fitted][nearest].mean(axis=1) > 0.5) == flags[scored]).mean()
+
+    found = frame(models.model_selection_job(spark, folder), "scaler", "model", "fold")
+    assert_array_equal(found.n_rows, [len(fold) for fold in folds] * 12)
+    assert_allclose(found.accuracy, [exact_accuracy(folds[row.fold], *row[1:3]) for row in found.itertuples()])
+    pairs = found.groupby(["scaler", "model"])
+    assert_allclose(found.mean_accuracy, pairs.accuracy.transform("mean"))
+    best = pairs.mean_accuracy.first().idxmax()
+    assert_array_equal(found.index[found.is_best], pairs.get_group(best).index)
+    assert_array_equal(found.test_accuracy.notna(), found.is_best)
+    assert_allclose(found.test_accuracy.dropna(), exact_accuracy(test, *best))

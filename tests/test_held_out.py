@@ -1,11 +1,14 @@
 """The supervised jobs on small tables of their own."""
 
 import numpy as np
-import pytest
-from numpy.testing import assert_allclose
+from numpy.testing import assert_allclose, assert_array_equal
+from pyspark.sql import functions as F
 
 from tallyloom.jobs import held_out
-from tallyloom.parallel import passes
+from tallyloom.operators.evaluation.svm_search import search_kernel_svm
+from tallyloom.operators.models import hinge
+from tallyloom.operators.models.kernel_map import KernelAccuracy
+from tallyloom.operators.models.svm import fit_kernel_svm
 from tests import brute_force
 from tests.support import features, frame, rows_of
 
@@ -27,9 +30,7 @@ def test_test_labels_never_reach_the_fit(spark):
     assert test_r2 < 0
 
 
-@pytest.mark.parametrize("warm_up_rows", [1_000, 100], ids=["direct", "after a warm-up"])
-def test_tuning_finds_the_one_setting_that_can_draw_a_ring(spark, monkeypatch, warm_up_rows):
-    monkeypatch.setattr(passes, "WARM_UP_ROWS", warm_up_rows)
+def test_tuning_finds_the_one_setting_that_can_draw_a_ring(spark):
     points = np.random.default_rng(0).uniform(-3, 3, (800, 2))
     labels = (np.abs(np.linalg.norm(points, axis=1) - 2) < 0.5).astype(int)
     rows = features(spark, points, labels)
@@ -40,3 +41,46 @@ def test_tuning_finds_the_one_setting_that_can_draw_a_ring(spark, monkeypatch, w
     margins = frame(outcome.model.with_margin(rows), "id").margin
     assert_allclose(margins, brute_force.kernel_margins(points, points[train], 2 * labels[train] - 1, 10, 1), atol=0.15)
     assert_allclose(outcome.test_accuracy, ((margins[test] > 0) == labels[test]).mean())
+
+
+def noisy_waves(spark):
+    random = np.random.default_rng(0)
+    points = random.normal(size=(600, 2))
+    labels = np.digitize(np.sin(3 * points[:, 0]) + points[:, 1] + random.normal(0, 0.3, 600), [-0.5, 0.7])
+    return features(spark, points, labels).withColumn("fold", F.expr("int(id % 2)")), points, labels
+
+
+def test_narrow_kernels_score_like_exact_ones_and_more_passes_change_nothing(spark):
+    folded, points, labels = noisy_waves(spark)
+    found, longer = (
+        frame(search_kernel_svm(folded, 2, [1.0, 10.0], [1.0, 10.0], tolerance=limit).scores, "c", "gamma", "fold")
+        for limit in (hinge.SMOOTH_TOLERANCE, hinge.SMOOTH_TOLERANCE / 1_000)
+    )
+    assert found.converged.all() and found.is_accurate.all()
+    assert_array_equal(found.is_best, longer.is_best)
+    assert_allclose(found.accuracy, longer.accuracy, atol=1.01 / 300)
+    for row in found.itertuples():
+        test = np.arange(600) % 2 == row.fold
+        votes = brute_force.kernel_votes(points[test], points[~test], labels[~test], row.c, row.gamma)
+        assert_allclose(row.accuracy, (votes == labels[test]).mean(), atol=0.025)
+
+
+def test_the_scores_say_where_accuracy_or_convergence_was_missed(spark, monkeypatch):
+    monkeypatch.setattr(hinge, "MAX_SMOOTH_PASSES", 2)
+    scores = search_kernel_svm(noisy_waves(spark)[0], 2, [1.0], [0.01, 50.0], KernelAccuracy(max_landmarks=20)).scores
+    assert set(rows_of(scores, "gamma", "is_accurate", "converged")) == {(0.01, True, False), (50, False, False)}
+
+
+def test_a_kernel_map_grows_until_its_error_over_all_rows_is_as_asked(spark):
+    rows, points, _ = noisy_waves(spark)
+    coarse, fine = (fit_kernel_svm(rows, 1, 10, KernelAccuracy(error)).kernel_map for error in (0.2, 1e-4))
+    assert coarse.width < fine.width and fine.error <= 1e-4 < coarse.error <= 0.2
+    coordinates = fine.design(points) - fine.offset
+    assert_allclose(1 - np.square(coordinates).sum(axis=1).mean(), fine.error, atol=1e-8)
+    assert_allclose(coordinates @ coordinates.T, np.exp(-10 * brute_force.squared_distances(points, points)), atol=0.01)
+
+
+def test_a_search_takes_a_single_class_or_no_rows(spark):
+    folded = noisy_waves(spark)[0]
+    assert rows_of(search_kernel_svm(folded.where("label = 1"), 2, [1.0], [1.0]).scores, "accuracy") == [(1,), (1,)]
+    assert rows_of(search_kernel_svm(folded.limit(0), 2, [1.0], [1.0]).scores, "n_rows", "accuracy") == [(0, None)] * 2
