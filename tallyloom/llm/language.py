@@ -19,9 +19,8 @@ from tallyloom.llm.batches import per_text, sorted_distinct, with_fields
 from tallyloom.llm.frames import whole_text
 from tallyloom.llm.incidence import Incidence
 from tallyloom.parallel.passes import add, fold
-from tallyloom.parallel.skew import top_per_group
 from tallyloom.parallel.small import collect_bounded, local_table
-from tallyloom.parallel.workspace import checkpoint, shuffle_width
+from tallyloom.parallel.workspace import checkpoint
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double"
@@ -78,18 +77,18 @@ def fit_languages(
     The fit uses a sample of at most ``rows_per_language`` distinct texts of each language, drawn by a hash of the
     text, so neither copies nor partitioning affect it. Each language supplies an equal share of the landmarks.
     """
-    labelled = docs.select("lang", whole_text(F.col("text")).alias("text"))
+    labelled = docs.select(F.col("lang").cast("string"), whole_text(F.col("text")).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample, languages = _sample_per_language(labelled, rows_per_language)
     if not languages:
         return LanguageModel([], max_length, np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
 
     # Very long texts come last, since they would enlarge the model and resemble everything.
-    order = [F.greatest(F.length("text"), F.lit(LANDMARK_CHARS)), "draw"]
-    chosen = top_per_group(sample, ["lang"], order, max(1, n_landmarks // len(languages)))
+    order = F.struct(F.greatest(F.length("text"), F.lit(LANDMARK_CHARS)).alias("length"), "draw")
+    chosen = _up_to_nth(sample, sample, order, max(1, n_landmarks // len(languages)))
     grams = per_text(F.col("text"), "grams array<int>", lambda: lambda texts: [_spectra(texts.to_pylist(), max_length)])
-    fetched = chosen.select("lang", "rank", grams["grams"].alias("grams")).toArrow()
-    sets = [row.values.to_numpy() for row in fetched.sort_by([("lang", "ascending"), ("rank", "ascending")])["grams"]]
+    fetched = chosen.select("lang", "draw", grams["grams"].alias("grams")).toArrow()
+    sets = [row.values.to_numpy() for row in fetched.sort_by([("lang", "ascending"), ("draw", "ascending")])["grams"]]
     landmarks, scale = Incidence.of(sets), _scales(sets)
 
     def normal_equations(langs: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,13 +132,22 @@ def _scales(spectra: Sequence[np.ndarray]) -> np.ndarray:
 def _sample_per_language(labelled: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
     """The distinct texts with the lowest hashes. The cut-off is found first, so no other text is shuffled."""
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    lowest = top_per_group(labelled.select("lang", "draw").distinct(), ["lang"], ["draw"], size)
-    cuts = lowest.groupBy("lang").agg(F.max("draw").alias("cut"))
-    rows = collect_bounded(cuts, MAX_LANGUAGES, "languages")
-    drawn = labelled.join(F.broadcast(local_table(labelled.sparkSession, rows, cuts.schema)), "lang").where("draw <= cut")
-    distinct = drawn.drop("cut").dropDuplicates(["lang", "draw"])
-    dealt = distinct.repartition(shuffle_width(labelled.sparkSession), "draw")
-    return checkpoint(dealt), sorted(row.lang for row in rows)
+    draws = checkpoint(labelled.select("lang", "draw").distinct())
+    counts = dict(collect_bounded(draws.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+    # Hashes are uniform, so the lowest ones lie in a share of their range that the counts foretell.
+    shares = ((lang, (2 * size + 50) / count) for lang, count in counts.items())
+    shares = F.broadcast(local_table(labelled.sparkSession, shares, "lang string, share double"))
+    low = draws.join(shares, "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
+    drawn = _up_to_nth(labelled, low, F.col("draw"), size).dropDuplicates(["lang", "draw"])
+    # Every task of the fit hands on a square matrix, so their number follows the sample and not the cluster.
+    n_tasks = 1 + sum(min(size, count) for count in counts.values()) // (2 * TRAINING_BATCH)
+    return checkpoint(drawn.repartition(n_tasks)), sorted(counts)
+
+
+def _up_to_nth(rows: DataFrame, few: DataFrame, key: Column, n: int) -> DataFrame:
+    """The rows whose key is at most the n-th lowest of their language in ``few``, a table of bounded size."""
+    cuts = few.groupBy("lang").agg(F.array_max(F.slice(F.sort_array(F.collect_list(key)), 1, n)).alias("cut"))
+    return rows.join(F.broadcast(cuts), "lang").where(key <= F.col("cut")).drop("cut")
 
 
 def _predict(
