@@ -160,7 +160,7 @@ def _with_ceilings(places: DataFrame, members: DataFrame, bandwidth: float) -> D
     at = F.array(F.expr("square_x + corner % 2") * side, F.expr("square_y + corner DIV 2") * side)
     corners = checkpoint(corners.withColumns({"features": at, "id": F.monotonically_increasing_id()}))
     values = corners.join(log_kernel_sums_within(corners, members, bandwidth), "id").groupBy(*square)
-    values = checkpoint(values.agg(F.expr("sort_array(collect_list(struct(corner, log_sum))).log_sum at")))
+    values = values.agg(F.expr("sort_array(collect_list(struct(corner, log_sum))).log_sum at"))
     between = "(1 - y) * ((1 - x) * at[0] + x * at[1]) + y * ((1 - x) * at[2] + x * at[3])"
     ceiling = F.expr(f"{between} + {FAR_SPACING**2 / 2}D * (x * (1 - x) + y * (1 - y))")
     return lookup_join(places, values, square).select("id", "features", "reach", ceiling.alias("ceiling"))

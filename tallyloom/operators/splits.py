@@ -100,7 +100,7 @@ def group_kfold(rows: DataFrame, group: str, k: int) -> DataFrame:
     ranked = with_rank(with_range_buckets(groups, "turn", n_groups), ["turn", "group_key"])
     seat = F.col("rank") % (2 * k)
     folds = ranked.select("group_key", "group_size", F.least(seat, 2 * k - 1 - seat).cast("int").alias("fold"))
-    return lookup_join(keyed, checkpoint(folds), ["group_key"], "left").drop("group_key")
+    return lookup_join(keyed, folds, ["group_key"], "left").drop("group_key")
 
 
 def _shuffled(rows: DataFrame, seed: int | Column, plan: RankPlan, by: Sequence[str]) -> DataFrame:

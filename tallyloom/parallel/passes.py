@@ -72,8 +72,9 @@ class CachedBlocks:
         # A table in a few large pieces would leave most cores idle in every pass.
         even = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(self.rows / block_rows))
         if even > 1 and fullest >= 2 * rows / even:
-            self._cached.unpersist()
-            self._cached, partitions = df.repartition(even).mapInArrow(pack, BLOCK_SCHEMA).persist(), even
+            uneven, self._cached, partitions = self._cached, self._cached.repartition(even).persist(), even
+            self._cached.write.format("noop").mode("append").save()
+            uneven.unpersist()
         # A table in very many pieces would hand on a summary for each of them.
         self._tasks = min(partitions, WAVES_PER_PASS * shuffle_width(df.sparkSession))
         self._blocks = self._cached.coalesce(self._tasks) if self._tasks < partitions else self._cached

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.parallel.generators import explode_range
-from tallyloom.parallel.small import broadcast_if_small
+from tallyloom.parallel.small import join_side
 from tallyloom.parallel.workspace import shuffle_width
 
 HOT_KEY_ROWS = 20_000
@@ -101,19 +101,18 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     parts = [left.where(cold).join(right.where(cold), list(on), how)]
     for heavy, light, hot in ((left, right, hot_left), (right, left, hot_right)):
         if hot:
-            rows, partners = heavy.where(hot.is_hot()), light.where(hot.is_hot())
-            small = broadcast_if_small(partners)
-            if small is None:
-                parts.append(salted_join(_number_copies(rows), partners, hot, how).drop("copy_number"))
+            rows, (partners, is_small) = heavy.where(hot.is_hot()), join_side(light.where(hot.is_hot()))
+            if is_small:
+                parts.append(rows.join(F.broadcast(partners), list(on), how))
             else:
-                parts.append(rows.join(small, list(on), how))
+                parts.append(salted_join(_number_copies(rows), partners, hot, how).drop("copy_number"))
     return reduce(DataFrame.unionByName, parts)
 
 
 def lookup_join(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table that is usually small: by broadcast if it proves to be, and by ``skew_join`` otherwise."""
-    small = broadcast_if_small(table)
-    return skew_join(df, table, on, how) if small is None else df.join(small, list(on), how)
+    table, is_small = join_side(table)
+    return df.join(F.broadcast(table), list(on), how) if is_small else skew_join(df, table, on, how)
 
 
 def top_per_group(

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.errors import ModelTooLargeError
+from tallyloom.parallel.workspace import checkpoint_measured
 
 MAX_BROADCAST_ROWS = 20_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -34,12 +35,11 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame | None:
-    """The table, computed once and marked for broadcast, or None if it is too large for that."""
-    rows = collect_if_small(df, MAX_BROADCAST_ROWS)
-    if rows is None or (table := _to_arrow(rows, df.schema)).nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
+def join_side(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, computed once and measured in the same pass, and whether it is small enough to be broadcast."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    kept, seen = checkpoint_measured(df, rows=F.count("*"), size=size)
+    return kept, seen["rows"] <= MAX_BROADCAST_ROWS and (seen["size"] or 0) <= MAX_BROADCAST_BYTES
 
 
 def _to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:

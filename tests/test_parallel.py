@@ -34,9 +34,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 def test_only_small_tables_are_collected_or_broadcast(spark, monkeypatch):
     monkeypatch.setattr(small, "MAX_BROADCAST_ROWS", 5)
     monkeypatch.setattr(small, "MAX_BROADCAST_BYTES", 500)
-    assert small.broadcast_if_small(spark.range(5)).count() == 5
-    assert small.broadcast_if_small(spark.range(6)) is None
-    assert small.broadcast_if_small(spark.range(1).select(F.repeat(F.lit("x"), 501))) is None
+    sides = map(small.join_side, [spark.range(5), spark.range(6), spark.range(1).select(F.repeat(F.lit("x"), 501))])
+    assert [(side.count(), is_small) for side, is_small in sides] == [(5, True), (6, False), (1, False)]
     with pytest.raises(ModelTooLargeError, match="more than 5 classes"):
         small.collect_bounded(spark.range(6), 5, "classes")
 
