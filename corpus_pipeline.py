@@ -2,8 +2,12 @@
 
 Each stage takes the documents that the one before kept, and the folder of tables. Its result is written as Parquet to
 the session's shared folder and read again, so a lost executor never costs more than the running stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tallyloom.llm.language import fit_languages
 from tallyloom.llm.quality import quality_of
 from tallyloom.llm.queries import ENCODING_TOKENIZER, tokenizer_path
 from tallyloom.parallel.workspace import new_folder
+from tallyloom.session import get_session
 from tallyloom.sources.files import as_pattern
 from tallyloom.sources.tables import read_table
 
@@ -73,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
         docs = spark.read.parquet(as_pattern(f"{folder}/{name}"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.tables).write.parquet(arguments.output)
