@@ -33,7 +33,7 @@ from tallyloom.parallel.workspace import cached, checkpoint, checkpoint_counted,
 
 CELL_CLUSTERS = 30_000
 LAST_PASS_CLUSTERS = 5_000
-STALLED_SHARE = 0.7
+STALLED_SHARE = 0.9
 PASSES_PER_CHECKPOINT = 16
 MICRO_CLUSTERS = 1_500
 
@@ -58,6 +58,7 @@ def ward_merge_tree(rows: DataFrame) -> DataFrame:
         if (n_live := seen["live"]) <= 1:
             return merges
         layout = _Layout.of(live, n_live, seen["smallest"], _rotation(width, number))
+        stalled = stalled and layout.cells.n_leaves > 1
         outcome, seen = checkpoint_measured(
             _merge_across_walls(live, layout) if stalled else _merge_in_cells(live, layout),
             live=F.count_if(is_live),
