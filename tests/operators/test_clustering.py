@@ -19,6 +19,12 @@ def test_ties_go_to_the_lowest_cluster_and_an_empty_one_keeps_its_centre(spark):
     assert second.cost <= first.cost - first.gain
 
 
+def test_the_trace_shows_a_row_changing_its_cluster(spark):
+    rows = features(spark, [[0], [1], [10]])
+    traced = kmeans.trace_labels(rows, list(islice(kmeans.lloyd(rows, kmeans.first_rows_as_centres(rows, 2)), 2)))
+    assert rows_of(traced) == [(1, 0, 0), (1, 1, 1), (1, 2, 1), (2, 0, 0), (2, 1, 0), (2, 2, 1)]
+
+
 def test_seeding_finds_a_tiny_remote_group_among_masses_of_copies(spark, random):
     points = np.vstack([np.zeros((2_000, 2)), random.normal(10, 1, (2_000, 2)), [[1e5, 0], [1e5, 2]]])
     rows = features(spark, points)

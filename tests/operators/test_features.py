@@ -126,3 +126,8 @@ def test_the_profile_of_each_feature_and_of_all_cells(spark):
 def test_the_first_rows_go_by_id(spark):
     rows = features(spark, [[1], [2], [3]], ids=[9, 2**40, 4])
     assert rows_of(head_rows(rows, 2), "position", "id", "features") == [(1, 4, [3]), (2, 9, [1])]
+
+
+def test_pairs_of_features_are_counted_by_label_and_cell(spark):
+    found = profile.feature_pair_counts(features(spark, [[0, 7], [1, 7], [4, 7], [2, 7]], [0, 0, 0, 1]), bins=2)
+    assert rows_of(found) == [(0, 1, 0, 0, 1, 1, 7.25, 2), (0, 1, 0, 1, 1, 3, 7.25, 1), (0, 1, 1, 1, 1, 3, 7.25, 1)]

@@ -113,6 +113,7 @@ def test_a_full_tree_removes_all_impurity_that_can_be_removed(spark, random):
     gains, exact = np.bincount(splits.feature, splits.gain, 3), brute_force.gini_tree(points, labels)[1]
     assert_allclose(gains.sum(), exact.sum())
     assert_allclose(gains / gains.sum(), exact / exact.sum(), atol=0.04)
+    assert nodes.count() <= 1.1 * full_trees.fit_full_tree(features(spark, points, labels)).nodes().count()
 
 
 def test_a_full_tree_is_the_same_under_any_layout_and_labels_new_rows_by_its_nodes(spark, monkeypatch, random):

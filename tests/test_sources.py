@@ -9,10 +9,18 @@ from tallyloom.errors import DataQualityError
 from tallyloom.sources.articles import parse_articles
 from tallyloom.sources.diaries import diary_schema, nonzero_cells, parse_diaries
 from tallyloom.sources.files import list_names, write_text
-from tallyloom.sources.lines import first_line, load, read_header, read_lines, valid_records
+from tallyloom.sources.lines import (
+    first_line,
+    load,
+    numbered_lines,
+    read_header,
+    read_lines,
+    valid_records,
+    write_lines,
+)
 from tallyloom.sources.postings import parse_postings
 from tallyloom.sources.trips import TripFile
-from tests.support import lines, rows_of
+from tests.support import lines, rows_of, setting
 
 OPENING, MARKER, CLOSING = "<" * 14, "</title><text>", ">" * 16
 
@@ -132,3 +140,13 @@ def test_small_files_are_created_but_never_replaced(spark, tmp_path):
         write_text(spark, f"{tmp_path}/new/note.txt", "other")
     assert list_names(spark, f"{tmp_path}/new") == ["note.txt"]
     assert (tmp_path / "new" / "note.txt").read_text(encoding="utf-8") == "é"
+
+
+def test_written_lines_are_numbered_through_all_files_and_splits(spark, tmp_path):
+    plain = ["", " ", '"a",\\n', "é" * 900, *map(str, range(300)), "", ""]
+    write_lines(lines(spark, "a\rb", "c\r", "d\r\ne\n", *plain), f"{tmp_path}/dump")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "200"):
+        found = rows_of(numbered_lines(read_lines(spark, f"{tmp_path}/dump")))
+    assert found == list(enumerate([*"abcde", "", *plain], start=1))
+    write_lines(lines(spark), f"{tmp_path}/none")
+    assert numbered_lines(read_lines(spark, f"{tmp_path}/none")).isEmpty()
