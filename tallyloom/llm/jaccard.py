@@ -89,6 +89,8 @@ def _join(docs: DataFrame, width: int, min_percent: int, every_link: bool) -> Da
     links = _links(members, min_percent, every_link)
 
     classes = links.groupBy("twins").agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
+    # Spark splits a crowded partition of this join only if it is free to shuffle the other side too.
+    classes = checkpoint(classes)
     members = skew_join(members.select("twins", "doc_id", "n_shingles"), classes, ["twins"], "left").drop("twins")
     loners = rows.where(F.col("twins").isNull()).select("doc_id", "n_shingles")
     judged = checkpoint(members.unionByName(loners, allowMissingColumns=True))
