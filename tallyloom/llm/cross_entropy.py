@@ -91,7 +91,8 @@ def cross_entropy_difference(
     doc_id = F.col("doc_id").cast("bigint")
     # The target's ids travel to their documents' stripes as rows without a text, which spares the texts a join.
     marks = target.select(doc_id).dropna().distinct().withColumn("text", F.lit(None).cast("string"))
-    stripes = Stripes.of(docs.select(doc_id, whole_text(F.col("text")).alias("text")).union(marks))
+    marked = docs.select(doc_id, whole_text(F.col("text")).alias("text")).union(marks)
+    stripes = Stripes.of(marked, "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     vocabulary = stripes.totals(count_words)
     return stripes.apply(score, SCORES, vocabulary, stripes.totals(count_grams, vocabulary))
 

@@ -6,8 +6,9 @@ them are ruled out by bounds that follow from the sets' sizes:
 1. A column with one entry adds to no overlap. A row left with less than the threshold share of its size has no link.
 2. Twins, rows of equal size with equal remaining columns, have the same overlap with every row and become one row.
 3. Similar rows are packed into blocks of bounded size, so a large group of near copies spans many blocks.
-4. Linked rows share one of their rarest columns, so only blocks that share such a column and have compatible sizes are
-   multiplied. A product yields link counts and a spanning forest, never the pairs themselves.
+4. Linked rows share several columns of their prefixes, which are their rarest columns. A first product counts those
+   for pairs of blocks, and only blocks with enough of them and with compatible sizes are multiplied in full. That
+   yields link counts and a spanning forest, never the pairs themselves.
 5. Where only components are wanted, a crowd of near copies is first connected through one of its blocks, and its
    blocks are then not multiplied with each other. Its cost is linear, where counting its links has to be quadratic.
 
@@ -41,6 +42,9 @@ CROWD_BLOCKS = 8
 SKETCH_COLUMNS = 4
 BATCH_BYTES = 4 << 20
 
+# Prefixes are made long enough that linked rows share two of their columns, and one more for so many shingles.
+SHINGLES_PER_WITNESS = 32
+
 ROWS = "doc_id bigint, n_shingles bigint, twins binary, columns binary, prefix binary"
 BLOCKS = (
     "twins array<binary>, ids array<bigint>, sizes array<bigint>, copies array<bigint>, "
@@ -124,7 +128,7 @@ def _components(edges: DataFrame) -> DataFrame:
 
 
 def _matrix_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """A row per document. One that may have a link names its class of twins, and one per class and stripe has columns."""
+    """A row per document. Those that may have a link name their twins, and one per class and stripe has columns."""
     schema = _arrow_schema(ROWS)
 
     def count(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -147,11 +151,13 @@ def _matrix_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
             twins[row] = xxhash.xxh3_128_digest(f"{sizes[row]} {linked or rows['doc_id'][row]} ".encode() + names)
             if twins[row] not in seen:
                 seen.add(twins[row])
-                rarest = own[np.argsort(frequency[own], kind="stable")[: spare[row] + 1]]
+                witnesses = 2 + sizes[row] // SHINGLES_PER_WITNESS
+                rarest = own[np.argsort(frequency[own], kind="stable")[: spare[row] + witnesses]]
                 kept[row], prefixes[row] = names, shingles[rarest].tobytes()
         return pa.table([rows["doc_id"], sizes, twins, kept, prefixes], schema=schema)
 
-    stripes = Stripes.of(docs.select(F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text")))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text"))
+    stripes = Stripes.of(texts, "doc_id", "text")
     # Short keys now and then overstate a frequency. That keeps a column too many, and never loses a link.
     return checkpoint_and_release(stripes.apply(prune, ROWS, stripes.totals(count, key_bytes=4)))
 
@@ -223,8 +229,11 @@ def _candidate_tiles(blocks: DataFrame, min_percent: int) -> DataFrame:
     visits = crowded.join(others, "shingle").where("crowd < other").drop("crowd").withColumnRenamed("other", "crowd")
     across = visits.alias("a").join(crowded.alias("b"), ["shingle", "crowd"])
     fits = f"100 * least(a.most, b.most) >= {min_percent} * greatest(a.least, b.least)"
-    tiles = [pairs.where(fits).selectExpr("a.block left_block", "b.block right_block") for pairs in (near, across)]
-    return tiles[0].union(tiles[1]).distinct()
+    witnesses = f"2 + least(a.least, b.least) DIV {SHINGLES_PER_WITNESS}"
+    needed = f"least({witnesses}, {min_percent} * greatest(a.least, b.least) DIV 100) needed"
+    met = [one.where(fits).selectExpr("a.block left_block", "b.block right_block", needed) for one in (near, across)]
+    shared = met[0].union(met[1]).groupBy("left_block", "right_block", "needed").count()
+    return shared.where("count >= needed").select("left_block", "right_block")
 
 
 def _hub_tiles(blocks: DataFrame) -> DataFrame:

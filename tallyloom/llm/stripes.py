@@ -15,7 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import bytes_of, cut_bytes
@@ -33,12 +33,12 @@ class Stripes:
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        """Deal rows by ``doc_id``, or by ``text`` where they have none. Takes one scan to learn their size."""
+    def of(cls, rows: DataFrame, *keys: Column | str) -> Self:
+        """Deal rows by a hash of the keys, after one scan to learn the size of their ``text``."""
         size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 1
         width = shuffle_width(rows.sparkSession)
         count = width * math.ceil(size / STRIPE_BYTES / width)
-        stripe = F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(count))
+        stripe = F.pmod(F.xxhash64(*keys), F.lit(count))
         return cls(_deal(rows.withColumn("stripe", stripe.cast("int")), "stripe"), count)
 
     def apply(self, compute: Callable[..., pa.Table], schema: str, *answers: DataFrame) -> DataFrame:

@@ -63,11 +63,26 @@ def test_a_crowd_of_near_copies_costs_tiles_in_proportion_to_its_size(spark, mon
 def test_only_blocks_of_one_crowd_are_spared_each_other(spark):
     crowds = [None, 7, 7, 5, None]
     blocks = table(spark, enumerate(crowds), "block bigint, crowd bigint")
-    blocks = blocks.selectExpr("*", "array(9) sizes", "array(1) prefix")
+    blocks = blocks.selectExpr("*", "array(9) sizes", "array(1, 2) prefix")
     tiles = sorted(map(sorted, rows_of(jaccard._candidate_tiles(blocks, 80))))
     assert tiles == [[a, b] for a in range(5) for b in range(a + 1, 5) if (a, b) != (1, 2)]
 
 
+def test_blocks_that_share_too_few_prefix_columns_or_differ_in_size_are_not_multiplied(spark):
+    blocks = [(0, [40], [1, 2, 3]), (1, [45], [1, 2, 3]), (2, [40], [1, 2, 9]), (3, [99], [1, 2, 3])]
+    blocks = table(spark, blocks, "block bigint, sizes array<bigint>, prefix array<bigint>")
+    assert rows_of(jaccard._candidate_tiles(blocks.selectExpr("*", "bigint(NULL) crowd"), 80)) == [(0, 1)]
+
+
+@pytest.mark.parametrize("min_percent", [35, 75])
+def test_sets_without_a_rare_word_lose_no_link(spark, monkeypatch, min_percent):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 1)
+    draw = random.Random(min_percent)
+    rows = [(number, " ".join(map(str, draw.sample(range(150), draw.randint(1, 140))))) for number in range(250)]
+    found = jaccard.jaccard_join(table(spark, rows, DOCS), 1, min_percent)
+    assert rows_of(found) == plain.jaccard_groups(rows, 1, min_percent)
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(12)]
     docs = docs_of(spark, [" ".join(words), " ".join(words[:-1]), " ".join(words[2:])])
