@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.errors import ModelTooLargeError
 from tallyloom.llm.batches import per_text, sorted_distinct, with_fields
 from tallyloom.llm.frames import whole_text
 from tallyloom.llm.incidence import Incidence
@@ -25,6 +26,7 @@ from tallyloom.parallel.workspace import checkpoint
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double"
 MAX_LANGUAGES = 256
+MAX_WEIGHTS = 1 << 26
 HASH_BITS = 22
 WINDOW_CHARS = 1 << 18
 TRAINING_BATCH = 128
@@ -90,6 +92,8 @@ def fit_languages(
     fetched = chosen.select("lang", "draw", grams["grams"].alias("grams")).toArrow()
     sets = [row.values.to_numpy() for row in fetched.sort_by([("lang", "ascending"), ("draw", "ascending")])["grams"]]
     landmarks, scale = Incidence.of(sets), _scales(sets)
+    if len(landmarks.columns) * len(languages) > MAX_WEIGHTS:
+        raise ModelTooLargeError(f"more than {MAX_WEIGHTS} weights; use fewer landmarks or shorter n-grams")
 
     def normal_equations(langs: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         sums = 0.0, 0.0
