@@ -38,6 +38,19 @@ def test_only_distinct_misses_are_appended_and_tokenizers_are_kept_apart(spark,
     assert entries_after("word_bpe_49k.json", "a b", "a \n b") == 5
 
 
+def test_a_warm_cache_spares_the_known_texts_their_shuffle(spark, tmp_path):
+    def shuffled_bytes(texts):
+        store, bus = spark.sparkContext._jsc.sc().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+        bus.waitUntilEmpty()
+        before = store.executorList(True).head().totalShuffleWrite()
+        count_tokens(docs_of(spark, texts), tokenizer_path("byte_bpe_50k.json"), str(tmp_path))
+        bus.waitUntilEmpty()
+        return store.executorList(True).head().totalShuffleWrite() - before
+
+    texts = [prose(seed, 2_000) for seed in range(100)]
+    assert shuffled_bytes(texts) > 10 * shuffled_bytes([*texts, "one new text"])
+
+
 def test_a_hit_is_answered_from_the_cache(spark, tmp_path):
     path = tokenizer_path("byte_bpe_50k.json")
     # A made-up count, which no tokenizer would give.
