@@ -24,6 +24,7 @@ MARK_NAMES = "(?:turn|text|/turn)>"
 SPANS = "array<struct<start: int, end: int>>"
 DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 DIGESTS_PER_BATCH = 1_000
+PAGE_CHARS = 1_024
 
 
 def format_chats(
@@ -76,8 +77,18 @@ def read_turns(formatted: Column) -> Column:
 
 
 def loss_text(formatted: Column, spans: Column) -> Column:
-    """All text under the loss mask, unescaped."""
-    return F.array_join(F.transform(spans, lambda s: unescape(formatted.substr(s.start + 1, s.end - s.start))), "")
+    """All text under the loss mask, unescaped.
+
+    Spark finds a code point by counting from the start of a string, so spans are cut from pages and not from the whole.
+    """
+
+    def under(span: Column, pages: Column) -> Column:
+        first, last = ((at / PAGE_CHARS).cast("int") for at in (span.start, span.end))
+        covering = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        return unescape(covering.substr(span.start % PAGE_CHARS + 1, span.end - span.start))
+
+    once = F.array(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{PAGE_CHARS}}}+"), 0))
+    return F.array_join(F.flatten(F.transform(once, lambda pages: F.transform(spans, lambda s: under(s, pages)))), "")
 
 
 def audit_chats(chats: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def test_any_mix_of_marks_and_escapes_reads_back(spark):
         return "".join(draw.choices(fragments, k=draw.randint(0, 8)))
 
     chats = [[(draw.choice(["assistant", None, jumble()]), jumble()) for _ in range(5)] for _ in range(200)]
-    chats.append([("assistant", text) for text in [*ODD_TEXTS, prose(0, 200_000)]])
+    chats.append([("assistant", text) for text in [*ODD_TEXTS, "😀a" * 5_000, prose(0, 200_000)]])
     rows = [(number, place, *turn) for number, turns in enumerate(chats) for place, turn in enumerate(turns)]
     formatted = chat.format_chats(with_clashes(table(spark, rows[::-1], TURNS), "part", "formatted", "layout", "count"))
     found = rows_of(chat.audit_chats(formatted))
