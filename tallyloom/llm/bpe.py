@@ -29,6 +29,7 @@ from tallyloom.llm.pieces import Memo, Pieces, cuts_after_words, is_plain_token
 ENCODED = "token_ids array<int>"
 ROUND_TRIP = f"{ENCODED}, decoded string"
 UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 # Stands at both ends of a word and in place of a symbol that was merged away. It is part of no merge.
 NO_SYMBOL = -1
@@ -123,15 +124,23 @@ class Encoder:
         added = {token["content"]: array("i", [token["id"]]).tobytes() for token in spec["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
         cut_added = re.compile(f"({longest_first})" if added else "(?!)").split
-        words = Memo(Merges(spec["model"]).apply)
+        words, self.cut = Memo(Merges(spec["model"]).apply), cuts_after_words(spec)
+
+        # Most pieces are a space and Latin letters. They make one word, in which each letter is spelt as when alone.
+        spelt = {letter: cut_words(normalize(letter)) for letter in LATIN_LETTERS}
+        spellings = {ord(letter): found[0][0] for letter, found in spelt.items() if len(found) == 1}
+        is_one_word = re.compile(f" [{''.join(map(chr, spellings))}]+" if self.cut else "(?!)").fullmatch
+        spellings[ord(" ")] = cut_words(normalize(" a"))[0][0].removesuffix("a")
 
         def encode_piece(piece: str) -> bytes:
+            if is_one_word(piece) and not cut_added(piece)[1:]:
+                return words[piece.translate(spellings)]
             ids = []
             for part in cut_added(piece):
                 ids += [added[part]] if part in added else [words[word] for word, _ in cut_words(normalize(part))]
             return b"".join(ids)
 
-        self.pieces, self.cut = Memo(encode_piece), cuts_after_words(spec)
+        self.pieces = Memo(encode_piece)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
