@@ -110,8 +110,8 @@ class SmoothDescent:
     """Hundreds of models on their way to the optimum at a fixed ``SOFTNESS``, by L-BFGS.
 
     A pass sums only one vector per model, and only for the models that are still ``running``. A model has converged
-    once ``CALM_PASSES`` accepted steps in a row neither gained nor promised more than a share ``tolerance`` of its
-    objective. ``spreads`` are the mean squares of the design's columns, which should be uncorrelated.
+    once ``CALM_PASSES`` steps in a row changed its objective by at most the share ``tolerance``, and the next step
+    promised no more. ``spreads`` are the mean squares of the design's columns, which should be uncorrelated.
     """
 
     def __init__(self, costs: np.ndarray, spreads: np.ndarray, tolerance: float = SMOOTH_TOLERANCE):
@@ -148,9 +148,10 @@ class SmoothDescent:
         history = [(move[accepted], change[accepted]) for move, change in self._history]
         self._step[models] *= BACKTRACK
         self._step[accepted] = _quasi_newton(gradient[better], diagonal, history)
-        promised = -np.einsum("ij,ij->i", gradient[better], self._step[accepted])
-        is_calm = np.maximum(gain[better], promised) <= self._tolerance * (value[better] + self._costs[accepted])
-        self._calm[accepted] = (self._calm[accepted] + 1) * is_calm
+        # At the optimum, rounding alone can reject every step, so rejected steps count as calm too.
+        promised = -np.einsum("ij,ij->i", self._gradient[models], self._step[models])
+        is_calm = np.maximum(np.abs(gain), promised) <= self._tolerance * (self._value + self._costs)[models]
+        self._calm[models] = (self._calm[models] + 1) * is_calm
 
     def result(self) -> Fit:
         """The best weights so far."""

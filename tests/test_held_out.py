@@ -71,6 +71,13 @@ def test_the_scores_say_where_accuracy_or_convergence_was_missed(spark, monkeypa
     assert set(rows_of(scores, "gamma", "is_accurate", "converged")) == {(0.01, True, False), (50, False, False)}
 
 
+def test_a_model_at_its_optimum_converges_although_rounding_rejects_every_step():
+    descent = hinge.SmoothDescent(np.ones(1), np.ones(2))
+    for loss in [5.0, *[5.0 + 1e-12] * hinge.CALM_PASSES]:
+        descent.advance(np.array([loss]), np.full((1, 2), 1e-9), np.ones(1))
+    assert descent.result().converged.all()
+
+
 def test_a_kernel_map_grows_until_its_error_over_all_rows_is_as_asked(spark):
     rows, points, _ = noisy_waves(spark)
     coarse, fine = (fit_kernel_svm(rows, 1, 10, KernelAccuracy(error)).kernel_map for error in (0.2, 1e-4))
