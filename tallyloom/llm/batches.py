@@ -31,6 +31,8 @@ def per_text(text: Column, schema: str, prepare: Callable[[], SliceFunction]) ->
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
+            # Workers outlive their tasks, and Arrow holds on to the memory that earlier batches have freed.
+            pa.default_memory_pool().release_unused()
             for texts in slices(batch, pc.binary_length(batch).to_numpy()):
                 columns = [pa.array(values, field.type) for values, field in zip(compute(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)

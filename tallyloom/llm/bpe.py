@@ -126,26 +126,25 @@ class Encoder:
         cut_added = re.compile(f"({longest_first})" if added else "(?!)").split
         words, self.cut = Memo(Merges(spec["model"]).apply), cuts_after_words(spec)
 
-        # Most pieces are a space and Latin letters. They make one word, in which each letter is spelt as when alone.
-        spelt = {letter: cut_words(normalize(letter)) for letter in LATIN_LETTERS}
-        spellings = {ord(letter): found[0][0] for letter, found in spelt.items() if len(found) == 1}
-        is_one_word = re.compile(f" [{''.join(map(chr, spellings))}]+" if self.cut else "(?!)").fullmatch
-        spellings[ord(" ")] = cut_words(normalize(" a"))[0][0].removesuffix("a")
-
-        def encode_piece(piece: str) -> bytes:
-            if is_one_word(piece) and not cut_added(piece)[1:]:
-                return words[piece.translate(spellings)]
+        def encode_any(piece: str) -> bytes:
             ids = []
             for part in cut_added(piece):
                 ids += [added[part]] if part in added else [words[word] for word, _ in cut_words(normalize(part))]
             return b"".join(ids)
 
-        self.pieces = Memo(encode_piece)
+        # Most pieces are a space and Latin letters. They make one word, in which each letter is spelt as when alone.
+        spelt = {letter: cut_words(normalize(letter)) for letter in LATIN_LETTERS}
+        spellings = {ord(letter): found[0][0] for letter, found in spelt.items() if len(found) == 1}
+        is_safe = self.cut and not any(map(str.isalpha, added))
+        is_one_word = re.compile(f" [{''.join(map(chr, spellings))}]+" if is_safe else "(?!)").fullmatch
+        spellings[ord(" ")] = cut_words(normalize(" a"))[0][0].removesuffix("a")
+        others = Memo(encode_any)
+        self.encode_piece = lambda piece: words[piece.translate(spellings)] if is_one_word(piece) else others[piece]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         pieces = Pieces.of(texts, self.cut)
-        packed = pa.array(list(map(self.pieces.__getitem__, pieces.distinct)), pa.large_binary())
+        packed = pa.array(list(map(self.encode_piece, pieces.distinct)), pa.large_binary())
         data, offsets = bytes_of(packed.take(pieces.codes))
         return nest(pa.array(data.view(np.int32)), np.diff(offsets[pieces.offsets]) // 4)
 
