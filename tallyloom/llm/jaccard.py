@@ -107,10 +107,10 @@ def _join(docs: DataFrame, width: int, min_percent: int, every_link: bool) -> Da
 
 def _links(members: DataFrame, min_percent: int, every_link: bool) -> DataFrame:
     """The ``LINKS`` of the classes of twins, with a row for each tile in which a class has any."""
-    classes = members.groupBy("twins").agg(
-        F.count("*").alias("copies"),
-        *(F.min(name).alias(name) for name in ("doc_id", "n_shingles", "columns", "prefix")),
-    )
+    # A class in many stripes has its columns in each. Choosing one carrier by id keeps them from meeting in one task.
+    chosen = ("count(*) copies", "min(doc_id) FILTER (WHERE columns IS NOT NULL) doc_id")
+    carriers = members.where(F.col("columns").isNotNull()).dropDuplicates(["twins", "doc_id"])
+    classes = carriers.join(members.groupBy("twins").agg(*map(F.expr, chosen)), ["twins", "doc_id"])
     blocks = _blocks(classes.withColumn("crowd", F.lit(None).cast("bigint")))
     if every_link or blocks.where("is_full").count() < CROWD_BLOCKS:
         return _multiply(blocks, _candidate_tiles(blocks, min_percent), min_percent)
