@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.frames import explode_shingles, key_table, row_key, shingle_hash, whole_text
 from tallyloom.parallel.generators import computed_once
-from tallyloom.parallel.workspace import checkpoint, checkpoint_measured
+from tallyloom.parallel.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 # Runs of ASCII digits, ASCII letters and anything beyond ASCII.
@@ -19,6 +19,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 SHINGLE_WORDS = 3
 MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_HASHES = 4_000_000
 BYTES_PER_WORD = 16
 SALTS = 16
 
@@ -93,7 +94,8 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     if (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
         candidates = shingles.join(F.broadcast(anchors), "shingle")
     else:
-        dealt = shingles.withColumn("salt", F.pmod(F.hash("row", "position"), F.lit(SALTS)))
+        # Neighbouring windows share anchors, so their bare hashes may still be few enough to thin out the corpus.
+        dealt = _thinned(shingles, anchors).withColumn("salt", F.pmod(F.hash("row", "position"), F.lit(SALTS)))
         copied = anchors.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         candidates = dealt.join(copied, ["shingle", "salt"])
     fits, matches = "start >= 0 AND end <= n_words", "slice(near, start - skipped + 1, size(window)) = window"
@@ -108,7 +110,7 @@ def _anchors(windows: DataFrame, shingles: DataFrame) -> DataFrame:
     """Each window's rarest ``shingle`` and its ``offset``. One with a shingle that the corpus lacks is left out."""
     wanted = windows.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("window") - F.col("width"))))
     wanted = wanted.withColumn("shingle", shingle_hash(F.col("window"), F.col("offset"), F.col("width"), SHINGLE_WORDS))
-    counts = shingles.join(key_table(wanted.select("shingle").distinct()), "shingle").groupBy("shingle").count()
+    counts = _thinned(shingles, wanted).groupBy("shingle").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")
     return (
         wanted.join(counts, "shingle", "left")
@@ -119,6 +121,12 @@ def _anchors(windows: DataFrame, shingles: DataFrame) -> DataFrame:
     )
 
 
+def _thinned(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the shingles that are not wanted before they reach a shuffle, if the wanted ones are few enough for that."""
+    hashes, n_hashes = checkpoint_counted(wanted.select("shingle").distinct())
+    return shingles.join(F.broadcast(hashes), "shingle") if n_hashes <= MAX_BROADCAST_HASHES else shingles
+
+
 def _merged(spans: Column) -> Column:
     """Join the spans that overlap or touch.
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tallyloom.llm import decontamination, frames
+from tallyloom.llm import decontamination
 from tests.llm import plain
 from tests.llm.samples import DOCS, ODD_TEXTS, docs_of, prose, with_clashes
 from tests.support import rows_of, table
@@ -10,11 +10,10 @@ from tests.support import rows_of, table
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize("limit", [None, 0], ids=["broadcast", "shuffled"])
-def test_hits_equal_those_of_a_plain_search(spark, monkeypatch, limit):
-    if limit is not None:
-        monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", limit)
-        monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", limit)
+@pytest.mark.parametrize("exceeded", [[], ["BYTES"], ["BYTES", "HASHES"]], ids=["broadcast", "thinned", "shuffled"])
+def test_hits_equal_those_of_a_plain_search(spark, monkeypatch, exceeded):
+    for limit in exceeded:
+        monkeypatch.setattr(decontamination, f"MAX_BROADCAST_{limit}", 0)
     draw, question = random.Random(0), prose(1, 30).split()
     items = [
         *[(2, " ".join(question))] * 2,

@@ -2,9 +2,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tallyloom.llm import frames
 from tallyloom.llm.queries import ENCODING_TOKENIZER, tokenizer_path
 from tests.llm.samples import edited, prose, with_clashes
-from tests.support import rows_of, table
+from tests.support import rows_of, setting, table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 QUESTION = prose(500, 25)
@@ -44,6 +45,14 @@ def test_a_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tables, n
     assert rows_of(kept) == rows_of(with_clashes(documents(spark, CLEAN), *clashes))
 
 
+def test_stages_drop_the_same_when_their_keys_are_too_many_to_broadcast(spark, tables, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for name in ("near_duplicates", "decontamination"):
+            kept = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, PLANTED[name] + CLEAN), tables)
+            assert rows_of(kept) == rows_of(documents(spark, CLEAN))
+
+
 def test_every_stage_takes_an_empty_table(spark, tables):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, []), tables).collect() == []
