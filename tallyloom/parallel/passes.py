@@ -117,5 +117,5 @@ def _fold(
         grouped = partial.withColumn("parent", F.expr(f"slot DIV {FAN_IN}")).groupBy("parent")
         partial = grouped.applyInArrow(merge_group, "slot bigint, summary binary")
         partitions = math.ceil(partitions / FAN_IN)
-    summaries = [pickle.loads(row.summary) for row in partial.collect()]
+    summaries = [pickle.loads(summary.as_buffer()) for summary in partial.toArrow()["summary"]]
     return reduce(merge, summaries) if summaries else None
