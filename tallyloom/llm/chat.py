@@ -28,27 +28,32 @@ PAGE_CHARS = 1_024
 
 
 def format_chats(
-    records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, loss_role: str = "assistant", max_turns: int = 1_000
+    records: DataFrame,
+    layouts: Sequence[Layout] = LAYOUTS,
+    loss_role: str = "assistant",
+    max_turns: int = 1_000,
+    max_bytes: int = 8 << 20,
 ) -> DataFrame:
     """``conv_id, part, formatted, loss_spans`` for records of any of the layouts; see ``canonical_turns``.
 
     ``loss_spans`` cover the texts of ``loss_role`` and no marks, in code points from 0 with an exclusive end. A
-    conversation is one row with a null ``part``. One of more than ``max_turns`` turns is instead spread over the tasks
-    and comes in parts of at most that many, which give the whole when concatenated by ascending ``part``.
+    conversation is one row with a null ``part``. One with more than ``max_turns`` turns, or ``max_bytes`` of roles and
+    texts, is instead spread over the tasks and comes in parts within both limits, which give the whole when
+    concatenated by ascending ``part``. No turn is ever cut, so one that exceeds ``max_bytes`` is a part of its own.
 
     Turns are ordered by number, nulls last, and then by role and text. A repeated row is a repeated turn, and the rows
     without a ``conv_id`` form one conversation. Columns that no layout reads are ignored.
     """
     turns = canonical_turns(records, layouts)
-    long = key_table(turns.groupBy("conv_id").count().where(F.col("count") > max_turns).selectExpr("conv_id long_id"))
+    long = _long_conversations(turns, max_turns, max_bytes)
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     turns = turns.selectExpr("conv_id", "struct(turn IS NULL AS unnumbered, turn, role, text) turn")
 
     gathered = F.sort_array(F.collect_list("turn")).alias("turns")
     parts = turns.join(long, is_long, "anti").groupBy("conv_id").agg(F.lit(None).cast("bigint").alias("part"), gathered)
     if not long.isEmpty():
-        ordered = turns.join(long, is_long, "semi").orderBy("conv_id", "turn")
-        cut = checkpoint(ordered.withColumn("part", F.expr(f"monotonically_increasing_id() DIV {max_turns}")))
+        ordered = turns.join(long, is_long).orderBy("conv_id", "turn")
+        cut = checkpoint(ordered.selectExpr("conv_id", "turn", "monotonically_increasing_id() DIV turns_per_part part"))
         parts = parts.union(cut.groupBy("conv_id", "part").agg(gathered))
 
     written = parts.withColumn("turns", F.transform("turns", lambda turn: _written(turn, loss_role)))
@@ -117,6 +122,16 @@ def audit_chats(chats: DataFrame) -> DataFrame:
     return read.where("part IS NULL").mapInArrow(digest, schema).union(in_parts.mapInArrow(digest, schema))
 
 
+def _long_conversations(turns: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """``long_id, turns_per_part`` of the conversations beyond a limit. Parts are sized for their largest turn."""
+    size = F.octet_length("role") + F.octet_length("text")
+    measured = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
+        ((F.count("*") > max_turns) | (F.sum(size) > max_bytes)).alias("is_long"), F.max(size).alias("largest")
+    )
+    fitting = f"greatest(1, least({max_turns}, {max_bytes} DIV greatest(1, largest))) turns_per_part"
+    return key_table(measured.where("is_long").selectExpr("long_id", fitting))
+
+
 def _written(turn: Column, loss_role: str) -> Column:
     head = F.concat(F.lit(OPEN), escape(turn.role), F.lit(SAYS))
     return F.struct(head.alias("head"), escape(turn.text).alias("body"), (turn.role == loss_role).alias("has_loss"))

@@ -7,7 +7,9 @@ layouts, so a table may mix them, as one does that was read from the JSON files
 import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +64,8 @@ LAYOUTS = (
     Layout("messages", (SYSTEM, Messages("messages[].role", "messages[].content"))),
     Layout("message_parts", (SYSTEM, Messages("messages[].role", "messages[].content[].text"))),
     Layout("from_value", (SYSTEM, Messages("conversations[].from", "conversations[].value"))),
+    Layout("messages_from_value", (SYSTEM, Messages("messages[].from", "messages[].value"))),
+    Layout("role_content", (SYSTEM, Messages("conversations[].role", "conversations[].content"))),
     Layout("instruction_output", (SYSTEM, Say("user", ("instruction", "input")), Say("assistant", ("output",)))),
     Layout("instruction_response", (SYSTEM, Say("user", ("instruction", "context")), Say("assistant", ("response",)))),
     Layout("prompt_completion", (SYSTEM, Say("user", ("prompt",)), Say("assistant", ("completion",)))),
@@ -89,8 +93,9 @@ def fingerprint(paths: Iterable[str]) -> str:
 def detect_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add each record's ``fingerprint`` and the name of its ``layout``, which is null if none fits.
 
-    Only the paths of layouts that the schema allows are hashed, so other fields never matter. A record fits a layout
-    if it has no value outside that layout's paths. Where missing values let several fit, the first one is chosen.
+    Only the paths of layouts that the schema allows are hashed, so other fields never matter. A path into a list has
+    a value if any element has one. A record fits a layout if it has no value outside that layout's paths. Where
+    missing values let several fit, the first one is chosen.
     """
     print_of_row, layout = _selection(records, layouts)
     return records.withColumns({"fingerprint": print_of_row, "layout": layout})
@@ -120,18 +125,26 @@ def _allowed(records: DataFrame, layouts: Sequence[Layout]) -> list[Layout]:
 
 def _selection(records: DataFrame, layouts: Sequence[Layout]) -> tuple[Column, Column]:
     present, allowed = set(field_paths(records.schema)), _allowed(records, layouts)
-    names = {}
+    names, hashed = {}, set()
     for layout in allowed:
-        paths = layout.paths() & present
+        leaves = layout.paths() & present
+        # A list is a path of its own, so that an empty one still selects a layout of messages.
+        paths = leaves | {path.partition("[]")[0] for path in leaves}
+        hashed |= paths
         for size in range(len(paths) + 1):
             for filled in combinations(paths, size):
                 names.setdefault(fingerprint(filled), layout.name)
-    hashed = sorted(present & set().union(*(layout.paths() for layout in allowed)))
-    filled = (F.when(F.col(path.partition("[]")[0]).isNotNull(), F.lit(path)) for path in hashed)
+    filled = (F.when(_has_value(path), F.lit(path)) for path in sorted(hashed))
     print_of_row = F.sha2(F.concat_ws(" ", *filled), 256)
     return print_of_row, F.try_element_at(constant(names, "map<string, string>"), print_of_row)
 
 
+def _has_value(path: str, element: Column | None = None) -> Column:
+    names, in_list, rest = path.partition("[].")
+    value = F.col(names) if element is None else reduce(getitem, names.split("."), element)
+    return F.exists(value, lambda inner: _has_value(rest, inner)) if in_list else value.isNotNull()
+
+
 def _turns(layout: Layout, present: set[str]) -> Column:
     lists = [_messages(turn) if isinstance(turn, Messages) else _said(turn, present) for turn in layout.turns]
 
@@ -163,8 +176,7 @@ def _messages(turns: Messages) -> Column:
 
 def _text_at(value: Column, path: str) -> Column:
     names, in_list, rest = path.partition("[].")
-    for name in names.split("."):
-        value = value[name]
+    value = reduce(getitem, names.split("."), value)
     return F.array_join(F.transform(value, lambda part: _text_at(part, rest)), "") if in_list else value.cast("string")
 
 

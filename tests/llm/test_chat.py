@@ -5,6 +5,7 @@ import random
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyloom.llm import chat, chat_layouts
 from tests.llm.samples import ODD_TEXTS, prose, with_clashes
@@ -64,6 +65,15 @@ def test_a_long_conversation_comes_in_bounded_parts_with_the_same_digests(spark)
     assert rows_of(chat.audit_chats(in_parts)) == rows_of(chat.audit_chats(chat.format_chats(turns)))
 
 
+def test_few_but_large_turns_come_in_parts_of_bounded_bytes(spark):
+    rows = [(1, number, "assistant", "é" * 150) for number in range(12)]
+    turns = table(spark, [*rows, (2, 0, "user", "x" * 5_000), (2, 1, "user", "y"), (3, 0, None, None)], TURNS)
+    in_parts = chat.format_chats(turns, max_bytes=1_000)
+    most = in_parts.groupBy("conv_id").agg(F.max(F.size(chat.read_turns("formatted"))), F.count("part") > 1)
+    assert rows_of(most) == [(1, 3, True), (2, 1, True), (3, 1, False)]
+    assert rows_of(chat.audit_chats(in_parts)) == rows_of(chat.audit_chats(chat.format_chats(turns)))
+
+
 def test_each_record_of_a_mixed_table_finds_its_layout(spark, tmp_path):
     records = {
         "messages": {"messages": [{"role": "user", "content": "Q"}, {"role": "assistant", "content": "A", "x": 1}]},
@@ -80,6 +90,20 @@ def test_each_record_of_a_mixed_table_finds_its_layout(spark, tmp_path):
     assert rows_of(chat_layouts.canonical_turns(mixed)) == expected
 
 
+def test_layouts_that_share_a_list_are_told_apart_by_the_fields_inside_it(spark, tmp_path):
+    roles, senders = {"role": "user", "content": "Q"}, {"from": "human", "value": "Q"}
+    records = {
+        "messages": {"messages": [roles]},
+        "messages_from_value": {"messages": [senders]},
+        "role_content": {"conversations": [roles]},
+        "from_value": {"conversations": [senders]},
+        None: {"messages": [roles, senders]},
+    }
+    mixed = from_json(spark, tmp_path, records.values())
+    assert rows_of(chat_layouts.detect_layouts(mixed), "conv_id", "layout") == list(enumerate(records))
+    assert rows_of(chat_layouts.canonical_turns(mixed.where("conv_id < 4")), "role", "text") == [("user", "Q")] * 4
+
+
 def test_optional_fields_and_nested_parts(spark, tmp_path):
     records = [
         {"system": "S", "instruction": "Add", "input": "1 2", "output": None},
