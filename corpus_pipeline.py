@@ -1,12 +1,14 @@
 """From raw documents to token ids: quality rules, language, near duplicates, benchmark passages, encoding.
 
 Each stage takes the documents that the one before kept, and the folder of tables. Its result is written as Parquet to
-the session's shared folder and read again, so a lost executor never costs more than the running stage.
+the session's shared folder and read again, so a lost executor never costs more than the running stage. All stages
+read whole texts and give no rows for an empty table, and all but the last pass on every column, whatever its name.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--stages FOLDER]
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +21,22 @@ from tallyloom.llm.quality import quality_of
 from tallyloom.llm.queries import ENCODING_TOKENIZER, tokenizer_path
 from tallyloom.parallel.workspace import new_folder
 from tallyloom.session import get_session
-from tallyloom.sources.files import as_pattern
+from tallyloom.sources.files import as_pattern, list_names, write_text
 from tallyloom.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short, repetitive or incompressible."""
+    """Drop the documents that are null, too short, repetitive or incompressible. Repeated rows stay repeated."""
     return docs.where(quality_of(F.col("text"))["kept"])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents that have a ``lang``, and drop those that resemble none of them.
 
-    A text without a letter always goes. If no document has a ``lang``, there is no ground to drop any other.
+    A null text, or one without a letter, always goes. If no document has a ``lang``, there is no ground to drop any
+    other. A row's own ``lang`` plays no part in judging it, and repeated rows stay repeated.
     """
     model = fit_languages(docs)
     if not model.languages:
@@ -42,17 +45,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles agree to 80% or more, directly or through others, keep the lowest id."""
+    """Of documents whose five-word shingles agree to 80% or more, directly or through others, keep the lowest id.
+
+    Of repeated rows one stays. Rows without an id or without a word are in no group, so they all stay.
+    """
     return drop_near_duplicates(docs, width=5, min_percent=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and digests of them and of the text that they decode to."""
+    """Each row's token ids, and digests of them and of the text that they decode to. A null text counts as empty."""
     return round_trip(docs.select("doc_id", "text"), tokenizer_path(ENCODING_TOKENIZER)).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) n_tokens",
@@ -73,10 +82,24 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of a folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+    return run_or_resume(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def run_or_resume(spark: SparkSession, sf_dir: str, stages_folder: str) -> DataFrame:
+    """Like ``run``, but skip the stages that an earlier call has finished in ``stages_folder`` for the same tables.
+
+    Tables are known by their path, so they must not change between calls. Each attempt at a stage writes to a new
+    folder and is marked as finished afterwards. What a stopped attempt left behind is neither read nor removed.
+    """
+    docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
-        docs = spark.read.parquet(as_pattern(f"{folder}/{name}"))
+        folder = f"{stages_folder}/{uuid.uuid5(uuid.NAMESPACE_URL, sf_dir.rstrip('/')).hex}/{name}"
+        finished = list_names(spark, f"{folder}/finished")
+        attempt = finished[0] if finished else uuid.uuid4().hex
+        if not finished:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{attempt}", compression="zstd")
+            write_text(spark, f"{folder}/finished/{attempt}", "")
+        docs = spark.read.parquet(as_pattern(f"{folder}/{attempt}"))
     return docs
 
 
@@ -84,5 +107,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the encoded documents")
-    arguments = parser.parse_args()
-    run(get_session(), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("--stages", help="a shared folder for each stage's result; name it again to resume a run")
+    arguments, session = parser.parse_args(), get_session()
+    encoded = run_or_resume(session, arguments.tables, arguments.stages or new_folder(session, "corpus"))
+    encoded.write.parquet(arguments.output)

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from tokenizers import Tokenizer
 
@@ -63,3 +65,25 @@ def test_the_whole_pipeline_encodes_the_clean_documents(spark, tables):
     expected = {doc_id: library.encode(text, add_special_tokens=False).ids for doc_id, text, _ in CLEAN}
     found = rows_of(corpus_pipeline.run(spark, tables), "doc_id", "token_ids")
     assert dict(found) == expected and len(found) == len(expected)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tables, tmp_path, monkeypatch):
+    started = []
+
+    def run_with(*conditions, over=tables):
+        def keep(condition, spark, docs, sf_dir):
+            started.append(condition)
+            return docs.where(condition)
+
+        stages = [(f"stage{number}", partial(keep, condition)) for number, condition in enumerate(conditions)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        started.clear()
+        return rows_of(corpus_pipeline.run_or_resume(spark, over, f"{tmp_path}/stages"), "doc_id")
+
+    with pytest.raises(Exception, match="stopped"):
+        run_with("doc_id < 3", "assert_true(doc_id != 2, 'stopped') IS NULL")
+    assert run_with("doc_id < 3", "doc_id > 0") == [(1,), (2,)]
+    assert started == ["doc_id > 0"]
+
+    documents(spark, CLEAN[:2]).write.parquet(f"{tmp_path}/other/documents.parquet")
+    assert run_with("doc_id < 3", "doc_id > 0", over=f"{tmp_path}/other") == [(1,)]
