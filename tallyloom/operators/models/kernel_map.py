@@ -7,6 +7,7 @@ earlier ones cover least (randomly pivoted Cholesky, Chen et al. 2022), until th
 
 import logging
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -22,6 +23,8 @@ FIRST_LANDMARKS = 64
 # The first draw is uniform. It takes further ones to find outliers, which hardly show in the mean error.
 MIN_DRAWS = 3
 COVERED = 1e-8
+# A projection with larger entries would magnify the rounding of single precision beyond what a fit can bear.
+MAX_SINGLE_PROJECTION = 100
 
 
 @dataclass(frozen=True)
@@ -54,37 +57,49 @@ class KernelMap:
     def width(self) -> int:
         return len(self.offset)
 
+    @property
+    def least_precision(self) -> type:
+        """The narrowest float type that will do for sums by landmark. Landmarks that overlap much need a wide one."""
+        return np.float32 if np.abs(self.projection).max() <= MAX_SINGLE_PROJECTION else np.float64
+
     def kernels(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of some of the points at a time, and their kernel values at the landmarks."""
-        squared = distances_to(self.landmarks)
+        squared, precision = distances_to(self.landmarks), self.projection.dtype
         parts = chunks(np.arange(len(points)), len(self.landmarks))
-        return ((part, _gaussian(squared(points[part]), self.gamma)) for part in parts)
+        return ((part, _gaussian(squared(points[part]), self.gamma, precision)) for part in parts)
 
     def design(self, points: np.ndarray) -> np.ndarray:
         """The points' coordinates, with the constant 1 in the first column."""
         return np.concatenate([kernel @ self.projection + self.offset for _, kernel in self.kernels(points)])
 
-    def on_landmarks(self, weights: np.ndarray) -> Self:
+    def on_landmarks(self, weights: np.ndarray, precision: type = np.float64) -> Self:
         """A map whose design is ``self.design(points) @ weights.T``. It spares the rows the square projection."""
-        return replace(self, projection=self.projection @ weights.T, offset=weights @ self.offset)
+        return replace(self, projection=(self.projection @ weights.T).astype(precision), offset=weights @ self.offset)
 
 
 def fit_kernel_maps(blocks: CachedBlocks, gammas: Sequence[float], accuracy: KernelAccuracy) -> list[KernelMap]:
     """A map for each gamma, in shared passes over non-empty blocks that begin with ``id`` and ``features``."""
     maps, growing, draws = {}, dict.fromkeys(gammas), 0
-    while growing:
-        surveyed, growing, draws = _survey(blocks, growing, accuracy, seed=draws), {}, draws + 1
-        for gamma, (kernel_map, candidates) in surveyed.items():
-            maps[gamma] = kernel_map
-            if kernel_map is None:
-                growing[gamma] = _through(gamma, candidates)
-            elif len(candidates) and (draws <= MIN_DRAWS or kernel_map.error > accuracy.max_error):
-                larger = _through(gamma, np.vstack([kernel_map.landmarks, candidates]))
-                if larger.width > kernel_map.width:
-                    growing[gamma] = larger
-    if short := {gamma: round(one.error, 3) for gamma, one in maps.items() if one.error > accuracy.max_error}:
+
+    def enlarged(gamma: float, kernel_map: KernelMap | None, candidates: np.ndarray) -> KernelMap | None:
+        if kernel_map is None:
+            return _through(gamma, candidates)
+        if not len(candidates) or (draws > MIN_DRAWS and kernel_map.error <= accuracy.max_error):
+            return None
+        larger = _through(gamma, np.vstack([kernel_map.landmarks, candidates]))
+        return larger if larger.width > kernel_map.width else None
+
+    with ThreadPoolExecutor() as threads:
+        while growing:
+            surveyed, draws = _survey(blocks, growing, accuracy, seed=draws), draws + 1
+            measured, candidates = zip(*surveyed.values())
+            grown = {one.gamma: one for one in threads.map(enlarged, surveyed, measured, candidates) if one}
+            maps |= dict(zip(surveyed, measured)) | grown
+            growing = {gamma: one for gamma, one in grown.items() if one.width < accuracy.max_landmarks}
+    fitted = _on_principal_axes(blocks, [maps[gamma] for gamma in gammas])
+    if short := {one.gamma: round(one.error, 3) for one in fitted if one.error > accuracy.max_error}:
         log.warning("%d landmarks leave these errors, by gamma: %s", accuracy.max_landmarks, short)
-    return _on_principal_axes(blocks, [maps[gamma] for gamma in gammas])
+    return fitted
 
 
 def _survey(blocks: CachedBlocks, maps: dict, accuracy: KernelAccuracy, seed: int) -> dict:
@@ -122,21 +137,27 @@ def _through(gamma: float, candidates: np.ndarray) -> KernelMap:
 
 
 def _on_principal_axes(blocks: CachedBlocks, maps: Sequence[KernelMap]) -> list[KernelMap]:
-    """Centre and turn the coordinates, and add the constant. That changes no model, but speeds up its fit."""
+    """Centre and turn the coordinates, and add the constant. That changes no model, but speeds up its fit.
+
+    The same pass gives each map's final error, which is what the mean squares of its coordinates lack of 1.
+    """
 
     def moments(ids: np.ndarray, points: np.ndarray, *_: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         designs = (kernel_map.design(points) for kernel_map in maps)
         return [(design.sum(axis=0), design.T @ design) for design in designs]
 
-    turned = []
-    for kernel_map, (total, products) in zip(maps, blocks.fold(moments)):
-        mean = total / blocks.rows
-        spreads, axes = np.linalg.eigh(products / blocks.rows - np.outer(mean, mean))
+    def turned(kernel_map: KernelMap, sums: tuple[np.ndarray, np.ndarray]) -> KernelMap:
+        mean, products = (total / blocks.rows for total in sums)
+        spreads, axes = np.linalg.eigh(products - np.outer(mean, mean))
         projection, offset = np.insert(kernel_map.projection @ axes, 0, 0, axis=1), np.insert(-mean @ axes, 0, 1)
-        turned.append(replace(kernel_map, projection=projection, offset=offset, spreads=np.r_[1, spreads.clip(0)]))
-    return turned
+        error = float(1 - products.trace())
+        return replace(kernel_map, projection=projection, offset=offset, spreads=np.r_[1, spreads.clip(0)], error=error)
+
+    with ThreadPoolExecutor() as threads:
+        return list(threads.map(turned, maps, blocks.fold(moments)))
 
 
-def _gaussian(squared_distance: np.ndarray, gamma: float) -> np.ndarray:
+def _gaussian(squared_distance: np.ndarray, gamma: float, precision: type = np.float64) -> np.ndarray:
     """The kernel, kept from sinking into the denormal numbers on which matrix products crawl."""
-    return np.exp(np.maximum(-gamma * squared_distance, -30))
+    exponent = np.multiply(squared_distance, -gamma, dtype=precision)
+    return np.exp(exponent.clip(-30, 0, out=exponent), out=exponent)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from tallyloom.jobs import held_out
 from tallyloom.operators.evaluation.svm_search import search_kernel_svm
 from tallyloom.operators.models import hinge
-from tallyloom.operators.models.kernel_map import KernelAccuracy
+from tallyloom.operators.models.kernel_map import KernelAccuracy, fit_kernel_maps
 from tallyloom.operators.models.svm import fit_kernel_svm
+from tallyloom.parallel.passes import CachedBlocks
 from tests import brute_force
 from tests.support import features, frame, rows_of
 
@@ -91,3 +92,18 @@ def test_a_search_takes_a_single_class_or_no_rows(spark):
     folded = noisy_waves(spark)[0]
     assert rows_of(search_kernel_svm(folded.where("label = 1"), 2, [1.0], [1.0]).scores, "accuracy") == [(1,), (1,)]
     assert rows_of(search_kernel_svm(folded.limit(0), 2, [1.0], [1.0]).scores, "n_rows", "accuracy") == [(0, None)] * 2
+
+
+def test_a_full_map_states_its_true_error_and_only_distant_landmarks_allow_single_precision(spark):
+    points = np.random.default_rng(0).normal(size=(400, 3))
+    with CachedBlocks(features(spark, points).select("id", "features")) as blocks:
+        narrow, wide = fit_kernel_maps(blocks, [5.0, 0.001], KernelAccuracy(max_landmarks=100))
+    kernel = np.exp(-5 * np.square(points[:, None] - narrow.landmarks).sum(axis=2))
+    among = np.exp(-5 * np.square(narrow.landmarks[:, None] - narrow.landmarks).sum(axis=2))
+    assert len(narrow.landmarks) == 100
+    assert np.isclose(narrow.error, 1 - (kernel * np.linalg.solve(among, kernel.T).T).sum(axis=1).mean())
+
+    assert (narrow.least_precision, wide.least_precision) == (np.float32, np.float64)
+    weights = np.random.default_rng(1).normal(size=(3, narrow.width))
+    margins = narrow.on_landmarks(weights, narrow.least_precision).design(points)
+    assert_allclose(margins, narrow.design(points) @ weights.T, atol=1e-5)
