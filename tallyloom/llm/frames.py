@@ -1,6 +1,7 @@
 """DataFrame expressions and joins that several text operators share. Nothing here runs Python in a task."""
 
 import json
+import string
 from collections.abc import Sequence
 from typing import Any
 
@@ -17,6 +18,16 @@ def whole_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
+def split_words(text: Column, separators: str, lower_ascii: bool = False) -> Column:
+    """The non-empty runs between spaces or other ``separators``, with A to Z in lower case on request.
+
+    Mapping characters and cutting at one of them is about ten times as fast as matching a negated character class.
+    """
+    upper = string.ascii_uppercase if lower_ascii else ""
+    spaced = F.translate(text, upper + separators, upper.lower() + " " * len(separators))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def row_key() -> Column:
     """A join key for the rows of a document table that also tells apart the texts of a repeated or null ``doc_id``."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))

@@ -1,5 +1,6 @@
 """Slow and obvious versions of the text operators, for comparison."""
 
+import hashlib
 import math
 import re
 import string
@@ -96,3 +97,43 @@ def entropies(texts, in_target, order, min_documents, prior):
     for scored in everyone:
         target = [other for other in everyone if in_target[other] and other != scored]
         yield entropy(scored, target, 0, prior), entropy(scored, everyone, 1, prior * excess)
+
+
+def prefix_trie(chats):
+    """The rows of a trie with end digests, from a dictionary of each conversation's list of (role, text)."""
+    members = {}
+    for conv_id, turns in sorted(chats.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv_id)
+    children = Counter(node[:-1] for node in members if node)
+    leaves, saved = Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(spaced_words(node[-1][1])) if node else 0
+    rows = []
+    for node, ids in members.items():
+        ends = ",".join(str(conv_id) for conv_id in ids if len(chats[conv_id]) == len(node))
+        counts = (len(ids), children[node], leaves[node], saved[node], hashlib.sha256(ends.encode()).hexdigest())
+        rows.append((ids[0], len(node), members[node[:-1]][0] if node else None, *counts))
+    return sorted(rows)
+
+
+def chats_of(rows):
+    """Each conversation's (role, text) in order, from rows of conv_id, turn, role and text."""
+    chats = {}
+    filled = [(conv_id, turn is not None, turn, role or "", text or "") for conv_id, turn, role, text in rows]
+    for conv_id, _, _, role, text in sorted(filled):
+        chats.setdefault(conv_id, []).append((role, text))
+    return chats
+
+
+def shard_places(sizes, n_shards):
+    """``shard, slot, byte_offset`` for records in order."""
+    places, before, filled, total = [], 0, {}, sum(sizes)
+    for size in sizes:
+        shard = (2 * before + size) * n_shards // (2 * total)
+        slot, offset = filled.get(shard, (0, 0))
+        places.append((shard, slot, offset))
+        before, filled[shard] = before + size, (slot + 1, offset + size)
+    return places
