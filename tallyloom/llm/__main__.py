@@ -12,8 +12,11 @@ from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.jaccard import jaccard_components, jaccard_join
 from tallyloom.llm.language import fit_languages
 from tallyloom.llm.licenses import scan_licenses
+from tallyloom.llm.prefix_trie import build_prefix_trie
 from tallyloom.llm.quality import judge_quality
+from tallyloom.llm.sharding import cut_shards
 from tallyloom.llm.token_counts import count_tokens
+from tallyloom.llm.whitening import fit_whitening
 from tallyloom.session import get_session
 
 
@@ -28,6 +31,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             archive.archive_records(warc.read_warc(spark, args.input), args.output)
         case "restore-warc":
             warc.write_warc(archive.read_archive(spark, args.input), args.output)
+        case "shard":
+            cut_shards(spark.read.parquet(args.input), args.shards, args.shard_bytes, args.order).write(args.output)
+        case "prefix-trie":
+            for name, table in build_prefix_trie(spark.read.parquet(args.input))._asdict().items():
+                table.write.parquet(f"{args.output}/{name}", compression="zstd")
         case _:
             _result(spark, args).write.parquet(args.output, compression="zstd")
 
@@ -53,6 +61,8 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             return bpe.decode(rows, args.tokenizer).drop("token_ids")
         case "count-tokens":
             return count_tokens(rows, args.tokenizer, args.cache)
+        case "whiten":
+            return fit_whitening(rows, args.components, args.column).transform(rows, args.column)
         case _:
             return format_chats(rows, loss_role=args.loss_role)
 
@@ -75,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     command("decode", "replace token ids by their text", tokenizer)
     command("archive-warc", "add the records of WARC files to an archive")
     command("restore-warc", "write the records of an archive as WARC files")
+    command("prefix-trie", "find the opening turns that conversations share")
 
     pages = command("archive-pages", "add a table of page_id, url and html to an archive")
     pages.add_argument("--date", required=True, help="when the pages were fetched, such as 2025-01-31T12:00:00Z")
@@ -100,6 +111,16 @@ def _parser() -> argparse.ArgumentParser:
 
     chats = command("format-chats", "format conversations of any known layout, with a loss mask")
     chats.add_argument("--loss-role", default="assistant", help="the role whose texts the mask covers")
+
+    shards = command("shard", "write the documents as contiguous shards of near-equal bytes, with a manifest")
+    amount = shards.add_mutually_exclusive_group(required=True)
+    amount.add_argument("--shards", type=int, help="the number of shards")
+    amount.add_argument("--shard-bytes", type=int, help="the most bytes that a shard holds on average")
+    shards.add_argument("--order", nargs="+", default=["doc_id"], help="the columns that order the documents")
+
+    whiten = command("whiten", "add uncorrelated scores of unit variance to each embedding")
+    whiten.add_argument("--components", type=int, required=True, help="how many leading components to keep")
+    whiten.add_argument("--column", default="embedding", help="the column that holds the vectors")
     return parser
 
 

@@ -1,7 +1,8 @@
 """Each text operator with its production settings, over a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text), ``labels`` (doc_id,
-quality, toxic) and ``pages`` (page_id, url, html). Tokenizer files lie in the folder that TOKENIZER_DIR names.
+quality, toxic), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text) and ``embeddings``
+(vec_id, embedding). Tokenizer files lie in the folder that TOKENIZER_DIR names.
 """
 
 import os
@@ -9,11 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm import archive, bpe, jaccard
+from tallyloom.llm import archive, bpe, jaccard, sharding, whitening
 from tallyloom.llm.cross_entropy import cross_entropy_difference
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.language import fit_languages
 from tallyloom.llm.licenses import scan_licenses
+from tallyloom.llm.prefix_trie import build_prefix_trie
 from tallyloom.llm.quality import judge_quality
 from tallyloom.llm.token_counts import count_tokens
 from tallyloom.parallel.workspace import new_folder
@@ -22,6 +24,8 @@ from tallyloom.sources.tables import read_table
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
+N_SHARDS = 40
+WHITENED_COMPONENTS = 4
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -106,5 +110,37 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return fit_languages(docs.where("NOT held_out")).transform(docs).drop("text", "lang")
 
 
+def shared_openings(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of the conversations' turns, with the words that processing each shared opening once would save."""
+    return build_prefix_trie(read_table(spark, folder, "conversations")).with_end_digests()
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its place in one of 40 shards of near-equal bytes, which follow each other by ``doc_id``."""
+    text = F.col("text")
+    checksum = F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32")
+    records = _texts(spark, folder).select("doc_id", sharding.record_size(text).alias("size"), checksum)
+    return sharding.cut_shards(records, N_SHARDS, size=F.col("size")).rows.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard", "byte_offset"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten every usable embedding on the four leading components of the distinct ones, in steps of 1/256."""
+    vectors = whitening.quantize(read_table(spark, folder, "embeddings").select("vec_id", "embedding"), steps=256)
+    model = whitening.fit_whitening(vectors, WHITENED_COMPONENTS)
+    scored = model.transform(vectors).withColumn("deviation", model.deviation(F.col("embedding")))
+    listed = scored.select("vec_id", "deviation", F.posexplode_outer("whitened"))
+    return listed.where(F.col("pos").isNotNull()).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n_vectors).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

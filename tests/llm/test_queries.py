@@ -139,3 +139,35 @@ def test_held_out_languages(spark, folder, read):
     judged = found.held_out & np.array([bool(lang and text) for lang, text in zip(langs, texts)])
     assert (found.lang_pred == np.array(langs))[judged].mean() >= 0.98
     assert found.score.between(0, 1).all()
+
+
+def test_shared_openings(spark, folder, read):
+    chats = plain.chats_of(read("conversations", "conv_id", "turn", "role", "text"))
+    assert rows_of(queries.shared_openings(spark, folder)) == plain.prefix_trie(chats)
+
+
+def test_balanced_shards(spark, folder, docs):
+    records = [(doc_id, (text or "").encode()) for doc_id, text in docs]
+    places = plain.shard_places([len(payload) + 16 for _, payload in records], 40)
+    expected = [
+        (doc_id, len(payload) + 16, zlib.crc32(payload), "bytes", shard, slot, None, offset)
+        for (doc_id, payload), (shard, slot, offset) in zip(records, places)
+    ]
+    assert rows_of(queries.balanced_shards(spark, folder)) == expected
+
+
+def test_whitened_embeddings(spark, folder, read):
+    stored = [row for row in read("embeddings", "vec_id", "embedding") if row[1]]
+    ids, vectors = zip(*(row for row in stored if np.isfinite(np.array(row[1], float)).all()))
+    whole = np.floor(256 * np.array(vectors)).astype(int)
+    fitted = np.unique(whole, axis=0)
+    variances, axes = np.linalg.eigh(np.cov(fitted.T, bias=True))
+    expected = (whole - fitted.mean(axis=0)) @ axes[:, :-5:-1] / np.sqrt(variances[:-5:-1])
+
+    found = frame(queries.whitened_embeddings(spark, folder), "vec_id", "component")
+    assert list(zip(found.vec_id, found.component)) == [(vec_id, number) for vec_id in ids for number in (1, 2, 3, 4)]
+    scores = found.whitened.to_numpy().reshape(-1, 4)
+    np.testing.assert_allclose(scores, expected * np.sign((scores * expected).sum(axis=0)), atol=1e-10)
+    np.testing.assert_allclose(found.explained[:4], variances[:-5:-1] / variances.sum(), rtol=1e-12)
+    assert found.deviation[::4].tolist() == np.square(len(fitted) * whole - fitted.sum(axis=0)).sum(axis=1).tolist()
+    assert set(found.n) == {len(fitted)} and found.identity_error.max() < 1e-12
