@@ -3,19 +3,19 @@
 A window of a benchmark item occurs in a document only if all of its shingles do. With shingles ordered by their rarity
 in the corpus, the prefix that has to be joined is therefore a single one, the window's anchor. An occurrence of the
 anchor fixes where the window would start. If it fits into the document there, the words themselves are compared, so
-the result does not rest on hashes.
+the result does not rest on hashes. The corpus is read twice: once for the rarities, and once for the join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.frames import explode_shingles, key_table, row_key, shingle_hash, whole_text
+from tallyloom.llm.frames import explode_shingles, key_table, row_key, shingle_hash, split_words, whole_text
 from tallyloom.parallel.generators import computed_once
+from tallyloom.parallel.small import local_table
 from tallyloom.parallel.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
-LETTERS = "abcdefghijklmnopqrstuvwxyz"
-# Runs of ASCII digits, ASCII letters and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII digits, ASCII letters and anything beyond ASCII.
+SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 SHINGLE_WORDS = 3
 MAX_BROADCAST_BYTES = 64 << 20
@@ -27,16 +27,20 @@ SALTS = 16
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """``doc_id, n_words, n_hit, item_ids, spans`` for every row of ``doc_id`` and ``text``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are matches of ``WORD``, with A to Z in lower case. Each run of
+    ``benchmark`` has ``item_id`` and ``text``. Words lie between ``SEPARATORS``, with A to Z in lower case. Each run of
     ``window`` words of an item is a window, and so is the whole of a shorter item. ``spans`` are the stretches of a
     document that occurrences of windows cover, as word positions from 0 with an exclusive end, and ``n_hit`` is their
     total length. ``item_ids`` names the items concerned, as sorted strings.
 
     A null text has no words, in either table. Each row is judged by its own text, even if its id is null or repeated.
     A repeated item counts once, and an item without an id causes hits but is not named. Other columns are ignored.
+    Long texts are searched whole. An empty corpus gives no rows, and an empty benchmark no hits.
     """
     windows = _windows(benchmark, window)
-    hits = _occurrences(docs, windows, window)
+    # The empty window occurs once in every row, so the join lists each row with its number of words.
+    empty = local_table(docs.sparkSession, [(None, [], b"")], "item_id string, window array<string>, window_id binary")
+    found = _occurrences(docs, windows.unionByName(empty), window)
+    rows, hits = found.where("end = 0").select("row", "n_words"), found.where("end > 0")
     spans = hits.groupBy("row").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
     items = (
         hits.select("row", "window_id")
@@ -45,8 +49,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         .groupBy("row")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    n_words = F.regexp_count(whole_text(F.col("text")), F.lit(WORD)).cast("bigint")
-    rows = docs.select(row_key().alias("row"), n_words.alias("n_words"))
     return rows.join(spans.join(items, "row"), "row", "left").selectExpr(
         "row.doc_id",
         "n_words",
@@ -63,7 +65,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(whole_text(text), LETTERS.upper(), LETTERS), F.lit(WORD), 0)
+    return split_words(whole_text(text), SEPARATORS, lower_ascii=True)
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -79,7 +81,7 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
-    """``row, window_id, start, end`` for every occurrence of a window."""
+    """``row, n_words, window_id, start, end`` for every occurrence of a window."""
     windows = windows.drop("item_id").distinct().withColumn("width", F.least(F.size("window"), F.lit(SHINGLE_WORDS)))
     widths = windows.agg(F.sort_array(F.collect_set("width"))).first()[0] or [SHINGLE_WORDS]
     keyed = computed_once(docs.select("doc_id", "text"), "row", row_key())
@@ -102,7 +104,7 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     return checkpoint(
         candidates.selectExpr("*", "position - offset start", "position - offset + size(window) end")
         .where(f"IF({fits}, {matches}, false)")
-        .select("row", "window_id", "start", "end")
+        .select("row", "n_words", "window_id", "start", "end")
     )
 
 

@@ -62,11 +62,15 @@ def shingle_hash(words: Column, start: Column, width: Column, max_width: int) ->
 
 
 def explode_shingles(df: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Repeat each row for every run of its ``words`` of these widths, with its ``position`` and ``shingle`` hash."""
+    """Repeat each row for every run of its ``words`` of these widths, with its ``position`` and ``shingle`` hash.
+
+    A width of 0 gives one row, at position 0.
+    """
     size = F.size("words")
+    last = F.when(F.col("width") > 0, size - F.col("width"))
     return (
         df.withColumn("width", F.explode(F.lit(list(widths))))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(size - F.col("width"), F.lit(0)))))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.greatest(last, F.lit(0)))))
         .where(F.col("position") + F.col("width") <= size)
-        .withColumn("shingle", shingle_hash(F.col("words"), F.col("position"), F.col("width"), max(widths)))
+        .withColumn("shingle", shingle_hash(F.col("words"), F.col("position"), F.col("width"), max(1, *widths)))
     )
