@@ -55,6 +55,11 @@ def uniform_hash(ids: np.ndarray, seed: int = 0) -> np.ndarray:
     return (((mixed ^ (mixed >> 31)) >> 12) + 0.5) / 2**52
 
 
+def random_rotation(width: int, seed: int) -> np.ndarray:
+    """A turn of the axes, so that the walls of one layout of cells cross those of another instead of following them."""
+    return np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width))).Q
+
+
 def distances_to(others: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function from rows to their squared Euclidean distances from each of ``others``.
 

@@ -14,6 +14,7 @@ from typing import Self
 import numpy as np
 
 from tallyloom.functions.arrays import chunks, distances_to
+from tallyloom.operators.neighbors.kernel_sums import gaussian
 from tallyloom.operators.sampling import Race
 from tallyloom.parallel.passes import CachedBlocks
 
@@ -31,13 +32,17 @@ MAX_SINGLE_PROJECTION = 100
 class KernelAccuracy:
     """A row's error is the share of its kernel with itself that the landmarks miss. ``max_error`` bounds the mean.
 
-    A very narrow kernel needs about as many landmarks as there are rows. ``max_landmarks`` bounds the memory and time
-    that a map may take; a map that it stops short says so.
+    A very narrow kernel needs about as many landmarks as there are rows. Where ``max_landmarks`` are too few,
+    classifiers use the kernel itself instead of a map, so that bound chooses their solver and not their accuracy.
     """
 
     max_error: float = 0.005
     max_landmarks: int = 1_024
 
+    def is_in_reach(self, error: float, n_landmarks: int, n_rows: int) -> bool:
+        """Whether more landmarks may yet be enough. Unless the rows run out, twice as many square the error at best."""
+        return n_rows <= self.max_landmarks or max(error, 0) ** (self.max_landmarks / n_landmarks) <= self.max_error
+
 
 @dataclass(frozen=True)
 class KernelMap:
@@ -66,7 +71,7 @@ class KernelMap:
         """Positions of some of the points at a time, and their kernel values at the landmarks."""
         squared, precision = distances_to(self.landmarks), self.projection.dtype
         parts = chunks(np.arange(len(points)), len(self.landmarks))
-        return ((part, _gaussian(squared(points[part]), self.gamma, precision)) for part in parts)
+        return ((part, gaussian(squared(points[part]), self.gamma, precision)) for part in parts)
 
     def design(self, points: np.ndarray) -> np.ndarray:
         """The points' coordinates, with the constant 1 in the first column."""
@@ -77,8 +82,11 @@ class KernelMap:
         return replace(self, projection=(self.projection @ weights.T).astype(precision), offset=weights @ self.offset)
 
 
-def fit_kernel_maps(blocks: CachedBlocks, gammas: Sequence[float], accuracy: KernelAccuracy) -> list[KernelMap]:
-    """A map for each gamma, in shared passes over non-empty blocks that begin with ``id`` and ``features``."""
+def fit_kernel_maps(blocks: CachedBlocks, gammas: Sequence[float], accuracy: KernelAccuracy) -> dict[float, KernelMap]:
+    """A map for each gamma at which one reaches the accuracy, and none for the kernels that are too narrow for that.
+
+    The maps share their passes over non-empty blocks that begin with ``id`` and ``features``.
+    """
     maps, growing, draws = {}, dict.fromkeys(gammas), 0
 
     def enlarged(gamma: float, kernel_map: KernelMap | None, candidates: np.ndarray) -> KernelMap | None:
@@ -92,14 +100,15 @@ def fit_kernel_maps(blocks: CachedBlocks, gammas: Sequence[float], accuracy: Ker
     with ThreadPoolExecutor() as threads:
         while growing:
             surveyed, draws = _survey(blocks, growing, accuracy, seed=draws), draws + 1
-            measured, candidates = zip(*surveyed.values())
-            grown = {one.gamma: one for one in threads.map(enlarged, surveyed, measured, candidates) if one}
-            maps |= dict(zip(surveyed, measured)) | grown
+            for gamma, (one, _) in list(surveyed.items()):
+                maps[gamma] = one
+                if one and not accuracy.is_in_reach(one.error, one.width, blocks.rows):
+                    del maps[gamma], surveyed[gamma]
+            grown = {one.gamma: one for one in threads.map(enlarged, surveyed, *zip(*surveyed.values())) if one}
+            maps |= grown
             growing = {gamma: one for gamma, one in grown.items() if one.width < accuracy.max_landmarks}
-    fitted = _on_principal_axes(blocks, [maps[gamma] for gamma in gammas])
-    if short := {one.gamma: round(one.error, 3) for one in fitted if one.error > accuracy.max_error}:
-        log.warning("%d landmarks leave these errors, by gamma: %s", accuracy.max_landmarks, short)
-    return fitted
+    fitted = _on_principal_axes(blocks, list(maps.values())) if maps else []
+    return {one.gamma: one for one in fitted if one.error <= accuracy.max_error}
 
 
 def _survey(blocks: CachedBlocks, maps: dict, accuracy: KernelAccuracy, seed: int) -> dict:
@@ -128,7 +137,7 @@ def _through(gamma: float, candidates: np.ndarray) -> KernelMap:
     """A map without the constant, whose landmarks are the candidates that the others do not already cover."""
     missed, factor, chosen = np.ones(len(candidates)), np.zeros((len(candidates),) * 2), []
     while missed[pick := missed.argmax()] > COVERED:
-        kernel, known = _gaussian(np.square(candidates - candidates[pick]).sum(axis=1), gamma), factor[: len(chosen)]
+        kernel, known = gaussian(np.square(candidates - candidates[pick]).sum(axis=1), gamma), factor[: len(chosen)]
         factor[len(chosen)] = fresh = (kernel - known[:, pick] @ known) / np.sqrt(missed[pick])
         missed -= fresh**2
         chosen.append(pick)
@@ -155,9 +164,3 @@ def _on_principal_axes(blocks: CachedBlocks, maps: Sequence[KernelMap]) -> list[
 
     with ThreadPoolExecutor() as threads:
         return list(threads.map(turned, maps, blocks.fold(moments)))
-
-
-def _gaussian(squared_distance: np.ndarray, gamma: float, precision: type = np.float64) -> np.ndarray:
-    """The kernel, kept from sinking into the denormal numbers on which matrix products crawl."""
-    exponent = np.multiply(squared_distance, -gamma, dtype=precision)
-    return np.exp(exponent.clip(-30, 0, out=exponent), out=exponent)

@@ -1,24 +1,29 @@
-"""Soft-margin support-vector classifiers: linear ones, and linear ones on the coordinates of a ``KernelMap``."""
+"""Soft-margin support-vector classifiers, linear or with a Gaussian kernel of any width.
+
+A wide kernel is nearly of low rank, so its classifier is a linear one on the coordinates of a ``KernelMap``. A narrow
+kernel is sparse instead, and its classifier is a table of support vectors; see ``kernel_cells``.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from functools import partial
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import to_matrix
-from tallyloom.operators.features import classes_of, width_of
+from tallyloom.operators.features import width_of
+from tallyloom.operators.models.duels import Duels
 from tallyloom.operators.models.hinge import fit_precisely
+from tallyloom.operators.models.kernel_cells import Problem, solve_in_cells
 from tallyloom.operators.models.kernel_map import KernelAccuracy, KernelMap, fit_kernel_maps
 from tallyloom.operators.models.logistic import Hyperplane
-from tallyloom.parallel.generators import computed_once
+from tallyloom.operators.neighbors.kernel_sums import kernel_sums
 from tallyloom.parallel.passes import CachedBlocks
+from tallyloom.parallel.threads import side_by_side
+from tallyloom.parallel.workspace import checkpoint
 
-MAX_CLASSES = 64
 MARGIN_TOLERANCE = 1e-3
 
 
@@ -59,35 +64,24 @@ def assess_hyperplanes(rows: DataFrame, planes: Sequence[Hyperplane], costs: Seq
     return rows.agg(F.array(*assessments).alias("planes")).select(F.inline("planes"))
 
 
-@dataclass(frozen=True)
-class Duels:
-    """One binary classifier per pair of classes, positive for the higher class. They vote; ties go to the lowest."""
-
-    classes: Sequence[int]
+class KernelClassifier:
+    """What both kinds of fitted kernel classifier offer."""
 
-    @classmethod
-    def among(cls, rows: DataFrame) -> Self:
-        """The duels between the labels that occur in a table."""
-        return cls(classes_of(rows, MAX_CLASSES) or [0])
-
-    @property
-    def signs(self) -> np.ndarray:
-        """One line per pair, with -1 at its lower class and +1 at its higher."""
-        unit = np.eye(len(self.classes))
-        lines = [unit[high] - unit[low] for low, high in combinations(range(len(unit)), 2)]
-        return np.array(lines).reshape(len(lines), len(unit))
+    duels: Duels
+    converged: bool
 
-    def sides(self, labels: np.ndarray) -> np.ndarray:
-        """One line per pair, with each row's side in it, or 0 for a row of a third class."""
-        return self.signs[:, np.searchsorted(self.classes, labels)]
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the ``predicted`` label and a ``decision`` value: the mean margin of that label over the others."""
+        raise NotImplementedError
 
-    def winners(self, margins: np.ndarray) -> np.ndarray:
-        """The position of the winning class, from margins that have the pairs along their last axis."""
-        return (np.where(margins > 0, 1.0, -1.0) @ self.signs).argmax(axis=-1)
+    def with_margin(self, rows: DataFrame) -> DataFrame:
+        """For a model of labels 0 and 1, add the ``margin``, which is positive on the side of 1."""
+        decision = F.col("decision") if len(self.duels.classes) > 1 else F.lit(1.0)
+        return self.transform(rows).withColumn("margin", (2 * F.col("predicted") - 1) * decision).drop("decision")
 
 
 @dataclass(frozen=True)
-class KernelSvm:
+class KernelSvm(KernelClassifier):
     """A fitted kernel classifier. ``weights`` has one line per duel, in the coordinates of ``kernel_map``."""
 
     kernel_map: KernelMap
@@ -112,31 +106,54 @@ class KernelSvm:
         return cls(constant, Duels([0]), np.zeros((0, 1)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``predicted`` label and a ``decision`` value: the mean margin of that label over the others."""
-        scorer, duels = self.kernel_map.on_landmarks(self.weights), self.duels
+        return self.duels.decide(rows, "features", self.kernel_map.on_landmarks(self.weights).design)
 
-        @F.arrow_udf("struct<predicted: int, decision: double>")
-        def decide(features: pa.Array) -> pa.Array:
-            margins = scorer.design(to_matrix(features))
-            winner, classes = duels.winners(margins), np.array(duels.classes, np.int32)
-            decision = (margins * duels.signs.T[winner]).sum(axis=1) / max(1, len(classes) - 1)
-            return pa.StructArray.from_arrays([classes[winner], decision], ["predicted", "decision"])
 
-        return computed_once(rows, "verdict", decide("features")).select(*rows.columns, "verdict.*")
+@dataclass(frozen=True)
+class NarrowKernelSvm(KernelClassifier):
+    """A fitted kernel classifier whose ``support`` is a table of ``id, features`` and their ``weights`` by duel."""
 
-    def with_margin(self, rows: DataFrame) -> DataFrame:
-        """For a model of labels 0 and 1, add the ``margin``, which is positive on the side of 1."""
-        decision = F.col("decision") if len(self.duels.classes) > 1 else F.lit(1.0)
-        return self.transform(rows).withColumn("margin", (2 * F.col("predicted") - 1) * decision).drop("decision")
+    gamma: float
+    duels: Duels
+    support: DataFrame
+    intercepts: np.ndarray
+    converged: bool
 
+    @classmethod
+    def fit_each(cls, rows: DataFrame, duels: Duels, c: float, gammas: Sequence[float]) -> dict[float, Self]:
+        """A model for each gamma, all fitted in the same rounds."""
+        solved = solve_in_cells(rows.withColumn("fold", F.lit(0)), duels, [Problem(c, gamma) for gamma in gammas])
+        return {
+            problem.gamma: cls(problem.gamma, duels, checkpoint(one.support()), one.intercepts, one.converged)
+            for problem, one in solved.items()
+        }
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        summed = kernel_sums(rows, self.support, self.gamma, len(self.intercepts))
+        return self.duels.decide(summed, "sums", partial(np.add, self.intercepts)).drop("sums")
 
-def fit_kernel_svm(rows: DataFrame, c: float, gamma: float, accuracy: KernelAccuracy = KernelAccuracy()) -> KernelSvm:
+
+def fit_kernel_svm(
+    rows: DataFrame, c: float, gamma: float, accuracy: KernelAccuracy = KernelAccuracy()
+) -> KernelClassifier:
     """A classifier with the kernel ``exp(-gamma * squared distance)``, for any small set of integer labels."""
+    return fit_kernel_svms(rows, c, [gamma], accuracy)[gamma]
+
+
+def fit_kernel_svms(
+    rows: DataFrame, c: float, gammas: Sequence[float], accuracy: KernelAccuracy = KernelAccuracy()
+) -> dict[float, KernelClassifier]:
+    """``fit_kernel_svm`` for several gammas, which share their passes."""
     duels = Duels.among(rows)
     with CachedBlocks(rows.select("id", "features", "label")) as blocks:
         if not blocks.rows:
-            return KernelSvm.untrained(width_of(rows))
-        return KernelSvm.fit(blocks, *fit_kernel_maps(blocks, [gamma], accuracy), duels, c)
+            return dict.fromkeys(gammas, KernelSvm.untrained(width_of(rows)))
+        maps = fit_kernel_maps(blocks, gammas, accuracy)
+        in_cells = partial(NarrowKernelSvm.fit_each, rows, duels, c, [gamma for gamma in gammas if gamma not in maps])
+        on_maps = (partial(KernelSvm.fit, blocks, kernel_map, duels, c) for kernel_map in maps.values())
+        narrow, *wide = side_by_side(rows.sparkSession, [in_cells, *on_maps])
+    models = narrow | dict(zip(maps, wide))
+    return {gamma: models[gamma] for gamma in gammas}
 
 
 def support_vectors(scored: DataFrame) -> DataFrame:

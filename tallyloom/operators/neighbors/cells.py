@@ -7,12 +7,13 @@ from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.arrays import places_in_runs, positions_by_key, to_matrix, to_numpy, uniform_hash
+from tallyloom.functions.arrays import nest, places_in_runs, positions_by_key, to_matrix, to_numpy, uniform_hash
 from tallyloom.operators.sampling import layout_sample
+from tallyloom.parallel.small import MAX_BROADCAST_ROWS, join_side
 
 MIN_CELL_ROWS = 1_000
 PROBE_VALUES_PER_TASK = 2_000_000
@@ -100,6 +101,22 @@ class SpaceCells:
         """Route each row to the cell that it lies in."""
         return self.locate(to_numpy(batch["search_group"]), to_matrix(batch["features"]))
 
+    def cells_within(self, group: Column, squared_radius: Column) -> Column:
+        """The array of that group's cells which lie within a radius of a row's ``features``."""
+
+        @F.arrow_udf("array<int>")
+        def reached(groups: pa.Array, features: pa.Array, radii: pa.Array) -> pa.Array:
+            groups, points, radii = map(to_numpy, (groups, features, radii))
+            found = [(np.zeros(0, int), np.zeros(0, int))]
+            for members in positions_by_key(groups):
+                if (own := groups[members[0]]) in self.partitions:
+                    rows, leaves = self.partitions[own].leaves_within(points[members], radii[members])
+                    found.append((members[rows], self.first_cell[own] + leaves))
+            rows, cells = map(np.concatenate, zip(*found))
+            return nest(pa.array(cells[rows.argsort(stable=True)], pa.int32()), np.bincount(rows, minlength=len(groups)))
+
+        return reached(group, "features", squared_radius)
+
     def others_within(self, group: int, home: int, points: np.ndarray, squared_radius: np.ndarray) -> Pairs:
         """For points of the cell ``home``, pairs of a position and another cell that its radius reaches."""
         rows, leaves = self.partitions[group].leaves_within(points, squared_radius)
@@ -169,3 +186,50 @@ def meet_in_cells(
         return routed.repartitionById(n_partitions, "task").groupBy("task")
 
     return dispatch(probes, deal).cogroup(dispatch(stored, copy)).applyInArrow(search, schema)
+
+
+def pack_cells(space: SpaceCells, stored: DataFrame) -> DataFrame:
+    """One row of ``cell`` and its ``rows`` per occupied cell, so that a scan hands a task whole cells."""
+
+    @F.arrow_udf("int")
+    def home(groups: pa.Array, features: pa.Array) -> pa.Array:
+        return pa.array(space.locate(to_numpy(groups), to_matrix(features))[1], pa.int32())
+
+    located = stored.select(home("search_group", "features").alias("cell"), F.struct("*").alias("row"))
+    return located.groupBy("cell").agg(F.collect_list("row").alias("rows"))
+
+
+def meet_in_packed_cells(
+    space: SpaceCells,
+    packed: DataFrame,
+    probes: DataFrame,
+    route: Route,
+    visits: np.ndarray,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """``meet_in_cells`` for a table of ``pack_cells``. If it is partitioned by cell, only the visited ones are read.
+
+    Probes that prove to be few are sent to the tasks that read their cells, so that no stored row is shuffled.
+    """
+    visited = packed.where(f"cell IN ({', '.join(map(str, np.flatnonzero(visits))) or 'NULL'})")
+    probes, is_small = join_side(probes) if visits.sum() <= MAX_BROADCAST_ROWS else (probes, False)
+    if not is_small:
+        return meet_in_cells(space, visited.select(F.inline("rows")), probes, route, visits, search, schema)
+
+    guests, by_cell = probes.toArrow().combine_chunks(), {}
+    if guests.num_rows:
+        rows, cells = route(guests.to_batches()[0])
+        by_cell = {int(cells[together[0]]): rows[together] for together in positions_by_key(cells)}
+    shared = probes.sparkSession.sparkContext.broadcast((guests, by_cell))
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        everyone, positions = shared.value
+        for batch in batches:
+            for cell, residents in zip(batch["cell"], batch["rows"]):
+                visitors = everyone.take(positions[cell.as_py()])
+                for name in ("cell", "task"):
+                    visitors = visitors.append_column(name, pa.repeat(cell, visitors.num_rows))
+                yield from search(visitors, pa.Table.from_struct_array(residents.values)).to_batches()
+
+    return visited.mapInArrow(meet, schema)

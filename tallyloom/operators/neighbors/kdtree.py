@@ -84,6 +84,11 @@ class KdTree:
         node = leaf + self.n_leaves
         return np.minimum(points - self.lower[:, node], self.upper[:, node] - points).min(axis=1)
 
+    def gaps_from(self, leaf: int) -> np.ndarray:
+        """The distance between a leaf's box and that of each leaf."""
+        lower, upper = self.lower[:, self.n_leaves :], self.upper[:, self.n_leaves :]
+        return np.linalg.norm(np.maximum(lower - upper[:, [leaf]], lower[:, [leaf]] - upper).clip(min=0), axis=0)
+
     def leaves_within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's position and a leaf whose box lies within that point's radius, by position."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), int)
@@ -97,6 +102,18 @@ class KdTree:
             rows, nodes = rows[near], nodes[near]
         return rows, nodes - self.n_leaves
 
+    def points_by_leaf(self, points: np.ndarray, squared_radius: float) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf whose box has points within a common radius, and their positions. Only one list is held at a time."""
+        pending = [(1, np.arange(len(points)))]
+        while pending:
+            node, rows = pending.pop()
+            gaps = points[rows] - points[rows].clip(self.lower[:, node], self.upper[:, node])
+            rows = rows[np.einsum("ij,ij->i", gaps, gaps) <= squared_radius]
+            if len(rows) and node >= self.n_leaves:
+                yield node - self.n_leaves, rows
+            elif len(rows):
+                pending += [(2 * node + 1, rows), (2 * node, rows)]
+
     def leaf_distances(self, points: np.ndarray, leaves: np.ndarray, levels_up: int = 0) -> np.ndarray:
         """Squared distances from each point to the members of its given leaf, or of an ancestor; NaN where hidden."""
         nodes, squared = leaves >> levels_up, 0

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.jobs import held_out
 from tallyloom.operators.evaluation.svm_search import search_kernel_svm
-from tallyloom.operators.models import hinge
+from tallyloom.operators.models import hinge, kernel_cells
 from tallyloom.operators.models.kernel_map import KernelAccuracy, fit_kernel_maps
-from tallyloom.operators.models.svm import fit_kernel_svm
+from tallyloom.operators.models.svm import NarrowKernelSvm, fit_kernel_svm
 from tallyloom.parallel.passes import CachedBlocks
 from tests import brute_force
 from tests.support import features, frame, rows_of
@@ -57,7 +57,7 @@ def test_narrow_kernels_score_like_exact_ones_and_more_passes_change_nothing(spa
         frame(search_kernel_svm(folded, 2, [1.0, 10.0], [1.0, 10.0], tolerance=limit).scores, "c", "gamma", "fold")
         for limit in (hinge.SMOOTH_TOLERANCE, hinge.SMOOTH_TOLERANCE / 1_000)
     )
-    assert found.converged.all() and found.is_accurate.all()
+    assert found.converged.all() and (found.kernel_error <= KernelAccuracy().max_error).all()
     assert_array_equal(found.is_best, longer.is_best)
     assert_allclose(found.accuracy, longer.accuracy, atol=1.01 / 300)
     for row in found.itertuples():
@@ -66,10 +66,22 @@ def test_narrow_kernels_score_like_exact_ones_and_more_passes_change_nothing(spa
         assert_allclose(row.accuracy, (votes == labels[test]).mean(), atol=0.025)
 
 
-def test_the_scores_say_where_accuracy_or_convergence_was_missed(spark, monkeypatch):
+def test_too_few_landmarks_change_the_solver_but_not_the_scores(spark):
+    folded, points, labels = noisy_waves(spark)
+    scores, best = search_kernel_svm(folded, 2, [0.01, 1.0, 100.0], [5.0, 100.0], KernelAccuracy(max_landmarks=20))
+    assert isinstance(best, NarrowKernelSvm)
+    for row in scores.collect():
+        test = np.arange(600) % 2 == row.fold
+        votes = brute_force.kernel_votes(points[test], points[~test], labels[~test], row.c, row.gamma)
+        assert_allclose(row.accuracy, (votes == labels[test]).mean(), atol=0.02)
+        assert (row.converged, row.kernel_error) == (True, 0)
+
+
+def test_the_scores_say_where_convergence_was_missed(spark, monkeypatch):
     monkeypatch.setattr(hinge, "MAX_SMOOTH_PASSES", 2)
+    monkeypatch.setattr(kernel_cells, "MAX_ROUNDS", 1)
     scores = search_kernel_svm(noisy_waves(spark)[0], 2, [1.0], [0.01, 50.0], KernelAccuracy(max_landmarks=20)).scores
-    assert set(rows_of(scores, "gamma", "is_accurate", "converged")) == {(0.01, True, False), (50, False, False)}
+    assert set(rows_of(scores, "gamma", "converged")) == {(0.01, False), (50, False)}
 
 
 def test_a_model_at_its_optimum_converges_although_rounding_rejects_every_step():
@@ -97,7 +109,8 @@ def test_a_search_takes_a_single_class_or_no_rows(spark):
 def test_a_full_map_states_its_true_error_and_only_distant_landmarks_allow_single_precision(spark):
     points = np.random.default_rng(0).normal(size=(400, 3))
     with CachedBlocks(features(spark, points).select("id", "features")) as blocks:
-        narrow, wide = fit_kernel_maps(blocks, [5.0, 0.001], KernelAccuracy(max_landmarks=100))
+        narrow, wide = fit_kernel_maps(blocks, [5.0, 0.001], KernelAccuracy(max_error=1, max_landmarks=100)).values()
+        assert list(fit_kernel_maps(blocks, [5.0, 0.001], KernelAccuracy(max_landmarks=100))) == [0.001]
     kernel = np.exp(-5 * np.square(points[:, None] - narrow.landmarks).sum(axis=2))
     among = np.exp(-5 * np.square(narrow.landmarks[:, None] - narrow.landmarks).sum(axis=2))
     assert len(narrow.landmarks) == 100
