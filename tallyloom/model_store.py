@@ -1,73 +1,111 @@
-"""Saving fitted models as JSON files, so that another job or a stream can apply them."""
+"""Saving fitted models, so that another job or a stream can apply them.
+
+A model is a JSON file. Whatever grows with the data, such as the nodes of a full tree, the rows of a neighbour index or
+support vectors, is written by the executors to Parquet tables beside it, and stays in those tables when it is loaded.
+"""
 
 import json
-from dataclasses import fields, is_dataclass
+from dataclasses import fields
 from itertools import count
 from typing import Any
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallyloom.functions.arrays import nest
 from tallyloom.operators.clustering.kmeans import KMeansModel
 from tallyloom.operators.decomposition.nmf import NmfModel
 from tallyloom.operators.decomposition.pca import PcaModel
 from tallyloom.operators.evaluation.selection import Chain
+from tallyloom.operators.models.duels import Duels
+from tallyloom.operators.models.full_trees import FullTree
 from tallyloom.operators.models.kernel_map import KernelMap
 from tallyloom.operators.models.knn import KnnClassifier, KnnRegressor
 from tallyloom.operators.models.linear import LinearModel, Terms
 from tallyloom.operators.models.logistic import Hyperplane, LogisticModel
-from tallyloom.operators.models.svm import Duels, KernelSvm
+from tallyloom.operators.models.svm import KernelSvm, NarrowKernelSvm
 from tallyloom.operators.models.trees import DecisionTree, Node
+from tallyloom.operators.neighbors.approximate import Approximate, NestedCells, VoronoiCells
+from tallyloom.operators.neighbors.cells import SpaceCells
+from tallyloom.operators.neighbors.exact import Exact
+from tallyloom.operators.neighbors.index import NeighborIndex
+from tallyloom.operators.neighbors.kdtree import KdTree
 from tallyloom.operators.scaling import Scaler
 from tallyloom.sources.files import as_pattern, write_text
 
-MODELS = (DecisionTree, Hyperplane, KernelSvm, KMeansModel, LinearModel, LogisticModel, NmfModel, PcaModel, Scaler)
-PARTS = (Chain, Duels, KernelMap, Node, Terms)
+TRANSFORMS = (KMeansModel, NeighborIndex, NmfModel, PcaModel, Scaler)
+CLASSIFIERS = (DecisionTree, FullTree, Hyperplane, KernelSvm, KnnClassifier, LogisticModel, NarrowKernelSvm)
+REGRESSORS = (KnnRegressor, LinearModel)
+PARTS = (Approximate, Chain, Duels, Exact, KdTree, KernelMap, NestedCells, Node, SpaceCells, Terms, VoronoiCells)
 
 # Loading builds these classes and no others, so a model file cannot run code.
-KNOWN = {kind.__name__: kind for kind in MODELS + PARTS}
-NEIGHBOR_MODELS = {kind.__name__: kind for kind in (KnnClassifier, KnnRegressor)}
+KNOWN = {kind.__name__: kind for kind in TRANSFORMS + CLASSIFIERS + REGRESSORS + PARTS}
 
+# Larger arrays go to a table, in rows of this many values.
+MAX_INLINE_VALUES = 1 << 17
 
-def save_model(spark: SparkSession, model: Any, path: str) -> None:
-    """Write one of ``MODELS`` or ``NEIGHBOR_MODELS``, or a ``Chain`` of them, to a new file.
 
-    A neighbour model consists of its training rows, which go to a Parquet table beside the file.
-    """
+def save_model(spark: SparkSession, model: Any, path: str) -> None:
+    """Write a model of a ``KNOWN`` class to a new file, which appears once the tables beside it are complete."""
     numbers = count()
 
-    def encode(value: Any) -> Any:
-        if type(value) not in NEIGHBOR_MODELS.values():
-            return _encode(value)
-        table, by = f"rows-{next(numbers)}", value.index.by
-        value.index.stored.withColumnRenamed("search_group", by or "search_group").write.parquet(f"{path}.{table}")
-        return {"type": type(value).__name__, "table": table, "ks": value.ks, "by": by}
-
-    write_text(spark, path, json.dumps(model, default=encode))
+    def table(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> dict[str, Any]:
+        name = f"table-{next(numbers)}"
+        dealt = rows.repartition(*partition_by) if partition_by else rows
+        dealt.write.partitionBy(*partition_by).parquet(f"{path}.{name}")
+        return {"type": "table", "name": name, "schema": rows.schema.json()}
+
+    def encode(value: Any, partition_by: tuple[str, ...] = ()) -> Any:
+        match value:
+            case np.generic():
+                return value.item()
+            case None | bool() | int() | float() | str():
+                return value
+            case list() | tuple():
+                return [encode(item) for item in value]
+            case dict():
+                return {"type": "mapping", "items": encode(list(value.items()))}
+            case DataFrame():
+                return table(value, partition_by)
+            case np.ndarray():
+                flat = value.ravel()
+                values = flat.tolist() if flat.size <= MAX_INLINE_VALUES else table(_in_pieces(spark, flat))
+                return {"type": "array", "shape": value.shape, "values": values}
+            case NeighborIndex():
+                value = value.packed_by_cell()
+        if type(value).__name__ not in KNOWN:
+            raise TypeError(f"cannot save a {type(value).__name__}")
+        parts = {part.name: encode(getattr(value, part.name), **part.metadata) for part in fields(value)}
+        return {"type": type(value).__name__, **parts}
+
+    write_text(spark, path, json.dumps(encode(model)))
 
 
 def load_model(spark: SparkSession, path: str) -> Any:
-    """Read a model that ``save_model`` wrote."""
+    """Read a model that ``save_model`` wrote. Nothing is fitted again, and no table that grows with the data is read."""
 
     def decode(record: dict[str, Any]) -> Any:
-        if record["type"] not in NEIGHBOR_MODELS:
-            return _decode(record)
-        rows = spark.read.parquet(as_pattern(f"{path}.{record['table']}"))
-        return NEIGHBOR_MODELS[record["type"]].fit(rows, record["ks"], record["by"])
+        match kind := record.pop("type"):
+            case "mapping":
+                return dict(record["items"])
+            case "table":
+                schema = StructType.fromJson(json.loads(record["schema"]))
+                return spark.read.schema(schema).parquet(as_pattern(f"{path}.{record['name']}")).select(schema.names)
+            case "array":
+                values = record["values"]
+                return np.reshape(values if isinstance(values, list) else _put_together(values), record["shape"])
+        return KNOWN[kind](**record)
 
-    return json.loads(spark.read.text(path, wholetext=True).first().value, object_hook=decode)
+    return json.loads(spark.read.text(as_pattern(path), wholetext=True).first().value, object_hook=decode)
 
 
-def _encode(value: Any) -> Any:
-    if isinstance(value, np.generic):
-        return value.item()
-    if isinstance(value, np.ndarray):
-        return {"type": "array", "shape": value.shape, "values": value.ravel().tolist()}
-    if is_dataclass(value) and type(value).__name__ in KNOWN:
-        return {"type": type(value).__name__, **{field.name: getattr(value, field.name) for field in fields(value)}}
-    raise TypeError(f"cannot save a {type(value).__name__}")
+def _in_pieces(spark: SparkSession, values: np.ndarray) -> DataFrame:
+    starts = np.arange(0, len(values), MAX_INLINE_VALUES)
+    pieces = nest(pa.array(values), np.diff(starts, append=len(values)))
+    return spark.createDataFrame(pa.table({"start": starts, "values": pieces}))
 
 
-def _decode(record: dict[str, Any]) -> Any:
-    kind = record.pop("type")
-    return np.reshape(record["values"], record["shape"]) if kind == "array" else KNOWN[kind](**record)
+def _put_together(pieces: DataFrame) -> np.ndarray:
+    return pieces.toArrow().sort_by("start")["values"].combine_chunks().flatten().to_numpy()

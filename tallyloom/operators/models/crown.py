@@ -4,8 +4,13 @@ A node is named by its ``path`` of 'L' and 'R' from the root, and every row carr
 aggregation per level counts the classes by node, feature and bin, and each node's split is chosen where its counts
 meet, so a level is one pass however many nodes it has. Bins cut a node's own range into parts of equal population,
 going by the exact quantiles of all rows. So they get finer with depth, and no partitioning changes the tree.
+
+For an exact tree, the counts also bound the gain of every cut through a bin. The few bins that might hold a cut as good
+as the best border are its rivals, and a second pass streams just their values in order, a bin per task.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,19 +20,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.arrays import to_lists, to_matrix, to_numpy
+from tallyloom.functions.arrays import positions_by_key, to_lists, to_matrix, to_numpy
 from tallyloom.operators.features import classes_of
+from tallyloom.operators.models.gini import best_cut, gain_ceilings, threshold_between
 from tallyloom.operators.profile import exact_quantiles
 from tallyloom.parallel.skew import skew_join
 from tallyloom.parallel.small import MAX_BROADCAST_BYTES
-from tallyloom.parallel.workspace import checkpoint, checkpoint_measured
+from tallyloom.parallel.workspace import checkpoint, checkpoint_measured, shuffle_width
 
 BINS = 256
+MAX_BINS = 4_096
 LEVELS_PER_CHECKPOINT = 4
 
 NODE_SCHEMA = "path string, counts array<bigint>, feature int, threshold double, gain double"
 BOXES = "array<struct<low: array<double>, high: array<double>>>"
-LEVEL_SCHEMA = f"{NODE_SCHEMA}, is_branch boolean, boxes {BOXES}"
+RIVALS = "array<struct<feature: int, low: double, high: double, below: array<bigint>>>"
+LEVEL_SCHEMA = f"{NODE_SCHEMA}, is_branch boolean, boxes {BOXES}, below array<bigint>, rivals {RIVALS}"
+CUT_SCHEMA = "path string, feature int, left_high double, right_low double, below array<bigint>"
 
 
 class Level(NamedTuple):
@@ -43,15 +52,35 @@ class Level(NamedTuple):
     def descend(self, rows: DataFrame, depth: int) -> DataFrame:
         """Move the rows whose ``path`` is a split node to its child, and give them their new ``box``, or null."""
         steps = self.nodes.where(F.col("boxes").isNotNull()).select("path", "feature", "threshold", "boxes")
-        is_small = self.size <= MAX_BROADCAST_BYTES
-        joined = rows.join(F.broadcast(steps), "path", "left") if is_small else skew_join(rows, steps, ["path"], "left")
         goes_right = "get(features, feature) > threshold"
-        moved = joined.selectExpr(
+        moved = self._join(rows, steps, "left").selectExpr(
             *rows.drop("path", "box").columns,
             f"path || CASE {goes_right} WHEN true THEN 'R' WHEN false THEN 'L' ELSE '' END path",
             f"get(boxes, IF({goes_right}, 1, 0)) box",
         )
-        return moved if is_small and depth % LEVELS_PER_CHECKPOINT else checkpoint(moved)
+        return moved if self.size <= MAX_BROADCAST_BYTES and depth % LEVELS_PER_CHECKPOINT else checkpoint(moved)
+
+    def refined(self, rows: DataFrame, classes: list[int]) -> "Level":
+        """The level once each split has been compared with every cut through its ``rivals``."""
+        contested = self.nodes.where("size(rivals) > 0").select("path", "counts", "rivals")
+        holding = "filter(rivals, bin -> features[bin.feature] BETWEEN bin.low AND bin.high)"
+        values = self._join(rows, contested, "inner").selectExpr("*", f"inline({holding})")
+        value, key = F.expr("features[feature] + 0D").alias("value"), ["path", "feature", "low"]
+        counted = values.groupBy(*key, value, "label", "counts", "below").agg(F.sum("weight").alias("weight"))
+        ordered = counted.repartition(*key).sortWithinPartitions(*key, "value")
+        cuts = ordered.withColumn("bin", F.xxhash64(*key)).mapInArrow(partial(_cuts_through_bins, classes), CUT_SCHEMA)
+        schema = to_arrow_schema(StructType.fromDDL(LEVEL_SCHEMA))
+
+        def improve(node: pa.Table, offered: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist([_with_best_cut(node.to_pylist()[0], offered.to_pylist())], schema)
+
+        improved = self.nodes.groupBy("path").cogroup(cuts.groupBy("path")).applyInArrow(improve, LEVEL_SCHEMA)
+        return Level(checkpoint(improved), self.size)
+
+    def _join(self, rows: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+        if self.size <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(nodes), "path", how)
+        return skew_join(rows, nodes, ["path"], how)
 
 
 class Crown(NamedTuple):
@@ -66,73 +95,64 @@ class Crown(NamedTuple):
         judged = self.levels[0].nodes
         for level in self.levels[1:]:
             judged = judged.union(level.nodes)
-        return judged.where("feature IS NOT NULL OR boxes IS NULL").drop("boxes")
+        return judged.where("feature IS NOT NULL OR boxes IS NULL").drop("boxes", "below", "rivals")
 
 
-def grow_crown(rows: DataFrame, max_depth: float = np.inf, branch_rows: int = 0) -> Crown:
+def grow_crown(rows: DataFrame, max_depth: float = np.inf, branch_rows: int = 0, exact: bool = False) -> Crown:
     """Split until a node is pure, holds one place, or lies at ``max_depth``.
 
-    A node of at most ``branch_rows`` distinct rows is not split either, but marked by ``is_branch``.
+    A node of at most ``branch_rows`` distinct rows is not split either, but marked by ``is_branch``. A split is the
+    best border between bins or, if ``exact``, the best of all cuts.
     """
-    classes, quantiles = classes_of(rows), exact_quantiles(rows, np.linspace(0, 1, BINS + 1)).T
+    # Bins do not shape an exact tree, so there are enough of them that one is no more than a task's share of the rows.
+    n_bins = min(MAX_BINS, max(BINS, shuffle_width(rows.sparkSession))) if exact else BINS
+    classes, quantiles = classes_of(rows), exact_quantiles(rows, np.linspace(0, 1, n_bins + 1)).T
     schema = to_arrow_schema(StructType.fromDDL(LEVEL_SCHEMA))
 
     def judge(counts: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist([_judge_node(counts, classes, max_depth, branch_rows)], schema)
+        return pa.Table.from_pylist([_judge_node(counts, classes, max_depth, branch_rows, exact)], schema)
 
     box = F.struct(F.lit(quantiles[:, 0]).alias("low"), F.lit(quantiles[:, -1]).alias("high"))
     distinct = checkpoint(rows.groupBy("features", "label").agg(F.count("*").alias("weight")))
     placed, levels, is_open = distinct.withColumns({"path": F.lit(""), "box": box}), [], True
+    n_rivals = F.coalesce(F.array_size("rivals"), F.lit(0))
+    size = F.length("path") + F.array_size("boxes") * (64 + 16 * len(quantiles)) + n_rivals * (64 + 8 * len(classes))
     while is_open:
         nodes, seen = checkpoint_measured(
             _count_bins(placed.where("box IS NOT NULL"), quantiles).groupBy("path").applyInArrow(judge, LEVEL_SCHEMA),
-            size=F.sum(F.length("path") + F.array_size("boxes") * (64 + 16 * len(quantiles))),
+            size=F.sum(size),
+            rivals=F.sum(n_rivals),
         )
-        levels.append(Level(nodes, seen["size"] or 0))
+        level = Level(nodes, seen["size"] or 0)
+        levels.append(level.refined(placed, classes) if seen["rivals"] else level)
         if is_open := bool(seen["size"]):
             placed = levels[-1].descend(placed, len(levels))
     return Crown(classes, levels, placed)
 
 
-def gini_gains(below: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """The gain of each cut, from the class weights below it along the last axis. It is -1 if a side is empty.
-
-    A gain is the node's weight times its impurity, less the same for its two children.
-    """
-    above = total - below
-    n_below, n_above = below.sum(axis=-1), above.sum(axis=-1)
-    purity = sum(np.square(side).sum(axis=-1) / np.maximum(n, 1) for side, n in ((below, n_below), (above, n_above)))
-    return np.where((n_below > 0) & (n_above > 0), np.maximum(purity - total @ total / total.sum(), 0), -1)
-
-
-def threshold_between(below: float, above: float) -> float:
-    """The middle of a gap, which generalises best, unless rounding would put it on the upper value."""
-    middle = below / 2 + above / 2
-    return float(middle if below <= middle < above else below)
-
-
 def _count_bins(rows: DataFrame, quantiles: np.ndarray) -> DataFrame:
     """By ``path, feature, bin, label``: the summed ``weight``, the number of ``rows``, and the range of the values."""
+    n_bins = quantiles.shape[1] - 1
 
     @F.arrow_udf("array<int>")
     def bins_of(features: pa.Array, box: pa.Array) -> pa.Array:
         values, low, high = map(to_matrix, (features, box.field("low"), box.field("high")))
         at, start, end = (
-            np.column_stack([np.interp(along, edges, np.arange(BINS + 1)) for along, edges in zip(part.T, quantiles)])
+            np.column_stack([np.interp(along, edges, range(n_bins + 1)) for along, edges in zip(part.T, quantiles)])
             for part in (values, low, high)
         )
         shares = np.divide(at - start, end - start, out=np.zeros_like(at), where=end > start)
         # The highest value has the last bin to itself, so a tight box always has rows in two bins.
-        return to_lists(np.where(values < high, (shares * BINS).clip(0, BINS - 1), BINS).astype(np.int32))
+        return to_lists(np.where(values < high, (shares * n_bins).clip(0, n_bins - 1), n_bins).astype(np.int32))
 
     cells = rows.select("*", F.posexplode_outer(bins_of("features", "box")).alias("feature", "bin"))
     totals = ("sum(weight) weight", "count(*) rows", "min(features[feature]) low", "max(features[feature]) high")
     return cells.groupBy("path", "feature", "bin", "label").agg(*map(F.expr, totals))
 
 
-def _judge_node(table: pa.Table, classes: list[int], max_depth: float, branch_rows: int) -> dict:
+def _judge_node(table: pa.Table, classes: list[int], max_depth: float, branch_rows: int, exact: bool) -> dict:
     features, bins, labels = (to_numpy(table[name]) for name in ("feature", "bin", "label"))
-    counts = np.zeros((features.max() + 1, BINS + 1, len(classes)))
+    counts = np.zeros((features.max() + 1, bins.max() + 1, len(classes)))
     counts[features, bins, np.searchsorted(classes, labels)] = to_numpy(table["weight"])
     lows, highs = np.full(counts.shape[:2], np.inf), np.full(counts.shape[:2], -np.inf)
     np.minimum.at(lows, (features, bins), to_numpy(table["low"]))
@@ -144,15 +164,56 @@ def _judge_node(table: pa.Table, classes: list[int], max_depth: float, branch_ro
         return node
     if to_numpy(table["rows"])[features == 0].sum() <= branch_rows:
         return node | {"is_branch": True}
-    gains = gini_gains(counts.cumsum(axis=1)[:, :-1], total)
-    feature, cut = np.unravel_index(gains.argmax(), gains.shape)
-    if gains[feature, cut] < 0:
-        return node | {"boxes": [{"low": low, "high": high}]}
-    left_high, right_low = high.copy(), low.copy()
-    left_high[feature], right_low[feature] = highs[feature, : cut + 1].max(), lows[feature, cut + 1 :].min()
-    return node | {
-        "feature": feature,
-        "threshold": threshold_between(left_high[feature], right_low[feature]),
-        "gain": gains[feature, cut],
-        "boxes": [{"low": low, "high": left_high}, {"low": right_low, "high": high}],
-    }
+    through = counts.cumsum(axis=1)
+    best, gain = best_cut(through.reshape(-1, len(classes)), total)
+    node["boxes"] = [{"low": low, "high": high}]
+    if gain < 0:
+        return node
+    if exact:
+        before = through - counts
+        contested = (lows < highs) & (gain_ceilings(before, counts, total) >= gain)
+        rivals = zip(*np.nonzero(contested))
+        node["rivals"] = [(at[0], lows[at], highs[at], before[at].astype(np.int64)) for at in rivals]
+    feature, cut = np.unravel_index(best, lows.shape)
+    gap = {"left_high": highs[feature, : cut + 1].max(), "right_low": lows[feature, cut + 1 :].min()}
+    return _split(node, gain, feature, through[feature, cut].astype(np.int64), **gap)
+
+
+def _split(node: dict, gain: float, feature: int, below: list[int], left_high: float, right_low: float) -> dict:
+    """The node with this split in place of any other."""
+    low, high = np.array(node["boxes"][0]["low"]), np.array(node["boxes"][-1]["high"])
+    along = np.arange(len(low)) == feature
+    left, right = np.where(along, left_high, high), np.where(along, right_low, low)
+    boxes = [{"low": low, "high": left}, {"low": right, "high": high}]
+    threshold = threshold_between(left_high, right_low)
+    return node | {"feature": feature, "threshold": threshold, "gain": gain, "boxes": boxes, "below": below}
+
+
+def _cuts_through_bins(classes: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows in order of bin and value, the best cut of each stretch of a bin that a batch holds."""
+    current = passed = last = None
+    for batch in batches:
+        for stretch in sorted(positions_by_key(to_numpy(batch["bin"])), key=min):
+            rows = batch.slice(stretch[0], len(stretch))
+            head, values = rows[:1].to_pylist()[0], to_numpy(rows["value"])
+            if head["bin"] != current:
+                current, passed, last = head["bin"], np.array(head["below"], float), values[0]
+            weights = (to_numpy(rows["label"])[:, None] == classes) * to_numpy(rows["weight"])[:, None]
+            below, previous = passed + weights.cumsum(axis=0) - weights, np.r_[last, values[:-1]]
+            passed, last, gaps = below[-1] + weights[-1], values[-1], np.flatnonzero(previous < values)
+            best, gain = best_cut(below[gaps], np.array(head["counts"], float))
+            if gain >= 0:
+                at = gaps[[best]]
+                cut = {"left_high": previous[at], "right_low": values[at], "below": to_lists(np.int64(below[at]))}
+                yield pa.record_batch({"path": rows["path"][:1], "feature": rows["feature"][:1], **cut})
+
+
+def _with_best_cut(node: dict, offered: list[dict]) -> dict:
+    if not offered:
+        return node
+    (left, right), feature = node["boxes"], node["feature"]
+    cuts = [(cut["feature"], cut["left_high"], cut["right_low"], cut["below"]) for cut in offered]
+    cuts = sorted([*cuts, (feature, left["high"][feature], right["low"][feature], node["below"])])
+    best, gain = best_cut(np.array([below for *_, below in cuts], float), np.array(node["counts"], float))
+    feature, left_high, right_low, below = cuts[best]
+    return _split(node, gain, feature, below, left_high, right_low)

@@ -1,39 +1,55 @@
-"""Classification trees without a depth limit.
+"""Exact classification trees without a depth limit.
 
-Such a tree has about as many nodes as there are rows, so it stays in tables. Its crown is grown level by level, and
-each branch that is small enough is finished exactly in one task (as in PLANET, Panda et al. 2009). ``pyspark.ml``'s
-tree stops at depth 30, holds all nodes in one process and prunes splits whose leaves agree.
+Such a tree has about as many nodes as there are rows, so it stays in a table. Its crown is grown level by level, and
+each branch that is small enough is finished in one task (as in PLANET, Panda et al. 2009). Both choose the best of all
+thresholds, so the tree does not depend on where the crown ends. ``pyspark.ml``'s tree stops at depth 30, holds all nodes
+in one process and prunes splits whose leaves agree.
+
+For routing, the table is a trie of pages, each a subtree that a task can hold. The crown is cut into tiers of
+``PAGE_DEPTH`` levels, and every branch is a page of a last tier. Rows pass the top page where they are, and then take
+one shuffle per tier. A saved table is partitioned by tier and by a bucket of pages, and only the buckets reached are read.
 """
 
-from dataclasses import dataclass, replace
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.arrays import to_matrix, to_numpy
 from tallyloom.operators.features import width_of
-from tallyloom.operators.models.crown import NODE_SCHEMA, Level, gini_gains, grow_crown, threshold_between
+from tallyloom.operators.models.crown import NODE_SCHEMA, grow_crown
+from tallyloom.operators.models.gini import best_cut, threshold_between
 from tallyloom.operators.models.trees import find_leaves
 from tallyloom.parallel.skew import HotKeys, lookup_join
 from tallyloom.parallel.small import local_table
-from tallyloom.parallel.workspace import checkpoint, shuffle_width
+from tallyloom.parallel.workspace import checkpoint_measured, shuffle_width
 
-BRANCH_ROWS = 5_000
+MIN_BRANCH_ROWS = 256
+MAX_BRANCH_ROWS = 50_000
+PAGE_DEPTH = 16
+BRANCH_TIER = -1
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 4_096
 
 
 @dataclass(frozen=True)
 class FullTree:
-    """``table`` has every node. Those where the crown ends, and all below them, name that end as their ``branch``."""
+    """``table`` has every node, with its ``tier``, the path of its ``page``, and that page's ``bucket``."""
 
     classes: list[int]
     width: int
-    levels: list[Level]
-    table: DataFrame
+    page_depth: int
+    n_tiers: int
+    n_buckets: int
+    table: DataFrame = field(metadata={"partition_by": ("tier", "bucket")})
 
     def nodes(self) -> DataFrame:
         """``path, feature, threshold, gain, class_counts``. A row goes left if its feature is at most the threshold."""
@@ -42,27 +58,17 @@ class FullTree:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``leaf_path`` and its leaf's commonest class as ``predicted``. An empty tree gives none."""
-        classes, placed = np.array(self.classes, np.int32), rows.withColumn("path", F.lit(""))
-        schema = StructType([*rows.schema, *StructType.fromDDL("leaf_path string, predicted int")])
-        nothing = to_arrow_schema(schema).empty_table()
+        route = _router("", self.table.where("tier = 0").select("path", "feature", "threshold").toArrow())
 
-        def finish(arrived: pa.Table, nodes: pa.Table) -> pa.Table:
-            if not (arrived.num_rows and nodes.num_rows):
-                return nothing
-            nodes = nodes.append_column("depth", pc.binary_length(nodes["path"]))
-            nodes = nodes.sort_by([("depth", "ascending"), ("path", "ascending")])
-            left = pc.index_in(pc.binary_join_element_wise(nodes["path"], "L", ""), nodes["path"])
-            splits = (to_numpy(column.fill_null(0)) for column in (left, nodes["feature"], nodes["threshold"]))
-            leaves = find_leaves(*splits, to_matrix(arrived["features"]))
-            verdict = [nodes["path"].take(leaves), classes[to_matrix(nodes["counts"]).argmax(axis=1)[leaves]]]
-            return pa.table([*arrived.drop(["path", "salt"]).columns, *verdict], nothing.column_names)
-
-        for depth, level in enumerate(self.levels[:-1], start=1):
-            placed = level.descend(placed, depth).drop("box")
-        crowded = HotKeys.of(placed, ["path"])
-        branches = replace(crowded, columns=["branch"]).copy(self.table.where(F.col("branch").isNotNull()))
-        by_branch = crowded.deal(placed).groupBy("path", "salt")
-        return by_branch.cogroup(branches.groupBy("branch", "salt")).applyInArrow(finish, schema)
+        @F.arrow_udf("string")
+        def through_top(features: pa.Array) -> pa.Array:
+            return route(to_matrix(features))
+
+        unplaced = {"leaf_path": through_top("features"), "predicted": F.lit(None).cast("int")}
+        placed = rows.drop(*unplaced).withColumns(unplaced)
+        for tier in (*range(1, self.n_tiers), BRANCH_TIER):
+            placed = self._through_tier(placed, tier)
+        return placed
 
     def importances(self) -> DataFrame:
         """Each feature's share of all gains, by ``pos``. All are 0 if nothing was split."""
@@ -71,45 +77,89 @@ class FullTree:
         shares = ((pos, gains.get(pos, 0) / total) for pos in range(self.width))
         return local_table(self.table.sparkSession, shares, "pos int, importance double")
 
+    def _through_tier(self, placed: DataFrame, tier: int) -> DataFrame:
+        """Move the rows that stand at the top of one of the tier's pages to where they leave it or end."""
+        classes, schema = np.array(self.classes, np.int32), StructType(list(placed.schema))
+        nothing = to_arrow_schema(schema).empty_table()
 
-def fit_full_tree(rows: DataFrame, branch_rows: int = BRANCH_ROWS) -> FullTree:
+        def descend(arrived: pa.Table, nodes: pa.Table) -> pa.Table:
+            if not arrived.num_rows or not len(classes):
+                return nothing
+            moved = {name: arrived[name] for name in nothing.column_names}
+            if nodes.num_rows:
+                moved["leaf_path"] = _router(nodes["page"][0].as_py(), nodes)(to_matrix(arrived["features"]))
+                commonest = pa.array(classes[to_matrix(nodes["counts"]).argmax(axis=1)])
+                moved["predicted"] = commonest.take(pc.index_in(moved["leaf_path"], nodes["path"]))
+            return pa.table(moved)
+
+        enters = F.lit(True) if tier == BRANCH_TIER else F.length("leaf_path") == tier * self.page_depth
+        bucket = F.when(enters, _bucket("leaf_path", self.n_buckets))
+        placed, seen = checkpoint_measured(placed, buckets=F.collect_set(bucket))
+        pages = self.table.where((F.col("tier") == tier) & F.col("bucket").isin(seen["buckets"]))
+        crowded = HotKeys.of(placed.where(enters), ["leaf_path"])
+        arrivals = crowded.deal(placed.where(enters)).groupBy("leaf_path", "salt")
+        copies = replace(crowded, columns=["page"]).copy(pages).groupBy("page", "salt")
+        return arrivals.cogroup(copies).applyInArrow(descend, schema).union(placed.where(~enters))
+
+
+def fit_full_tree(rows: DataFrame, branch_rows: int | None = None) -> FullTree:
     """Grow a tree until every leaf is pure or holds one place.
 
-    A node of up to ``branch_rows`` distinct rows is split at the best of all thresholds, and a larger one at the best
-    of its bins, whatever the size of the table.
+    A split is the one that lowers Gini impurity most; ties go to the lowest feature, and then to the lowest threshold.
+    ``branch_rows`` is the most distinct rows that one task finishes, by default at most a third of the table.
     """
-    crown = grow_crown(rows, branch_rows=branch_rows)
+    n_rows = rows.count()
+    branch_rows = branch_rows or min(MAX_BRANCH_ROWS, max(MIN_BRANCH_ROWS, n_rows // 3))
+    crown = grow_crown(rows, branch_rows=branch_rows, exact=True)
     classes, nodes = crown.classes, crown.nodes()
     unfinished = lookup_join(crown.rows.drop("box"), nodes.where("is_branch").select("path"), ["path"])
     by_branch = unfinished.repartition(shuffle_width(rows.sparkSession), "path").groupBy("path")
-    below = by_branch.applyInArrow(lambda table: _finish_branch(table, classes), f"{NODE_SCHEMA}, branch string")
-    above = nodes.where("NOT is_branch").drop("is_branch").withColumn("branch", F.expr("nvl2(feature, NULL, path)"))
-    return FullTree(classes, width_of(rows), crown.levels, checkpoint(below.unionByName(above)))
+    below = by_branch.applyInArrow(lambda table: _finish_branch(table, classes), f"{NODE_SCHEMA}, page string")
+
+    tier = F.expr(f"nvl2(feature, int(length(path) DIV {PAGE_DEPTH}), {BRANCH_TIER})")
+    above = nodes.where("NOT is_branch").drop("is_branch").withColumn("tier", tier)
+    above = above.withColumn("page", F.expr(f"nvl2(feature, left(path, tier * {PAGE_DEPTH}), path)"))
+    n_buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(n_rows / ROWS_PER_BUCKET)))
+    paged = below.withColumn("tier", F.lit(BRANCH_TIER)).unionByName(above)
+    table, seen = checkpoint_measured(paged.withColumn("bucket", _bucket("page", n_buckets)), last=F.max("tier"))
+    return FullTree(classes, width_of(rows), PAGE_DEPTH, (seen["last"] or 0) + 1, n_buckets, table)
+
+
+def _bucket(page: str, n_buckets: int) -> Column:
+    return (F.crc32(page) % n_buckets).cast("int")
+
+
+def _router(top: str, nodes: pa.Table) -> Callable[[np.ndarray], pa.Array]:
+    """A function from points at the top of a page to the paths of their first nodes that the page does not split."""
+    splits = nodes.filter(pc.field("feature").is_valid())
+    paths = pa.array([top, *(path + turn for path in splits["path"].to_pylist() for turn in "LR")])
+    split_of = pc.index_in(paths, splits["path"])
+    left = to_numpy(pc.add(pc.multiply(split_of, 2), 1).fill_null(0))
+    feature, threshold = (to_numpy(splits[name].take(split_of).fill_null(0)) for name in ("feature", "threshold"))
+    return lambda points: paths.take(find_leaves(left, feature, threshold, points))
 
 
 def _finish_branch(table: pa.Table, classes: list[int]) -> pa.Table:
-    """The nodes of the exact tree over one branch's rows."""
+    """The nodes of the tree over one branch's rows."""
     values, branch = to_matrix(table["features"]).T, table["path"][0].as_py()
     weights = (to_numpy(table["label"])[:, None] == classes) * to_numpy(table["weight"])[:, None].astype(float)
-    nodes, n_splits, pending = [], 0, [(branch, np.argsort(values, axis=1))]
+    nodes, pending = [], [(branch, np.argsort(values, axis=1))]
     while pending:
         path, order = pending.pop()
-        below, ordered = weights[order].cumsum(axis=1), np.take_along_axis(values, order, axis=1)
-        nodes.append({"path": path, "counts": below[0, -1].astype(np.int64), "branch": branch})
-        if np.count_nonzero(below[0, -1]) < 2:
+        total = weights[order[0]].sum(axis=0)
+        nodes.append({"path": path, "counts": total.astype(np.int64), "page": branch})
+        if np.count_nonzero(total) < 2:
             continue
-        gains = np.where(ordered[:, :-1] < ordered[:, 1:], gini_gains(below[:, :-1], below[0, -1]), -1)
-        best = gains.max(axis=1)
-        if best.max() < 0:
+        ordered = np.take_along_axis(values, order, axis=1)
+        features, places = np.nonzero(ordered[:, :-1] < ordered[:, 1:])
+        cut, gain = best_cut(weights[order].cumsum(axis=1)[features, places], total)
+        if gain < 0:
             continue
-        # Small nodes often have equally good splits on several features. Taking turns favours none of them.
-        tied = np.flatnonzero(best >= best.max() * (1 - 1e-12))
-        feature, n_splits = tied[n_splits % len(tied)], n_splits + 1
-        threshold = threshold_between(*ordered[feature, gains[feature].argmax() :][:2])
-        nodes[-1] |= {"feature": feature, "threshold": threshold, "gain": best[feature]}
+        feature, threshold = features[cut], threshold_between(*ordered[features[cut], places[cut] :][:2])
+        nodes[-1] |= {"feature": feature, "threshold": threshold, "gain": gain}
         goes_left = values[feature, order] <= threshold
         sides = {"L": goes_left, "R": ~goes_left}
         pending += [(path + turn, order[side].reshape(len(values), -1)) for turn, side in sides.items()]
     kinds = [pa.string(), pa.list_(pa.int64()), pa.int32(), pa.float64(), pa.float64(), pa.string()]
-    names = ["path", "counts", "feature", "threshold", "gain", "branch"]
+    names = ["path", "counts", "feature", "threshold", "gain", "page"]
     return pa.Table.from_pylist(nodes, pa.schema(zip(names, kinds)))

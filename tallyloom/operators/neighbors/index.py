@@ -6,14 +6,15 @@
 3. A probe whose k-th neighbour is nearer than any other cell is done. The others visit just the cells that could hold
    a nearer row, and their lists are merged.
 
-Stored rows that prove to be few are instead sent to every task, and the probes are not shuffled at all.
+Stored rows that prove to be few are instead sent to every task, and the probes are not shuffled at all. A saved index
+is partitioned by cell, so a small batch of probes reads only its own cells and shuffles none of them.
 
 How space is cut and how a cell is searched is up to a ``Method``: see ``exact`` and ``approximate``.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cache
 from itertools import chain
 from typing import Protocol, Self
@@ -29,11 +30,14 @@ from tallyloom.functions.arrays import nest, places_in_runs, to_matrix, to_numpy
 from tallyloom.operators.features import width_of
 from tallyloom.operators.neighbors.cells import (
     Partition,
+    Route,
     Searcher,
     SpaceCells,
     cell_count,
     listed_cells,
     meet_in_cells,
+    meet_in_packed_cells,
+    pack_cells,
     split_by_group,
     visits_per_cell,
 )
@@ -43,6 +47,8 @@ from tallyloom.parallel.skew import top_per_group
 from tallyloom.parallel.workspace import checkpoint, checkpoint_measured
 
 MAX_BROADCAST_VALUES = 200_000
+# A saved index has at least this many cells, unless they would hold fewer rows than that.
+MIN_PACKED_CELLS = 32
 ROUTING_COLUMNS = ("search_group", "features", "cell", "task")
 
 
@@ -65,13 +71,17 @@ class Method(Protocol):
 
 @dataclass(frozen=True)
 class NeighborIndex:
-    """A feature table prepared for searches of up to ``k`` neighbours. A small one needs no ``cells``."""
+    """A feature table prepared for searches of up to ``k`` neighbours. A small one needs no ``cells``.
 
-    stored: DataFrame
+    ``stored`` has the rows themselves or, if it ``is_packed``, one row per cell.
+    """
+
+    stored: DataFrame = field(metadata={"partition_by": ("cell",)})
     cells: SpaceCells | None
     method: Method
     k: int
     by: str | None
+    is_packed: bool = False
 
     @classmethod
     def build(
@@ -97,6 +107,17 @@ class NeighborIndex:
         cells = SpaceCells.fit(stored, seen["rows"], seen["groups"], width, n_cells, method.partition)
         return cls(stored, cells, method, k, by)
 
+    def packed_by_cell(self) -> Self:
+        """The same index in the form in which it is saved."""
+        if self.is_packed:
+            return self
+        cells = self.cells
+        if cells is None or (self.method.is_exact and cells.count < MIN_PACKED_CELLS):
+            n_rows, groups = self.stored.agg(F.count("*"), F.collect_set("search_group")).first()
+            n_cells = min(MIN_PACKED_CELLS, n_rows // MIN_PACKED_CELLS) if self.method.is_exact else 1
+            cells = SpaceCells.fit(self.stored, n_rows, groups, width_of(self.stored), n_cells, self.method.partition)
+        return replace(self, stored=pack_cells(cells, self.stored), cells=cells, is_packed=True)
+
     def search(self, probes: DataFrame) -> DataFrame:
         """Add ``neighbors``: an array of ``squared_distance``, ``id`` and the carried columns, sorted in that order.
 
@@ -151,7 +172,7 @@ class NeighborIndex:
 
         visits = fold(probes.select("search_group", "features"), count_visits)
         visits = np.zeros(cells.count, int) if visits is None else visits
-        return meet_in_cells(cells, self.stored, probes, cells.home, visits, search, schema)
+        return self._meet(probes, cells.home, visits, search, schema)
 
     def _search_other_cells(self, probes: DataFrame) -> DataFrame:
         """``id, neighbors`` for each visit to another cell that finds rows within the probe's reach."""
@@ -168,12 +189,19 @@ class NeighborIndex:
             return found.filter(to_numpy(neighbors.value_lengths()) > 0)
 
         visits = visits_per_cell(probes, self.cells.count)
-        return meet_in_cells(self.cells, self.stored, probes, listed_cells, visits, search, schema)
+        return self._meet(probes, listed_cells, visits, search, schema)
+
+    def _meet(
+        self, probes: DataFrame, route: Route, visits: np.ndarray, search: Callable[..., pa.Table], schema: StructType
+    ) -> DataFrame:
+        meet = meet_in_packed_cells if self.is_packed else meet_in_cells
+        return meet(self.cells, self.stored, probes, route, visits, search, schema)
 
     def _neighbors_field(self) -> StructField:
+        rows = self.stored.select(F.inline("rows")) if self.is_packed else self.stored
         entry = StructType().add("squared_distance", DoubleType())
-        for field in self.stored.drop(*ROUTING_COLUMNS).schema:
-            entry.add(field.name, field.dataType)
+        for carried in rows.drop(*ROUTING_COLUMNS).schema:
+            entry.add(carried.name, carried.dataType)
         return StructField("neighbors", ArrayType(entry))
 
 

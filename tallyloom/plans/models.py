@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.jobs import held_out
+from tallyloom.jobs import held_out, stored_classifiers
 from tallyloom.operators.evaluation import metrics, ridge_search
 from tallyloom.operators.evaluation.grids import Grid, points_between, region_borders
 from tallyloom.operators.evaluation.learning_curve import learning_curve
@@ -122,6 +122,12 @@ def svm_grid_search_job(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(_exponent("c"), _exponent("gamma"), *by_fold, _if_best(on_test))
 
 
+def svm_gamma_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify held-out specimens with kernels of six widths, from far wider than the data to narrower than its gaps."""
+    swept = held_out.sweep_kernel_widths(specimens(spark, folder, "label"), SEARCHED_VALUES).predictions
+    return swept.select(_exponent("gamma"), F.col("id").alias("specimen_id"), "label", "predicted", "accuracy")
+
+
 def model_selection_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate three scalings with four classifiers for the flag, refit the best pair, and test it."""
     scalers = {"none": fit_chain, "standard": fit_standard, "minmax": fit_minmax}
@@ -152,6 +158,14 @@ def full_tree_job(spark: SparkSession, folder: str) -> DataFrame:
     return decided.selectExpr("id specimen_id", "label", "leaf_path", "predicted")
 
 
+def stored_models_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a scaled neighbour classifier and a full tree, then label the unlabelled specimens from the files alone."""
+    store = new_folder(spark, "classifiers")
+    stored_classifiers.train_and_store(specimens(spark, folder, "label"), store)
+    unlabelled = specimens(spark, folder, keep=("label",)).where(F.col("label").isNull())
+    return stored_classifiers.label_from_store(unlabelled, store).withColumnRenamed("id", "specimen_id")
+
+
 def tree_feature_importances(spark: SparkSession, folder: str) -> DataFrame:
     """How much each specimen feature contributes to a fully grown tree."""
     return fit_full_tree(specimens(spark, folder, "label")).importances()

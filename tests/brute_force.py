@@ -1,6 +1,7 @@
 """Slow and obvious NumPy versions of the algorithms, to check the distributed ones against."""
 
 import hashlib
+from fractions import Fraction
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
@@ -175,3 +176,41 @@ def gini_tree(points, labels, max_depth=np.inf):
     left = points[:, feature] <= threshold
     right_rows, gains = zip(*(gini_tree(points[side], labels[side], max_depth - 1) for side in (left, ~left)))
     return sum(right_rows), sum(gains) + gain * np.eye(points.shape[1])[feature]
+
+
+def exact_tree(points, labels, path=""):
+    """Each node's (feature, threshold, commonest label) by path. Ties go to the lowest feature, then threshold."""
+    classes, counts = np.unique(labels, return_counts=True)
+    best, split = -1, (None, None)
+    for feature in range(points.shape[1] if len(classes) > 1 else 0):
+        order = np.argsort(points[:, feature])
+        values, below = points[order, feature], np.equal.outer(labels[order], classes).cumsum(axis=0)
+        for at in np.flatnonzero(np.diff(values)):
+            purity = sum(Fraction(int(side @ side), int(side.sum())) for side in (below[at], counts - below[at]))
+            if purity > best:
+                best, split = purity, (feature, (values[at] + values[at + 1]) / 2)
+    nodes = {path: (*split, classes[counts.argmax()])}
+    if best >= 0:
+        left = points[:, split[0]] <= split[1]
+        for turn, side in (("L", left), ("R", ~left)):
+            nodes |= exact_tree(points[side], labels[side], path + turn)
+    return nodes
+
+
+def leaf_of(nodes, point):
+    """The path and label of a point's leaf in an ``exact_tree``."""
+    path = ""
+    while (node := nodes[path])[0] is not None:
+        path += "L" if point[node[0]] <= node[1] else "R"
+    return path, node[2]
+
+
+def outline_levels(points, cluster):
+    """(cluster, size, lowest inside, highest outside, level) for the clusters of two or more points."""
+    levels = []
+    for name in np.unique(cluster):
+        if (inside := cluster == name).sum() > 1:
+            density = log_density(points, points[inside])
+            lowest, highest = density[inside].min(), density[~inside].max()
+            levels.append((name, inside.sum(), lowest, highest, 0.8 * lowest + 0.2 * highest))
+    return levels

@@ -1,7 +1,7 @@
 """Whole queries that fit models, against exact solutions in NumPy."""
 
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 from numpy.testing import assert_allclose, assert_array_equal
@@ -150,6 +150,21 @@ def test_grid_search_agrees_with_exact_classifiers(spark, folder, load):
     for setting in {best, (0, -2), (2, -2), (0, -1), (2, -1), (0, 0), (1, 0)}:
         exact = np.mean([exact_accuracy(fold, *setting) for fold in folds])
         assert_allclose(settings.get_group(setting).mean_accuracy, exact, atol=0.03)
+    for setting in product((-2, -1, 0, 2), (0, 1, 2)):
+        exact = np.mean([exact_accuracy(fold, *setting) for fold in folds])
+        assert_allclose(settings.get_group(setting).mean_accuracy, exact, atol=0.01)
+
+
+def test_kernels_of_every_width_predict_like_the_exact_ones(spark, folder, load):
+    ids, points, labels = load("specimens", "label")
+    train, test = map(np.sort, brute_force.train_and_test(ids))
+    found = frame(models.svm_gamma_sweep(spark, folder), "specimen_id").groupby("log_gamma")
+    assert list(found.groups) == list(range(-3, 3))
+    for log_gamma, rows in found:
+        exact = brute_force.kernel_votes(points[test], points[train], labels[train], c=1, gamma=10.0**log_gamma)
+        assert_array_equal(rows[["specimen_id", "label"]].T, [ids[test], labels[test]])
+        assert (rows.predicted != exact).sum() <= 1 + 0.01 * len(test)
+        assert_allclose(rows.accuracy, (rows.predicted == rows.label).mean())
 
 
 def test_leaves_are_disjoint_boxes_and_about_as_accurate_as_the_exact_tree(spark, folder, load):
@@ -251,3 +266,14 @@ def test_every_scaler_and_classifier_is_scored_without_its_fold(spark, folder, l
     assert_array_equal(found.index[found.is_best], pairs.get_group(best).index)
     assert_array_equal(found.test_accuracy.notna(), found.is_best)
     assert_allclose(found.test_accuracy.dropna(), exact_accuracy(test, *best))
+
+
+def test_stored_models_label_like_the_exact_neighbour_and_the_exact_tree(spark, folder, load):
+    (all_ids, everything, _), (ids, points, labels) = load("specimens"), load("specimens", "label")
+    unlabelled, tree = everything[~np.isin(all_ids, ids)], brute_force.exact_tree(points, labels)
+    squared = brute_force.squared_distances(*((some - points.mean(0)) / points.std(0) for some in (unlabelled, points)))
+    nearest = squared.argmin(axis=1)
+    found = frame(models.stored_models_job(spark, folder), "specimen_id")
+    assert_array_equal(found.iloc[:, :3].T, [np.setdiff1d(all_ids, ids), ids[nearest], labels[nearest]])
+    assert_allclose(found.distance, np.sqrt(squared.min(axis=1)), atol=1e-12)
+    assert list(zip(found.leaf_path, found.tree_label)) == [brute_force.leaf_of(tree, point) for point in unlabelled]
