@@ -8,9 +8,11 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.arrays import to_lists
 from tallyloom.functions.vectors import affine
 from tallyloom.operators.decomposition.reconstruction import reconstruct
 from tallyloom.operators.features import width_of, with_features
@@ -30,6 +32,13 @@ class PcaModel:
     variance: np.ndarray
     total_variance: float
 
+    @classmethod
+    def from_axes(cls, n_rows: int, mean: np.ndarray, axes: np.ndarray, variance: np.ndarray, total: float) -> Self:
+        """Make each axis's largest loading positive, and a variance that is mere rounding 0."""
+        variance = np.where(variance > 10 * len(mean) * np.finfo(float).eps * variance[0], variance, 0)
+        signs = np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])
+        return cls(n_rows, mean, axes * signs[:, None], variance, total)
+
     def leading(self, n_components: int) -> Self:
         """The model cut down to its first components, so that one fit serves any number of them."""
         return replace(self, components=self.components[:n_components], variance=self.variance[:n_components])
@@ -62,6 +71,16 @@ class PcaModel:
         """Each row as it comes back from each number of components in ``sizes``."""
         return reconstruct(rows, {size: self.leading(size).restore for size in sizes})
 
+    def axes(self, spark: SparkSession) -> DataFrame:
+        """``component, loadings, score_std, variance_share`` for each axis. The share is null if nothing varies."""
+        columns = {
+            "component": np.arange(len(self.variance), dtype=np.int32),
+            "loadings": to_lists(self.components),
+            "score_std": np.sqrt(self.variance),
+            "variance_share": pa.array(self.variance / (self.total_variance or np.nan), from_pandas=True),
+        }
+        return spark.createDataFrame(pa.table(columns))
+
     def loadings(self, spark: SparkSession) -> DataFrame:
         """One row per ``component`` and feature ``pos``, with the component's spread and its share of the variance."""
         shares = self.variance / (self.total_variance or 1)
@@ -80,10 +99,7 @@ def fit_pca(rows: DataFrame) -> PcaModel:
     n_rows, mean, scatter = fold(rows.select("features"), _scatter, _merge_scatter) or empty
     covariance = scatter / max(1, n_rows)
     variance, axes = np.linalg.eigh(covariance)
-    variance, components = variance[::-1], axes.T[::-1]
-    variance = np.where(variance > 10 * width * np.finfo(float).eps * variance[0], variance, 0)
-    signs = np.sign(components[np.arange(width), np.abs(components).argmax(axis=1)])
-    return PcaModel(n_rows, mean, components * signs[:, None], variance, covariance.trace())
+    return PcaModel.from_axes(n_rows, mean, axes.T[::-1], variance[::-1], covariance.trace())
 
 
 def _scatter(points: np.ndarray) -> Scatter:

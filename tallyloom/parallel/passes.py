@@ -8,6 +8,8 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import groupby
+from operator import iadd, itemgetter
 from typing import Any, Self
 
 import numpy as np
@@ -23,6 +25,8 @@ FAN_IN = 32
 WAVES_PER_PASS = 4
 BLOCK_ROWS = 2_500
 BLOCK_SCHEMA = "rows bigint, block binary"
+SLAB_VALUES = 1 << 17
+SLAB_SCHEMA = "slab int, sums binary"
 
 Block = tuple[np.ndarray, ...]
 Merge = Callable[[Any, Any], Any]
@@ -81,11 +85,34 @@ class CachedBlocks:
 
     def fold(self, summarize: Callable[..., Any], merge: Merge = add) -> Any:
         """Merge ``summarize(*block)`` over all blocks. Gives None if the table is empty."""
-
-        def blocks(batch: pa.RecordBatch) -> Iterator[Block]:
-            return (pickle.loads(block.as_buffer()) for block in batch["block"])
-
-        return _fold(self._blocks, self._tasks, blocks, summarize, merge)
+        return _fold(self._blocks, self._tasks, _unpacked, summarize, merge)
+
+    def fold_matrix(self, summarize: Callable[..., np.ndarray], rows_per_task: int) -> np.ndarray:
+        """The sum of a new matrix ``summarize(*block)`` over the blocks of a non-empty table.
+
+        It suits a matrix of which no process should hold one per task. The tasks cut theirs into slabs of rows, each
+        slab is added up in a task of its own, and only the total is gathered. ``rows_per_task`` is the least number
+        of rows that make a further copy of the matrix worth its traffic.
+        """
+
+        def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matrices = (summarize(*block) for batch in batches for block in _unpacked(batch))
+            if (first := next(matrices, None)) is not None:
+                total = reduce(iadd, matrices, first)
+                for number, slab in enumerate(np.array_split(total, math.ceil(total.size / SLAB_VALUES))):
+                    yield pa.record_batch({"slab": np.int32([number]), "sums": [pickle.dumps(slab)]})
+
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            slabs = (slab for batch in batches for slab in zip(batch["slab"].to_pylist(), batch["sums"]))
+            for number, alike in groupby(slabs, itemgetter(0)):
+                total = sum(pickle.loads(sums.as_buffer()) for _, sums in alike)
+                yield pa.record_batch({"slab": np.int32([number]), "sums": [pickle.dumps(total)]})
+
+        blocks = self._blocks.coalesce(math.ceil(self.rows / rows_per_task))
+        slabs = blocks.mapInArrow(cut, SLAB_SCHEMA).withColumn("task", F.spark_partition_id())
+        dealt = slabs.repartitionById(shuffle_width(slabs.sparkSession), "slab").sortWithinPartitions("slab", "task")
+        totals = dealt.mapInArrow(add_up, SLAB_SCHEMA).toArrow().sort_by("slab")
+        return np.vstack([pickle.loads(sums.as_buffer()) for sums in totals["sums"]])
 
     def __enter__(self) -> Self:
         return self
@@ -94,6 +121,10 @@ class CachedBlocks:
         self._cached.unpersist()
 
 
+def _unpacked(batch: pa.RecordBatch) -> Iterator[Block]:
+    return (pickle.loads(block.as_buffer()) for block in batch["block"])
+
+
 def _fold(
     df: DataFrame,
     partitions: int,
