@@ -1,7 +1,8 @@
-"""Exact Gaussian kernel density: on a grid or at a few places in one pass, and at any number of places by a join."""
+"""Exact Gaussian kernel density: on a grid in one pass, and at any number of places by a join."""
 
 import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.arrays import chunks, nest, positions_by_key, to_matrix, to_numpy
+from tallyloom.functions.arrays import chunks, positions_by_key, to_matrix, to_numpy
 from tallyloom.operators.evaluation.grids import Grid
 from tallyloom.operators.features import width_of
 from tallyloom.operators.neighbors.cells import SpaceCells, cell_count, listed_cells, meet_in_cells, visits_per_cell
 from tallyloom.operators.neighbors.exact import EXACT
 from tallyloom.operators.neighbors.kdtree import KdTree
 from tallyloom.parallel.passes import fold
-from tallyloom.parallel.workspace import checkpoint, checkpoint_counted
+from tallyloom.parallel.workspace import checkpoint, checkpoint_measured
 
 BANDWIDTH = 0.5
 
@@ -70,45 +71,45 @@ def grid_log_density_by_label(
     return totals.select(*key, (F.col("log_sum") - F.ln("size") - log_normaliser(1, bandwidth)).alias("log_density"))
 
 
-def log_kernel_sums_within(probes: DataFrame, rows: DataFrame, bandwidth: float = BANDWIDTH) -> DataFrame:
-    """``id, log_sum``: the logarithm of each probe's sum of kernels, over at least the rows in its squared ``reach``.
-
-    Both tables may be large. Rows are cut into cells of equal population, and a probe visits those that it reaches.
-    """
-    places = rows.groupBy("features").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
-    places, n_places = checkpoint_counted(places.withColumn("search_group", F.lit(0)))
-    n_cells = cell_count(rows.sparkSession, n_places, EXACT.cell_rows, EXACT.max_cells)
-    space = SpaceCells.fit(places, n_places, [0], width_of(rows), n_cells, EXACT.partition)
-
-    @F.arrow_udf("array<int>")
-    def reached(features: pa.Array, reach: pa.Array) -> pa.Array:
-        positions, cells = space.partitions[0].leaves_within(to_matrix(features), to_numpy(reach))
-        return nest(pa.array(cells, pa.int32()), np.bincount(positions, minlength=len(reach)))
-
-    def add_up(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-        if not (visitors.num_rows and residents.num_rows):
-            return pa.table({"id": visitors["id"][:0], "log_sum": np.zeros(0)})
-        points, log_weights, sums = to_matrix(residents["features"]), np.log(to_numpy(residents["weight"])), []
-        for part in chunks(to_matrix(visitors["features"]), len(points)):
-            squared = sum(np.square(own[:, None] - theirs) for own, theirs in zip(part.T, points.T))
-            exponents = log_weights - squared / (2 * bandwidth**2)
-            peaks = exponents.max(axis=1)
-            sums.append(peaks + np.log(np.exp(np.maximum(exponents - peaks[:, None], -100)).sum(axis=1)))
-        return pa.table({"id": visitors["id"], "log_sum": np.concatenate(sums)})
-
-    routed = checkpoint(probes.select("id", "features", reached("features", "reach").alias("cells")))
-    visits, schema = visits_per_cell(routed, space.count), StructType.fromDDL("id bigint, log_sum double")
-    return _add_logarithms(meet_in_cells(space, places, routed, listed_cells, visits, add_up, schema), ["id"])
-
-
-def log_density_at(rows: DataFrame, probes: np.ndarray, bandwidth: float = BANDWIDTH) -> np.ndarray:
-    """The log-density of a non-empty table, with any number of features, at a few points."""
-
-    def summarize(points: np.ndarray) -> tuple[int, np.ndarray]:
-        return len(points), _log_kernel_sums(probes, points, bandwidth)
-
-    n_rows, log_sums = fold(rows.select("features"), summarize, _merge)
-    return log_sums - log_normaliser(n_rows, bandwidth, probes.shape[1])
+class WeightedPlaces(NamedTuple):
+    """The distinct places of each ``search_group`` with their ``weight``, cut into cells of equal population."""
+
+    table: DataFrame
+    space: SpaceCells
+
+    @classmethod
+    def of(cls, rows: DataFrame, group: Column, weight: Column) -> Self:
+        """Add up the weights of equal rows, apart for each of a few integer groups."""
+        places = rows.groupBy(group.alias("search_group"), "features").agg(F.sum(weight).alias("weight"))
+        named = places.withColumn("id", F.xxhash64("search_group", "features"))
+        table, seen = checkpoint_measured(named, rows=F.count("*"), groups=F.collect_set("search_group"))
+        n_cells = cell_count(rows.sparkSession, seen["rows"], EXACT.cell_rows, EXACT.max_cells)
+        return cls(table, SpaceCells.fit(table, seen["rows"], seen["groups"], width_of(rows), n_cells, EXACT.partition))
+
+    def log_kernel_sums(self, probes: DataFrame, bandwidth: float) -> DataFrame:
+        """``id, search_group, log_sum``: the logarithm of each probe's sum of kernels, however small that is.
+
+        The sum covers at least the places of the probe's group within its squared ``reach``. Both sides may be large.
+        """
+
+        def add_up(visitors: pa.Table, residents: pa.Table) -> pa.Table:
+            named = visitors.select(["id", "search_group"])
+            if not (visitors.num_rows and residents.num_rows):
+                return named[:0].append_column("log_sum", pa.array([], pa.float64()))
+            points, log_weights, sums = to_matrix(residents["features"]), np.log(to_numpy(residents["weight"])), []
+            for part in chunks(to_matrix(visitors["features"]), len(points)):
+                squared = sum(np.square(own[:, None] - theirs) for own, theirs in zip(part.T, points.T))
+                exponents = log_weights - squared / (2 * bandwidth**2)
+                peaks = exponents.max(axis=1)
+                sums.append(peaks + np.log(np.exp(np.maximum(exponents - peaks[:, None], -100)).sum(axis=1)))
+            return named.append_column("log_sum", pa.array(np.concatenate(sums)))
+
+        cells = self.space.cells_within(F.col("search_group"), F.col("reach"))
+        routed = checkpoint(probes.select("id", "search_group", "features", cells.alias("cells")))
+        visits = visits_per_cell(routed, self.space.count)
+        schema = StructType([*routed.select("id", "search_group").schema, *StructType.fromDDL("log_sum double")])
+        partial = meet_in_cells(self.space, self.table, routed, listed_cells, visits, add_up, schema)
+        return _add_logarithms(partial, ["id", "search_group"])
 
 
 def log_normaliser(n_rows: int, bandwidth: float, width: int = 2) -> float:

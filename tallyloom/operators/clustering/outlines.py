@@ -2,21 +2,28 @@
 
 That takes every cluster's density at every row. A Gaussian is the convolution of two narrower ones, so instead of
 meeting each other, rows spread their weight over the nearby nodes of a lattice with one of them, and read the summed
-weights back with the other. The cost is linear in the rows, however dense they lie.
+weights back with the other. The cost is linear in the rows, however dense they lie. Sums of kernels add up, so a
+union of clusters costs no more than its parts.
+
+Clusters that lie beyond the lattice's reach from all other rows are handled together, in one plan keyed by cluster.
 """
 
 import math
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import chunks, positions_by_key, to_matrix, to_numpy
-from tallyloom.operators.clustering.density import BANDWIDTH, log_density_at, log_kernel_sums_within, log_normaliser
+from tallyloom.functions.arrays import chunks, nest, positions_by_key, to_matrix, to_numpy
+from tallyloom.functions.vectors import array_of, literal
+from tallyloom.operators.clustering.density import BANDWIDTH, WeightedPlaces, log_normaliser
 from tallyloom.operators.features import MAX_CLASSES
 from tallyloom.operators.neighbors.index import NeighborIndex
-from tallyloom.parallel.skew import HotKeys, lookup_join
+from tallyloom.parallel.passes import fold
+from tallyloom.parallel.skew import HotKeys, lookup_join, top_per_group
 from tallyloom.parallel.small import collect_bounded, local_table
 from tallyloom.parallel.workspace import checkpoint, checkpoint_counted, checkpoint_measured
 
@@ -34,30 +41,49 @@ LOWEST_TRUSTED = -54.0
 
 # Far from a cluster: the side of a square in bandwidths, the places that are evaluated first, and the error allowed.
 FAR_SPACING = 0.125
-FAVOURITES = 512
+FAVOURITES = 256
 FAR_TOLERANCE = 0.008
 
 NODE_SCHEMA = "tile_x double, tile_y double, label bigint, node_x bigint, node_y bigint, weight double"
 EXTREMES_SCHEMA = "label bigint, size bigint, lowest double, highest double"
 
 
-def density_levels(rows: DataFrame, bandwidth: float = BANDWIDTH) -> DataFrame:
+class _Clusters(NamedTuple):
+    """What is outlined: the numbered ``unions`` of labels, or else each label under its own name."""
+
+    unions: Sequence[Sequence[int]] | None
+
+    def touching(self, labels: np.ndarray) -> np.ndarray:
+        """The clusters that hold any of some distinct labels."""
+        return labels if self.unions is None else np.flatnonzero([np.isin(one, labels).any() for one in self.unions])
+
+    def hold(self, clusters: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """For each cluster and label, whether the cluster holds it."""
+        if self.unions is None or not len(clusters):
+            return clusters[:, None] == labels
+        return np.array([np.isin(labels, self.unions[number]) for number in clusters])
+
+
+def density_levels(
+    rows: DataFrame, bandwidth: float = BANDWIDTH, unions: Sequence[Sequence[int]] | None = None
+) -> DataFrame:
     """For each ``label`` of two or more rows, its ``size`` and the log-density ``level`` of its outline.
 
     The level lies between ``lowest_inside``, the least log-density of the label at its own rows, and
-    ``highest_outside``, the greatest at any other row. Both are right to about 0.01.
+    ``highest_outside``, the greatest at any other row. Both are right to about 0.01. If ``unions`` lists sets of
+    labels, which may overlap, those are outlined instead, each with its position as its label.
     """
-    extremes = collect_bounded(_lattice_extremes(rows, bandwidth), MAX_CLASSES, "clusters")
+    clusters = _Clusters(unions)
+    extremes = collect_bounded(_lattice_extremes(rows, clusters, bandwidth).where("size > 1"), MAX_CLASSES, "clusters")
+    remote = {label: size for label, size, _, highest in extremes if highest < size * math.exp(LOWEST_TRUSTED)}
+    far_outside = _highest_far_outside(rows, clusters, remote, bandwidth) if remote else {}
     levels = []
     for label, size, lowest, highest in extremes:
-        if size < 2:
-            continue
-        inside, outside, level = math.log(lowest) - log_normaliser(size, bandwidth), None, None
-        if len(extremes) > 1:
-            if highest >= size * math.exp(LOWEST_TRUSTED):
-                outside = math.log(highest) - log_normaliser(size, bandwidth)
-            else:
-                outside = _highest_far_outside(rows, label, size, bandwidth)
+        normaliser = log_normaliser(size, bandwidth)
+        log_sum = far_outside.get(label) if label in remote else math.log(highest)
+        inside, outside, level = math.log(lowest) - normaliser, None, None
+        if log_sum is not None:
+            outside = log_sum - normaliser
             level = INSIDE_WEIGHT * inside + (1 - INSIDE_WEIGHT) * outside
         levels.append((label, size, inside, outside, level))
     kind = rows.schema["label"].dataType.simpleString()
@@ -65,8 +91,8 @@ def density_levels(rows: DataFrame, bandwidth: float = BANDWIDTH) -> DataFrame:
     return local_table(rows.sparkSession, levels, schema)
 
 
-def _lattice_extremes(rows: DataFrame, bandwidth: float) -> DataFrame:
-    """Each label's size, its least kernel sum at its own rows and its greatest at other rows."""
+def _lattice_extremes(rows: DataFrame, clusters: _Clusters, bandwidth: float) -> DataFrame:
+    """Each cluster's size, its least kernel sum at its own rows and its greatest at other rows."""
     tile = ["tile_x", "tile_y"]
     scaled = [F.col("features")[pos] / (SPACING * bandwidth) for pos in range(2)]
     within = [F.pmod(value, F.lit(TILE)) for value in scaled]
@@ -84,8 +110,9 @@ def _lattice_extremes(rows: DataFrame, bandwidth: float) -> DataFrame:
         spread = spread.where(F.col(node).between(0, PATCH - 1))
     nodes = spread.groupBy(*tile, "label", "node_x", "node_y").agg(F.sum("weight").alias("weight"))
 
-    partial = by_tile.cogroup(crowded.copy(nodes).groupBy(*tile, "salt")).applyInArrow(_read_back, EXTREMES_SCHEMA)
-    return partial.groupBy("label").agg(F.sum("size"), F.min("lowest"), F.max("highest"))
+    tiles = by_tile.cogroup(crowded.copy(nodes).groupBy(*tile, "salt"))
+    extremes = tiles.applyInArrow(lambda own, near: _read_back(clusters, own, near), EXTREMES_SCHEMA)
+    return extremes.groupBy("label").agg(F.sum("size").alias("size"), F.min("lowest"), F.max("highest"))
 
 
 def _spread(rows: pa.Table) -> pa.Table:
@@ -99,19 +126,20 @@ def _spread(rows: pa.Table) -> pa.Table:
     return pa.concat_tables(parts)
 
 
-def _read_back(rows: pa.Table, nodes: pa.Table) -> pa.Table:
+def _read_back(clusters: _Clusters, rows: pa.Table, nodes: pa.Table) -> pa.Table:
     labels, number = np.unique(to_numpy(nodes["label"]), return_inverse=True)
     patches = np.zeros((len(labels), PATCH, PATCH))
     patches[number, to_numpy(nodes["node_x"]), to_numpy(nodes["node_y"])] = to_numpy(nodes["weight"])
-    size, lowest, highest = np.zeros(len(labels), np.int64), np.full(len(labels), np.inf), np.zeros(len(labels))
+    near = clusters.touching(labels)
+    size, lowest, highest = np.zeros(len(near), np.int64), np.full(len(near), np.inf), np.zeros(len(near))
     for batch in rows.to_batches(max_chunksize=10_000) if rows.num_rows else ():
         across, down = _half_kernels(to_matrix(batch["place"]))
-        sums = np.array([np.einsum("ij,ij->i", across @ patch, down) for patch in patches])
-        inside = labels[:, None] == to_numpy(batch["label"])
+        sums = clusters.hold(near, labels) @ [np.einsum("ij,ij->i", across @ patch, down) for patch in patches]
+        inside = clusters.hold(near, to_numpy(batch["label"]))
         size += inside.sum(axis=1)
         lowest = np.minimum(lowest, sums.min(axis=1, where=inside, initial=np.inf))
         highest = np.maximum(highest, sums.max(axis=1, where=~inside, initial=0))
-    return pa.table({"label": labels, "size": size, "lowest": lowest, "highest": highest})
+    return pa.table({"label": near, "size": size, "lowest": lowest, "highest": highest})
 
 
 def _half_kernels(places: np.ndarray) -> list[np.ndarray]:
@@ -120,37 +148,92 @@ def _half_kernels(places: np.ndarray) -> list[np.ndarray]:
     return [np.exp(-np.minimum(np.square((along[:, None] - nodes) * SPACING), 150)) for along in places.T]
 
 
-def _highest_far_outside(rows: DataFrame, label: int, size: int, bandwidth: float) -> float:
-    """The greatest log-density of a label at other rows, when all of those are beyond the lattice's reach.
+def _highest_far_outside(
+    rows: DataFrame, clusters: _Clusters, sizes: dict[int, int], bandwidth: float
+) -> dict[int, float]:
+    """For each remote cluster, the logarithm of its greatest sum of kernels at another row, if there is one.
 
     The places with the highest ceilings are evaluated exactly, and then, in one join, all others whose ceiling could
-    still beat them. So the number of jobs does not depend on the number of rows.
+    still beat them. So the number of jobs depends on neither the rows nor the clusters.
     """
-    members, others = rows.where(F.col("label") == label), rows.where(F.col("label") != label)
-    spread, normaliser = 2 * bandwidth**2, log_normaliser(size, bandwidth)
-    found = NeighborIndex.build(members, 1).search(others.groupBy("features").agg(F.min("id").alias("id")))
-    found = found.selectExpr("id", "features", "neighbors[0].squared_distance nearest")
-    found, seen = checkpoint_measured(found, nearest=F.min("nearest"))
+    remote, spread = np.array(list(sizes)), 2 * bandwidth**2
+    members = _in_groups(rows, remote, lambda _, labels: clusters.hold(remote, labels).T)
+    members = WeightedPlaces.of(members, F.col("search_group"), F.lit(1))
     # A sum of kernels lies between that of the nearest member and ``size`` times as much.
-    contenders = found.where(F.col("nearest") <= seen["nearest"] + spread * math.log(size))
-    reach = F.pow(F.sqrt("nearest") * (1 + 1e-9) + 2 * FAR_SPACING * bandwidth, 2) + spread * (math.log(size) + 12)
-    contenders = _with_ceilings(contenders.withColumn("reach", reach), members, bandwidth)
+    slack = {label: spread * math.log(size) for label, size in sizes.items()}
+    others = _nearby_outsiders(rows, members.table, clusters, slack)
+
+    found = NeighborIndex.build(members.table.withColumnRenamed("search_group", "label"), 1, by="label").search(others)
+    found = checkpoint(found.selectExpr("id", "label search_group", "features", "neighbors[0].squared_distance nearest"))
+    least = found.groupBy("search_group").agg(F.min("nearest")).collect()
+    if not least:
+        return {}
+    contenders = found.where(F.col("nearest") <= _by_group({label: nearest + slack[label] for label, nearest in least}))
+    reach = F.pow(F.sqrt("nearest") * (1 + 1e-9) + 2 * FAR_SPACING * bandwidth, 2) + _by_group(slack) + 12 * spread
+    contenders, n_contenders = checkpoint_counted(contenders.withColumn("reach", reach))
+
+    def highest(places: DataFrame) -> dict[int, float]:
+        return dict(members.log_kernel_sums(places, bandwidth).groupBy("search_group").max("log_sum").collect())
+
+    if n_contenders <= FAVOURITES * len(least):
+        return highest(contenders)
+    contenders = checkpoint(_with_ceilings(contenders, members, bandwidth))
+    best = highest(top_per_group(contenders, ["search_group"], [F.desc("ceiling"), "id"], FAVOURITES))
+    rivals = highest(contenders.where(F.col("ceiling") > _by_group(best) + FAR_TOLERANCE))
+    return {label: max(log_sum, rivals.get(label, log_sum)) for label, log_sum in best.items()}
+
+
+def _nearby_outsiders(rows: DataFrame, members: DataFrame, clusters: _Clusters, slack: dict[int, float]) -> DataFrame:
+    """``id, label, features`` for the places outside each cluster that may be within its slack of the nearest such.
+
+    A cluster's outermost members bound that nearest squared distance from above, and its box bounds each from below.
+    """
+    ends = (f"{end}_by(features, features[{pos}])" for end in ("min", "max") for pos in range(2))
+    outermost = dict(members.groupBy("search_group").agg(array_of(ends)).collect())
+    remote, outermost = np.array(list(slack)), np.array([outermost[label] for label in slack])
+    low, high = outermost.min(axis=1), outermost.max(axis=1)
+
+    def nearest(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        least = np.full(len(remote), np.inf)
+        for part in chunks(np.arange(len(points)), outermost.size):
+            squared = np.square(points[part, None, None] - outermost).sum(axis=3).min(axis=2)
+            least = np.minimum(least, squared.min(axis=0, where=~clusters.hold(remote, labels[part]).T, initial=np.inf))
+        return least
+
+    limits = fold(rows.select("features", "label"), nearest, np.minimum) * (1 + 1e-9) + list(slack.values())
+
+    def is_near(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        gaps = np.square(points[:, None] - points[:, None].clip(low, high)).sum(axis=2)
+        return (gaps <= limits) & ~clusters.hold(remote, labels).T
+
+    places = _in_groups(rows, remote, is_near).selectExpr("search_group label", "features").distinct()
+    return checkpoint(places.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _in_groups(rows: DataFrame, groups: np.ndarray, belongs: Callable[..., np.ndarray]) -> DataFrame:
+    """Repeat each row with each ``search_group`` for which the matrix ``belongs(points, labels)`` is true."""
+
+    @F.arrow_udf("array<bigint>")
+    def listed(features: pa.Array, labels: pa.Array) -> pa.Array:
+        parts = zip(chunks(to_matrix(features), len(groups)), chunks(to_numpy(labels), len(groups)))
+        chosen = np.concatenate([belongs(*part) for part in parts])
+        return nest(pa.array(groups[np.nonzero(chosen)[1]]), chosen.sum(axis=1))
+
+    repeated = rows.select("features", F.explode_outer(listed("features", "label")).alias("search_group"))
+    return repeated.where(F.col("search_group").isNotNull())
+
 
-    favourites = contenders.orderBy(F.desc("ceiling"), "id").take(FAVOURITES)
-    best = float(log_density_at(members, np.array([row.features for row in favourites]), bandwidth).max()) + normaliser
-    rivals, n_rivals = checkpoint_counted(contenders.where(F.col("ceiling") > best + FAR_TOLERANCE))
-    if n_rivals > len(favourites):
-        best = max(best, log_kernel_sums_within(rivals, members, bandwidth).agg(F.max("log_sum")).first()[0])
-    return best - normaliser
+def _by_group(values: dict[int, float]) -> Column:
+    return F.expr(f"map({', '.join(f'{label}L, {literal(value)}' for label, value in values.items())})[search_group]")
 
 
-def _with_ceilings(places: DataFrame, members: DataFrame, bandwidth: float) -> DataFrame:
+def _with_ceilings(places: DataFrame, members: WeightedPlaces, bandwidth: float) -> DataFrame:
     """Add a ``ceiling`` for the logarithm of each place's sum of kernels, from exact values at its square's corners.
 
     That logarithm plus the paraboloid of one kernel is convex. It therefore exceeds the interpolation of the corners
     by no more than the paraboloid sags within the square. The corners grow in number with the area, not with the rows.
     """
-    side, square = FAR_SPACING * bandwidth, ["square_x", "square_y"]
+    side, square = FAR_SPACING * bandwidth, ["square_x", "square_y", "search_group"]
     for pos, axis in enumerate("xy"):
         scaled = F.col("features")[pos] / side
         places = places.withColumn(axis, F.pmod(scaled, F.lit(1)))
@@ -159,8 +242,9 @@ def _with_ceilings(places: DataFrame, members: DataFrame, bandwidth: float) -> D
     corners = corners.withColumn("corner", F.explode(F.lit([0, 1, 2, 3])))
     at = F.array(F.expr("square_x + corner % 2") * side, F.expr("square_y + corner DIV 2") * side)
     corners = checkpoint(corners.withColumns({"features": at, "id": F.monotonically_increasing_id()}))
-    values = corners.join(log_kernel_sums_within(corners, members, bandwidth), "id").groupBy(*square)
+    values = corners.join(members.log_kernel_sums(corners, bandwidth), ["id", "search_group"]).groupBy(*square)
     values = values.agg(F.expr("sort_array(collect_list(struct(corner, log_sum))).log_sum at"))
     between = "(1 - y) * ((1 - x) * at[0] + x * at[1]) + y * ((1 - x) * at[2] + x * at[3])"
     ceiling = F.expr(f"{between} + {FAR_SPACING**2 / 2}D * (x * (1 - x) + y * (1 - y))")
-    return lookup_join(places, values, square).select("id", "features", "reach", ceiling.alias("ceiling"))
+    bounded = lookup_join(places, values, square)
+    return bounded.select("id", "search_group", "features", "reach", ceiling.alias("ceiling"))

@@ -16,11 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import closest_centres, sums_by_group, to_lists, to_matrix, to_numpy
+from tallyloom.functions.arrays import closest_centres, random_rotation, sums_by_group, to_lists, to_matrix, to_numpy
 from tallyloom.functions.vectors import array_of
 from tallyloom.operators.clustering.components import connected_components, lowest_connected
 from tallyloom.operators.clustering.kmeans import micro_clusters, refine_weighted
-from tallyloom.operators.clustering.reciprocal import Clusters, merge_reciprocal, nearest_clusters, size_factor
+from tallyloom.operators.clustering.reciprocal import (
+    Clusters,
+    OutsideBound,
+    merge_reciprocal,
+    nearest_clusters,
+    size_factor,
+)
 from tallyloom.operators.features import width_of
 from tallyloom.operators.neighbors.cells import cell_count, sample_size
 from tallyloom.operators.neighbors.exact import EXACT
@@ -32,7 +38,12 @@ from tallyloom.parallel.small import collect_bounded, local_table
 from tallyloom.parallel.workspace import cached, checkpoint, checkpoint_counted, checkpoint_measured, shuffle_width
 
 CELL_CLUSTERS = 30_000
+# One task makes the last merges, once at most so many clusters are left and the cells have done most of the work.
 LAST_PASS_CLUSTERS = 5_000
+LAST_PASS_SHARE = 0.35
+TINY_TABLE_PLACES = 256
+MIN_CELLS = 4
+EMPTY_CELL_SIZE = 2.0**63
 STALLED_SHARE = 0.9
 PASSES_PER_CHECKPOINT = 16
 MICRO_CLUSTERS = 1_500
@@ -48,22 +59,21 @@ def ward_merge_tree(rows: DataFrame) -> DataFrame:
     """
     width = width_of(rows)
     places = rows.groupBy("features").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    places, seen = checkpoint_measured(places, live=F.count("*"), smallest=F.min("size"))
+    places, seen = checkpoint_measured(places, live=F.count("*"))
     merges = _merge_copies(rows, places)
     total = array_of(f"features[{pos}] * size" for pos in range(width))
     live = places.select("id", "size", total.alias("total"), F.lit(0.0).alias("height"))
 
+    last_pass = min(LAST_PASS_CLUSTERS, CELL_CLUSTERS, max(TINY_TABLE_PLACES, LAST_PASS_SHARE * seen["live"]))
     stalled, is_live = False, F.col("merged_into").isNull()
     for number in count(1):
         if (n_live := seen["live"]) <= 1:
             return merges
-        layout = _Layout.of(live, n_live, seen["smallest"], _rotation(width, number))
+        n_cells = max(MIN_CELLS, cell_count(rows.sparkSession, n_live, CELL_CLUSTERS, EXACT.max_cells))
+        layout = _Layout.of(live, n_live, n_cells if n_live > last_pass else 1, random_rotation(width, number))
         stalled = stalled and layout.cells.n_leaves > 1
-        outcome, seen = checkpoint_measured(
-            _merge_across_walls(live, layout) if stalled else _merge_in_cells(live, layout),
-            live=F.count_if(is_live),
-            smallest=F.min(F.when(is_live, F.col("size"))),
-        )
+        merge = _merge_across_walls if stalled else _merge_in_cells
+        outcome, seen = checkpoint_measured(merge(live, layout), live=F.count_if(is_live))
         live, absorbed = outcome.where(is_live).drop("merged_into"), outcome.where(~is_live)
         stalled = not stalled and seen["live"] > STALLED_SHARE * n_live
         merges = merges.unionByName(absorbed.selectExpr("id right_id", "merged_into left_id", "height", "size"))
@@ -106,20 +116,37 @@ def approximate_ward_cuts(
 
 @dataclass(frozen=True)
 class _Layout:
-    """The cells of one pass, which are boxes in turned coordinates, and the size of the smallest live cluster."""
+    """The cells of one pass, which are boxes in turned coordinates, and the ``smallest`` size of a cluster in each."""
 
     cells: KdTree
     rotation: np.ndarray
-    smallest: int
+    smallest: np.ndarray
 
     @classmethod
-    def of(cls, live: DataFrame, n_live: int, smallest: int, rotation: np.ndarray) -> Self:
-        n_cells, means = 1, np.zeros((1, len(rotation)))
-        if n_live > min(LAST_PASS_CLUSTERS, CELL_CLUSTERS):
-            n_cells = cell_count(live.sparkSession, n_live, CELL_CLUSTERS, EXACT.max_cells)
-            sample = layout_sample(live, n_live, sample_size(n_cells, len(rotation)))
-            means = to_matrix(sample["total"]) / to_numpy(sample["size"])[:, None]
-        return cls(EXACT.partition(means @ rotation, n_cells), rotation, smallest)
+    def of(cls, live: DataFrame, n_live: int, n_cells: int, rotation: np.ndarray) -> Self:
+        if n_cells == 1:
+            return cls(EXACT.partition(np.zeros((1, len(rotation))), 1), rotation, np.ones(1))
+        sample = layout_sample(live, n_live, sample_size(n_cells, len(rotation)))
+        cells = EXACT.partition(to_matrix(sample["total"]) / to_numpy(sample["size"])[:, None] @ rotation, n_cells)
+        layout = cls(cells, rotation, np.full(cells.n_leaves, EMPTY_CELL_SIZE))
+        occupied, sizes = layout.located(live).groupBy("cell").min("size").toArrow().columns
+        layout.smallest[to_numpy(occupied)] = to_numpy(sizes)
+        return layout
+
+    def outside(self, cell: int) -> OutsideBound:
+        """The bound for one cell. A small cluster weakens it only as far as that cluster's own cell is near."""
+        others = np.delete(np.arange(self.cells.n_leaves), cell)
+        gaps = self.cells.gaps_from(cell)[others]
+        order = np.lexsort((self.smallest[others], gaps))
+        sizes, first = np.unique(np.minimum.accumulate(self.smallest[others][order]), return_index=True)
+        gaps = gaps[order][first]
+
+        def bound(own_sizes: np.ndarray, means: np.ndarray) -> np.ndarray:
+            clearance = self.cells.clearance(means @ self.rotation, cell) - _rounding(means)
+            distances = np.maximum(clearance[:, None] + gaps * (1 - 1e-9), 0)
+            return (size_factor(own_sizes[:, None], sizes) * np.square(distances)).min(axis=1)
+
+        return bound
 
     def located(self, live: DataFrame) -> DataFrame:
         """Add each cluster's ``cell``."""
@@ -140,13 +167,8 @@ def _merge_in_cells(live: DataFrame, layout: _Layout) -> DataFrame:
 
     def merge_cell(table: pa.Table) -> pa.Table:
         table, cell = table.sort_by("id"), table["cell"][0].as_py()
-
-        def outside(sizes: np.ndarray, means: np.ndarray) -> np.ndarray:
-            clearance = layout.cells.clearance(means @ layout.rotation, cell) - _rounding(means)
-            return size_factor(sizes, layout.smallest) * np.square(np.maximum(clearance, 0))
-
         clusters = _clusters(table)
-        into = merge_reciprocal(clusters, outside if layout.cells.n_leaves > 1 else None)
+        into = merge_reciprocal(clusters, layout.outside(cell) if layout.cells.n_leaves > 1 else None)
         columns = [clusters.size.astype(np.int64), to_lists(clusters.total), clusters.height]
         parents = table["id"].take(pa.array(into, mask=into < 0))
         return pa.table([table["id"], *columns, parents], ["id", *Clusters._fields, "merged_into"])
@@ -162,7 +184,7 @@ def _merge_across_walls(live: DataFrame, layout: _Layout) -> DataFrame:
         """A cluster visits the cells that could hold one as near as its nearest at home."""
         clusters, everyone = _clusters(table), np.arange(table.num_rows)
         means, (_, squared) = clusters.total / clusters.size[:, None], nearest_clusters(clusters, everyone, everyone)
-        radius = np.sqrt(squared / size_factor(clusters.size, layout.smallest)) * (1 + 1e-9) + _rounding(means)
+        radius = np.sqrt(squared / size_factor(clusters.size, layout.smallest.min())) * (1 + 1e-9) + _rounding(means)
         visitors, cells = layout.cells.leaves_within(means @ layout.rotation, np.square(radius))
         return table.drop(["cell"]).take(visitors).append_column("cell", pa.array(cells, pa.int32()))
 
@@ -211,11 +233,6 @@ def _merge_copies(rows: DataFrame, places: DataFrame) -> DataFrame:
     return ranked.where("rank > 0").selectExpr("right_id", "left_id", "0D height", "rank + 1 size")
 
 
-def _rotation(width: int, seed: int) -> np.ndarray:
-    """A turn of the axes for one pass, so that its walls cross those of the previous pass instead of following them."""
-    return np.linalg.qr(np.random.default_rng(seed).normal(size=(width, width))).Q
-
-
 def _nested_cuts(means: np.ndarray, sizes: np.ndarray, cuts: Sequence[int]) -> np.ndarray:
     """For each cut and micro-cluster, the first micro-cluster of its cluster.
 

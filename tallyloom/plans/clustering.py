@@ -5,9 +5,11 @@ from itertools import islice, product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.jobs.hierarchy import outline_cuts
 from tallyloom.model_store import load_model, save_model
 from tallyloom.operators.clustering import dbscan as density_clusters
 from tallyloom.operators.clustering import density, kmeans, outlines, ward
+from tallyloom.operators.clustering.dendrogram import Dendrogram
 from tallyloom.operators.decomposition.pca import PcaModel, fit_pca
 from tallyloom.operators.evaluation.grids import Grid, region_runs
 from tallyloom.operators.features import feature_table, named_features
@@ -102,6 +104,19 @@ def ward_cut(spark: SparkSession, folder: str) -> DataFrame:
     return ward.cut_tree(points(spark, folder), ward_merge_tree(spark, folder)).withColumnRenamed("id", "point_id")
 
 
+def ward_dendrogram_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point's position along the foot of that tree, where each cluster of each cut is an unbroken run."""
+    laid_out = Dendrogram.of(points(spark, folder), ward_merge_tree(spark, folder))
+    return laid_out.rows.selectExpr("id point_id", "position", "height")
+
+
+def ward_outline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut that tree into 2 to 12 clusters, store every point's clusters, and find the level that outlines each."""
+    labels, levels = outline_cuts(points(spark, folder), range(2, 13))
+    labels.write.parquet(new_folder(spark, "nested-clusters"))
+    return levels
+
+
 def approx_ward_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Every specimen's cluster in nested cuts of 2 to 12, from an approximate hierarchy."""
     return ward.approximate_ward_cuts(specimens(spark, folder), range(2, 13)).withColumnRenamed("id", "specimen_id")

@@ -173,3 +173,23 @@ def test_outline_levels(spark, folder, load):
         inside, outside = density[labels == row.label].min(), density[labels != row.label].max()
         expected = [inside, outside, 0.8 * inside + 0.2 * outside]
         assert_allclose([row.lowest_inside, row.highest_outside, row.level], expected, atol=0.002)
+
+
+def test_the_outlines_of_eleven_cuts(spark, folder, load):
+    ids, points, _ = load("points")
+    merges = brute_force.ward_merges(points)
+    expected = [
+        (n_clusters, ids[name], *rest)
+        for n_clusters in range(2, 13)
+        for name, *rest in brute_force.outline_levels(points, brute_force.ward_cut(merges, n_clusters))
+    ]
+    found = frame(clustering.ward_outline_job(spark, folder), "n_clusters", "cluster")
+    assert_allclose(found, expected, rtol=0, atol=0.01)
+
+
+def test_the_last_merges_stand_between_the_clusters_of_a_cut(spark, folder, load):
+    ids, points, _ = load("points")
+    found = frame(clustering.ward_dendrogram_order(spark, folder), "position")
+    cluster = brute_force.ward_cut(brute_force.ward_merges(points), 50)[np.searchsorted(ids, found.point_id)]
+    assert_array_equal(found.position, range(len(ids)))
+    assert_array_equal(1 + np.flatnonzero(np.diff(cluster)), sorted(found.nlargest(49, "height").position))
