@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 FOLDER_SETTING = "spark.checkpoint.dir"
+# Once a session has made an observation, Spark 4.1 cannot serialise its own models that keep a training summary, such as
+# a freshly fitted LogisticRegressionModel. Setting this to false avoids observations, at the cost of a scan for each.
+OBSERVE_SETTING = "spark.tallyloom.observe"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,9 +46,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint a table and take aggregates of it in the same pass."""
+    named = [measure.alias(name) for name, measure in measures.items()]
+    if df.sparkSession.conf.get(OBSERVE_SETTING, "true").lower() == "false":
+        kept = checkpoint(df)
+        return kept, kept.agg(*named).first().asDict()
     observation = Observation()
-    kept = checkpoint(df.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
-    return kept, observation.get
+    return checkpoint(df.observe(observation, *named)), observation.get
 
 
 def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
