@@ -5,17 +5,18 @@ in this package share their passes between settings instead, and are much faster
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.parallel.threads import side_by_side
+
 
 class Model(Protocol):
     """Anything fitted that maps one feature table to another, or adds predictions to it."""
@@ -66,19 +67,24 @@ def grid_search(
     score, mean_score, is_best``. The highest mean wins, and the earlier setting on a tie. A fold without a score is
     left out of the mean.
     """
-    settings = [dict(zip(grid, values)) for values in product(*grid.values())]
     sides = [(folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)) for fold in range(n_folds)]
 
-    @inheritable_thread_target(folded.sparkSession)
-    def assess(trial: tuple) -> Row:
-        setting, (fitted, held_out) = trial
+    def assess(setting: dict[str, Any], fitted: DataFrame, held_out: DataFrame) -> Row:
         return fit(fitted, **setting).transform(held_out).agg(F.count("*"), score).first()
 
-    with ThreadPoolExecutor(parallelism) as pool:
-        results = np.array(list(pool.map(assess, product(settings, sides))), float)
-    n_rows, scores = results.T
-    means = np.ma.masked_invalid(scores.reshape(-1, n_folds)).mean(axis=1).round(14)
-    numbers, folds = np.divmod(np.arange(len(results), dtype=np.int32), n_folds)
+    trials = (partial(assess, setting, *rows) for setting, rows in product(_settings(grid), sides))
+    results = np.array(side_by_side(folded.sparkSession, trials, parallelism), float)
+    scores, best = rank_settings(folded.sparkSession, grid, *results.T)
+    return Selection(scores, best, fit(folded, **best))
+
+
+def rank_settings(
+    spark: SparkSession, grid: Mapping[str, Sequence], n_rows: np.ndarray, scores: np.ndarray
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The table of scores and the best setting, from the sizes and scores of all folds, setting after setting."""
+    settings = _settings(grid)
+    means = np.ma.masked_invalid(scores.reshape(len(settings), -1)).mean(axis=1).round(14)
+    numbers, folds = np.divmod(np.arange(len(scores), dtype=np.int32), len(scores) // len(settings))
     columns = {name: [settings[number][name] for number in numbers] for name in grid} | {
         "fold": folds,
         "n_rows": n_rows.astype(np.int64),
@@ -86,5 +92,8 @@ def grid_search(
         "mean_score": pa.array(means.filled(np.nan)[numbers], from_pandas=True),
         "is_best": numbers == means.argmax(),
     }
-    best = settings[means.argmax()]
-    return Selection(folded.sparkSession.createDataFrame(pa.table(columns)), best, fit(folded, **best))
+    return spark.createDataFrame(pa.table(columns)), settings[means.argmax()]
+
+
+def _settings(grid: Mapping[str, Sequence]) -> list[dict[str, Any]]:
+    return [dict(zip(grid, values)) for values in product(*grid.values())]

@@ -1,6 +1,9 @@
-"""Binary logistic regression, fitted by ``pyspark.ml``."""
+"""Binary logistic regression: a single model by ``pyspark.ml``, or many small ones in shared passes."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -8,12 +11,17 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.arrays import positions_by_key
 from tallyloom.functions.vectors import affine
 from tallyloom.operators.features import width_of
+from tallyloom.parallel.passes import CachedBlocks
+
+log = logging.getLogger(__name__)
 
 # With one class only, the best intercept is infinite. This one gives the same probabilities to double precision.
 CERTAIN_MARGIN = 40.0
 MAX_PASSES = 300
+NEWTON_TOLERANCE = 1e-8
 
 
 @dataclass(frozen=True)
@@ -53,3 +61,41 @@ def fit_logistic(rows: DataFrame, c: float = 1.0) -> LogisticModel:
     fitted = estimator.fit(rows.select(array_to_vector("features").alias("features"), "label"))
     intercept = np.nan_to_num(fitted.intercept, posinf=CERTAIN_MARGIN, neginf=-CERTAIN_MARGIN)
     return LogisticModel(fitted.coefficients.toArray(), float(intercept), fitted.summary.totalIterations < MAX_PASSES)
+
+
+def fit_logistic_groups(rows: DataFrame, width: int, n_groups: int, costs: Sequence[float]) -> np.ndarray:
+    """The intercept and weights of ``fit_logistic`` by cost and group, from rows of features, label and group number.
+
+    All models take a Newton step in each pass, and halve it if it made things worse.
+    """
+    weights, step = np.zeros((2, len(costs), n_groups, width + 1))
+    costs, penalised, least = np.reshape(costs, (-1, 1)), np.arange(width + 1) > 0, np.full(step.shape[:2], np.inf)
+    with CachedBlocks(rows) as blocks:
+        for _ in range(MAX_PASSES if blocks.rows else 0):
+            trial = weights + step
+            loss, slope, bend = blocks.fold(partial(_newton_sums, trial))
+            value = costs * loss + np.square(trial[..., 1:]).sum(axis=2) / 2
+            gradient = costs[..., None] * slope + penalised * trial
+            newton = -np.linalg.solve(costs[..., None, None] * bend + np.diag(penalised + 1e-12), gradient[..., None])
+            limit, newton = NEWTON_TOLERANCE * (1 + value), newton[..., 0]
+            better = value <= least + limit
+            weights[better], least[better] = trial[better], value[better]
+            step = np.where(better[..., None], newton, step / 2)
+            if better.all() and (-np.vecdot(gradient, newton) <= limit).all():
+                return weights + step
+    if blocks.rows:
+        log.warning("logistic models did not converge in %d passes", MAX_PASSES)
+    return weights
+
+
+def _newton_sums(weights: np.ndarray, points: np.ndarray, labels: np.ndarray, groups: np.ndarray) -> tuple:
+    """The summed log loss with its gradient and its curvature, by cost and group."""
+    loss, slope, bend = (np.zeros(weights.shape[:2] + weights.shape[2:] * order) for order in range(3))
+    for members in positions_by_key(groups):
+        group, design = groups[members[0]], np.insert(points[members], 0, 1, axis=1)
+        margins = weights[:, group] @ design.T
+        chances = (1 + np.tanh(margins / 2)) / 2
+        loss[:, group] = np.logaddexp(0, (1 - 2 * labels[members]) * margins).sum(axis=1)
+        slope[:, group] = (chances - labels[members]) @ design
+        bend[:, group] = (chances * (1 - chances))[:, None] * design.T @ design
+    return loss, slope, bend

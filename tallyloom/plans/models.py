@@ -1,20 +1,23 @@
 """Queries that fit and evaluate linear models, support-vector classifiers and trees."""
 
 from fractions import Fraction
-from functools import partial
 
+from pyspark.ml import Pipeline
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.jobs import held_out, stored_classifiers
+from tallyloom.jobs.pipeline_tuning import tune_pipeline
+from tallyloom.ml.estimators import FeatureScaler, NeighborClassifier
 from tallyloom.operators.evaluation import metrics, ridge_search
+from tallyloom.operators.evaluation.families import Logistic, NeighborVote
 from tallyloom.operators.evaluation.grids import Grid, points_between, region_borders
 from tallyloom.operators.evaluation.learning_curve import learning_curve
 from tallyloom.operators.evaluation.selection import fit_chain
 from tallyloom.operators.features import named_features
 from tallyloom.operators.models import linear, svm
 from tallyloom.operators.models.full_trees import fit_full_tree
-from tallyloom.operators.models.knn import KnnClassifier
 from tallyloom.operators.models.logistic import fit_logistic
 from tallyloom.operators.models.trees import fit_tree
 from tallyloom.operators.profile import feature_stats
@@ -131,13 +134,22 @@ def svm_gamma_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def model_selection_job(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate three scalings with four classifiers for the flag, refit the best pair, and test it."""
     scalers = {"none": fit_chain, "standard": fit_standard, "minmax": fit_minmax}
-    classifiers = {f"knn_{k}": partial(KnnClassifier.fit, ks=[k]) for k in (1, 3, 9)} | {"logistic": fit_logistic}
+    classifiers = {f"knn_{k}": NeighborVote(k) for k in (1, 3, 9)} | {"logistic": Logistic()}
     model, scores, on_test = held_out.select_classifier(flagged_specimens(spark, folder), scalers, classifiers)
     kept(spark, "best-classifier", model)
     named = scores.withColumnsRenamed({"score": "accuracy", "mean_score": "mean_accuracy"})
     return named.select("*", _if_best(on_test))
 
 
+def pipeline_tuning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Tune a scaler and a neighbour vote as one ``pyspark.ml`` pipeline, store the best, and test it from the store."""
+    scaler, vote = FeatureScaler(), NeighborClassifier()
+    grid = ParamGridBuilder().addGrid(scaler.method, ["minmax", "standard"]).addGrid(vote.k, [1, 9]).build()
+    rows, store = specimens(spark, folder, "label"), new_folder(spark, "pipeline")
+    _, scores, on_test = tune_pipeline(rows, Pipeline(stages=[scaler, vote]), grid, store)
+    return scores.withColumnRenamed("method", "scaler").select("*", _if_best(on_test))
+
+
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Every specimen's leaf and prediction in trees of depth 1, 2 and 9."""
     rows = specimens(spark, folder, "label")

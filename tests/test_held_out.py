@@ -5,10 +5,14 @@ from numpy.testing import assert_allclose, assert_array_equal
 from pyspark.sql import functions as F
 
 from tallyloom.jobs import held_out
+from tallyloom.operators.decomposition.pca import fit_pca
+from tallyloom.operators.evaluation.families import Logistic, NeighborVote
+from tallyloom.operators.evaluation.pair_search import search_pairs
 from tallyloom.operators.evaluation.svm_search import search_kernel_svm
 from tallyloom.operators.models import hinge, kernel_cells
 from tallyloom.operators.models.kernel_map import KernelAccuracy, fit_kernel_maps
 from tallyloom.operators.models.svm import NarrowKernelSvm, fit_kernel_svm
+from tallyloom.operators.scaling import fit_minmax
 from tallyloom.parallel.passes import CachedBlocks
 from tests import brute_force
 from tests.support import features, frame, rows_of
@@ -120,3 +124,13 @@ def test_a_full_map_states_its_true_error_and_only_distant_landmarks_allow_singl
     weights = np.random.default_rng(1).normal(size=(3, narrow.width))
     margins = narrow.on_landmarks(weights, narrow.least_precision).design(points)
     assert_allclose(margins, narrow.design(points) @ weights.T, atol=1e-5)
+
+
+def test_families_score_like_separate_fits_whatever_width_the_scalers_give(spark):
+    folded = noisy_waves(spark)[0].withColumn("label", F.expr("int(label > 0)"))
+    scalers = {"minmax": fit_minmax, "one axis": lambda rows: fit_pca(rows).leading(1)}
+    shared = {"vote": NeighborVote(3), "logistic": Logistic(0.1)}
+    classifiers = shared | {f"{name} alone": family.__call__ for name, family in shared.items()}
+    scores = frame(search_pairs(folded, 2, scalers, classifiers).scores, "scaler", "fold").groupby("model").score
+    for name in shared:
+        assert_array_equal(scores.get_group(name), scores.get_group(f"{name} alone"))
