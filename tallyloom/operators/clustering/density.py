@@ -104,7 +104,7 @@ class WeightedPlaces(NamedTuple):
                 sums.append(peaks + np.log(np.exp(np.maximum(exponents - peaks[:, None], -100)).sum(axis=1)))
             return named.append_column("log_sum", pa.array(np.concatenate(sums)))
 
-        cells = self.space.cells_within(F.col("search_group"), F.col("reach"))
+        cells = self.space.cells_within(F.array("search_group"), F.col("reach"))
         routed = checkpoint(probes.select("id", "search_group", "features", cells.alias("cells")))
         visits = visits_per_cell(routed, self.space.count)
         schema = StructType([*routed.select("id", "search_group").schema, *StructType.fromDDL("log_sum double")])

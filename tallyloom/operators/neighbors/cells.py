@@ -101,21 +101,32 @@ class SpaceCells:
         """Route each row to the cell that it lies in."""
         return self.locate(to_numpy(batch["search_group"]), to_matrix(batch["features"]))
 
-    def cells_within(self, group: Column, squared_radius: Column) -> Column:
-        """The array of that group's cells which lie within a radius of a row's ``features``."""
+    def home_cell(self) -> Column:
+        """The cell that a row of one of the groups lies in."""
+
+        @F.arrow_udf("int")
+        def home(groups: pa.Array, features: pa.Array) -> pa.Array:
+            return pa.array(self.locate(to_numpy(groups), to_matrix(features))[1], pa.int32())
+
+        return home("search_group", "features")
+
+    def cells_within(self, groups: Column, squared_radius: Column) -> Column:
+        """Of the cells of an array of groups, those that lie within a radius of a row's ``features``."""
 
         @F.arrow_udf("array<int>")
-        def reached(groups: pa.Array, features: pa.Array, radii: pa.Array) -> pa.Array:
-            groups, points, radii = map(to_numpy, (groups, features, radii))
-            found = [(np.zeros(0, int), np.zeros(0, int))]
-            for members in positions_by_key(groups):
-                if (own := groups[members[0]]) in self.partitions:
-                    rows, leaves = self.partitions[own].leaves_within(points[members], radii[members])
-                    found.append((members[rows], self.first_cell[own] + leaves))
+        def reached(listed: pa.Array, features: pa.Array, radii: pa.Array) -> pa.Array:
+            points, radii, groups = to_matrix(features), to_numpy(radii), to_numpy(listed.flatten())
+            owners = np.repeat(np.arange(len(points)), to_numpy(listed.value_lengths()))
+            found = [(owners[:0], owners[:0])]
+            for alike in positions_by_key(groups):
+                if (group := groups[alike[0]]) in self.partitions:
+                    asking = owners[alike]
+                    rows, leaves = self.partitions[group].leaves_within(points[asking], radii[asking])
+                    found.append((asking[rows], self.first_cell[group] + leaves))
             rows, cells = map(np.concatenate, zip(*found))
-            return nest(pa.array(cells[rows.argsort(stable=True)], pa.int32()), np.bincount(rows, minlength=len(groups)))
+            return nest(pa.array(np.int32(cells[rows.argsort(stable=True)])), np.bincount(rows, minlength=len(points)))
 
-        return reached(group, "features", squared_radius)
+        return reached(groups, "features", squared_radius)
 
     def others_within(self, group: int, home: int, points: np.ndarray, squared_radius: np.ndarray) -> Pairs:
         """For points of the cell ``home``, pairs of a position and another cell that its radius reaches."""
@@ -190,12 +201,7 @@ def meet_in_cells(
 
 def pack_cells(space: SpaceCells, stored: DataFrame) -> DataFrame:
     """One row of ``cell`` and its ``rows`` per occupied cell, so that a scan hands a task whole cells."""
-
-    @F.arrow_udf("int")
-    def home(groups: pa.Array, features: pa.Array) -> pa.Array:
-        return pa.array(space.locate(to_numpy(groups), to_matrix(features))[1], pa.int32())
-
-    located = stored.select(home("search_group", "features").alias("cell"), F.struct("*").alias("row"))
+    located = stored.select(space.home_cell().alias("cell"), F.struct("*").alias("row"))
     return located.groupBy("cell").agg(F.collect_list("row").alias("rows"))
 
 

@@ -68,7 +68,7 @@ def kernel_sums(probes: DataFrame, sources: DataFrame, gamma: float, n_weights:
         matrices = map(to_matrix, (visitors["features"], residents["features"], residents["weights"]))
         return pa.table({"id": visitors["id"], "sums": to_lists(weighted_kernels(*matrices, gamma))})
 
-    routed = checkpoint(probes.withColumn("cells", space.cells_within(F.lit(0), F.lit(squared_reach(gamma)))))
+    routed = checkpoint(probes.withColumn("cells", space.cells_within(F.lit([0]), F.lit(squared_reach(gamma)))))
     visits, schema = visits_per_cell(routed, space.count), StructType.fromDDL("id bigint, sums array<double>")
     visitors = routed.select("id", "features", "cells")
     partial = meet_in_cells(space, sources, visitors, listed_cells, visits, add_up, schema)

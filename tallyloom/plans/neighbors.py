@@ -11,6 +11,7 @@ from tallyloom.operators.models.knn import KnnClassifier, KnnRegressor
 from tallyloom.operators.neighbors import radius
 from tallyloom.operators.neighbors.approximate import Approximate
 from tallyloom.operators.neighbors.index import knn_self_join
+from tallyloom.operators.neighbors.wide_radius import wide_radius_join
 from tallyloom.operators.splits import stratified_kfold, stratified_split, train_and_test, train_test_split
 from tallyloom.parallel.workspace import checkpoint
 from tallyloom.plans.inputs import dwellings, flagged_specimens, images, in_plane, points, specimens
@@ -42,6 +43,11 @@ def radius_join(spark: SparkSession, folder: str) -> DataFrame:
     return radius.radius_join(points(spark, folder), 1.0)
 
 
+def similar_image_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """All pairs of pictures at most 0.5 apart over all their pixels."""
+    return wide_radius_join(images(spark, folder), 0.5)
+
+
 def knn_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Label the unlabelled specimens by a vote of 1, 3 and 9 neighbours."""
     model = KnnClassifier.fit(specimens(spark, folder, "label"), [1, 3, 9])

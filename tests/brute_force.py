@@ -82,7 +82,8 @@ def best_kmeans_cost(points, k, restarts=20):
 
 def log_density(probes, points, bandwidth=0.5):
     exponents = -squared_distances(probes, points) / (2 * bandwidth**2)
-    return np.logaddexp.reduce(exponents, axis=1) - np.log(len(points) * 2 * np.pi * bandwidth**2)
+    volume = (2 * np.pi * bandwidth**2) ** (points.shape[1] / 2)
+    return np.logaddexp.reduce(exponents, axis=1) - np.log(len(points) * volume)
 
 
 def principal_axes(points):
@@ -214,3 +215,21 @@ def outline_levels(points, cluster):
             lowest, highest = density[inside].min(), density[~inside].max()
             levels.append((name, inside.sum(), lowest, highest, 0.8 * lowest + 0.2 * highest))
     return levels
+
+
+def close_pairs(points, ids, radius):
+    """(lower id, higher id, distance), for points in id order."""
+    squared = squared_distances(points, points)
+    left, right = np.nonzero(np.triu(squared <= radius * radius, 1))
+    return list(zip(ids[left], ids[right], np.sqrt(squared[left, right])))
+
+
+def sparse_ridge(rows, labels, alpha):
+    """The sorted terms of some dictionaries, their matrix, and the weights and intercept, from the dual."""
+    terms = {term: number for number, term in enumerate(sorted(set().union(*rows)))}
+    matrix = np.zeros((len(rows), len(terms)))
+    for line, row in zip(matrix, rows):
+        line[[terms[term] for term in row]] = list(row.values())
+    centred = matrix - matrix.mean(axis=0)
+    weights = np.linalg.solve(centred @ centred.T + alpha * np.eye(len(rows)), labels - labels.mean()) @ centred
+    return list(terms), matrix, weights, labels.mean() - matrix.mean(axis=0) @ weights
