@@ -10,6 +10,8 @@ from tallyloom.model_store import load_model, save_model
 from tallyloom.operators.clustering import dbscan as density_clusters
 from tallyloom.operators.clustering import density, kmeans, outlines, ward
 from tallyloom.operators.clustering.dendrogram import Dendrogram
+from tallyloom.operators.clustering.density_model import fit_density
+from tallyloom.operators.clustering.wide_dbscan import wide_dbscan
 from tallyloom.operators.decomposition.pca import PcaModel, fit_pca
 from tallyloom.operators.evaluation.grids import Grid, region_runs
 from tallyloom.operators.features import feature_table, named_features
@@ -94,6 +96,11 @@ def dbscan_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return density_clusters.dbscan_sweep(points(spark, folder), settings).withColumnRenamed("id", "point_id")
 
 
+def similar_image_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Density clusters of the pictures over all their pixels, with the unusual ones as noise."""
+    return wide_dbscan(images(spark, folder)).withColumnRenamed("id", "image_id")
+
+
 def ward_merge_tree(spark: SparkSession, folder: str) -> DataFrame:
     """The full bottom-up merge tree of the points."""
     return ward.ward_merge_tree(points(spark, folder))
@@ -128,6 +135,12 @@ def kernel_density(spark: SparkSession, folder: str) -> DataFrame:
     return density.grid_log_density(rows, Grid.around(rows, 100))
 
 
+def specimen_density_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-density of all specimens at each of them, over all four features, so that outliers stand out."""
+    rows = specimens(spark, folder)
+    return fit_density(rows).transform(rows).selectExpr("id specimen_id", "log_density")
+
+
 def cluster_density_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Each class's own log-density on a shared 100 by 100 grid, from which its outline can be drawn."""
     rows = in_plane(specimens(spark, folder, "label"))

@@ -6,7 +6,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tallyloom.plans import articles, clustering, decomposition, neighbors, preparation, trips
 from tests import brute_force
-from tests.support import frame
+from tests.support import frame, rows_of
 
 
 def test_group_folds_are_balanced_and_never_split_a_site(spark, folder):
@@ -193,3 +193,18 @@ def test_the_last_merges_stand_between_the_clusters_of_a_cut(spark, folder, load
     cluster = brute_force.ward_cut(brute_force.ward_merges(points), 50)[np.searchsorted(ids, found.point_id)]
     assert_array_equal(found.position, range(len(ids)))
     assert_array_equal(1 + np.flatnonzero(np.diff(cluster)), sorted(found.nlargest(49, "height").position))
+
+
+def test_close_pictures_and_their_density_clusters(spark, folder, load):
+    ids, pixels, _ = load("images")
+    found = rows_of(neighbors.similar_image_pairs(spark, folder))
+    assert_allclose(found, brute_force.close_pairs(pixels, ids, 0.5), rtol=0, atol=1e-12)
+    groups = frame(clustering.similar_image_groups(spark, folder), "image_id")
+    assert_array_equal(groups.T, [ids, *brute_force.dbscan(pixels, ids, 5, 0.5)])
+
+
+def test_the_density_at_every_specimen(spark, folder, load):
+    ids, points, _ = load("specimens")
+    found = frame(clustering.specimen_density_scores(spark, folder), "specimen_id")
+    assert_array_equal(found.specimen_id, ids)
+    assert_allclose(found.log_density, brute_force.log_density(points, points), rtol=0, atol=0.01)
