@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.arrays import nest
+from tallyloom.operators.clustering.density_model import KernelDensity
 from tallyloom.operators.clustering.kmeans import KMeansModel
 from tallyloom.operators.decomposition.nmf import NmfModel
 from tallyloom.operators.decomposition.pca import PcaModel
@@ -25,6 +26,7 @@ from tallyloom.operators.models.kernel_map import KernelMap
 from tallyloom.operators.models.knn import KnnClassifier, KnnRegressor
 from tallyloom.operators.models.linear import LinearModel, Terms
 from tallyloom.operators.models.logistic import Hyperplane, LogisticModel
+from tallyloom.operators.models.sparse_ridge import SparseRidge
 from tallyloom.operators.models.svm import KernelSvm, NarrowKernelSvm
 from tallyloom.operators.models.trees import DecisionTree, Node
 from tallyloom.operators.neighbors.approximate import Approximate, NestedCells, VoronoiCells
@@ -35,9 +37,9 @@ from tallyloom.operators.neighbors.kdtree import KdTree
 from tallyloom.operators.scaling import Scaler
 from tallyloom.sources.files import as_pattern, write_text
 
-TRANSFORMS = (KMeansModel, NeighborIndex, NmfModel, PcaModel, Scaler)
+TRANSFORMS = (KernelDensity, KMeansModel, NeighborIndex, NmfModel, PcaModel, Scaler)
 CLASSIFIERS = (DecisionTree, FullTree, Hyperplane, KernelSvm, KnnClassifier, LogisticModel, NarrowKernelSvm)
-REGRESSORS = (KnnRegressor, LinearModel)
+REGRESSORS = (KnnRegressor, LinearModel, SparseRidge)
 PARTS = (Approximate, Chain, Duels, Exact, KdTree, KernelMap, NestedCells, Node, SpaceCells, Terms, VoronoiCells)
 
 # Loading builds these classes and no others, so a model file cannot run code.

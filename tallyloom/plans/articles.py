@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.jobs.term_ranking import rank_dump
+from tallyloom.jobs.word_weights import weigh_words
 from tallyloom.operators import terms
 from tallyloom.operators.decomposition.topics import fit_topics
 from tallyloom.parallel.workspace import new_folder
+from tallyloom.plans.inputs import kept
 from tallyloom.sources import lines as text_files
 from tallyloom.sources.articles import parse_articles
 from tallyloom.sources.files import as_pattern
@@ -75,6 +77,13 @@ def article_topics(spark: SparkSession, folder: str) -> DataFrame:
     return terms.top_words(fit_topics(read_table(spark, folder, "articles")).weights)
 
 
+def word_weights_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn from all other words whether an article mentions Java, and mark the 25 lowest and 25 highest weights."""
+    model, weights = weigh_words(read_table(spark, folder, "articles"), "Java")
+    kept(spark, "word-weights", model)
+    return weights
+
+
 def stream_term_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the ranking of all languages up to date as articles arrive."""
     articles = arriving_files(spark, table_path(folder, "articles"), SCHEMAS["articles"])

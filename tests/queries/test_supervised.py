@@ -4,12 +4,14 @@ from fractions import Fraction
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow.parquet as pq
 from numpy.testing import assert_allclose, assert_array_equal
 
 from tallyloom.operators.models.trees import fit_tree
-from tallyloom.plans import inputs, models
+from tallyloom.plans import articles, inputs, models
+from tallyloom.sources.tables import table_path
 from tests import brute_force
-from tests.support import frame
+from tests.support import frame, with_job_count
 
 
 def test_least_squares_weights_and_fit(spark, folder, load):
@@ -257,7 +259,9 @@ def test_every_scaler_and_classifier_is_scored_without_its_fold(spark, folder, l
         nearest = brute_force.nearest(scaled[scored], scaled[fitted], int(model.removeprefix("knn_")))
         return ((flags[fitted][nearest].mean(axis=1) > 0.5) == flags[scored]).mean()
 
-    found = frame(models.model_selection_job(spark, folder), "scaler", "model", "fold")
+    scores, n_jobs = with_job_count(spark, lambda: models.model_selection_job(spark, folder))
+    found = frame(scores, "scaler", "model", "fold")
+    assert n_jobs < 100
     assert_array_equal(found.n_rows, [len(fold) for fold in folds] * 12)
     assert_allclose(found.accuracy, [exact_accuracy(folds[row.fold], *row[1:3]) for row in found.itertuples()])
     pairs = found.groupby(["scaler", "model"])
@@ -277,3 +281,33 @@ def test_stored_models_label_like_the_exact_neighbour_and_the_exact_tree(spark,
     assert_array_equal(found.iloc[:, :3].T, [np.setdiff1d(all_ids, ids), ids[nearest], labels[nearest]])
     assert_allclose(found.distance, np.sqrt(squared.min(axis=1)), atol=1e-12)
     assert list(zip(found.leaf_path, found.tree_label)) == [brute_force.leaf_of(tree, point) for point in unlabelled]
+
+
+def test_word_weights_are_within_a_percent_of_the_exact_ones(spark, folder):
+    texts = pq.read_table(table_path(folder, "articles"))["text"].drop_null().to_pylist()
+    rows = [dict.fromkeys(set(text.split(" ")) - {"", "Java"}, 1) for text in texts]
+    words, matrix, exact, _ = brute_force.sparse_ridge(rows, np.array(["Java" in text.split(" ") for text in texts]), 1)
+    found = frame(articles.word_weights_job(spark, folder), "word")
+    assert (found.word.tolist(), found.n_articles.tolist()) == (words, matrix.sum(axis=0).tolist())
+    assert np.linalg.norm(found.weight - exact) <= 0.01 * np.linalg.norm(exact)
+    for rank, sign in (("low_rank", 1), ("high_rank", -1)):
+        ranked = found.dropna(subset=rank).sort_values(rank)
+        assert_array_equal([ranked[rank], sign * ranked.weight], [range(1, 26), np.sort(sign * found.weight)[:25]])
+
+
+def test_a_tuned_pipeline_scores_like_exact_neighbours(spark, folder, load):
+    ids, points, labels = load("specimens", "label")
+    train, test = brute_force.train_and_test(ids)
+    folds = [np.concatenate(parts) for parts in zip(*(np.array_split(train[labels[train] == c], 3) for c in range(3)))]
+
+    def exact_accuracy(scored, scaler, k):
+        fitted = np.setdiff1d(train, scored)
+        scaled = points / {"standard": np.std, "minmax": np.ptp}[scaler](points[fitted], axis=0)
+        votes = labels[fitted][brute_force.nearest(scaled[scored], scaled[fitted], k)]
+        return ([np.bincount(vote).argmax() for vote in votes] == labels[scored]).mean()
+
+    found = frame(models.pipeline_tuning_job(spark, folder), "scaler", "k")
+    exact = np.array([[exact_accuracy(fold, row.scaler, row.k) for fold in folds] for row in found.itertuples()])
+    assert_allclose([found.mean_accuracy, found.accuracy_std], [exact.mean(axis=1), exact.std(axis=1)])
+    best = found.iloc[exact.mean(axis=1).argmax()]
+    assert best.is_best and np.isclose(best.test_accuracy, exact_accuracy(test, best.scaler, best.k))
