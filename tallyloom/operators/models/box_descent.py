@@ -4,12 +4,14 @@ import math
 
 import numpy as np
 
+JOINT_STEPS = 3
+HALVINGS = 16
 WORKING_SET = 384
 MIN_SWEEPS = 4
 BURSTS_PER_SWEEP = 10
 STEPS_PER_BURST = 64
 # A model rests once its best move gains less than this share of what its first one did.
-RESTING_GAIN = 1e-3
+RESTING_GAIN = 0.005
 
 
 def descend_in_box(
@@ -17,19 +19,28 @@ def descend_in_box(
 ) -> np.ndarray:
     """Lower ``gradient·z + z·kernel·z / 2 + coupling * sum(z)² / 2`` within the bounds, for one model per line.
 
-    The kernel has ones on its diagonal, and ``coupling`` is a column. Each sweep works on the coordinates that most
-    want to move, filled up with those that come closest to wanting it.
+    The kernel has ones on its diagonal, and ``coupling`` is a column. A few cautious steps first move all coordinates
+    at once, which settles the models with tight bounds or isolated rows. Each sweep then works on the coordinates that
+    most want to move, filled up with those that come closest to wanting it.
     """
-    step, lines = np.zeros_like(gradient), np.arange(len(gradient))[:, None]
-    size, resting = min(WORKING_SET, len(kernel)), None
+    step, lines, overlap = np.zeros_like(gradient), np.arange(len(gradient))[:, None], kernel.sum(axis=1)
+
+    def downhill() -> np.ndarray:
+        return -(gradient + step @ kernel + coupling * step.sum(axis=1, keepdims=True))
+
+    wish, negligible = -gradient / (1 + coupling), 1e-5 * np.minimum(high - low, 1)
+    size, resting = min(WORKING_SET, len(kernel)), RESTING_GAIN * (wish.clip(low, high) * wish).max(axis=1)
+    for _ in range(JOINT_STEPS):
+        step += _joint_step(downhill(), overlap, low - step, high - step, coupling)
+
     # Overshooting pays the more the rows overlap (Young's factor, with the mean row sum as the measure of that).
-    overshoot = 2 / (1 + math.sqrt(1 - (1 - len(kernel) / float(kernel.sum())) ** 2))
+    overshoot = 2 / (1 + math.sqrt(1 - (1 - 1 / float(overlap.mean())) ** 2))
     for _ in range(max(MIN_SWEEPS, math.ceil(len(kernel) / size))):
-        wish = -(gradient + step @ kernel + coupling * step.sum(axis=1, keepdims=True)) / (1 + coupling)
-        down, up = low - step, high - step
+        wish, down, up = downhill() / (1 + coupling), low - step, high - step
         allowed = wish.clip(down, up)
-        resting = RESTING_GAIN * (allowed * wish).max(axis=1) if resting is None else resting
-        urgency = np.where(np.abs(allowed) > 1e-6 * (high - low), np.abs(wish), -np.abs(wish))
+        if ((allowed * wish).max(axis=1) <= resting).all():
+            break
+        urgency = np.where(np.abs(allowed) > negligible, np.abs(wish), -np.abs(wish))
         chosen = np.sort(np.where(low < high, -urgency, np.inf).argpartition(size - 1, axis=1)[:, :size], axis=1)
         state = np.stack([wish[lines, chosen], down[lines, chosen], up[lines, chosen], step[lines, chosen]])
         for _ in range(BURSTS_PER_SWEEP):
@@ -38,7 +49,24 @@ def descend_in_box(
                 break
             state[:, busy] = _burst(kernel, chosen[busy], coupling[busy], overshoot, state.take(busy, axis=1))
         step[lines, chosen] = state[3]
-    return step.clip(low, high)
+    return np.where(np.abs(step) > negligible, step.clip(low, high), 0)
+
+
+def _joint_step(
+    downhill: np.ndarray, overlap: np.ndarray, down: np.ndarray, up: np.ndarray, coupling: np.ndarray
+) -> np.ndarray:
+    """The best step if the kernel were its row sums on a diagonal, which overstates its curvature.
+
+    All coordinates then feel each other only through one price on their sum, which is found by bisection.
+    """
+    most = np.abs(downhill).max(axis=1, keepdims=True)
+    least, free = -most, downhill / overlap
+    for _ in range(HALVINGS):
+        price = (least + most) / 2
+        step = np.minimum(np.maximum(free - price / overlap, down), up)
+        is_low = price < coupling * step.sum(axis=1, keepdims=True)
+        least, most = np.where(is_low, price, least), np.where(is_low, most, price)
+    return step
 
 
 def _burst(
@@ -47,7 +75,7 @@ def _burst(
     """Move each model's most rewarding coordinate, again and again."""
     wish, down, up, _ = state
     flat_wish, flat_down, flat_up, flat_step = state.reshape(4, -1)
-    starts, kernel_rows, share = np.arange(0, wish.size, wish.shape[1]), chosen.ravel() * len(kernel), 1 / (1 + coupling)
+    starts, kernel_rows = np.arange(0, wish.size, wish.shape[1]), chosen.ravel() * len(kernel)
     for _ in range(STEPS_PER_BURST):
         gains = np.minimum(np.maximum(wish, down), up)
         gains *= wish
@@ -58,6 +86,6 @@ def _burst(
         flat_step[best] += move
         felt = kernel.take(chosen + kernel_rows[best, None], mode="wrap")
         felt += coupling
-        felt *= move[:, None] * share
+        felt *= move[:, None] / (1 + coupling)
         wish -= felt
     return state

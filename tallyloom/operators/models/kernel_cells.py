@@ -16,7 +16,7 @@ import logging
 import math
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, groupby
 from typing import NamedTuple, Self
@@ -102,9 +102,10 @@ def solve_in_cells(
     n_cells = min(EXACT.max_cells, max(busy, math.ceil(n_rows / CELL_ROWS)))
     width = width_of(folded)
     sample = to_matrix(layout_sample(distinct, n_rows, sample_size(4 * n_cells, width))["features"])
+    census = _Rows(None, None, *columns_of(distinct.groupBy("label", "fold").sum("copies").toArrow()))
 
     courses = {
-        gamma: _Course.start(duels, [problem for problem in problems if problem.gamma == gamma], n_rows)
+        gamma: _Course.start(duels, [problem for problem in problems if problem.gamma == gamma], census, n_rows)
         for gamma in {float(problem.gamma) for problem in problems}
     }
     state, solutions = distinct, {}
@@ -115,10 +116,11 @@ def solve_in_cells(
         dealt = parcels.repartitionById(min(layout.cells.n_leaves, 4 * tasks), "cell")
         arrived = dealt.sortWithinPartitions("cell", "gamma", "is_halo", "sender")
         state = checkpoint(arrived.mapInArrow(partial(_gather, dict(courses)), STATE_SCHEMA))
-        if not number:
-            continue
         for gamma, sums in fold(state.select("gamma", "tally"), _read_tallies, _add_tallies).items():
             course, tally = courses.pop(gamma), _Tally(*sums)
+            if not number:
+                courses[gamma] = course.after_first_step(tally)
+                continue
             converged = course.has_converged(tally, tolerance)
             finished = converged | (number >= MAX_ROUNDS)
             cells = state.where(F.col("gamma") == gamma)
@@ -144,9 +146,9 @@ class _Rows(NamedTuple):
     labels: np.ndarray
     folds: np.ndarray
     copies: np.ndarray
-    weights: np.ndarray
-    sums: np.ndarray
-    step: np.ndarray
+    weights: np.ndarray | None = None
+    sums: np.ndarray | None = None
+    step: np.ndarray | None = None
     step_sums: np.ndarray | None = None
 
     def take(self, positions: np.ndarray) -> Self:
@@ -165,6 +167,7 @@ class _Tally(NamedTuple):
     curvature: np.ndarray
     step_total: np.ndarray
     response: np.ndarray
+    room: np.ndarray
     n_correct: np.ndarray
 
 
@@ -179,6 +182,7 @@ class _Course:
 
     duels: Duels
     problems: list[Problem]
+    census: _Rows
     n_rows: int
     kept: np.ndarray
     rate: np.ndarray
@@ -188,15 +192,29 @@ class _Course:
     damping: np.ndarray
 
     @classmethod
-    def start(cls, duels: Duels, problems: list[Problem], n_rows: int) -> Self:
+    def start(cls, duels: Duels, problems: list[Problem], census: _Rows, n_rows: int) -> Self:
+        """``census`` has the ``copies`` of each label and fold."""
         zero = np.zeros((len(problems), len(duels.signs)))
-        stiffness = zero + [[4 / (n_rows * min(problem.c, 1))] for problem in problems]
-        return cls(duels, problems, n_rows, np.ones(len(problems), bool), zero, zero, zero, stiffness, zero + 1)
+        return cls(duels, problems, census, n_rows, np.ones(len(problems), bool), zero, zero, zero, zero, zero + 1)
 
     @property
     def costs(self) -> np.ndarray:
         return np.array([[problem.c] for problem in self.problems], np.float32)
 
+    def first_step(self, rows: _Rows) -> _Rows:
+        """Propose the weights that would be best if no row felt another. They are balanced from the start."""
+        sides, (positive, negative, _) = self._sides(rows), self._solution_in_isolation()
+        step = np.float32(sides * np.where(sides > 0, positive, negative) * rows.copies[:, None, None])
+        return rows._replace(weights=np.zeros_like(step), sums=np.zeros_like(step), step=step)
+
+    def after_first_step(self, tally: _Tally) -> Self:
+        """That solution and its intercept are taken where most of it holds. The other models start from nothing."""
+        course = self.advanced(tally, self.kept)
+        holds = course.rate > 0.5
+        rate, imbalance = holds * course.rate, holds * course.imbalance
+        intercept = rate * self._solution_in_isolation()[2]
+        return replace(course, rate=rate, imbalance=imbalance, intercept=intercept, damping=self.damping)
+
     def propose(self, rows: _Rows) -> _Rows:
         """Take the agreed share of a cell's last step, and find its next one."""
         rate = self.rate.astype(np.float32)
@@ -221,9 +239,10 @@ class _Course:
         margins = rows.sums + self.intercept.astype(np.float32)
         shortfall, size = 1 - sides * margins, np.abs(rows.weights)
         loss = np.abs(limits) * np.maximum(shortfall, 0)
-        response = np.minimum(np.abs(rows.weights + rows.step) / 2, _room(rows.points, self.problems[0].gamma))
+        room = _room(rows.points, self.problems[0].gamma)
+        response = np.minimum(np.abs(rows.weights + rows.step), room)
         terms = (loss, loss - size * shortfall, rows.weights * rows.sums / 2, rows.weights)
-        terms += (gradient * rows.step, rows.step * rows.step_sums, rows.step, response)
+        terms += (gradient * rows.step, rows.step * rows.step_sums, rows.step, response, room)
         is_right = self.duels.winners(margins) == np.searchsorted(self.duels.classes, rows.labels)[:, None]
         n_correct = rows.copies @ (is_right & self._held_out(rows))
         return _Tally(*(term.sum(axis=0, dtype=float) for term in terms), n_correct)
@@ -242,18 +261,31 @@ class _Course:
         imbalance = tally.imbalance + rate * tally.step_total
         intercept = self.intercept + self.stiffness * imbalance
         stiffness = 1 / (tally.response + np.minimum(self.costs, 1) / 4)
-        # Aiming at half the best length lets whole steps be taken, which puts weights exactly on their bounds.
-        damping = (self.damping * np.sqrt(2 / best.clip(0.25, 4))).clip(1, MAX_DAMPING)
+        # Where rows crowd each other, steps aim at half the best length, so that they can be taken whole.
+        caution = 2 - tally.room / self.n_rows
+        damping = (self.damping * np.sqrt(caution / best.clip(0.25, 4))).clip(1, MAX_DAMPING)
         problems = [problem for problem, stays in zip(self.problems, kept) if stays]
         steering = (values[kept] for values in (rate, intercept, imbalance, stiffness, damping))
-        return _Course(self.duels, problems, self.n_rows, kept, *steering)
+        return _Course(self.duels, problems, self.census, self.n_rows, kept, *steering)
 
     def _held_out(self, rows: _Rows) -> np.ndarray:
         return rows.folds[:, None] == [problem.held_out for problem in self.problems]
 
+    def _sides(self, rows: _Rows) -> np.ndarray:
+        return np.float32(~self._held_out(rows)[:, :, None] * self.duels.sides(rows.labels).T[:, None])
+
+    def _solution_in_isolation(self) -> tuple[np.ndarray, ...]:
+        """The size of a positive row's weight and of a negative one's, and the intercept."""
+        sides = self._sides(self.census)
+        n_positive, n_negative = (np.tensordot(self.census.copies, sides == side, 1) for side in (1, -1))
+        unbounded = 2 * np.maximum(n_positive, n_negative) / np.maximum(n_positive + n_negative, 1)
+        per_side = np.minimum(n_positive, n_negative) * np.minimum(self.costs, unbounded)
+        positive, negative = per_side / np.maximum(n_positive, 1), per_side / np.maximum(n_negative, 1)
+        return positive, negative, np.sign(n_positive - n_negative) * (1 - np.minimum(positive, negative))
+
     def _terms(self, rows: _Rows) -> tuple[np.ndarray, ...]:
         """Each row's side, the signed bound of its weight, and the gradient of the penalised dual."""
-        sides = (~self._held_out(rows)[:, :, None] * self.duels.sides(rows.labels).T[:, None]).astype(np.float32)
+        sides = self._sides(rows)
         limits = sides * self.costs * rows.copies.astype(np.float32)[:, None, None]
         return sides, limits, rows.sums + (self.intercept + self.stiffness * self.imbalance).astype(np.float32) - sides
 
@@ -295,8 +327,7 @@ def _enter(
 ) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         for gamma, course in courses.items():
-            zero = np.zeros((batch.num_rows, *course.rate.shape), np.float32)
-            yield from layout.parcels(gamma, _Rows(*columns_of(batch), zero, zero, zero))
+            yield from layout.parcels(gamma, course.first_step(_Rows(*columns_of(batch))))
 
 
 def _step(
@@ -315,7 +346,7 @@ def _gather(courses: Mapping[float, _Course], batches: Iterable[pa.RecordBatch])
         for is_halo, alike in groupby(of_cell, lambda parcel: parcel["is_halo"].as_py()):
             contents = (_unpacked(parcel["rows"]) for parcel in alike)
             if not is_halo:
-                rows = _Rows(*map(np.concatenate, zip(*(content[:-1] for content in contents))))
+                rows = _Rows(*map(np.concatenate, zip(*contents)))
                 rows = rows.take(np.argsort(rows.ids))._replace(step_sums=np.zeros_like(rows.step))
                 moving = rows.step.any(axis=(1, 2))
                 contents = [(rows.points[moving], rows.step[moving])] if moving.any() else []
@@ -323,15 +354,21 @@ def _gather(courses: Mapping[float, _Course], batches: Iterable[pa.RecordBatch])
                 felt = weighted_kernels(rows.points, points, step.reshape(len(step), -1), gamma)
                 rows.step_sums[:] += felt.reshape(rows.step.shape)
         tally = courses[gamma].tally(rows)
-        yield pa.record_batch({"gamma": [gamma], "rows": [_packed(rows)], "tally": [_packed(tally)]})
+        yield pa.record_batch({"gamma": [gamma], "rows": [_packed(rows)], "tally": [pickle.dumps(tuple(tally))]})
 
 
 def _packed(arrays: tuple) -> bytes:
-    return pickle.dumps(tuple(arrays))
+    """Arrays without their zeros, which most weights and steps are."""
+    masked = ((array, array.ravel() != 0) for array in arrays if array is not None)
+    return pickle.dumps([(array.shape, np.packbits(mask), array.compress(mask)) for array, mask in masked])
 
 
-def _unpacked(packed: pa.BinaryScalar) -> tuple:
-    return pickle.loads(packed.as_buffer())
+def _unpacked(packed: pa.BinaryScalar) -> list[np.ndarray]:
+    arrays = []
+    for shape, bits, values in pickle.loads(packed.as_buffer()):
+        arrays.append(np.zeros(shape, values.dtype))
+        arrays[-1].ravel()[np.unpackbits(bits, count=arrays[-1].size).view(bool).nonzero()] = values
+    return arrays
 
 
 def _read_tallies(gammas: np.ndarray, tallies: np.ndarray) -> dict:
