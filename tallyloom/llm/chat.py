@@ -33,6 +33,7 @@ def format_chats(
     loss_role: str = "assistant",
     max_turns: int = 1_000,
     max_bytes: int = 8 << 20,
+    strict: bool = False,
 ) -> DataFrame:
     """``conv_id, part, formatted, loss_spans`` for records of any of the layouts; see ``canonical_turns``.
 
@@ -42,9 +43,10 @@ def format_chats(
     concatenated by ascending ``part``. No turn is ever cut, so one that exceeds ``max_bytes`` is a part of its own.
 
     Turns are ordered by number, nulls last, and then by role and text. A repeated row is a repeated turn, and the rows
-    without a ``conv_id`` form one conversation. Columns that no layout reads are ignored.
+    without a ``conv_id`` form one conversation. Columns that its layout does not read are ignored, whatever their names.
+    An empty table gives no rows.
     """
-    turns = canonical_turns(records, layouts)
+    turns = canonical_turns(records, layouts, strict)
     long = _long_conversations(turns, max_turns, max_bytes)
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     turns = turns.selectExpr("conv_id", "struct(turn IS NULL AS unnumbered, turn, role, text) turn")

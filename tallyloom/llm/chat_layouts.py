@@ -91,25 +91,32 @@ def fingerprint(paths: Iterable[str]) -> str:
 
 
 def detect_layouts(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Add each record's ``fingerprint`` and the name of its ``layout``, which is null if none fits.
+    """Add each record's ``fingerprint``, the ``layout`` that it fits, if any, and the one that it is ``read_as``.
 
     Only the paths of layouts that the schema allows are hashed, so other fields never matter. A path into a list has
     a value if any element has one. A record fits a layout if it has no value outside that layout's paths. Where
     missing values let several fit, the first one is chosen.
+
+    A record with values of several layouts fits none, as when extra columns happen to be named like a prompt and its
+    response. It is read as a single turn if it has any part of one, and otherwise by the first of the layouts of which
+    it has the most values.
     """
     print_of_row, layout = _selection(records, layouts)
-    return records.withColumns({"fingerprint": print_of_row, "layout": layout})
+    read_as = F.coalesce(layout, _closest(records, layouts))
+    return records.withColumns({"fingerprint": print_of_row, "layout": layout, "read_as": read_as})
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, strict: bool = False) -> DataFrame:
     """``conv_id, turn, role, text`` for each turn of records that have a ``conv_id``, without a shuffle.
 
     Null roles and texts become empty, and a null or empty list of messages gives no turn. Roles in lists of messages
-    are mapped by ``ROLE_ALIASES``. A record that fits no layout is an error; ``detect_layouts`` finds such records.
+    are mapped by ``ROLE_ALIASES``. A record that fits no layout is read as ``detect_layouts`` says, which also finds
+    such records, or is an error if ``strict``.
     """
     present = set(field_paths(records.schema))
-    print_of_row, chosen = _selection(records, layouts)
-    turns = F.raise_error(F.concat(F.lit("no chat layout has the fingerprint "), print_of_row))
+    print_of_row, fitting = _selection(records, layouts)
+    refusal = F.raise_error(F.concat(F.lit("no chat layout has the fingerprint "), print_of_row))
+    chosen, turns = F.coalesce(fitting, refusal if strict else _closest(records, layouts)), None
     for layout in _allowed(records, layouts):
         turns = F.when(chosen == layout.name, _turns(layout, present)).otherwise(turns)
     return records.select("conv_id", F.inline(turns))
@@ -139,6 +146,15 @@ def _selection(records: DataFrame, layouts: Sequence[Layout]) -> tuple[Column, C
     return print_of_row, F.try_element_at(constant(names, "map<string, string>"), print_of_row)
 
 
+def _closest(records: DataFrame, layouts: Sequence[Layout]) -> Column:
+    present, claims = set(field_paths(records.schema)), []
+    for place, layout in enumerate(_allowed(records, layouts)):
+        n_values = sum(F.when(_has_value(path), 1).otherwise(0) for path in sorted(layout.paths() & present))
+        claim = ((n_values > 0) & bool(layout.position), n_values, F.lit(-place), F.lit(layout.name))
+        claims.append(F.struct(*claim).cast("struct<is_turn: boolean, n_values: int, earliness: int, name: string>"))
+    return F.array_max(F.array(*claims))["name"]
+
+
 def _has_value(path: str, element: Column | None = None) -> Column:
     names, in_list, rest = path.partition("[].")
     value = F.col(names) if element is None else reduce(getitem, names.split("."), element)

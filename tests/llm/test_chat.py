@@ -130,4 +130,12 @@ def test_unknown_layouts_are_reported_and_can_be_declared(spark, tmp_path):
     torn = from_json(spark, tmp_path, [{"prompt": "Q", "completion": "A", "question": "Q", "answer": "A"}])
     assert rows_of(chat_layouts.detect_layouts(torn), "layout") == [(None,)]
     with pytest.raises(Exception, match="no chat layout has the fingerprint"):
-        chat_layouts.canonical_turns(torn).collect()
+        chat_layouts.canonical_turns(torn, strict=True).collect()
+    assert rows_of(chat_layouts.detect_layouts(torn), "read_as") == [("prompt_completion",)]
+    assert rows_of(chat_layouts.canonical_turns(torn)) == [(0, 0, "user", "Q"), (0, 1, "assistant", "A")]
+
+
+def test_extra_columns_named_like_another_layout_change_nothing(spark):
+    turns = table(spark, [(1, 0, "user", "Q"), (1, 1, "assistant", None), (2, None, None, "only a text")], TURNS)
+    crowded = with_clashes(turns, "prompt", "response", "system", "instruction", "output", "messages")
+    assert rows_of(chat.format_chats(crowded)) == rows_of(chat.format_chats(turns))
