@@ -43,7 +43,8 @@ def cross_entropy_difference(
 
     A null or blank text has no tokens and null entropies, and without a word in the target all entropies are null. Rows
     that repeat an id are scored separately and are in the target together; rows without one never are. Target ids that
-    are null, repeated or unknown are ignored, as are other columns.
+    are null, repeated or unknown are ignored, as are other columns. Long texts are counted and scored whole, and an
+    empty table gives no rows.
     """
     if order < 1 or prior <= 0:
         raise ValueError("the order and the prior must be positive")

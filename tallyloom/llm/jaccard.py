@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.llm.batches import Words, chain_hash, sorted_distinct
-from tallyloom.llm.frames import checkpoint_and_release, key_table, whole_text
+from tallyloom.llm.frames import key_table, whole_text
 from tallyloom.llm.incidence import Incidence
 from tallyloom.llm.stripes import Stripes
 from tallyloom.operators.clustering.components import connected_components, lowest_connected
@@ -62,6 +62,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, min_percent: int = 80) -> Data
 
     A null or blank text has the empty set and no link. A row without an id cannot be named, so it has no link and no
     component. Rows that repeat an id are compared separately and share one component. Other columns are ignored.
+    Long texts are compared whole, and an empty table gives no rows.
     """
     return _join(docs, width, min_percent, every_link=True)
 
@@ -159,7 +160,7 @@ def _matrix_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text"))
     stripes = Stripes.of(texts, "doc_id", "text")
     # Short keys now and then overstate a frequency. That keeps a column too many, and never loses a link.
-    return checkpoint_and_release(stripes.apply(prune, ROWS, stripes.totals(count, key_bytes=4)))
+    return _checkpoint_and_release(stripes.apply(prune, ROWS, stripes.totals(count, exact=False)))
 
 
 def _entries(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,7 +189,7 @@ def _blocks(classes: DataFrame) -> DataFrame:
 
     order = ["crowd", F.substring("columns", 1, 8 * SKETCH_COLUMNS), "twins"]
     blocks = classes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, BLOCKS)
-    return checkpoint_and_release(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return _checkpoint_and_release(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def _similar_runs(classes: Iterable[dict]) -> Iterator[tuple[list[dict], bool]]:
@@ -255,7 +256,7 @@ def _multiply(blocks: DataFrame, tiles: DataFrame, min_percent: int) -> DataFram
     for side in ("left", "right"):
         tiles = tiles.join(blocks.select(F.col("block").alias(f"{side}_block"), content.alias(side)), f"{side}_block")
     tiles = tiles.select("left", "right").unionByName(blocks.select(content.alias("left")), allowMissingColumns=True)
-    return checkpoint_and_release(tiles.mapInArrow(multiply, LINKS))
+    return _checkpoint_and_release(tiles.mapInArrow(multiply, LINKS))
 
 
 def _tile_links(tile: dict, min_percent: int) -> list:
@@ -280,6 +281,13 @@ def _tile_links(tile: dict, min_percent: int) -> list:
     return [[twins[row] for row in found], ascending[nodes[found]], ascending[roots[found]], n_links[found]]
 
 
+def _checkpoint_and_release(df: DataFrame) -> DataFrame:
+    """Checkpoint a table, and have Spark free the shuffles behind it now, not at a later garbage collection."""
+    kept = checkpoint(df)
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return kept
+
+
 def _incidence(block: dict) -> Incidence:
     columns = np.frombuffer(block["columns"], np.uint64)
     return Incidence(len(block["ids"]), columns, np.frombuffer(block["bits"], np.uint8).reshape(len(columns), -1))

@@ -60,28 +60,33 @@ class Stripes:
         return self.rows.groupBy("stripe").cogroup(replies.groupBy("asker")).applyInArrow(with_totals, schema)
 
     def totals(
-        self, count: Callable[..., tuple[np.ndarray, np.ndarray]], *answers: DataFrame, key_bytes: int = 6
+        self, count: Callable[..., tuple[np.ndarray, np.ndarray]], *answers: DataFrame, exact: bool = True
     ) -> DataFrame:
         """Sum counts over the corpus, for use in ``apply`` or in a further call of ``totals``.
 
         ``count(rows, *totals)`` gives a stripe's distinct 64-bit hashes in ascending order, and a matrix with a row of
         counts for each. The totals come back in the same layout, flattened.
 
-        Within its shard a hash is known by its last ``key_bytes``. A shard holds about a million of them at any corpus
-        size, so with six bytes one hash in 300 million shares its total with another.
+        A hash travels as its last six bytes and the rise of its first two over those of the hash before, which is mostly
+        0. Unless totals have to be ``exact``, only its last four bytes do; it then shares its total with another in
+        about one case of 4,000.
         """
-        n_shards = self.count
+        n_shards, key_bytes = self.count, 6 if exact else 4
 
         def ask(rows: pa.Table, *totals: np.ndarray) -> pa.Table:
             keys, counts = count(rows, *totals)
             shards = ((keys >> 32) * n_shards >> 32).astype(np.int32)
             borders = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(keys))
             short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
+            tops = (keys >> 48).astype(np.int64)
+            rises = np.diff(tops, prepend=0)
+            rises[borders[:-1]] = tops[borders[:-1]]
             return pa.table(
                 {
                     "asker": np.full(len(borders) - 1, rows["stripe"][0].as_py(), np.int32),
                     "shard": shards[borders[:-1]],
                     "keys": cut_bytes(short.ravel(), borders * key_bytes),
+                    "rises": _pack(rises[:, None], borders) if exact else pa.nulls(len(borders) - 1, pa.binary()),
                     "counts": _pack(counts, borders),
                 }
             )
@@ -89,12 +94,15 @@ class Stripes:
         def answer(asked: pa.Table) -> pa.Table:
             short, offsets = bytes_of(asked["keys"].combine_chunks())
             keys = np.pad(short.reshape(-1, key_bytes), [(0, 0), (0, 8 - key_bytes)]).view("<u8").ravel()
+            if exact:
+                climbed, borders = np.r_[0, _unpack(asked["rises"].combine_chunks()).cumsum()], offsets // key_bytes
+                keys |= (climbed[1:] - np.repeat(climbed[borders[:-1]], np.diff(borders))).astype(np.uint64) << 48
             codes = pa.array(keys).dictionary_encode().indices.to_numpy()
             counts = _unpack(asked["counts"].combine_chunks()).reshape(len(keys), -1)
             sums = np.column_stack([np.bincount(codes, column).astype(np.int64)[codes] for column in counts.T])
             return asked.select(["asker", "shard"]).append_column("totals", _pack(sums, offsets // key_bytes))
 
-        asked = self.apply(ask, "asker int, shard int, keys binary, counts binary", *answers)
+        asked = self.apply(ask, "asker int, shard int, keys binary, rises binary, counts binary", *answers)
         return _deal(asked, "shard").groupBy("shard").applyInArrow(answer, "asker int, shard int, totals binary")
 
 

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
@@ -57,3 +58,11 @@ def test_empty_tables(spark):
     assert cross_entropy_difference(docs_of(spark, []), ids(spark, [1])).collect() == []
     aimless = cross_entropy_difference(docs_of(spark, ["a b"]), ids(spark, []))
     assert rows_of(aimless, "n_unknown", "score") == [(2, None)]
+
+
+def test_hashes_that_differ_only_in_their_first_bytes_keep_their_own_totals(spark):
+    keys = np.array([5, 5 + (1 << 48), 5 + (300 << 48), 5 + (0xFFFF << 48)], np.uint64)
+    dealt = stripes.Stripes.of(docs_of(spark, ["a"] * 20), "doc_id")
+    totals = dealt.totals(lambda rows: (keys, rows.num_rows * np.arange(1, 5)[:, None]))
+    found = dealt.apply(lambda _, sums: pa.table({"sums": [sums]}), "sums array<bigint>", totals)
+    assert rows_of(found.distinct()) == [([20, 40, 60, 80],)]
