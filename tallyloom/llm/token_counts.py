@@ -81,7 +81,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str) -> Dat
     repeated or interrupted run wrote twice does no harm.
 
     A null text counts as empty. Rows with a null or repeated ``doc_id`` are counted like any other, and other columns
-    are ignored.
+    are ignored. Long texts are counted whole, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     tokenizer = TokenizerFile.read(tokenizer_path)
@@ -91,22 +91,23 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str) -> Dat
     texts = texts.withColumn("content_digest", sha256(F.col("content")))
     rows = checkpoint(texts.drop("content"))
 
-    misses = texts.select("content_digest", "content")
+    misses, wanted = texts.select("content_digest", "content").dropDuplicates(["content_digest"]), None
     if list_names(spark, partition):
-        # Digests are compared first, so that a few misses do not cost a shuffle of all texts.
-        unknown = rows.select("content_digest").distinct().join(_stored(spark, partition), "content_digest", "anti")
-        misses = misses.dropDuplicates(["content_digest"]).join(key_table(unknown), "content_digest", "semi")
-    else:
-        misses = misses.dropDuplicates(["content_digest"])
+        # Digests are compared first, so that a few misses do not cost a shuffle of all texts, nor a small batch a shuffle
+        # of the whole cache.
+        wanted = key_table(rows.select("content_digest").distinct())
+        unknown = wanted.join(_stored(spark, partition, wanted), "content_digest", "anti")
+        misses = misses.join(key_table(unknown), "content_digest", "semi")
     shared = spark.sparkContext.broadcast((tokenizer.suffix, tokenizer.content))
     counted = per_text(F.col("content"), "n_tokens bigint", lambda: TokenizerFile(*shared.value).counter())
     misses.select("content_digest", counted["n_tokens"].alias("n_tokens")).write.mode("append").parquet(partition)
 
-    counts = _stored(spark, partition).groupBy("content_digest").agg(F.max("n_tokens").alias("n_tokens"))
+    counts = _stored(spark, partition, wanted).groupBy("content_digest").agg(F.max("n_tokens").alias("n_tokens"))
     return skew_join(rows, checkpoint(counts), ["content_digest"], "left").select("doc_id", "n_bytes", "n_tokens")
 
 
-def _stored(spark: SparkSession, partition: str) -> DataFrame:
+def _stored(spark: SparkSession, partition: str, wanted: DataFrame | None) -> DataFrame:
     if not list_names(spark, partition):
         return local_table(spark, [], CACHE_SCHEMA)
-    return spark.read.schema(CACHE_SCHEMA).parquet(as_pattern(partition))
+    entries = spark.read.schema(CACHE_SCHEMA).parquet(as_pattern(partition))
+    return entries if wanted is None else entries.join(wanted, "content_digest", "semi")
