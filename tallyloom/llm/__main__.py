@@ -11,7 +11,7 @@ from tallyloom.llm.cross_entropy import cross_entropy_difference
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.jaccard import jaccard_components, jaccard_join
 from tallyloom.llm.language import fit_languages
-from tallyloom.llm.licenses import scan_licenses
+from tallyloom.llm.licenses import LicenseModel, fit_licenses
 from tallyloom.llm.prefix_trie import build_prefix_trie
 from tallyloom.llm.quality import judge_quality
 from tallyloom.llm.sharding import cut_shards
@@ -31,6 +31,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             archive.archive_records(warc.read_warc(spark, args.input), args.output)
         case "restore-warc":
             warc.write_warc(archive.read_archive(spark, args.input), args.output)
+        case "fit-licenses":
+            fit_licenses(spark, labelled=spark.read.parquet(args.input)).save(spark, args.output)
         case "shard":
             cut_shards(spark.read.parquet(args.input), args.shards, args.shard_bytes, args.order).write(args.output)
         case "prefix-trie":
@@ -54,7 +56,7 @@ def _result(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "cross-entropy":
             return cross_entropy_difference(rows, spark.read.parquet(args.target), args.order)
         case "licenses":
-            return scan_licenses(rows)
+            return (LicenseModel.load(spark, args.model) if args.model else fit_licenses(spark)).scan(rows)
         case "encode":
             return bpe.encode(rows, args.tokenizer).drop("text")
         case "decode":
@@ -80,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("quality", "measure each text and say whether it is kept")
-    command("licenses", "find the licence notices in each text")
+    command("fit-licenses", "save a licence model that has also learned from a table of text and families")
     command("encode", "replace each text by its token ids", tokenizer)
     command("decode", "replace token ids by their text", tokenizer)
     command("archive-warc", "add the records of WARC files to an archive")
@@ -90,6 +92,9 @@ def _parser() -> argparse.ArgumentParser:
     pages = command("archive-pages", "add a table of page_id, url and html to an archive")
     pages.add_argument("--date", required=True, help="when the pages were fetched, such as 2025-01-31T12:00:00Z")
 
+    licenses = command("licenses", "find the licence notices in each text")
+    licenses.add_argument("--model", help="a file that fit-licenses wrote; the built-in notices by default")
+
     languages = command("languages", "name the language of each text")
     languages.add_argument("--labelled", help="a table of text and lang to learn from; the input by default")
 

@@ -1,116 +1,224 @@
-"""The wording of licence notices: templates to train on and to compare with, and look-alikes that grant nothing."""
+"""What is known about licences: their names, their standard wording, and how people state, deny or merely mention them."""
+
+import random
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
+
+
+class Family(NamedTuple):
+    """The ``names`` by which a family of licences is stated, and ``wordings`` that state it without a name."""
+
+    names: tuple[str, ...] = ()
+    wordings: tuple[str, ...] = ()
+
+
+class Example(NamedTuple):
+    """A paragraph and the families that it states. Those built on one phrase are all ``held_out``, or none is."""
+
+    text: str
+    families: list[str]
+    held_out: bool
+
 
-# The usual names and SPDX identifiers of each family of licences.
-NAMES = {
-    "MIT": ("the MIT License", "MIT"),
-    "Apache": ("the Apache License, Version 2.0", "the Apache License", "the Apache 2.0 license", "Apache-2.0"),
-    "BSD": ("the BSD License", "the BSD 3-Clause License", "the BSD 2-Clause License", "BSD-3-Clause"),
-    "MPL": ("the Mozilla Public License, v. 2.0", "the Mozilla Public License", "MPL-2.0"),
-    "GPL": (
-        "the GNU General Public License",
-        "the GNU General Public License, version 2",
-        "the GNU General Public License, version 3",
-        "the GNU GPL",
-        "GPL-3.0",
-        "GPLv2",
-        "GPLv3",
+# The usual names and SPDX identifiers of public licences, and distinctive sentences of their texts. Numbers are ignored.
+FAMILIES = {
+    "MIT": Family(
+        ("MIT", "Expat"),
+        (
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            'associated documentation files (the "Software"), to deal in the Software without restriction',
+        ),
     ),
-    "LGPL": (
-        "the GNU Lesser General Public License",
-        "the GNU Lesser General Public License, version 3",
-        "the GNU LGPL",
-        "LGPL-2.1",
+    "ISC": Family(
+        ("ISC",),
+        (
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted",
+        ),
     ),
-    "AGPL": (
-        "the GNU Affero General Public License",
-        "the GNU Affero General Public License, version 3",
-        "the GNU AGPL",
-        "AGPL-3.0",
+    "BSD": Family(
+        ("BSD", "BSD-3-Clause", "2-Clause BSD", "FreeBSD License"),
+        (
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer.",
+        ),
     ),
-    "CC-BY": ("CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND": (
-        "CC BY-ND 4.0",
-        "CC BY-ND 3.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "Zlib": Family(
+        ("zlib",),
+        (
+            "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+            "and to alter it and redistribute it freely",
+        ),
     ),
-    "CC-BY-NC": (
-        "CC BY-NC 4.0",
-        "CC BY-NC 3.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "Boost": Family(("Boost Software License", "BSL-1.0")),
+    "PSF": Family(("Python Software Foundation License", "PSF")),
+    "Artistic": Family(("Artistic",)),
+    "Apache": Family(("Apache",)),
+    "MPL": Family(("Mozilla Public License", "MPL")),
+    "EPL": Family(("Eclipse Public License", "EPL")),
+    "GPL": Family(("GNU General Public License", "General Public License", "GPL", "GPLv3")),
+    "LGPL": Family(
+        ("GNU Lesser General Public License", "Lesser General Public License", "Lesser GPL", "LGPL", "LGPLv3")
+        + ("GNU Library General Public License",)
+    ),
+    "AGPL": Family(("GNU Affero General Public License", "Affero General Public License", "AGPL", "AGPLv3")),
+    "GFDL": Family(("GNU Free Documentation License", "GFDL")),
+    "CC-BY": Family(("CC BY", "Creative Commons Attribution")),
+    "CC-BY-SA": Family(("CC BY-SA", "Creative Commons Attribution-ShareAlike")),
+    "CC-BY-ND": Family(("CC BY-ND", "Creative Commons Attribution-NoDerivatives")),
+    "CC-BY-NC": Family(
+        ("CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial")
+        + ("Creative Commons Attribution-NonCommercial-ShareAlike",)
+        + ("Creative Commons Attribution-NonCommercial-NoDerivatives",)
+    ),
+    "public-domain": Family(
+        ("CC0", "Creative Commons Zero", "Unlicense"),
+        (
+            "This is free and unencumbered software released into the public domain.",
+            "dedicated to the public domain",
+            "placed in the public domain",
+            "This work is in the public domain.",
+            "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons",
+        ),
+    ),
+    PROPRIETARY: Family(
+        wordings=(
+            "All rights reserved.",
+            "Proprietary and confidential.",
+            "Unauthorized copying of this file, via any medium, is strictly prohibited.",
+            "No part of this publication may be reproduced",
+        )
     ),
-    "public-domain": ("CC0 1.0", "the Unlicense"),
-    # Made-up names, which teach that the phrases around a name do not make a licence a known one.
-    UNKNOWN: ("the Example License", "the Example Public License, version 2", "a custom license", "Example-1.0"),
 }
 
-# Ways of stating a licence by its name.
-PHRASES = (
+# Spellings that are read as one, after lower-casing.
+SPELLINGS = {
+    "licenc": "licens",
+    "cc0": "cczero",
+    "share alike": "sharealike",
+    "non-commercial": "noncommercial",
+    "noderivs": "noderivatives",
+}
+
+# Licences of no listed family. They teach that the words around a name do not make it a known one.
+OTHER_NAMES = ("CDDL", "EUPL", "WTFPL", "Open Font", "Server Side Public", "Business Source", "Elastic", "a commercial")
+
+NAME_FORMS = ("{}", "{}-2.0", "the {} License", "the {} License, Version 2.0", "{} or later", "a {} style license")
+
+# The phrases below are made up in the manner of real notices.
+STATEMENTS = (
     "Licensed under {}.",
     "Released under {}.",
     "This work is licensed under {}.",
+    "This project is open source and licensed under the terms of {}.",
     "This software is distributed under the terms of {}.",
+    "Distributed under {}. See LICENSE for more information.",
     "Text is available under {}; additional terms may apply.",
+    "This program and the accompanying materials are made available under the terms of {}",
+    "The data are published under {}.",
+    "The code in this repository is provided under {}.",
+    "You may use and share these files under the terms of {}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of {}",
+    "This library is free software; you can redistribute it and/or modify it under the terms of {}",
+    "Permission is granted to copy, distribute and/or modify this document under the terms of {}",
+    "The foundation licenses this file to you under {}",
+    "This Source Code Form is subject to the terms of {}.",
+    "The contents of this file are subject to {}",
+    "Use of this source code is governed by {} that can be found in the LICENSE file.",
+    "The whole package is covered by {}.",
     "SPDX-License-Identifier: {}",
     "License: {}",
-    "Copyright (c) the authors. All rights reserved. Use of this source code is governed by {}.",
+    "The license of this package is {}.",
+    "This library is {} licensed.",
+)
+DENIALS_AND_MENTIONS = (
+    "This software is not licensed under {}.",
+    "The pictures are not released under {}.",
+    "It is no longer available under {}.",
+    "These files may not be distributed under {}.",
+    "The logo isn't covered by {}.",
+    "This code is not subject to {}.",
+    "The first edition was formerly published under {}.",
+    "Can I link to a library that is licensed under {}?",
+    "Our terms are compatible with {}.",
+    "What is the difference between this and {}?",
+    "Many companies avoid {} in their products.",
+    "She gave a talk about {} at the conference.",
+    "They studied at {}.",
+    "The server runs under {}.",
+    # Sentences in which the texts of licences speak of other licences.
+    "Some other Free Software Foundation software is covered by {} instead.",
+    "Most GNU software, including some libraries, is covered by the ordinary {}.",
+    "If this is what you want to do, use {} instead of this License.",
+    "You have permission to link or combine any covered work with a work licensed under version 3 of {} into a single "
+    "combined work, and to convey the resulting work.",
+    "You may opt to apply the terms of the ordinary {} instead of this License to a given copy of the Library.",
+    '"Secondary License" means either {}, or any later versions of those licenses.',
+)
+# Sentences that stand beside the notices of many licences, and name none.
+COMPANIONS = (
+    "Copyright (c) the authors and contributors.",
+    '(the "License"); you may not use this file except in compliance with the License.',
+    "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "You may obtain a copy of the License at http://www.example.org/licenses/",
+    "If a copy of the license was not distributed with this file, You can obtain one online.",
+    "See the NOTICE file distributed with this work for additional information regarding copyright ownership.",
+    'The software is provided "as is", without warranty of any kind, express or implied.',
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.",
+    "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+    "copies of the Software, subject to the following conditions:",
+    "Do not edit this file. Some parts of the library are generated by other software.",
+)
+LOOK_ALIKES = (
+    "A license is required to fish here.",
+    "The meeting is open to the general public.",
+    "All seats are reserved.",
+    "All people have equal rights.",
+    "Some rights reserved.",
+    "Version 2.0 was released under pressure.",
+    "The commons are a creative place to work.",
+    "The domain is not public.",
+    "This work is not in the public domain.",
+    "Permission was granted to enter the building free of charge.",
 )
 
-# Standard sentences of licence texts and notices.
-PASSAGES = {
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction",
-    ),
-    "Apache": (
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License.",
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    **{
-        family: (
-            "This program is free software: you can redistribute it and/or modify it under the terms of "
-            f"{NAMES[family][0]} as published by the Free Software Foundation",
-        )
-        for family in ("GPL", "LGPL", "AGPL")
-    },
-    "public-domain": (
-        "This is free and unencumbered software released into the public domain.",
-        "This work is dedicated to the public domain.",
-        "This work is in the public domain.",
-    ),
-    "proprietary": (
-        "All rights reserved.",
-        "Copyright. All rights reserved.",
-        "Copyright (c) the authors. All rights reserved.",
-        "Proprietary and confidential. Unauthorized copying is strictly prohibited.",
-        "No part of this publication may be reproduced without prior written permission.",
-    ),
-    UNKNOWN: (
-        "A license is required to fish here.",
-        "They studied at MIT.",
-        "The Apache server was restarted.",
-        "The meeting is open to the general public.",
-        "All seats are reserved.",
-        "All people have equal rights.",
-        "Version 2.0 was released under pressure.",
-        "The commons are a creative place to work.",
-        "The domain is not public.",
-        "The GNU compiler is called cc on BSD.",
-    ),
-}
+HELD_OUT_PHRASES = 5
+MENTIONS_PER_PHRASE = 3
+
+
+def examples(families: Mapping[str, Family] = FAMILIES) -> Iterator[Example]:
+    """Training paragraphs: names in phrases, alone and in pairs, as titles, and wordings, often with a companion."""
+    draw = random.Random(0)
+    named = [([family], known.names) for family, known in families.items() if known.names] + [([], OTHER_NAMES)]
+
+    def mention(names: tuple[str, ...], turn: int) -> str:
+        return draw.choice(NAME_FORMS).format(names[turn % len(names)]).replace("License License", "License")
 
+    def accompanied(text: str) -> str:
+        return " ".join([text, *draw.sample(COMPANIONS, draw.choice([0, 0, 1, 2]))])
 
-def notices() -> list[tuple[str, str]]:
-    """Pairs of family and text: every name in every phrase, and the passages."""
-    stated = [(family, phrase.format(name)) for family, names in NAMES.items() for name in names for phrase in PHRASES]
-    return stated + [(family, passage) for family, passages in PASSAGES.items() for passage in passages]
+    for number, phrase in enumerate(STATEMENTS + DENIALS_AND_MENTIONS):
+        held_out, is_stated = zlib.crc32(phrase.encode()) % HELD_OUT_PHRASES == 0, phrase in STATEMENTS
+        for stated, names in named:
+            for turn in range(number * MENTIONS_PER_PHRASE, (number + 1) * MENTIONS_PER_PHRASE):
+                yield Example(accompanied(phrase.format(mention(names, turn))), stated * is_stated, held_out)
+            also, others = draw.choice(named)
+            both = f"{mention(names, number)} {draw.choice(['or', 'and'])} {mention(others, number)}"
+            yield Example(phrase.format(both), (stated + also) * is_stated, held_out)
+    for stated, names in named:
+        for title in (f"{name.removesuffix(' License')} License" for name in names):
+            for heading in (title, f"The {title}", f"{title} Version 2, June 1991", f"{title} Copyright (c) 2020"):
+                yield Example(heading, stated, False)
+    worded = [(wording, [family]) for family, known in families.items() for wording in known.wordings]
+    for text, stated in [*worded, *((text, []) for text in LOOK_ALIKES)]:
+        yield from (Example(f"{text} {companion}", stated, False) for companion in ("", "", *COMPANIONS))
+        for also, names in draw.choices(named, k=MENTIONS_PER_PHRASE):
+            yield Example(f"{text} {draw.choice(STATEMENTS[:3]).format(mention(names, 0))}", stated + also, False)
+        for other, also in worded if stated == [PROPRIETARY] else []:
+            yield Example(f"{text} {other}", stated + also, False)

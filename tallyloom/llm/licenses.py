@@ -1,203 +1,185 @@
-"""Licence scans: a logistic regression names the family of each paragraph, and a template has to confirm it.
+"""Licence scans: a logistic regression names the families that each paragraph states, and a template has to confirm them.
 
-All work on the corpus is DataFrame operations, and the fit is Spark's own logistic regression. No task runs Python.
+Each family has a model of its own over the paragraph's words and word pairs, so a paragraph may state several; one
+that states none is of the unknown class. The models share a part of their weights, through which a way of granting or
+denying that was seen with one name holds for all. The fit is Spark's own logistic regression, and a scan is a single
+SQL expression without a shuffle. No task runs Python.
 """
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+import json
+import zlib
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.llm.frames import constant, explode_shingles, row_key, shingle_hash, whole_text
-from tallyloom.llm.license_notices import UNKNOWN, notices
+from tallyloom.llm.frames import constant, whole_text
+from tallyloom.llm.license_notices import FAMILIES, PROPRIETARY, UNKNOWN, Family, examples
+from tallyloom.llm.license_templates import once, plain_words, shingles_of, stated_families, wording_similarity, words_of
 from tallyloom.parallel.generators import computed_once
+from tallyloom.parallel.small import local_table
+from tallyloom.parallel.threads import side_by_side
 from tallyloom.parallel.workspace import checkpoint
+from tallyloom.sources.files import as_pattern, write_text
 
-WORD = "[a-z0-9]+"
-# A paragraph ends at a blank line, or at a line break after a full sentence. A hard-wrapped notice stays whole.
-PARAGRAPH_END = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
-# N-grams of nothing but these words, single characters and numbers say nothing about a licence and are no features.
-FUNCTION_WORDS = frozenset(
-    "all an and any are as at be by can for from have here in into is it may no not of on or that the they this to was "
-    "with without you".split()
-)
-
-MAX_TEMPLATES = 20_000
-VARIANTS = 6
-HELD_OUT_VARIANTS = 2
-DROPPED_PERCENT = 15
-SHARPNESS_GRID = (0.5, 0.75, 1.0, 1.25, 1.5, 2.0, 3.0)
-UNKNOWN_SHIFT_GRID = (-3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 3.0)
-
-
-class Catalogue:
-    """Labelled templates, and the words and word pairs in them, which are the classifier's features."""
-
-    def __init__(self, templates: Sequence[tuple[str, str]]):
-        if len(templates) > MAX_TEMPLATES:
-            raise ValueError(f"every task holds the templates, so there may be at most {MAX_TEMPLATES}")
-        self.families = [UNKNOWN, *sorted({family for family, _ in templates} - {UNKNOWN})]
-        grams = [(self.families.index(family), _grams(text)) for family, text in templates]
-        self.vocabulary = sorted(set().union(*(own for _, own in grams)))
-        numbers = {gram: number for number, gram in enumerate(self.vocabulary)}
-        self.templates = [{"label": label, "features": sorted(map(numbers.get, own))} for label, own in grams if own]
-
-    def similarity(self, features: Column, label: Column) -> Column:
-        """The largest share of any of a family's templates that is among the features."""
-        by_label = [[] for _ in self.families]
-        for template in self.templates:
-            by_label[template["label"]].append(template["features"])
-        templates = constant(by_label, "array<array<array<int>>>")[label]
-        return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(own, features)) / F.size(own)))
-
-    def paragraphs(self, docs: DataFrame) -> DataFrame:
-        """``row, paragraph, features`` for the paragraphs that have any feature. Only those reach a shuffle."""
-        known = docs.sparkSession.range(1).select(
-            F.posexplode(constant(self.vocabulary, "array<array<string>>")).alias("feature", "words")
-        )
-        known = known.select("feature", shingle_hash(F.col("words"), F.lit(0), F.size("words"), 2).alias("shingle"))
-        text = F.replace(F.lower(whole_text(F.col("text"))), F.lit("licenc"), F.lit("licens"))
-        split = computed_once(docs.select("doc_id", "text"), "row", row_key()).select(
-            "row", F.posexplode(F.split(text, PARAGRAPH_END)).alias("paragraph", "text")
-        )
-        words = split.select("row", "paragraph", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
-        return (
-            explode_shingles(words, [1, 2])
-            .join(F.broadcast(known), "shingle")
-            .groupBy("row", "paragraph")
-            .agg(F.sort_array(F.collect_set("feature")).alias("features"))
-        )
+# A paragraph ends at a line without a letter or digit, or at a line break after a full sentence. A hard-wrapped notice
+# stays whole.
+PARAGRAPH_END = r"\n(?:[\s#*/;=-]*\n|(?<=[.!?]\r?\n))"
+
+EXAMPLES = "text string, families array<string>, held_out boolean"
+MAX_FEATURES = 1 << 18
+PENALTY = 2e-6
+TOLERANCE = 1e-4
+MAX_PASSES = 300
+UNRELATED_PAIRS = 6
 
 
 @dataclass(frozen=True)
-class Classifier:
-    """A multinomial logistic regression with a row of weights per feature. Class 0 is the unknown one."""
+class LicenseModel:
+    """``intercepts`` and each n-gram's ``weights`` have a value per family, and add up to calibrated log-odds."""
 
+    families: Mapping[str, Family]
     intercepts: list[float]
-    weights: list[list[float] | None]
-    sharpness: float = 1.0
-    unknown_shift: float = 0.0
-
-    def logits(self, features: Column) -> Column:
-        """The uncalibrated score of each class."""
-        rows = F.transform(features, lambda feature: constant(self.weights, "array<array<double>>")[feature])
-        return F.aggregate(
-            F.array_compact(rows),
-            constant(self.intercepts, "array<double>"),
-            lambda total, row: F.zip_with(total, row, lambda a, b: a + b),
+    weights: dict[str, list[float]]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file."""
+        write_text(spark, path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        stored = json.loads(spark.read.text(as_pattern(path), wholetext=True).first().value)
+        families = {name: Family(*map(tuple, known)) for name, known in stored.pop("families").items()}
+        return cls(families, **stored)
+
+    def log_odds(self, words: Column) -> Column:
+        """For each family, the log-odds that a paragraph of these words states it."""
+        # Spark searches a map from end to end, so the weights are dealt into many tiny ones.
+        buckets = [{} for _ in range(len(self.weights) + 1)]
+        for gram, row in self.weights.items():
+            buckets[zlib.crc32(gram.encode()) % len(buckets)][gram] = row
+        keys = constant(list(map(list, buckets)), "array<array<string>>")
+        table = constant(buckets, "array<map<string, array<double>>>")
+        known = F.filter(_grams(words), lambda gram: F.array_contains(keys[F.crc32(gram) % len(buckets)], gram))
+
+        def add(total: Column, gram: Column) -> Column:
+            return F.zip_with(total, table[F.crc32(gram) % len(buckets)][gram], lambda a, b: a + b)
+
+        return F.aggregate(F.array_distinct(known), constant(self.intercepts, "array<double>"), add)
+
+    def scan(self, docs: DataFrame, min_probability: float = 0.5, min_similarity: float = 0.7) -> DataFrame:
+        """``doc_id, license, licenses, unknown_probability, findings`` for every row of ``doc_id`` and ``text``.
+
+        ``findings`` has each family that reaches ``min_probability`` in a paragraph, with the paragraph's number from
+        0. Its ``similarity`` is 1 if the paragraph states it by name, and otherwise that to its closest wording; from
+        ``min_similarity`` on it is ``confirmed``. ``licenses`` are the confirmed families, where a reservation of rights
+        counts only if nothing is granted. ``license`` is the one that the text states first, or ``unknown``.
+        ``unknown_probability`` is what the likeliest family of any paragraph lacks of 1.
+
+        Every paragraph of a text of any length is judged, and a null or empty text has no findings. Each row is judged
+        by its own text alone, even if its id is null or repeated. Other columns are ignored, and no rows give no rows.
+        """
+
+        def judge(words: Column, number: Column) -> Column:
+            def with_findings(chances: Column) -> Column:
+                findings = self._findings(words, number, chances, min_probability, min_similarity)
+                highest = F.array_max(chances)
+                return F.struct(highest.alias("highest"), F.when(highest >= min_probability, findings).alias("found"))
+
+            return once(F.transform(self.log_odds(words), lambda odds: 1 / (1 + F.exp(-odds))), with_findings)
+
+        paragraphs = F.split(whole_text(F.col("text")), PARAGRAPH_END)
+        judged = F.transform(paragraphs, lambda text, number: once(words_of(text), lambda words: judge(words, number)))
+        rows = computed_once(docs.select("doc_id", "text"), "judged", judged).selectExpr(
+            "doc_id", "1 - array_max(judged.highest) unknown_probability", "flatten(array_compact(judged.found)) findings"
         )
-
-
-def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[tuple[str, str]] | None = None,
-    min_probability: float = 0.5,
-    min_similarity: float = 0.7,
-    max_background: int = 2_000,
-) -> DataFrame:
-    """``doc_id, license, licenses, findings`` for every row of ``doc_id`` and ``text``.
-
-    ``templates`` pairs families with notices, by default those of ``license_notices``. The classifier learns from
-    them, and learns the unknown class also from at most ``max_background`` distinct paragraphs of the corpus. It then
-    judges every paragraph. ``findings`` lists those that it gives a family: their number from 0, the calibrated
-    probability, the largest share of one of that family's templates that they contain, and whether both reach their
-    minimum. ``licenses`` are the families so confirmed, and ``license`` is the most probable one, of equals the first
-    in the alphabet, or ``unknown``.
-
-    A null or empty text has no findings. Each row is judged by its own text, even if its id is null or repeated.
-    Other columns are ignored.
+        rows = computed_once(rows, "confirmed", F.expr("array_distinct(filter(findings, one -> one.confirmed).family)"))
+        stated = F.expr(f"IF(size(confirmed) > 1, array_remove(confirmed, '{PROPRIETARY}'), confirmed)")
+        first = F.coalesce(F.get(stated, 0), F.lit(UNKNOWN)).alias("license")
+        return rows.select("doc_id", first, F.sort_array(stated).alias("licenses"), "unknown_probability", "findings")
+
+    def _findings(
+        self, words: Column, number: Column, chances: Column, min_probability: float, min_similarity: float
+    ) -> Column:
+        """One paragraph's findings: those that it states by name in that order, after any others."""
+        names = F.lit(list(self.families))
+        predicted = F.filter(names, lambda _, at: chances[at] >= min_probability)
+
+        def compared(stated: Column) -> Column:
+            def finding(family: Column) -> Column:
+                fields = (number.alias("paragraph"), family.alias("family"))
+                fields += (chances[F.array_position(names, family) - 1].alias("probability"),)
+                worded = wording_similarity(words, family, self.families)
+                return once(
+                    F.when(F.array_contains(stated, family), 1.0).otherwise(worded),
+                    lambda share: F.struct(*fields, share.alias("similarity"), (share >= min_similarity).alias("confirmed")),
+                )
+
+            return F.transform(F.concat(F.array_except(predicted, stated), F.array_intersect(stated, predicted)), finding)
+
+        return once(stated_families(words, self.families), compared)
+
+
+def fit_licenses(
+    spark: SparkSession, families: Mapping[str, Family] = FAMILIES, labelled: DataFrame | None = None
+) -> LicenseModel:
+    """Learn from the built-in ``examples`` of the families, and from any further ``labelled`` ones.
+
+    These have a paragraph's ``text`` and the array of ``families`` that it states. A first fit goes without a fifth of
+    the phrases and of the labelled texts. How far its log-odds hold on those calibrates the fit on all (Platt 1999).
     """
-    catalogue = Catalogue(templates or notices())
-    paragraphs = checkpoint(catalogue.paragraphs(docs))
-    classifier = fit_classifier(catalogue, paragraphs, min_similarity, max_background)
-
-    scored = computed_once(paragraphs, "logits", classifier.logits(F.col("features")))
-    scored = _with_odds(scored, F.lit(classifier.sharpness), F.lit(classifier.unknown_shift))
-    named = scored.withColumn("label", F.expr("int(array_position(odds, array_max(odds))) - 1")).where("label > 0")
-    findings = named.select(
-        "row",
-        "paragraph",
-        F.lit(catalogue.families)[F.col("label")].alias("family"),
-        F.expr("odds[label] / total_odds").alias("probability"),
-        catalogue.similarity(F.col("features"), F.col("label")).alias("similarity"),
-    ).withColumn("confirmed", (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity))
-    by_row = findings.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(*findings.columns[1:]))).alias("found"))
-
-    rows = docs.select(row_key().alias("row")).join(by_row, "row", "left")
-    rows = rows.selectExpr("row.doc_id", "coalesce(found, array()) findings")
-    confirmed = F.filter("findings", lambda finding: finding.confirmed)
-    best = F.array_min(F.transform(confirmed, lambda one: F.struct(-one.probability, one.family.alias("family"))))
-    return rows.select(
-        "doc_id",
-        F.coalesce(best["family"], F.lit(UNKNOWN)).alias("license"),
-        F.sort_array(F.array_distinct(confirmed["family"])).alias("licenses"),
-        "findings",
-    )
-
-
-def fit_classifier(
-    catalogue: Catalogue, paragraphs: DataFrame, min_similarity: float, max_background: int
-) -> Classifier:
-    """Fit with an L1 penalty, which leaves most weights at zero, and calibrate on examples kept from the fit."""
-    spark = paragraphs.sparkSession
-    drawn = paragraphs.select("features").distinct().orderBy(F.xxhash64("features")).limit(max_background)
-    labels = F.sequence(F.lit(1), F.lit(len(catalogue.families) - 1))
-    closest = F.array_max(F.transform(labels, lambda label: catalogue.similarity(F.col("features"), label)))
-    # The corpus has no labels. A paragraph that is nowhere near any template is taken as an example of no licence.
-    background = drawn.where(closest < min_similarity / 2).select(
-        F.lit(0).alias("label"), "features", F.pmod(F.hash("features"), F.lit(VARIANTS)).alias("variant")
-    )
-    examples = _variants(spark, catalogue).unionByName(background)
-    examples = checkpoint(examples.repartition(1).sortWithinPartitions(*examples.columns))
-    is_held_out = F.col("variant") >= VARIANTS - HELD_OUT_VARIANTS
-
-    numbers = [str(number) for number in range(len(catalogue.vocabulary))]
-    vectorizer = CountVectorizerModel.from_vocabulary(numbers, "terms", "features", binary=True)
-    training = examples.where(~is_held_out).selectExpr("label", "cast(features AS array<string>) terms")
-    regression = LogisticRegression(
-        family="multinomial", regParam=2e-4, elasticNetParam=0.5, standardization=False, tol=1e-4, maxIter=1_000
-    )
-    model = regression.fit(vectorizer.transform(training))
-    weights = [row if any(row) else None for row in model.coefficientMatrix.toArray().T.round(4).tolist()]
-    return _calibrated(Classifier(model.interceptVector.toArray().tolist(), weights), examples.where(is_held_out))
-
-
-def _grams(text: str) -> set[tuple[str, ...]]:
-    words = re.findall(WORD, text.lower().replace("licenc", "licens"))
-    telling = {word for word in words if len(word) > 1 and not word.isdigit()} - FUNCTION_WORDS
-    return {gram for gram in (*zip(words), *zip(words, words[1:])) if telling.intersection(gram)}
-
-
-def _variants(spark: SparkSession, catalogue: Catalogue) -> DataFrame:
-    """Each template whole as variant 0, and several times with some features missing, as in a reworded notice."""
-    templates = constant(catalogue.templates, "array<struct<label: int, features: array<int>>>")
-    kept = f"variant = 0 OR pmod(xxhash64(features, variant, feature), 100) >= {DROPPED_PERCENT}"
-    return (
-        spark.range(VARIANTS)
-        .select(F.col("id").cast("int").alias("variant"), F.inline(templates))
-        .selectExpr("label", f"filter(features, feature -> {kept}) features", "variant")
-    )
-
-
-def _calibrated(classifier: Classifier, held_out: DataFrame) -> Classifier:
-    """Choose the sharpness of all logits, and the shift of the unknown one, that give the lowest held-out log loss."""
-    trials = computed_once(held_out, "logits", classifier.logits(F.col("features")))
-    trials = trials.withColumn("sharpness", F.explode(F.lit(list(SHARPNESS_GRID))))
-    trials = trials.withColumn("shift", F.explode(F.lit(list(UNKNOWN_SHIFT_GRID))))
-    losses = _with_odds(trials, F.col("sharpness"), F.col("shift")).groupBy("sharpness", "shift")
-    losses = losses.agg(F.expr("avg(ln(total_odds) - ln(odds[label])) loss"))
-    best = losses.orderBy("loss", "sharpness", "shift").first()
-    return replace(classifier, sharpness=best.sharpness, unknown_shift=best.shift)
-
-
-def _with_odds(scored: DataFrame, sharpness: Column, unknown_shift: Column) -> DataFrame:
-    """Add the ``odds`` of each class, which are its probability times ``total_odds``."""
-    shifted = F.transform("logits", lambda logit, label: sharpness * logit + unknown_shift * (label == 0).cast("int"))
-    scored = computed_once(scored, "shifted", shifted)
-    odds = F.transform("shifted", lambda logit: F.exp(F.greatest(logit - F.array_max("shifted"), F.lit(-700.0))))
-    scored = computed_once(scored, "odds", odds)
-    return scored.withColumn("total_odds", F.aggregate("odds", F.lit(0.0), lambda total, one: total + one))
+    paragraphs = local_table(spark, examples(families), EXAMPLES).coalesce(1)
+    if labelled is not None:
+        paragraphs = paragraphs.union(labelled.selectExpr("text", "families", "crc32(text) % 5 = 0").dropna())
+    paragraphs = checkpoint(computed_once(paragraphs, "words", words_of(F.col("text"))))
+    fits = (lambda: _fit(paragraphs.where("NOT held_out"), families), lambda: _fit(paragraphs, families))
+    trial, model = side_by_side(spark, fits)
+
+    scored = paragraphs.where("held_out").select("families", F.posexplode(trial.log_odds(F.col("words"))))
+    label = F.array_contains("families", F.lit(list(families))[F.col("pos")]).cast("double").alias("label")
+    scored = checkpoint(scored.select(label, array_to_vector(F.array("col")).alias("features")))
+    if scored.select("label").distinct().count() < 2:
+        return model
+    calibration = LogisticRegression(regParam=PENALTY).fit(scored)
+    slope, shift = float(calibration.coefficients[0]), calibration.intercept
+    weights = {gram: [round(slope * weight, 3) for weight in row] for gram, row in model.weights.items()}
+    return LicenseModel(families, [slope * intercept + shift for intercept in model.intercepts], weights)
+
+
+def _grams(words: Column) -> Column:
+    return F.concat(words, shingles_of(words, 2))
+
+
+def _fit(paragraphs: DataFrame, families: Mapping[str, Family]) -> LicenseModel:
+    """One regression over all pairs of paragraph and family, with each n-gram once shared and once the family's own."""
+    names = list(families)
+    last_words = [[plain_words(name.removesuffix(" License"))[-1] for name in one.names] for one in families.values()]
+    pairs = computed_once(paragraphs, "grams", F.array_distinct(_grams(F.col("words"))))
+    pairs = pairs.select("*", F.posexplode(F.lit(names)).alias("number", "family"))
+    # Most pairs have nothing to do with each other. A share of those stands for them all.
+    is_stated = F.array_contains("families", F.col("family"))
+    is_telling = is_stated | F.arrays_overlap("words", constant(last_words, "array<array<string>>")[F.col("number")])
+    pairs = pairs.where(is_telling | (F.pmod(F.xxhash64("text", "family"), F.lit(UNRELATED_PAIRS)) == 0))
+    terms = F.expr("concat(transform(grams, gram -> ':' || gram), transform(grams, gram -> number || ':' || gram))")
+    weight = F.when(is_telling, 1).otherwise(UNRELATED_PAIRS)
+    pairs = checkpoint(pairs.select(is_stated.cast("double"), weight, terms).toDF("label", "weight", "terms"))
+
+    # An n-gram gets a weight of a family's own only if it occurs with that family.
+    counter = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=MAX_FEATURES)
+    vocabulary = counter.fit(pairs.selectExpr("filter(terms, term -> label = 1 OR startswith(term, ':')) terms"))
+    regression = LogisticRegression(regParam=PENALTY, standardization=False, maxIter=MAX_PASSES, weightCol="weight")
+    fitted = regression.setTol(TOLERANCE).fit(checkpoint(vocabulary.transform(pairs).withMetadata("features", {})))
+
+    weights = defaultdict(lambda: [0.0] * len(names))
+    for term, weight in sorted(zip(vocabulary.vocabulary, fitted.coefficients.toArray().tolist())):
+        number, _, gram = term.partition(":")
+        for at in [int(number)] if number else range(len(names)):
+            weights[gram][at] += weight
+    return LicenseModel(families, [fitted.intercept] * len(names), dict(weights))

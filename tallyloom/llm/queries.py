@@ -14,7 +14,7 @@ from tallyloom.llm import archive, bpe, jaccard, sharding, whitening
 from tallyloom.llm.cross_entropy import cross_entropy_difference
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.language import fit_languages
-from tallyloom.llm.licenses import scan_licenses
+from tallyloom.llm.licenses import fit_licenses
 from tallyloom.llm.prefix_trie import build_prefix_trie
 from tallyloom.llm.quality import judge_quality
 from tallyloom.llm.token_counts import count_tokens
@@ -93,13 +93,14 @@ def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licence families that each document states."""
-    return scan_licenses(_texts(spark, folder)).selectExpr(
+    return fit_licenses(spark).scan(_texts(spark, folder)).selectExpr(
         "doc_id",
         "license",
         "array_join(licenses, ',') licenses",
         "array_max(filter(findings, finding -> finding.confirmed).probability) probability",
         "bigint(size(filter(findings, finding -> finding.confirmed))) n_confirmed",
         "bigint(size(filter(findings, finding -> NOT finding.confirmed))) n_unconfirmed",
+        "unknown_probability",
     )
 
 

@@ -1,10 +1,16 @@
+"""The notices here are made up for the tests, apart from the standard sentences of public licences in them."""
+
+import numpy as np
 import pytest
 
-from tallyloom.llm.licenses import scan_licenses
+from tallyloom.llm.license_notices import Family, examples
+from tallyloom.llm.license_templates import plain_words
+from tallyloom.llm.licenses import LicenseModel, fit_licenses
+from tests.llm import plain
 from tests.llm.samples import DOCS, ODD_TEXTS, docs_of, prose, with_clashes
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
-# Notices made up for the test. None is word for word among the templates.
+# None of these is word for word among the training examples.
 REWORDED = {
     "Our widget is licensed under the MIT license, see the file COPYING.": "MIT",
     "Copyright 2031 Acme. All rights reserved. Licensed under the Apache Licence, Version 2.0.": "Apache",
@@ -20,15 +26,40 @@ REWORDED = {
     "The report is released under CC BY-ND 4.0.": "CC-BY-ND",
     "I declare that this work is dedicated to the public domain.": "public-domain",
     "© 2031 Acme Ltd. All Rights Reserved.": "proprietary",
-    "Licensed under the Zorblax Community License.": "unknown",
-    "My driving license expired while I was at MIT.": "unknown",
-    "The Apache helicopter was shown to the general public.": "unknown",
-    "Rights of way are reserved for walkers.": "unknown",
+    "# SPDX-License-Identifier: ISC": "ISC",
+    "/* SPDX-License-Identifier: EPL-2.0 */": "EPL",
+    "// SPDX-License-Identifier: MIT OR GPL-3.0": "GPL,MIT",
+    "Acme Tools is dual-licensed under either the Apache License 2.0 or the MIT license.": "Apache,MIT",
+    "Distributed under the Boost Software License, Version 1.0. (See accompanying file.)": "Boost",
+    '{"name": "widget", "license": "Apache-2.0"}': "Apache",
+    "The parser is made available under the 3-clause BSD license.": "BSD",
+    "Articles are published under a Creative Commons Attribution-Share Alike 3.0 licence.": "CC-BY-SA",
+    "Copyright (c) The Regents of Nowhere.\nAll rights reserved.\n\nRedistribution and use in source and binary forms,"
+    " with or without\nmodification, are permitted provided that the following conditions\nare met:": "BSD",
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nIf your program is a subroutine library, you may consider it"
+    " more useful to permit linking. If this is what you want to do, use the GNU Lesser General\nPublic License instead"
+    " of this License.": "GPL",
+    "Licensed under the Zorblax Community License.": "",
+    "SPDX-License-Identifier: OSL-3.0": "",
+    "The firmware is not licensed under the MIT License.": "",
+    "Acme was never released under the GPL.": "",
+    "The Apache License is longer than the BSD license.": "",
+    "My driving license expired while I was at MIT.": "",
+    "The Apache helicopter was shown to the general public.": "",
+    "Rights of way are reserved for walkers.": "",
 }
 
 
 @pytest.fixture(scope="module")
-def scanned(spark):
+def model(spark, tmp_path_factory):
+    fitted, path = fit_licenses(spark), str(tmp_path_factory.mktemp("licences") / "model.json")
+    fitted.save(spark, path)
+    assert LicenseModel.load(spark, path) == fitted
+    return fitted
+
+
+@pytest.fixture(scope="module")
+def scanned(spark, model):
     texts = [
         *(f"{prose(seed, 40)}.\n{notice}" for seed, notice in enumerate(REWORDED)),
         f"{prose(0, 150_000)}. Released under the MIT License. {prose(1, 500)}",
@@ -36,22 +67,24 @@ def scanned(spark):
         *ODD_TEXTS,
     ]
     rows = [*enumerate(texts), (None, "All rights reserved."), (-1, "License: MIT"), (-1, "License: MIT"), (-1, "no")]
-    found = scan_licenses(with_clashes(table(spark, rows, DOCS), "row", "license", "label", "features")).collect()
-    assert len(found) == len(rows)
+    result = model.scan(with_clashes(table(spark, rows, DOCS), "judged", "license", "confirmed", "findings"))
+    found = result.collect()
+    assert len(found) == len(rows) and "Exchange" not in plan_of(result)
     return lambda doc_id: [row for row in found if row.doc_id == doc_id]
 
 
-def test_reworded_notices_get_their_family_and_look_alikes_do_not(scanned):
-    assert {notice: scanned(number)[0].license for number, notice in enumerate(REWORDED)} == REWORDED
+def test_reworded_notices_get_their_families_and_denials_and_look_alikes_none(scanned):
+    assert not REWORDED.keys() & {example.text for example in examples()}
+    assert {notice: ",".join(scanned(number)[0].licenses) for number, notice in enumerate(REWORDED)} == REWORDED
 
 
 def test_a_notice_is_found_deep_inside_a_long_paragraph(scanned):
     assert scanned(len(REWORDED))[0].licenses == ["MIT"]
 
 
-def test_each_paragraph_is_a_finding_of_its_own(scanned):
+def test_each_paragraph_is_a_finding_of_its_own_and_the_first_one_leads(scanned):
     (row,) = scanned(len(REWORDED) + 1)
-    assert row.licenses == ["CC-BY-NC", "MIT"]
+    assert (row.license, row.licenses) == ("MIT", ["CC-BY-NC", "MIT"])
     assert [(one.paragraph, one.family, one.similarity) for one in row.findings] == [
         (0, "MIT", 1),
         (2, "CC-BY-NC", 1),
@@ -62,15 +95,33 @@ def test_each_paragraph_is_a_finding_of_its_own(scanned):
 
 def test_odd_and_repeated_rows(scanned):
     for number in range(len(ODD_TEXTS)):
-        assert scanned(len(REWORDED) + 2 + number)[0][1:] == ("unknown", [], [])
+        (row,) = scanned(len(REWORDED) + 2 + number)
+        assert (row.license, row.licenses, row.findings) == ("unknown", [], []) and row.unknown_probability > 0.9
     assert [row.license for row in scanned(None)] == ["proprietary"]
     assert sorted(row.license for row in scanned(-1)) == ["MIT", "MIT", "unknown"]
 
 
-def test_own_templates_and_a_prediction_that_no_template_confirms(spark):
+def test_probabilities_and_similarities_equal_those_of_plain_python(spark, model):
+    wording = model.families["MIT"].wordings[0].split()
+    texts = [" ".join([*wording[:14], prose(0, gap), *wording[14:]]) for gap in (0, 1, 100)] + [" ".join(wording[::-1])]
+    for text, row in zip(texts, sorted(model.scan(docs_of(spark, texts), min_probability=0).collect())):
+        words = plain_words(text)
+        grams, shingles = {*words, *map(" ".join, plain.runs(words, 2))}, plain.runs(words, 3)
+        odds = np.sum([model.intercepts, *(model.weights[gram] for gram in grams & model.weights.keys())], axis=0)
+        assert [one.probability for one in row.findings] == pytest.approx(1 / (1 + np.exp(-odds)))
+        for one in row.findings:
+            wanted = [set(plain.runs(plain_words(own), 3)) for own in model.families[one.family].wordings]
+            windows = ((own, shingles[at : at + 2 * len(own)]) for own in wanted for at in range(len(shingles)))
+            assert one.similarity == max((len(own.intersection(seen)) / len(own) for own, seen in windows), default=0)
+        assert row.licenses == ["MIT"] * (row.doc_id < 2)
+
+
+def test_own_families_and_a_prediction_that_no_template_confirms(spark):
     # Two made-up licences.
-    templates = [("tea", "buy the author green tea whenever you meet"), ("cake", "bake one lemon cake per copy")]
-    found = scan_licenses(docs_of(spark, ["Buy the author green tea whenever you meet!", "bake one lemon"]), templates)
+    wordings = {"tea": "buy the author green tea whenever you meet", "cake": "bake one lemon cake per copy"}
+    labelled = table(spark, [("bake one lemon", ["cake"]), (None, [])], "text string, families array<string>")
+    own = fit_licenses(spark, {name: Family(wordings=(text,)) for name, text in wordings.items()}, labelled)
+    found = own.scan(docs_of(spark, ["Buy the author green tea whenever you meet!", "bake one lemon"]))
     verdicts = rows_of(found.selectExpr("doc_id", "license", "findings.family", "findings.confirmed"))
     assert verdicts == [(0, "tea", ["tea"], [True]), (1, "unknown", ["cake"], [False])]
-    assert scan_licenses(docs_of(spark, []), templates).collect() == []
+    assert own.scan(docs_of(spark, [])).collect() == []
