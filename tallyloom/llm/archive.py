@@ -31,7 +31,7 @@ def archive_pages(
     the others revisit it. A record's id holds its page's id; see ``page_of``.
 
     A null ``html`` is empty, a null ``url`` is ``about:blank``, and a null id ranks below all others. Repeated rows
-    give repeated records. Other columns are ignored.
+    give repeated records. Other columns are ignored. Long pages are stored whole, and an empty table adds no record.
     """
     pages = pages.select("page_id", "url", whole_text(F.col("html")).cast("binary").alias("payload"))
     described = pages.select(

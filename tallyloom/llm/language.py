@@ -30,7 +30,6 @@ MAX_WEIGHTS = 1 << 26
 HASH_BITS = 22
 WINDOW_CHARS = 1 << 18
 TRAINING_BATCH = 128
-LANDMARK_CHARS = 20_000
 
 
 @dataclass(frozen=True)
@@ -72,12 +71,19 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, rows_per_language: int = 1_000, n_landmarks: int = 512, max_length: int = 4, ridge: float = 0.1
+    docs: DataFrame,
+    rows_per_language: int = 1_000,
+    n_landmarks: int = 512,
+    max_length: int = 4,
+    ridge: float = 0.1,
+    landmark_chars: int = 20_000,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
     The fit uses a sample of at most ``rows_per_language`` distinct texts of each language, drawn by a hash of the
     text, so neither copies nor partitioning affect it. Each language supplies an equal share of the landmarks.
+    Texts of over ``landmark_chars`` characters are learned from whole like any other, but become landmarks only where
+    shorter ones run out, since they would enlarge the model and resemble everything. An empty table teaches nothing.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text(F.col("text")).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -85,8 +91,7 @@ def fit_languages(
     if not languages:
         return LanguageModel([], max_length, np.zeros(0, np.int32), np.zeros((0, 0), np.float32))
 
-    # Very long texts come last, since they would enlarge the model and resemble everything.
-    order = F.struct(F.greatest(F.length("text"), F.lit(LANDMARK_CHARS)).alias("length"), "draw")
+    order = F.struct(F.greatest(F.length("text"), F.lit(landmark_chars)).alias("length"), "draw")
     chosen = _up_to_nth(sample, sample, order, max(1, n_landmarks // len(languages)))
     grams = per_text(F.col("text"), "grams array<int>", lambda: lambda texts: [_spectra(texts.to_pylist(), max_length)])
     fetched = chosen.select("lang", "draw", grams["grams"].alias("grams")).toArrow()

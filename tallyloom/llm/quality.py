@@ -71,7 +71,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     the first rule broken.
 
     A null or empty text has zero counts, no ratio, and is too short. Rows are judged on their own, so repeated rows
-    stay repeated. Other columns pass through, except that those named like a measure are replaced.
+    stay repeated. Other columns pass through, except that those named like a measure are replaced. A long text is
+    compressed whole, and an empty table gives no rows.
     """
     return with_fields(docs, quality_of(F.col("text"), rules), MEASURES)
 
