@@ -5,7 +5,8 @@ them are ruled out by bounds that follow from the sets' sizes:
 
 1. A column with one entry adds to no overlap. A row left with less than the threshold share of its size has no link.
 2. Twins, rows of equal size with equal remaining columns, have the same overlap with every row and become one row.
-3. Similar rows are packed into blocks of bounded size, so a large group of near copies spans many blocks.
+3. Similar rows are packed into blocks of bounded size, so a large group of near copies spans many blocks. So are
+   rows that mix the same few passages in many ways, whose pairs then cost one product per block and not one each.
 4. Linked rows share several columns of their prefixes, which are their rarest columns. A first product counts those
    for pairs of blocks, and only blocks with enough of them and with compatible sizes are multiplied in full. That
    yields link counts and a spanning forest, never the pairs themselves.
@@ -17,7 +18,7 @@ Shingles are compared by 64-bit hashes.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import starmap
+from itertools import batched, chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ from tallyloom.parallel.workspace import checkpoint
 BLOCK_ROWS = 1_024
 BLOCK_CELLS = 1 << 22
 CROWD_BLOCKS = 8
+# Runs of rows are pooled if each of their columns is in so many of them on average.
+POOLED_REUSE = 4
 SKETCH_COLUMNS = 4
 BATCH_BYTES = 4 << 20
 
@@ -185,7 +188,7 @@ def _blocks(classes: DataFrame) -> DataFrame:
     schema = _arrow_schema(BLOCKS)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(starmap(_block, _similar_runs(_records(batches))), schema)
+        return _batched(starmap(_block, _pooled(_similar_runs(_records(batches)))), schema)
 
     order = ["crowd", F.substring("columns", 1, 8 * SKETCH_COLUMNS), "twins"]
     blocks = classes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, BLOCKS)
@@ -211,6 +214,29 @@ def _similar_runs(classes: Iterable[dict]) -> Iterator[tuple[list[dict], bool]]:
         yield run, False
 
 
+def _pooled(runs: Iterable[tuple[list[dict], bool]]) -> Iterator[tuple[list[dict], bool]]:
+    """The same runs, but with consecutive ones filled into common blocks where they draw on the same few columns."""
+
+    def repacked(held: list[list[dict]]) -> Iterator[tuple[list[dict], bool]]:
+        columns = [sorted_distinct(np.frombuffer(b"".join(row["columns"] for row in run), np.uint64)) for run in held]
+        width = len(sorted_distinct(np.concatenate(columns))) if held else 1
+        if sum(map(len, columns)) >= POOLED_REUSE * width:
+            held = map(list, batched(chain.from_iterable(held), max(1, BLOCK_CELLS // width)))
+        return ((run, False) for run in held)
+
+    held, n_rows, n_bytes = [], 0, 0
+    for run, is_full in runs:
+        if is_full:
+            yield run, is_full
+            continue
+        if held and (n_rows + len(run) > BLOCK_ROWS or n_bytes > BATCH_BYTES or run[0]["crowd"] != held[0][0]["crowd"]):
+            yield from repacked(held)
+            held, n_rows, n_bytes = [], 0, 0
+        held.append(run)
+        n_rows, n_bytes = n_rows + len(run), n_bytes + sum(len(row["columns"]) for row in run)
+    yield from repacked(held)
+
+
 def _block(run: list[dict], is_full: bool) -> list:
     matrix = Incidence.of([np.frombuffer(row["columns"], np.uint64) for row in run])
     prefix = sorted_distinct(np.frombuffer(b"".join(row["prefix"] for row in run), np.int64))

@@ -60,6 +60,20 @@ def test_a_crowd_of_near_copies_costs_tiles_in_proportion_to_its_size(spark, mon
     assert sum(n_tiles) < 10 * 300
 
 
+def test_texts_that_mix_the_same_paragraphs_share_their_blocks(spark, monkeypatch):
+    def counting(blocks, tiles, min_percent):
+        n_tiles.append(tiles.count())
+        return multiply(blocks, tiles, min_percent)
+
+    n_tiles, multiply, draw = [], jaccard._multiply, random.Random(0)
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    variants = [[prose(100 * place + number, 25) for number in range(20)] for place in range(5)]
+    rows = [(number, " ".join(map(draw.choice, variants))) for number in range(1_200)]
+    expected = plain.jaccard_groups(rows, 3, 60)
+    assert rows_of(jaccard.jaccard_join(table(spark, rows, DOCS), 3, 60)) == expected
+    assert sum(n_tiles) < 20 and any(n_links for *_, n_links in expected)
+
+
 def test_only_blocks_of_one_crowd_are_spared_each_other(spark):
     crowds = [None, 7, 7, 5, None]
     blocks = table(spark, enumerate(crowds), "block bigint, crowd bigint")
