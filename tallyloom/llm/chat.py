@@ -43,8 +43,8 @@ def format_chats(
     concatenated by ascending ``part``. No turn is ever cut, so one that exceeds ``max_bytes`` is a part of its own.
 
     Turns are ordered by number, nulls last, and then by role and text. A repeated row is a repeated turn, and the rows
-    without a ``conv_id`` form one conversation. Columns that its layout does not read are ignored, whatever their names.
-    An empty table gives no rows.
+    without a ``conv_id`` form one conversation. Columns that a record's layout does not read are ignored, whatever
+    their names. An empty table gives no rows.
     """
     turns = canonical_turns(records, layouts, strict)
     long = _long_conversations(turns, max_turns, max_bytes)

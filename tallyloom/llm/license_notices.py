@@ -1,4 +1,4 @@
-"""What is known about licences: their names, their standard wording, and how people state, deny or merely mention them."""
+"""The names and standard wording of licences, and how people state, deny or merely mention them."""
 
 import random
 import zlib
@@ -24,7 +24,7 @@ class Example(NamedTuple):
     held_out: bool
 
 
-# The usual names and SPDX identifiers of public licences, and distinctive sentences of their texts. Numbers are ignored.
+# Names and SPDX identifiers of public licences, and distinctive sentences of their texts. Numbers are ignored.
 FAMILIES = {
     "MIT": Family(
         ("MIT", "Expat"),
@@ -165,7 +165,8 @@ DENIALS_AND_MENTIONS = (
 COMPANIONS = (
     "Copyright (c) the authors and contributors.",
     '(the "License"); you may not use this file except in compliance with the License.',
-    "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+    "version.",
     "You may obtain a copy of the License at http://www.example.org/licenses/",
     "If a copy of the license was not distributed with this file, You can obtain one online.",
     "See the NOTICE file distributed with this work for additional information regarding copyright ownership.",

@@ -58,7 +58,7 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def stated_families(words: Column, families: Mapping[str, Family]) -> Column:
     """The families that a paragraph states by name and does not deny, in the order in which it names them."""
-    family_of = {" ".join(plain_words(name)) + " ": family for family, known in families.items() for name in known.names}
+    family_of = {" ".join(plain_words(name)) + " ": family for family, one in families.items() for name in one.names}
     name = f"(?:{'|'.join(sorted(family_of, key=len, reverse=True)) or '(?!)'})"
     names = f"(?:{FILLER}){{0,8}}?{name}(?:{name}|{FILLER}){{0,24}}"
     forms = (
@@ -88,7 +88,7 @@ def wording_similarity(words: Column, family: Column, families: Mapping[str, Fam
         return F.array_max(F.transform(shingles, in_window)) / F.size(wording)
 
     own = constant(wordings, "map<string, array<array<string>>>")[family]
-    shares = once(shingles_of(words, SHINGLE_WORDS), lambda shingles: F.transform(own, lambda one: share(shingles, one)))
+    shares = once(shingles_of(words, SHINGLE_WORDS), lambda found: F.transform(own, lambda one: share(found, one)))
     return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 

@@ -1,4 +1,4 @@
-"""Licence scans: a logistic regression names the families that each paragraph states, and a template has to confirm them.
+"""Licence scans: a logistic regression names the families that each paragraph states, and templates confirm them.
 
 Each family has a model of its own over the paragraph's words and word pairs, so a paragraph may state several; one
 that states none is of the unknown class. The models share a part of their weights, through which a way of granting or
@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.frames import constant, whole_text
 from tallyloom.llm.license_notices import FAMILIES, PROPRIETARY, UNKNOWN, Family, examples
-from tallyloom.llm.license_templates import once, plain_words, shingles_of, stated_families, wording_similarity, words_of
+from tallyloom.llm.license_templates import (
+    once,
+    plain_words,
+    shingles_of,
+    stated_families,
+    wording_similarity,
+    words_of,
+)
 from tallyloom.parallel.generators import computed_once
 from tallyloom.parallel.small import local_table
 from tallyloom.parallel.threads import side_by_side
@@ -79,8 +86,8 @@ class LicenseModel:
 
         ``findings`` has each family that reaches ``min_probability`` in a paragraph, with the paragraph's number from
         0. Its ``similarity`` is 1 if the paragraph states it by name, and otherwise that to its closest wording; from
-        ``min_similarity`` on it is ``confirmed``. ``licenses`` are the confirmed families, where a reservation of rights
-        counts only if nothing is granted. ``license`` is the one that the text states first, or ``unknown``.
+        ``min_similarity`` on it is ``confirmed``. ``licenses`` are the confirmed families, where a reservation of
+        rights counts only if nothing is granted. ``license`` is the one that the text states first, or ``unknown``.
         ``unknown_probability`` is what the likeliest family of any paragraph lacks of 1.
 
         Every paragraph of a text of any length is judged, and a null or empty text has no findings. Each row is judged
@@ -98,7 +105,9 @@ class LicenseModel:
         paragraphs = F.split(whole_text(F.col("text")), PARAGRAPH_END)
         judged = F.transform(paragraphs, lambda text, number: once(words_of(text), lambda words: judge(words, number)))
         rows = computed_once(docs.select("doc_id", "text"), "judged", judged).selectExpr(
-            "doc_id", "1 - array_max(judged.highest) unknown_probability", "flatten(array_compact(judged.found)) findings"
+            "doc_id",
+            "1 - array_max(judged.highest) unknown_probability",
+            "flatten(array_compact(judged.found)) findings",
         )
         rows = computed_once(rows, "confirmed", F.expr("array_distinct(filter(findings, one -> one.confirmed).family)"))
         stated = F.expr(f"IF(size(confirmed) > 1, array_remove(confirmed, '{PROPRIETARY}'), confirmed)")
@@ -112,17 +121,24 @@ class LicenseModel:
         names = F.lit(list(self.families))
         predicted = F.filter(names, lambda _, at: chances[at] >= min_probability)
 
+        def finding(family: Column, similarity: Column) -> Column:
+            fields = {
+                "paragraph": number,
+                "family": family,
+                "probability": chances[F.array_position(names, family) - 1],
+                "similarity": similarity,
+                "confirmed": similarity >= min_similarity,
+            }
+            return F.struct(*(value.alias(name) for name, value in fields.items()))
+
         def compared(stated: Column) -> Column:
-            def finding(family: Column) -> Column:
-                fields = (number.alias("paragraph"), family.alias("family"))
-                fields += (chances[F.array_position(names, family) - 1].alias("probability"),)
-                worded = wording_similarity(words, family, self.families)
-                return once(
-                    F.when(F.array_contains(stated, family), 1.0).otherwise(worded),
-                    lambda share: F.struct(*fields, share.alias("similarity"), (share >= min_similarity).alias("confirmed")),
+            def similarity(family: Column) -> Column:
+                return F.when(F.array_contains(stated, family), 1.0).otherwise(
+                    wording_similarity(words, family, self.families)
                 )
 
-            return F.transform(F.concat(F.array_except(predicted, stated), F.array_intersect(stated, predicted)), finding)
+            in_order = F.concat(F.array_except(predicted, stated), F.array_intersect(stated, predicted))
+            return once(in_order, lambda found: F.zip_with(found, F.transform(found, similarity), finding))
 
         return once(stated_families(words, self.families), compared)
 

@@ -67,9 +67,9 @@ class Stripes:
         ``count(rows, *totals)`` gives a stripe's distinct 64-bit hashes in ascending order, and a matrix with a row of
         counts for each. The totals come back in the same layout, flattened.
 
-        A hash travels as its last six bytes and the rise of its first two over those of the hash before, which is mostly
-        0. Unless totals have to be ``exact``, only its last four bytes do; it then shares its total with another in
-        about one case of 4,000.
+        A hash travels as its last six bytes and the rise of its first two over those of the hash before, which is
+        mostly 0. Unless totals have to be ``exact``, only its last four bytes do; it then shares its total with another
+        in about one case of 4,000.
         """
         n_shards, key_bytes = self.count, 6 if exact else 4
 

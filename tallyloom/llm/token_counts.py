@@ -93,8 +93,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_folder: str) -> Dat
 
     misses, wanted = texts.select("content_digest", "content").dropDuplicates(["content_digest"]), None
     if list_names(spark, partition):
-        # Digests are compared first, so that a few misses do not cost a shuffle of all texts, nor a small batch a shuffle
-        # of the whole cache.
+        # Digests are compared first, so that a few misses do not cost a shuffle of all texts, nor a small batch a
+        # shuffle of the whole cache.
         wanted = key_table(rows.select("content_digest").distinct())
         unknown = wanted.join(_stored(spark, partition, wanted), "content_digest", "anti")
         misses = misses.join(key_table(unknown), "content_digest", "semi")

@@ -56,7 +56,7 @@ class Whitening:
         return usable.withColumn("whitened", map_matrix(column, self.whiten))
 
     def deviation(self, vector: Column) -> Column:
-        """For whole numbers, the exact squared distance from the mean times ``n_vectors`` squared; null past 64 bits."""
+        """For whole numbers, the exact squared distance to the mean times ``n_vectors`` squared; null past 64 bits."""
         n_vectors = F.lit(self.n_vectors).cast("bigint")
         sums = constant([total if abs(total) < 2**63 else None for total in self.sums], "array<bigint>")
         gaps = F.zip_with(vector, sums, lambda value, total: F.try_subtract(F.try_multiply(n_vectors, value), total))

@@ -73,3 +73,11 @@ def test_the_loss_mask_covers_the_chosen_role(spark, run, stored):
     records = stored([(1, "Q", "A")], "conv_id bigint, prompt string, completion string")
     (row,) = spark.read.parquet(run("format-chats", records, "--loss-role", "user")).collect()
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["Q"]
+
+
+def test_shards_tries_and_whitened_vectors_are_written(spark, run, docs, stored):
+    assert column(spark, f"{run('shard', docs, '--shards', '2')}/shards", "shard") == [0, 0, 1, 1]
+    turns = stored([(1, 0, "user", "Hi"), (2, 0, "user", "Hi")], "conv_id bigint, turn int, role string, text string")
+    assert rows_of(spark.read.parquet(f"{run('prefix-trie', turns)}/endings")) == [(1, 1, [1, 2])]
+    vectors = stored([(1, [0.0, 3.0]), (2, [4.0, 3.0])], "doc_id bigint, embedding array<float>")
+    assert column(spark, run("whiten", vectors, "--components", "2"), "whitened") == [[-1], [1]]

@@ -36,9 +36,9 @@ REWORDED = {
     "Articles are published under a Creative Commons Attribution-Share Alike 3.0 licence.": "CC-BY-SA",
     "Copyright (c) The Regents of Nowhere.\nAll rights reserved.\n\nRedistribution and use in source and binary forms,"
     " with or without\nmodification, are permitted provided that the following conditions\nare met:": "BSD",
-    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nIf your program is a subroutine library, you may consider it"
-    " more useful to permit linking. If this is what you want to do, use the GNU Lesser General\nPublic License instead"
-    " of this License.": "GPL",
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nIf your program is a subroutine library, you may consider"
+    " it more useful to permit linking. If this is what you want to do, use the GNU Lesser General\nPublic License"
+    " instead of this License.": "GPL",
     "Licensed under the Zorblax Community License.": "",
     "SPDX-License-Identifier: OSL-3.0": "",
     "The firmware is not licensed under the MIT License.": "",

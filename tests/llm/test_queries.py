@@ -5,16 +5,17 @@ import hashlib
 import re
 import zlib
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tallyloom.llm import queries
+from tallyloom.llm import queries, queries_sql
 from tallyloom.llm.jaccard import jaccard_join
 from tallyloom.sources.tables import read_table, table_path
 from tests.llm import plain
-from tests.support import frame, rows_of
+from tests.support import assert_same_table, frame, rows_of
 
 
 def sha256(text):
@@ -171,3 +172,12 @@ def test_whitened_embeddings(spark, folder, read):
     np.testing.assert_allclose(found.explained[:4], variances[:-5:-1] / variances.sum(), rtol=1e-12)
     assert found.deviation[::4].tolist() == np.square(len(fitted) * whole - fitted.sum(axis=0)).sum(axis=1).tolist()
     assert set(found.n) == {len(fitted)} and found.identity_error.max() < 1e-12
+
+
+@pytest.mark.parametrize("name", ["balanced_shards", "shared_openings"])
+def test_query_returns_what_its_sql_states(spark, folder, name):
+    database = duckdb.connect()
+    for view in ("documents", "conversations"):
+        database.execute(f"CREATE VIEW {view} AS FROM '{table_path(folder, view)}'")
+    expected = database.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    assert_same_table(getattr(queries, name)(spark, folder).select(expected.column_names).toArrow(), expected)
