@@ -9,7 +9,8 @@ Every row has a dual weight in each model, and these stay in a table. A round is
 
 A few sums per model then give the best length of the step, the intercept, which is the multiplier of the rule that the
 weights add up to 0, and the duality gap, which proves how near the optimum a model is. Finished models leave the table.
-A round's work is the number of rows times the rows within their reach, and no task holds more than a cell.
+A round's work is the number of rows times the rows within their reach, and no task holds more than a cell. A mass of
+copies or near copies counts as a few rows.
 """
 
 import logging
@@ -23,6 +24,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +38,16 @@ from tallyloom.operators.neighbors.kdtree import KdTree
 from tallyloom.operators.neighbors.kernel_sums import kernel_with, squared_reach, weighted_kernels
 from tallyloom.operators.sampling import layout_sample
 from tallyloom.parallel.passes import add, columns_of, fold
-from tallyloom.parallel.workspace import checkpoint, checkpoint_counted, shuffle_width
+from tallyloom.parallel.workspace import checkpoint, shuffle_width
 
 log = logging.getLogger(__name__)
 
 NO_FOLD = -1
-TOLERANCE = 0.002
+TOLERANCE = 0.001
 MAX_INTERCEPT_DRIFT = 0.01
 MAX_ROUNDS = 500
+# Rows share a weight if they lie in a box across which the kernel falls by no more than this share.
+SAME_PLACE_EXPONENT = 1e-4
 
 CELL_ROWS = 16_384
 MIN_CELL_ROWS = 256
@@ -95,19 +99,18 @@ def solve_in_cells(
     """
     if not problems:
         return {}
-    copies = folded.groupBy("features", "label", "fold").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct, n_rows = checkpoint_counted(copies.select("id", "features", "label", "fold", "copies"))
-    tasks = shuffle_width(folded.sparkSession)
-    busy = min(folded.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_CELL_ROWS)
-    n_cells = min(EXACT.max_cells, max(busy, math.ceil(n_rows / CELL_ROWS)))
-    width = width_of(folded)
-    sample = to_matrix(layout_sample(distinct, n_rows, sample_size(4 * n_cells, width))["features"])
-    census = _Rows(None, None, *columns_of(distinct.groupBy("label", "fold").sum("copies").toArrow()))
-
-    courses = {
-        gamma: _Course.start(duels, [problem for problem in problems if problem.gamma == gamma], census, n_rows)
-        for gamma in {float(problem.gamma) for problem in problems}
-    }
+    gammas, width = sorted({float(problem.gamma) for problem in problems}), width_of(folded)
+    distinct, courses = checkpoint(_merge_copies(folded, gammas, width)), {}
+    counted = distinct.groupBy("gamma", "label", "fold").agg(F.sum("copies"), F.count("*")).toArrow()
+    for gamma in gammas:
+        _, labels, folds, copies, n_rows = columns_of(counted.filter(pc.field("gamma") == gamma))
+        own = [problem for problem in problems if problem.gamma == gamma]
+        courses[gamma] = _Course.start(duels, own, _Rows(None, None, labels, folds, copies), int(n_rows.sum()))
+
+    sizes, tasks = [course.n_rows for course in courses.values()], shuffle_width(folded.sparkSession)
+    busy = min(folded.sparkSession.sparkContext.defaultParallelism, max(sizes) // MIN_CELL_ROWS)
+    n_cells = min(EXACT.max_cells, max(busy, math.ceil(max(sizes) / CELL_ROWS)))
+    sample = to_matrix(layout_sample(distinct, sum(sizes), sample_size(4 * len(gammas) * n_cells, width))["features"])
     state, solutions = distinct, {}
     for number in count():
         rotation = random_rotation(width, number)
@@ -137,6 +140,15 @@ def solve_in_cells(
     return solutions
 
 
+def _merge_copies(folded: DataFrame, gammas: Sequence[float], width: int) -> DataFrame:
+    """For each ``gamma``, one row for all ``copies`` of a label and fold that its kernel cannot tell apart."""
+    per_unit = F.sqrt(F.col("gamma") * (width / SAME_PLACE_EXPONENT))
+    place = F.transform("features", lambda value: F.rint(value * per_unit))
+    groups = folded.withColumn("gamma", F.explode(F.lit(list(gammas)))).groupBy("gamma", place, "label", "fold")
+    merged = groups.agg(F.min(F.struct("id", "features")).alias("first"), F.count("*").alias("copies"))
+    return merged.select("gamma", "first.*", "label", "fold", "copies")
+
+
 class _Rows(NamedTuple):
     """Distinct rows. The last four fields go by row, problem and duel: ``sums`` are the kernel times the ``weights``,
     and ``step_sums`` the kernel times the proposed ``step``."""
@@ -325,9 +337,11 @@ def _room(points: np.ndarray, gamma: float) -> np.ndarray:
 def _enter(
     courses: Mapping[float, _Course], layout: _Layout, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        for gamma, course in courses.items():
-            yield from layout.parcels(gamma, course.first_step(_Rows(*columns_of(batch))))
+    for batch in batches:
+        gammas, *columns = columns_of(batch)
+        for alike in positions_by_key(gammas):
+            gamma, rows = float(gammas[alike[0]]), _Rows(*(column[alike] for column in columns))
+            yield from layout.parcels(gamma, courses[gamma].first_step(rows))
 
 
 def _step(

@@ -20,7 +20,8 @@ FEW_LANDMARKS = KernelAccuracy(max_landmarks=20)
 def test_cells_and_blocks_reach_the_exact_margins_with_copies_and_an_outlier(spark, monkeypatch, random, tmp_path):
     monkeypatch.setattr(kernel_cells, "CELL_ROWS", 200)
     monkeypatch.setattr(kernel_cells, "BLOCK_ROWS", 100)
-    points = np.vstack([random.normal(size=(600, 2)), np.full((300, 2), 0.5), [[1e9, -1e9], [1e9, 0.25 - 1e9]]])
+    near_copies = random.normal(0.5, 1e-5, (300, 2))
+    points = np.vstack([random.normal(size=(600, 2)), near_copies, [[1e9, -1e9], [1e9, 0.25 - 1e9]]])
     labels = (np.sin(3 * points[:, 0]) + random.normal(0, 0.5, len(points)) > 0.3).astype(int)
     models = fit_kernel_svms(features(spark, points, labels), 2, [0.001, 10], FEW_LANDMARKS)
     assert [type(model) for model in models.values()] == [KernelSvm, NarrowKernelSvm]
