@@ -3,9 +3,13 @@
 The exact tree is built in a few passes. Each cuts space into cells, and every cell makes the merges that nothing
 outside it could interfere with. What is left, mostly clusters along the walls, is a small fraction of the input, and
 the next pass cuts it along other lines. If a pass achieves little, the clusters also look for their nearest beyond the
-walls. That always merges the closest pair at least, so the tree is finished without ever enlarging a cell.
+walls. That always merges the closest pair at least, so the tree is finished without a cell past its bound.
+
+On a regular lattice, each tie waits for the one with the next lower id, and only one cell at a time can follow that
+chain. Once a pass shows this, cells are made as large as their bound allows, so that the chain crosses few walls.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -44,6 +48,7 @@ LAST_PASS_SHARE = 0.35
 TINY_TABLE_PLACES = 256
 MIN_CELLS = 4
 EMPTY_CELL_SIZE = 2.0**63
+CHAINED_SHARE = 0.6
 STALLED_SHARE = 0.9
 PASSES_PER_CHECKPOINT = 16
 MICRO_CLUSTERS = 1_500
@@ -65,17 +70,20 @@ def ward_merge_tree(rows: DataFrame) -> DataFrame:
     live = places.select("id", "size", total.alias("total"), F.lit(0.0).alias("height"))
 
     last_pass = min(LAST_PASS_CLUSTERS, CELL_CLUSTERS, max(TINY_TABLE_PLACES, LAST_PASS_SHARE * seen["live"]))
-    stalled, is_live = False, F.col("merged_into").isNull()
+    stalled, is_chained, is_live = False, False, F.col("merged_into").isNull()
     for number in count(1):
         if (n_live := seen["live"]) <= 1:
             return merges
         n_cells = max(MIN_CELLS, cell_count(rows.sparkSession, n_live, CELL_CLUSTERS, EXACT.max_cells))
+        if is_chained:
+            n_cells = min(EXACT.max_cells, math.ceil(n_live / CELL_CLUSTERS))
         layout = _Layout.of(live, n_live, n_cells if n_live > last_pass else 1, random_rotation(width, number))
         stalled = stalled and layout.cells.n_leaves > 1
         merge = _merge_across_walls if stalled else _merge_in_cells
         outcome, seen = checkpoint_measured(merge(live, layout), live=F.count_if(is_live))
         live, absorbed = outcome.where(is_live).drop("merged_into"), outcome.where(~is_live)
         stalled = not stalled and seen["live"] > STALLED_SHARE * n_live
+        is_chained = is_chained or seen["live"] > CHAINED_SHARE * n_live
         merges = merges.unionByName(absorbed.selectExpr("id right_id", "merged_into left_id", "height", "size"))
         if number % PASSES_PER_CHECKPOINT == 0:
             merges = checkpoint(merges.coalesce(shuffle_width(rows.sparkSession)))
