@@ -22,8 +22,9 @@ from tallyloom.plans.catalog import catalog
 from tallyloom.session import get_session
 from tallyloom.sources.articles import parse_articles
 from tallyloom.sources.diaries import parse_diaries
-from tallyloom.sources.lines import load, read_header, read_lines
+from tallyloom.sources.lines import first_line, load, read_header, read_lines
 from tallyloom.sources.postings import parse_postings
+from tallyloom.sources.quoted import read_records
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.sources.trips import TripFile
 from tallyloom.sources.vocabulary import LANGUAGES, vocabulary
@@ -81,13 +82,13 @@ def _time_use(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _count_trips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines, header = read_lines(spark, args.files), read_header(spark, args.files)
+    lines, header = _records_and_header(spark, args)
     series = count_trips(lines, args.output, args.strict, args.minutes, header)
     return _stored(series, args.output).orderBy("bucket_start")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    lines, header = read_lines(spark, args.files), read_header(spark, args.files)
+    lines, header = _records_and_header(spark, args)
     return load(PARSERS[args.kind](lines, header), args.output, args.strict).records.drop("line_no")
 
 
@@ -123,6 +124,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.wait()
 
 
+def _records_and_header(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, str | None]:
+    if args.multiline:
+        records = read_records(spark, args.files)
+        return records, first_line(records)
+    return read_lines(spark, args.files), read_header(spark, args.files)
+
+
 def _stored(result: DataFrame, output: str) -> DataFrame:
     result.write.parquet(f"{output}/result")
     return result.sparkSession.read.schema(result.schema).parquet(f"{output}/result")
@@ -140,7 +148,7 @@ def _positive(text: str) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, files, terms = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    session, files, terms, quoting = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     session.add_argument("--master", help="Spark master; leave out under spark-submit")
     session.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
     session.add_argument("--rows", type=_positive, default=50, help="how many result rows to show")
@@ -149,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--output", required=True, help="a new folder for everything that is written")
     files.add_argument("--strict", action="store_true", help="stop at bad input instead of setting it aside")
     terms.add_argument("--terms", nargs="+", default=LANGUAGES, help="the vocabulary; 15 languages by default")
+    quoting.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
 
     parser = argparse.ArgumentParser(prog="tallyloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -168,10 +177,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command("time-use", _time_use, "mean daily hours per demographic group", files)
 
-    trips = command("count-trips", _count_trips, "a gapless series of trip counts", files)
+    trips = command("count-trips", _count_trips, "a gapless series of trip counts", files, quoting)
     trips.add_argument("--minutes", type=_positive, default=THREE_HOURS, help="length of a bucket")
 
-    ingest = command("ingest", _ingest, "load text files into a typed table", files)
+    ingest = command("ingest", _ingest, "load text files into a typed table", files, quoting)
     ingest.add_argument("--kind", choices=PARSERS, required=True)
 
     stream = command("stream", _stream, "keep a table up to date as files arrive", terms)

@@ -73,6 +73,12 @@ def test_ingest(run, stored):
     assert stored("status=quarantined", "line") == [("x,soon",)]
 
 
+def test_ingest_keeps_line_breaks_inside_quotes(run, stored):
+    content = ["starttime,station_name", '2025-03-01 08:00:00,"Mill,', 'North"', "2025-03-01 09:00:00,Quay"]
+    assert run("ingest", content, "--kind", "trips", "--multiline") == 0
+    assert stored("status=loaded", "line_no", "station_name") == [(2, "Mill,\nNorth"), (3, "Quay")]
+
+
 def test_stream(run, capsys):
     assert run("stream trip-counts", ["1,2025-03-01 04:00:00,1,1,1,1,member,Mill"]) == 0
     assert "2025-03-01 03:00:00|      1" in capsys.readouterr().out
