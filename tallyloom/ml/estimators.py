@@ -1,6 +1,7 @@
 """An ``Estimator`` for each kind of model.
 
-Those that make features replace the ``features`` column, and the others add a ``prediction``; ``outputCol`` changes that.
+Those that make features replace the ``features`` column, and the others add a ``prediction``. Set ``outputCol`` for
+another name.
 """
 
 from pyspark.sql import DataFrame

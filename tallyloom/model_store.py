@@ -86,7 +86,7 @@ def save_model(spark: SparkSession, model: Any, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> Any:
-    """Read a model that ``save_model`` wrote. Nothing is fitted again, and no table that grows with the data is read."""
+    """Read a model that ``save_model`` wrote. Nothing is fitted again, and no data-sized table is read."""
 
     def decode(record: dict[str, Any]) -> Any:
         match kind := record.pop("type"):

@@ -62,7 +62,7 @@ class KernelDensity:
     sources: DataFrame
 
     def transform(self, probes: DataFrame) -> DataFrame:
-        """Add the ``log_density`` at each row of a feature table. It is finite at any distance, or null without rows."""
+        """Add the ``log_density`` at each row of a feature table: finite at any distance, or null without rows."""
         if not self.n_rows:
             return probes.withColumn("log_density", F.lit(None).cast("double"))
         boxes, is_far = _Boxes(self.bandwidth, self.n_rows, width_of(self.places)), F.col("total") < LEAST_TRUSTED_SUM
@@ -172,8 +172,8 @@ class _Boxes(NamedTuple):
         """Each probe's sum of kernels over one source."""
         values = to_matrix(source["values"])
         if source["is_lattice"][0].as_py():
-            halves = self._half_kernels(source, probes)
-            return np.concatenate([np.vecdot(left @ values.reshape(len(left.T), -1), right) for _, left, right in halves])
+            halves = (factors for _, *factors in self._half_kernels(source, probes))
+            return np.concatenate([np.vecdot(left @ values.reshape(len(left.T), -1), right) for left, right in halves])
         points, weights = np.hsplit(values.reshape(-1, self.width + 1), [self.width])
         return weighted_kernels(probes, points, weights, 0.5 / self.bandwidth**2).ravel()
 

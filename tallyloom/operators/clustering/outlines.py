@@ -164,7 +164,8 @@ def _highest_far_outside(
     others = _nearby_outsiders(rows, members.table, clusters, slack)
 
     found = NeighborIndex.build(members.table.withColumnRenamed("search_group", "label"), 1, by="label").search(others)
-    found = checkpoint(found.selectExpr("id", "label search_group", "features", "neighbors[0].squared_distance nearest"))
+    columns = ("id", "label search_group", "features", "neighbors[0].squared_distance nearest")
+    found = checkpoint(found.selectExpr(*columns))
     least = found.groupBy("search_group").agg(F.min("nearest")).collect()
     if not least:
         return {}

@@ -34,7 +34,8 @@ def search_pairs(folded: DataFrame, n_folds: int, scalers: Candidates, classifie
         scaled = scaling.transform(folded).select("id", "features", "label", held_out.alias("held_out"))
         by_width[width_of(scaled)][number] = scaled
 
-    grid, n_correct = {"scaler": sorted(scalers), "model": sorted(classifiers)}, np.zeros((len(classifiers), len(trials)))
+    grid = {"scaler": sorted(scalers), "model": sorted(classifiers)}
+    n_correct = np.zeros((len(classifiers), len(trials)))
     for tables in by_width.values():
         by_name = _count_correct(list(tables.values()), classifiers)
         n_correct[:, list(tables)] = [by_name[name] for name in grid["model"]]
@@ -59,7 +60,8 @@ def _count_correct(tables: Sequence[DataFrame], classifiers: Candidates) -> dict
             counts[name] = side_by_side(spark, (partial(alone, fit, rows) for rows in tables))
     if families:
         stacked = reduce(DataFrame.union, (rows.withColumn("trial", F.lit(trial)) for trial, rows in enumerate(tables)))
-        stacked = checkpoint(stacked.coalesce(shuffle_width(spark)).withColumn("probe", F.monotonically_increasing_id()))
+        stacked = stacked.coalesce(shuffle_width(spark))
+        stacked = checkpoint(stacked.withColumn("probe", F.monotonically_increasing_id()))
         # Fitted rows keep their ids, which break ties. A held-out row recurs for each scaler and needs one of its own.
         sides = stacked.where("NOT held_out"), stacked.where("held_out").withColumn("id", F.col("probe"))
         shared = (partial(kind.count_correct, members, *sides, len(tables)) for kind, members in families.items())

@@ -2,12 +2,13 @@
 
 Such a tree has about as many nodes as there are rows, so it stays in a table. Its crown is grown level by level, and
 each branch that is small enough is finished in one task (as in PLANET, Panda et al. 2009). Both choose the best of all
-thresholds, so the tree does not depend on where the crown ends. ``pyspark.ml``'s tree stops at depth 30, holds all nodes
-in one process and prunes splits whose leaves agree.
+thresholds, so the tree does not depend on where the crown ends. ``pyspark.ml``'s tree stops at depth 30, holds all
+nodes in one process and prunes splits whose leaves agree.
 
 For routing, the table is a trie of pages, each a subtree that a task can hold. The crown is cut into tiers of
 ``PAGE_DEPTH`` levels, and every branch is a page of a last tier. Rows pass the top page where they are, and then take
-one shuffle per tier. A saved table is partitioned by tier and by a bucket of pages, and only the buckets reached are read.
+one shuffle per tier. A saved table is partitioned by tier and by a bucket of pages, and only the buckets that the
+rows reach are read.
 """
 
 import math

@@ -103,7 +103,7 @@ class KdTree:
         return rows, nodes - self.n_leaves
 
     def points_by_leaf(self, points: np.ndarray, squared_radius: float) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf whose box has points within a common radius, and their positions. Only one list is held at a time."""
+        """Each leaf whose box has points within a common radius, and their positions, one leaf at a time."""
         pending = [(1, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()

@@ -1,4 +1,4 @@
-"""Running independent chains of Spark jobs at once, so that one fills the executors while another plans its next step."""
+"""Running independent chains of Spark jobs at once, so that one fills the executors while another plans."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 FOLDER_SETTING = "spark.checkpoint.dir"
-# Once a session has made an observation, Spark 4.1 cannot serialise its own models that keep a training summary, such as
-# a freshly fitted LogisticRegressionModel. Setting this to false avoids observations, at the cost of a scan for each.
+# Once a session has made an observation, Spark 4.1 cannot serialise its own models that keep a training summary, such
+# as a fresh LogisticRegressionModel. Setting this to false avoids observations, at the cost of a scan for each.
 OBSERVE_SETTING = "spark.tallyloom.observe"
 
 

@@ -1,6 +1,6 @@
 """What the queries of ``clustering`` return, in DuckDB SQL, where SQL can state it."""
 
-from tallyloom.plans.inputs_sql import POINTS, SPECIMENS, grid, squared
+from tallyloom.plans.inputs_sql import IMAGES, POINTS, SPECIMENS, grid, squared
 
 
 def _nearest(source: str, key: str, centres: str, width: int) -> str:
@@ -24,14 +24,14 @@ def _iterations(count: int, width: int) -> str:
     return ", ".join([SPECIMENS, start, *steps])
 
 
-def _density_clusters(min_samples: list[int], eps: list[float]) -> str:
+def _density_clusters(min_samples: list[int], eps: list[float], usable: str = POINTS, d: str = squared(2)) -> str:
     return f"""
-        WITH RECURSIVE {POINTS},
+        WITH RECURSIVE {usable},
         settings AS (
             SELECT row_number() OVER (ORDER BY min_samples, eps) AS s, *
             FROM unnest({min_samples}) AS m(min_samples), unnest({eps}::DOUBLE[]) AS e(eps)),
         close AS MATERIALIZED (
-            SELECT a.id AS p, b.id AS q, {squared(2)} AS d FROM usable a, usable b WHERE d <= {max(eps) ** 2}),
+            SELECT a.id AS p, b.id AS q, {d} AS d FROM usable a, usable b WHERE d <= {max(eps) ** 2}),
         pairs AS MATERIALIZED (SELECT s, min_samples, p, q FROM close JOIN settings ON d <= eps * eps),
         cores AS MATERIALIZED (SELECT s, p AS q FROM pairs GROUP BY s, min_samples, p HAVING count(*) >= min_samples),
         links AS MATERIALIZED (SELECT s, p, q FROM pairs SEMI JOIN cores USING (s, q)),
@@ -63,6 +63,10 @@ REGION_RUNS = f"""
 
 DENSITY_CLUSTERS = f"SELECT point_id, cluster, is_core FROM ({_density_clusters([5], [0.5])})"
 
+PICTURE_CLUSTERS = f"""
+    SELECT point_id AS image_id, cluster, is_core
+    FROM ({_density_clusters([5], [0.5], IMAGES, 'list_distance(a.f, b.f) ** 2')})"""
+
 SWEPT_DENSITY_CLUSTERS = _density_clusters([2, 3, 5], [1, 1.5, 2, 3])
 
 GRID_LOG_DENSITY = f"""

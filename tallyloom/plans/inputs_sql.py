@@ -11,6 +11,10 @@ DWELLINGS = """usable AS (
     SELECT dwelling_id AS id, features AS f, price FROM dwellings
     WHERE len(features) = 13 AND len(list_filter(features, lambda v: isfinite(v))) = 13)"""
 
+IMAGES = """usable AS (
+    SELECT image_id AS id, pixels AS f FROM images
+    WHERE len(pixels) = 120 AND len(list_filter(pixels, lambda v: isfinite(v))) = 120)"""
+
 POINTS = "usable AS (SELECT point_id AS id, [x, y] AS f FROM points WHERE isfinite(x) AND isfinite(y))"
 
 CELLS = "cells AS (SELECT id, (generate_subscripts(f, 1) - 1)::INT AS pos, unnest(f) AS v FROM usable)"

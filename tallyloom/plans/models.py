@@ -126,7 +126,7 @@ def svm_grid_search_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def svm_gamma_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Classify held-out specimens with kernels of six widths, from far wider than the data to narrower than its gaps."""
+    """Classify held-out specimens with kernels of six widths, from wider than the data to narrower than its gaps."""
     swept = held_out.sweep_kernel_widths(specimens(spark, folder, "label"), SEARCHED_VALUES).predictions
     return swept.select(_exponent("gamma"), F.col("id").alias("specimen_id"), "label", "predicted", "accuracy")
 

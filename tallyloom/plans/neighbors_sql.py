@@ -1,6 +1,6 @@
 """What the queries of ``neighbors`` return, in DuckDB SQL that simply compares all pairs."""
 
-from tallyloom.plans.inputs_sql import DWELLINGS, POINTS, SPECIMENS, grid, squared
+from tallyloom.plans.inputs_sql import DWELLINGS, IMAGES, POINTS, SPECIMENS, grid, squared
 from tallyloom.plans.preparation_sql import stratified
 
 _LABELLED = f"{SPECIMENS}, known AS (SELECT id, f, label FROM usable WHERE label IS NOT NULL)"
@@ -39,6 +39,11 @@ CLOSE_PAIRS = f"""
     SELECT a.id AS left_id, b.id AS right_id, sqrt({squared(2)}) AS distance
     FROM usable a JOIN usable b ON a.id < b.id AND {squared(2)} <= 1"""
 
+CLOSE_PICTURES = f"""
+    WITH {IMAGES}
+    SELECT a.id AS left_id, b.id AS right_id, list_distance(a.f, b.f) AS distance
+    FROM usable a JOIN usable b ON a.id < b.id WHERE distance <= 0.5"""
+
 VOTES_FOR_UNLABELLED = f"""
     WITH {_LABELLED}, {_near('(SELECT * FROM usable WHERE label IS NULL)', 'known', 4, [1, 3, 9])}, {_VOTED}
     SELECT id AS specimen_id, k, predicted, votes FROM voted"""

@@ -90,7 +90,7 @@ def _split_contexts(lines: DataFrame) -> DataFrame:
     splits = splits.withColumn("is_cut", F.col("lacks_feed") & ~ends_anyway)
     splits = splits.withColumn("continues", F.lag("is_cut", 1, False).over(in_order))
 
-    # A continued line begins no record, although its split thought so. A carriage return that is cut off does begin one.
+    # A continued line begins no record, although its split thought so. A cut-off carriage return does begin one.
     surplus = F.expr("int(continues AND entry = 0 AND NOT starts_blank)")
     missed = is_outside & F.expr("is_cut AND ends_blank AND NOT (continues AND first_counter = last_counter)")
     n_begun = F.col("n_begun")[F.col("entry")] - surplus + missed.cast("int")

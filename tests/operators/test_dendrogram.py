@@ -46,6 +46,7 @@ def test_remote_clusters_share_their_jobs(spark, random):
 def test_outlines_of_fewer_points_than_clusters(spark):
     points = np.array([[0, 0], [0, 0], [1, 0], [40, 30]])
     rows, merges = features(spark, points), brute_force.ward_merges(points)
-    expected = [(n, *row) for n in (2, 3) for row in brute_force.outline_levels(points, brute_force.ward_cut(merges, n))]
+    cuts = {n_clusters: brute_force.ward_cut(merges, n_clusters) for n_clusters in (2, 3)}
+    expected = [(n, *row) for n, cluster in cuts.items() for row in brute_force.outline_levels(points, cluster)]
     assert_allclose(rows_of(outline_cuts(rows, range(2, 13)).levels), expected, atol=0.01)
     assert all(result.isEmpty() for result in outline_cuts(rows.limit(0), range(2, 13)))
