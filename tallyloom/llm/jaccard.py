@@ -41,7 +41,7 @@ BLOCK_ROWS = 1_024
 BLOCK_CELLS = 1 << 22
 CROWD_BLOCKS = 8
 # Runs of rows are pooled if each of their columns is in so many of them on average.
-POOLED_REUSE = 4
+POOLED_REUSE = 2
 SKETCH_COLUMNS = 4
 BATCH_BYTES = 4 << 20
 
