@@ -1,14 +1,15 @@
 """Quality rules: prose compresses within a band, boilerplate loops fall below it and encoded data lies above it."""
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import Words, byte_class, bytes_of, per_text, sorted_distinct, with_fields
@@ -31,6 +32,10 @@ PROSE_BANDS = (
     (1_048_576, 0.12, 0.56),
 )
 
+LENGTH_BITS = 32
+# Long texts of one source compress almost alike. No fitted band takes their ratios to vary by less than this.
+MIN_DEVIATION = 0.008
+
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, reason string, ratio double, n_chunks bigint, n_odd_chunks bigint"
@@ -77,21 +82,29 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return with_fields(docs, quality_of(F.col("text"), rules), MEASURES)
 
 
-def fit_bands(judged: DataFrame, tail: float = 0.001, min_texts: int = 1_000) -> list[tuple[int, float, float]]:
-    """``bands`` for a corpus of its own kind, from the result of ``judge_quality`` on texts that are known to be good.
+def fit_rules(good: DataFrame, rules: Rules = Rules(), deviations: float = 4.0) -> Rules:
+    """The rules with bands that follow the ratios of all rows of a table of ``text`` that is known to be good.
 
-    Texts are grouped by the nearest power of two of their length. In each group of ``min_texts`` or more, the limits
-    cut off at most the share ``tail`` at either end. All texts are counted, in steps of a thousandth of the ratio.
+    Around each power of two of the length, a line is fitted to the ratios. The band reaches so many ``deviations``
+    below it, and further the fewer texts there are. It reaches twice as far above, where names, numbers and rare words
+    put good texts. Where it would be no narrower than the given band, as for lengths without texts or in an empty
+    table, that one stays. Copies count once, and texts that fail the base rules or are null not at all.
     """
-    steps = judged.where("NOT base_failed AND ratio IS NOT NULL").groupBy(
-        F.expr("shiftleft(1L, int(round(log2(octet_length(text))))) n_bytes"), F.expr("floor(1000 * ratio) step")
-    )
-    group = Window.partitionBy("n_bytes")
-    ranked = steps.count().withColumns(
-        {"up_to": F.sum("count").over(group.orderBy("step")), "total": F.sum("count").over(group)}
-    )
-    inside = ranked.where(f"total >= {min_texts} AND up_to > {tail} * total AND up_to - count < {1 - tail} * total")
-    return sorted(map(tuple, inside.groupBy("n_bytes").agg(F.min("step") / 1000, (F.max("step") + 1) / 1000).collect()))
+    judged = judge_quality(good.select("text"), rules).where("NOT base_failed AND ratio IS NOT NULL")
+    points = judged.select(F.log2(F.octet_length("text")).alias("length"), "ratio").distinct()
+    offset = F.col("length") - F.round("length")
+    moments = (F.regr_count, F.regr_intercept, F.regr_slope, F.regr_sxy, F.regr_syy)
+    lines = points.groupBy(F.round("length").cast("int")).agg(*(moment("ratio", offset) for moment in moments))
+
+    bands = {power: tuple(map(float, rules.band(1 << power))) for power in range(LENGTH_BITS)}
+    for power, n_texts, centre, slope, together, spread in lines.dropna().collect():
+        if (freedom := n_texts - 2) > 0:
+            # Student's quantile for the same risk as so many normal deviations (Wallace 1959).
+            factor = math.sqrt(freedom * math.expm1(deviations**2 / (freedom - 0.5)))
+            reach = factor * max(MIN_DEVIATION, math.sqrt(max(0, spread - slope * together) / freedom))
+            fitted = centre - reach, centre + 2 * reach
+            bands[power] = min(bands[power], fitted, key=lambda band: band[1] - band[0])
+    return replace(rules, bands=[(1 << power, *band) for power, band in bands.items()])
 
 
 def _measure(texts: pa.Array, rules: Rules) -> list:

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from tallyloom.llm import archive, bpe, jaccard, sharding, whitening
 from tallyloom.llm.cross_entropy import cross_entropy_difference
 from tallyloom.llm.decontamination import find_contamination
+from tallyloom.llm.frames import key_table
 from tallyloom.llm.language import fit_languages
 from tallyloom.llm.licenses import fit_licenses
 from tallyloom.llm.prefix_trie import build_prefix_trie
-from tallyloom.llm.quality import judge_quality
+from tallyloom.llm.quality import Rules, fit_rules, judge_quality
 from tallyloom.llm.token_counts import count_tokens
 from tallyloom.parallel.workspace import new_folder
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.files import list_names
+from tallyloom.sources.tables import read_table, table_path
 
 ENCODING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -33,6 +35,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def rules_from_labels(docs: DataFrame, folder: str) -> Rules:
+    """Quality rules whose compression bands follow those documents that the folder's ``labels`` call good, if any."""
+    if not list_names(docs.sparkSession, table_path(folder, "labels")):
+        return Rules()
+    good = read_table(docs.sparkSession, folder, "labels").where("quality = 1").select("doc_id")
+    return fit_rules(docs.join(key_table(good), "doc_id", "semi"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     return bpe.round_trip(_texts(spark, folder), tokenizer_path(ENCODING_TOKENIZER)).selectExpr(
@@ -82,7 +92,8 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measure every document, and reject those that are too short, repetitive or incompressible."""
-    return judge_quality(_texts(spark, folder)).drop("text")
+    docs = _texts(spark, folder)
+    return judge_quality(docs, rules_from_labels(docs, folder)).drop("text")
 
 
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:

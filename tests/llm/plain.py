@@ -7,6 +7,8 @@ import string
 from collections import Counter
 from itertools import combinations
 
+import zstandard
+
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -137,3 +139,16 @@ def shard_places(sizes, n_shards):
         places.append((shard, slot, offset))
         before, filled[shard] = before + size, (slot + 1, offset + size)
     return places
+
+
+def passes_bands(text, rules):
+    """Whether a text and enough of its chunks compress within their bands."""
+
+    def is_in_band(data):
+        lowest, highest = rules.band(len(data))
+        compressed = zstandard.ZstdCompressor(level=3, write_content_size=False).compress(data)
+        return lowest <= len(compressed) / len(data) <= highest
+
+    data, size = text.encode(), rules.chunk_bytes
+    chunks = [data[: start + size][-size:] for start in range(0, len(data), size)] if len(data) > size else []
+    return is_in_band(data) and sum(not is_in_band(chunk) for chunk in chunks) <= 0.3 * len(chunks)

@@ -1,9 +1,11 @@
 import base64
 import random
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from numpy.testing import assert_allclose
 
 from tallyloom.llm import quality
 from tests.llm import plain
@@ -61,9 +63,13 @@ def test_each_band_rejects_its_kind_of_junk_and_prose_of_any_length_stays(spark)
 
 def test_bands_fitted_on_good_texts_keep_their_kind_and_catch_what_the_general_ones_miss(spark):
     good = docs_of(spark, [prose(seed, 300 + 3 * seed) for seed in range(400)])
-    bands = quality.fit_bands(quality.judge_quality(good), tail=0, min_texts=20)
-    assert [n_bytes for n_bytes, _, _ in bands] == [2_048, 4_096, 8_192]
+    rules = quality.fit_rules(good)
+    copies = docs_of(spark, [prose(0, 300)] * 400 + [None, "too short"])
+    assert_allclose(quality.fit_rules(good.union(copies)).bands, rules.bands)
+    lengths = 2 ** np.arange(25)
+    assert_allclose(quality.fit_rules(copies).band(lengths), quality.Rules().band(lengths))
+    assert lengths[rules.band(lengths)[0] > quality.Rules().band(lengths)[0]].tolist() == [2_048, 4_096, 8_192]
     unseen = docs_of(spark, [prose(-1, 700), prose(-2, 400).replace(" ", "%%%% ")])
     assert rows_of(quality.judge_quality(unseen), "doc_id", "kept") == [(0, True), (1, True)]
-    fitted = quality.judge_quality(unseen, quality.Rules(bands=bands))
+    fitted = quality.judge_quality(unseen, rules)
     assert rows_of(fitted, "doc_id", "kept") == [(0, True), (1, False)]

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm import queries, queries_sql
 from tallyloom.llm.jaccard import jaccard_join
+from tallyloom.llm.quality import judge_quality
 from tallyloom.sources.tables import read_table, table_path
 from tests.llm import plain
 from tests.support import assert_same_table, frame, rows_of
@@ -105,11 +106,20 @@ def test_archived_pages(spark, folder, read):
     assert rows_of(queries.warc_round_trip(spark, folder)) == expected
 
 
-def test_quality_counts_and_that_the_bands_spare_good_documents(spark, folder, docs, read):
+def test_quality_counts_and_verdicts(spark, folder, docs):
     found = rows_of(queries.quality_verdicts(spark, folder))
     assert [row[:7] for row in found] == [(doc_id, *plain.quality_counts(text)) for doc_id, text in docs]
-    good = {doc_id for doc_id, quality in read("labels", "doc_id", "quality") if quality}
-    assert all(row[7] != row[6] for row in found if row[0] in good)
+    rules = queries.rules_from_labels(read_table(spark, folder, "documents"), folder)
+    assert all(row[7] == (not row[6] and plain.passes_bands(text, rules)) for row, (_, text) in zip(found, docs))
+
+
+def test_general_bands_spare_good_documents_and_fitted_ones_catch_bad_ones_that_they_never_saw(spark, folder):
+    labelled = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id")
+    assert judge_quality(labelled).where("quality = 1 AND kept = base_failed").isEmpty()
+    rules = queries.rules_from_labels(labelled.where("doc_id % 4 > 0"), folder)
+    unseen = judge_quality(labelled.where("doc_id % 4 = 0 OR quality = 0"), rules).where("NOT base_failed")
+    kept = frame(unseen, "doc_id").groupby("quality").kept.mean()
+    assert kept[1] >= 0.99 and kept[0] <= 0.75
 
 
 def test_good_documents_score_below_bad_ones(spark, folder, read):
