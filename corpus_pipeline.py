@@ -18,7 +18,7 @@ from tallyloom.llm.decontamination import drop_contaminated
 from tallyloom.llm.jaccard import drop_near_duplicates
 from tallyloom.llm.language import fit_languages
 from tallyloom.llm.quality import quality_of
-from tallyloom.llm.queries import ENCODING_TOKENIZER, tokenizer_path
+from tallyloom.llm.queries import ENCODING_TOKENIZER, rules_from_labels, tokenizer_path
 from tallyloom.parallel.workspace import new_folder
 from tallyloom.session import get_session
 from tallyloom.sources.files import as_pattern, list_names, write_text
@@ -28,8 +28,11 @@ MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short, repetitive or incompressible. Repeated rows stay repeated."""
-    return docs.where(quality_of(F.col("text"))["kept"])
+    """Drop the documents that are null, too short, repetitive or incompressible. Repeated rows stay repeated.
+
+    The compression bands follow the documents that ``labels`` calls good. Without any, they are the general ones.
+    """
+    return docs.where(quality_of(F.col("text"), rules_from_labels(docs, sf_dir))["kept"])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -105,7 +108,7 @@ def run_or_resume(spark: SparkSession, sf_dir: str, stages_folder: str) -> DataF
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("tables", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tables", help="a folder with documents.parquet, benchmark.parquet and maybe labels.parquet")
     parser.add_argument("output", help="a new folder for the encoded documents")
     parser.add_argument("--stages", help="a shared folder for each stage's result; name it again to resume a run")
     arguments, session = parser.parse_args(), get_session()
