@@ -19,7 +19,7 @@ import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import count, groupby
+from itertools import chain, count, groupby
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -357,18 +357,20 @@ def _gather(courses: Mapping[float, _Course], batches: Iterable[pa.RecordBatch])
     """Put each cell together from its parcels, and add up the kernel times the steps of its rows and of its halo."""
     parcels = (parcel for batch in batches for parcel in batch.to_struct_array())
     for (_, gamma), of_cell in groupby(parcels, lambda parcel: (parcel["cell"].as_py(), parcel["gamma"].as_py())):
-        for is_halo, alike in groupby(of_cell, lambda parcel: parcel["is_halo"].as_py()):
-            contents = (_unpacked(parcel["rows"]) for parcel in alike)
-            if not is_halo:
-                rows = _Rows(*map(np.concatenate, zip(*contents)))
-                rows = rows.take(np.argsort(rows.ids))._replace(step_sums=np.zeros_like(rows.step))
-                moving = rows.step.any(axis=(1, 2))
-                contents = [(rows.points[moving], rows.step[moving])] if moving.any() else []
-            for points, step in contents:
-                felt = weighted_kernels(rows.points, points, step.reshape(len(step), -1), gamma)
-                rows.step_sums[:] += felt.reshape(rows.step.shape)
-        tally = courses[gamma].tally(rows)
-        yield pa.record_batch({"gamma": [gamma], "rows": [_packed(rows)], "tally": [pickle.dumps(tuple(tally))]})
+        kinds = groupby(of_cell, lambda parcel: parcel["is_halo"].as_py())
+        is_empty, own = next(kinds)
+        if is_empty:
+            continue
+        rows = _Rows(*map(np.concatenate, zip(*(_unpacked(parcel["rows"]) for parcel in own))))
+        rows = rows.take(np.argsort(rows.ids))
+        moving, step_sums = rows.step.any(axis=(1, 2)), np.zeros_like(rows.step)
+        halo = (_unpacked(parcel["rows"]) for _, others in kinds for parcel in others)
+        for points, step in chain([(rows.points[moving], rows.step[moving])] if moving.any() else [], halo):
+            felt = weighted_kernels(rows.points, points, step.reshape(len(step), -1), gamma)
+            step_sums += felt.reshape(step_sums.shape)
+        rows = rows._replace(step_sums=step_sums)
+        tally = pickle.dumps(tuple(courses[gamma].tally(rows)))
+        yield pa.record_batch({"gamma": [gamma], "rows": [_packed(rows)], "tally": [tally]})
 
 
 def _packed(arrays: tuple) -> bytes:

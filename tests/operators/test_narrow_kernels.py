@@ -42,6 +42,16 @@ def test_a_class_that_only_the_held_out_fold_has_is_never_predicted(spark, rando
     assert solution.support().where("id < 10").isEmpty()
 
 
+def test_cells_without_rows_are_passed_over(spark, monkeypatch):
+    monkeypatch.setattr(kernel_cells, "CELL_ROWS", 1)
+    points, labels = np.array([[0.0], [0], [0], [0], [1]]), np.array([0, 0, 1, 1, 1])
+    folded = features(spark, points, labels).withColumn("fold", F.expr("int(id)"))
+    (solution,) = solve_in_cells(folded, Duels([0, 1]), [Problem(5, 1)]).values()
+    support = frame(solution.support().selectExpr("id", "features[0] x", "weights[0] weight"), "id")
+    margins = np.exp(-np.square(points - support.x.values)) @ support.weight + solution.intercepts
+    assert_allclose(margins, brute_force.kernel_margins(points, points, 2 * labels - 1, 5, 1), atol=0.05)
+
+
 def test_a_single_class_needs_no_support_vector(spark, random):
     rows = features(spark, random.normal(size=(60, 2)), [3] * 60)
     model = fit_kernel_svm(rows, 1, 100, FEW_LANDMARKS)
