@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import chunks, nest, to_lists, to_matrix, to_numpy
+from tallyloom.functions.arrays import chunks, nest, positions_by_key, to_lists, to_matrix, to_numpy
 from tallyloom.functions.vectors import map_matrix
 from tallyloom.operators.clustering.density import BANDWIDTH, WeightedPlaces, log_normaliser
 from tallyloom.operators.features import width_of
@@ -137,6 +137,15 @@ class _Boxes(NamedTuple):
         """In bandwidths. It is less than a box's side for any number of rows that can be stored."""
         return math.sqrt(2 * math.log(self.n_rows / OMITTED_SHARE / LEAST_TRUSTED_SUM))
 
+    @property
+    def margin(self) -> int:
+        """How many nodes from a point matter. Two half kernels meet midway between their points."""
+        return math.ceil((self.reach / 2 + PEAK_WIDTH) / SPACING)
+
+    @property
+    def lattice_shape(self) -> tuple[int, ...]:
+        return (BOX_NODES + 2 * self.margin + 1,) * self.width
+
     def holding(self, points: np.ndarray) -> np.ndarray:
         """The box of each point."""
         return np.floor(points[:, :LATTICE_AXES] / self.side) + 0.0
@@ -163,7 +172,9 @@ class _Boxes(NamedTuple):
         """One part of a box as its lattice, or as its places with their weights."""
         head, points, weights = places[:1], to_matrix(places["features"]), to_numpy(places["weight"])
         if head["is_lattice"][0].as_py():
-            values = sum(left.T * weights[part] @ right for part, left, right in self._half_kernels(head, points))
+            values = np.zeros(self.lattice_shape)
+            for part, window, left, right in self._half_kernels(head, points):
+                values[window] += (left.T * weights[part] @ right).reshape(values[window].shape)
         else:
             values = np.column_stack([points, weights])
         return head.select([*KEY, "is_lattice"]).append_column("values", to_lists(values.reshape(1, -1)))
@@ -171,21 +182,29 @@ class _Boxes(NamedTuple):
     def answer(self, source: pa.Table, probes: np.ndarray) -> np.ndarray:
         """Each probe's sum of kernels over one source."""
         values = to_matrix(source["values"])
-        if source["is_lattice"][0].as_py():
-            halves = (factors for _, *factors in self._half_kernels(source, probes))
-            return np.concatenate([np.vecdot(left @ values.reshape(len(left.T), -1), right) for left, right in halves])
-        points, weights = np.hsplit(values.reshape(-1, self.width + 1), [self.width])
-        return weighted_kernels(probes, points, weights, 0.5 / self.bandwidth**2).ravel()
-
-    def _half_kernels(self, source: pa.Table, points: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Some positions at a time, and their half kernels at the nodes as two factors, each for half of the axes."""
-        margin = math.ceil((self.reach / 2 + PEAK_WIDTH) / SPACING)
-        nodes = SPACING * np.arange(-margin, BOX_NODES + margin + 1)
-        offsets = (points - to_matrix(source["box"]) * self.side) / self.bandwidth
-        scale = math.sqrt(SPACING * math.sqrt(2 / math.pi))
-        for part in chunks(np.arange(len(points)), BOX_NODES**2):
-            by_axis = scale * np.exp(-np.minimum(np.square(offsets[part].T[:, :, None] - nodes), 80))
-            yield part, *(reduce(_row_products, axes, np.ones((len(part), 1))) for axes in np.array_split(by_axis, 2))
+        if not source["is_lattice"][0].as_py():
+            points, weights = np.hsplit(values.reshape(-1, self.width + 1), [self.width])
+            return weighted_kernels(probes, points, weights, 0.5 / self.bandwidth**2).ravel()
+        lattice, sums = values.reshape(self.lattice_shape), np.zeros(len(probes))
+        for part, window, left, right in self._half_kernels(source, probes):
+            sums[part] = np.vecdot(left @ lattice[window].reshape(len(left.T), -1), right)
+        return sums
+
+    def _half_kernels(self, source: pa.Table, points: np.ndarray) -> Iterator[tuple]:
+        """Neighbouring positions, the window of nodes around them, and their half kernels there.
+
+        Those come as two factors, each for half of the axes, so that a matrix product does the rest.
+        """
+        places = (points / self.side - to_matrix(source["box"])) * BOX_NODES + self.margin
+        nodes, scale = np.arange(self.lattice_shape[0]), math.sqrt(SPACING * math.sqrt(2 / math.pi))
+        for tile in positions_by_key(*((places - self.margin) // (BOX_NODES // 2)).T):
+            for part in chunks(tile, BOX_NODES**2):
+                ends = zip(np.floor(places[part].min(axis=0)), np.ceil(places[part].max(axis=0)))
+                window = tuple(slice(max(0, int(low) - self.margin), int(high) + self.margin + 1) for low, high in ends)
+                gaps = (SPACING * (along[:, None] - nodes[near]) for along, near in zip(places[part].T, window))
+                by_axis, one = [scale * np.exp(-np.minimum(gap * gap, 80)) for gap in gaps], np.ones((len(part), 1))
+                halves = by_axis[: self.width // 2], by_axis[self.width // 2 :]
+                yield part, window, *(reduce(_row_products, axes, one) for axes in halves)
 
 
 def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
