@@ -35,7 +35,7 @@ from tallyloom.operators.neighbors.exact import Exact
 from tallyloom.operators.neighbors.index import NeighborIndex
 from tallyloom.operators.neighbors.kdtree import KdTree
 from tallyloom.operators.scaling import Scaler
-from tallyloom.sources.files import as_pattern, write_text
+from tallyloom.sources.files import as_pattern, read_text, write_text
 
 TRANSFORMS = (KernelDensity, KMeansModel, NeighborIndex, NmfModel, PcaModel, Scaler)
 CLASSIFIERS = (DecisionTree, FullTree, Hyperplane, KernelSvm, KnnClassifier, LogisticModel, NarrowKernelSvm)
@@ -100,7 +100,7 @@ def load_model(spark: SparkSession, path: str) -> Any:
                 return np.reshape(values if isinstance(values, list) else _put_together(values), record["shape"])
         return KNOWN[kind](**record)
 
-    return json.loads(spark.read.text(as_pattern(path), wholetext=True).first().value, object_hook=decode)
+    return json.loads(read_text(spark, path), object_hook=decode)
 
 
 def _in_pieces(spark: SparkSession, values: np.ndarray) -> DataFrame:

@@ -24,6 +24,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not publish {path}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a non-empty file that ``write_text`` wrote."""
+    return spark.read.text(as_pattern(path), wholetext=True).first().value
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden. A missing folder has none."""
     system, target = _locate(spark, folder)
