@@ -5,13 +5,17 @@ Instead, documents are dealt into stripes of a few megabytes and n-gram hashes i
 each shard one row with its distinct n-grams and their counts. The shard adds them up and answers with the totals, in
 the order asked. So even an n-gram that is in every document costs its shard one entry per stripe, stripes and shards
 keep their size as the corpus grows, and nothing is broadcast.
+
+Past ``MAX_DIRECT_STRIPES``, those rows would be too many and too short. Groups of stripes then ask through relays, each
+of which merges the group's questions about one range of hashes. Every task thus hears from about the square root of
+the number of stripes, which stays within that bound up to some 400 TB.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,10 @@ from tallyloom.parallel.workspace import shuffle_width
 
 STRIPE_BYTES = 6 << 20
 ROW_BYTES = 64
+MAX_DIRECT_STRIPES = 8_192
+
+QUESTIONS = "asker int, shard int, keys binary, rises binary, counts binary"
+REPLIES = "asker int, shard int, totals binary"
 
 
 @dataclass(frozen=True)
@@ -67,43 +75,98 @@ class Stripes:
         ``count(rows, *totals)`` gives a stripe's distinct 64-bit hashes in ascending order, and a matrix with a row of
         counts for each. The totals come back in the same layout, flattened.
 
-        A hash travels as its last six bytes and the rise of its first two over those of the hash before, which is
-        mostly 0. Unless totals have to be ``exact``, only its last four bytes do; it then shares its total with another
-        in about one case of 4,000.
+        Unless totals have to be ``exact``, a hash may share its total with another in about one case of 4,000.
         """
-        n_shards, key_bytes = self.count, 6 if exact else 4
+        is_direct = self.count <= MAX_DIRECT_STRIPES
+        n_ranges = self.count if is_direct else math.isqrt(self.count - 1) + 1
 
         def ask(rows: pa.Table, *totals: np.ndarray) -> pa.Table:
-            keys, counts = count(rows, *totals)
-            shards = ((keys >> 32) * n_shards >> 32).astype(np.int32)
-            borders = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(keys))
-            short = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
-            tops = (keys >> 48).astype(np.int64)
-            rises = np.diff(tops, prepend=0)
-            rises[borders[:-1]] = tops[borders[:-1]]
-            return pa.table(
-                {
-                    "asker": np.full(len(borders) - 1, rows["stripe"][0].as_py(), np.int32),
-                    "shard": shards[borders[:-1]],
-                    "keys": cut_bytes(short.ravel(), borders * key_bytes),
-                    "rises": _pack(rises[:, None], borders) if exact else pa.nulls(len(borders) - 1, pa.binary()),
-                    "counts": _pack(counts, borders),
-                }
-            )
-
-        def answer(asked: pa.Table) -> pa.Table:
-            short, offsets = bytes_of(asked["keys"].combine_chunks())
-            keys = np.pad(short.reshape(-1, key_bytes), [(0, 0), (0, 8 - key_bytes)]).view("<u8").ravel()
-            if exact:
-                climbed, borders = np.r_[0, _unpack(asked["rises"].combine_chunks()).cumsum()], offsets // key_bytes
-                keys |= (climbed[1:] - np.repeat(climbed[borders[:-1]], np.diff(borders))).astype(np.uint64) << 48
-            codes = pa.array(keys).dictionary_encode().indices.to_numpy()
-            counts = _unpack(asked["counts"].combine_chunks()).reshape(len(keys), -1)
-            sums = np.column_stack([np.bincount(codes, column).astype(np.int64)[codes] for column in counts.T])
-            return asked.select(["asker", "shard"]).append_column("totals", _pack(sums, offsets // key_bytes))
-
-        asked = self.apply(ask, "asker int, shard int, keys binary, rises binary, counts binary", *answers)
-        return _deal(asked, "shard").groupBy("shard").applyInArrow(answer, "asker int, shard int, totals binary")
+            (keys, counts), stripe = count(rows, *totals), rows["stripe"][0].as_py()
+            shards = stripe - stripe % n_ranges + ((keys >> 32) * n_ranges >> 32)
+            return _questions(stripe, shards, keys, counts, exact or not is_direct)
+
+        asked = _deal(self.apply(ask, QUESTIONS, *answers), "shard")
+        return _answered(asked) if is_direct else _relayed(asked, n_ranges, math.ceil(self.count / n_ranges))
+
+
+class _Received(NamedTuple):
+    """The hashes and counts of some ``QUESTIONS`` end to end, and the ``borders`` between the questions."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    borders: np.ndarray
+
+    @classmethod
+    def of(cls, asked: pa.Table) -> Self:
+        (short, offsets), is_whole = bytes_of(asked["keys"].combine_chunks()), not asked["rises"].null_count
+        width = 6 if is_whole else 4
+        keys, borders = np.pad(short.reshape(-1, width), [(0, 0), (0, 8 - width)]).view("<u8").ravel(), offsets // width
+        if is_whole:
+            climbed = np.r_[0, _unpack(asked["rises"].combine_chunks()).cumsum()]
+            keys |= (climbed[1:] - np.repeat(climbed[borders[:-1]], np.diff(borders))).astype(np.uint64) << 48
+        return cls(keys, _unpack(asked["counts"].combine_chunks()).reshape(len(keys), -1), borders)
+
+    def sums(self, codes: np.ndarray) -> np.ndarray:
+        """The counts added up by a number for each distinct hash."""
+        return np.column_stack([np.bincount(codes, column).astype(np.int64) for column in self.counts.T])
+
+    def replies(self, asked: pa.Table, totals: np.ndarray) -> pa.Table:
+        """The totals of all hashes, cut into a reply to each question."""
+        return asked.select(["asker", "shard"]).append_column("totals", _pack(totals, self.borders))
+
+
+def _questions(asker: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, is_whole: bool) -> pa.Table:
+    """One row for each shard of hashes that are sorted by shard and value.
+
+    A whole hash travels as its last six bytes and the rise of its first two over those of the hash before, which is
+    mostly 0. Otherwise only its last four bytes do.
+    """
+    shards, width = shards.astype(np.int32), 6 if is_whole else 4
+    borders = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(keys))
+    tops, starts = (keys >> 48).astype(np.int64), borders[:-1]
+    rises = np.diff(tops, prepend=0)
+    rises[starts] = tops[starts]
+    return pa.table(
+        {
+            "asker": np.full(len(starts), asker, np.int32),
+            "shard": shards[starts],
+            "keys": cut_bytes(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].ravel(), borders * width),
+            "rises": _pack(rises[:, None], borders) if is_whole else pa.nulls(len(starts), pa.binary()),
+            "counts": _pack(counts, borders),
+        }
+    )
+
+
+def _answered(questions: DataFrame) -> DataFrame:
+    def answer(asked: pa.Table) -> pa.Table:
+        received = _Received.of(asked)
+        codes = pa.array(received.keys).dictionary_encode().indices.to_numpy()
+        return received.replies(asked, received.sums(codes)[codes])
+
+    return questions.groupBy("shard").applyInArrow(answer, REPLIES)
+
+
+def _relayed(questions: DataFrame, n_ranges: int, n_groups: int) -> DataFrame:
+    """Answer questions to relays. The relays of one range share ``n_groups`` shards, chosen by a hash's last bytes."""
+
+    def merged(asked: pa.Table) -> tuple:
+        received, relay = _Received.of(asked), asked["shard"][0].as_py()
+        keys, codes = np.unique_inverse(received.keys)
+        shards = relay % n_ranges * n_groups + ((keys & 0xFFFFFFFF) * n_groups >> 32)
+        order = np.argsort(shards, stable=True)
+        return received, np.argsort(order)[codes], (relay, shards[order], keys[order])
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        received, codes, addressed = merged(asked)
+        return _questions(*addressed, received.sums(codes), is_whole=True)
+
+    def pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        received, codes, _ = merged(asked)
+        totals = _unpack(replies.sort_by("shard")["totals"].combine_chunks())
+        return received.replies(asked, totals.reshape(-1, received.counts.shape[1])[codes])
+
+    replies = _answered(_deal(questions.groupBy("shard").applyInArrow(pass_on, QUESTIONS), "shard"))
+    return questions.groupBy("shard").cogroup(_deal(replies, "asker").groupBy("asker")).applyInArrow(pass_back, REPLIES)
 
 
 def _deal(df: DataFrame, number: str) -> DataFrame:

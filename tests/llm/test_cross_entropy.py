@@ -60,6 +60,22 @@ def test_empty_tables(spark):
     assert rows_of(aimless, "n_unknown", "score") == [(2, None)]
 
 
+def test_relays_change_no_score_and_bound_the_questions_that_a_task_gets(spark, monkeypatch):
+    docs, target = docs_of(spark, [f"common {prose(seed, 60)}" for seed in range(200)]), spark.range(50).toDF("doc_id")
+    expected, most, deal = rows_of(cross_entropy_difference(docs, target)), [], stripes._deal
+
+    def watched(df, number):
+        if number == "shard":
+            most.append(max(rows_of(df.groupBy(number).count(), "count")))
+        return deal(df, number)
+
+    for name, value in {"STRIPE_BYTES": 3_000, "MAX_DIRECT_STRIPES": 6, "_deal": watched}.items():
+        monkeypatch.setattr(stripes, name, value)
+    assert 25 < stripes.Stripes.of(docs, "doc_id").count <= 36
+    assert_allclose(rows_of(cross_entropy_difference(docs, target)), expected)
+    assert max(most) <= (6,)
+
+
 def test_hashes_that_differ_only_in_their_first_bytes_keep_their_own_totals(spark):
     keys = np.array([5, 5 + (1 << 48), 5 + (300 << 48), 5 + (0xFFFF << 48)], np.uint64)
     dealt = stripes.Stripes.of(docs_of(spark, ["a"] * 20), "doc_id")
