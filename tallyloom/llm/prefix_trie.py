@@ -58,6 +58,15 @@ class PrefixTrie(NamedTuple):
     nodes: DataFrame
     endings: DataFrame
 
+    def leaves(self) -> DataFrame:
+        """The ``conv_id`` of one conversation per leaf. Every other one is a copy or an opening of one of these."""
+        return self.nodes.where("n_children = 0").select("conv_id")
+
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """The nodes with the ``role`` and ``text`` of their last turn, from the table that the trie was built on."""
+        numbered = number_turns(_with_digests(turns), ["digest"])
+        return self.nodes.join(numbered.selectExpr("conv_id", "position + 1 depth", "role", "text"), NODE, "left")
+
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the digest of the ascending ids that end there, joined by commas.
 
@@ -105,13 +114,17 @@ def number_turns(turns: DataFrame, ties: Sequence[str]) -> DataFrame:
     return with_rank(ranged, ["turn", *ties], ["conv_id"]).withColumnRenamed("rank", "position")
 
 
-def _pieces(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
-    """``conv_id, start, total, steps`` and the key of the stem. A step is a (position, turn) with its word count."""
+def _with_digests(turns: DataFrame) -> DataFrame:
     role, text = whole_text(F.col("role")), whole_text(F.col("text"))
     digest = F.substring(sha256(F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text)), 1, 16)
-    n_words = F.size(split_words(text, WHITE_SPACE))
-    named = turns.where(F.col("conv_id").isNotNull())
-    digested = named.select(F.col("conv_id").cast("bigint"), "turn", digest.alias("digest"), n_words.alias("n_words"))
+    columns = F.col("conv_id").cast("bigint"), "turn", role.alias("role"), text.alias("text"), digest.alias("digest")
+    return turns.where(F.col("conv_id").isNotNull()).select(*columns)
+
+
+def _pieces(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
+    """``conv_id, start, total, steps`` and the key of the stem. A step is a (position, turn) with its word count."""
+    n_words = F.size(split_words(F.col("text"), WHITE_SPACE))
+    digested = _with_digests(turns).select("conv_id", "turn", "digest", n_words.alias("n_words"))
     steps = number_turns(checkpoint(digested), ["digest"]).withColumns(
         {half: F.xxhash64(F.lit(half), "position", "digest") for half in KEY}
     )

@@ -5,10 +5,12 @@ merged within each task before the shuffle. Three passes then reduce the distinc
 centred covariance, and to the covariance of their whitened scores, which checks the result on the data.
 """
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.errors import ModelTooLargeError
@@ -18,6 +20,7 @@ from tallyloom.llm.spectrum import leading_eigenpairs
 from tallyloom.parallel.generators import computed_once
 from tallyloom.parallel.passes import fold
 from tallyloom.parallel.workspace import checkpoint
+from tallyloom.sources.files import read_text, write_text
 
 # Every task hands on a square matrix of this width, which is 32 MB at the bound.
 MAX_WIDTH = 2_048
@@ -43,6 +46,17 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new JSON file, so that later vectors, such as search queries, get the same scores."""
+        write_text(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` wrote."""
+        stored = cls(**json.loads(read_text(spark, path)))
+        components = np.reshape(stored.components, (len(stored.variances), len(stored.sums)))
+        return replace(stored, components=components, variances=np.array(stored.variances))
+
     def whiten(self, vectors: np.ndarray) -> np.ndarray:
         """The scores of a matrix of vectors."""
         return _centred(vectors, self.sums, self.n_vectors) @ (self.components.T / np.sqrt(self.variances))

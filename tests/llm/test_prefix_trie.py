@@ -55,6 +55,15 @@ def test_tied_turns_take_one_order_in_every_conversation(spark):
     assert rows_of(nodes, "conv_id", "depth", "n_convs") == [(1, 0, 2), (1, 1, 2), (1, 2, 2)]
 
 
+def test_nodes_find_their_turns_and_leaves_leave_out_copies_and_openings(spark):
+    greeting, answer, other = ("user", "Hi"), ("assistant", "Yes?"), ("assistant", None)
+    turns = turns_of(spark, {1: [greeting], 2: [greeting, answer], 3: [greeting, answer], 4: [greeting, other]})
+    trie = build_prefix_trie(turns)
+    assert rows_of(trie.leaves()) == [(2,), (4,)]
+    described = rows_of(trie.with_turns(turns), "conv_id", "depth", "role", "text")
+    assert described == [(1, 0, None, None), (1, 1, *greeting), (2, 2, *answer), (4, 2, "assistant", "")]
+
+
 def test_no_turns(spark):
     nothing = table(spark, [], TURNS)
     assert build_prefix_trie(nothing).with_end_digests().collect() == []

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.llm.spectrum import Tridiagonal, leading_eigenpairs
-from tallyloom.llm.whitening import fit_whitening, quantize
+from tallyloom.llm.whitening import Whitening, fit_whitening, quantize
 from tests.llm.samples import with_clashes
 from tests.support import rows_of, table
 
@@ -41,13 +41,14 @@ def test_inertia_counts_the_eigenvalues_above_a_shift():
         assert reduced.count_above(shift) == (np.linalg.eigvalsh(matrix) > shift).sum()
 
 
-def test_copies_and_unusable_vectors_do_not_move_the_fit(spark):
+def test_copies_and_unusable_vectors_do_not_move_the_fit(spark, tmp_path):
     draw = np.random.default_rng(0)
     points = np.floor(draw.normal(size=(300, 6)) @ draw.normal(size=(6, 6)) * 50) + 10**11
     broken = [None, [], [1.0] * 5, *([1.0] * 5 + [bad] for bad in (None, np.nan, np.inf, -np.inf))]
     rows = [*enumerate(points.tolist()), *[(0, points[0].tolist())] * 150, *((None, vector) for vector in broken)]
     vectors = quantize(with_clashes(table(spark, rows, VECTORS), "vector", "whitened"), steps=1)
-    model = fit_whitening(vectors, 3)
+    fit_whitening(vectors, 3).save(spark, f"{tmp_path}/whitening.json")
+    model = Whitening.load(spark, f"{tmp_path}/whitening.json")
 
     centred = points - 10**11 - (points - 10**11).mean(axis=0)
     left, singular, _ = np.linalg.svd(centred, full_matrices=False)
