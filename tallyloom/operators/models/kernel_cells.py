@@ -44,6 +44,7 @@ log = logging.getLogger(__name__)
 
 NO_FOLD = -1
 TOLERANCE = 0.001
+MAX_GAP = 0.2
 MAX_INTERCEPT_DRIFT = 0.01
 MAX_ROUNDS = 500
 # Rows share a weight if they lie in a box across which the kernel falls by no more than this share.
@@ -95,7 +96,8 @@ def solve_in_cells(
 ) -> dict[Problem, Solution]:
     """Solve all problems in the same rounds, on a non-empty feature table with a ``label`` and a ``fold``.
 
-    A model has converged once its duality gap is at most the share ``tolerance`` of its objective.
+    A model has converged once its duality gap is at most the share ``tolerance`` of its objective. A cost above
+    1 magnifies the slightest shortfall of a margin, and so widens that share by its square root, up to ``MAX_GAP``.
     """
     if not problems:
         return {}
@@ -261,7 +263,8 @@ class _Course:
 
     def has_converged(self, tally: _Tally, tolerance: float) -> np.ndarray:
         """For each problem, whether all its duels have a small gap and an intercept that has come to rest."""
-        is_optimal = tally.gap <= tolerance * (tally.loss + tally.penalty + np.minimum(self.costs, 1))
+        share = np.minimum(tolerance * np.sqrt(np.maximum(self.costs, 1)), MAX_GAP)
+        is_optimal = tally.gap <= share * (tally.loss + tally.penalty + np.minimum(self.costs, 1))
         is_balanced = np.abs(self.stiffness * tally.imbalance) <= min(tolerance, MAX_INTERCEPT_DRIFT)
         return (is_optimal & is_balanced).all(axis=1)
 
