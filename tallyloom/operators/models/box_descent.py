@@ -30,8 +30,8 @@ def descend_in_box(
 
     wish, negligible = -gradient / (1 + coupling), 1e-5 * np.minimum(high - low, 1)
     size, resting = min(WORKING_SET, len(kernel)), RESTING_GAIN * (wish.clip(low, high) * wish).max(axis=1)
-    for _ in range(JOINT_STEPS):
-        step += _joint_step(downhill(), overlap, low - step, high - step, coupling)
+    for taken in range(JOINT_STEPS):
+        step += _joint_step(downhill() if taken else -gradient, overlap, low - step, high - step, coupling)
 
     # Overshooting pays the more the rows overlap (Young's factor, with the mean row sum as the measure of that).
     overshoot = 2 / (1 + math.sqrt(1 - (1 - 1 / float(overlap.mean())) ** 2))

@@ -1,6 +1,6 @@
 """Soft-margin classifiers with kernels too narrow for landmarks, by block-coordinate descent on their duals.
 
-Every row has a dual weight in each model, and these stay in a table. A round is one shuffle:
+Every row has a dual weight in each model, and these stay in a table. A pass is one shuffle:
 
 1. Each cell of space finds a step for its own weights, holding the others fixed (as in Hsieh, Si and Dhillon 2016).
 2. Space is cut anew, along turned axes, so that rows which a wall kept apart come together. Each row moves to its new
@@ -9,14 +9,14 @@ Every row has a dual weight in each model, and these stay in a table. A round is
 
 A few sums per model then give the best length of the step, the intercept, which is the multiplier of the rule that the
 weights add up to 0, and the duality gap, which proves how near the optimum a model is. Finished models leave the table.
-A round's work is the number of rows times the rows within their reach, and no task holds more than a cell. A mass of
+A pass's work is the number of rows times the rows within their reach, and no task holds more than a cell. A mass of
 copies or near copies counts as a few rows.
 """
 
 import logging
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, count, groupby
@@ -43,10 +43,10 @@ from tallyloom.parallel.workspace import checkpoint, shuffle_width
 log = logging.getLogger(__name__)
 
 NO_FOLD = -1
-TOLERANCE = 0.001
-MAX_GAP = 0.2
-MAX_INTERCEPT_DRIFT = 0.01
-MAX_ROUNDS = 500
+TOLERANCE = 5e-4
+INTERCEPT_DRIFT = 0.02
+LEAST_DRIFT = 2e-4
+MAX_PASSES = 500
 # Rows share a weight if they lie in a box across which the kernel falls by no more than this share.
 SAME_PLACE_EXPONENT = 1e-4
 
@@ -92,12 +92,11 @@ class Solution(NamedTuple):
 
 
 def solve_in_cells(
-    folded: DataFrame, duels: Duels, problems: Sequence[Problem], tolerance: float = TOLERANCE
+    folded: DataFrame, duels: Duels, problems: Sequence[Problem], tolerance: Callable[[float], float] | None = None
 ) -> dict[Problem, Solution]:
-    """Solve all problems in the same rounds, on a non-empty feature table with a ``label`` and a ``fold``.
+    """Solve all problems in the same passes, on a non-empty feature table with a ``label`` and a ``fold``.
 
-    A model has converged once its duality gap is at most the share ``tolerance`` of its objective. A cost above
-    1 magnifies the slightest shortfall of a margin, and so widens that share by its square root, up to ``MAX_GAP``.
+    A model has converged once its duality gap is at most the share ``tolerance(c)`` of its objective, or ``TOLERANCE``.
     """
     if not problems:
         return {}
@@ -126,15 +125,15 @@ def solve_in_cells(
             if not number:
                 courses[gamma] = course.after_first_step(tally)
                 continue
-            converged = course.has_converged(tally, tolerance)
-            finished = converged | (number >= MAX_ROUNDS)
+            converged = course.has_converged(tally, tolerance or (lambda _: TOLERANCE))
+            finished = converged | (number >= MAX_PASSES)
             cells = state.where(F.col("gamma") == gamma)
             for at in np.flatnonzero(finished):
                 outcome = course.intercept[at], bool(converged[at]), int(tally.n_correct[at])
                 solutions[course.problems[at]] = Solution(*outcome, cells, int(at))
             if not finished.all():
                 courses[gamma] = course.advanced(tally, ~finished)
-        log.debug("round %d has solved %d of %d problems", number, len(solutions), len(problems))
+        log.debug("pass %d has solved %d of %d problems", number, len(solutions), len(problems))
         if not courses:
             break
     if unsolved := sum(not solution.converged for solution in solutions.values()):
@@ -171,7 +170,10 @@ class _Rows(NamedTuple):
 
 
 class _Tally(NamedTuple):
-    """Sums over all rows, by problem and duel. ``response`` estimates how far the weights yield to the intercept."""
+    """Sums over all rows, by problem and duel. ``response`` estimates how far the weights yield to the intercept.
+
+    The first four describe the weights as they are, and the next three their proposed step.
+    """
 
     loss: np.ndarray
     gap: np.ndarray
@@ -191,7 +193,7 @@ class _Course:
 
     ``stiffness`` penalises the ``imbalance``, which is the sum of the weights. ``damping`` shortens each cell's step,
     since its neighbours push the same margins at the same time. ``rate`` is the share of the last step that is taken,
-    and ``kept`` tells which of the last round's problems these are.
+    and ``kept`` tells which of the last pass's problems these are.
     """
 
     duels: Duels
@@ -261,12 +263,17 @@ class _Course:
         n_correct = rows.copies @ (is_right & self._held_out(rows))
         return _Tally(*(term.sum(axis=0, dtype=float) for term in terms), n_correct)
 
-    def has_converged(self, tally: _Tally, tolerance: float) -> np.ndarray:
-        """For each problem, whether all its duels have a small gap and an intercept that has come to rest."""
-        share = np.minimum(tolerance * np.sqrt(np.maximum(self.costs, 1)), MAX_GAP)
+    def has_converged(self, tally: _Tally, tolerance: Callable[[float], float]) -> np.ndarray:
+        """For each problem, whether all its duels have a small gap and an intercept that has come to rest.
+
+        Its sign decides every row without a neighbour, so where those are many, one near 0 has to rest all the more.
+        """
+        share = np.array([[tolerance(problem.c)] for problem in self.problems])
         is_optimal = tally.gap <= share * (tally.loss + tally.penalty + np.minimum(self.costs, 1))
-        is_balanced = np.abs(self.stiffness * tally.imbalance) <= min(tolerance, MAX_INTERCEPT_DRIFT)
-        return (is_optimal & is_balanced).all(axis=1)
+        drift = self.stiffness * np.abs([tally.imbalance, tally.imbalance + tally.step_total]).max(axis=0)
+        loneliness = np.square(tally.room / self.n_rows)
+        is_at_rest = (drift <= share) & (loneliness * drift <= INTERCEPT_DRIFT * np.abs(self.intercept) + LEAST_DRIFT)
+        return (is_optimal & is_at_rest).all(axis=1)
 
     def advanced(self, tally: _Tally, kept: np.ndarray) -> Self:
         """The course of the ``kept`` problems after an exact search along their proposed steps."""
@@ -306,7 +313,7 @@ class _Course:
 
 
 class _Layout(NamedTuple):
-    """The cells of one round, which are boxes in turned coordinates."""
+    """The cells of one pass, which are boxes in turned coordinates."""
 
     cells: KdTree
     rotation: np.ndarray

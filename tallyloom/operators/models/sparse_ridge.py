@@ -77,8 +77,9 @@ def fit_sparse_ridge(rows: DataFrame, alpha: float = 1.0, tolerance: float = TOL
     key = F.when(F.col("n_rows") > 1, F.monotonically_increasing_id())
     terms, counted = checkpoint_measured(terms.withColumn("key", key), shared=F.count("key"))
 
-    tasks = shuffle_width(rows.sparkSession)
-    n_stripes = tasks * math.ceil((seen["entries"] or 1) / STRIPE_ENTRIES / tasks)
+    n_stripes, spark = math.ceil((seen["entries"] or 1) / STRIPE_ENTRIES), rows.sparkSession
+    tasks = min(shuffle_width(spark), max(n_stripes, spark.sparkContext.defaultParallelism))
+    n_stripes = tasks * math.ceil(n_stripes / tasks)
     keyed = lookup_join(entries, terms.select("term", "key"), ["term"]).selectExpr("owner row", "key", "value")
     stripe = F.pmod(F.xxhash64("row"), F.lit(n_stripes)).cast("int")
     own, held = (side.withColumn("stripe", stripe).groupBy("stripe") for side in (numbered.drop("features"), keyed))

@@ -121,7 +121,7 @@ class NarrowKernelSvm(KernelClassifier):
 
     @classmethod
     def fit_each(cls, rows: DataFrame, duels: Duels, c: float, gammas: Sequence[float]) -> dict[float, Self]:
-        """A model for each gamma, all fitted in the same rounds."""
+        """A model for each gamma, all fitted in the same passes."""
         solved = solve_in_cells(rows.withColumn("fold", F.lit(0)), duels, [Problem(c, gamma) for gamma in gammas])
         return {
             problem.gamma: cls(problem.gamma, duels, checkpoint(one.support()), one.intercepts, one.converged)

@@ -160,6 +160,19 @@ def test_a_lattice_of_ties_is_merged_exactly_in_cells_that_never_grow(spark, mon
     assert max(sizes) <= (64,)
 
 
+def test_a_small_table_starts_in_several_cells_and_a_lattice_takes_few_passes(spark, monkeypatch):
+    n_cells, merge = [], ward._merge_in_cells
+
+    def counted(live, layout):
+        n_cells.append(layout.cells.n_leaves)
+        return merge(live, layout)
+
+    monkeypatch.setattr(ward, "_merge_in_cells", counted)
+    points = np.indices((40, 40)).reshape(2, -1).T
+    assert_allclose(rows_of(ward.ward_merge_tree(features(spark, points))), sorted(brute_force.ward_merges(points)))
+    assert n_cells[0] >= ward.MIN_CELLS and len(n_cells) <= 4
+
+
 def test_approximate_cuts_get_tighter_with_their_resolution(spark, random):
     groups = np.arange(2_000) % 100
     rows = features(spark, np.c_[groups] + random.normal(0, 1e-3, (2_000, 1)))

@@ -37,7 +37,7 @@ def test_a_class_that_only_the_held_out_fold_has_is_never_predicted(spark, rando
     points, labels = random.normal(size=(90, 2)), np.r_[[9] * 5, [4] * 40, [7] * 45]
     points[labels == 7] += 20
     folded = features(spark, points, labels).withColumn("fold", F.expr("int(id < 10)"))
-    solution = solve_in_cells(folded, Duels([4, 7, 9]), [Problem(1, 1, held_out=1)], tolerance=0.02)[1, 1, 1]
+    solution = solve_in_cells(folded, Duels([4, 7, 9]), [Problem(1, 1, held_out=1)], lambda _: 0.02)[1, 1, 1]
     assert (solution.converged, solution.n_correct) == (True, 5)
     assert solution.support().where("id < 10").isEmpty()
 

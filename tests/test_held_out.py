@@ -83,7 +83,7 @@ def test_too_few_landmarks_change_the_solver_but_not_the_scores(spark):
 
 def test_the_scores_say_where_convergence_was_missed(spark, monkeypatch):
     monkeypatch.setattr(hinge, "MAX_SMOOTH_PASSES", 2)
-    monkeypatch.setattr(kernel_cells, "MAX_ROUNDS", 1)
+    monkeypatch.setattr(kernel_cells, "MAX_PASSES", 1)
     scores = search_kernel_svm(noisy_waves(spark)[0], 2, [1.0], [0.01, 50.0], KernelAccuracy(max_landmarks=20)).scores
     assert set(rows_of(scores, "gamma", "converged")) == {(0.01, False), (50, False)}
 
