@@ -33,7 +33,7 @@ from tallyloom.parallel.generators import computed_once
 from tallyloom.parallel.small import local_table
 from tallyloom.parallel.threads import side_by_side
 from tallyloom.parallel.workspace import checkpoint
-from tallyloom.sources.files import as_pattern, write_text
+from tallyloom.sources.files import read_text, write_text
 
 # A paragraph ends at a line without a letter or digit, or at a line break after a full sentence. A hard-wrapped notice
 # stays whole.
@@ -44,7 +44,8 @@ MAX_FEATURES = 1 << 18
 PENALTY = 2e-6
 TOLERANCE = 1e-4
 MAX_PASSES = 300
-UNRELATED_PAIRS = 6
+UNRELATED_PER_PARAGRAPH = 3
+MIN_CALIBRATION_CASES = 20
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class LicenseModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` wrote."""
-        stored = json.loads(spark.read.text(as_pattern(path), wholetext=True).first().value)
+        stored = json.loads(read_text(spark, path))
         families = {name: Family(*map(tuple, known)) for name, known in stored.pop("families").items()}
         return cls(families, **stored)
 
@@ -74,12 +75,20 @@ class LicenseModel:
             buckets[zlib.crc32(gram.encode()) % len(buckets)][gram] = row
         keys = constant(list(map(list, buckets)), "array<array<string>>")
         table = constant(buckets, "array<map<string, array<double>>>")
-        known = F.filter(_grams(words), lambda gram: F.array_contains(keys[F.crc32(gram) % len(buckets)], gram))
+
+        def is_known(gram: Column) -> Column:
+            return F.array_contains(keys[F.crc32(gram) % len(buckets)], gram)
+
+        def starting_at(word: Column, at: Column) -> Column:
+            """A pair is never more frequent than its first word, so only known words can start a known one."""
+            pair = F.concat_ws(" ", word, F.get(words, at + 1))
+            return F.when(is_known(word), F.filter(F.array(word, pair), is_known))
 
         def add(total: Column, gram: Column) -> Column:
             return F.zip_with(total, table[F.crc32(gram) % len(buckets)][gram], lambda a, b: a + b)
 
-        return F.aggregate(F.array_distinct(known), constant(self.intercepts, "array<double>"), add)
+        known = F.array_distinct(F.flatten(F.array_compact(F.transform(words, starting_at))))
+        return F.aggregate(known, constant(self.intercepts, "array<double>"), add)
 
     def scan(self, docs: DataFrame, min_probability: float = 0.5, min_similarity: float = 0.7) -> DataFrame:
         """``doc_id, license, licenses, unknown_probability, findings`` for every row of ``doc_id`` and ``text``.
@@ -149,7 +158,8 @@ def fit_licenses(
     """Learn from the built-in ``examples`` of the families, and from any further ``labelled`` ones.
 
     These have a paragraph's ``text`` and the array of ``families`` that it states. A first fit goes without a fifth of
-    the phrases and of the labelled texts. How far its log-odds hold on those calibrates the fit on all (Platt 1999).
+    the phrases and of the labelled texts. How far its log-odds hold on those calibrates the fit on all (Platt 1999),
+    unless they have fewer than ``MIN_CALIBRATION_CASES`` of either outcome.
     """
     paragraphs = local_table(spark, examples(families), EXAMPLES).coalesce(1)
     if labelled is not None:
@@ -161,7 +171,7 @@ def fit_licenses(
     scored = paragraphs.where("held_out").select("families", F.posexplode(trial.log_odds(F.col("words"))))
     label = F.array_contains("families", F.lit(list(families))[F.col("pos")]).cast("double").alias("label")
     scored = checkpoint(scored.select(label, array_to_vector(F.array("col")).alias("features")))
-    if scored.select("label").distinct().count() < 2:
+    if scored.groupBy("label").count().where(F.col("count") >= MIN_CALIBRATION_CASES).count() < 2:
         return model
     calibration = LogisticRegression(regParam=PENALTY).fit(scored)
     slope, shift = float(calibration.coefficients[0]), calibration.intercept
@@ -179,12 +189,13 @@ def _fit(paragraphs: DataFrame, families: Mapping[str, Family]) -> LicenseModel:
     last_words = [[plain_words(name.removesuffix(" License"))[-1] for name in one.names] for one in families.values()]
     pairs = computed_once(paragraphs, "grams", F.array_distinct(_grams(F.col("words"))))
     pairs = pairs.select("*", F.posexplode(F.lit(names)).alias("number", "family"))
-    # Most pairs have nothing to do with each other. A share of those stands for them all.
+    # Most pairs have nothing to do with each other. A few of those per paragraph stand for them all.
+    stride = max(1, len(names) // UNRELATED_PER_PARAGRAPH)
     is_stated = F.array_contains("families", F.col("family"))
     is_telling = is_stated | F.arrays_overlap("words", constant(last_words, "array<array<string>>")[F.col("number")])
-    pairs = pairs.where(is_telling | (F.pmod(F.xxhash64("text", "family"), F.lit(UNRELATED_PAIRS)) == 0))
+    pairs = pairs.where(is_telling | (F.pmod(F.xxhash64("text", "family"), F.lit(stride)) == 0))
     terms = F.expr("concat(transform(grams, gram -> ':' || gram), transform(grams, gram -> number || ':' || gram))")
-    weight = F.when(is_telling, 1).otherwise(UNRELATED_PAIRS)
+    weight = F.when(is_telling, 1).otherwise(stride)
     pairs = checkpoint(pairs.select(is_stated.cast("double"), weight, terms).toDF("label", "weight", "terms"))
 
     # An n-gram gets a weight of a family's own only if it occurs with that family.
