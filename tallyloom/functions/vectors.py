@@ -70,7 +70,7 @@ def affine(vector: str, weights: np.ndarray, origin: np.ndarray | float = 0, off
     return array_of(
         " + ".join([*(f"{value} * {literal(weight)}" for value, weight in zip(inputs, column)), literal(shift)])
         for column, shift in zip(weights.T, np.broadcast_to(offset, weights.shape[1]))
-    )
+    ).cast("array<double>")
 
 
 def map_matrix(vector: str, function: Callable[[np.ndarray], np.ndarray]) -> Column:
