@@ -31,8 +31,6 @@ def per_text(text: Column, schema: str, prepare: Callable[[], SliceFunction]) ->
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = prepare()
         for batch in batches:
-            # Workers outlive their tasks, and Arrow holds on to the memory that earlier batches have freed.
-            pa.default_memory_pool().release_unused()
             for texts in slices(batch, pc.binary_length(batch).to_numpy()):
                 columns = [pa.array(values, field.type) for values, field in zip(compute(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
@@ -53,6 +51,8 @@ def slices(values: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(before, before[start] + SLICE_BYTES, "right")) - 1)
         yield values[start:stop]
         start = stop
+    # Workers outlive their tasks, and Arrow would hold on to the memory that the work on these slices has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyloom.llm.batches import Words, chain_hash, sorted_distinct
+from tallyloom.llm.batches import Words, chain_hash, slices, sorted_distinct
 from tallyloom.llm.frames import key_table, whole_text
 from tallyloom.llm.incidence import Incidence
 from tallyloom.llm.stripes import Stripes
@@ -168,15 +168,24 @@ def _matrix_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
 
 def _entries(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ascending distinct shingles of some texts, and the row and column of each entry, sorted by row and column."""
-    words = Words.of(pc.ascii_lower(rows["text"].combine_chunks()))
+    texts = rows["text"].combine_chunks()
+    parts = (_shingles(part, width) for part in slices(texts, pc.binary_length(texts).to_numpy()))
+    shingles, counts = map(np.concatenate, zip(*parts))
+    shingles, entries = np.unique_inverse(shingles)
+    entries |= np.repeat(np.arange(len(texts)) << 32, counts)
+    entries = sorted_distinct(entries)
+    return shingles, entries >> 32, entries & 0xFFFFFFFF
+
+
+def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, text after text, and how many each text has."""
+    words = Words.of(pc.ascii_lower(texts))
     hashes, remaining = words.hashes(), words.remaining()
     starts = np.flatnonzero((remaining >= width) | (remaining == words.lengths[words.owners]))
     shingles, remaining = hashes[starts], remaining[starts]
     for step in range(1, width):
         shingles = np.where(remaining > step, chain_hash(shingles, hashes.take(starts + step, mode="clip")), shingles)
-    shingles, columns = np.unique(shingles, return_inverse=True)
-    entries = sorted_distinct(words.owners[starts].astype(np.int64) << 32 | columns)
-    return shingles, entries >> 32, entries & 0xFFFFFFFF
+    return shingles, np.bincount(words.owners[starts], minlength=len(texts))
 
 
 def _is_link(overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, min_percent: int) -> np.ndarray:

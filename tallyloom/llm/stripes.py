@@ -140,7 +140,7 @@ def _questions(asker: int, shards: np.ndarray, keys: np.ndarray, counts: np.ndar
 def _answered(questions: DataFrame) -> DataFrame:
     def answer(asked: pa.Table) -> pa.Table:
         received = _Received.of(asked)
-        codes = pa.array(received.keys).dictionary_encode().indices.to_numpy()
+        codes = np.unique_inverse(received.keys).inverse_indices
         return received.replies(asked, received.sums(codes)[codes])
 
     return questions.groupBy("shard").applyInArrow(answer, REPLIES)
