@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import Words, byte_class, bytes_of, per_text, sorted_distinct, with_fields
+from tallyloom.parallel.generators import computed_once
 
 SYMBOLS = b"#*$%&|<>"
 
@@ -90,8 +91,9 @@ def fit_rules(good: DataFrame, rules: Rules = Rules(), deviations: float = 4.0)
     put good texts. Where it would be no narrower than the given band, as for lengths without texts or in an empty
     table, that one stays. Copies count once, and texts that fail the base rules or are null not at all.
     """
-    judged = judge_quality(good.select("text"), rules).where("NOT base_failed AND ratio IS NOT NULL")
-    points = judged.select(F.log2(F.octet_length("text")).alias("length"), "ratio").distinct()
+    judged = computed_once(good.select("text"), "measures", quality_of(F.col("text"), rules))
+    points = judged.where("NOT measures.base_failed").selectExpr("log2(octet_length(text)) length", "measures.ratio")
+    points = points.distinct()
     offset = F.col("length") - F.round("length")
     moments = (F.regr_count, F.regr_intercept, F.regr_slope, F.regr_sxy, F.regr_syy)
     lines = points.groupBy(F.round("length").cast("int")).agg(*(moment("ratio", offset) for moment in moments))
