@@ -36,6 +36,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def rename_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on its file system. An existing file is never replaced."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target):
+        raise FileExistsError(new_path)
+    if not system.rename(source, target):
+        raise OSError(f"could not rename {path}")
+
+
 def as_pattern(path: str) -> str:
     """A path with its wildcard characters escaped, since Spark's readers take every path as a pattern."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

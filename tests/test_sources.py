@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from tallyloom.errors import DataQualityError
 from tallyloom.sources.articles import parse_articles
 from tallyloom.sources.diaries import diary_schema, nonzero_cells, parse_diaries
-from tallyloom.sources.files import list_names, write_text
+from tallyloom.sources.files import list_names, rename_file, write_text
 from tallyloom.sources.lines import (
     first_line,
     load,
@@ -150,3 +150,12 @@ def test_written_lines_are_numbered_through_all_files_and_splits(spark, tmp_path
     assert found == list(enumerate([*"abcde", "", *plain], start=1))
     write_lines(lines(spark), f"{tmp_path}/none")
     assert numbered_lines(read_lines(spark, f"{tmp_path}/none")).isEmpty()
+
+
+def test_renaming_a_file_never_replaces_another(spark, tmp_path):
+    for name in ("a", "b"):
+        write_text(spark, f"{tmp_path}/{name}", name)
+    with pytest.raises(FileExistsError):
+        rename_file(spark, f"{tmp_path}/a", f"{tmp_path}/b")
+    rename_file(spark, f"{tmp_path}/a", f"{tmp_path}/c")
+    assert {name: (tmp_path / name).read_text() for name in list_names(spark, str(tmp_path))} == {"b": "b", "c": "a"}
