@@ -9,6 +9,8 @@ import gzip
 import io
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -16,12 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.errors import DataQualityError
+from tallyloom.sources.files import list_names, rename_file
 
 CRLF = "\r\n"
+OPENING = b"WARC/"
 END = b"\r\n\r\n"
 RECORDS = "file string, position bigint, head binary, payload binary"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 4 << 20
+GZIP_LEVEL = 6
 
 
 def header(first_line: str, fields: Mapping[str, Column]) -> Column:
@@ -53,36 +58,75 @@ def payload_digest(payload: Column) -> Column:
 
 
 def write_warc(records: DataFrame, folder: str) -> None:
-    """Write each partition as a gzipped WARC file in a new folder. Spark's text sink leaves the bytes unchanged."""
-    lines = records.select(F.concat("head", "payload").cast("string"))
-    lines.write.text(folder, compression="gzip", lineSep=END.decode())
+    """Write each partition as a ``.warc.gz`` file in a new folder. A null payload is empty.
+
+    Every record is a gzip member of its own, so a reader that knows its offset can inflate it alone. The files go
+    through Spark's text sink, which leaves bytes unchanged and commits one attempt of each task, and are then renamed.
+    """
+
+    def compress(whole: pa.Array) -> pa.Array:
+        return pa.array((_member(record.as_buffer())[:-1] for record in whole), pa.binary(), size=len(whole))
+
+    spark, whole = records.sparkSession, F.concat("head", F.coalesce("payload", F.lit(b"")), F.lit(END))
+    # The sink insists on a separator, so it supplies the zero byte with which each member ends.
+    records.select(F.arrow_udf(compress, "binary")(whole).cast("string")).write.text(folder, "none", lineSep="\0")
+    for name in list_names(spark, folder):
+        rename_file(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The ``RECORDS`` of WARC files, plain or gzipped, numbered from 0 within each. A damaged file is an error.
+    """The ``RECORDS`` of WARC files, numbered from 0 within each. A damaged file is an error; an empty one has none.
 
-    A task holds one file as stored, which Spark limits to 2 GB, and inflates it record by record.
+    Files whose names end in ``.gz`` are inflated, whether gzipped whole or by record. Every file is streamed, so a
+    task holds a batch of records however large the file is. Only a record's stated length tells where it ends, so the
+    splits of a plain file are first put in order by a sort that can spill.
     """
 
-    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in (pair for batch in batches for pair in zip(*batch.columns)):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-            stream = gzip.open(stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
-            held, size = [], 0
-            for position, (head, payload) in enumerate(_records(stream, name.as_py())):
-                held.append({"file": name.as_py(), "position": position, "head": head, "payload": payload})
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (pair for batch in batches for pair in zip(batch["file"].to_pylist(), batch["piece"]))
+        for name, of_file in groupby(pieces, itemgetter(0)):
+            stream, held, size = io.BufferedReader(_Rejoined(piece.as_py() for _, piece in of_file)), [], 0
+            for position, (head, payload) in enumerate(_records(stream, name)):
+                held.append({"file": name, "position": position, "head": head, "payload": payload})
                 if (size := size + len(head) + len(payload)) >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(held)
                     held, size = [], 0
             if held:
                 yield pa.RecordBatch.from_pylist(held)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(split, RECORDS)
+    text, is_gzipped = spark.read.text(path, lineSep=OPENING.decode()), F.col("_metadata.file_name").endswith(".gz")
+    content = ("_metadata.file_path file", "binary(value) piece")
+    order = ("_metadata.file_block_start split_offset", "monotonically_increasing_id() counter")
+    plain = text.where(~is_gzipped).selectExpr(*content, *order).repartition("file")
+    plain = plain.sortWithinPartitions("file", "split_offset", "counter")
+    gzipped = text.where(is_gzipped).selectExpr(*content)
+    return gzipped.mapInArrow(parse, RECORDS).union(plain.mapInArrow(parse, RECORDS))
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that was cut at every ``OPENING``. A piece is fetched only when it is needed."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (n_bytes := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(OPENING + piece)
+        return n_bytes
+
+
+def _member(record: bytes) -> bytes:
+    """A gzipped record that ends in a zero byte: the top byte of its length or, from 16 MB, that of an empty member."""
+    member = gzip.compress(record, GZIP_LEVEL, mtime=0)
+    return member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0)
 
 
 def _records(stream: BinaryIO, name: str) -> Iterator[tuple[bytes, bytes]]:
     while head := stream.readline():
-        while not head.endswith(END) and head.startswith(b"WARC/") and (line := stream.readline()):
+        while not head.endswith(END) and head.startswith(OPENING) and (line := stream.readline()):
             head += line
         length = re.search(rb"(?i)\r\nContent-Length:[ \t]*(\d+)[ \t]*\r\n", head)
         block = stream.read(int(length[1])) if length else None

@@ -3,6 +3,9 @@
 import base64
 import gzip
 import hashlib
+import io
+import zlib
+from itertools import chain, islice, repeat
 
 import pytest
 import zstandard
@@ -83,6 +86,46 @@ def test_archived_pages_are_valid_warc_files(spark, tmp_path):
     assert rows_of(warc.read_warc(spark, f"{tmp_path}/out"), "head", "payload") == rows_of(records, "head", "payload")
 
 
+def test_each_written_record_can_be_inflated_alone(spark, tmp_path):
+    blocks = [b"", bytes(range(256)), b"\0" * (17 << 20), b"last"]
+    records = [record(b"resource", block) for block in blocks]
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records), 1))
+    warc.write_warc(warc.read_warc(spark, f"{tmp_path}/whole.warc.gz"), f"{tmp_path}/out")
+    rest, members = b"".join(path.read_bytes() for path in sorted((tmp_path / "out").glob("*.warc.gz"))), []
+    while rest:
+        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert members == [*records[:3], b"", records[3]]
+    assert rows_of(warc.read_warc(spark, f"{tmp_path}/out"), "position", "payload") == list(enumerate(blocks))
+
+
+@pytest.mark.parametrize("split_bytes", [97, 256, 1 << 20])
+def test_records_inside_payloads_stay_there_wherever_a_file_is_split(spark, tmp_path, split_bytes):
+    blocks = [record(b"resource", b"inner"), b"WARC/" * 120, b"WWARCWARC/WARC", b""]
+    content = b"".join(record(b"resource", block, b"application/warc") for block in blocks)
+    (tmp_path / "a.warc").write_bytes(content)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(content))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    found = rows_of(warc.read_warc(session, str(tmp_path)), "file", "position", "payload")
+    assert [row[1:] for row in found] == list(enumerate(blocks)) * 2
+
+
+def test_records_come_out_of_a_file_that_never_ends():
+    pieces = chain([b""], repeat(record(b"resource", b"again").removeprefix(warc.OPENING)))
+    records = warc._records(io.BufferedReader(warc._Rejoined(pieces)), "endless")
+    assert [payload for _, payload in islice(records, 3)] == [b"again"] * 3
+
+
+def test_no_records_make_files_without_records(spark, tmp_path):
+    warc.write_warc(table(spark, [], warc.RECORDS), f"{tmp_path}/out")
+    assert warc.read_warc(spark, f"{tmp_path}/out").count() == 0
+
+
 @pytest.mark.parametrize("damage", ["swapped", "lost"])
 def test_a_damaged_payload_is_noticed(spark, tmp_path, damage):
     archive.archive_pages(table(spark, [(1, "u", "page")], PAGES), f"{tmp_path}/good")
