@@ -20,7 +20,7 @@ OutsideBound = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Clusters(NamedTuple):
-    """Clusters by ascending name. ``total`` sums the members' features; ``height`` is that of the latest merge."""
+    """Clusters in the order that settles ties. ``total`` sums their features; ``height`` is their latest merge's."""
 
     size: np.ndarray
     total: np.ndarray
@@ -32,12 +32,16 @@ def size_factor(a: np.ndarray, b: float) -> np.ndarray:
     return 2 * a * b / (a + b)
 
 
-def merge_reciprocal(clusters: Clusters, outside: OutsideBound | None = None) -> np.ndarray:
+def merge_reciprocal(
+    clusters: Clusters, outside: OutsideBound | None = None, names: np.ndarray | None = None
+) -> np.ndarray:
     """Merge clusters that are each other's nearest, in place, for as long as there are any.
 
     Returns the position that each cluster merged into, or -1. An absorbed one keeps the size and height of its merge.
+    Of two clusters, the one with the lower name lives on. Without ``names``, that is the earlier one.
     """
     size, total, height = clusters
+    names = np.arange(len(size)) if names is None else names
     merged_into, nearest = np.full((2, len(size)), -1)
     squared, trusted = np.zeros(len(size)), np.ones(len(size), bool)
     live = stale = np.arange(len(size))
@@ -46,7 +50,7 @@ def merge_reciprocal(clusters: Clusters, outside: OutsideBound | None = None) ->
         if outside:
             trusted[stale] = squared[stale] < outside(size[stale], total[stale] / size[stale, None])
         partner = nearest[live]
-        left = live[(nearest[partner] == live) & (live < partner) & trusted[live] & trusted[partner]]
+        left = live[(nearest[partner] == live) & (names[live] < names[partner]) & trusted[live] & trusted[partner]]
         if not len(left):
             if len(stale) == len(live):
                 break

@@ -7,6 +7,7 @@ walls. That always merges the closest pair at least, so the tree is finished wit
 
 On a regular lattice, each tie waits for the one with the next lower id, and only one cell at a time can follow that
 chain. Once a pass shows this, cells are made as large as their bound allows, so that the chain crosses few walls.
+Ties that go in a random order form only short chains (Blelloch, Fineman and Shun 2012), so that order is on offer too.
 """
 
 import math
@@ -54,15 +55,19 @@ PASSES_PER_CHECKPOINT = 16
 MICRO_CLUSTERS = 1_500
 
 CLUSTER_SCHEMA = "id bigint, size bigint, total array<double>, height double"
+VISIT_SCHEMA = f"{CLUSTER_SCHEMA}, precedence bigint, cell int"
 
 
-def ward_merge_tree(rows: DataFrame) -> DataFrame:
+def ward_merge_tree(rows: DataFrame, tie_seed: int | None = None) -> DataFrame:
     """One row of ``right_id, left_id, height, size`` per merge, for a feature table with a few features.
 
     A cluster is named by its lowest id, so ``right_id`` disappears into ``left_id``. The height of merging clusters of
     sizes a and b is sqrt(2ab / (a + b)) times the distance of their means. Ties go to the lowest names.
+
+    With a ``tie_seed``, ties go by a hash of the names instead. Every merge is still of a closest pair, and data on a
+    grid, such as rounded coordinates, takes as few passes as any other.
     """
-    width = width_of(rows)
+    width, precedence = width_of(rows), F.col("id") if tie_seed is None else F.xxhash64(F.lit(tie_seed), "id")
     places = rows.groupBy("features").agg(F.min("id").alias("id"), F.count("*").alias("size"))
     places, seen = checkpoint_measured(places, live=F.count("*"))
     merges = _merge_copies(rows, places)
@@ -80,7 +85,8 @@ def ward_merge_tree(rows: DataFrame) -> DataFrame:
         layout = _Layout.of(live, n_live, n_cells if n_live > last_pass else 1, random_rotation(width, number))
         stalled = stalled and layout.cells.n_leaves > 1
         merge = _merge_across_walls if stalled else _merge_in_cells
-        outcome, seen = checkpoint_measured(merge(live, layout), live=F.count_if(is_live))
+        merged = merge(live.withColumn("precedence", precedence), layout)
+        outcome, seen = checkpoint_measured(merged, live=F.count_if(is_live))
         live, absorbed = outcome.where(is_live).drop("merged_into"), outcome.where(~is_live)
         stalled = not stalled and seen["live"] > STALLED_SHARE * n_live
         is_chained = is_chained or seen["live"] > CHAINED_SHARE * n_live
@@ -174,9 +180,9 @@ def _merge_in_cells(live: DataFrame, layout: _Layout) -> DataFrame:
     """One pass. Every cluster comes back, either still live or with the name that it ``merged_into``."""
 
     def merge_cell(table: pa.Table) -> pa.Table:
-        table, cell = table.sort_by("id"), table["cell"][0].as_py()
-        clusters = _clusters(table)
-        into = merge_reciprocal(clusters, layout.outside(cell) if layout.cells.n_leaves > 1 else None)
+        table, cell = table.sort_by("precedence"), table["cell"][0].as_py()
+        clusters, outside = _clusters(table), layout.outside(cell) if layout.cells.n_leaves > 1 else None
+        into = merge_reciprocal(clusters, outside, to_numpy(table["id"]))
         columns = [clusters.size.astype(np.int64), to_lists(clusters.total), clusters.height]
         parents = table["id"].take(pa.array(into, mask=into < 0))
         return pa.table([table["id"], *columns, parents], ["id", *Clusters._fields, "merged_into"])
@@ -186,7 +192,7 @@ def _merge_in_cells(live: DataFrame, layout: _Layout) -> DataFrame:
 
 def _merge_across_walls(live: DataFrame, layout: _Layout) -> DataFrame:
     """A pass in which every cluster finds its nearest among all, and those that are each other's nearest merge."""
-    found = pa.schema({"id": pa.int64(), "squared": pa.float64(), "partner": pa.int64()})
+    found = pa.schema({"id": pa.int64(), "squared": pa.float64(), "turn": pa.int64(), "partner": pa.int64()})
 
     def plan_visits(table: pa.Table) -> pa.Table:
         """A cluster visits the cells that could hold one as near as its nearest at home."""
@@ -200,17 +206,18 @@ def _merge_across_walls(live: DataFrame, layout: _Layout) -> DataFrame:
         if not (visitors.num_rows and residents.num_rows):
             return found.empty_table()
         both = pa.concat_tables([visitors, residents], promote_options="default")
-        ids, first, places = np.unique(to_numpy(both["id"]), return_index=True, return_inverse=True)
-        asking, held = np.split(places, [visitors.num_rows])
+        turns, first, places = np.unique(to_numpy(both["precedence"]), return_index=True, return_inverse=True)
+        (asking, held), ids = np.split(places, [visitors.num_rows]), to_numpy(both["id"])[first]
         nearest, squared = nearest_clusters(_clusters(both.take(first)), asking, np.sort(held))
-        return pa.table([ids[asking], squared, ids[nearest]], schema=found)
+        return pa.table([ids[asking], squared, turns[nearest], ids[nearest]], schema=found)
 
-    visits = checkpoint(layout.by_cell(live).applyInArrow(plan_visits, f"{CLUSTER_SCHEMA}, cell int"))
+    visits = checkpoint(layout.by_cell(live).applyInArrow(plan_visits, VISIT_SCHEMA))
     crowded, n_tasks = HotKeys.of(visits, ["cell"], 2 * CELL_CLUSTERS), layout.cells.n_leaves
     sides = (crowded.deal(visits), crowded.copy(layout.located(live)))
     guests, hosts = (side.repartition(2 * n_tasks, "cell", "salt").groupBy("cell", "salt") for side in sides)
-    offers = guests.cogroup(hosts).applyInArrow(search, "id bigint, squared double, partner bigint")
-    chosen = offers.groupBy("id").agg(F.min(F.struct("squared", "partner")).alias("best")).select("id", "best.*")
+    offers = guests.cogroup(hosts).applyInArrow(search, "id bigint, squared double, turn bigint, partner bigint")
+    best = F.min(F.struct("squared", "turn", "partner")).alias("best")
+    chosen = offers.groupBy("id").agg(best).select("id", "best.*")
 
     pair = Window.partitionBy(F.least("id", "partner"), F.greatest("id", "partner"))
     paired = live.join(chosen, "id").withColumn("pair", F.collect_list(F.struct(*Clusters._fields)).over(pair))

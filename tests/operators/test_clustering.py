@@ -173,6 +173,26 @@ def test_a_small_table_starts_in_several_cells_and_a_lattice_takes_few_passes(sp
     assert n_cells[0] >= ward.MIN_CELLS and len(n_cells) <= 4
 
 
+def test_ties_in_a_random_order_merge_closest_pairs_whatever_the_cells(spark, monkeypatch):
+    points = np.indices((13, 13)).reshape(2, -1).T
+    merges = rows_of(ward.ward_merge_tree(features(spark, points), tie_seed=7))
+    assert merges != rows_of(ward.ward_merge_tree(features(spark, points)))
+    members = {name: [name] for name in range(len(points))}
+    for right, left, height, size in sorted(merges, key=lambda merge: merge[2:]):
+        names, sizes = list(members), np.array([len(group) for group in members.values()])
+        means = np.array([points[group].mean(axis=0) for group in members.values()])
+        squared = 2 / np.add.outer(1 / sizes, 1 / sizes) * brute_force.squared_distances(means, means)
+        np.fill_diagonal(squared, np.inf)
+        assert_allclose([squared.min(), squared[names.index(left), names.index(right)]], height**2)
+        members[left] += members.pop(right)
+        assert (left, size) == (min(members[left]), len(members[left]))
+    assert list(members) == [0]
+
+    monkeypatch.setattr(ward, "CELL_CLUSTERS", 32)
+    monkeypatch.setattr(ward, "STALLED_SHARE", 0)
+    assert_allclose(rows_of(ward.ward_merge_tree(features(spark, points), tie_seed=7)), merges)
+
+
 def test_approximate_cuts_get_tighter_with_their_resolution(spark, random):
     groups = np.arange(2_000) % 100
     rows = features(spark, np.c_[groups] + random.normal(0, 1e-3, (2_000, 1)))
