@@ -76,11 +76,15 @@ class DecisionTree:
         return self.classes[node.counts.argmax()] if self.classes else None
 
 
-def fit_tree(rows: DataFrame, max_depth: int) -> DecisionTree:
-    """Grow a tree of at most ``max_depth`` levels of splits. The same rows give the same tree in any order."""
+def fit_tree(rows: DataFrame, max_depth: int, exact: bool = False) -> DecisionTree:
+    """Grow a tree of at most ``max_depth`` levels of splits. The same rows give the same tree in any order.
+
+    A split is the best border between bins. If ``exact``, it is the best of all cuts, for a second pass per level, and
+    the tree is the top of the one that ``fit_full_tree`` grows.
+    """
     if not 1 <= max_depth <= MAX_NUMBERED_DEPTH:
         raise ValueError(f"max_depth must be from 1 to {MAX_NUMBERED_DEPTH}; fit_full_tree has no limit")
-    crown, as_bits = grow_crown(rows, max_depth), str.maketrans("LR", "01")
+    crown, as_bits = grow_crown(rows, max_depth, exact=exact), str.maketrans("LR", "01")
     nodes = [
         Node(int("1" + node.path.translate(as_bits), 2), np.array(node.counts), node.feature, node.threshold)
         for node in collect_bounded(crown.nodes(), MAX_NODES, "nodes; fit_full_tree keeps them in a table")

@@ -200,3 +200,13 @@ def test_borders_and_runs_of_a_corner_region(spark):
 def test_probe_lines_include_both_ends(spark):
     assert rows_of(grids.probe_line(features(spark, [[7], [1], [2]]), 4)) == [(0, [1]), (1, [3]), (2, [5]), (3, [7])]
     assert rows_of(grids.points_between(spark, (0, 4), (1, -4), 3)) == [(0, [0, 4]), (1, [0.5, 0]), (2, [1, -4])]
+
+
+def test_an_exact_tree_of_limited_depth_is_the_top_of_the_full_one(spark, monkeypatch, random):
+    monkeypatch.setattr("tallyloom.operators.models.crown.BINS", 4)
+    points = random.normal(size=(150, 2))
+    labels = (np.square(points).sum(axis=1) + random.normal(0, 0.5, 150) > 1.5).astype(int)
+    tree, as_path = fit_tree(features(spark, points, labels), 2, exact=True), str.maketrans("01", "LR")
+    splits = {f"{node.number:b}"[1:].translate(as_path): (node.feature, node.threshold) for node in tree.nodes}
+    expected = {path: node[:2] for path, node in brute_force.exact_tree(points, labels).items() if len(path) < 2}
+    assert {path: split for path, split in splits.items() if len(path) < 2} == expected
