@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 
+from tallyloom.operators.neighbors.kernel_sums import BandedKernel
+
 JOINT_STEPS = 3
 HALVINGS = 16
 WORKING_SET = 384
@@ -15,43 +17,51 @@ RESTING_GAIN = 0.005
 
 
 def descend_in_box(
-    kernel: np.ndarray, gradient: np.ndarray, low: np.ndarray, high: np.ndarray, coupling: np.ndarray
+    kernel: BandedKernel, gradient: np.ndarray, low: np.ndarray, high: np.ndarray, coupling: np.ndarray
 ) -> np.ndarray:
     """Lower ``gradient·z + z·kernel·z / 2 + coupling * sum(z)² / 2`` within the bounds, for one model per line.
 
     The kernel has ones on its diagonal, and ``coupling`` is a column. A few cautious steps first move all coordinates
     at once, which settles the models with tight bounds or isolated rows. Each sweep then works on the coordinates that
-    most want to move, filled up with those that come closest to wanting it.
+    most want to move, filled up with those that come closest to wanting it. A model that rests costs nothing further.
     """
-    step, lines, overlap = np.zeros_like(gradient), np.arange(len(gradient))[:, None], kernel.sum(axis=1)
+    step, models, overlap = np.zeros_like(gradient), np.arange(len(gradient)), kernel.times(np.ones_like(gradient[:1]))
 
     def downhill() -> np.ndarray:
-        return -(gradient + step @ kernel + coupling * step.sum(axis=1, keepdims=True))
+        taken = step[models]
+        return -(gradient[models] + kernel.times(taken) + coupling[models] * taken.sum(axis=1, keepdims=True))
 
-    wish, negligible = -gradient / (1 + coupling), 1e-5 * np.minimum(high - low, 1)
-    size, resting = min(WORKING_SET, len(kernel)), RESTING_GAIN * (wish.clip(low, high) * wish).max(axis=1)
-    for taken in range(JOINT_STEPS):
-        step += _joint_step(downhill() if taken else -gradient, overlap, low - step, high - step, coupling)
+    negligible, n_rows = 1e-5 * np.minimum(high - low, 1), gradient.shape[1]
+    size, resting = min(WORKING_SET, n_rows), RESTING_GAIN * _best_gain(-gradient / (1 + coupling), low, high)
+    for number in range(JOINT_STEPS):
+        step += _joint_step(downhill() if number else -gradient, overlap, low - step, high - step, coupling)
 
     # Overshooting pays the more the rows overlap (Young's factor, with the mean row sum as the measure of that).
     overshoot = 2 / (1 + math.sqrt(1 - (1 - 1 / float(overlap.mean())) ** 2))
-    for _ in range(max(MIN_SWEEPS, math.ceil(len(kernel) / size))):
-        wish, down, up = downhill() / (1 + coupling), low - step, high - step
-        allowed = wish.clip(down, up)
-        if ((allowed * wish).max(axis=1) <= resting).all():
+    for _ in range(max(MIN_SWEEPS, math.ceil(n_rows / size))):
+        wanted = downhill() / (1 + coupling[models]), low[models] - step[models], high[models] - step[models]
+        is_busy = _best_gain(*wanted) > resting[models]
+        if not is_busy.any():
             break
-        urgency = np.where(np.abs(allowed) > negligible, np.abs(wish), -np.abs(wish))
-        chosen = np.sort(np.where(low < high, -urgency, np.inf).argpartition(size - 1, axis=1)[:, :size], axis=1)
-        state = np.stack([wish[lines, chosen], down[lines, chosen], up[lines, chosen], step[lines, chosen]])
+        models, wish, down, up = (part[is_busy] for part in (models, *wanted))
+        urgency = np.where(np.abs(wish.clip(down, up)) > negligible[models], np.abs(wish), -np.abs(wish))
+        chosen = np.sort(np.where(down < up, -urgency, np.inf).argpartition(size - 1, axis=1)[:, :size], axis=1)
+        state = np.stack([np.take_along_axis(part, chosen, axis=1) for part in (wish, down, up, step[models])])
         for _ in range(BURSTS_PER_SWEEP):
-            busy = np.flatnonzero((state[0].clip(state[1], state[2]) * state[0]).max(axis=1) > resting)
+            busy = np.flatnonzero(_best_gain(*state[:3]) > resting[models])
             if not len(busy):
                 break
-            state[:, busy] = _burst(kernel, chosen[busy], coupling[busy], overshoot, state.take(busy, axis=1))
-        step[lines, chosen] = state[3]
+            moving = state.take(busy, axis=1)
+            state[:, busy] = _burst(kernel.matrix, chosen[busy], coupling[models[busy]], overshoot, moving)
+        step[models[:, None], chosen] = state[3]
     return np.where(np.abs(step) > negligible, step.clip(low, high), 0)
 
 
+def _best_gain(wish: np.ndarray, down: np.ndarray, up: np.ndarray) -> np.ndarray:
+    """For each model, about the most that moving one coordinate could gain."""
+    return (wish.clip(down, up) * wish).max(axis=1)
+
+
 def _joint_step(
     downhill: np.ndarray, overlap: np.ndarray, down: np.ndarray, up: np.ndarray, coupling: np.ndarray
 ) -> np.ndarray:

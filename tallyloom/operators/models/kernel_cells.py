@@ -5,7 +5,7 @@ Every row has a dual weight in each model, and these stay in a table. A pass is
 1. Each cell of space finds a step for its own weights, holding the others fixed (as in Hsieh, Si and Dhillon 2016).
 2. Space is cut anew, along turned axes, so that rows which a wall kept apart come together. Each row moves to its new
    cell, and its step also goes to the halo of every other cell within the kernel's reach.
-3. Each cell adds up what the steps do to its margins, a parcel of the halo at a time.
+3. Each cell adds up what the steps do to its margins, a bounded part of the halo at a time.
 
 A few sums per model then give the best length of the step, the intercept, which is the multiplier of the rule that the
 weights add up to 0, and the duality gap, which proves how near the optimum a model is. Finished models leave the table.
@@ -35,7 +35,7 @@ from tallyloom.operators.models.duels import Duels
 from tallyloom.operators.neighbors.cells import sample_size
 from tallyloom.operators.neighbors.exact import EXACT
 from tallyloom.operators.neighbors.kdtree import KdTree
-from tallyloom.operators.neighbors.kernel_sums import kernel_with, squared_reach, weighted_kernels
+from tallyloom.operators.neighbors.kernel_sums import BandedKernel, kernels_in_reach, squared_reach, weighted_kernels
 from tallyloom.operators.sampling import layout_sample
 from tallyloom.parallel.passes import add, columns_of, fold
 from tallyloom.parallel.workspace import checkpoint, shuffle_width
@@ -241,9 +241,9 @@ class _Course:
         terms = gradient / self.damping, np.minimum(limits, 0) - weights, np.maximum(limits, 0) - weights
 
         blocks = EXACT.partition(rows.points, math.ceil(len(rows.ids) / BLOCK_ROWS))
-        for block in positions_by_key(blocks.locate(rows.points)):
-            points = rows.points[block]
-            kernel = kernel_with(points, self.problems[0].gamma, np.float32)(points)
+        for members in positions_by_key(blocks.locate(rows.points)):
+            kernel = BandedKernel.of(rows.points[members], self.problems[0].gamma)
+            block = members[kernel.order]
             coupling = (self.stiffness * self.n_rows / len(block) / self.damping).reshape(-1, 1).astype(np.float32)
             lines = (np.ascontiguousarray(term[block].reshape(len(block), -1).T, np.float32) for term in terms)
             rows.step[block] = descend_in_box(kernel, *lines, coupling).T.reshape(len(block), *rate.shape)
@@ -375,14 +375,26 @@ def _gather(courses: Mapping[float, _Course], batches: Iterable[pa.RecordBatch])
         rows = rows.take(np.argsort(rows.ids))
         moving, step_sums = rows.step.any(axis=(1, 2)), np.zeros_like(rows.step)
         halo = (_unpacked(parcel["rows"]) for _, others in kinds for parcel in others)
-        for points, step in chain([(rows.points[moving], rows.step[moving])] if moving.any() else [], halo):
-            felt = weighted_kernels(rows.points, points, step.reshape(len(step), -1), gamma)
+        for points, step in _in_bulk(chain([(rows.points[moving], rows.step[moving])], halo)):
+            felt = kernels_in_reach(rows.points, points, step.reshape(len(step), -1), gamma)
             step_sums += felt.reshape(step_sums.shape)
         rows = rows._replace(step_sums=step_sums)
         tally = pickle.dumps(tuple(courses[gamma].tally(rows)))
         yield pa.record_batch({"gamma": [gamma], "rows": [_packed(rows)], "tally": [tally]})
 
 
+def _in_bulk(parcels: Iterable[Sequence[np.ndarray]]) -> Iterator[Iterable[np.ndarray]]:
+    """The points and steps of parcels, joined into non-empty lots of about a cell's size."""
+    held, n_rows = [], 0
+    for parcel in parcels:
+        held.append(parcel)
+        if (n_rows := n_rows + len(parcel[0])) >= CELL_ROWS:
+            yield map(np.concatenate, zip(*held))
+            held, n_rows = [], 0
+    if n_rows:
+        yield map(np.concatenate, zip(*held))
+
+
 def _packed(arrays: tuple) -> bytes:
     """Arrays without their zeros, which most weights and steps are."""
     masked = ((array, array.ravel() != 0) for array in arrays if array is not None)

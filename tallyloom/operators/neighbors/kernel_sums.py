@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.functions.arrays import chunks, distances_to, to_lists, to_matrix
+from tallyloom.functions.arrays import chunks, distances_to, positions_by_key, to_lists, to_matrix
 from tallyloom.functions.vectors import array_of
 from tallyloom.operators.features import width_of
 from tallyloom.operators.neighbors.cells import SpaceCells, cell_count, listed_cells, meet_in_cells, visits_per_cell
@@ -20,6 +21,7 @@ from tallyloom.parallel.workspace import checkpoint
 NEGLIGIBLE_KERNEL = 1e-7
 # Past this exponent between a row and the others' middle, a matrix product would round away its nearest distances.
 REMOTE_EXPONENT = 1e8
+TILE_ROWS = 128
 
 
 def squared_reach(gamma: float) -> float:
@@ -52,6 +54,51 @@ def weighted_kernels(points: np.ndarray, sources: np.ndarray, weights: np.ndarra
     return np.concatenate([kernel(part) @ weights for part in chunks(points, len(sources) // 4)])
 
 
+def kernels_in_reach(points: np.ndarray, sources: np.ndarray, weights: np.ndarray, gamma: float) -> np.ndarray:
+    """``weighted_kernels`` for one or more points, without most of the negligible terms.
+
+    The points are cut into compact tiles, and a tile meets only the sources that reach its bounding box.
+    """
+    sums, tiles = np.zeros((len(points), weights.shape[1]), weights.dtype), math.ceil(len(points) / TILE_ROWS)
+    by_axis = np.ascontiguousarray(sources.T)
+    for tile in positions_by_key(EXACT.partition(points, tiles).locate(points)):
+        own = points[tile]
+        gaps = by_axis - by_axis.clip(own.min(axis=0)[:, None], own.max(axis=0)[:, None])
+        near = np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= squared_reach(gamma))
+        kernel = kernel_with(own, gamma, weights.dtype)
+        sums[tile] = sum(kernel(sources[part]).T @ weights[part] for part in chunks(near, len(own)))
+    return sums
+
+
+class BandedKernel(NamedTuple):
+    """The kernel among some points in single precision, after they are put in ``order`` along their widest axis.
+
+    The matrix is then 0 outside a band. ``strips`` cover that band, each with its rows and its columns.
+    """
+
+    order: np.ndarray
+    matrix: np.ndarray
+    strips: list[tuple[slice, slice]]
+
+    @classmethod
+    def of(cls, points: np.ndarray, gamma: float) -> Self:
+        low, high = np.quantile(points, [0.1, 0.9], axis=0)
+        axis, reach = np.argmax(high - low), math.sqrt(squared_reach(gamma))
+        order = np.argsort(points[:, axis], stable=True)
+        points, along = points[order], points[order, axis]
+        matrix, strips = np.zeros((len(points), len(points)), np.float32), []
+        for start in range(0, len(points), TILE_ROWS):
+            rows = slice(start, start + TILE_ROWS)
+            near = slice(along.searchsorted(along[start] - reach), along.searchsorted(along[rows][-1] + reach, "right"))
+            matrix[rows, near] = kernel_with(points[near], gamma, np.float32)(points[rows])
+            strips.append((rows, near))
+        return cls(order, matrix, strips)
+
+    def times(self, lines: np.ndarray) -> np.ndarray:
+        """The product of the matrix with each line."""
+        return np.hstack([lines[:, near] @ self.matrix[rows, near].T for rows, near in self.strips])
+
+
 def kernel_sums(probes: DataFrame, sources: DataFrame, gamma: float, n_weights: int) -> DataFrame:
     """Add ``sums`` to a feature table: ``weighted_kernels`` over another that has an array of ``weights``.
 
@@ -66,7 +113,7 @@ def kernel_sums(probes: DataFrame, sources: DataFrame, gamma: float, n_weights:
             return pa.table({"id": visitors["id"][:0], "sums": to_lists(np.zeros((0, n_weights)))})
         residents = residents.sort_by("id")
         matrices = map(to_matrix, (visitors["features"], residents["features"], residents["weights"]))
-        return pa.table({"id": visitors["id"], "sums": to_lists(weighted_kernels(*matrices, gamma))})
+        return pa.table({"id": visitors["id"], "sums": to_lists(kernels_in_reach(*matrices, gamma))})
 
     routed = checkpoint(probes.withColumn("cells", space.cells_within(F.lit([0]), F.lit(squared_reach(gamma)))))
     visits, schema = visits_per_cell(routed, space.count), StructType.fromDDL("id bigint, sums array<double>")

@@ -10,7 +10,7 @@ from tallyloom.operators.models.kernel_cells import Problem, solve_in_cells
 from tallyloom.operators.models.kernel_map import KernelAccuracy
 from tallyloom.operators.models.svm import KernelSvm, NarrowKernelSvm, fit_kernel_svm, fit_kernel_svms
 from tallyloom.operators.neighbors import cells
-from tallyloom.operators.neighbors.kernel_sums import kernel_sums
+from tallyloom.operators.neighbors.kernel_sums import BandedKernel, kernel_sums, kernels_in_reach
 from tests import brute_force
 from tests.support import features, frame, rows_of
 
@@ -67,3 +67,13 @@ def test_kernel_sums_across_cells_equal_those_over_all_pairs(spark, monkeypatch,
     found = frame(kernel_sums(features(spark, probes), weighted, gamma, 2), "id")
     kernel = np.exp(-gamma * brute_force.squared_distances(probes, sources))
     assert_allclose(np.stack(found.sums), kernel @ np.c_[np.ones(300), sources[:, 0]], atol=1e-5)
+
+
+@pytest.mark.parametrize("gamma, most_of_matrix", [(0.1, 1), (100, 0.4)])
+def test_tiles_and_bands_leave_out_only_negligible_terms(random, gamma, most_of_matrix):
+    points = np.vstack([random.normal(size=(1_200, 3)) * [1, 3, 1], np.ones((200, 3)), [[1e9, 0, 0], [1e9, 0.1, 0]]])
+    weights, band = random.normal(size=(len(points), 4)).astype(np.float32), BandedKernel.of(points, gamma)
+    expected = np.exp(-gamma * np.square(points[:, None] - points).sum(axis=2)) @ weights
+    assert_allclose(kernels_in_reach(points, points, weights, gamma), expected, atol=1e-3)
+    assert_allclose(band.times(weights[band.order].T).T, expected[band.order], atol=1e-3)
+    assert sum(band.matrix[strip].size for strip in band.strips) <= most_of_matrix * band.matrix.size
