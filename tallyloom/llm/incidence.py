@@ -1,6 +1,6 @@
 """Sparse 0/1 matrices whose rows are sets, and their products."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,6 +26,10 @@ class Incidence(NamedTuple):
             bits[np.searchsorted(columns, members), row // 8] |= 0x80 >> row % 8
         return cls(len(sets), columns, bits)
 
+    def sets(self) -> Iterator[np.ndarray]:
+        """The columns of each row."""
+        return (self.columns[self.bits[:, row // 8] & 0x80 >> row % 8 > 0] for row in range(self.n_rows))
+
     def overlaps(self, other: Self) -> np.ndarray:
         """The product with the transpose of ``other``: the size of the intersection of each pair of rows.
 

@@ -12,6 +12,8 @@ them are ruled out by bounds that follow from the sets' sizes:
    yields link counts and a spanning forest, never the pairs themselves.
 5. Where only components are wanted, a crowd of near copies is first connected through one of its blocks, and its
    blocks are then not multiplied with each other. Its cost is linear, where counting its links has to be quadratic.
+6. Mixed rows, which consist of common passages, have no rare columns to tell them apart. Where they would make most of
+   the work, their blocks are paired by signatures that follow from their sizes instead, if that proves cheaper.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -30,6 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.llm.batches import Words, chain_hash, slices, sorted_distinct
+from tallyloom.llm.covering import POSTINGS, SharedSignatures, signatures
 from tallyloom.llm.frames import key_table, whole_text
 from tallyloom.llm.incidence import Incidence
 from tallyloom.llm.stripes import Stripes
@@ -48,10 +51,18 @@ BATCH_BYTES = 4 << 20
 # Prefixes are made long enough that linked rows share two of their columns, and one more for so many shingles.
 SHINGLES_PER_WITNESS = 32
 
-ROWS = "doc_id bigint, n_shingles bigint, twins binary, columns binary, prefix binary"
+# A run of rows is mixed if a column of its prefixes is in so many times its own documents. Those are its rivals.
+MIXED_RATIO = 8
+# These estimates of cost choose the plan and never the result: how many pooled pairs of rows take as long as one pair
+# multiplied alone, how many of those signing a row takes, and how many rivals a meeting of signatures has to replace.
+POOLING_GAIN = 100
+SIGNING_COST = 4
+MEETING_COST = 4
+
+ROWS = "doc_id bigint, n_shingles bigint, twins binary, columns binary, prefix binary, frequency bigint"
 BLOCKS = (
     "twins array<binary>, ids array<bigint>, sizes array<bigint>, copies array<bigint>, "
-    "columns binary, bits binary, prefix array<bigint>, crowd bigint, is_full boolean"
+    "columns binary, bits binary, prefix array<bigint>, crowd bigint, is_full boolean, rivals double"
 )
 LINKS = "twins binary, doc_id bigint, root bigint, n_links bigint"
 
@@ -115,15 +126,16 @@ def _links(members: DataFrame, min_percent: int, every_link: bool) -> DataFrame:
     chosen = ("count(*) copies", "min(doc_id) FILTER (WHERE columns IS NOT NULL) doc_id")
     carriers = members.where(F.col("columns").isNotNull()).dropDuplicates(["twins", "doc_id"])
     classes = carriers.join(members.groupBy("twins").agg(*map(F.expr, chosen)), ["twins", "doc_id"])
-    blocks = _blocks(classes.withColumn("crowd", F.lit(None).cast("bigint")))
+    loose = classes.withColumn("crowd", F.lit(None).cast("bigint"))
+    blocks = _blocks(loose)
     if every_link or blocks.where("is_full").count() < CROWD_BLOCKS:
-        return _multiply(blocks, _candidate_tiles(blocks, min_percent), min_percent)
+        return _multiply(*_cheapest_tiles(loose, blocks, min_percent), min_percent)
 
     early = _multiply(blocks, _hub_tiles(blocks), min_percent)
     found = _components(early).withColumnRenamed("component", "crowd")
     large = found.groupBy("crowd").count().where(F.col("count") > BLOCK_ROWS).select("crowd")
-    blocks = _blocks(classes.join(found.join(key_table(large), "crowd", "semi"), "doc_id", "left"))
-    return early.union(_multiply(blocks, _candidate_tiles(blocks, min_percent), min_percent))
+    crowded = classes.join(found.join(key_table(large), "crowd", "semi"), "doc_id", "left")
+    return early.union(_multiply(*_cheapest_tiles(crowded, _blocks(crowded), min_percent), min_percent))
 
 
 def _components(edges: DataFrame) -> DataFrame:
@@ -145,7 +157,7 @@ def _matrix_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
         shared = frequency[columns] > 1
         columns, n_shared = columns[shared], np.bincount(owners[shared], minlength=rows.num_rows)
         ends, spare = np.cumsum(n_shared), n_shared + (-min_percent * sizes // 100)
-        twins, kept, prefixes = np.full((3, rows.num_rows), None)
+        twins, kept, prefixes, commonest = np.full((4, rows.num_rows), None)
         seen = set()
         for row in np.flatnonzero((sizes > 0) & (spare >= 0) & rows["doc_id"].is_valid().to_numpy()):
             own = columns[ends[row] - n_shared[row] : ends[row]]
@@ -157,8 +169,8 @@ def _matrix_rows(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
                 seen.add(twins[row])
                 witnesses = 2 + sizes[row] // SHINGLES_PER_WITNESS
                 rarest = own[np.argsort(frequency[own], kind="stable")[: spare[row] + witnesses]]
-                kept[row], prefixes[row] = names, shingles[rarest].tobytes()
-        return pa.table([rows["doc_id"], sizes, twins, kept, prefixes], schema=schema)
+                kept[row], prefixes[row], commonest[row] = names, shingles[rarest].tobytes(), frequency[rarest[-1]]
+        return pa.table([rows["doc_id"], sizes, twins, kept, prefixes, commonest], schema=schema)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(F.col("text")).alias("text"))
     stripes = Stripes.of(texts, "doc_id", "text")
@@ -192,12 +204,13 @@ def _is_link(overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, min_
     return 100 * overlap >= min_percent * (size + other_size - overlap)
 
 
-def _blocks(classes: DataFrame) -> DataFrame:
+def _blocks(classes: DataFrame, pool: bool = True) -> DataFrame:
     """Classes of twins packed into numbered blocks. Sorting by their lowest hashes brings similar rows together."""
     schema = _arrow_schema(BLOCKS)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batched(starmap(_block, _pooled(_similar_runs(_records(batches)))), schema)
+        runs = starmap(_with_rivals, _similar_runs(_records(batches)))
+        return _batched(starmap(_block, _pooled(runs) if pool else runs), schema)
 
     order = ["crowd", F.substring("columns", 1, 8 * SKETCH_COLUMNS), "twins"]
     blocks = classes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, BLOCKS)
@@ -207,22 +220,33 @@ def _blocks(classes: DataFrame) -> DataFrame:
 def _similar_runs(classes: Iterable[dict]) -> Iterator[tuple[list[dict], bool]]:
     """The rows of each block, and whether it ends because it is full.
 
-    A block also ends before a row of another crowd, or one of whose columns it has less than half.
+    A block also ends before a row of another crowd, or one of whose columns its first row has less than half.
     """
-    run, occupied = [], np.zeros(0, np.uint64)
+    run, first, occupied = [], None, np.zeros(0, np.uint64)
     for row in classes:
         own = np.frombuffer(row["columns"], np.uint64)
         widened = sorted_distinct(np.concatenate([occupied, own]))
         is_full = len(run) == BLOCK_ROWS or len(widened) * (len(run) + 1) > BLOCK_CELLS
-        if run and (is_full or row["crowd"] != run[0]["crowd"] or 2 * (len(widened) - len(occupied)) > len(own)):
+        if run and (is_full or row["crowd"] != run[0]["crowd"] or 2 * _n_common(first, own) < len(own)):
             yield run, is_full
-            run, widened = [], own
+            run = []
+        first, occupied = (first, widened) if run else (own, own)
         run.append(row)
-        occupied = widened
     if run:
         yield run, False
 
 
+def _n_common(ascending: np.ndarray, others: np.ndarray) -> int:
+    return np.count_nonzero(ascending.take(ascending.searchsorted(others), mode="clip") == others)
+
+
+def _with_rivals(run: list[dict], is_full: bool) -> tuple[list[dict], bool]:
+    """Give each row its share of the run's ``rivals``, of which only a mixed run has any."""
+    frequency, n_documents = max(row["frequency"] for row in run), sum(row["copies"] for row in run)
+    is_mixed = not is_full and run[0]["crowd"] is None and frequency > MIXED_RATIO * n_documents
+    return [row | {"rivals": is_mixed * frequency / len(run)} for row in run], is_full
+
+
 def _pooled(runs: Iterable[tuple[list[dict], bool]]) -> Iterator[tuple[list[dict], bool]]:
     """The same runs, but with consecutive ones filled into common blocks where they draw on the same few columns."""
 
@@ -251,7 +275,43 @@ def _block(run: list[dict], is_full: bool) -> list:
     prefix = sorted_distinct(np.frombuffer(b"".join(row["prefix"] for row in run), np.int64))
     lists = ([row[name] for row in run] for name in ("twins", "doc_id", "n_shingles", "copies"))
     values = (*lists, matrix.columns.tobytes(), matrix.bits.tobytes(), prefix, run[0]["crowd"], is_full)
-    return [[value] for value in values]
+    return [[value] for value in (*values, sum(row["rivals"] for row in run))]
+
+
+def _cheapest_tiles(classes: DataFrame, blocks: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """The classes in these blocks or in unpooled ones, and all pairs of those that could hold a link."""
+    totals = ("sum(size(ids))", "sum(rivals)", f"sum(rivals / least(size(ids), {POOLING_GAIN}))")
+    n_rows, n_rivals, work = blocks.selectExpr(*totals).first()
+    if n_rivals and work > SIGNING_COST * n_rows:
+        apart, is_mixed = _blocks(classes, pool=False), F.col("rivals") > 0
+        signed = SharedSignatures.of(_signature_postings(apart.where(is_mixed), min_percent))
+        if MEETING_COST * signed.n_meetings < n_rivals:
+            # As one further crowd, the mixed blocks still meet all others by their prefixes, but not each other.
+            name = apart.where(is_mixed).selectExpr("min(ids[0])").first()[0]
+            crowded = apart.withColumn("crowd", F.when(is_mixed, name).otherwise(F.col("crowd")))
+            return apart, _candidate_tiles(crowded, min_percent).union(signed.tiles())
+    return blocks, _candidate_tiles(blocks, min_percent)
+
+
+def _signature_postings(blocks: DataFrame, min_percent: int) -> DataFrame:
+    """The distinct ``POSTINGS`` of the rows of each block."""
+    schema = _arrow_schema(POSTINGS)
+
+    def sign(block: dict) -> list:
+        listed = np.vstack(
+            [
+                np.column_stack([digests, parts, np.full(len(parts), number == 0)])
+                for members, size in zip(_incidence(block).sets(), block["sizes"])
+                for number, (digests, parts) in enumerate(signatures(members, size, min_percent))
+            ]
+        )
+        digests, parts, is_own = (np.unique(listed, axis=0) if len(block["ids"]) > 1 else listed).T
+        return [np.full(len(digests), block["block"]), digests, parts, is_own > 0]
+
+    def sign_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched(map(sign, _records(batches)), schema)
+
+    return checkpoint(blocks.select("block", "ids", "sizes", "columns", "bits").mapInArrow(sign_all, POSTINGS))
 
 
 def _candidate_tiles(blocks: DataFrame, min_percent: int) -> DataFrame:
@@ -281,7 +341,7 @@ def _hub_tiles(blocks: DataFrame) -> DataFrame:
 
 
 def _multiply(blocks: DataFrame, tiles: DataFrame, min_percent: int) -> DataFrame:
-    """Multiply the given pairs of blocks, and each block with itself."""
+    """Multiply the given pairs of blocks, and each block of several documents with itself."""
     schema = _arrow_schema(LINKS)
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,7 +350,8 @@ def _multiply(blocks: DataFrame, tiles: DataFrame, min_percent: int) -> DataFram
     content = F.struct("twins", "ids", "sizes", "copies", "columns", "bits")
     for side in ("left", "right"):
         tiles = tiles.join(blocks.select(F.col("block").alias(f"{side}_block"), content.alias(side)), f"{side}_block")
-    tiles = tiles.select("left", "right").unionByName(blocks.select(content.alias("left")), allowMissingColumns=True)
+    diagonal = blocks.where("size(ids) > 1 OR copies[0] > 1").select(content.alias("left"))
+    tiles = tiles.select("left", "right").unionByName(diagonal, allowMissingColumns=True)
     return _checkpoint_and_release(tiles.mapInArrow(multiply, LINKS))
 
 

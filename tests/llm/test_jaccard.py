@@ -7,7 +7,7 @@ from numpy.testing import assert_array_equal
 from tallyloom.llm import incidence, jaccard, stripes
 from tests.llm import plain
 from tests.llm.samples import DOCS, ODD_TEXTS, docs_of, edited, prose, with_clashes
-from tests.support import rows_of, table
+from tests.support import rows_of, setting, table
 
 
 def corpus():
@@ -74,6 +74,33 @@ def test_texts_that_mix_the_same_paragraphs_share_their_blocks(spark, monkeypatc
     assert sum(n_tiles) < 20 and any(n_links for *_, n_links in expected)
 
 
+@pytest.mark.parametrize(
+    "join, width, min_percent", [(jaccard.jaccard_join, 5, 80), (jaccard.jaccard_components, 3, 90)]
+)
+def test_pairing_blocks_by_signatures_loses_no_link(spark, monkeypatch, join, width, min_percent):
+    for name, value in {"BLOCK_ROWS": 3, "MIXED_RATIO": 0, "SIGNING_COST": 0, "MEETING_COST": 0}.items():
+        monkeypatch.setattr(jaccard, name, value)
+    rows = corpus()
+    found = join(table(spark, rows, DOCS), width, min_percent)
+    assert rows_of(found) == [row[: len(found.columns)] for row in plain.jaccard_groups(rows, width, min_percent)]
+
+
+def test_texts_that_mix_too_many_paragraphs_to_be_pooled_are_seldom_multiplied(spark, monkeypatch):
+    def counting(blocks, tiles, min_percent):
+        n_tiles.append(tiles.count())
+        return multiply(blocks, tiles, min_percent)
+
+    n_tiles, multiply, draw = [], jaccard._multiply, random.Random(0)
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    variants = [[prose(1_000 * place + number, 25) for number in range(400)] for place in range(5)]
+    texts = [" ".join(map(draw.choice, variants)) for _ in range(8_000)]
+    texts += [f"{text} and more" for text in texts[:50]]
+    with setting(spark, "spark.sql.shuffle.partitions", "16"):
+        found = jaccard.jaccard_components(docs_of(spark, texts), 3, 80).where("doc_id != component_id")
+    assert rows_of(found, "doc_id", "component_id") == [(8_000 + number, number) for number in range(50)]
+    assert sum(n_tiles) < len(texts)
+
+
 def test_only_blocks_of_one_crowd_are_spared_each_other(spark):
     crowds = [None, 7, 7, 5, None]
     blocks = table(spark, enumerate(crowds), "block bigint, crowd bigint")
