@@ -24,7 +24,7 @@ CURVATURES_PER_PASS = 1 << 22
 BACKTRACK = 0.3
 SHARPENING = 0.5
 
-SOFTNESS = 0.25
+FIRST_SOFTNESS = 0.25
 SMOOTH_TOLERANCE = 1e-4
 CALM_PASSES = 3
 MAX_SMOOTH_PASSES = 2_000
@@ -107,18 +107,21 @@ def fit_precisely(blocks: CachedBlocks, problems: Problems, costs: np.ndarray, w
 
 
 class SmoothDescent:
-    """Hundreds of models on their way to the optimum at a fixed ``SOFTNESS``, by L-BFGS.
+    """Hundreds of models on their way to their optima, by L-BFGS.
 
-    A pass sums only one vector per model, and only for the models that are still ``running``. A model has converged
-    once ``CALM_PASSES`` steps in a row changed its objective by at most the share ``tolerance``, and the next step
-    promised no more. ``spreads`` are the mean squares of the design's columns, which should be uncorrelated.
+    A pass sums only one vector per model, and only for the models that are still ``running``. As in ``fit_precisely``,
+    a model's softness is halved until the share of the objective that it costs is within ``max_gaps``. The model
+    has converged once ``CALM_PASSES`` further steps in a row changed its objective by at most the share ``tolerance``,
+    and the next step promised no more. ``spreads`` are the mean squares of the design's uncorrelated columns.
     """
 
-    def __init__(self, costs: np.ndarray, spreads: np.ndarray, tolerance: float = SMOOTH_TOLERANCE):
-        self._costs, self._spreads, self._tolerance = costs, spreads, tolerance
+    def __init__(
+        self, costs: np.ndarray, spreads: np.ndarray, max_gaps: np.ndarray, tolerance: float = SMOOTH_TOLERANCE
+    ):
+        self._costs, self._spreads, self._max_gaps, self._tolerance = costs, spreads, max_gaps, tolerance
         self._weights, self._gradient, self._step = np.zeros((3, len(costs), len(spreads)))
         self._value, self._calm = np.full(len(costs), np.inf), np.zeros(len(costs), int)
-        self._history = deque(maxlen=HISTORY)
+        self._softness, self._history = np.full(len(costs), FIRST_SOFTNESS), deque(maxlen=HISTORY)
 
     @property
     def running(self) -> np.ndarray:
@@ -130,8 +133,13 @@ class SmoothDescent:
         """The weights at which the next pass has to evaluate the running models."""
         return (self._weights + self._step)[self.running]
 
-    def advance(self, loss: np.ndarray, slope: np.ndarray, bend: np.ndarray) -> None:
-        """Accept or shorten each step, given the trial's summed loss, its gradient and its summed second derivative."""
+    @property
+    def softness(self) -> np.ndarray:
+        """The softness at which the next pass has to evaluate each running model."""
+        return self._softness[self.running]
+
+    def advance(self, loss: np.ndarray, slope: np.ndarray, bend: np.ndarray, gap: np.ndarray) -> None:
+        """Accept or shorten each step, given the trial's summed loss, gradient, second derivative and duality gap."""
         models, trial, penalised = self.running, self.trial, np.arange(len(self._spreads)) > 0
         value = np.square(trial[:, 1:]).sum(axis=1) / 2 + self._costs[models] * loss
         gradient = penalised * trial + self._costs[models, None] * slope
@@ -150,9 +158,14 @@ class SmoothDescent:
         self._step[accepted] = _quasi_newton(gradient[better], diagonal, history)
         # At the optimum, rounding alone can reject every step, so rejected steps count as calm too.
         promised = -np.einsum("ij,ij->i", self._gradient[models], self._step[models])
-        is_calm = np.maximum(np.abs(gain), promised) <= self._tolerance * (self._value + self._costs)[models]
+        objective = (self._value + self._costs)[models]
+        is_calm = np.maximum(np.abs(gain), promised) <= self._tolerance * objective
         self._calm[models] = (self._calm[models] + 1) * is_calm
 
+        blunt = models[better & is_calm & (self._costs[models] * gap > self._max_gaps[models] * objective)]
+        self._softness[blunt] *= SHARPENING
+        self._value[blunt], self._step[blunt], self._calm[blunt] = np.inf, 0, 0
+
     def result(self) -> Fit:
         """The best weights so far."""
         return Fit(self._weights, self._calm >= CALM_PASSES).reported()

@@ -89,12 +89,28 @@ def test_the_scores_say_where_convergence_was_missed(spark, monkeypatch):
 
 
 def test_a_model_at_its_optimum_converges_although_rounding_rejects_every_step():
-    descent = hinge.SmoothDescent(np.ones(1), np.ones(2))
+    descent = hinge.SmoothDescent(np.ones(1), np.ones(2), max_gaps=np.full(1, 0.02))
     for loss in [5.0, *[5.0 + 1e-12] * hinge.CALM_PASSES]:
-        descent.advance(np.array([loss]), np.full((1, 2), 1e-9), np.ones(1))
+        descent.advance(np.array([loss]), np.full((1, 2), 1e-9), np.ones(1), np.zeros(1))
     assert descent.result().converged.all()
 
 
+def test_a_descent_sharpens_its_hinge_until_it_is_within_its_gap_of_the_optimum():
+    draw = np.random.default_rng(0)
+    points = draw.normal(size=(300, 2))
+    labels = (points[:, 0] + draw.normal(0, 0.3, 300) > 1).astype(int)
+    design, sides = np.c_[np.ones(300), points], 2 * labels[:, None] - 1
+    descent = hinge.SmoothDescent(np.full(2, 0.02), np.ones(3), np.array([np.inf, 0.005]))
+    while len(descent.running):
+        shortfall, loss, pull, bend = hinge.soft_hinge(design @ descent.trial.T, sides, descent.softness)
+        gap = (((shortfall > 0) - pull) * shortfall).sum(axis=0)
+        descent.advance(loss.sum(axis=0), (-sides * pull).T @ design, bend.sum(axis=0), gap)
+    weights = descent.result().weights
+    losses = np.maximum(1 - sides * (design @ weights.T), 0).sum(axis=0)
+    soft, sharp = np.square(weights[:, 1:]).sum(axis=1) / 2 + 0.02 * losses
+    assert sharp <= 1.005 * brute_force.least_hinge_objective(points, labels, 0.02) < soft
+
+
 def test_a_kernel_map_grows_until_its_error_over_all_rows_is_as_asked(spark):
     rows, points, _ = noisy_waves(spark)
     coarse, fine = (fit_kernel_svm(rows, 1, 10, KernelAccuracy(error)).kernel_map for error in (0.2, 1e-4))
