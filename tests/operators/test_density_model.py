@@ -5,6 +5,7 @@ from numpy.testing import assert_allclose
 from tallyloom.model_store import load_model, save_model
 from tallyloom.operators.clustering import density_model
 from tallyloom.operators.clustering.density_model import fit_density
+from tallyloom.parallel.skew import HotKeys
 from tests import brute_force
 from tests.support import features, frame, rows_of
 
@@ -31,6 +32,16 @@ def test_what_a_probe_reads_does_not_grow_with_the_rows_of_a_dense_box(spark, ra
     assert small == large and len(small) == 1
 
 
+def test_a_lattice_is_not_multiplied_in_memory_or_for_a_few_probes(spark, monkeypatch, random):
+    exploded, copy = [], HotKeys.copy
+    monkeypatch.setattr(HotKeys, "copy", lambda *arguments: exploded.append(copy(*arguments)) or exploded[-1])
+    points = random.uniform(1, 5, (20_000, 2))
+    rows = features(spark, points)
+    found = frame(fit_density(rows).transform(rows), "id")
+    assert_allclose(found.log_density[:20], brute_force.log_density(points[:20], points), rtol=0, atol=0.01)
+    assert [(table.count(), "values" in table.columns) for table in exploded] == [(1, False)]
+
+
 def test_no_rows_give_no_density(spark):
     rows = features(spark, [[1, 2, 3]])
     assert rows_of(fit_density(rows.limit(0)).transform(rows), "id", "log_density") == [(0, None)]
