@@ -11,7 +11,7 @@ from tallyloom.operators.clustering.kmeans import KMeansModel
 from tallyloom.sources.vocabulary import vocabulary
 from tallyloom.streaming import maintained, upserts
 from tallyloom.streaming.arrivals import arriving_files, arriving_lines
-from tests.support import rows_of, table
+from tests.support import rows_of, setting, table
 
 
 @pytest.fixture
@@ -39,6 +39,16 @@ def test_the_ranking_follows_arrivals_across_restarts(spark, arrive, output):
     assert ranking("C") == [("C", 2, 1), ("D", 2, 2)]
 
 
+def test_the_ranking_commits_all_its_state_when_the_counts_are_not_broadcast(spark, arrive, output):
+    def ranking(*texts):
+        articles = arrive([("title", text) for text in texts], "articles")
+        return rows_of(maintained.maintain_term_ranking(articles, vocabulary(spark, ["C", "D"]), output).wait())
+
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert ranking("C D", "D") == [("C", 1, 2), ("D", 2, 1)]
+        assert ranking("C", "C") == [("C", 3, 1), ("D", 2, 2)]
+
+
 def test_answers_wait_for_their_question_and_a_failed_batch_counts_once(arrive, output, monkeypatch):
     def scores(*postings):
         return rows_of(maintained.maintain_best_answers(arrive(postings, "postings"), output).wait())
