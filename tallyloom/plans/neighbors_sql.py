@@ -40,9 +40,14 @@ CLOSE_PAIRS = f"""
     FROM usable a JOIN usable b ON a.id < b.id AND {squared(2)} <= 1"""
 
 CLOSE_PICTURES = f"""
-    WITH {IMAGES}
-    SELECT a.id AS left_id, b.id AS right_id, list_distance(a.f, b.f) AS distance
-    FROM usable a JOIN usable b ON a.id < b.id WHERE distance <= 0.5"""
+    WITH RECURSIVE {IMAGES},
+    links AS MATERIALIZED (SELECT a.id AS p, b.id AS q FROM usable a, usable b WHERE list_distance(a.f, b.f) <= 0.5),
+    counted AS MATERIALIZED (SELECT p, count(*) - 1 AS n_links, min(q) AS lowest FROM links GROUP BY p),
+    reach AS (
+        SELECT p AS origin, p FROM counted WHERE p = lowest
+        UNION
+        SELECT origin, q FROM reach JOIN links USING (p) WHERE q > origin)
+    SELECT p AS image_id, min(origin) AS class_id, n_links FROM reach JOIN counted USING (p) GROUP BY p, n_links"""
 
 VOTES_FOR_UNLABELLED = f"""
     WITH {_LABELLED}, {_near('(SELECT * FROM usable WHERE label IS NULL)', 'known', 4, [1, 3, 9])}, {_VOTED}

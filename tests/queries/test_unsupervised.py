@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from tallyloom.operators.neighbors.wide_radius import wide_radius_join
 from tallyloom.plans import articles, clustering, decomposition, neighbors, preparation, trips
+from tallyloom.plans.inputs import images
 from tests import brute_force
 from tests.support import frame, rows_of
 
@@ -197,8 +199,11 @@ def test_the_last_merges_stand_between_the_clusters_of_a_cut(spark, folder, load
 
 def test_close_pictures_and_their_density_clusters(spark, folder, load):
     ids, pixels, _ = load("images")
-    found = rows_of(neighbors.similar_image_pairs(spark, folder))
-    assert_allclose(found, brute_force.close_pairs(pixels, ids, 0.5), rtol=0, atol=1e-12)
+    pairs = np.array(brute_force.close_pairs(pixels, ids, 0.5))
+    assert_allclose(rows_of(wide_radius_join(images(spark, folder), 0.5)), pairs, rtol=0, atol=1e-12)
+    n_links = np.bincount(np.searchsorted(ids, pairs[:, :2].ravel()), minlength=len(ids))
+    linked = frame(neighbors.similar_image_pairs(spark, folder), "image_id")
+    assert_array_equal(linked.T, [ids, brute_force.dbscan(pixels, ids, 1, 0.5)[0], n_links])
     groups = frame(clustering.similar_image_groups(spark, folder), "image_id")
     assert_array_equal(groups.T, [ids, *brute_force.dbscan(pixels, ids, 5, 0.5)])
 
