@@ -1,14 +1,23 @@
 """Trees whose crowns have many levels, each with cuts inside its bins."""
 
 import numpy as np
+import pytest
 
-from tallyloom.operators.models import crown
+from tallyloom.operators.models import crown, full_trees
+from tests import brute_force
 from tests.support import features
 
 POINTS = np.random.default_rng(0).normal(size=(200, 2))
 LABELS = np.random.default_rng(1).integers(0, 2, 200)
 
 
+@pytest.fixture(scope="module")
+def tree(spark):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(crown, "BINS", 4)
+        return full_trees.fit_full_tree(features(spark, POINTS, LABELS), branch_rows=120)
+
+
 def estimated_bits(df):
     """The length of the number that the optimiser takes for a table's size."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())).bit_length()
@@ -18,3 +27,9 @@ def test_the_size_estimates_do_not_compound_from_level_to_level(spark, monkeypat
     monkeypatch.setattr(crown, "BINS", 4)
     grown = crown.grow_crown(features(spark, POINTS, LABELS), max_depth=5, exact=True)
     assert len(grown.levels) > 5 and estimated_bits(grown.rows) < 200
+
+
+def test_a_deep_crown_gives_the_exact_tree(tree):
+    exact = brute_force.exact_tree(POINTS, LABELS)
+    assert {node.path: node[1:3] for node in tree.nodes().collect()} == {path: node[:2] for path, node in exact.items()}
+    assert estimated_bits(tree.nodes()) < 1_000
