@@ -33,3 +33,9 @@ def test_a_deep_crown_gives_the_exact_tree(tree):
     exact = brute_force.exact_tree(POINTS, LABELS)
     assert {node.path: node[1:3] for node in tree.nodes().collect()} == {path: node[:2] for path, node in exact.items()}
     assert estimated_bits(tree.nodes()) < 1_000
+
+
+def test_the_gains_of_a_deep_crown_add_up_to_all_impurity(tree):
+    gains = [sum(node.gain for node in tree.nodes().collect() if node.feature == pos) for pos in range(2)]
+    assert sum(gains) == pytest.approx(2 * len(LABELS) * LABELS.var())
+    assert [row.importance for row in tree.importances().collect()] == pytest.approx(np.divide(gains, sum(gains)))
