@@ -40,6 +40,18 @@ def test_fifty_thousand_words(spark, random):
     assert len(found) > 50_000 and np.linalg.norm(found.weight - weights) <= 0.01 * np.linalg.norm(weights)
 
 
+def test_a_stripe_is_packed_in_small_blocks_and_gives_the_same_weights(spark, monkeypatch, random):
+    oversized, pack = spark.sparkContext.accumulator(0), sparse_ridge._pack
+    monkeypatch.setattr(sparse_ridge, "BLOCK_ENTRIES", 100)
+    monkeypatch.setattr(sparse_ridge, "_pack", lambda *given: oversized.add(len(given[1]) > 200) or pack(*given))
+    rows = [{f"w{number % 3}": random.normal(3), f"only {number}": 1.0} for number in range(1_000)]
+    labels = random.normal(size=1_000)
+    model = fit_sparse_ridge(table(spark, zip(range(1_000), rows, labels), ROWS), tolerance=1e-7)
+    _, _, weights, intercept = brute_force.sparse_ridge(rows, labels, 1)
+    assert_allclose([*frame(model.weights, "term").weight, model.intercept], [*weights, intercept], atol=1e-6)
+    assert oversized.value == 0
+
+
 @pytest.mark.parametrize(
     "texts, intercept, weights",
     [([None], 0, []), (["", "Java  Java"], 0.5, []), (["Java java", "Java,"], 0.5, [("Java,", -0.25), ("java", 0.25)])],
