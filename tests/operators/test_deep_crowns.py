@@ -5,7 +5,7 @@ import pytest
 
 from tallyloom.operators.models import crown, full_trees
 from tests import brute_force
-from tests.support import features
+from tests.support import features, with_job_count
 
 POINTS = np.random.default_rng(0).normal(size=(200, 2))
 LABELS = np.random.default_rng(1).integers(0, 2, 200)
@@ -39,3 +39,22 @@ def test_the_gains_of_a_deep_crown_add_up_to_all_impurity(tree):
     gains = [sum(node.gain for node in tree.nodes().collect() if node.feature == pos) for pos in range(2)]
     assert sum(gains) == pytest.approx(2 * len(LABELS) * LABELS.var())
     assert [row.importance for row in tree.importances().collect()] == pytest.approx(np.divide(gains, sum(gains)))
+
+
+def test_a_narrow_level_takes_few_jobs_and_leaves_the_plan_as_it_was(spark, monkeypatch):
+    monkeypatch.setattr(crown, "BINS", 4)
+    rows = features(spark, POINTS, LABELS)
+    shallow, few = with_job_count(spark, lambda: crown.grow_crown(rows, max_depth=1, exact=True))
+    deep, more = with_job_count(spark, lambda: crown.grow_crown(rows, max_depth=6, exact=True))
+    assert more - few <= 5 * 5
+    assert estimated_bits(deep.rows) == estimated_bits(shallow.rows)
+
+
+def test_tables_take_over_from_a_full_top_and_give_the_exact_tree(spark, monkeypatch):
+    monkeypatch.setattr(crown, "BINS", 4)
+    monkeypatch.setattr(crown, "MAX_TOP_SPLITS", 1)
+    grown = crown.grow_crown(features(spark, POINTS, LABELS), max_depth=6, exact=True)
+    exact = {path: node[:2] for path, node in brute_force.exact_tree(POINTS, LABELS).items() if len(path) < 6}
+    assert {node.path: node[2:4] for node in grown.nodes().where("length(path) < 6").collect()} == exact
+    assert [isinstance(level, crown.Level) for level in grown.levels[:7]] == [False] + [True] * 6
+    assert grown.rows.count() == len(POINTS) and estimated_bits(grown.rows) < 200
