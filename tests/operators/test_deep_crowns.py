@@ -58,3 +58,14 @@ def test_tables_take_over_from_a_full_top_and_give_the_exact_tree(spark, monkeyp
     assert {node.path: node[2:4] for node in grown.nodes().where("length(path) < 6").collect()} == exact
     assert [isinstance(level, crown.Level) for level in grown.levels[:7]] == [False] + [True] * 6
     assert grown.rows.count() == len(POINTS) and estimated_bits(grown.rows) < 200
+
+
+def test_importances_of_a_long_chain_of_splits_need_no_checkpoint_per_level(spark, monkeypatch):
+    # With alternating labels, every split peels a single row off the end.
+    rows, kept = features(spark, np.c_[np.zeros(30), np.arange(30)], np.arange(30) % 2), []
+    checkpoint = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda df: kept.append(df) or checkpoint(df))
+    chain = full_trees.fit_full_tree(rows, branch_rows=18)
+    assert [tuple(row) for row in chain.importances().collect()] == [(0, 0), (1, 1)]
+    assert max(len(node.path) for node in chain.nodes().collect()) == 29
+    assert len(kept) <= 4
