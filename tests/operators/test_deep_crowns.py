@@ -69,3 +69,17 @@ def test_importances_of_a_long_chain_of_splits_need_no_checkpoint_per_level(spar
     assert [tuple(row) for row in chain.importances().collect()] == [(0, 0), (1, 1)]
     assert max(len(node.path) for node in chain.nodes().collect()) == 29
     assert len(kept) <= 4
+
+
+def test_importances_of_a_narrow_crown_need_no_join(spark, monkeypatch, tree):
+    rows, expected = features(spark, POINTS, LABELS), [row.importance for row in tree.importances().collect()]
+    monkeypatch.setattr(type(rows), "join", lambda *_: pytest.fail("a join was planned"))
+    found = full_trees.fit_full_tree(rows, branch_rows=190).importances()
+    assert [row.importance for row in found.collect()] == pytest.approx(expected)
+
+
+def test_branches_are_found_in_the_top_and_in_the_tables_below_it(spark, monkeypatch):
+    monkeypatch.setattr(crown, "MAX_TOP_SPLITS", 1)
+    nodes = full_trees.fit_full_tree(features(spark, POINTS, LABELS), branch_rows=120).nodes().collect()
+    exact = brute_force.exact_tree(POINTS, LABELS)
+    assert {node.path: node[1:3] for node in nodes} == {path: node[:2] for path, node in exact.items()}
