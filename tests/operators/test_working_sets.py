@@ -1,16 +1,22 @@
 """Narrow kernels on tables so dense that every row feels many others."""
 
+import time
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from tallyloom.operators.evaluation.svm_search import search_kernel_svm
 from tallyloom.operators.models import kernel_cells, pair_descent, working_sets
 from tallyloom.operators.models.duels import Duels
 from tallyloom.operators.models.kernel_cells import Problem, solve_in_cells
 from tallyloom.operators.models.kernel_map import KernelAccuracy
 from tallyloom.operators.models.svm import fit_kernel_svm
 from tallyloom.operators.neighbors.kernel_sums import kernels_in_reach, weighted_kernels
+from tallyloom.parallel.workspace import shared_folder
 from tests import brute_force
 from tests.support import features, frame, rows_of
 
@@ -62,3 +68,30 @@ def test_sums_in_bulk_keep_their_digits_far_from_the_origin(random):
     points, weights = sources[-600:], random.normal(size=(len(sources), 2)).astype(np.float32)
     expected = np.exp(-np.square(points[:, None] - sources).sum(axis=2)) @ weights
     assert_allclose(kernels_in_reach(points, sources, weights, 1), expected, atol=1e-4)
+
+
+def test_a_search_whose_models_wait_their_turn_scores_like_exact_classifiers(spark, small_sets, monkeypatch, random):
+    monkeypatch.setattr(working_sets, "MODELS_PER_PASS", 8)
+    points, folds = random.normal(size=(1_000, 2)), np.arange(1_000) % 2
+    labels = np.digitize(np.sin(3 * points[:, 0]) + random.normal(0, 0.3, len(points)), [-0.4, 0.4])
+    folded = features(spark, points, labels).withColumn("fold", F.expr("int(id % 2)"))
+    scores = search_kernel_svm(folded, 2, [0.1, 3.0], [4.0], FEW_LANDMARKS).scores.collect()
+    assert len(scores) == 4
+    for row in scores:
+        held = folds == row.fold
+        votes = brute_force.kernel_votes(points[held], points[~held], labels[~held], row.c, row.gamma)
+        assert row.converged and row.accuracy == pytest.approx((votes == labels[held]).mean(), abs=0.02)
+
+
+def test_a_search_over_many_cells_does_not_keep_the_checkpoint_of_every_pass(spark, monkeypatch, random):
+    monkeypatch.setattr(kernel_cells, "CELL_ROWS", 200)
+    monkeypatch.setattr(kernel_cells, "MAX_PASSES", 8)
+    folded = features(spark, random.normal(size=(400, 2)), np.arange(400) % 3).withColumn("fold", F.expr("int(id % 2)"))
+    shared_folder(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.iterdir())
+    (solution,) = solve_in_cells(folded, Duels([0, 1, 2]), [Problem(1, 10, 0)], lambda _: 0, False).values()
+    deadline = time.monotonic() + 10
+    while len(left := set(folder.iterdir()) - before) > 6 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(left) <= 6 and solution.cells is None and not solution.converged
